@@ -1,0 +1,41 @@
+"""Merging changed keys into a stored table, for which plain Parquet has no MERGE statement."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+
+from snapstrata.sources.table import Table, Version
+
+
+def right_sized(rows: DataFrame, table: Table) -> DataFrame:
+    """Have adaptive execution gather ``rows`` into files of even size, splitting large partitions."""
+    return rows.hint("rebalance", table.partition_by) if table.partition_by else rows.hint("rebalance")
+
+
+def draft_merge(
+    table: Table,
+    changes: DataFrame,
+    key: Sequence[str],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> Version:
+    """Draft the table with the keys in ``changes`` replaced by ``combine(their stored rows, changes)``.
+
+    All other rows are copied as they are, without a shuffle while the changed keys are few enough
+    for Spark to broadcast. In a partitioned table, only the partitions that hold or receive a
+    changed key are rewritten. ``changes`` is read several times, so it should come from files.
+    """
+    current, key = table.current(), list(key)
+    keys = changes.select(*key)
+    touched = None
+    if table.partition_by and current.partition_by == table.partition_by:
+        leaving = table.read(current).join(keys, key, "left_semi").select(table.partition_by)
+        touched = [row[0] for row in leaving.union(changes.select(table.partition_by)).distinct().collect()]
+        current = replace(current, folders=current.folders_of(touched))
+    stored = table.read(current)
+    merged = combine(stored.join(keys, key, "left_semi"), changes)
+    if table.partition_by:
+        merged = right_sized(merged, table)
+    return table.draft_overwrite(stored.join(keys, key, "left_anti").unionByName(merged), touched)
