@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from snapstrata.errors import ContractError
-from snapstrata.functions.columns import quoted
+from snapstrata.functions.columns import quoted, schema_ddl
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,11 @@ class Contract:
     required: tuple[str, ...] = ()
     extensible: bool = False
 
+    @property
+    def ddl(self) -> str:
+        """The declared columns as a schema for a reader."""
+        return schema_ddl(self.columns)
+
     def breaches(self, rows: DataFrame) -> list[str]:
         """How the schema of ``rows`` differs from the contract."""
         found = dict(rows.dtypes)

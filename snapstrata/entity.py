@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import Enum
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from snapstrata.errors import DeclarationError
 from snapstrata.functions.columns import normalized_name
@@ -62,6 +62,8 @@ class Entity:
         detect: Which rows bronze logs.
         source_names: The source's name for a column, where it differs by more than case and
             underscores.
+        source: The source that delivers it, if that is not called like the entity. Several
+            entities may keep the same source in different ways.
         precedence: Of several rows for one key in one load, the lowest in these columns counts.
     """
 
@@ -76,6 +78,7 @@ class Entity:
     partition: YearPartition | None = None
     detect: Detect = Detect.UNSEEN_STATES
     source_names: Mapping[str, str] = field(default_factory=dict)
+    source: str | None = None
     precedence: tuple[str, ...] = (ROW_ID,)
 
     def __post_init__(self) -> None:
@@ -97,13 +100,33 @@ class Entity:
         """The source columns that silver, gold and serving hold."""
         return (*self.key, *self.versioned, *self.overwritten) if self.versioned else tuple(self.columns)
 
+    @property
+    def partition_column(self) -> str | None:
+        """The name of the partition column, if there is one."""
+        return self.partition.name if self.partition else None
+
     def types(self, names: Iterable[str]) -> dict[str, str]:
         """The named columns with their types."""
         return {name: self.columns[name] for name in names}
 
-    def source_name(self, column: str) -> str:
-        """The normalized name under which the source delivers ``column``."""
-        return normalized_name(self.source_names.get(column, column))
+    def spellings(self, column: str) -> list[str]:
+        """The normalized names under which a source may deliver ``column``, the preferred one first."""
+        return [normalized_name(name) for name in (self.source_names.get(column), column) if name]
+
+    def variant(self, name: str, **changes: Any) -> Entity:
+        """Another entity, with tables of its own, that reads the same source."""
+        return replace(self, name=name, source=self.source or self.name, **changes)
+
+    def with_untracked(self, name: str, data_type: str, source_name: str | None = None) -> Entity:
+        """The entity with one more column. Being untracked, it does not make bronze log known rows again."""
+        if name in self.columns:
+            raise DeclarationError(f"entity {self.name} already has a column {name}")
+        return replace(
+            self,
+            columns={**self.columns, name: data_type},
+            untracked=(*self.untracked, name),
+            source_names={**self.source_names, name: source_name or name},
+        )
 
     def _problems(self) -> Iterable[str]:
         roles = (*self.key, *self.untracked, *self.versioned, *self.overwritten)

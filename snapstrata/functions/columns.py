@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -15,6 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def schema_ddl(columns: Mapping[str, str]) -> str:
+    """Names with their types, as a schema for a reader."""
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
+
+
 def normalized_name(name: str) -> str:
     """The form in which source names are compared: ``StartDT`` matches ``start_dt``."""
     return name.replace("_", "").lower()

@@ -24,6 +24,22 @@ def orphan_keys(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
     return referred.join(parents.select(column).distinct(), column, "left_anti")
 
 
+def disagreements(rows: DataFrame, source: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """The rows whose key is ``missing_in_source``, or that are ``stale`` in their ``differing_columns``.
+
+    Both sides have one row per key.
+    """
+    differing = F.concat_ws(",", *(F.when(~F.col(name).eqNullSafe(F.col(f"_source.{name}")), name) for name in compared))
+    is_missing = F.col("_source").isNull()
+    return (
+        rows.join(source.select(*key, F.struct(*compared).alias("_source")), list(key), "left")
+        .where(~F.struct(*compared).eqNullSafe(F.col("_source")))
+        .withColumn("status", F.when(is_missing, "missing_in_source").otherwise("stale"))
+        .withColumn("differing_columns", F.when(~is_missing, differing))
+        .drop("_source")
+    )
+
+
 def key_violations(rows: DataFrame, key: Sequence[str]) -> dict[str, int]:
     """``not_null``: rows with a null in the key. ``unique``: null-free keys that several rows hold."""
     totals = rows.groupBy(*key).agg(F.count("*").alias("_rows")).agg(

@@ -36,7 +36,7 @@ def cleanse(source: DataFrame, entity: Entity) -> DataFrame:
         raise DeclarationError(f"the source of {entity.name} has columns that differ only in case or underscores")
     selected, problems = [], []
     for column, declared in entity.columns.items():
-        name = unmatched.pop(normalized_name(column), None) or unmatched.pop(entity.source_name(column), None)
+        name = next((unmatched.pop(spelling) for spelling in entity.spellings(column) if spelling in unmatched), None)
         if name is None:
             problems.append(f"{column} is missing")
         elif types[name] == declared:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapstrata.names import CHANGE_COUNT, CHANGE_TYPE, DELETE, INGESTED_AT, INSERT, LOADED_AT, UPDATED_AT
+from snapstrata.names import CHANGE_COUNT, CHANGE_TYPE, DELETE, INGESTED_AT, INSERT, LOAD_TS, LOADED_AT, UPDATED_AT
 from snapstrata.operators.dedup import first_row
 
 
@@ -49,6 +49,28 @@ def upsert(stored: DataFrame, logged: DataFrame, key: Sequence[str]) -> DataFram
     return _without_deletes(newest).drop("_stored_at", "_outdated", "_overwritten_at")
 
 
+def partition_movements(log: DataFrame, key: Sequence[str], partition: str) -> DataFrame:
+    """Per load and partition, how many keys a log without deletes inserts, updates, moves in and moves out.
+
+    ``rows_after`` is the size of the partition once the load is applied.
+    """
+    in_time = Window.partitionBy(*key).orderBy(INGESTED_AT)
+    steps = log.select(
+        F.col(INGESTED_AT).alias(LOAD_TS),
+        F.col(partition).alias("new"),
+        F.lag(partition).over(in_time).alias("old"),
+        F.lag(INGESTED_AT).over(in_time).isNull().alias("is_first"),
+    )
+    arrival = F.when(F.col("is_first"), "inserted").when(F.expr("old <=> new"), "updated").otherwise("moved_in")
+    departure = F.when(arrival == "moved_in", "moved_out")
+    movements = steps.select(LOAD_TS, F.stack(F.lit(2), "new", arrival, "old", departure).alias(partition, "movement"))
+    counts = movements.dropna(subset="movement").groupBy(LOAD_TS, partition).agg(
+        *(F.count_if(F.col("movement") == name).alias(name) for name in ("inserted", "updated", "moved_in", "moved_out"))
+    )
+    growth = F.expr("inserted + moved_in - moved_out")
+    return counts.withColumn("rows_after", F.sum(growth).over(Window.partitionBy(partition).orderBy(LOAD_TS)))
+
+
 def _without_deletes(rows: DataFrame) -> DataFrame:
     if CHANGE_TYPE not in rows.columns:
         return rows

@@ -11,7 +11,9 @@ _TIME = "timestamp_ntz"
 
 def landing_contract(entity: Entity) -> Contract:
     """Typed but unchecked rows, with whatever else the source delivers."""
-    return Contract({names.LOAD_TS: _TIME, **entity.columns}, (names.LOAD_TS,), extensible=True)
+    stamps = {names.ROW_ID: "bigint"} if names.ROW_ID in entity.precedence else {}
+    stamps[names.LOAD_TS] = _TIME
+    return Contract({**stamps, **entity.columns}, tuple(stamps), extensible=True)
 
 
 def quarantine_contract(entity: Entity) -> Contract:

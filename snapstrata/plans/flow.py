@@ -16,10 +16,11 @@ from snapstrata.names import INGESTED_AT
 from snapstrata.operators.checks import copy_violations, key_violations, require_clean
 from snapstrata.operators.cleanse import cleanse
 from snapstrata.plans import layers
-from snapstrata.plans.contracts import bronze_contract, gold_contract, quarantine_contract, silver_contract
+from snapstrata.plans.contracts import bronze_contract, gold_contract, silver_contract
 from snapstrata.plans.lake import BRONZE, GOLD, LANDING, LAYERS, QUARANTINE, SERVING, SILVER, Lake, applied_loads, loads_note
 from snapstrata.plans.landing import Landing
 from snapstrata.plans.merge import draft_merge, right_sized
+from snapstrata.plans.quarantine import Quarantine
 from snapstrata.session import run_all
 from snapstrata.sources.snapshots import Delivery
 from snapstrata.sources.table import Table, Version
@@ -39,9 +40,9 @@ class EntityFlow:
     def __init__(self, lake: Lake, entity: Entity) -> None:
         self.lake = lake
         self.entity = entity
-        name, by = entity.name, entity.partition.name if entity.partition else None
+        name, by = entity.name, entity.partition_column
         self.landing = Landing(lake, entity)
-        self.quarantine = lake.table(QUARANTINE, name, quarantine_contract(entity), append_only=True)
+        self.quarantine = Quarantine(lake, entity)
         self.bronze = lake.table(BRONZE, name, bronze_contract(entity), partition_by=by, append_only=True)
         self.silver = lake.table(SILVER, name, silver_contract(entity), partition_by=by)
         self.gold = lake.table(GOLD, name, gold_contract(entity), partition_by=by)
@@ -118,12 +119,7 @@ class EntityFlow:
         return draft_merge(self.silver, logged, self.entity.key, apply_log)
 
     def _reject(self, source: Delivery | None) -> None:
-        pending = self._pending(self.quarantine, source)
-        if not pending.loads:
-            return
-        rejected = right_sized(layers.rejected_rows(self.entity, pending.rows), self.quarantine)
-        if count := self.quarantine.append(rejected, loads=loads_note(self.quarantine, pending.loads)).written_rows:
-            logger.warning("%s: %d rows with a null key went to %s", self.entity.name, count, self.quarantine.path)
+        self.quarantine.take_loads(self._pending(self.quarantine.table, source))
 
     def _log(self, source: Delivery | None) -> None:
         pending = self._pending(self.bronze, source)
@@ -162,7 +158,7 @@ class EntityFlow:
         return stored.columns == table.contract.columns and stored.partition_by == table.partition_by
 
     def _tables(self) -> dict[str, Table]:
-        return {LANDING: self.landing.table, QUARANTINE: self.quarantine, BRONZE: self.bronze, SILVER: self.silver, GOLD: self.gold}
+        return {LANDING: self.landing.table, QUARANTINE: self.quarantine.table, BRONZE: self.bronze, SILVER: self.silver, GOLD: self.gold}
 
     def _version_numbers(self) -> dict[str, int]:
         return {layer: table.current().number for layer, table in self._tables().items()}

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from snapstrata.contract import ANY_COLUMNS, Contract
+from snapstrata.functions.columns import quoted
 from snapstrata.session import scratch_folder
 from snapstrata.sources.files import Folder
 from snapstrata.sources.table import Table
@@ -59,6 +60,19 @@ class Lake:
         rows.createOrReplaceTempView(self.view_name(layer, name))
         return self.spark.table(self.view_name(layer, name))
 
+    def publish_role_view(self, name: str, rows: DataFrame, role_column: str) -> DataFrame:
+        """Create the serving view ``name(role)``, which shows only the rows of the role it is given.
+
+        Returns the rows of all roles. To enforce the limit, a catalog with access control must
+        grant readers the function alone.
+        """
+        every_role = self.publish_view(GOLD, name, rows)
+        self.spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {self.view_name(SERVING, name)}(asking_role STRING) RETURNS TABLE "
+            f"RETURN SELECT * FROM {self.view_name(GOLD, name)} WHERE {quoted(role_column)} = asking_role"
+        )
+        return every_role
+
     def exclusive(self, name: str) -> AbstractContextManager[None]:
         """Keep other runs, in any process, from entering the section of the same name."""
         return Folder(self.spark, self.path("locks", name)).claimed(self.lease)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapstrata.entity import Detect, Entity, Kind
-from snapstrata.functions.columns import any_null, instant
+from snapstrata.functions.columns import instant
 from snapstrata.functions.hashing import row_hash
-from snapstrata.names import CHANGE_TYPE, DEDUP_HASH, INGESTED_AT, IS_CURRENT, LOAD_TS, REASON, ROW_ID, SCD1_HASH, SCD2_HASH
+from snapstrata.names import CHANGE_TYPE, DEDUP_HASH, INGESTED_AT, IS_CURRENT, LOAD_TS, ROW_ID, SCD1_HASH, SCD2_HASH
 from snapstrata.operators.changes import change_feed, drop_logged, first_sightings
 from snapstrata.operators.checks import history_violations, key_violations
 from snapstrata.operators.dedup import counting_rows
@@ -18,13 +18,6 @@ from snapstrata.operators.validity import Validity
 from snapstrata.plans.contracts import gold_contract, silver_contract
 from snapstrata.sources.snapshots import Delivery
 
-NULL_KEY = "null_key"
-
-
-def rejected_rows(entity: Entity, rows: DataFrame) -> DataFrame:
-    """The rows that cannot be logged because their key holds a null."""
-    return rows.where(any_null(entity.key)).withColumn(REASON, F.lit(NULL_KEY))
-
 
 def with_partition(entity: Entity, rows: DataFrame) -> DataFrame:
     """Add the entity's partition column, if it has one."""

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from snapstrata.session import materialize
 from snapstrata.sources.table import Table, Version
 
 
@@ -19,11 +20,11 @@ def draft_merge(
     table: Table,
     changes: DataFrame,
     key: Sequence[str],
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> Version:
     """Draft the table with the keys in ``changes`` replaced by ``combine(their stored rows, changes)``.
 
-    All other rows are copied as they are, without a shuffle while the changed keys are few enough
+    Without ``combine``, the changes themselves take their place. All other rows are copied as they are, without a shuffle while the changed keys are few enough
     for Spark to broadcast. In a partitioned table, only the partitions that hold or receive a
     changed key are rewritten. ``changes`` is read several times, so it should come from files.
     """
@@ -35,7 +36,17 @@ def draft_merge(
         touched = [row[0] for row in leaving.union(changes.select(table.partition_by)).distinct().collect()]
         current = replace(current, folders=current.folders_of(touched))
     stored = table.read(current)
-    merged = combine(stored.join(keys, key, "left_semi"), changes)
+    merged = combine(stored.join(keys, key, "left_semi"), changes) if combine else changes
     if table.partition_by:
         merged = right_sized(merged, table)
     return table.draft_overwrite(stored.join(keys, key, "left_anti").unionByName(merged), touched)
+
+
+def draft_upsert(
+    table: Table,
+    changes: DataFrame,
+    key: Sequence[str],
+    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> Version:
+    """``draft_merge`` for ``changes`` that are costly to compute: they are stored first, unless the table is new."""
+    return draft_merge(table, materialize(changes, "changes") if table.exists else changes, key, combine)

@@ -150,5 +150,9 @@ ORDERROW = Entity(
 
 ENTITIES = (CUSTOMER, PRODUCT, STORE, CALENDAR, FX, ORDER, ORDERROW)
 
-# What the feed of raw CSV files calls the entities that it delivers.
-CSV_FEEDS = {"customer": CUSTOMER, "orders": ORDER, "orderrows": ORDERROW}
+# A second source delivers other customers and orders as raw CSV files, under these feed names.
+CSV_FEEDS = {
+    "customer": CUSTOMER.variant("csv_customer"),
+    "orders": ORDER.variant("csv_order"),
+    "orderrows": ORDERROW.variant("csv_orderrow"),
+}

@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def snapshot_table(entity: Entity) -> str:
     """The name of the table that stacks an entity's snapshots."""
-    return f"{entity.name}_snapshots"
+    return f"{entity.source or entity.name}_snapshots"
 
 
 def read_snapshots(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
@@ -78,9 +78,13 @@ class Delivery:
         """The newest load alone."""
         return self.only(self.loads[-1:])
 
+    def without(self, applied: Collection[datetime]) -> Delivery:
+        """The loads that are not among ``applied``."""
+        return self.only(set(self.loads).difference(applied))
+
     def after(self, applied: Collection[datetime]) -> Delivery:
-        """The loads that are not among ``applied``. They must all be newer than those."""
-        pending = self.only(set(self.loads).difference(applied))
+        """The loads that are not among ``applied``; a ``LateLoadError`` unless they are all newer than those."""
+        pending = self.without(applied)
         if pending.loads and applied and pending.loads[0] < max(applied):
             raise LateLoadError(f"load {pending.loads[0]} arrived after load {max(applied)} was applied")
         return pending

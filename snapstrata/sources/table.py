@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from snapstrata.contract import ANY_COLUMNS, Contract
 from snapstrata.errors import AppendOnlyError, ConcurrentRunError, ContractError, DeclarationError
-from snapstrata.functions.columns import quoted
+from snapstrata.functions.columns import quoted, schema_ddl
 from snapstrata.sources.files import Folder
 
 # Each write is a partition level of its own, so that Spark can read folders of many writes at once.
@@ -47,8 +47,11 @@ class Version:
 
     def folders_of(self, partitions: Collection[int | None]) -> list[str]:
         """The folders that hold the given values of the partition column."""
-        names = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
+        return [folder for folder in self.folders if _partition_of(folder) in partitions]
+
+    def partitions(self) -> set[int | None]:
+        """The values of the partition column that have rows."""
+        return set(map(_partition_of, self.folders))
 
 
 class Table:
@@ -100,7 +103,7 @@ class Table:
         """
         version = version or self.current()
         columns = {**version.columns, **self.contract.columns}
-        reader = self.spark.read.schema(", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items()))
+        reader = self.spark.read.schema(schema_ddl(columns))
         paths = [f"{self._data.path}/{folder}" for folder in version.folders]
         if not paths:
             nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
@@ -171,5 +174,10 @@ class Table:
         return Version(base.number + 1, columns, self.partition_by, [*keep, *added], row_count, base.notes)
 
 
+def _partition_of(folder: str) -> int | None:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else int(value)
+
+
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"
