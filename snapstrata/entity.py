@@ -53,6 +53,7 @@ class Entity:
         kind: How silver keeps it.
         key: The business key.
         columns: Name to Spark SQL type, in table order, key included.
+        required: Columns besides the key that a row must fill, or else be quarantined.
         untracked: Columns that are carried along, but whose changes alone are not logged.
         versioned: For master data, the columns whose change opens a version. By default any does.
         overwritten: With ``versioned``, the columns that are updated on the current version.
@@ -71,6 +72,7 @@ class Entity:
     kind: Kind
     key: tuple[str, ...]
     columns: Mapping[str, str]
+    required: tuple[str, ...] = ()
     untracked: tuple[str, ...] = ()
     versioned: tuple[str, ...] = ()
     overwritten: tuple[str, ...] = ()
@@ -130,7 +132,7 @@ class Entity:
 
     def _problems(self) -> Iterable[str]:
         roles = (*self.key, *self.untracked, *self.versioned, *self.overwritten)
-        mentioned = {*roles, *self.personal, *self.source_names, *self.precedence} - {ROW_ID}
+        mentioned = {*roles, *self.required, *self.personal, *self.source_names, *self.precedence} - {ROW_ID}
         for name in (self.name, *self.columns):
             if not _PLAIN_NAME.fullmatch(name) or name in (ROW_ID, LOAD_TS):
                 yield f"{name!r} is reserved or not in snake case"

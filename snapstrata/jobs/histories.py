@@ -15,7 +15,7 @@ from snapstrata.operators.validity import Validity
 from snapstrata.plans.adopted_history import AdoptedHistory
 from snapstrata.plans.lake import SILVER, Lake
 from snapstrata.plans.late_history import LateHistory
-from snapstrata.retail import CUSTOMER, ORDERROW, PRODUCT, STORE
+from snapstrata.retail import CUSTOMER, ORDERROW, PRODUCT
 from snapstrata.sources.snapshots import read_counting, read_delivery, read_table
 
 ORDERROW_VERSIONS = ORDERROW.variant("orderrow_versions", kind=Kind.MASTER)
@@ -46,10 +46,10 @@ def scd2_customers_history(spark: SparkSession, data_dir: str, lake_dir: str | N
     return silver.select(*CUSTOMER.columns, INGESTED_AT, *_RANGE)
 
 
-def scd2_stores_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Every version of each store, with the row hash by which other tools recognize a version."""
-    silver = caught_up(spark, data_dir, lake_dir, STORE, TO_SILVER).read(SILVER)
-    return silver.select(*STORE.columns, INGESTED_AT, SCD2_HASH, *_RANGE)
+def scd2_products_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Every version of each product, with the row hash by which other tools recognize a version."""
+    silver = caught_up(spark, data_dir, lake_dir, PRODUCT, TO_SILVER).read(SILVER)
+    return silver.select(*PRODUCT.columns, INGESTED_AT, SCD2_HASH, *_RANGE)
 
 
 def scd2_orderrows_composite_key(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the jobs in ``histories`` return, as DuckDB SQL."""
 
 from snapstrata.jobs.common_sql import OPEN_END, counting, differs, hashed, listed, loads, logged, versions
-from snapstrata.retail import CUSTOMER, ORDERROW, PRODUCT, STORE
+from snapstrata.retail import CUSTOMER, ORDERROW, PRODUCT
 
 _RANGE = "_valid_from, _valid_to, _is_current"
 
@@ -24,9 +24,9 @@ def _expired(history: str) -> str:
 
 CUSTOMER_HISTORY = f"SELECT {listed(CUSTOMER.columns)}, load_ts AS _ingested_at, {_RANGE} FROM {versions(CUSTOMER)}"
 
-STORE_HISTORY = f"""
-SELECT {listed(STORE.columns)}, load_ts AS _ingested_at, {hashed(STORE.columns)} AS _scd_hash, {_RANGE}
-FROM {versions(STORE)}
+HASHED_PRODUCT_HISTORY = f"""
+SELECT {listed(PRODUCT.columns)}, load_ts AS _ingested_at, {hashed(PRODUCT.columns)} AS _scd_hash, {_RANGE}
+FROM {versions(PRODUCT)}
 """
 
 ORDER_LINE_HISTORY = f"SELECT {listed(ORDERROW.columns)}, {_RANGE} FROM {versions(ORDERROW)}"

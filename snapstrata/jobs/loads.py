@@ -13,10 +13,10 @@ from snapstrata.entity import Entity
 from snapstrata.jobs.common import TO_BRONZE, TO_SILVER
 from snapstrata.names import INGESTED_AT, IS_CURRENT, VALID_FROM, VALID_TO
 from snapstrata.operators.stacking import union_all
-from snapstrata.plans.build import apply_load, build, layer_row_counts
+from snapstrata.plans.build import apply_load, build, check_layers, layer_row_counts
 from snapstrata.plans.drills import restart_drill
 from snapstrata.plans.flow import EntityFlow
-from snapstrata.plans.lake import BRONZE, LANDING, SILVER, Lake
+from snapstrata.plans.lake import BRONZE, GOLD, LANDING, SILVER, Lake
 from snapstrata.plans.load_log import LoadLog
 from snapstrata.retail import CUSTOMER, ENTITIES, ORDER, PRODUCT
 from snapstrata.sources.snapshots import read_delivery
@@ -49,6 +49,15 @@ def delta_load_all_entities(
     return union_all(LoadLog(EntityFlow(lake, entity)).read() for entity in entities).drop("deleted_rows")
 
 
+def dq_layer_report(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, entities: Sequence[Entity] = ENTITIES
+) -> DataFrame:
+    """Bring the stored layers up to date, then run every check on every layer and report them in one table."""
+    lake = Lake.open(spark, lake_dir)
+    build(lake, entities, partial(read_delivery, spark, data_dir), (BRONZE, SILVER, GOLD)).raise_failures()
+    return check_layers(lake, entities).rows
+
+
 def resume_after_failure(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stop and restart the newest customer load twice, then count each customer's stored rows and versions."""
     flow = EntityFlow(Lake.open(spark, lake_dir), CUSTOMER)

@@ -40,6 +40,18 @@ def _load_counts(entity: Entity) -> str:
 LAYER_ROW_COUNTS = " UNION ALL ".join(map(_layer_row_counts, ENTITIES))
 LOAD_COUNTS = " UNION ALL ".join(map(_load_counts, ENTITIES))
 
+LAYER_CHECK_REPORT = """
+WITH entities(entity, has_history) AS (VALUES
+    ('customer', true), ('product', true), ('store', true),
+    ('calendar', false), ('fx', false), ('order', false), ('orderrow', false)),
+layers AS (SELECT *, unnest(['bronze', 'silver', 'gold']) AS layer FROM entities)
+SELECT layer || '_' || entity AS table_name,
+    unnest(CASE WHEN has_history AND layer = 'silver' THEN ['unique_current', 'has_current', 'no_gaps', 'no_overlap']
+        ELSE ['not_null', 'unique'] END) AS check_name,
+    0::BIGINT AS violations, true AS passed
+FROM layers
+"""
+
 CUSTOMER_VERSION_COUNTS = f"""
 SELECT customer_key, logged AS bronze_rows, logged AS version_count, 1::BIGINT AS current_versions,
     first_load_ts AS first_valid_from, load_ts AS current_valid_from, city, company

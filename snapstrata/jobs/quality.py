@@ -15,7 +15,7 @@ from snapstrata.jobs.histories import PRODUCT_VALIDITY, PRODUCT_VERSIONS
 from snapstrata.names import LOAD_TS, ROW_ID
 from snapstrata.operators import validity
 from snapstrata.operators.changes import first_sightings
-from snapstrata.operators.checks import disagreements, key_violations, orphan_keys, repeated_keys
+from snapstrata.operators.checks import KEY_CHECKS, disagreements, key_violations, orphan_keys, repeated_keys
 from snapstrata.operators.dedup import counting_rows, first_row, latest_rows
 from snapstrata.operators.joins import lookup
 from snapstrata.operators.profile import lower_median, profile_columns
@@ -83,7 +83,7 @@ def check_sources(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     def overlaps() -> int:
         return validity.count_overlaps(_product_versions(spark, data_dir), PRODUCT_VALIDITY)
 
-    suite = [Checks(snapshot_table(entity), ("not_null", "unique"), partial(newest_keys, entity)) for entity in ENTITIES]
+    suite = [Checks(snapshot_table(entity), KEY_CHECKS, partial(newest_keys, entity)) for entity in ENTITIES]
     suite += [
         Checks.single(PRODUCT_VERSIONS.name, "unique_current", lambda: dq_unique_current(spark, data_dir).count()),
         Checks.single(PRODUCT_VERSIONS.name, "no_gaps", lambda: dq_scd2_no_gaps(spark, data_dir).count()),

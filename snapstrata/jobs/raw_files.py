@@ -52,6 +52,11 @@ def csv_customers_to_serving(spark: SparkSession, data_dir: str, lake_dir: str |
     return _feed_to_serving(spark, data_dir, lake_dir, "customer").read(SERVING)
 
 
+def csv_orderrows_to_serving(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Take the order line files to the serving view. A column that early files lack is filled in by later ones."""
+    return _feed_to_serving(spark, data_dir, lake_dir, "orderrows").read(SERVING)
+
+
 def schema_evolution_append(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The bronze order log with ``sales_channel``, a column that only later files have and nobody declared.
 

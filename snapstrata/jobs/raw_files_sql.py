@@ -34,6 +34,8 @@ SELECT {listed(ORDER.columns)}, year(order_date)::INT AS order_year FROM {last_l
 
 SERVED_CSV_CUSTOMERS = f"""SELECT {listed(CUSTOMER.columns)} FROM {last_logged(CUSTOMER, accepted("customer"))}"""
 
+SERVED_CSV_ORDER_LINES = f"""SELECT {listed(ORDERROW.columns)} FROM {last_logged(ORDERROW, accepted("orderrows"))}"""
+
 ORDER_LOG_WITH_CHANNEL = f"""
 SELECT {listed(ORDER.columns)}, load_ts AS _ingested_at, sales_channel
 FROM {logged(ORDER, accepted("orders", "sales_channel"))}

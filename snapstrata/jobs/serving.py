@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from snapstrata.operators.stacking import union_labelled
 from snapstrata.plans.flow import EntityFlow
 from snapstrata.plans.lake import BRONZE, GOLD, SERVING, SILVER, Lake
 from snapstrata.retail import CALENDAR, CUSTOMER, FX, ORDER, ORDERROW, PRODUCT, STORE
-from snapstrata.session import run_all
 from snapstrata.sources.snapshots import read_delivery, read_latest
 
 
@@ -81,14 +79,12 @@ def pii_mask_customers(
 ) -> DataFrame:
     """Publish the latest customers once per environment, with personal data hashed outside production."""
     lake = Lake.open(spark, lake_dir)
-    customers = read_latest(spark, data_dir, CUSTOMER)
-
-    def publish(environment: str) -> DataFrame:
+    latest, published = read_latest(spark, data_dir, CUSTOMER), {}
+    for environment in environments:
+        clear = published.get(PRODUCTION, latest)
         table = lake.table(GOLD, f"customer_{environment}")
-        return table.read(table.overwrite(mask_personal(customers, CUSTOMER.personal, environment, salt)))
-
-    published = run_all(spark, *(partial(publish, environment) for environment in environments))
-    return union_labelled("environment", dict(zip(environments, published, strict=True)))
+        published[environment] = table.read(table.overwrite(mask_personal(clear, CUSTOMER.personal, environment, salt)))
+    return union_labelled("environment", published)
 
 
 def serving_row_level_security(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -25,19 +25,15 @@ def first_sightings(rows: DataFrame, state: Sequence[str], time: str = LOAD_TS)
 def drop_logged(rows: DataFrame, log: DataFrame, key: Sequence[str], state: Sequence[str]) -> DataFrame:
     """The rows whose state the log lacks, for a log with few rows per key.
 
-    States are compared with ``between``, not ``==``, so that only the key decides the shuffle.
-    Rows that were just deduplicated by key are then joined where they already are.
+    ``least`` over booleans is an AND that Spark does not turn into further join keys. Only the key
+    decides the shuffle, so rows that were just deduplicated by key are joined where they are.
     """
-    logged = log.select(*(F.col(name).alias(f"_logged_{name}") for name in key), F.struct(*state).alias("_logged"))
-    same_key = [F.col(name) == F.col(f"_logged_{name}") for name in key]
-    same_state = F.struct(*state).between(F.col("_logged"), F.col("_logged"))
-    return rows.join(logged, [*same_key, same_state], "left_anti")
+    return _anti_join(rows, log, f"{' AND '.join(_pairs(key, '='))} AND least(true, {', '.join(_pairs(state, '<=>'))})")
 
 
 def drop_known(rows: DataFrame, known: DataFrame, state: Sequence[str]) -> DataFrame:
-    """The rows whose state ``known`` lacks. It shuffles by all values, so one key may have any number of states."""
-    same_state = F.expr(" AND ".join(f"incoming.{name} <=> known.{name}" for name in map(quoted, state)))
-    return rows.alias("incoming").join(known.select(*state).alias("known"), same_state, "left_anti")
+    """The rows whose state ``known`` lacks. It shuffles by all values, so a key may have any number of states."""
+    return _anti_join(rows, known, " AND ".join(_pairs(state, "<=>")))
 
 
 def drop_unchanged(rows: DataFrame, key: Sequence[str], tracked: Sequence[str], time: str = LOAD_TS) -> DataFrame:
@@ -96,3 +92,11 @@ def attribute_changes(rows: DataFrame, key: Sequence[str], columns: Sequence[str
     )
     cells = F.inline(F.arrays_zip("column_name", "old_value", "new_value"))
     return changed.select(*key, LOAD_TS, cells).where("NOT old_value <=> new_value")
+
+
+def _pairs(names: Sequence[str], operator: str) -> list[str]:
+    return [f"incoming.{name} {operator} known.{name}" for name in map(quoted, names)]
+
+
+def _anti_join(incoming: DataFrame, known: DataFrame, condition: str) -> DataFrame:
+    return incoming.alias("incoming").join(known.alias("known"), F.expr(condition), "left_anti")

@@ -12,6 +12,9 @@ from snapstrata.functions.columns import any_null
 from snapstrata.functions.hashing import fingerprint
 from snapstrata.operators.validity import NEXT_START, Validity, with_next_start
 
+KEY_CHECKS = ("not_null", "unique")
+HISTORY_CHECKS = ("unique_current", "has_current", "no_gaps", "no_overlap")
+
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The null-free keys that several rows hold, with their ``row_count``."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from snapstrata.functions.columns import any_null
 from snapstrata.names import LOAD_TS, ROW_ID
 from snapstrata.operators.joins import lookup
+from snapstrata.session import materialize
 
 
 def first_row(rows: DataFrame, by: Sequence[str], *order: Column | str) -> DataFrame:
@@ -57,7 +58,7 @@ def dropped_duplicates(snapshots: DataFrame, key: Sequence[str], compared: Seque
         .where("_copies > 1")
     )
     return (
-        lookup(keyed, kept, group, "inner")
+        lookup(keyed, materialize(kept, "repeated-keys"), group, "inner")
         .where(F.col(ROW_ID) != F.col("kept_row_id"))
         .withColumn("conflicting", F.struct(*compared) != F.col("_kept"))
         .drop("_copies", "_kept")

@@ -45,7 +45,7 @@ class AdoptedHistory:
         entity, validity = self.entity, self.validity
         with self.lake.exclusive(entity.name):
             pending, stored = delivery.after(applied_loads(self.table)), self.read()
-            if not pending.loads:
+            if not pending.loads and "loads" in self.table.current().notes:
                 return
             sightings = first_sightings(counting_rows(pending.rows, entity.key, entity.precedence), entity.state)
             opened = drop_known(sightings, stored.select(*entity.state).distinct(), entity.state).withColumns(

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
 from snapstrata.operators.stacking import union_labelled
+from snapstrata.plans import layers
+from snapstrata.plans.check_report import CheckReport, Checks, run_checks
 from snapstrata.plans.flow import EntityFlow
-from snapstrata.plans.lake import LAYERS, Lake
+from snapstrata.plans.lake import BRONZE, GOLD, LAYERS, SILVER, Lake
 from snapstrata.plans.load_log import LoadLog
 from snapstrata.session import run_concurrently
 from snapstrata.sources.literal import literal_rows
@@ -70,6 +72,18 @@ def layer_row_counts(lake: Lake, entities: Sequence[Entity]) -> DataFrame:
     return rows.groupBy("entity", "layer").agg(F.sum("row_count").alias("row_count"))
 
 
+def check_layers(lake: Lake, entities: Sequence[Entity]) -> CheckReport:
+    """Check what is stored now: one bronze row per key and load, silver by its kind, one gold row per key."""
+    suite = []
+    for entity in entities:
+        flow = EntityFlow(lake, entity)
+        suite += [
+            Checks(f"{layer}_{entity.name}", layers.check_names(entity, layer), partial(flow.violations, layer))
+            for layer in (BRONZE, SILVER, GOLD)
+        ]
+    return run_checks(lake, "layer_checks", suite)
+
+
 def _for_each(lake: Lake, entities: Sequence[Entity], work: Callable[[EntityFlow], list[str]]) -> BuildResult:
     runs = run_concurrently(lake.spark, {entity.name: partial(work, EntityFlow(lake, entity)) for entity in entities})
     failures = {name: run.exception() for name, run in runs.items() if run.exception()}

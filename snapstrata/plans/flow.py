@@ -13,7 +13,7 @@ from snapstrata.entity import Entity, Kind
 from snapstrata.errors import AppendOnlyError
 from snapstrata.functions.columns import instant
 from snapstrata.names import INGESTED_AT
-from snapstrata.operators.checks import copy_violations, key_violations, require_clean
+from snapstrata.operators.checks import copy_violations, require_clean
 from snapstrata.operators.cleanse import cleanse
 from snapstrata.plans import layers
 from snapstrata.plans.contracts import bronze_contract, gold_contract, silver_contract
@@ -86,6 +86,10 @@ class EntityFlow:
             return self.lake.publish_view(SILVER, self.entity.name, layers.lookup_rows(self.entity, self.bronze.read()))
         return self._tables()[layer].read()
 
+    def violations(self, layer: str) -> dict[str, int]:
+        """Run the checks of bronze, silver or gold on what is stored now."""
+        return layers.violations(self.entity, layer, self.read(layer))
+
     def full_refresh(self, layer: str) -> None:
         """Build silver or gold, and the layers after it, anew. Bronze is the only record of the past and refuses."""
         if layer not in (SILVER, GOLD):
@@ -109,8 +113,7 @@ class EntityFlow:
         apply_log = partial(layers.silver_rows, self.entity)
         stored = self.silver.current()
         if anew or not self._has_declared_layout(self.silver):
-            rows = apply_log(self.silver.read(Version()), self.bronze.read())
-            return self.silver.draft_overwrite(right_sized(rows, self.silver) if self.silver.partition_by else rows)
+            return self.silver.draft_overwrite(apply_log(self.silver.read(Version()), self.bronze.read()))
         unread = self.bronze.added_since(stored.notes["source_version"])
         pending = sorted(set(applied_loads(self.bronze)).difference(applied_loads(self.silver)))
         if not unread.folders or not pending:
@@ -133,7 +136,7 @@ class EntityFlow:
         if self.entity.kind is Kind.LOOKUP:
             self.read(SILVER)
         elif draft := self.draft_silver(anew):
-            require_clean(self.silver.path, layers.silver_violations(self.entity, self.silver.read(draft)))
+            require_clean(self.silver.path, layers.violations(self.entity, SILVER, self.silver.read(draft)))
             loads = loads_note(self.silver, applied_loads(self.bronze))
             self.silver.publish(draft, source_version=self.bronze.current().number, loads=loads)
 
@@ -145,7 +148,7 @@ class EntityFlow:
             return
         draft = self.gold.draft_overwrite(layers.gold_rows(self.entity, self.read(SILVER)))
         if is_lookup:
-            require_clean(self.gold.path, key_violations(self.gold.read(draft), self.entity.key))
+            require_clean(self.gold.path, layers.violations(self.entity, GOLD, self.gold.read(draft)))
         self.gold.publish(draft, source_version=source_version)
 
     def _pending(self, table: Table, source: Delivery | None) -> Delivery:

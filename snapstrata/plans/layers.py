@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapstrata.entity import Detect, Entity, Kind
-from snapstrata.functions.columns import instant
+from snapstrata.functions.columns import any_null, instant
 from snapstrata.functions.hashing import row_hash
 from snapstrata.names import CHANGE_TYPE, DEDUP_HASH, INGESTED_AT, IS_CURRENT, LOAD_TS, ROW_ID, SCD1_HASH, SCD2_HASH
 from snapstrata.operators.changes import change_feed, drop_logged, first_sightings
-from snapstrata.operators.checks import history_violations, key_violations
+from snapstrata.operators.checks import HISTORY_CHECKS, KEY_CHECKS, history_violations, key_violations
 from snapstrata.operators.dedup import counting_rows
 from snapstrata.operators.history import merge_versions
 from snapstrata.operators.upsert import newest_logged, upsert
 from snapstrata.operators.validity import Validity
 from snapstrata.plans.contracts import gold_contract, silver_contract
+from snapstrata.plans.lake import BRONZE, SILVER
 from snapstrata.sources.snapshots import Delivery
 
 
+def is_loadable(entity: Entity) -> Column:
+    """True for the rows that fill the key and all required columns."""
+    return ~any_null((*entity.key, *entity.required))
+
+
 def with_partition(entity: Entity, rows: DataFrame) -> DataFrame:
     """Add the entity's partition column, if it has one."""
     return rows.withColumn(entity.partition.name, F.year(entity.partition.of)) if entity.partition else rows
@@ -29,7 +35,7 @@ def bronze_rows(entity: Entity, delivery: Delivery, log: DataFrame) -> DataFrame
     single_load = len(delivery.loads) == 1
     # With a constant load time, Spark shuffles the snapshot once, by key, for all steps below.
     rows = delivery.rows.withColumn(LOAD_TS, instant(delivery.loads[0])) if single_load else delivery.rows
-    rows = counting_rows(rows, entity.key, entity.precedence).drop(ROW_ID)
+    rows = counting_rows(rows.where(is_loadable(entity)), entity.key, entity.precedence).drop(ROW_ID)
     if entity.detect is Detect.UNSEEN_STATES:
         new = drop_logged(rows if single_load else first_sightings(rows, entity.state), log, entity.key, entity.state)
     else:
@@ -61,11 +67,17 @@ def gold_rows(entity: Entity, silver: DataFrame) -> DataFrame:
     return current.select(*gold_contract(entity).columns)
 
 
-def silver_violations(entity: Entity, silver: DataFrame) -> dict[str, int]:
-    """Run the checks that the entity's kind calls for. Where keys can be deleted, gaps are legal."""
-    if entity.kind is not Kind.MASTER:
-        return key_violations(silver, entity.key)
-    violations = history_violations(silver, Validity(entity.key), spread=False)
-    if entity.detect is Detect.CHANGES_AND_DELETES:
-        del violations["has_current"], violations["no_gaps"]
-    return violations
+def check_names(entity: Entity, layer: str) -> tuple[str, ...]:
+    """The checks that a layer must pass. Where keys can be deleted, a history may have gaps and end early."""
+    if layer != SILVER or entity.kind is not Kind.MASTER:
+        return KEY_CHECKS
+    return ("unique_current", "no_overlap") if entity.detect is Detect.CHANGES_AND_DELETES else HISTORY_CHECKS
+
+
+def violations(entity: Entity, layer: str, rows: DataFrame) -> dict[str, int]:
+    """Count the violations of each of the layer's checks in ``rows``."""
+    names = check_names(entity, layer)
+    if names == KEY_CHECKS:
+        return key_violations(rows, (*entity.key, INGESTED_AT) if layer == BRONZE else entity.key)
+    counts = history_violations(rows, Validity(entity.key), spread=False)
+    return {name: counts[name] for name in names}

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from snapstrata.functions.columns import any_null
 from snapstrata.session import materialize
 from snapstrata.sources.table import Table, Version
 
@@ -24,21 +25,22 @@ def draft_merge(
 ) -> Version:
     """Draft the table with the keys in ``changes`` replaced by ``combine(their stored rows, changes)``.
 
-    Without ``combine``, the changes themselves take their place. All other rows are copied as they are, without a shuffle while the changed keys are few enough
-    for Spark to broadcast. In a partitioned table, only the partitions that hold or receive a
-    changed key are rewritten. ``changes`` is read several times, so it should come from files.
+    Without ``combine``, the changes themselves take their place. All other rows are copied as they
+    are, without a shuffle while the changed keys are few enough for Spark to broadcast. In a
+    partitioned table, only the partitions that hold or receive a changed key are rewritten.
+    Keys may not be null. ``changes`` is read several times, so it should come from files.
     """
     current, key = table.current(), list(key)
-    keys = changes.select(*key)
+    # Spark adds this filter to the semi join anyway. With it on the anti join too, both share one shuffle.
+    has_key = ~any_null(key)
+    keys = changes.select(*key).where(has_key)
     touched = None
     if table.partition_by and current.partition_by == table.partition_by:
         leaving = table.read(current).join(keys, key, "left_semi").select(table.partition_by)
         touched = [row[0] for row in leaving.union(changes.select(table.partition_by)).distinct().collect()]
         current = replace(current, folders=current.folders_of(touched))
-    stored = table.read(current)
+    stored = table.read(current).where(has_key)
     merged = combine(stored.join(keys, key, "left_semi"), changes) if combine else changes
-    if table.partition_by:
-        merged = right_sized(merged, table)
     return table.draft_overwrite(stored.join(keys, key, "left_anti").unionByName(merged), touched)
 
 

@@ -1,4 +1,4 @@
-"""The quarantine: delivered rows that cannot be loaded because their key holds a null."""
+"""The quarantine: delivered rows that cannot be loaded because a key or required column is null."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from snapstrata.functions.columns import any_null
 from snapstrata.names import NULL_KEY, REASON
 from snapstrata.plans.contracts import quarantine_contract
 from snapstrata.plans.lake import QUARANTINE, Lake, applied_loads, loads_note
+from snapstrata.plans.layers import is_loadable
 from snapstrata.plans.merge import right_sized
 from snapstrata.sources.snapshots import Delivery
 
@@ -34,6 +35,7 @@ class Quarantine:
 
     def take(self, rows: DataFrame, **notes: Any) -> None:
         """Append the rejected ones among ``rows``."""
-        rejected = rows.where(any_null(self.entity.key)).withColumn(REASON, F.lit(NULL_KEY))
+        reason = F.when(any_null(self.entity.key), NULL_KEY).otherwise("null_value")
+        rejected = rows.where(~is_loadable(self.entity)).withColumn(REASON, reason)
         if count := self.table.append(right_sized(rejected, self.table), **notes).written_rows:
-            logger.warning("%s: %d rows with a null key went to %s", self.entity.name, count, self.table.path)
+            logger.warning("%s: %d rejected rows went to %s", self.entity.name, count, self.table.path)

@@ -22,12 +22,13 @@ MESSAGE_COLUMNS = {"topic": "string", "partition": "int", "offset": "bigint", "v
 IS_DELETED = "_is_deleted"
 
 _UPSERT_HEADER, _DELETE_HEADER = b"\x01U", b"\x01D"
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "columnNameOfCorruptRecord": "_corrupt"}
+_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_READ_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
 
 
 def encode_change(entity: Entity, is_delete: Column) -> Column:
     """The message for a row that has the entity's columns, ``row_id`` and ``load_ts``."""
-    body = F.to_json(F.struct(ROW_ID, LOAD_TS, *entity.columns), _JSON_OPTIONS).cast("binary")
+    body = F.to_json(F.struct(ROW_ID, LOAD_TS, *entity.columns), _WRITE_OPTIONS).cast("binary")
     return F.concat(F.when(is_delete, _DELETE_HEADER).otherwise(_UPSERT_HEADER), _checksum(body), body)
 
 
@@ -39,7 +40,7 @@ def decode_changes(messages: DataFrame, entity: Entity) -> DataFrame:
     """
     columns = {ROW_ID: "bigint", LOAD_TS: "timestamp_ntz", **entity.columns}
     header, checksum, body = F.substring("value", 1, 2), F.substring("value", 3, 4), F.substr("value", F.lit(7))
-    record = F.from_json(body.cast("string"), schema_ddl({**columns, "_corrupt": "string"}), _JSON_OPTIONS)
+    record = F.from_json(body.cast("string"), schema_ddl({**columns, "_corrupt": "string"}), _READ_OPTIONS)
     decoded = messages.select(F.struct(*MESSAGE_COLUMNS).alias("_message"), header.alias("_header"), (checksum == _checksum(body)).alias("_is_intact"), record.alias("_record"))
     reason = (
         F.when(~F.coalesce(F.col("_header").isin(F.lit(_UPSERT_HEADER), F.lit(_DELETE_HEADER)), F.lit(False)), "bad_header")

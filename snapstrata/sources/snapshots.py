@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
-from snapstrata.errors import LateLoadError
+from snapstrata.errors import ContractError, LateLoadError
 from snapstrata.functions.columns import instant
 from snapstrata.names import LOAD_TS, ROW_ID
 from snapstrata.operators.dedup import counting_rows, latest_rows
@@ -56,7 +56,11 @@ class Delivery:
     @classmethod
     def of(cls, rows: DataFrame) -> Delivery:
         """The loads in stacked ``rows``. Only the load times are fetched, one value per load."""
-        return cls(rows, sorted(row[0] for row in rows.select(LOAD_TS).distinct().collect()))
+        rows = rows.withColumn(LOAD_TS, F.col(LOAD_TS).cast("timestamp_ntz"))
+        loads = [row[0] for row in rows.select(LOAD_TS).distinct().collect()]
+        if None in loads:
+            raise ContractError(f"some rows have no {LOAD_TS}")
+        return cls(rows, sorted(loads))
 
     @classmethod
     def at(cls, rows: DataFrame, load: datetime) -> Delivery:

@@ -25,6 +25,7 @@ from snapstrata.sources.files import Folder
 # Each write is a partition level of its own, so that Spark can read folders of many writes at once.
 _WRITE = "_write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -164,7 +165,7 @@ class Table:
             raise ContractError(f"{', '.join(retyped)} would change type in {self.path}")
 
         folder, written = f"{_WRITE}=w{uuid.uuid4().hex}", Observation()
-        writer = rows.observe(written, F.expr("count(*) AS rows")).write
+        writer = rows.observe(written, F.expr("count(*) AS rows")).write.options(**_WRITE_OPTIONS)
         writer.parquet(f"{self._data.path}/{folder}", partitionBy=self.partition_by)
         row_count = written.get["rows"]
         if self.partition_by:

@@ -9,9 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from snapstrata.entity import Entity
-from snapstrata.functions.columns import any_null
 from snapstrata.plans.contracts import landing_contract
 from snapstrata.plans.lake import Lake
+from snapstrata.plans.layers import is_loadable
 from snapstrata.plans.quarantine import Quarantine
 from snapstrata.session import run_all
 from snapstrata.sources.snapshots import snapshot_table
@@ -64,7 +64,7 @@ def run_quarantined(lake: Lake, entity: Entity, stream: DataFrame, apply: Callab
     quarantine = Quarantine(lake, entity)
 
     def split(batch: Batch) -> None:
-        steps = [partial(apply, Batch(batch.rows.where(~any_null(entity.key)), batch.mark))]
+        steps = [partial(apply, Batch(batch.rows.where(is_loadable(entity)), batch.mark))]
         if batch.is_new_to(quarantine.table):
             steps.append(partial(quarantine.take, batch.rows, batch=batch.mark))
         run_all(lake.spark, *steps)

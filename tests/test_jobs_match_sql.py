@@ -32,6 +32,7 @@ from tests.support import assert_matches_sql
 JOBS_WITH_SQL = [
     (loads.full_build_all_entities, loads_sql.LAYER_ROW_COUNTS),
     (loads.delta_load_all_entities, loads_sql.LOAD_COUNTS),
+    (loads.dq_layer_report, loads_sql.LAYER_CHECK_REPORT),
     (loads.resume_after_failure, loads_sql.CUSTOMER_VERSION_COUNTS),
     (loads.silver_rebuild_from_bronze, loads_sql.PRODUCT_HISTORY),
     (loads.bronze_orders_repartition, loads_sql.ORDER_LOG_BY_YEAR),
@@ -51,6 +52,7 @@ JOBS_WITH_SQL = [
     (raw_files.landing_load_metadata, raw_files_sql.FILE_COUNTS),
     (raw_files.csv_orders_to_serving, raw_files_sql.SERVED_CSV_ORDERS),
     (raw_files.csv_customers_to_serving, raw_files_sql.SERVED_CSV_CUSTOMERS),
+    (raw_files.csv_orderrows_to_serving, raw_files_sql.SERVED_CSV_ORDER_LINES),
     (raw_files.schema_evolution_append, raw_files_sql.ORDER_LOG_WITH_CHANNEL),
     (raw_files.dq_contract_columns, raw_files_sql.HEADER_COMPARISON),
     (bronze.bronze_orders_append, bronze_sql.ORDER_LOG),
@@ -64,7 +66,7 @@ JOBS_WITH_SQL = [
     (upserts.scd1_orders_with_reverts, upserts_sql.ORDERS_WITH_REVERTS),
     (upserts.scd1_orders_partition_merge, upserts_sql.YEAR_PARTITION_MOVEMENTS),
     (histories.scd2_customers_history, histories_sql.CUSTOMER_HISTORY),
-    (histories.scd2_stores_history, histories_sql.STORE_HISTORY),
+    (histories.scd2_products_history, histories_sql.HASHED_PRODUCT_HISTORY),
     (histories.scd2_orderrows_composite_key, histories_sql.ORDER_LINE_HISTORY),
     (histories.scd2_reverts_and_deletes, histories_sql.MIRRORED_CUSTOMER_HISTORY),
     (histories.scd_mixed_customers, histories_sql.CUSTOMER_ADDRESS_HISTORY),
@@ -115,3 +117,13 @@ every_job = pytest.mark.parametrize(("job", "sql"), JOBS_WITH_SQL, ids=[job.__na
 @every_job
 def test_on_the_sample_tables(spark, sample_dir, job, sql):
     assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
+
+
+@every_job
+def test_on_odd_rows(spark, odd_dir, job, sql):
+    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
+
+
+@every_job
+def test_on_empty_tables(spark, empty_dir, job, sql):
+    assert_matches_sql(job(spark, empty_dir), sql, empty_dir)
