@@ -78,11 +78,15 @@ def hashed(columns: Mapping[str, str]) -> str:
 
 
 def _double_text(name: str) -> str:
-    spellings = f"list_transform(range(1, 17), lambda digits: printf('%.' || digits || 'E', {name}))"
-    shortest = f"list_filter({spellings}, lambda spelling: spelling::DOUBLE = {name})[1]"
-    return rf"""CASE WHEN isnan({name}) THEN 'NaN' WHEN isinf({name}) THEN replace({name}::VARCHAR, 'inf', 'Infinity')
+    """DuckDB's shortest digits of a double, in the notation of the row hash."""
+    text = f"abs({name})::VARCHAR"
+    digits = f"trim(replace(split_part({text}, 'e', 1), '.', ''), '0')"
+    plain_exponent = f"if(abs({name}) < 1, -4, strpos({text}, '.') - 2)"
+    exponent = f"coalesce(try_cast(split_part({text}, 'e', 2) AS INT), {plain_exponent})"
+    return f"""CASE WHEN isnan({name}) THEN 'NaN' WHEN isinf({name}) THEN replace({name}::VARCHAR, 'inf', 'Infinity')
         WHEN {name} = 0 OR abs({name}) >= 0.001 AND abs({name}) < 1e7 THEN {name}::VARCHAR
-        ELSE regexp_replace({shortest}, 'E\+?(-?)0*', 'E\1') END"""
+        ELSE concat(if({name} < 0, '-', ''), {digits}[1], '.', coalesce(nullif({digits}[2:], ''), '0'), 'E', {exponent})
+        END"""
 
 
 def parsed(feed: str, *more_texts: str) -> str:

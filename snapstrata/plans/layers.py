@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapstrata.entity import Detect, Entity, Kind
-from snapstrata.functions.columns import any_null, instant
+from snapstrata.functions.columns import any_null
 from snapstrata.functions.hashing import row_hash
 from snapstrata.names import CHANGE_TYPE, DEDUP_HASH, INGESTED_AT, IS_CURRENT, LOAD_TS, ROW_ID, SCD1_HASH, SCD2_HASH
 from snapstrata.operators.changes import change_feed, drop_logged, first_sightings
 from snapstrata.operators.checks import HISTORY_CHECKS, KEY_CHECKS, history_violations, key_violations
-from snapstrata.operators.dedup import counting_rows
+from snapstrata.operators.dedup import first_row
 from snapstrata.operators.history import merge_versions
 from snapstrata.operators.upsert import newest_logged, upsert
 from snapstrata.operators.validity import Validity
@@ -33,9 +33,9 @@ def with_partition(entity: Entity, rows: DataFrame) -> DataFrame:
 def bronze_rows(entity: Entity, delivery: Delivery, log: DataFrame) -> DataFrame:
     """The rows that a delivery adds to the bronze ``log``."""
     single_load = len(delivery.loads) == 1
-    # With a constant load time, Spark shuffles the snapshot once, by key, for all steps below.
-    rows = delivery.rows.withColumn(LOAD_TS, instant(delivery.loads[0])) if single_load else delivery.rows
-    rows = counting_rows(rows.where(is_loadable(entity)), entity.key, entity.precedence).drop(ROW_ID)
+    # A single snapshot is shuffled only once: by key, which also suits the comparison with the log.
+    counted_per = entity.key if single_load else (*entity.key, LOAD_TS)
+    rows = first_row(delivery.rows.where(is_loadable(entity)), counted_per, *entity.precedence).drop(ROW_ID)
     if entity.detect is Detect.UNSEEN_STATES:
         new = drop_logged(rows if single_load else first_sightings(rows, entity.state), log, entity.key, entity.state)
     else:

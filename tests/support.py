@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from snapstrata import Delivery, Entity
+from snapstrata.plans.contracts import landing_contract
+from snapstrata.sources.literal import literal_rows
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 _SPARK_TYPES = {
     "INTEGER": "int",
     "VARCHAR": "string",
@@ -42,6 +50,43 @@ def assert_same_rows(actual, expected) -> None:
         assert all(_same(a, b) for a, b in zip(got, wanted, strict=True)), f"{got} is not {wanted}"
 
 
+def day(number: int) -> datetime:
+    """The time of the load on that day of a made-up month."""
+    return datetime(2026, 3, number)
+
+
+def deliver(spark: SparkSession, entity: Entity, snapshots: Mapping[int, Sequence[tuple]]) -> Delivery:
+    """A delivery from the source rows of each load, by day."""
+    stacked = [(day(number), *row) for number, rows in snapshots.items() for row in rows]
+    rows = literal_rows(spark, [(row_id, *row) for row_id, row in enumerate(stacked)], landing_contract(entity).ddl)
+    return Delivery(rows, sorted(map(day, snapshots)))
+
+
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples, in the order of the given or else of all columns."""
+    names = columns or rows.columns
+    return [tuple(row) for row in rows.select(*names).orderBy(*names).collect()]
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that adaptive execution ended with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
