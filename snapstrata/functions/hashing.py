@@ -38,8 +38,8 @@ def _text_sql(column: str, data_type: str) -> str:
     """SQL for the text of a value.
 
     Before version 19, Java prints surplus digits for some very large and very small doubles
-    (2.0E23 as 1.9999999999999998E23). Those are cut to the fewest digits that read back as the
-    same number, so that upgrading Java does not change a stored hash.
+    (2.0E23 as 1.9999999999999998E23). Cutting those off gives every number of up to 15 digits its
+    shortest text, so that upgrading Java does not change its hash.
     """
     text = f"CAST({column} AS STRING)"
     if data_type != "double":

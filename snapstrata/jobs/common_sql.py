@@ -85,8 +85,8 @@ def _double_text(name: str) -> str:
     exponent = f"coalesce(try_cast(split_part({text}, 'e', 2) AS INT), {plain_exponent})"
     return f"""CASE WHEN isnan({name}) THEN 'NaN' WHEN isinf({name}) THEN replace({name}::VARCHAR, 'inf', 'Infinity')
         WHEN {name} = 0 OR abs({name}) >= 0.001 AND abs({name}) < 1e7 THEN {name}::VARCHAR
-        ELSE concat(if({name} < 0, '-', ''), {digits}[1], '.', coalesce(nullif({digits}[2:], ''), '0'), 'E', {exponent})
-        END"""
+        ELSE if({name} < 0, '-', '') || {digits}[1] || '.' || coalesce(nullif({digits}[2:], ''), '0')
+            || 'E' || {exponent} END"""
 
 
 def parsed(feed: str, *more_texts: str) -> str:

@@ -65,7 +65,7 @@ def load_metrics(entity: Entity, delivery: Delivery) -> DataFrame:
     previous_load = F.get(instants(delivery.loads), F.array_position(instants(delivery.loads), F.col(LOAD_TS)).cast("int") - 2)
     sizes = delivery.rows.groupBy(F.col(LOAD_TS).alias("previous_load")).agg(F.count("*").alias("previous_rows"))
     rates = [
-        _metric("volume_ratio", "rows / previous_rows", "sqrt(rows) / previous_rows"),
+        _metric("volume_growth", "ln(rows / previous_rows)", "1 / sqrt(previous_rows)"),
         *(_metric(f"{kind}_rate", f"{kind}s / previous_rows", f"sqrt({kind}s + 1) / previous_rows") for kind in (INSERT, UPDATE, DELETE)),
     ]
     return (
@@ -81,16 +81,17 @@ def score_metrics(metrics: DataFrame, threshold: float) -> DataFrame:
     """Compare each value with the median of the same metric in the entity's earlier loads.
 
     The ``score`` is the distance in robust standard deviations, so one bad load does not change
-    what counts as normal. It is null until there are enough earlier loads.
+    what counts as normal. It is damped while there are few earlier loads, and null without enough.
     """
     earlier = Window.partitionBy("entity", "metric").orderBy(LOAD_TS).rowsBetween(-_MEMORY, -1)
     deviation = _MAD_TO_DEVIATION * _median(F.transform("earlier", lambda value: F.abs(value - F.col("expected"))))
     spread = F.greatest(deviation, _MIN_RELATIVE_SPREAD * F.abs("expected"), F.col("noise"), F.lit(1e-9))
+    doubt = F.sqrt(1 + 4 / F.greatest(F.size("earlier"), F.lit(1)))
     return (
         metrics.withColumn("earlier", F.collect_list("value").over(earlier))
         .withColumn("noise", F.greatest("noise", F.avg("noise").over(earlier)))
         .withColumn("expected", F.when(F.size("earlier") >= _MIN_HISTORY, _median(F.col("earlier"))))
-        .withColumn("score", (F.col("value") - F.col("expected")) / spread)
+        .withColumn("score", (F.col("value") - F.col("expected")) / (spread * doubt))
         .withColumn("is_alert", F.coalesce(F.abs("score") >= threshold, F.lit(False)))
         .drop("earlier", "noise")
     )

@@ -33,6 +33,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(data_dir: str, sql: str) -> list[tuple]:
+    """The rows that DuckDB gives for ``sql``."""
+    with duck(data_dir) as connection:
+        return connection.execute(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that DuckDB gives for ``sql``."""
     with duck(data_dir) as connection:
