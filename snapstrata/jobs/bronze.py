@@ -60,4 +60,6 @@ def row_hash_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     hashed = snapshots.select(ROW_ID, "customer_key", row_hash(CUSTOMER.columns).alias("row_hash"), cuts.alias("cuts"))
     hashed = materialize(hashed, "row-hashes")
     shared = hashed.groupBy("row_hash").agg((F.min("cuts") != F.max("cuts")).alias("ambiguous")).where("ambiguous")
-    return lookup(hashed, shared, "row_hash").selectExpr(ROW_ID, "customer_key", "row_hash", "ambiguous IS TRUE AS ambiguous")
+    return lookup(hashed, shared, "row_hash").selectExpr(
+        ROW_ID, "customer_key", "row_hash", "ambiguous IS TRUE AS ambiguous"
+    )

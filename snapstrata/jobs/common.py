@@ -15,7 +15,9 @@ TO_BRONZE = (BRONZE,)
 TO_SILVER = (BRONZE, SILVER)
 
 
-def caught_up(spark: SparkSession, data_dir: str, lake_dir: str | None, entity: Entity, steps: Sequence[str] = LAYERS) -> EntityFlow:
+def caught_up(
+    spark: SparkSession, data_dir: str, lake_dir: str | None, entity: Entity, steps: Sequence[str] = LAYERS
+) -> EntityFlow:
     """The flow of ``entity`` in the lake, after all its snapshots in ``data_dir`` went through ``steps``."""
     flow = EntityFlow(Lake.open(spark, lake_dir), entity)
     flow.catch_up(read_delivery(spark, data_dir, entity), steps)

@@ -105,7 +105,9 @@ def parsed(feed: str, *more_texts: str) -> str:
         text = f"trim({text}, ' ')"
         value = f"try_cast({text} AS {data_type})"
         in_range = {"double": f"isfinite({value})", "date": f"{text} NOT LIKE '0000%'"}.get(data_type, "true")
-        values.append(f"CASE WHEN regexp_full_match({text}, '{patterns[data_type]}') AND {in_range} THEN {value} END AS {name}")
+        values.append(
+            f"CASE WHEN regexp_full_match({text}, '{patterns[data_type]}') AND {in_range} THEN {value} END AS {name}"
+        )
         unreadable.append(f"{text} <> '' AND {name} IS NULL")
     return f"""(
         WITH split AS (

@@ -53,7 +53,9 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
         .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
         .agg(F.count("*").alias("active_customers"))
-        .withColumn("cohort_size", F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("months_since")))
+        .withColumn(
+            "cohort_size", F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+        )
         .withColumn("retention", F.expr("active_customers / cohort_size"))
     )
 
@@ -66,13 +68,17 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         *(_comparable(name).alias(name) for name in ("given_name", "surname", "street_address", "zip_code")),
     )
     accounts = materialize(accounts, "accounts")
-    links = union_all(link_to_lowest(accounts.dropna(subset=list(rule)), rule, "customer_key") for rule in IDENTITY_RULES)
+    links = union_all(
+        link_to_lowest(accounts.dropna(subset=list(rule)), rule, "customer_key") for rule in IDENTITY_RULES
+    )
     linked = connected_components(links).toDF("customer_key", "cluster_key")
     sizes = linked.groupBy("cluster_key").agg(F.count("*").alias("others"))
     clustered = accounts.join(linked, "customer_key", "left").selectExpr(
         "customer_key", "coalesce(cluster_key, customer_key) AS cluster_key"
     )
-    return lookup(clustered, sizes, "cluster_key").selectExpr("customer_key", "cluster_key", "zeroifnull(others) + 1 AS cluster_size")
+    return lookup(clustered, sizes, "cluster_key").selectExpr(
+        "customer_key", "cluster_key", "zeroifnull(others) + 1 AS cluster_size"
+    )
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_orders: int = 10, max_size: int = 4) -> DataFrame:

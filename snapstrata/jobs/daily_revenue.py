@@ -17,7 +17,14 @@ from snapstrata.session import materialize, run_all
 from snapstrata.sources.snapshots import Delivery, read_delivery
 
 DAILY_REVENUE = Contract(
-    {"order_date": "date", "store_key": "bigint", "line_count": "bigint", "order_count": "bigint", "units": "bigint", "revenue": "double"},
+    {
+        "order_date": "date",
+        "store_key": "bigint",
+        "line_count": "bigint",
+        "order_count": "bigint",
+        "units": "bigint",
+        "revenue": "double",
+    },
     required=("order_date",),
 )
 _GROUP = ("order_date", "store_key")
@@ -39,7 +46,9 @@ class DailyRevenue:
             sources = [self.orders.table.current().number, self.lines.table.current().number]
             counted = self.table.current().notes.get("source_versions")
             if counted is None:
-                self.table.overwrite(_totals(self.orders.table.read(), self.lines.table.read()), source_versions=sources)
+                self.table.overwrite(
+                    _totals(self.orders.table.read(), self.lines.table.read()), source_versions=sources
+                )
             elif counted != sources:
                 self.table.overwrite(self._refreshed(self.affected_groups(*counted)), source_versions=sources)
 
@@ -55,7 +64,12 @@ class DailyRevenue:
         groups = materialize(groups, "groups")
         orders = _grouped(self.orders.table.read()).join(groups, "_group", "left_semi")
         lines = lookup(self.lines.table.read(), orders.select("order_key"), "order_key", "left_semi")
-        return _grouped(self.table.read()).join(groups, "_group", "left_anti").drop("_group").unionByName(_totals(orders, lines))
+        return (
+            _grouped(self.table.read())
+            .join(groups, "_group", "left_anti")
+            .drop("_group")
+            .unionByName(_totals(orders, lines))
+        )
 
 
 def incremental_daily_revenue(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -73,4 +87,8 @@ def _grouped(rows: DataFrame) -> DataFrame:
 
 
 def _totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    return order_sales(orders, lines).groupBy(*_GROUP).agg(F.count("*").alias("order_count"), *sums("line_count", "units", "revenue"))
+    return (
+        order_sales(orders, lines)
+        .groupBy(*_GROUP)
+        .agg(F.count("*").alias("order_count"), *sums("line_count", "units", "revenue"))
+    )

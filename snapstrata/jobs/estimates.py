@@ -42,11 +42,16 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str, lake_dir: str
         table.read(table.overwrite(months))
         .withColumn("period", F.explode(periods))
         .groupBy("store_key", "period")
-        .agg(F.sum("order_count").alias("order_count"), F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"))
+        .agg(
+            F.sum("order_count").alias("order_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+        )
     )
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 25, 50, 75, 99)) -> DataFrame:
+def approx_price_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 25, 50, 75, 99)
+) -> DataFrame:
     """Estimate percentiles of the net price in each product category; unknown categories form one null group."""
     lines = read_latest(spark, data_dir, ORDERROW).where(is_finite("net_price"))
     prices = F.percentile_approx("net_price", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
@@ -68,7 +73,9 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.015) ->
 
     found = run_all(spark, *(partial(hot_keys, entity, column) for entity, column in columns))
     names = [f"{entity.name}.{column}" for entity, column in columns]
-    return union_labelled("column_name", dict(zip(names, found, strict=True))).withColumnRenamed("row_count", "approx_rows")
+    return union_labelled("column_name", dict(zip(names, found, strict=True))).withColumnRenamed(
+        "row_count", "approx_rows"
+    )
 
 
 def approx_new_row_filter(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -82,4 +89,6 @@ def approx_new_row_filter(spark: SparkSession, data_dir: str, lake_dir: str | No
     word_count = bloom_word_count(earlier, record)
     table = Lake.open(spark, lake_dir).table(AUDIT, "orderrow_bloom_filter")
     table.overwrite(bloom_filter(earlier, record, word_count), word_count=word_count)
-    return probe_bloom_filter(newest, table.read(), record, word_count, "maybe_seen").select(ROW_ID, *ORDERROW.key, "maybe_seen")
+    return probe_bloom_filter(newest, table.read(), record, word_count, "maybe_seen").select(
+        ROW_ID, *ORDERROW.key, "maybe_seen"
+    )

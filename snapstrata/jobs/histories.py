@@ -75,7 +75,9 @@ def customers_as_of(spark: SparkSession, data_dir: str, moment: datetime = datet
     return as_of(read_versions(spark, data_dir, CUSTOMER), moment).drop(IS_CURRENT)
 
 
-def scd2_late_snapshot(spark: SparkSession, data_dir: str, lake_dir: str | None = None, late: datetime | None = None) -> DataFrame:
+def scd2_late_snapshot(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, late: datetime | None = None
+) -> DataFrame:
     """The product price history when the load ``late``, by default the second newest, arrives after all others."""
     archive = read_delivery(spark, data_dir, PRODUCT_PRICES)
     history = LateHistory(Lake.open(spark, lake_dir), PRODUCT_PRICES, archive)

@@ -37,7 +37,9 @@ def dq_not_null(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
         rows = read_snapshots(spark, data_dir, entity)
         record = F.to_json(F.struct(*entity.columns), {"ignoreNullFields": "false"})
         failing[entity.name] = rows.where(any_null(entity.key)).select(LOAD_TS, ROW_ID, record.alias("record"))
-        nulls = F.map_from_arrays(F.lit(list(entity.key)), F.array(*(F.count_if(F.isnull(name)) for name in entity.key)))
+        nulls = F.map_from_arrays(
+            F.lit(list(entity.key)), F.array(*(F.count_if(F.isnull(name)) for name in entity.key))
+        )
         counts[entity.name] = rows.groupBy(LOAD_TS).agg(F.count("*").alias("checked_rows"), nulls.alias("nulls"))
     table = Lake.open(spark, lake_dir).table(AUDIT, "null_key_rows")
     table.overwrite(right_sized(union_labelled("entity", failing), table))
@@ -109,7 +111,9 @@ def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "orderrow_product": (lines, PRODUCT),
     }
     orphans = {
-        name: orphan_keys(rows, read_snapshots(spark, data_dir, parent), *parent.key).toDF("missing_key", "referring_rows")
+        name: orphan_keys(rows, read_snapshots(spark, data_dir, parent), *parent.key).toDF(
+            "missing_key", "referring_rows"
+        )
         for name, (rows, parent) in relations.items()
     }
     return union_labelled("relation", orphans)
@@ -128,7 +132,9 @@ def late_arriving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that first came with a later load than the first one after their order day."""
     delivery = read_delivery(spark, data_dir, ORDER)
     loads = instants(delivery.loads)
-    arrivals = first_row(delivery.rows.dropna(subset="order_key"), ORDER.key, LOAD_TS, ROW_ID).dropna(subset="order_date")
+    arrivals = first_row(delivery.rows.dropna(subset="order_key"), ORDER.key, LOAD_TS, ROW_ID).dropna(
+        subset="order_date"
+    )
     loads_before_due = F.size(F.filter(loads, lambda load: load.cast("date") <= F.col("order_date")))
     due = F.get(loads, "loads_before_due")
     return arrivals.withColumn("loads_before_due", loads_before_due).select(

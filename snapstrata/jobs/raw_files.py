@@ -70,7 +70,9 @@ def schema_evolution_append(spark: SparkSession, data_dir: str, lake_dir: str |
 
 def dq_contract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the header of every order and order line file with the declared columns, in PascalCase."""
-    declared = {feed: [name.title().replace("_", "") for name in CSV_FEEDS[feed].columns] for feed in ("orders", "orderrows")}
+    declared = {
+        feed: [name.title().replace("_", "") for name in CSV_FEEDS[feed].columns] for feed in ("orders", "orderrows")
+    }
     return compare_headers(read_table(spark, data_dir, "csv_lines"), declared)
 
 

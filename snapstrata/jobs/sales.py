@@ -35,7 +35,9 @@ UNKNOWN_MEMBER = 0
 
 def priced_lines(lines: DataFrame) -> DataFrame:
     """The lines that can be sales, with their ``revenue``."""
-    return lines.where(F.col("quantity").isNotNull() & is_finite("net_price")).withColumn("revenue", F.expr("quantity * net_price"))
+    return lines.where(F.col("quantity").isNotNull() & is_finite("net_price")).withColumn(
+        "revenue", F.expr("quantity * net_price")
+    )
 
 
 def order_sales(orders: DataFrame, lines: DataFrame, *also_by: str) -> DataFrame:
@@ -118,24 +120,33 @@ def star_schema_facts(spark: SparkSession, data_dir: str, lake_dir: str | None =
         members = number_rows(read_latest(spark, data_dir, entity), entity.key, number)
         unknown = literal_rows(spark, [(UNKNOWN_MEMBER,)], f"{number} bigint")
         table = lake.table(GOLD, f"dim_{entity.name}")
-        return table.read(table.overwrite(unknown.unionByName(members, allowMissingColumns=True))).select(*entity.key, number)
+        return table.read(table.overwrite(unknown.unionByName(members, allowMissingColumns=True))).select(
+            *entity.key, number
+        )
 
     customers, products, stores = run_all(spark, *(partial(dimension, entity) for entity in (CUSTOMER, PRODUCT, STORE)))
     dimensions = {"customer_sk": customers, "product_sk": products, "store_sk": stores}
     orders = lookup(lookup(read_latest(spark, data_dir, ORDER), customers, "customer_key"), stores, "store_key")
-    lines = lookup(lookup(read_latest(spark, data_dir, ORDERROW), products, "product_key"), orders, "order_key", "inner")
+    lines = lookup(
+        lookup(read_latest(spark, data_dir, ORDERROW), products, "product_key"), orders, "order_key", "inner"
+    )
     facts = lake.table(GOLD, "fact_sales")
     draft = facts.draft_overwrite(
         lines.select(
             *ORDERROW.key,
             *(F.coalesce(number, F.lit(UNKNOWN_MEMBER)).alias(number) for number in dimensions),
-            *(F.coalesce(date_key(day), F.lit(UNKNOWN_MEMBER)).alias(f"{day}_key") for day in ("order_date", "delivery_date")),
+            *(
+                F.coalesce(date_key(day), F.lit(UNKNOWN_MEMBER)).alias(f"{day}_key")
+                for day in ("order_date", "delivery_date")
+            ),
             "quantity",
             F.expr("quantity * net_price AS net_amount"),
             F.expr("quantity * unit_cost AS cost_amount"),
         )
     )
-    orphans = {number: orphan_keys(facts.read(draft), members, number).drop(number) for number, members in dimensions.items()}
+    orphans = {
+        number: orphan_keys(facts.read(draft), members, number).drop(number) for number, members in dimensions.items()
+    }
     require_clean(facts.path, dict(union_labelled("number", orphans).groupBy("number").count().collect()))
     return facts.read(facts.publish(draft))
 
@@ -153,7 +164,11 @@ def sales_metrics_all_levels(spark: SparkSession, data_dir: str, lake_dir: str |
     per_order = (
         lookup(priced_lines(read_latest(spark, data_dir, ORDERROW)), products, "product_key")
         .groupingSets([["order_key", "category_name"], ["order_key"]], "order_key", "category_name")
-        .agg((F.grouping("category_name") == 1).alias("all_categories"), F.sum("quantity").alias("units"), *sums("revenue"))
+        .agg(
+            (F.grouping("category_name") == 1).alias("all_categories"),
+            F.sum("quantity").alias("units"),
+            *sums("revenue"),
+        )
     )
     always = ["customer_key", "all_categories", "category_name"]
     subsets = [["order_year", "country_code"], ["order_year"], ["country_code"], []]
@@ -183,7 +198,10 @@ def store_revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFram
     year_to_date = Window.partitionBy("store_key", F.year("order_month")).orderBy("order_month")
     year_before = Window.partitionBy("store_key").orderBy(month_index).rangeBetween(-12, -12)
     return months.withColumns(
-        {"year_to_date_revenue": F.sum("revenue").over(year_to_date), "prior_year_revenue": F.sum("revenue").over(year_before)}
+        {
+            "year_to_date_revenue": F.sum("revenue").over(year_to_date),
+            "prior_year_revenue": F.sum("revenue").over(year_before),
+        }
     )
 
 
@@ -207,7 +225,9 @@ def top_products_by_category(spark: SparkSession, data_dir: str, top: int = 10)
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue as every load stated it, beside the figures of the load before."""
     sales = order_sales(read_counting(spark, data_dir, ORDER), read_counting(spark, data_dir, ORDERROW), LOAD_TS)
-    stated = sales.groupBy(LOAD_TS, F.trunc("order_date", "month").alias("order_month")).agg(*sums("line_count", "units", "revenue"))
+    stated = sales.groupBy(LOAD_TS, F.trunc("order_date", "month").alias("order_month")).agg(
+        *sums("line_count", "units", "revenue")
+    )
     in_time = Window.partitionBy("order_month").orderBy(LOAD_TS)
     return stated.withColumns({f"previous_{name}": F.lag(name).over(in_time) for name in ("units", "revenue")})
 

@@ -52,7 +52,9 @@ def fx_rates_to_serving(spark: SparkSession, data_dir: str, lake_dir: str | None
     return caught_up(spark, data_dir, lake_dir, FX).read(SERVING)
 
 
-def gold_orders_year_read(spark: SparkSession, data_dir: str, lake_dir: str | None = None, year: int | None = None) -> DataFrame:
+def gold_orders_year_read(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, year: int | None = None
+) -> DataFrame:
     """Count the orders of one ``year``, by default the newest, per month and currency.
 
     The newest year is read off gold's partition folders, and the query through the serving view

@@ -18,13 +18,19 @@ from snapstrata.sources.snapshots import read_latest
 
 # Each store has a usual delivery time and its own correction for each of these. The billed
 # currency stands in for the destination.
-_CIRCUMSTANCES = {"currency": "upper(trim(currency_code))", "month": "month(order_date)", "weekday": "dayofweek(order_date)"}
+_CIRCUMSTANCES = {
+    "currency": "upper(trim(currency_code))",
+    "month": "month(order_date)",
+    "weekday": "dayofweek(order_date)",
+}
 # An effect that was seen in this many orders is believed by about half.
 _PRIOR_ORDERS = 30
 _HASHED_FEATURES = 1 << 16
 
 
-def delivery_days_model(spark: SparkSession, data_dir: str, lake_dir: str | None = None, cutoff: date = date(2025, 7, 1)) -> DataFrame:
+def delivery_days_model(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, cutoff: date = date(2025, 7, 1)
+) -> DataFrame:
     """Learn delivery times from the orders before ``cutoff``, and predict them for all later ones.
 
     The error on the later orders that were delivered is stored beside that of predicting the mean.
@@ -58,12 +64,16 @@ def fit_delivery_days(delivered: DataFrame) -> tuple[LinearRegressionModel, floa
     Orders with the same features enter as one weighted row, which gives the same fit, so the
     solver's passes do not grow with the number of orders.
     """
-    cells = delivered.groupBy("store_key", *_CIRCUMSTANCES).agg(F.avg("actual_days").alias("label"), F.count("*").alias("orders"))
+    cells = delivered.groupBy("store_key", *_CIRCUMSTANCES).agg(
+        F.avg("actual_days").alias("label"), F.count("*").alias("orders")
+    )
     order_count, mean_days = delivered.agg(F.count("*"), F.avg("actual_days")).first()
     if not order_count:
         nothing_known = literal_rows(delivered.sparkSession, [(0.0, 1)], "label double, orders bigint")
         cells, order_count, mean_days = cells.unionByName(nothing_known, allowMissingColumns=True), 1, 0.0
-    regression = LinearRegression(weightCol="orders", regParam=_PRIOR_ORDERS / order_count, standardization=False, maxIter=40, tol=1e-4)
+    regression = LinearRegression(
+        weightCol="orders", regParam=_PRIOR_ORDERS / order_count, standardization=False, maxIter=40, tol=1e-4
+    )
     return regression.fit(_with_features(cells.sortWithinPartitions("store_key", *_CIRCUMSTANCES))), mean_days
 
 
@@ -71,4 +81,6 @@ def _with_features(rows: DataFrame) -> DataFrame:
     """Hash the effects into a vector. Null and unseen values need no dictionary: their weight is zero."""
     effects = {f"store_{name}": F.format_string("%s/%s", "store_key", name) for name in _CIRCUMSTANCES}
     effects["store"] = F.format_string("%s", "store_key")
-    return FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(effects), outputCol="features").transform(rows.withColumns(effects))
+    return FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(effects), outputCol="features").transform(
+        rows.withColumns(effects)
+    )

@@ -62,7 +62,9 @@ class Seasons:
 
 
 def category_demand_forecast(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, start: date = date(2025, 10, 1), end: date = date(2025, 12, 31)
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, start: date = date(2025, 10, 1), end: date = date(
+        2025, 12, 31
+    )
 ) -> DataFrame:
     """Forecast each category's daily units from ``start`` through ``end``, from the days before.
 
@@ -79,7 +81,10 @@ def category_demand_forecast(
     shares = F.expr(f"array({', '.join(f'{seasons.share(day)!r}D' for day in horizon)})")
     forecast = (
         past.groupBy("category_key")
-        .agg(units_since(start - _YEAR).alias("past_year"), units_since(start - timedelta(days=len(horizon))).alias("past_period"))
+        .agg(
+            units_since(start - _YEAR).alias("past_year"),
+            units_since(start - timedelta(days=len(horizon))).alias("past_period"),
+        )
         .select("*", F.posexplode(shares).alias("days_ahead", "share"))
         .withColumn("day", F.date_add(F.lit(start), "days_ahead"))
         .join(demand, ["category_key", "day"], "left")

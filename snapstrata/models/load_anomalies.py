@@ -35,7 +35,9 @@ _NUMBERS = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
 
 def load_anomaly_alerts(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, entities: Sequence[Entity] = ENTITIES, threshold: float = 4.0
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, entities: Sequence[
+        Entity
+    ] = ENTITIES, threshold: float = 4.0
 ) -> DataFrame:
     """Store every metric of every load with its expected value, and ``is_alert`` where it is unusually far from that."""
 
@@ -59,14 +61,23 @@ def load_metrics(entity: Entity, delivery: Delivery) -> DataFrame:
     if not delivery.loads:
         return literal_rows(delivery.rows.sparkSession, [], METRIC_SCHEMA)
     shapes = delivery.rows.groupBy(LOAD_TS).agg(F.count("*").alias("rows"), _column_metrics(entity).alias("shapes"))
-    states = counting_rows(delivery.rows.select(ROW_ID, LOAD_TS, *entity.key, fingerprint(entity.state).alias("state")), entity.key)
+    states = counting_rows(
+        delivery.rows.select(ROW_ID, LOAD_TS, *entity.key, fingerprint(entity.state).alias("state")), entity.key
+    )
     feed = change_feed(states, states.limit(0), entity.key, ["state"], delivery.loads, deletes=True)
-    changes = feed.groupBy(LOAD_TS).agg(*(F.count_if(F.col(CHANGE_TYPE) == kind).alias(f"{kind}s") for kind in (INSERT, UPDATE, DELETE)))
-    previous_load = F.get(instants(delivery.loads), F.array_position(instants(delivery.loads), F.col(LOAD_TS)).cast("int") - 2)
+    changes = feed.groupBy(LOAD_TS).agg(
+        *(F.count_if(F.col(CHANGE_TYPE) == kind).alias(f"{kind}s") for kind in (INSERT, UPDATE, DELETE))
+    )
+    previous_load = F.get(
+        instants(delivery.loads), F.array_position(instants(delivery.loads), F.col(LOAD_TS)).cast("int") - 2
+    )
     sizes = delivery.rows.groupBy(F.col(LOAD_TS).alias("previous_load")).agg(F.count("*").alias("previous_rows"))
     rates = [
         _metric("volume_growth", "ln(rows / previous_rows)", "1 / sqrt(previous_rows)"),
-        *(_metric(f"{kind}_rate", f"{kind}s / previous_rows", f"sqrt({kind}s + 1) / previous_rows") for kind in (INSERT, UPDATE, DELETE)),
+        *(
+            _metric(f"{kind}_rate", f"{kind}s / previous_rows", f"sqrt({kind}s + 1) / previous_rows")
+            for kind in (INSERT, UPDATE, DELETE)
+        ),
     ]
     return (
         shapes.join(changes, LOAD_TS)

@@ -56,17 +56,29 @@ def match_accounts(customers: DataFrame) -> DataFrame:
     signed = profiles.select("profile", F.explode("signatures").alias("signature"))
     pairs = link_to_lowest(signed, ["signature"], "profile").distinct()
     for end in ("low", "high"):
-        pairs = lookup(pairs, profiles.select(F.col("profile").alias(end), F.struct("customer_key", *EVIDENCE).alias(f"{end}_profile")), end, "inner")
+        pairs = lookup(
+            pairs,
+            profiles.select(F.col("profile").alias(end), F.struct("customer_key", *EVIDENCE).alias(f"{end}_profile")),
+            end,
+            "inner",
+        )
     compared = pairs.select(
         F.col("low_profile.customer_key").alias("customer_key_a"),
         F.col("high_profile.customer_key").alias("customer_key_b"),
-        *(_similarity(F.col(f"low_profile.{field}"), F.col(f"high_profile.{field}")).alias(f"{field}_similarity") for field in EVIDENCE),
+        *(
+            _similarity(F.col(f"low_profile.{field}"), F.col(f"high_profile.{field}")).alias(f"{field}_similarity")
+            for field in EVIDENCE
+        ),
     ).where("customer_key_a < customer_key_b")
 
     log_odds = sum((_evidence(field) for field in EVIDENCE), F.lit(_PRIOR_LOG_ODDS))
     scored = compared.withColumn("score", 1 / (1 + F.exp(-log_odds)))
     best = first_row(scored, ["customer_key_a", "customer_key_b"], F.desc("score"), *compared.columns[2:])
-    decision = F.when(F.col("score") >= MERGE_SCORE, "merge").when(F.col("score") >= REVIEW_SCORE, "review").otherwise("distinct")
+    decision = (
+        F.when(F.col("score") >= MERGE_SCORE, "merge")
+        .when(F.col("score") >= REVIEW_SCORE, "review")
+        .otherwise("distinct")
+    )
     return best.withColumn("decision", decision)
 
 

@@ -63,9 +63,13 @@ def score_candidates(purchases: DataFrame, top: int) -> DataFrame:
     """
     shelves = F.array_compact(F.array(F.lit(_GENERAL_SHELF), F.col("category_key").cast("string")))
     products = purchases.groupBy("product_key", "category_key").agg(F.count("*").alias("buyers"))
-    shelved = products.select("product_key", "buyers", (-F.col("buyers")).alias("rarity"), F.explode(shelves).alias("shelf"))
+    shelved = products.select(
+        "product_key", "buyers", (-F.col("buyers")).alias("rarity"), F.explode(shelves).alias("shelf")
+    )
     slots = number_rows(shelved, ["shelf", "rarity", "product_key"], "slot")
-    extents = slots.groupBy("shelf").agg(F.min("slot").alias("first"), F.max("slot").alias("last"), F.sum("buyers").alias("sold"))
+    extents = slots.groupBy("shelf").agg(
+        F.min("slot").alias("first"), F.max("slot").alias("last"), F.sum("buyers").alias("sold")
+    )
 
     owned = purchases.select("customer_key", F.explode(shelves).alias("shelf")).groupBy("customer_key", "shelf").count()
     weight = F.when(F.col("shelf") == _GENERAL_SHELF, 0).otherwise(F.col("count") / F.col("sold"))
@@ -73,7 +77,12 @@ def score_candidates(purchases: DataFrame, top: int) -> DataFrame:
     looked_at = explode_range(visits, F.col("first"), F.least("last", F.expr("first + count - 1") + top), "slot")
     general_weight = _GENERAL_WEIGHT / purchases.agg(F.greatest(F.count("*"), F.lit(1))).scalar()
     return (
-        lookup(looked_at.select("customer_key", "slot", "category_weight"), slots.select("slot", "product_key", "buyers"), "slot", "inner")
+        lookup(
+            looked_at.select("customer_key", "slot", "category_weight"),
+            slots.select("slot", "product_key", "buyers"),
+            "slot",
+            "inner",
+        )
         .groupBy(*_PAIR)
         .agg(F.max("buyers").alias("buyers"), F.max("category_weight").alias("category_weight"))
         .join(purchases, _PAIR, "left_anti")

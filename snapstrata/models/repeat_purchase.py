@@ -40,7 +40,9 @@ def repeat_purchase_model(
     """
     lake = Lake.open(spark, lake_dir)
     orders = read_latest(spark, data_dir, ORDER).select("customer_key", "order_date").dropna()
-    histories = materialize(customer_histories(orders, cutoff, months).sortWithinPartitions("periods_back", "customer_key"), "histories")
+    histories = materialize(
+        customer_histories(orders, cutoff, months).sortWithinPartitions("periods_back", "customer_key"), "histories"
+    )
     model, path = store_model(lake, "repeat_purchase", _fit(histories.where("periods_back > 0")))
 
     scored = model.transform(_with_features(histories.where("periods_back = 0")))
@@ -74,8 +76,12 @@ def customer_histories(orders: DataFrame, cutoff: date, months: int) -> DataFram
 def _fit(histories: DataFrame) -> LogisticRegressionModel:
     """Fit with one neutral customer of each outcome as a prior, so that there is a model even without any past."""
     schema = "prior_orders bigint, recency_days int, tenure_days int, recent_orders double, ordered_again boolean"
-    prior = literal_rows(histories.sparkSession, [(1, _RECENT_DAYS, _RECENT_DAYS, 0.4, outcome) for outcome in (False, True)], schema)
-    examples = _with_features(histories.select(*prior.columns).union(prior)).selectExpr("features", "double(ordered_again) AS label")
+    prior = literal_rows(
+        histories.sparkSession, [(1, _RECENT_DAYS, _RECENT_DAYS, 0.4, outcome) for outcome in (False, True)], schema
+    )
+    examples = _with_features(histories.select(*prior.columns).union(prior)).selectExpr(
+        "features", "double(ordered_again) AS label"
+    )
     return LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
 
 

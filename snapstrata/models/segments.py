@@ -26,10 +26,15 @@ def customer_segments(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """
     buyers = read_buyers(spark, data_dir)
     logs = [F.log1p(name) for name in FEATURES]
-    count, means, deviations = buyers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    count, means, deviations = buyers.agg(
+        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
+    ).first()
     if not count:
         return buyers.withColumn("segment", F.lit(0))
-    scaled = [(log - mean) / deviation if deviation > 1e-12 else F.lit(0.0) for log, mean, deviation in zip(logs, means, deviations, strict=True)]
+    scaled = [
+        (log - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        for log, mean, deviation in zip(logs, means, deviations, strict=True)
+    ]
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=_SEED, maxIter=60, tol=0.01).fit(points)
 

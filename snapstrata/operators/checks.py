@@ -32,7 +32,9 @@ def disagreements(rows: DataFrame, source: DataFrame, key: Sequence[str], compar
 
     Both sides have one row per key.
     """
-    differing = F.concat_ws(",", *(F.when(~F.col(name).eqNullSafe(F.col(f"_source.{name}")), name) for name in compared))
+    differing = F.concat_ws(
+        ",", *(F.when(~F.col(name).eqNullSafe(F.col(f"_source.{name}")), name) for name in compared)
+    )
     is_missing = F.col("_source").isNull()
     return (
         rows.join(source.select(*key, F.struct(*compared).alias("_source")), list(key), "left")
@@ -79,7 +81,9 @@ def copy_violations(original: DataFrame, copy: DataFrame) -> dict[str, int]:
     """Compare row counts and an order-free checksum of the original's columns, without a shuffle of the rows."""
     checksum = fingerprint(original.columns).cast("decimal(20,0)").alias("checksum")
     signed = original.select(checksum, F.lit(1).alias("sign")).union(copy.select(checksum, F.lit(-1)))
-    return _counts(signed.selectExpr("abs(sum(sign)) AS same_row_count", "int(sum(sign * checksum) <> 0) AS same_values"))
+    return _counts(
+        signed.selectExpr("abs(sum(sign)) AS same_row_count", "int(sum(sign * checksum) <> 0) AS same_values")
+    )
 
 
 def require_clean(subject: str, violations: Mapping[str, int]) -> None:

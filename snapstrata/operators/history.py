@@ -36,7 +36,9 @@ def with_validity(rows: DataFrame, key: Sequence[str], start: str) -> DataFrame:
     )
 
 
-def merge_versions(stored: DataFrame, logged: DataFrame, key: Sequence[str], versioned: Sequence[str] = ()) -> DataFrame:
+def merge_versions(
+    stored: DataFrame, logged: DataFrame, key: Sequence[str], versioned: Sequence[str] = ()
+) -> DataFrame:
     """Open a version for each ``logged`` row and close the one before it.
 
     With ``versioned``, only a change in those columns opens a version; any other row overwrites the
@@ -115,7 +117,9 @@ def join_as_of(facts: DataFrame, history: DataFrame, key: Sequence[str], moment:
     The history must have no gaps. Facts that predate it get the key's first version, and facts
     with an unknown key get nulls. Of the validity columns only ``_valid_from`` is kept.
     """
-    versions = history.withColumn("_is_first", F.lag(VALID_FROM).over(Window.partitionBy(*key).orderBy(VALID_FROM)).isNull())
+    versions = history.withColumn(
+        "_is_first", F.lag(VALID_FROM).over(Window.partitionBy(*key).orderBy(VALID_FROM)).isNull()
+    )
     applies = _is_valid_at(moment) | (F.col("_is_first") & (moment < F.col(VALID_FROM))) | F.col(VALID_FROM).isNull()
     return lookup(facts, versions, key).where(applies).drop("_is_first", VALID_TO, IS_CURRENT)
 

@@ -20,8 +20,17 @@ def profile_columns(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFra
     types = dict(rows.dtypes)
     cells = []
     for position, name in enumerate(columns):
-        whole, fraction = (F.lit(None), F.when(is_finite(name), F.col(name))) if types[name] in ("float", "double") else (F.col(name), F.lit(None))
-        cells.append(F.struct(F.lit(position).alias("position"), whole.cast("bigint").alias("whole"), fraction.cast("double").alias("fraction")))
+        whole, fraction = (F.lit(None), F.when(is_finite(name), F.col(name))) if types[name] in (
+            "float",
+            "double",
+        ) else (F.col(name), F.lit(None))
+        cells.append(
+            F.struct(
+                F.lit(position).alias("position"),
+                whole.cast("bigint").alias("whole"),
+                fraction.cast("double").alias("fraction"),
+            )
+        )
     value = F.coalesce("fraction", F.col("whole").cast("double"))
     return (
         rows.select(by, F.inline(F.array(*cells)))

@@ -65,7 +65,10 @@ def partition_movements(log: DataFrame, key: Sequence[str], partition: str) -> D
     departure = F.when(arrival == "moved_in", "moved_out")
     movements = steps.select(LOAD_TS, F.stack(F.lit(2), "new", arrival, "old", departure).alias(partition, "movement"))
     counts = movements.dropna(subset="movement").groupBy(LOAD_TS, partition).agg(
-        *(F.count_if(F.col("movement") == name).alias(name) for name in ("inserted", "updated", "moved_in", "moved_out"))
+        *(
+            F.count_if(F.col("movement") == name).alias(name)
+            for name in ("inserted", "updated", "moved_in", "moved_out")
+        )
     )
     growth = F.expr("inserted + moved_in - moved_out")
     return counts.withColumn("rows_after", F.sum(growth).over(Window.partitionBy(partition).orderBy(LOAD_TS)))

@@ -132,7 +132,11 @@ def _numbered_ranges(history: DataFrame, validity: Validity, spread: bool | None
     key, start, end, _ = validity
     at_end, at_start, after_start = 0, 1, 2
     readings = F.stack(F.lit(3), end, F.lit(at_end), start, F.lit(at_start), start, F.lit(after_start))
-    sweep = history.groupBy(*key, start, end).agg(F.count("*").alias("_copies")).select("*", readings.alias("_time", "_phase"))
+    sweep = (
+        history.groupBy(*key, start, end)
+        .agg(F.count("*").alias("_copies"))
+        .select("*", readings.alias("_time", "_phase"))
+    )
     order = ["_time", "_phase", start, end]
     starting = F.when(F.col("_phase") == at_start, F.col("_copies")).otherwise(0)
     if _should_spread(history, key, spread):
@@ -140,7 +144,9 @@ def _numbered_ranges(history: DataFrame, validity: Validity, spread: bool | None
     else:
         so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         sweep = sweep.withColumn("_started", F.sum(starting).over(so_far))
-    started = {phase: F.max(F.when(F.col("_phase") == phase, F.col("_started"))) for phase in (at_end, at_start, after_start)}
+    started = {
+        phase: F.max(F.when(F.col("_phase") == phase, F.col("_started"))) for phase in (at_end, at_start, after_start)
+    }
     return sweep.groupBy(*key, start, end, "_copies").agg(
         started[at_start].alias("_own_last"),
         (started[after_start] + 1).alias("_first_inside"),

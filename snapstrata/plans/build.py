@@ -68,7 +68,9 @@ def layer_row_counts(lake: Lake, entities: Sequence[Entity]) -> DataFrame:
         for name, flow in flows.items()
     }
     zeros = [(name, layer, 0) for name in flows for layer in LAYERS]
-    rows = union_labelled("entity", ones).union(literal_rows(lake.spark, zeros, "entity string, layer string, row_count bigint"))
+    rows = union_labelled("entity", ones).union(
+        literal_rows(lake.spark, zeros, "entity string, layer string, row_count bigint")
+    )
     return rows.groupBy("entity", "layer").agg(F.sum("row_count").alias("row_count"))
 
 

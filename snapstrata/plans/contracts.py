@@ -33,9 +33,19 @@ def silver_contract(entity: Entity) -> Contract:
     """Versions for master data, one row with first and last times for facts, else the newest row."""
     technical = {names.INGESTED_AT: _TIME}
     if entity.kind is Kind.MASTER:
-        technical |= {names.SCD2_HASH: "string", names.VALID_FROM: _TIME, names.VALID_TO: _TIME, names.IS_CURRENT: "boolean"}
+        technical |= {
+            names.SCD2_HASH: "string",
+            names.VALID_FROM: _TIME,
+            names.VALID_TO: _TIME,
+            names.IS_CURRENT: "boolean",
+        }
     if entity.kind is Kind.FACT:
-        technical |= {names.SCD1_HASH: "string", names.LOADED_AT: _TIME, names.UPDATED_AT: _TIME, names.CHANGE_COUNT: "bigint"}
+        technical |= {
+            names.SCD1_HASH: "string",
+            names.LOADED_AT: _TIME,
+            names.UPDATED_AT: _TIME,
+            names.CHANGE_COUNT: "bigint",
+        }
     required = (*entity.key, *technical)
     if entity.kind is Kind.MASTER and entity.detect is Detect.CHANGES_AND_DELETES:
         technical[names.END_REASON] = "string"

@@ -25,7 +25,13 @@ logger = logging.getLogger(__name__)
 
 REJECTED_LINES = Contract({**LINE_COLUMNS, REASON: "string"})
 FILE_LOG = Contract(
-    {LOAD_TS: "timestamp_ntz", "file_name": "string", "landed_rows": "bigint", "rejected_rows": "bigint", "empty_lines": "bigint"}
+    {
+        LOAD_TS: "timestamp_ntz",
+        "file_name": "string",
+        "landed_rows": "bigint",
+        "rejected_rows": "bigint",
+        "empty_lines": "bigint",
+    }
 )
 
 
@@ -71,9 +77,13 @@ class CsvLanding:
     def _reject(self, parsed: Delivery) -> int:
         pending = parsed.after(applied_loads(self.quarantine))
         lines = pending.rows.where(csv_lines.is_rejected()).select(*LINE_COLUMNS, F.col(VERDICT).alias(REASON))
-        version = self.quarantine.append(right_sized(lines, self.quarantine), loads=loads_note(self.quarantine, pending.loads))
+        version = self.quarantine.append(
+            right_sized(lines, self.quarantine), loads=loads_note(self.quarantine, pending.loads)
+        )
         if version.written_rows:
-            logger.warning("%s: %d rejected records went to %s", self.entity.name, version.written_rows, self.quarantine.path)
+            logger.warning(
+                "%s: %d rejected records went to %s", self.entity.name, version.written_rows, self.quarantine.path
+            )
         return version.written_rows
 
     def _log_files(self, parsed: Delivery) -> None:
@@ -90,7 +100,9 @@ class CsvLanding:
         stored = self.lake.table(BRONZE, self.entity.name).current().columns
         stored_names = {normalized_name(name): name for name in stored}
         entity = self.entity
-        for spelling, header in {normalized_name(name): name for name in csv_lines.undeclared_names(lines, entity)}.items():
+        for spelling, header in {
+            normalized_name(name): name for name in csv_lines.undeclared_names(lines, entity)
+        }.items():
             name = stored_names.get(spelling, snake_case(header))
             name = f"source_{name}" if name in (*LINE_COLUMNS, REASON) else name
             try:

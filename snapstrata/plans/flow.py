@@ -17,7 +17,18 @@ from snapstrata.operators.checks import copy_violations, require_clean
 from snapstrata.operators.cleanse import cleanse
 from snapstrata.plans import layers
 from snapstrata.plans.contracts import bronze_contract, gold_contract, silver_contract
-from snapstrata.plans.lake import BRONZE, GOLD, LANDING, LAYERS, QUARANTINE, SERVING, SILVER, Lake, applied_loads, loads_note
+from snapstrata.plans.lake import (
+    BRONZE,
+    GOLD,
+    LANDING,
+    LAYERS,
+    QUARANTINE,
+    SERVING,
+    SILVER,
+    Lake,
+    applied_loads,
+    loads_note,
+)
 from snapstrata.plans.landing import Landing
 from snapstrata.plans.merge import draft_merge, right_sized
 from snapstrata.plans.quarantine import Quarantine
@@ -143,7 +154,9 @@ class EntityFlow:
     def _rebuild_gold(self, anew: bool = False) -> None:
         is_lookup = self.entity.kind is Kind.LOOKUP
         source_version = (self.bronze if is_lookup else self.silver).current().number
-        is_current = self._has_declared_layout(self.gold) and self.gold.current().notes["source_version"] == source_version
+        is_current = self._has_declared_layout(self.gold) and self.gold.current().notes[
+            "source_version"
+        ] == source_version
         if is_current and not anew:
             return
         draft = self.gold.draft_overwrite(layers.gold_rows(self.entity, self.read(SILVER)))
@@ -161,7 +174,13 @@ class EntityFlow:
         return stored.columns == table.contract.columns and stored.partition_by == table.partition_by
 
     def _tables(self) -> dict[str, Table]:
-        return {LANDING: self.landing.table, QUARANTINE: self.quarantine.table, BRONZE: self.bronze, SILVER: self.silver, GOLD: self.gold}
+        return {
+            LANDING: self.landing.table,
+            QUARANTINE: self.quarantine.table,
+            BRONZE: self.bronze,
+            SILVER: self.silver,
+            GOLD: self.gold,
+        }
 
     def _version_numbers(self) -> dict[str, int]:
         return {layer: table.current().number for layer, table in self._tables().items()}

@@ -36,7 +36,9 @@ class LateHistory:
         self.entity = entity
         self.archive = archive
         ranges = {VALID_FROM: "timestamp_ntz", VALID_TO: "timestamp_ntz", IS_CURRENT: "boolean"}
-        self.table = lake.table(SILVER, entity.name, Contract({**entity.types(entity.state), **ranges}, (*entity.key, *ranges)))
+        self.table = lake.table(
+            SILVER, entity.name, Contract({**entity.types(entity.state), **ranges}, (*entity.key, *ranges))
+        )
 
     def apply(self, loads: Collection[datetime]) -> None:
         """Fit the given loads of the archive into the stored history. Keys that they agree with are not touched."""
@@ -45,8 +47,12 @@ class LateHistory:
             if not arriving.loads:
                 return
             quarantine = Quarantine(self.lake, self.entity)
-            _, draft = run_all(self.lake.spark, partial(quarantine.take_loads, arriving), partial(self._draft, arriving))
-            require_clean(self.table.path, history_violations(self.table.read(draft), Validity(self.entity.key), spread=False))
+            _, draft = run_all(
+                self.lake.spark, partial(quarantine.take_loads, arriving), partial(self._draft, arriving)
+            )
+            require_clean(
+                self.table.path, history_violations(self.table.read(draft), Validity(self.entity.key), spread=False)
+            )
             self.table.publish(draft, loads=loads_note(self.table, arriving.loads))
 
     def _draft(self, arriving: Delivery) -> Version:

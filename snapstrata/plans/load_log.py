@@ -58,4 +58,8 @@ def load_counts(entity: Entity, landed: DataFrame, log: DataFrame) -> DataFrame:
         *(F.count_if(F.col(CHANGE_TYPE) == change).alias(name) for name, change in classes.items())
     )
     known = F.expr("landed_rows - rejected_rows - duplicate_rows - new_rows - changed_rows")
-    return delivered.join(logged, LOAD_TS, "left").fillna(0).withColumns({"entity": F.lit(entity.name), "known_rows": known})
+    return (
+        delivered.join(logged, LOAD_TS, "left")
+        .fillna(0)
+        .withColumns({"entity": F.lit(entity.name), "known_rows": known})
+    )

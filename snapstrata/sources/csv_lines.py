@@ -22,7 +22,13 @@ from snapstrata.operators.ordered import running_total
 from snapstrata.session import materialize
 from snapstrata.sources.snapshots import Delivery, read_table
 
-LINE_COLUMNS = {ROW_ID: "bigint", LOAD_TS: "timestamp_ntz", "file_name": "string", "line_no": "bigint", "line_text": "string"}
+LINE_COLUMNS = {
+    ROW_ID: "bigint",
+    LOAD_TS: "timestamp_ntz",
+    "file_name": "string",
+    "line_no": "bigint",
+    "line_text": "string",
+}
 FILE = [LOAD_TS, "file_name"]
 
 # What parsing says about a line. Every other verdict is the reason why a record was rejected.
@@ -47,7 +53,9 @@ def read_csv_files(spark: SparkSession, path: str, load: datetime) -> Delivery:
 
 def with_file_position(text: DataFrame, *further_sql: str) -> DataFrame:
     """The rows of a batch or streaming text source, with the file and block that each came from."""
-    return text.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS _block", "value AS line_text", *further_sql)
+    return text.selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_block_start AS _block", "value AS line_text", *further_sql
+    )
 
 
 def number_lines(positioned: DataFrame) -> DataFrame:
@@ -74,7 +82,9 @@ def undeclared_names(lines: DataFrame, entity: Entity) -> list[str]:
     trusted = _headers(lines).where(F.least(F.lit(1), *(_position(entity, column) for column in entity.key)) > 0)
     names = trusted.select(F.inline(F.arrays_zip("_names", "_normalized")))
     declared = [spelling for column in entity.columns for spelling in entity.spellings(column)]
-    return sorted(row[0] for row in names.where(~F.col("_normalized").isin(declared)).select("_names").distinct().collect())
+    return sorted(
+        row[0] for row in names.where(~F.col("_normalized").isin(declared)).select("_names").distinct().collect()
+    )
 
 
 def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
@@ -86,7 +96,9 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     """
     positions = F.array(*(_position(entity, column) for column in entity.columns))
     layouts = _headers(lines).select(*FILE, F.size("_names").alias("_width"), positions.alias("_positions"))
-    split = lookup(lines, broadcast_if_small(layouts), FILE).withColumn("_fields", F.expr(csv_text.split_fields("line_text")))
+    split = lookup(lines, broadcast_if_small(layouts), FILE).withColumn(
+        "_fields", F.expr(csv_text.split_fields("line_text"))
+    )
 
     texts, values, unreadable = [], [], ["false"]
     for index, (column, data_type) in enumerate(entity.columns.items()):

@@ -41,9 +41,16 @@ def decode_changes(messages: DataFrame, entity: Entity) -> DataFrame:
     columns = {ROW_ID: "bigint", LOAD_TS: "timestamp_ntz", **entity.columns}
     header, checksum, body = F.substring("value", 1, 2), F.substring("value", 3, 4), F.substr("value", F.lit(7))
     record = F.from_json(body.cast("string"), schema_ddl({**columns, "_corrupt": "string"}), _READ_OPTIONS)
-    decoded = messages.select(F.struct(*MESSAGE_COLUMNS).alias("_message"), header.alias("_header"), (checksum == _checksum(body)).alias("_is_intact"), record.alias("_record"))
+    decoded = messages.select(
+        F.struct(*MESSAGE_COLUMNS).alias("_message"),
+        header.alias("_header"),
+        (checksum == _checksum(body)).alias("_is_intact"),
+        record.alias("_record"),
+    )
     reason = (
-        F.when(~F.coalesce(F.col("_header").isin(F.lit(_UPSERT_HEADER), F.lit(_DELETE_HEADER)), F.lit(False)), "bad_header")
+        F.when(
+            ~F.coalesce(F.col("_header").isin(F.lit(_UPSERT_HEADER), F.lit(_DELETE_HEADER)), F.lit(False)), "bad_header"
+        )
         .when(~F.col("_is_intact"), "bad_checksum")
         .when(F.col("_corrupt").isNotNull() | any_null((ROW_ID, LOAD_TS)), "bad_body")
         .when(any_null(entity.key), NULL_KEY)

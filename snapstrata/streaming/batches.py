@@ -33,7 +33,9 @@ class Batch:
         return table.current().notes.get("batch") != self.mark
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` as a stream. By default a batch takes all new files."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -42,12 +44,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str, fil
     return reader.parquet(f"{data_dir}/{name}[.]parquet")
 
 
-def stream_snapshots(spark: SparkSession, data_dir: str, entity: Entity, files_per_batch: int | None = None) -> DataFrame:
+def stream_snapshots(
+    spark: SparkSession, data_dir: str, entity: Entity, files_per_batch: int | None = None
+) -> DataFrame:
     """An entity's delivered rows as a stream with its declared schema."""
     return stream_table(spark, data_dir, snapshot_table(entity), landing_contract(entity).ddl, files_per_batch)
 
 
-def run_available(lake: Lake, name: str, stream: DataFrame, apply: Callable[[Batch], None], output_mode: str = "append") -> None:
+def run_available(
+    lake: Lake, name: str, stream: DataFrame, apply: Callable[[Batch], None], output_mode: str = "append"
+) -> None:
     """Apply every batch that is available and return. ``name`` names the checkpoint and the lock."""
 
     def on_batch(rows: DataFrame, number: int) -> None:

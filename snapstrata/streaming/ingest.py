@@ -27,7 +27,9 @@ from snapstrata.streaming.batches import Batch, run_available, run_quarantined,
 logger = logging.getLogger(__name__)
 
 
-def ingest_csv_lines(lake: Lake, entity: Entity, stream: DataFrame, to_lines: Callable[[DataFrame], DataFrame] | None = None) -> Table:
+def ingest_csv_lines(
+    lake: Lake, entity: Entity, stream: DataFrame, to_lines: Callable[[DataFrame], DataFrame] | None = None
+) -> Table:
     """Append the typed records of a stream of CSV lines to a table, and quarantine the rejected ones.
 
     All lines of a file must come in one batch. ``to_lines`` turns a batch into numbered lines if
@@ -38,13 +40,17 @@ def ingest_csv_lines(lake: Lake, entity: Entity, stream: DataFrame, to_lines: Ca
     quarantine = lake.table(QUARANTINE, f"{entity.name}_lines", REJECTED_LINES, append_only=True)
 
     def append(batch: Batch, table: Table, rows: DataFrame) -> int:
-        return table.append(rows.select(*table.contract.columns), batch=batch.mark).written_rows if batch.is_new_to(table) else 0
+        return table.append(rows.select(*table.contract.columns), batch=batch.mark).written_rows if batch.is_new_to(
+            table
+        ) else 0
 
     def apply(batch: Batch) -> None:
         parsed = materialize(csv_lines.parse_lines(to_lines(batch.rows) if to_lines else batch.rows, entity), "records")
         rejected = right_sized(parsed.where(csv_lines.is_rejected()).withColumnRenamed(VERDICT, REASON), quarantine)
         accepted = parsed.where(F.col(VERDICT) == ACCEPTED)
-        count, _ = run_all(lake.spark, partial(append, batch, quarantine, rejected), partial(append, batch, records, accepted))
+        count, _ = run_all(
+            lake.spark, partial(append, batch, quarantine, rejected), partial(append, batch, records, accepted)
+        )
         if count:
             logger.warning("%s: %d rejected records went to %s", entity.name, count, quarantine.path)
 
@@ -87,7 +93,9 @@ def stream_csv_files_ingest(spark: SparkSession, data_dir: str, lake_dir: str |
     return ingest_csv_lines(Lake.open(spark, lake_dir), entity, csv_lines.select_feed(lines, "orders")).read()
 
 
-def stream_bronze_dedup(spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_bronze_dedup(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the order line snapshots into a log that holds each distinct record once."""
     stream = stream_snapshots(spark, data_dir, ORDERROW, files_per_batch)
     return log_distinct_records(Lake.open(spark, lake_dir), ORDERROW.variant("orderrow_stream"), stream).read()

@@ -63,7 +63,9 @@ class StreamedHistory:
         self.entity = entity
         ranges = {VALID_FROM: "timestamp_ntz", VALID_TO: "timestamp_ntz", IS_CURRENT: "boolean"}
         self.history = lake.table(SILVER, entity.name, Contract({**entity.columns, **ranges}, (*entity.key, *ranges)))
-        self._open_load = lake.table(SILVER, f"{entity.name}_open_load", Contract({**entity.types(entity.key), **_STAMPS}))
+        self._open_load = lake.table(
+            SILVER, f"{entity.name}_open_load", Contract({**entity.types(entity.key), **_STAMPS})
+        )
 
     def consume(self, stream: DataFrame) -> None:
         """Merge every available batch into the history, each as one visible change."""
@@ -74,7 +76,9 @@ class StreamedHistory:
         if not batch.is_new_to(self._open_load):
             return
         key, lowest_ids = self.entity.key, self._open_load.read()
-        contenders = counting_rows(batch.rows, key).join(lowest_ids.withColumnRenamed(ROW_ID, "_lowest"), [*key, LOAD_TS], "left")
+        contenders = counting_rows(batch.rows, key).join(
+            lowest_ids.withColumnRenamed(ROW_ID, "_lowest"), [*key, LOAD_TS], "left"
+        )
         winners = materialize(contenders.where(f"_lowest IS NULL OR {ROW_ID} < _lowest").drop("_lowest"), "winners")
         oldest, newest = winners.agg(F.min(LOAD_TS), F.max(LOAD_TS)).first()
         if oldest is None:
@@ -95,14 +99,18 @@ class StreamedHistory:
         return with_validity(sightings, entity.key, LOAD_TS).drop(LOAD_TS)
 
 
-def stream_scd1_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_scd1_orders(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the silver orders current from a stream. Late or repeated rows never overwrite newer ones."""
     stream = stream_snapshots(spark, data_dir, ORDER, files_per_batch)
     orders = keep_latest(Lake.open(spark, lake_dir), ORDER.variant("order_stream"), stream).read()
     return orders.select(*ORDER.columns, LOADED_AT, F.col(LOAD_TS).alias("last_seen_at"), "order_year")
 
 
-def stream_scd2_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_scd2_customers(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the versioned customer history from a stream of snapshots."""
     customers = StreamedHistory(Lake.open(spark, lake_dir), CUSTOMER.variant("customer_stream"))
     customers.consume(stream_snapshots(spark, data_dir, CUSTOMER, files_per_batch))

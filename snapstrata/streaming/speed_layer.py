@@ -55,7 +55,9 @@ class SpeedView:
         return F.col(LOAD_TS) > instant(covered[-1]) if covered else F.lit(True)
 
 
-def stream_batch_speed_view(spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_batch_speed_view(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Serve order lines from a batch table of the earlier loads, overlaid with the streamed newest load."""
     view = SpeedView(Lake.open(spark, lake_dir), ORDERROW.variant("orderrow_live"))
     view.batch.apply(read_delivery(spark, data_dir, ORDERROW).backlog())

@@ -42,7 +42,9 @@ class TopicTable:
 
     def read(self) -> DataFrame:
         """The keys that are not deleted, with the time of their last message as ``_updated_at``."""
-        return self.table.read().where(~F.col(IS_DELETED)).drop(ROW_ID, IS_DELETED).withColumnRenamed(LOAD_TS, UPDATED_AT)
+        return (
+            self.table.read().where(~F.col(IS_DELETED)).drop(ROW_ID, IS_DELETED).withColumnRenamed(LOAD_TS, UPDATED_AT)
+        )
 
     def apply(self, batch: Batch) -> None:
         """Merge a batch of this entity's messages. Unreadable ones go to the dead letters with a reason."""
@@ -57,8 +59,12 @@ class TopicTable:
 
     def _merge(self, batch: Batch, decoded: DataFrame) -> None:
         if batch.is_new_to(self.table):
-            changes = superseding_rows(decoded.where(F.isnull(REASON)).select("change.*"), self.table.read(), self.entity.key)
-            self.table.publish(draft_upsert(self.table, with_partition(self.entity, changes), self.entity.key), batch=batch.mark)
+            changes = superseding_rows(
+                decoded.where(F.isnull(REASON)).select("change.*"), self.table.read(), self.entity.key
+            )
+            self.table.publish(
+                draft_upsert(self.table, with_partition(self.entity, changes), self.entity.key), batch=batch.mark
+            )
 
 
 def consume_topics(lake: Lake, name: str, messages: DataFrame, entities: Mapping[str, Entity]) -> dict[str, TopicTable]:

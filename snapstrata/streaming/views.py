@@ -23,7 +23,9 @@ from snapstrata.session import materialize
 from snapstrata.sources.table import Table
 from snapstrata.streaming.batches import Batch, run_available, stream_snapshots
 
-WEEKLY_ORDERS = Contract({"week_start": "date", "store_key": "bigint", "order_count": "bigint", "undelivered_count": "bigint"})
+WEEKLY_ORDERS = Contract(
+    {"week_start": "date", "store_key": "bigint", "order_count": "bigint", "undelivered_count": "bigint"}
+)
 LOAD_WINDOWS = Contract(
     {
         "window_start": "timestamp_ntz",
@@ -35,7 +37,11 @@ LOAD_WINDOWS = Contract(
         "passed": "boolean",
     }
 )
-_LINE = {**ORDERROW.types((*ORDERROW.key, "product_key", "quantity", "net_price")), LOAD_TS: "timestamp_ntz", ROW_ID: "bigint"}
+_LINE = {
+    **ORDERROW.types((*ORDERROW.key, "product_key", "quantity", "net_price")),
+    LOAD_TS: "timestamp_ntz",
+    ROW_ID: "bigint",
+}
 _FROM_ORDER = ORDER.types(("customer_key", "store_key", "order_date"))
 CURRENT_SALES = Contract({**_LINE, "has_order": "boolean", **_FROM_ORDER}, ORDERROW.key)
 
@@ -57,7 +63,9 @@ def count_weekly_orders(lake: Lake, orders: DataFrame) -> Table:
         if batch.is_new_to(weekly):
             losers = counted.read().join(winners, "order_key", "left_semi")
             parts = weekly.read().union(contributions(winners, 1)).union(contributions(losers, -1))
-            totals = parts.groupBy("week_start", "store_key").sum("order_count", "undelivered_count").toDF(*parts.columns)
+            totals = (
+                parts.groupBy("week_start", "store_key").sum("order_count", "undelivered_count").toDF(*parts.columns)
+            )
             weekly.overwrite(totals.where("order_count > 0"), batch=batch.mark)
         counted.publish(draft_merge(counted, winners, ORDER.key), batch=batch.mark)
 
@@ -85,7 +93,9 @@ def join_orders_and_lines(lake: Lake, orders: DataFrame, lines: DataFrame) -> Ta
             changed = latest_rows(new_lines.select(*_LINE).union(of_new_orders.select(*_LINE)), ORDERROW.key)
             sales.publish(draft_upsert(sales, changed, ORDERROW.key, joined), batch=batch.mark)
 
-    sides = orders.selectExpr("struct(*) AS header").unionByName(lines.selectExpr("struct(*) AS line"), allowMissingColumns=True)
+    sides = orders.selectExpr("struct(*) AS header").unionByName(
+        lines.selectExpr("struct(*) AS line"), allowMissingColumns=True
+    )
     run_available(lake, "current_sales", sides, apply)
     return sales
 
@@ -101,23 +111,35 @@ def monitor_loads(lake: Lake, lines: DataFrame, window: str = "6 hours") -> Tabl
         (F.count("*") - F.count_if(is_finite("net_price"))).alias("missing_price_rows"),
         F.count_if(F.col("quantity") <= 0).alias("nonpositive_quantity_rows"),
     )
-    report = counts.selectExpr("*", "window.start AS window_start", "window.end AS window_end", "null_key_rows = 0 AS passed")
+    report = counts.selectExpr(
+        "*", "window.start AS window_start", "window.end AS window_end", "null_key_rows = 0 AS passed"
+    )
     table = lake.table(AUDIT, "orderrow_load_windows", LOAD_WINDOWS)
     run_available(lake, "load_monitor", report.drop("window"), lambda batch: table.overwrite(batch.rows), "complete")
     return table
 
 
-def stream_weekly_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_weekly_orders(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Weekly order counts per store, from a stream with repeats, late orders and corrections."""
-    return count_weekly_orders(Lake.open(spark, lake_dir), stream_snapshots(spark, data_dir, ORDER, files_per_batch)).read()
+    return count_weekly_orders(
+        Lake.open(spark, lake_dir), stream_snapshots(spark, data_dir, ORDER, files_per_batch)
+    ).read()
 
 
-def stream_orders_lines_join(spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_orders_lines_join(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """The current sales table, from the streams of order headers and order lines."""
     orders, lines = (stream_snapshots(spark, data_dir, entity, files_per_batch) for entity in (ORDER, ORDERROW))
     return join_orders_and_lines(Lake.open(spark, lake_dir), orders, lines).read().drop(LOAD_TS, ROW_ID)
 
 
-def stream_load_monitor(spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_load_monitor(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Volume and defect counts of the arriving order lines per six-hour load window."""
-    return monitor_loads(Lake.open(spark, lake_dir), stream_snapshots(spark, data_dir, ORDERROW, files_per_batch)).read()
+    return monitor_loads(
+        Lake.open(spark, lake_dir), stream_snapshots(spark, data_dir, ORDERROW, files_per_batch)
+    ).read()

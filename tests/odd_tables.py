@@ -51,7 +51,14 @@ LOADS = [
 ]
 LOAD_WITHOUT_KEYS = LOADS[3]
 BEYOND_DOUBLES = 2**62
-DAYS = [date(2023, 12, 31), date(2024, 1, 2), date(2024, 2, 29), date(2024, 12, 30), date(2025, 7, 1), date(2025, 12, 31)]
+DAYS = [
+    date(2023, 12, 31),
+    date(2024, 1, 2),
+    date(2024, 2, 29),
+    date(2024, 12, 30),
+    date(2025, 7, 1),
+    date(2025, 12, 31),
+]
 BY_TYPE = {
     "bigint": [None, -1, 0, 1, 2, 3, BEYOND_DOUBLES, BEYOND_DOUBLES + 1],
     "int": [None, -2, 0, 1, 1, 3, 7, 2**31 - 1],
@@ -130,7 +137,9 @@ def _snapshots(dice: random.Random, entity: Entity) -> list[dict]:
 
 
 def _product_versions(dice: random.Random, snapshots: list[dict]) -> list[dict]:
-    times = [datetime(2022, 1, 1) + timedelta(days=90 * step, microseconds=tick) for step in range(6) for tick in (0, 1)]
+    times = [
+        datetime(2022, 1, 1) + timedelta(days=90 * step, microseconds=tick) for step in range(6) for tick in (0, 1)
+    ]
     products = [row for row in snapshots if row["product_key"] is not None]
     return [
         {

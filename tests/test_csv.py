@@ -63,7 +63,9 @@ def record_by_hand(header, line, entity):
         return ("field_count",)
     texts = dict(zip(names, fields, strict=True))
     try:
-        record = {name: value_by_hand(texts.get(entity.spellings(name)[0], ""), kind) for name, kind in entity.columns.items()}
+        record = {
+            name: value_by_hand(texts.get(entity.spellings(name)[0], ""), kind) for name, kind in entity.columns.items()
+        }
     except ValueError:
         return ("bad_value",)
     return ("null_key",) if any(record[name] is None for name in entity.key) else ("accepted", *record.values())
@@ -86,7 +88,10 @@ def test_parsing_equals_reading_each_line_by_hand(spark, odd_dir, feed):
 def test_a_field_of_a_million_characters_is_kept_whole(spark):
     text = 'a, "b" ' * 150_000
     lines = lines_of(spark, 1, "Id,Text", '1,"' + text.replace('"', '""') + '"', '2,"' + "x" * 1_000_000)
-    assert values(parse_lines(lines.rows, NOTE).where("line_no > 1"), "_verdict", "text") == [("accepted", text), ("quoting", None)]
+    assert values(parse_lines(lines.rows, NOTE).where("line_no > 1"), "_verdict", "text") == [
+        ("accepted", text),
+        ("quoting", None),
+    ]
 
 
 def test_files_are_numbered_in_order_however_they_are_split(spark, tmp_path):

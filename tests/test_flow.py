@@ -131,7 +131,9 @@ def test_only_touched_years_are_rewritten_and_an_emptied_year_is_cleared(spark,
     assert "= 2025)]" in final_plan(one_year).partition("PartitionFilters")[2].partition("PushedFilters")[0]
 
 
-@pytest.mark.parametrize(("stopped", "redone"), [(BRONZE, [BRONZE, SILVER, GOLD]), (SILVER, [SILVER, GOLD]), (GOLD, [GOLD])])
+@pytest.mark.parametrize(
+    ("stopped", "redone"), [(BRONZE, [BRONZE, SILVER, GOLD]), (SILVER, [SILVER, GOLD]), (GOLD, [GOLD])]
+)
 def test_a_failed_entity_stops_alone_and_a_retry_redoes_only_what_failed(spark, lake, monkeypatch, stopped, redone):
     deliveries = {"item": deliver(spark, ITEM, {1: [(1, "a")]}), "sale": deliver(spark, SALE, {1: [(1, IN_2023)]})}
     publish = Table.publish
@@ -149,7 +151,10 @@ def test_a_failed_entity_stops_alone_and_a_retry_redoes_only_what_failed(spark,
     with pytest.raises(ExceptionGroup, match="item"):
         result.raise_failures()
 
-    assert apply_load(lake, [ITEM, SALE], lambda entity: deliveries[entity.name]).changed == {"item": redone, "sale": []}
+    assert apply_load(lake, [ITEM, SALE], lambda entity: deliveries[entity.name]).changed == {
+        "item": redone,
+        "sale": [],
+    }
     assert values(EntityFlow(lake, ITEM).read(SERVING)) == [(1, "a")]
     assert values(LoadLog(EntityFlow(lake, ITEM)).read(), "landed_rows", "new_rows", "gold_rows") == [(1, 1, 1)]
 
@@ -158,7 +163,10 @@ def test_the_load_log_counts_deletes(spark, lake):
     flow = EntityFlow(lake, replace(ITEM, detect=Detect.CHANGES_AND_DELETES))
     flow.run(deliver(spark, ITEM, {1: [(1, "a"), (2, "a")], 2: [(1, "b"), (1, "c"), (None, "d")]}), (LANDING, BRONZE))
     LoadLog(flow).record()
-    assert values(LoadLog(flow).read()) == [("item", day(1), 2, 0, 0, 2, 0, 0, 0, 2), ("item", day(2), 3, 1, 1, 0, 1, 0, 1, 1)]
+    assert values(LoadLog(flow).read()) == [
+        ("item", day(1), 2, 0, 0, 2, 0, 0, 0, 2),
+        ("item", day(2), 3, 1, 1, 0, 1, 0, 1, 1),
+    ]
 
 
 def test_a_damaged_history_fails_the_checks_until_it_is_rebuilt_from_bronze(spark, lake):

@@ -85,7 +85,9 @@ def test_daily_revenue_recomputes_only_the_groups_that_a_load_touches(spark, lak
 
     same = [order(1, 7, monday), order(3, 7, friday)]
     orders = deliver(spark, ORDER, {1: [*same, order(2, None, monday)], 2: [*same, order(2, 7, tuesday)]})
-    lines = deliver(spark, ORDERROW, {1: [line(1, 1), line(2, 2), line(3, 3)], 2: [line(1, 1), line(2, 2), line(3, 30)]})
+    lines = deliver(
+        spark, ORDERROW, {1: [line(1, 1), line(2, 2), line(3, 3)], 2: [line(1, 1), line(2, 2), line(3, 30)]}
+    )
     revenue = DailyRevenue(lake)
     revenue.apply(orders.backlog(), lines.backlog())
     revenue.apply(orders, lines)

@@ -118,7 +118,9 @@ def test_recommendations(spark, any_dir, large_dir, lake):
     assert all(len(recommended[customer]) == min(10, len(buyers) - len(own)) for customer, own in owned.items())
 
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = {customer: [product for product in best_sellers if product not in own][:10] for customer, own in owned.items()}
+    baseline = {
+        customer: [product for product in best_sellers if product not in own][:10] for customer, own in owned.items()
+    }
     hits, baseline_hits = (
         sum((customer, product) in later for customer, products in lists.items() for product in products)
         for lists in (recommended, baseline)
@@ -186,7 +188,9 @@ def test_matching_sees_through_misspellings_renames_and_moves_but_not_into_famil
     ]
 
     copies = literal_rows(spark, [(key, *accounts[0][1:]) for key in range(2000)], schema)
-    assert values(matching.match_accounts(copies), "customer_key_a", "customer_key_b") == [(0, n) for n in range(1, 2000)]
+    assert values(matching.match_accounts(copies), "customer_key_a", "customer_key_b") == [
+        (0, n) for n in range(1, 2000)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -204,7 +208,9 @@ def test_only_a_damaged_load_raises_alerts(spark, damage, alerts):
     dice, rows, snapshots = random.Random(9), [], {}
     for number in range(1, 9):
         rows = [(key, price + (dice.random() < 0.03), name) for key, price, name in rows if dice.random() > 0.01]
-        rows += [(number * 10_000 + n, dice.uniform(5, 50), "x" * dice.randint(3, 9)) for n in range(40 if rows else 2000)]
+        rows += [
+            (number * 10_000 + n, dice.uniform(5, 50), "x" * dice.randint(3, 9)) for n in range(40 if rows else 2000)
+        ]
         snapshots[number] = rows
     snapshots |= {8: snapshots[7], 9: damage(rows)}
     metrics = union_labelled("entity", {"item": load_anomalies.load_metrics(entity, deliver(spark, entity, snapshots))})

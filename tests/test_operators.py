@@ -130,8 +130,12 @@ def test_components_follow_long_chains_and_large_stars(spark):
 def test_frequent_itemsets_equal_counting_every_subset(spark, min_count):
     dice = random.Random(min_count)
     baskets = [dice.choices(range(14), k=dice.randint(1, 6)) for _ in range(40)] + [range(12)] * 2
-    counts = Counter(items for basket in baskets for size in (2, 3, 4) for items in combinations(sorted(set(basket)), size))
-    contents = literal_rows(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item int")
+    counts = Counter(
+        items for basket in baskets for size in (2, 3, 4) for items in combinations(sorted(set(basket)), size)
+    )
+    contents = literal_rows(
+        spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item int"
+    )
     found = frequent_itemsets(contents, min_count, max_size=4).collect()
     expected = {items: (count, count / len(baskets)) for items, count in counts.items() if count >= min_count}
     assert {tuple(items): (count, support) for items, count, support in found} == expected

@@ -121,7 +121,9 @@ def test_messages_carry_every_value_unchanged(spark, odd_dir, lake, tmp_path):
     messages.write.parquet(str(tmp_path / "topic"))
     stream = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", 2).parquet(str(tmp_path / "topic"))
     tables = consume_topics(lake, "crm", stream, {"customers": CUSTOMER})
-    assert_same_rows(tables["customers"].read().drop("_updated_at").collect(), read_latest(spark, odd_dir, CUSTOMER).collect())
+    assert_same_rows(
+        tables["customers"].read().drop("_updated_at").collect(), read_latest(spark, odd_dir, CUSTOMER).collect()
+    )
 
 
 def test_deletes_outlast_late_messages_and_damaged_messages_are_set_aside(spark, lake, tmp_path):
@@ -129,7 +131,9 @@ def test_deletes_outlast_late_messages_and_damaged_messages_are_set_aside(spark,
     encoded = changes.orderBy("row_id").select(encode_change(ITEM, F.col("color").isNull())).collect()
     old, kept, keyless, delete = (bytes(row[0]) for row in encoded)
     as_text = Entity("item", Kind.FACT, ("id",), {"id": "string"})
-    mistyped = bytes(deliver(spark, as_text, {1: [("x",)]}).rows.select(encode_change(as_text, F.lit(False))).first()[0])
+    mistyped = bytes(
+        deliver(spark, as_text, {1: [("x",)]}).rows.select(encode_change(as_text, F.lit(False))).first()[0]
+    )
     # These messages are damaged on purpose.
     damaged = [None, b"\x02" + kept[1:], kept[:-3], kept[:2], mistyped, keyless]
     offsets = count()
