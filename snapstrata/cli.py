@@ -15,10 +15,11 @@ from pyspark.sql import SparkSession
 from snapstrata.declarations import parse_declarations
 from snapstrata.entity import Entity
 from snapstrata.errors import DeclarationError, LakeError
+from snapstrata.names import BRONZE, GOLD, SILVER
 from snapstrata.plans.build import BuildResult, apply_load, build, check_layers
 from snapstrata.plans.csv_landing import CsvLanding
 from snapstrata.plans.flow import EntityFlow
-from snapstrata.plans.lake import BRONZE, GOLD, SILVER, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.load_log import LoadLog
 from snapstrata.retail import ENTITIES
 from snapstrata.session import build_session

@@ -15,6 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A string as it is written inside SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def schema_ddl(columns: Mapping[str, str]) -> str:
     """Names with their types, as a schema for a reader."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
@@ -41,6 +46,12 @@ def instants(moments: Iterable[datetime]) -> Column:
     return F.array(*map(instant, moments)).cast("array<timestamp_ntz>")
 
 
+def shifted_instant(name: str, moments: Iterable[datetime], steps: int) -> Column:
+    """The one of ``moments`` that lies ``steps`` after the column's value; null beyond either end."""
+    ordered = instants(moments)
+    return F.get(ordered, F.array_position(ordered, F.col(name)).cast("int") + (steps - 1))
+
+
 def any_null(names: Iterable[str]) -> Column:
     """True where at least one of the columns is null."""
     return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in names))
@@ -54,3 +65,8 @@ def is_finite(name: str) -> Column:
 def is_positive(name: str) -> Column:
     """True for a finite number above zero; null for null."""
     return (F.col(name) > 0) & is_finite(name)
+
+
+def sums(*names: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in names]

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from snapstrata.entity import Detect
 from snapstrata.functions.hashing import row_hash
 from snapstrata.jobs.common import TO_BRONZE, caught_up
-from snapstrata.names import CHANGE_TYPE, INGESTED_AT, LOAD_TS, ROW_ID
+from snapstrata.names import AUDIT, BRONZE, CHANGE_TYPE, INGESTED_AT, LOAD_TS, ROW_ID
 from snapstrata.operators.changes import attribute_changes
 from snapstrata.operators.dedup import dropped_duplicates
 from snapstrata.operators.joins import lookup
-from snapstrata.plans.lake import AUDIT, BRONZE, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.retail import CUSTOMER, ORDER, ORDERROW
 from snapstrata.session import materialize
 from snapstrata.sources.snapshots import read_counting, read_snapshots
@@ -34,8 +34,8 @@ def bronze_orderrows_append(spark: SparkSession, data_dir: str, lake_dir: str |
 def bronze_batch_duplicates(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Audit the order lines that were dropped because their key came earlier in the same load."""
     dropped = dropped_duplicates(read_snapshots(spark, data_dir, ORDERROW), ORDERROW.key, ORDERROW.tracked)
-    table = Lake.open(spark, lake_dir).table(AUDIT, "orderrow_duplicates")
-    return table.read(table.overwrite(dropped.select(ROW_ID, LOAD_TS, *ORDERROW.key, "kept_row_id", "conflicting")))
+    audit = dropped.select(ROW_ID, LOAD_TS, *ORDERROW.key, "kept_row_id", "conflicting")
+    return Lake.open(spark, lake_dir).store(AUDIT, "orderrow_duplicates", audit)
 
 
 def snapshot_change_feed(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -60,6 +60,5 @@ def row_hash_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     hashed = snapshots.select(ROW_ID, "customer_key", row_hash(CUSTOMER.columns).alias("row_hash"), cuts.alias("cuts"))
     hashed = materialize(hashed, "row-hashes")
     shared = hashed.groupBy("row_hash").agg((F.min("cuts") != F.max("cuts")).alias("ambiguous")).where("ambiguous")
-    return lookup(hashed, shared, "row_hash").selectExpr(
-        ROW_ID, "customer_key", "row_hash", "ambiguous IS TRUE AS ambiguous"
-    )
+    flagged = lookup(hashed, shared, "row_hash").fillna(False, "ambiguous")
+    return flagged.select(ROW_ID, "customer_key", "row_hash", "ambiguous")

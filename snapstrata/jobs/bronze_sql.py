@@ -36,7 +36,8 @@ WHERE {differs("now", "before", ORDERROW.tracked)}
 """
 
 CUSTOMER_TEXT_CHANGES = " UNION ALL ".join(
-    f"""SELECT customer_key, load_ts, '{name}' AS column_name, lag({name}) OVER in_time AS old_value, {name} AS new_value
+    f"""SELECT customer_key, load_ts, '{name}' AS column_name,
+        lag({name}) OVER in_time AS old_value, {name} AS new_value
     FROM {counting(CUSTOMER)} WINDOW in_time AS (PARTITION BY customer_key ORDER BY load_ts)
     QUALIFY row_number() OVER in_time > 1 AND old_value IS DISTINCT FROM new_value"""
     for name, data_type in CUSTOMER.columns.items()

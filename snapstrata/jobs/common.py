@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from snapstrata.entity import Entity
+from snapstrata.names import BRONZE, LAYERS, SILVER
 from snapstrata.plans.flow import EntityFlow
-from snapstrata.plans.lake import BRONZE, LAYERS, SILVER, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.sources.snapshots import read_delivery
 
 TO_BRONZE = (BRONZE,)

@@ -25,7 +25,8 @@ IDENTITY_RULES = (("given_name", "surname", "birthday"), ("surname", "street_add
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's recency, frequency and spend, including customers who never bought."""
-    buyers = read_sales(spark, data_dir).groupBy("customer_key").agg(
+    sales = read_sales(spark, data_dir)
+    buyers = sales.groupBy("customer_key").agg(
         F.count_distinct("order_key").alias("order_count"),
         F.count_distinct("product_key").alias("product_count"),
         F.sum("revenue").alias("revenue"),
@@ -34,7 +35,8 @@ def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     buyers = materialize(buyers, "buyers")
     last_sale = buyers.agg(F.max("last_order_date")).scalar()
-    return read_latest(spark, data_dir, CUSTOMER).join(buyers, "customer_key", "left").select(
+    customers = read_latest(spark, data_dir, CUSTOMER).join(buyers, "customer_key", "left")
+    return customers.select(
         "customer_key",
         "country",
         *(F.zeroifnull(name).alias(name) for name in ("order_count", "product_count", "revenue")),
@@ -47,15 +49,14 @@ def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-order month ordered again in each later month."""
     orders = read_latest(spark, data_dir, ORDER).select("customer_key", F.trunc("order_date", "month").alias("month"))
+    from_first_month = Window.partitionBy("cohort_month").orderBy("months_since")
     return (
         orders.dropna()
         .distinct()
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
         .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
         .agg(F.count("*").alias("active_customers"))
-        .withColumn(
-            "cohort_size", F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
-        )
+        .withColumn("cohort_size", F.first("active_customers").over(from_first_month))
         .withColumn("retention", F.expr("active_customers / cohort_size"))
     )
 
@@ -68,17 +69,13 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         *(_comparable(name).alias(name) for name in ("given_name", "surname", "street_address", "zip_code")),
     )
     accounts = materialize(accounts, "accounts")
-    links = union_all(
-        link_to_lowest(accounts.dropna(subset=list(rule)), rule, "customer_key") for rule in IDENTITY_RULES
-    )
-    linked = connected_components(links).toDF("customer_key", "cluster_key")
-    sizes = linked.groupBy("cluster_key").agg(F.count("*").alias("others"))
-    clustered = accounts.join(linked, "customer_key", "left").selectExpr(
-        "customer_key", "coalesce(cluster_key, customer_key) AS cluster_key"
-    )
-    return lookup(clustered, sizes, "cluster_key").selectExpr(
-        "customer_key", "cluster_key", "zeroifnull(others) + 1 AS cluster_size"
+    links = [link_to_lowest(accounts.dropna(subset=rule), rule, "customer_key") for rule in IDENTITY_RULES]
+    linked = connected_components(union_all(links)).toDF("customer_key", "cluster_key")
+    sizes = linked.groupBy("cluster_key").agg(F.expr("count(*) + 1 AS cluster_size"))
+    clustered = accounts.join(linked, "customer_key", "left").select(
+        "customer_key", F.coalesce("cluster_key", "customer_key").alias("cluster_key")
     )
+    return lookup(clustered, sizes, "cluster_key").select(*clustered.columns, "cluster_size").fillna(1, "cluster_size")
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_orders: int = 10, max_size: int = 4) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapstrata.contract import Contract
-from snapstrata.jobs.sales import order_sales, sums
+from snapstrata.functions.columns import sums
+from snapstrata.jobs.sales import order_sales
+from snapstrata.names import GOLD
 from snapstrata.operators.joins import lookup
-from snapstrata.plans.lake import GOLD, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.latest_table import LatestTable
 from snapstrata.retail import ORDER, ORDERROW
 from snapstrata.session import materialize, run_all
@@ -44,13 +46,14 @@ class DailyRevenue:
         with self.lake.exclusive("daily_revenue"):
             run_all(self.lake.spark, partial(self.orders.apply, orders), partial(self.lines.apply, lines))
             sources = [self.orders.table.current().number, self.lines.table.current().number]
-            counted = self.table.current().notes.get("source_versions")
+            counted = self.table.note("source_versions")
+            if counted == sources:
+                return
             if counted is None:
-                self.table.overwrite(
-                    _totals(self.orders.table.read(), self.lines.table.read()), source_versions=sources
-                )
-            elif counted != sources:
-                self.table.overwrite(self._refreshed(self.affected_groups(*counted)), source_versions=sources)
+                totals = _totals(self.orders.table.read(), self.lines.table.read())
+            else:
+                totals = self._refreshed(materialize(self.affected_groups(*counted), "groups"))
+            self.table.overwrite(totals, source_versions=sources)
 
     def affected_groups(self, orders_version: int, lines_version: int) -> DataFrame:
         """The groups that an order entered or left, or whose lines changed, since those versions."""
@@ -61,15 +64,10 @@ class DailyRevenue:
         return _grouped(before_and_after.join(changed, "order_key", "left_semi")).select("_group").distinct()
 
     def _refreshed(self, groups: DataFrame) -> DataFrame:
-        groups = materialize(groups, "groups")
         orders = _grouped(self.orders.table.read()).join(groups, "_group", "left_semi")
         lines = lookup(self.lines.table.read(), orders.select("order_key"), "order_key", "left_semi")
-        return (
-            _grouped(self.table.read())
-            .join(groups, "_group", "left_anti")
-            .drop("_group")
-            .unionByName(_totals(orders, lines))
-        )
+        unaffected = _grouped(self.table.read()).join(groups, "_group", "left_anti").drop("_group")
+        return unaffected.unionByName(_totals(orders, lines))
 
 
 def incremental_daily_revenue(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from snapstrata.entity import Entity
 from snapstrata.functions.calendar import calendar_attributes
 from snapstrata.functions.columns import is_positive
+from snapstrata.names import GOLD
 from snapstrata.operators.series import QUOTED_DATE, carry_forward
 from snapstrata.plans.contracts import gold_contract
-from snapstrata.plans.lake import GOLD, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.merge import draft_merge, right_sized
 from snapstrata.retail import CALENDAR, FX
 from snapstrata.sources.snapshots import read_latest, read_snapshots

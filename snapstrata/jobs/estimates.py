@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from snapstrata.entity import Entity
 from snapstrata.functions.columns import any_null, is_finite
 from snapstrata.functions.hashing import fingerprint
-from snapstrata.names import ROW_ID
+from snapstrata.names import AUDIT, GOLD, ROW_ID
 from snapstrata.operators.joins import lookup
 from snapstrata.operators.sketches import bloom_filter, bloom_word_count, heavy_hitters, probe_bloom_filter
 from snapstrata.operators.stacking import union_labelled
-from snapstrata.plans.lake import AUDIT, GOLD, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.retail import ORDER, ORDERROW, PRODUCT
 from snapstrata.session import run_all
 from snapstrata.sources.snapshots import read_delivery, read_latest, read_snapshots
@@ -36,11 +36,10 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str, lake_dir: str
     months = orders.groupBy("store_key", F.trunc("order_date", "month").alias("order_month")).agg(
         F.count("*").alias("order_count"), F.hll_sketch_agg("customer_key", _HLL_REGISTER_BITS).alias("customers")
     )
-    table = Lake.open(spark, lake_dir).table(GOLD, "monthly_customer_sketches")
+    sketches = Lake.open(spark, lake_dir).store(GOLD, "monthly_customer_sketches", months)
     periods = F.array(F.date_format("order_month", "yyyy-MM"), F.date_format("order_month", "yyyy"), F.lit("all"))
     return (
-        table.read(table.overwrite(months))
-        .withColumn("period", F.explode(periods))
+        sketches.withColumn("period", F.explode(periods))
         .groupBy("store_key", "period")
         .agg(
             F.sum("order_count").alias("order_count"),
@@ -73,9 +72,8 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.015) ->
 
     found = run_all(spark, *(partial(hot_keys, entity, column) for entity, column in columns))
     names = [f"{entity.name}.{column}" for entity, column in columns]
-    return union_labelled("column_name", dict(zip(names, found, strict=True))).withColumnRenamed(
-        "row_count", "approx_rows"
-    )
+    report = union_labelled("column_name", dict(zip(names, found, strict=True)))
+    return report.withColumnRenamed("row_count", "approx_rows")
 
 
 def approx_new_row_filter(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -89,6 +87,5 @@ def approx_new_row_filter(spark: SparkSession, data_dir: str, lake_dir: str | No
     word_count = bloom_word_count(earlier, record)
     table = Lake.open(spark, lake_dir).table(AUDIT, "orderrow_bloom_filter")
     table.overwrite(bloom_filter(earlier, record, word_count), word_count=word_count)
-    return probe_bloom_filter(newest, table.read(), record, word_count, "maybe_seen").select(
-        ROW_ID, *ORDERROW.key, "maybe_seen"
-    )
+    screened = probe_bloom_filter(newest, table.read(), record, word_count, "maybe_seen")
+    return screened.select(ROW_ID, *ORDERROW.key, "maybe_seen")

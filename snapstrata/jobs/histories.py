@@ -8,12 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapstrata.entity import Detect, Entity, Kind
 from snapstrata.jobs.common import TO_SILVER, caught_up
-from snapstrata.names import END_REASON, INGESTED_AT, IS_CURRENT, LOAD_TS, SCD2_HASH, UPDATED_AT, VALID_FROM, VALID_TO
+from snapstrata.names import (
+    END_REASON,
+    INGESTED_AT,
+    IS_CURRENT,
+    LOAD_TS,
+    SCD2_HASH,
+    SILVER,
+    UPDATED_AT,
+    VALIDITY_COLUMNS,
+)
 from snapstrata.operators.changes import first_sightings
 from snapstrata.operators.history import as_of, with_validity
 from snapstrata.operators.validity import Validity
 from snapstrata.plans.adopted_history import AdoptedHistory
-from snapstrata.plans.lake import SILVER, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.late_history import LateHistory
 from snapstrata.retail import CUSTOMER, ORDERROW, PRODUCT
 from snapstrata.sources.snapshots import read_counting, read_delivery, read_table
@@ -31,8 +40,6 @@ PRODUCT_PRICES = PRODUCT.variant("product_prices", columns=PRODUCT.types(("produ
 PRODUCT_VERSIONS = PRODUCT.variant("product_versions")
 PRODUCT_VALIDITY = Validity(PRODUCT.key, "valid_from", "valid_to", "is_current")
 
-_RANGE = (VALID_FROM, VALID_TO, IS_CURRENT)
-
 
 def read_versions(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """The history that a flow would store for master data, straight from the snapshots."""
@@ -43,31 +50,31 @@ def read_versions(spark: SparkSession, data_dir: str, entity: Entity) -> DataFra
 def scd2_customers_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every version of each customer, with validity ranges that touch."""
     silver = caught_up(spark, data_dir, lake_dir, CUSTOMER, TO_SILVER).read(SILVER)
-    return silver.select(*CUSTOMER.columns, INGESTED_AT, *_RANGE)
+    return silver.select(*CUSTOMER.columns, INGESTED_AT, *VALIDITY_COLUMNS)
 
 
 def scd2_products_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every version of each product, with the row hash by which other tools recognize a version."""
     silver = caught_up(spark, data_dir, lake_dir, PRODUCT, TO_SILVER).read(SILVER)
-    return silver.select(*PRODUCT.columns, INGESTED_AT, SCD2_HASH, *_RANGE)
+    return silver.select(*PRODUCT.columns, INGESTED_AT, SCD2_HASH, *VALIDITY_COLUMNS)
 
 
 def scd2_orderrows_composite_key(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every version of each order line. Correcting one line never closes another line of its order."""
     silver = caught_up(spark, data_dir, lake_dir, ORDERROW_VERSIONS, TO_SILVER).read(SILVER)
-    return silver.select(*ORDERROW.columns, *_RANGE)
+    return silver.select(*ORDERROW.columns, *VALIDITY_COLUMNS)
 
 
 def scd2_reverts_and_deletes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """A customer history that follows the source exactly, through restored values, removals and returns."""
     silver = caught_up(spark, data_dir, lake_dir, CUSTOMER_MIRROR, TO_SILVER).read(SILVER)
-    return silver.select(*CUSTOMER.columns, *_RANGE, silver[END_REASON].alias("end_reason"))
+    return silver.select(*CUSTOMER.columns, *VALIDITY_COLUMNS, silver[END_REASON].alias("end_reason"))
 
 
 def scd_mixed_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """One version per customer address; occupation, company and vehicle are overwritten on the current one."""
     silver = caught_up(spark, data_dir, lake_dir, CUSTOMER_ADDRESSES, TO_SILVER).read(SILVER)
-    return silver.select(*CUSTOMER_ADDRESSES.published, silver[INGESTED_AT].alias(UPDATED_AT), *_RANGE)
+    return silver.select(*CUSTOMER_ADDRESSES.published, silver[INGESTED_AT].alias(UPDATED_AT), *VALIDITY_COLUMNS)
 
 
 def customers_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 1, 2, 6)) -> DataFrame:

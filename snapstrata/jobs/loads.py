@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
 from snapstrata.jobs.common import TO_BRONZE, TO_SILVER
-from snapstrata.names import INGESTED_AT, IS_CURRENT, VALID_FROM, VALID_TO
+from snapstrata.names import BRONZE, GOLD, INGESTED_AT, IS_CURRENT, LANDING, SILVER, VALID_FROM, VALIDITY_COLUMNS
 from snapstrata.operators.stacking import union_all
 from snapstrata.plans.build import apply_load, build, check_layers, layer_row_counts
 from snapstrata.plans.drills import restart_drill
 from snapstrata.plans.flow import EntityFlow
-from snapstrata.plans.lake import BRONZE, GOLD, LANDING, SILVER, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.load_log import LoadLog
 from snapstrata.retail import CUSTOMER, ENTITIES, ORDER, PRODUCT
 from snapstrata.sources.snapshots import read_delivery
@@ -64,8 +64,9 @@ def resume_after_failure(spark: SparkSession, data_dir: str, lake_dir: str | Non
     delivery = read_delivery(spark, data_dir, CUSTOMER)
     flow.run(delivery.backlog(), TO_SILVER)
     restart_drill(flow, delivery.newest())
-    logged = flow.read(BRONZE).groupBy("customer_key").agg(F.count("*").alias("bronze_rows"))
-    versions = flow.read(SILVER).groupBy("customer_key").agg(
+    log, history = flow.read(BRONZE), flow.read(SILVER)
+    logged = log.groupBy("customer_key").agg(F.count("*").alias("bronze_rows"))
+    versions = history.groupBy("customer_key").agg(
         F.count("*").alias("version_count"),
         F.count_if(IS_CURRENT).alias("current_versions"),
         F.min(VALID_FROM).alias("first_valid_from"),
@@ -81,7 +82,7 @@ def silver_rebuild_from_bronze(spark: SparkSession, data_dir: str, lake_dir: str
     flow = EntityFlow(Lake.open(spark, lake_dir), PRODUCT)
     flow.run(read_delivery(spark, data_dir, PRODUCT), TO_BRONZE)
     flow.full_refresh(SILVER)
-    return flow.read(SILVER).select(*PRODUCT.columns, VALID_FROM, VALID_TO, IS_CURRENT)
+    return flow.read(SILVER).select(*PRODUCT.columns, *VALIDITY_COLUMNS)
 
 
 def bronze_orders_repartition(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -96,7 +97,8 @@ def bronze_orders_repartition(spark: SparkSession, data_dir: str, lake_dir: str
         EntityFlow(lake, replace(ORDER, partition=None)).run(delivery.backlog(), TO_BRONZE)
     flow.repartition_bronze()
     flow.run(delivery, TO_BRONZE)
-    return flow.read(BRONZE).groupBy("order_year", INGESTED_AT).agg(
+    log = flow.read(BRONZE)
+    return log.groupBy("order_year", INGESTED_AT).agg(
         F.count("*").alias("row_count"),
         F.min("order_key").alias("min_order_key"),
         F.max("order_key").alias("max_order_key"),

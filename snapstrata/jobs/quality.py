@@ -12,7 +12,7 @@ from snapstrata.entity import Entity
 from snapstrata.functions.columns import any_null, instants, is_positive
 from snapstrata.functions.hashing import SEPARATOR
 from snapstrata.jobs.histories import PRODUCT_VALIDITY, PRODUCT_VERSIONS
-from snapstrata.names import LOAD_TS, ROW_ID
+from snapstrata.names import AUDIT, LOAD_TS, ROW_ID
 from snapstrata.operators import validity
 from snapstrata.operators.changes import first_sightings
 from snapstrata.operators.checks import KEY_CHECKS, disagreements, key_violations, orphan_keys, repeated_keys
@@ -21,7 +21,7 @@ from snapstrata.operators.joins import lookup
 from snapstrata.operators.profile import lower_median, profile_columns
 from snapstrata.operators.stacking import union_labelled
 from snapstrata.plans.check_report import CheckReport, Checks, run_checks
-from snapstrata.plans.lake import AUDIT, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.merge import right_sized
 from snapstrata.retail import CUSTOMER, ENTITIES, ORDER, ORDERROW, PRODUCT, STORE
 from snapstrata.session import materialize
@@ -37,9 +37,8 @@ def dq_not_null(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
         rows = read_snapshots(spark, data_dir, entity)
         record = F.to_json(F.struct(*entity.columns), {"ignoreNullFields": "false"})
         failing[entity.name] = rows.where(any_null(entity.key)).select(LOAD_TS, ROW_ID, record.alias("record"))
-        nulls = F.map_from_arrays(
-            F.lit(list(entity.key)), F.array(*(F.count_if(F.isnull(name)) for name in entity.key))
-        )
+        null_counts = F.array(*(F.count_if(F.isnull(name)) for name in entity.key))
+        nulls = F.map_from_arrays(F.lit(list(entity.key)), null_counts)
         counts[entity.name] = rows.groupBy(LOAD_TS).agg(F.count("*").alias("checked_rows"), nulls.alias("nulls"))
     table = Lake.open(spark, lake_dir).table(AUDIT, "null_key_rows")
     table.overwrite(right_sized(union_labelled("entity", failing), table))
@@ -111,16 +110,14 @@ def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "orderrow_product": (lines, PRODUCT),
     }
     orphans = {
-        name: orphan_keys(rows, read_snapshots(spark, data_dir, parent), *parent.key).toDF(
-            "missing_key", "referring_rows"
-        )
+        name: orphan_keys(rows, read_snapshots(spark, data_dir, parent), *parent.key)
         for name, (rows, parent) in relations.items()
     }
     return union_labelled("relation", orphans)
 
 
 def reconcile_gold_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders where gold differs from the newest snapshot, because the log ignores deletes and returns to old values."""
+    """The orders where gold differs from the newest snapshot, since the log ignores deletes and reverts."""
     delivery = read_delivery(spark, data_dir, ORDER)
     logged = first_sightings(counting_rows(delivery.rows, ORDER.key), ORDER.state)
     gold = first_row(logged, ORDER.key, F.desc(LOAD_TS))
@@ -132,19 +129,22 @@ def late_arriving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that first came with a later load than the first one after their order day."""
     delivery = read_delivery(spark, data_dir, ORDER)
     loads = instants(delivery.loads)
-    arrivals = first_row(delivery.rows.dropna(subset="order_key"), ORDER.key, LOAD_TS, ROW_ID).dropna(
-        subset="order_date"
-    )
-    loads_before_due = F.size(F.filter(loads, lambda load: load.cast("date") <= F.col("order_date")))
+    too_early = F.filter(loads, lambda load: load.cast("date") <= F.col("order_date"))
     due = F.get(loads, "loads_before_due")
-    return arrivals.withColumn("loads_before_due", loads_before_due).select(
-        "order_key",
-        "order_date",
-        due.alias("due_load_ts"),
-        F.col(LOAD_TS).alias("first_load_ts"),
-        (F.array_position(loads, F.col(LOAD_TS)) - 1 - F.col("loads_before_due")).alias("loads_missed"),
-        F.datediff(LOAD_TS, due).alias("days_late"),
-    ).where("loads_missed > 0")
+    return (
+        first_row(delivery.rows.dropna(subset="order_key"), ORDER.key, LOAD_TS, ROW_ID)
+        .dropna(subset="order_date")
+        .withColumn("loads_before_due", F.size(too_early))
+        .select(
+            "order_key",
+            "order_date",
+            due.alias("due_load_ts"),
+            F.col(LOAD_TS).alias("first_load_ts"),
+            (F.array_position(loads, F.col(LOAD_TS)) - 1 - F.col("loads_before_due")).alias("loads_missed"),
+            F.datediff(LOAD_TS, due).alias("days_late"),
+        )
+        .where("loads_missed > 0")
+    )
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapstrata.functions.columns import normalized_name
-from snapstrata.names import INGESTED_AT, LOAD_TS, REASON, ROW_ID
+from snapstrata.names import BRONZE, INGESTED_AT, LOAD_TS, REASON, ROW_ID, SERVING, SILVER
 from snapstrata.operators.stacking import union_labelled
 from snapstrata.plans.csv_landing import CsvLanding
 from snapstrata.plans.flow import EntityFlow
-from snapstrata.plans.lake import BRONZE, SERVING, SILVER, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.retail import CSV_FEEDS, ORDER
 from snapstrata.session import run_all
 from snapstrata.sources.csv_lines import compare_headers, read_feed

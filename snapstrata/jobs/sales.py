@@ -8,22 +8,21 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
 from snapstrata.functions.calendar import date_key
-from snapstrata.functions.columns import is_finite
+from snapstrata.functions.columns import is_finite, sums
 from snapstrata.jobs.dates_and_rates import read_usable_rates
 from snapstrata.jobs.histories import read_versions
-from snapstrata.names import LOAD_TS, VALID_FROM, VALID_TO
+from snapstrata.names import GOLD, LOAD_TS, VALID_FROM, VALID_TO
 from snapstrata.operators.checks import orphan_keys, require_clean
 from snapstrata.operators.history import join_as_of
 from snapstrata.operators.joins import lookup
 from snapstrata.operators.ordered import number_rows
 from snapstrata.operators.series import count_days_between, join_last_quote
-from snapstrata.operators.stacking import union_labelled
-from snapstrata.plans.lake import GOLD, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.retail import CALENDAR, CUSTOMER, ORDER, ORDERROW, PRODUCT, STORE
 from snapstrata.session import run_all
 from snapstrata.sources.literal import literal_rows
@@ -34,10 +33,9 @@ UNKNOWN_MEMBER = 0
 
 
 def priced_lines(lines: DataFrame) -> DataFrame:
-    """The lines that can be sales, with their ``revenue``."""
-    return lines.where(F.col("quantity").isNotNull() & is_finite("net_price")).withColumn(
-        "revenue", F.expr("quantity * net_price")
-    )
+    """The lines that can be sales, with their ``units`` and ``revenue``."""
+    priced = lines.where(F.isnotnull("quantity") & is_finite("net_price"))
+    return priced.selectExpr("*", "quantity AS units", "quantity * net_price AS revenue")
 
 
 def order_sales(orders: DataFrame, lines: DataFrame, *also_by: str) -> DataFrame:
@@ -46,9 +44,7 @@ def order_sales(orders: DataFrame, lines: DataFrame, *also_by: str) -> DataFrame
     The lines are summed before the join, so an order of any size reaches it as one row.
     """
     on = ["order_key", *also_by]
-    totals = priced_lines(lines).groupBy(*on).agg(
-        F.count("*").alias("line_count"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue")
-    )
+    totals = priced_lines(lines).groupBy(*on).agg(F.count("*").alias("line_count"), *sums("units", "revenue"))
     return orders.dropna(subset="order_date").join(totals, on)
 
 
@@ -58,11 +54,6 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(priced_lines(read_latest(spark, data_dir, ORDERROW)), orders, "order_key", "inner")
 
 
-def sums(*names: str) -> list[Column]:
-    """The sum of each column, under the column's own name."""
-    return [F.sum(name).alias(name) for name in names]
-
-
 def sales_flat(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store orders and lines as one table by year, with amounts in the billed currency at the order day's rate."""
     rates = read_usable_rates(spark, data_dir).where(F.col("from_currency") == BOOK_CURRENCY)
@@ -83,8 +74,7 @@ def sales_flat(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
         (net_amount * rate).alias("billed_amount"),
         F.year("order_date").alias("order_year"),
     )
-    table = Lake.open(spark, lake_dir).table(GOLD, "sales", partition_by="order_year")
-    return table.read(table.overwrite(flat)).drop("order_year")
+    return Lake.open(spark, lake_dir).store(GOLD, "sales", flat, partition_by="order_year").drop("order_year")
 
 
 def sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,41 +104,36 @@ def sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_schema_facts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store numbered customer, product and store dimensions and a sales fact whose every number resolves."""
     lake = Lake.open(spark, lake_dir)
-
-    def dimension(entity: Entity) -> DataFrame:
-        number = f"{entity.name}_sk"
-        members = number_rows(read_latest(spark, data_dir, entity), entity.key, number)
-        unknown = literal_rows(spark, [(UNKNOWN_MEMBER,)], f"{number} bigint")
-        table = lake.table(GOLD, f"dim_{entity.name}")
-        return table.read(table.overwrite(unknown.unionByName(members, allowMissingColumns=True))).select(
-            *entity.key, number
-        )
-
-    customers, products, stores = run_all(spark, *(partial(dimension, entity) for entity in (CUSTOMER, PRODUCT, STORE)))
+    builds = [partial(_dimension, lake, data_dir, entity) for entity in (CUSTOMER, PRODUCT, STORE)]
+    customers, products, stores = run_all(spark, *builds)
     dimensions = {"customer_sk": customers, "product_sk": products, "store_sk": stores}
+
     orders = lookup(lookup(read_latest(spark, data_dir, ORDER), customers, "customer_key"), stores, "store_key")
-    lines = lookup(
-        lookup(read_latest(spark, data_dir, ORDERROW), products, "product_key"), orders, "order_key", "inner"
-    )
-    facts = lake.table(GOLD, "fact_sales")
-    draft = facts.draft_overwrite(
-        lines.select(
-            *ORDERROW.key,
-            *(F.coalesce(number, F.lit(UNKNOWN_MEMBER)).alias(number) for number in dimensions),
-            *(
-                F.coalesce(date_key(day), F.lit(UNKNOWN_MEMBER)).alias(f"{day}_key")
-                for day in ("order_date", "delivery_date")
-            ),
-            "quantity",
-            F.expr("quantity * net_price AS net_amount"),
-            F.expr("quantity * unit_cost AS cost_amount"),
-        )
+    lines = lookup(read_latest(spark, data_dir, ORDERROW), products, "product_key")
+    facts = lookup(lines, orders, "order_key", "inner").select(
+        *ORDERROW.key,
+        *dimensions,
+        date_key("order_date").alias("order_date_key"),
+        date_key("delivery_date").alias("delivery_date_key"),
+        "quantity",
+        F.expr("quantity * net_price AS net_amount"),
+        F.expr("quantity * unit_cost AS cost_amount"),
     )
-    orphans = {
-        number: orphan_keys(facts.read(draft), members, number).drop(number) for number, members in dimensions.items()
-    }
-    require_clean(facts.path, dict(union_labelled("number", orphans).groupBy("number").count().collect()))
-    return facts.read(facts.publish(draft))
+    table = lake.table(GOLD, "fact_sales")
+    draft = table.draft_overwrite(facts.fillna(UNKNOWN_MEMBER, [*dimensions, "order_date_key", "delivery_date_key"]))
+
+    checks = [orphan_keys(table.read(draft), members, number).count for number, members in dimensions.items()]
+    require_clean(table.path, dict(zip(dimensions, run_all(spark, *checks), strict=True)))
+    return table.read(table.publish(draft))
+
+
+def _dimension(lake: Lake, data_dir: str, entity: Entity) -> DataFrame:
+    """Store an entity's members, numbered by business key after the unknown one; return keys and numbers."""
+    number = f"{entity.name}_sk"
+    unknown = literal_rows(lake.spark, [(UNKNOWN_MEMBER,)], f"{number} bigint")
+    known = number_rows(read_latest(lake.spark, data_dir, entity), entity.key, number)
+    members = lake.store(GOLD, f"dim_{entity.name}", unknown.unionByName(known, allowMissingColumns=True))
+    return members.select(*entity.key, number)
 
 
 def sales_metrics_all_levels(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -164,11 +149,7 @@ def sales_metrics_all_levels(spark: SparkSession, data_dir: str, lake_dir: str |
     per_order = (
         lookup(priced_lines(read_latest(spark, data_dir, ORDERROW)), products, "product_key")
         .groupingSets([["order_key", "category_name"], ["order_key"]], "order_key", "category_name")
-        .agg(
-            (F.grouping("category_name") == 1).alias("all_categories"),
-            F.sum("quantity").alias("units"),
-            *sums("revenue"),
-        )
+        .agg((F.grouping("category_name") == 1).alias("all_categories"), *sums("units", "revenue"))
     )
     always = ["customer_key", "all_categories", "category_name"]
     subsets = [["order_year", "country_code"], ["order_year"], ["country_code"], []]
@@ -210,7 +191,7 @@ def top_products_by_category(spark: SparkSession, data_dir: str, top: int = 10)
     totals = (
         read_sales(spark, data_dir)
         .groupBy(F.year("order_date").alias("order_year"), "product_key")
-        .agg(F.sum("quantity").alias("units"), *sums("revenue"))
+        .agg(*sums("units", "revenue"))
     )
     products = read_latest(spark, data_dir, PRODUCT).dropna(subset="category_key")
     best_first = Window.partitionBy("order_year", "category_key").orderBy(F.desc("units"), "product_key")

@@ -8,7 +8,8 @@ from snapstrata.retail import CALENDAR, CUSTOMER, ORDER, ORDERROW, PRODUCT, STOR
 
 def _reaching_back(entity: Entity) -> str:
     return f"""(
-        SELECT *, if(load_ts = min(load_ts) OVER (PARTITION BY {entity.key[0]}), TIMESTAMP '-infinity', load_ts) AS since
+        SELECT *,
+            if(load_ts = min(load_ts) OVER (PARTITION BY {entity.key[0]}), TIMESTAMP '-infinity', load_ts) AS since
         FROM {versions(entity)})"""
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapstrata.jobs.common import caught_up
+from snapstrata.names import BRONZE, GOLD, SERVING, SILVER
 from snapstrata.operators.cleanse import PRODUCTION, mask_personal
 from snapstrata.operators.joins import lookup
 from snapstrata.operators.stacking import union_labelled
 from snapstrata.plans.flow import EntityFlow
-from snapstrata.plans.lake import BRONZE, GOLD, SERVING, SILVER, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.retail import CALENDAR, CUSTOMER, FX, ORDER, ORDERROW, PRODUCT, STORE
 from snapstrata.sources.snapshots import read_delivery, read_latest
 
@@ -63,7 +64,7 @@ def gold_orders_year_read(
     flow = EntityFlow(Lake.open(spark, lake_dir), ORDER)
     flow.run(read_delivery(spark, data_dir, ORDER), (BRONZE, SILVER, GOLD, SERVING))
     if year is None:
-        year = max(flow.gold.current().partitions() - {None}, default=None)
+        year = max(flow.gold.current().partitions().keys() - {None}, default=None)
     return (
         flow.read(SERVING)
         .where(F.col("order_year") == F.lit(year))
@@ -83,9 +84,8 @@ def pii_mask_customers(
     lake = Lake.open(spark, lake_dir)
     latest, published = read_latest(spark, data_dir, CUSTOMER), {}
     for environment in environments:
-        clear = published.get(PRODUCTION, latest)
-        table = lake.table(GOLD, f"customer_{environment}")
-        published[environment] = table.read(table.overwrite(mask_personal(clear, CUSTOMER.personal, environment, salt)))
+        masked = mask_personal(published.get(PRODUCTION, latest), CUSTOMER.personal, environment, salt)
+        published[environment] = lake.store(GOLD, f"customer_{environment}", masked)
     return union_labelled("environment", published)
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapstrata.entity import Detect
 from snapstrata.jobs.common import TO_SILVER, caught_up
-from snapstrata.names import CHANGE_COUNT, INGESTED_AT, LOADED_AT, SCD1_HASH, UPDATED_AT
+from snapstrata.names import BRONZE, CHANGE_COUNT, INGESTED_AT, LOADED_AT, SCD1_HASH, SILVER, UPDATED_AT
 from snapstrata.operators.upsert import partition_movements
 from snapstrata.plans.flow import EntityFlow
-from snapstrata.plans.lake import BRONZE, SILVER, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.retail import ORDER, ORDERROW
 from snapstrata.sources.snapshots import read_delivery
 

@@ -1,6 +1,6 @@
 """What the jobs in ``upserts`` return, as DuckDB SQL."""
 
-from snapstrata.jobs.common_sql import counting, differs, hashed, last_logged, latest, listed, logged, versions
+from snapstrata.jobs.common_sql import counting, differs, hashed, last_logged, latest, listed, versions
 from snapstrata.retail import ORDER, ORDERROW
 
 UPSERTED_ORDERS = f"""

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapstrata.models.records import report_quality, store_model
-from snapstrata.plans.lake import GOLD, Lake
+from snapstrata.names import GOLD
+from snapstrata.plans.lake import Lake
 from snapstrata.retail import ORDER
 from snapstrata.session import materialize
 from snapstrata.sources.literal import literal_rows
@@ -48,14 +49,14 @@ def delivery_days_model(
     model, path = store_model(lake, "delivery_days", fitted)
 
     scored = model.transform(_with_features(orders.where(F.col("order_date") >= cutoff)))
-    table = lake.table(GOLD, "delivery_days")
-    table.overwrite(scored.selectExpr("order_key", "actual_days", "greatest(prediction, 0D) AS predicted_days"))
-    errors = table.read().agg(
+    scored = scored.selectExpr("order_key", "actual_days", "greatest(prediction, 0D) AS predicted_days")
+    predictions = lake.store(GOLD, "delivery_days", scored)
+    errors = predictions.agg(
         F.sqrt(F.avg((F.col("actual_days") - F.col("predicted_days")) ** 2)).alias("rmse"),
         F.sqrt(F.avg((F.col("actual_days") - mean_days) ** 2)).alias("baseline_rmse"),
     )
     report_quality(lake, "delivery_days", errors.first().asDict(), path)
-    return table.read()
+    return predictions
 
 
 def fit_delivery_days(delivered: DataFrame) -> tuple[LinearRegressionModel, float]:
@@ -81,6 +82,5 @@ def _with_features(rows: DataFrame) -> DataFrame:
     """Hash the effects into a vector. Null and unseen values need no dictionary: their weight is zero."""
     effects = {f"store_{name}": F.format_string("%s/%s", "store_key", name) for name in _CIRCUMSTANCES}
     effects["store"] = F.format_string("%s", "store_key")
-    return FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(effects), outputCol="features").transform(
-        rows.withColumns(effects)
-    )
+    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(effects), outputCol="features")
+    return hasher.transform(rows.withColumns(effects))

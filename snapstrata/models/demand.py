@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapstrata.models.records import report_quality
+from snapstrata.names import GOLD
 from snapstrata.operators.joins import lookup
-from snapstrata.plans.lake import GOLD, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.retail import ORDER, ORDERROW, PRODUCT
 from snapstrata.session import materialize
 from snapstrata.sources.snapshots import read_latest
@@ -62,9 +63,11 @@ class Seasons:
 
 
 def category_demand_forecast(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, start: date = date(2025, 10, 1), end: date = date(
-        2025, 12, 31
-    )
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    start: date = date(2025, 10, 1),
+    end: date = date(2025, 12, 31),
 ) -> DataFrame:
     """Forecast each category's daily units from ``start`` through ``end``, from the days before.
 
@@ -96,8 +99,7 @@ def category_demand_forecast(
             f"past_period / {len(horizon)} AS baseline_units",
         )
     )
-    table = lake.table(GOLD, "category_demand_forecast")
-    stored = table.read(table.overwrite(forecast))
+    stored = lake.store(GOLD, "category_demand_forecast", forecast)
     errors = stored.selectExpr(
         "sum(abs(forecast_units - actual_units)) AS absolute_error",
         "sum(abs(baseline_units - actual_units)) AS baseline_absolute_error",

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
-from snapstrata.functions.columns import instants, quoted
+from snapstrata.functions.columns import quoted, shifted_instant
 from snapstrata.functions.hashing import fingerprint
-from snapstrata.names import CHANGE_TYPE, DELETE, INSERT, LOAD_TS, ROW_ID, UPDATE
+from snapstrata.names import AUDIT, CHANGE_TYPE, DELETE, INSERT, LOAD_TS, ROW_ID, UPDATE
 from snapstrata.operators.changes import change_feed
 from snapstrata.operators.dedup import counting_rows
-from snapstrata.operators.stacking import union_labelled
-from snapstrata.plans.lake import AUDIT, Lake
+from snapstrata.operators.stacking import union_all
+from snapstrata.plans.lake import Lake
 from snapstrata.retail import ENTITIES
 from snapstrata.session import materialize, run_all
 from snapstrata.sources.literal import literal_rows
@@ -24,32 +24,34 @@ from snapstrata.sources.snapshots import Delivery, read_delivery
 
 logger = logging.getLogger(__name__)
 
-METRIC_SCHEMA = "load_ts timestamp_ntz, metric string, value double, noise double"
+METRIC_SCHEMA = "entity string, load_ts timestamp_ntz, metric string, value double, noise double"
 # A load is compared with at most this many earlier ones, and only if there are at least two.
 _MEMORY, _MIN_HISTORY = 30, 2
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 _MAD_TO_DEVIATION = 1.4826
 # However steady a metric has been, its spread is taken to be at least this share of its usual value.
 _MIN_RELATIVE_SPREAD = 0.1
+_CHANGES = (INSERT, UPDATE, DELETE)
 _NUMBERS = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
 
 def load_anomaly_alerts(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, entities: Sequence[
-        Entity
-    ] = ENTITIES, threshold: float = 4.0
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    entities: Sequence[Entity] = ENTITIES,
+    threshold: float = 4.0,
 ) -> DataFrame:
-    """Store every metric of every load with its expected value, and ``is_alert`` where it is unusually far from that."""
+    """Store every metric of every load with its expected value, and ``is_alert`` where it is far from that."""
 
     def measured(entity: Entity) -> DataFrame:
         return materialize(load_metrics(entity, read_delivery(spark, data_dir, entity)), "load-metrics")
 
-    metrics = run_all(spark, *(partial(measured, entity) for entity in entities))
-    stacked = union_labelled("entity", {entity.name: rows for entity, rows in zip(entities, metrics, strict=True)})
-    table = Lake.open(spark, lake_dir).table(AUDIT, "load_anomalies")
-    scored = table.read(table.overwrite(score_metrics(stacked, threshold)))
+    lake = Lake.open(spark, lake_dir)
+    metrics = union_all(run_all(spark, *(partial(measured, entity) for entity in entities)))
+    scored = lake.store(AUDIT, "load_anomalies", score_metrics(metrics, threshold))
     if alerts := scored.where("is_alert").count():
-        logger.warning("%d unusual load metrics are listed in %s", alerts, table.path)
+        logger.warning("%d unusual load metrics are listed in %s", alerts, lake.path(AUDIT, "load_anomalies"))
     return scored
 
 
@@ -61,29 +63,15 @@ def load_metrics(entity: Entity, delivery: Delivery) -> DataFrame:
     if not delivery.loads:
         return literal_rows(delivery.rows.sparkSession, [], METRIC_SCHEMA)
     shapes = delivery.rows.groupBy(LOAD_TS).agg(F.count("*").alias("rows"), _column_metrics(entity).alias("shapes"))
-    states = counting_rows(
-        delivery.rows.select(ROW_ID, LOAD_TS, *entity.key, fingerprint(entity.state).alias("state")), entity.key
-    )
-    feed = change_feed(states, states.limit(0), entity.key, ["state"], delivery.loads, deletes=True)
-    changes = feed.groupBy(LOAD_TS).agg(
-        *(F.count_if(F.col(CHANGE_TYPE) == kind).alias(f"{kind}s") for kind in (INSERT, UPDATE, DELETE))
-    )
-    previous_load = F.get(
-        instants(delivery.loads), F.array_position(instants(delivery.loads), F.col(LOAD_TS)).cast("int") - 2
-    )
-    sizes = delivery.rows.groupBy(F.col(LOAD_TS).alias("previous_load")).agg(F.count("*").alias("previous_rows"))
-    rates = [
-        _metric("volume_growth", "ln(rows / previous_rows)", "1 / sqrt(previous_rows)"),
-        *(
-            _metric(f"{kind}_rate", f"{kind}s / previous_rows", f"sqrt({kind}s + 1) / previous_rows")
-            for kind in (INSERT, UPDATE, DELETE)
-        ),
-    ]
+    sizes = delivery.rows.groupBy(LOAD_TS).count().toDF("previous_load", "previous_rows")
+    rates = [_metric("volume_growth", "ln(rows / previous_rows)", "1 / sqrt(previous_rows)")]
+    for kind in _CHANGES:
+        rates.append(_metric(f"{kind}_rate", f"{kind}s / previous_rows", f"sqrt({kind}s + 1) / previous_rows"))
     return (
-        shapes.join(changes, LOAD_TS)
-        .withColumn("previous_load", previous_load)
+        shapes.join(_change_counts(entity, delivery), LOAD_TS)
+        .withColumn("previous_load", shifted_instant(LOAD_TS, delivery.loads, -1))
         .join(sizes, "previous_load", "left")
-        .selectExpr(LOAD_TS, f"inline(concat(shapes, array({', '.join(rates)})))")
+        .selectExpr(f"'{entity.name}' AS entity", LOAD_TS, f"inline(concat(shapes, array({', '.join(rates)})))")
         .dropna(subset="value")
     )
 
@@ -108,8 +96,16 @@ def score_metrics(metrics: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _change_counts(entity: Entity, delivery: Delivery) -> DataFrame:
+    """The ``inserts``, ``updates`` and ``deletes`` of each load that has any. Only fingerprints are shuffled."""
+    fingerprints = delivery.rows.select(ROW_ID, LOAD_TS, *entity.key, fingerprint(entity.state).alias("_state"))
+    states = counting_rows(fingerprints, entity.key)
+    feed = change_feed(states, states.limit(0), entity.key, ["_state"], delivery.loads, deletes=True)
+    return feed.groupBy(LOAD_TS).agg(*(F.count_if(F.col(CHANGE_TYPE) == kind).alias(f"{kind}s") for kind in _CHANGES))
+
+
 def _column_metrics(entity: Entity) -> Column:
-    """The share of nulls in every column, the mean length of texts, and the typical size of numbers that are not keys."""
+    """Every column's share of nulls, and the typical length of texts and size of numbers that are not keys."""
     metrics = []
     for name, data_type in entity.columns.items():
         column = quoted(name)

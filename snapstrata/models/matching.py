@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from snapstrata.functions.columns import any_null
 from snapstrata.jobs.customers import UNKNOWN_BIRTHDAY
+from snapstrata.names import GOLD
 from snapstrata.operators.dedup import first_row
 from snapstrata.operators.graph import link_to_lowest
 from snapstrata.operators.joins import lookup
 from snapstrata.operators.ordered import number_rows
-from snapstrata.plans.lake import GOLD, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.retail import CUSTOMER
 from snapstrata.session import materialize
 from snapstrata.sources.snapshots import read_snapshots
@@ -44,44 +45,37 @@ MERGE_SCORE, REVIEW_SCORE = 0.95, 0.5
 
 
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the candidate pairs of accounts with a ``score`` from 0 to 1, a ``decision`` and each field's similarity."""
-    table = Lake.open(spark, lake_dir).table(GOLD, "customer_matches")
-    return table.read(table.overwrite(match_accounts(read_snapshots(spark, data_dir, CUSTOMER))))
+    """Store candidate pairs of accounts with each field's similarity, a ``score`` from 0 to 1 and a ``decision``."""
+    matches = match_accounts(read_snapshots(spark, data_dir, CUSTOMER))
+    return Lake.open(spark, lake_dir).store(GOLD, "customer_matches", matches)
 
 
 def match_accounts(customers: DataFrame) -> DataFrame:
     """Score the candidate pairs among customer rows of any number of loads, each pair by its best two profiles."""
-    numbered = number_rows(_profiles(customers), ["customer_key", *EVIDENCE], "profile")
-    profiles = materialize(numbered.withColumn("signatures", _signatures()), "profiles")
-    signed = profiles.select("profile", F.explode("signatures").alias("signature"))
-    pairs = link_to_lowest(signed, ["signature"], "profile").distinct()
-    for end in ("low", "high"):
-        pairs = lookup(
-            pairs,
-            profiles.select(F.col("profile").alias(end), F.struct("customer_key", *EVIDENCE).alias(f"{end}_profile")),
-            end,
-            "inner",
-        )
-    compared = pairs.select(
-        F.col("low_profile.customer_key").alias("customer_key_a"),
-        F.col("high_profile.customer_key").alias("customer_key_b"),
-        *(
-            _similarity(F.col(f"low_profile.{field}"), F.col(f"high_profile.{field}")).alias(f"{field}_similarity")
-            for field in EVIDENCE
-        ),
-    ).where("customer_key_a < customer_key_b")
-
-    log_odds = sum((_evidence(field) for field in EVIDENCE), F.lit(_PRIOR_LOG_ODDS))
-    scored = compared.withColumn("score", 1 / (1 + F.exp(-log_odds)))
-    best = first_row(scored, ["customer_key_a", "customer_key_b"], F.desc("score"), *compared.columns[2:])
-    decision = (
-        F.when(F.col("score") >= MERGE_SCORE, "merge")
-        .when(F.col("score") >= REVIEW_SCORE, "review")
-        .otherwise("distinct")
+    similarities = {f"{field}_similarity": _similarity(F.col(f"a.{field}"), F.col(f"b.{field}")) for field in EVIDENCE}
+    log_odds = sum(map(_evidence, EVIDENCE), F.lit(_PRIOR_LOG_ODDS))
+    scored = (
+        _candidates(_profiles(customers))
+        .withColumns(similarities)
+        .selectExpr("a.customer_key AS customer_key_a", "b.customer_key AS customer_key_b", *similarities)
+        .withColumn("score", 1 / (1 + F.exp(-log_odds)))
     )
+    best = first_row(scored, ["customer_key_a", "customer_key_b"], F.desc("score"), *similarities)
+    score = F.col("score")
+    decision = F.when(score >= MERGE_SCORE, "merge").when(score >= REVIEW_SCORE, "review").otherwise("distinct")
     return best.withColumn("decision", decision)
 
 
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """Profiles ``a`` and ``b`` of different accounts that share a signature. Only numbers meet in the large join."""
+    numbered = materialize(number_rows(profiles, profiles.columns, "number"), "profiles")
+    signed = numbered.select("number", F.explode(_signatures()).alias("signature"))
+    links = link_to_lowest(signed, ["signature"], "number").distinct()
+    details = numbered.select("number", F.struct(*profiles.columns))
+    pairs = lookup(lookup(links, details.toDF("low", "a"), "low"), details.toDF("high", "b"), "high")
+    return pairs.where("a.customer_key < b.customer_key")
+
+
 def _profiles(customers: DataFrame) -> DataFrame:
     """Each account's distinct combinations of name, birthday and address, in lower-case letters and digits."""
 
@@ -113,7 +107,8 @@ def _signatures() -> Column:
     for rule, (exact, loose) in enumerate(SIGNATURES):
         fixed = f"{rule}, {', '.join(exact)}"
         if loose:
-            variants = f"transform(sequence(1, length({loose}) + 1), at -> xxhash64({fixed}, overlay({loose}, '', at, 1)))"
+            shortened = f"overlay({loose}, '', place, 1)"
+            variants = f"transform(sequence(1, length({loose}) + 1), place -> xxhash64({fixed}, {shortened}))"
         else:
             variants = f"array(xxhash64({fixed}))"
         hashes.append(F.when(~any_null((*exact, loose) if loose else exact), F.expr(variants)))

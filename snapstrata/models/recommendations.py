@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapstrata.models.records import report_quality
+from snapstrata.names import GOLD
 from snapstrata.operators.joins import lookup
 from snapstrata.operators.ordered import explode_range, number_rows
-from snapstrata.plans.lake import GOLD, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.retail import ORDER, ORDERROW, PRODUCT
 from snapstrata.session import materialize, run_all
 from snapstrata.sources.snapshots import read_latest
@@ -37,8 +38,7 @@ def product_recommendations(
     purchases = materialize(read_purchases(spark, data_dir, cutoff), "purchases")
     earlier, later = purchases.where("bought_before"), purchases.where("bought_after")
     candidates = materialize(score_candidates(earlier, top), "candidates")
-    table = lake.table(GOLD, "product_recommendations")
-    recommended = table.read(table.overwrite(_best(candidates, "score", top)))
+    recommended = lake.store(GOLD, "product_recommendations", _best(candidates, "score", top))
     best_sellers = _best(candidates, "buyers", top)
     hits = run_all(spark, *(pairs.join(later, _PAIR, "left_semi").count for pairs in (recommended, best_sellers)))
     report_quality(lake, "product_recommendations", dict(zip(("hits", "baseline_hits"), hits, strict=True)))
@@ -46,7 +46,7 @@ def product_recommendations(
 
 
 def read_purchases(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
-    """One row per customer and product bought, with the category and whether it was bought before or after the cutoff."""
+    """One row per customer and product bought, with its category and on which sides of the cutoff that was."""
     lines = read_latest(spark, data_dir, ORDERROW).where("quantity > 0 AND product_key IS NOT NULL")
     orders = read_latest(spark, data_dir, ORDER).dropna(subset=["customer_key", "order_date"])
     pairs = lookup(lines, orders, "order_key", "inner").groupBy(*_PAIR).agg(
@@ -62,29 +62,23 @@ def score_candidates(purchases: DataFrame, top: int) -> DataFrame:
     only there gives the same ranking as scoring every product for every customer.
     """
     shelves = F.array_compact(F.array(F.lit(_GENERAL_SHELF), F.col("category_key").cast("string")))
-    products = purchases.groupBy("product_key", "category_key").agg(F.count("*").alias("buyers"))
-    shelved = products.select(
-        "product_key", "buyers", (-F.col("buyers")).alias("rarity"), F.explode(shelves).alias("shelf")
-    )
-    slots = number_rows(shelved, ["shelf", "rarity", "product_key"], "slot")
+    shelved = purchases.select(*_PAIR, F.explode(shelves).alias("shelf"))
+    products = shelved.groupBy("shelf", "product_key").agg(F.count("*").alias("buyers"))
+    slots = number_rows(products.withColumn("rarity", -F.col("buyers")), ["shelf", "rarity", "product_key"], "slot")
     extents = slots.groupBy("shelf").agg(
-        F.min("slot").alias("first"), F.max("slot").alias("last"), F.sum("buyers").alias("sold")
+        F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"), F.sum("buyers").alias("sold")
     )
 
-    owned = purchases.select("customer_key", F.explode(shelves).alias("shelf")).groupBy("customer_key", "shelf").count()
-    weight = F.when(F.col("shelf") == _GENERAL_SHELF, 0).otherwise(F.col("count") / F.col("sold"))
-    visits = lookup(owned, extents, "shelf", "inner").withColumn("category_weight", weight)
-    looked_at = explode_range(visits, F.col("first"), F.least("last", F.expr("first + count - 1") + top), "slot")
+    owned = shelved.groupBy("customer_key", "shelf").agg(F.count("*").alias("owned"))
+    reach = F.least("last_slot", F.expr("first_slot + owned - 1") + top)
+    looked_at = explode_range(lookup(owned, extents, "shelf", "inner"), F.col("first_slot"), reach, "slot").select(
+        "customer_key", "slot", F.when(F.col("shelf") != _GENERAL_SHELF, F.expr("owned / sold")).alias("weight")
+    )
     general_weight = _GENERAL_WEIGHT / purchases.agg(F.greatest(F.count("*"), F.lit(1))).scalar()
     return (
-        lookup(
-            looked_at.select("customer_key", "slot", "category_weight"),
-            slots.select("slot", "product_key", "buyers"),
-            "slot",
-            "inner",
-        )
+        lookup(looked_at, slots.select("slot", "product_key", "buyers"), "slot", "inner")
         .groupBy(*_PAIR)
-        .agg(F.max("buyers").alias("buyers"), F.max("category_weight").alias("category_weight"))
+        .agg(F.max("buyers").alias("buyers"), F.zeroifnull(F.max("weight")).alias("category_weight"))
         .join(purchases, _PAIR, "left_anti")
         .select(*_PAIR, "buyers", (F.col("buyers") * (F.col("category_weight") + general_weight)).alias("score"))
     )

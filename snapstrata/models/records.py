@@ -9,7 +9,8 @@ from typing import TypeVar
 from pyspark.ml import Model
 
 from snapstrata.contract import Contract
-from snapstrata.plans.lake import AUDIT, Lake
+from snapstrata.names import AUDIT
+from snapstrata.plans.lake import Lake
 from snapstrata.sources.literal import literal_rows
 from snapstrata.sources.table import Table
 

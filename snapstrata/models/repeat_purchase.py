@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapstrata.models.records import report_quality, store_model
-from snapstrata.plans.lake import GOLD, Lake
+from snapstrata.names import GOLD
+from snapstrata.plans.lake import Lake
 from snapstrata.retail import ORDER
 from snapstrata.session import materialize
 from snapstrata.sources.literal import literal_rows
@@ -40,17 +42,15 @@ def repeat_purchase_model(
     """
     lake = Lake.open(spark, lake_dir)
     orders = read_latest(spark, data_dir, ORDER).select("customer_key", "order_date").dropna()
-    histories = materialize(
-        customer_histories(orders, cutoff, months).sortWithinPartitions("periods_back", "customer_key"), "histories"
-    )
+    histories = materialize(customer_histories(orders, cutoff, months), "histories")
     model, path = store_model(lake, "repeat_purchase", _fit(histories.where("periods_back > 0")))
 
     scored = model.transform(_with_features(histories.where("periods_back = 0")))
-    table = lake.table(GOLD, "repeat_purchase")
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    table.overwrite(scored.select("customer_key", "prior_orders", "recency_days", "ordered_again", probability))
-    report_quality(lake, "repeat_purchase", {"area_under_roc": _area_under_roc(table.read())}, path)
-    return table.read()
+    scored = scored.select("customer_key", "prior_orders", "recency_days", "ordered_again", probability)
+    predictions = lake.store(GOLD, "repeat_purchase", scored)
+    report_quality(lake, "repeat_purchase", {"area_under_roc": _area_under_roc(predictions)}, path)
+    return predictions
 
 
 def customer_histories(orders: DataFrame, cutoff: date, months: int) -> DataFrame:
@@ -70,19 +70,18 @@ def customer_histories(orders: DataFrame, cutoff: date, months: int) -> DataFram
             F.bool_or(~is_past & (F.col("order_date") < F.col("answered_on"))).alias("ordered_again"),
         )
         .where("prior_orders > 0")
+        .sortWithinPartitions("periods_back", "customer_key")
     )
 
 
 def _fit(histories: DataFrame) -> LogisticRegressionModel:
     """Fit with one neutral customer of each outcome as a prior, so that there is a model even without any past."""
     schema = "prior_orders bigint, recency_days int, tenure_days int, recent_orders double, ordered_again boolean"
-    prior = literal_rows(
-        histories.sparkSession, [(1, _RECENT_DAYS, _RECENT_DAYS, 0.4, outcome) for outcome in (False, True)], schema
-    )
-    examples = _with_features(histories.select(*prior.columns).union(prior)).selectExpr(
-        "features", "double(ordered_again) AS label"
-    )
-    return LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
+    neutral = [(1, _RECENT_DAYS, _RECENT_DAYS, math.exp(-1), outcome) for outcome in (False, True)]
+    prior = literal_rows(histories.sparkSession, neutral, schema)
+    examples = _with_features(histories.select(*prior.columns).union(prior))
+    regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
+    return regression.fit(examples.selectExpr("features", "double(ordered_again) AS label"))
 
 
 def _with_features(histories: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapstrata.jobs.sales import order_sales
-from snapstrata.plans.lake import GOLD, Lake
+from snapstrata.names import GOLD
+from snapstrata.plans.lake import Lake
 from snapstrata.retail import ORDER, ORDERROW
 from snapstrata.session import materialize
 from snapstrata.sources.literal import literal_rows
@@ -26,9 +27,8 @@ def customer_segments(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """
     buyers = read_buyers(spark, data_dir)
     logs = [F.log1p(name) for name in FEATURES]
-    count, means, deviations = buyers.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    ).first()
+    moments = buyers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
+    count, means, deviations = moments.first()
     if not count:
         return buyers.withColumn("segment", F.lit(0))
     scaled = [

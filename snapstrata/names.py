@@ -1,10 +1,15 @@
-"""Names of the technical columns, and the values they may hold."""
+"""Names of the layers and of the technical columns, and the values that those may hold."""
 
 from datetime import datetime
 
+# The layers in the order that data moves through them, and the two areas beside them.
+LANDING, BRONZE, SILVER, GOLD, SERVING = LAYERS = ("landing", "bronze", "silver", "gold", "serving")
+QUARANTINE, AUDIT = "quarantine", "audit"
+
 # Stamped on every delivered row by the loader.
 ROW_ID = "row_id"
 LOAD_TS = "load_ts"
+STAMPS = {ROW_ID: "bigint", LOAD_TS: "timestamp_ntz"}
 
 # Bronze log.
 INGESTED_AT = "_ingested_at"
@@ -23,6 +28,7 @@ SCD2_HASH = "_scd_hash"
 VALID_FROM = "_valid_from"
 VALID_TO = "_valid_to"
 IS_CURRENT = "_is_current"
+VALIDITY_COLUMNS = {VALID_FROM: "timestamp_ntz", VALID_TO: "timestamp_ntz", IS_CURRENT: "boolean"}
 END_REASON = "_end_reason"
 OPEN_END = datetime(9999, 12, 31, 23, 59, 59)
 

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapstrata.functions.columns import instant, instants, quoted
+from snapstrata.functions.columns import instant, quoted, shifted_instant
 from snapstrata.names import CHANGE_TYPE, DELETE, INSERT, LOAD_TS, UPDATE
 from snapstrata.operators.dedup import first_row
 
@@ -61,8 +61,7 @@ def change_feed(
         deletes: Whether a key that a load lacks is deleted by it. A delete carries the key's last
             values, and a key that returns is inserted again.
     """
-    next_load = F.get(instants(loads), F.array_position(instants(loads), F.col(LOAD_TS)).cast("int"))
-    timeline = rows.withColumn("_next_load", next_load).unionByName(
+    timeline = rows.withColumn("_next_load", shifted_instant(LOAD_TS, loads, 1)).unionByName(
         before.withColumn("_next_load", instant(loads[0])), allowMissingColumns=True
     )
     in_time = Window.partitionBy(*key).orderBy(F.asc_nulls_first(LOAD_TS))

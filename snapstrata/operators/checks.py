@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapstrata.errors import CheckFailedError
-from snapstrata.functions.columns import any_null
+from snapstrata.functions.columns import any_null, sums
 from snapstrata.functions.hashing import fingerprint
 from snapstrata.operators.validity import NEXT_START, Validity, with_next_start
 
@@ -22,9 +22,10 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def orphan_keys(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
-    """The non-null values of ``column`` that no parent has, with the number of ``referring_rows``."""
+    """Each non-null value of ``column`` that no parent has, as ``missing_key`` with its ``referring_rows``."""
     referred = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("referring_rows"))
-    return referred.join(parents.select(column).distinct(), column, "left_anti")
+    orphans = referred.join(parents.select(column).distinct(), column, "left_anti")
+    return orphans.withColumnRenamed(column, "missing_key")
 
 
 def disagreements(rows: DataFrame, source: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
@@ -32,22 +33,21 @@ def disagreements(rows: DataFrame, source: DataFrame, key: Sequence[str], compar
 
     Both sides have one row per key.
     """
-    differing = F.concat_ws(
-        ",", *(F.when(~F.col(name).eqNullSafe(F.col(f"_source.{name}")), name) for name in compared)
-    )
+    differing = [F.when(~F.col(name).eqNullSafe(F.col(f"_source.{name}")), name) for name in compared]
     is_missing = F.col("_source").isNull()
     return (
         rows.join(source.select(*key, F.struct(*compared).alias("_source")), list(key), "left")
         .where(~F.struct(*compared).eqNullSafe(F.col("_source")))
         .withColumn("status", F.when(is_missing, "missing_in_source").otherwise("stale"))
-        .withColumn("differing_columns", F.when(~is_missing, differing))
+        .withColumn("differing_columns", F.when(~is_missing, F.concat_ws(",", *differing)))
         .drop("_source")
     )
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> dict[str, int]:
     """``not_null``: rows with a null in the key. ``unique``: null-free keys that several rows hold."""
-    totals = rows.groupBy(*key).agg(F.count("*").alias("_rows")).agg(
+    per_key = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    totals = per_key.agg(
         F.sum(F.when(any_null(key), F.col("_rows"))).alias("not_null"),
         F.count_if(~any_null(key) & (F.col("_rows") > 1)).alias("unique"),
     )
@@ -62,12 +62,13 @@ def history_violations(history: DataFrame, validity: Validity, spread: bool | No
     end after it or repeat a start.
     """
     key, start, end, current = validity
-    per_start = with_next_start(history.select(*key, start, end, current), validity, spread).groupBy(*key, start).agg(
+    linked = with_next_start(history.select(*key, start, end, current), validity, spread)
+    per_start = linked.groupBy(*key, start).agg(
         F.count_if(current).alias("current"),
         F.count_if(F.col(end) < F.col(NEXT_START)).alias("gaps"),
         F.greatest(F.count_if(F.col(end) > F.col(NEXT_START)), F.count("*") - 1).alias("overlaps"),
     )
-    per_key = per_start.groupBy(*key).agg(*(F.sum(name).alias(name) for name in ("current", "gaps", "overlaps")))
+    per_key = per_start.groupBy(*key).agg(*sums("current", "gaps", "overlaps"))
     totals = per_key.agg(
         F.count_if(F.col("current") > 1).alias("unique_current"),
         F.count_if(F.col("current") == 0).alias("has_current"),
@@ -81,9 +82,8 @@ def copy_violations(original: DataFrame, copy: DataFrame) -> dict[str, int]:
     """Compare row counts and an order-free checksum of the original's columns, without a shuffle of the rows."""
     checksum = fingerprint(original.columns).cast("decimal(20,0)").alias("checksum")
     signed = original.select(checksum, F.lit(1).alias("sign")).union(copy.select(checksum, F.lit(-1)))
-    return _counts(
-        signed.selectExpr("abs(sum(sign)) AS same_row_count", "int(sum(sign * checksum) <> 0) AS same_values")
-    )
+    totals = signed.selectExpr("abs(sum(sign)) AS same_row_count", "int(sum(sign * checksum) <> 0) AS same_values")
+    return _counts(totals)
 
 
 def require_clean(subject: str, violations: Mapping[str, int]) -> None:

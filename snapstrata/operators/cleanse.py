@@ -49,9 +49,8 @@ def cleanse(source: DataFrame, entity: Entity) -> DataFrame:
             problems.append(f"{column} is {types[name]}, declared {declared}")
     if problems:
         raise DeclarationError(f"the source does not fit entity {entity.name}: " + "; ".join(problems))
-    return source.selectExpr(
-        *selected, *(f"{quoted(name)} AS {quoted(snake_case(name))}" for name in unmatched.values())
-    )
+    undeclared = [f"{quoted(name)} AS {quoted(snake_case(name))}" for name in unmatched.values()]
+    return source.selectExpr(*selected, *undeclared)
 
 
 def mask_personal(rows: DataFrame, personal: Sequence[str], environment: str, salt: str = "") -> DataFrame:

@@ -28,11 +28,16 @@ def latest_rows(snapshots: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_row(snapshots.where(~any_null(key)), key, F.desc(LOAD_TS), ROW_ID)
 
 
+def lateness() -> Column:
+    """A value that is greatest for the row that ``latest_rows`` picks."""
+    return F.struct(LOAD_TS, F.bitwise_not(ROW_ID).alias("earliness_in_load"))
+
+
 def superseding_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The latest ``incoming`` row of each key, unless the key's one ``stored`` row is at least as late."""
-    stored_order = stored.select(*key, F.col(LOAD_TS).alias("_stored_load"), F.col(ROW_ID).alias("_stored_row"))
-    is_later = f"_stored_load IS NULL OR {LOAD_TS} > _stored_load OR ({LOAD_TS} = _stored_load AND {ROW_ID} < _stored_row)"
-    return latest_rows(incoming, key).join(stored_order, list(key), "left").where(is_later).select(*incoming.columns)
+    rivals = stored.select(*key, lateness().alias("_rival"))
+    wins = F.isnull("_rival") | (lateness() > F.col("_rival"))
+    return latest_rows(incoming, key).join(rivals, list(key), "left").where(wins).select(*incoming.columns)
 
 
 def counting_rows(snapshots: DataFrame, key: Sequence[str], precedence: Sequence[str] = (ROW_ID,)) -> DataFrame:

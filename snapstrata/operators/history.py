@@ -101,7 +101,7 @@ def refit_versions(stored: DataFrame, sightings: DataFrame, key: Sequence[str],
     ``sightings`` are those keys' counting rows in the late load and all after it. The later ones
     are needed because the history alone does not say when an interrupted value was seen again.
     """
-    starts = stored.select(*key, *tracked, F.col(VALID_FROM).alias(LOAD_TS))
+    starts = stored.withColumnRenamed(VALID_FROM, LOAD_TS).drop(VALID_TO, IS_CURRENT)
     timeline = starts.unionByName(sightings.select(*starts.columns))
     return with_validity(drop_unchanged(timeline, key, tracked), key, LOAD_TS).drop(LOAD_TS)
 
@@ -117,9 +117,8 @@ def join_as_of(facts: DataFrame, history: DataFrame, key: Sequence[str], moment:
     The history must have no gaps. Facts that predate it get the key's first version, and facts
     with an unknown key get nulls. Of the validity columns only ``_valid_from`` is kept.
     """
-    versions = history.withColumn(
-        "_is_first", F.lag(VALID_FROM).over(Window.partitionBy(*key).orderBy(VALID_FROM)).isNull()
-    )
+    in_time = Window.partitionBy(*key).orderBy(VALID_FROM)
+    versions = history.withColumn("_is_first", F.lag(VALID_FROM).over(in_time).isNull())
     applies = _is_valid_at(moment) | (F.col("_is_first") & (moment < F.col(VALID_FROM))) | F.col(VALID_FROM).isNull()
     return lookup(facts, versions, key).where(applies).drop("_is_first", VALID_TO, IS_CURRENT)
 

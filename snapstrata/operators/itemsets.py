@@ -41,9 +41,7 @@ def frequent_itemsets(contents: DataFrame, min_count: int, max_size: int) -> Dat
     for size in range(2, max_size + 1):
         columns = [f"item_{position}" for position in range(1, size + 1)]
         proposals = _extend(materialize(proposals, "occurrences"), columns)
-        counted = proposals.groupBy(*columns).agg(
-            (F.count("*") + F.bit_count(F.max("in_largest"))).alias("basket_count")
-        )
+        counted = proposals.groupBy(*columns).agg(F.expr("count(*) + bit_count(max(in_largest)) AS basket_count"))
         frequent = materialize(counted.where(F.col("basket_count") >= min_count), "itemsets")
         found.append(frequent.select(F.array(*columns).alias("items"), "basket_count"))
         proposals = proposals.join(frequent, columns, "left_semi")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapstrata.functions.columns import is_finite
@@ -18,19 +18,7 @@ def profile_columns(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFra
     Null, NaN and infinite values are missing. Integers are told apart with all their 64 bits.
     """
     types = dict(rows.dtypes)
-    cells = []
-    for position, name in enumerate(columns):
-        whole, fraction = (F.lit(None), F.when(is_finite(name), F.col(name))) if types[name] in (
-            "float",
-            "double",
-        ) else (F.col(name), F.lit(None))
-        cells.append(
-            F.struct(
-                F.lit(position).alias("position"),
-                whole.cast("bigint").alias("whole"),
-                fraction.cast("double").alias("fraction"),
-            )
-        )
+    cells = [_cell(position, name, types[name]) for position, name in enumerate(columns)]
     value = F.coalesce("fraction", F.col("whole").cast("double"))
     return (
         rows.select(by, F.inline(F.array(*cells)))
@@ -48,6 +36,14 @@ def profile_columns(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFra
     )
 
 
+def _cell(position: int, name: str, data_type: str) -> Column:
+    """A value in a shape that all numeric columns share: either ``whole`` or ``fraction`` holds it."""
+    whole, fraction = F.col(name), F.lit(None)
+    if data_type in ("float", "double"):
+        whole, fraction = F.lit(None), F.when(is_finite(name), F.col(name))
+    return F.struct(F.lit(position), whole, fraction).cast("struct<position: int, whole: bigint, fraction: double>")
+
+
 def lower_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Per key, the ``size`` n and the exact ``median``: the positive ``value`` at position ceil(n / 2).
 

@@ -24,9 +24,8 @@ def bloom_filter(rows: DataFrame, fingerprint: Column, word_count: int) -> DataF
 
     All bits of a record lie in one word, so building is one aggregation and probing is one join.
     """
-    return rows.groupBy(F.pmod(fingerprint, word_count).alias("word")).agg(
-        F.bit_or(_bit_pattern(fingerprint)).alias("bits")
-    )
+    word = F.pmod(fingerprint, word_count).alias("word")
+    return rows.groupBy(word).agg(F.bit_or(_bit_pattern(fingerprint)).alias("bits"))
 
 
 def probe_bloom_filter(rows: DataFrame, words: DataFrame, fingerprint: Column, word_count: int, name: str) -> DataFrame:

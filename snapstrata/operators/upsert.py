@@ -64,12 +64,9 @@ def partition_movements(log: DataFrame, key: Sequence[str], partition: str) -> D
     arrival = F.when(F.col("is_first"), "inserted").when(F.expr("old <=> new"), "updated").otherwise("moved_in")
     departure = F.when(arrival == "moved_in", "moved_out")
     movements = steps.select(LOAD_TS, F.stack(F.lit(2), "new", arrival, "old", departure).alias(partition, "movement"))
-    counts = movements.dropna(subset="movement").groupBy(LOAD_TS, partition).agg(
-        *(
-            F.count_if(F.col("movement") == name).alias(name)
-            for name in ("inserted", "updated", "moved_in", "moved_out")
-        )
-    )
+    kinds = ("inserted", "updated", "moved_in", "moved_out")
+    tallies = [F.count_if(F.col("movement") == kind).alias(kind) for kind in kinds]
+    counts = movements.dropna(subset="movement").groupBy(LOAD_TS, partition).agg(*tallies)
     growth = F.expr("inserted + moved_in - moved_out")
     return counts.withColumn("rows_after", F.sum(growth).over(Window.partitionBy(partition).orderBy(LOAD_TS)))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapstrata.functions.columns import instant, quoted
@@ -41,9 +41,8 @@ def with_next_start(history: DataFrame, validity: Validity, spread: bool | None
         return history.withColumn(NEXT_START, F.expr(f"min({quoted(start)}) OVER ({later_rows})"))
     starts = number_rows(history.select(*key, start).distinct(), [*key, start], "_number")
     following = starts.select(*key, F.col(start).alias(NEXT_START), (F.col("_number") - 1).alias("_number"))
-    return lookup(history, starts.join(following, [*key, "_number"]).drop("_number"), [*key, start]).select(
-        *history.columns, NEXT_START
-    )
+    links = starts.join(following, [*key, "_number"]).drop("_number")
+    return lookup(history, links, [*key, start]).select(*history.columns, NEXT_START)
 
 
 def expire_superseded(history: DataFrame, validity: Validity, spread: bool | None = None) -> DataFrame:
@@ -112,13 +111,15 @@ def overlapping_pairs(history: DataFrame, validity: Validity, spread: bool | Non
     """
     key, start, end, _ = validity
     ranges = _numbered_ranges(history, validity, spread)
-    wanted = explode_range(ranges, F.col("_first_inside"), F.col("_last_inside"), "_number")
-    offered = explode_range(ranges, F.col("_own_last") - F.col("_copies") + 1, F.col("_own_last"), "_number")
-    pairs = wanted.select(*key, "_number", "_copies", F.col(start).alias("a_valid_from"), F.col(end).alias("a_valid_to")).join(
-        offered.select(*key, "_number", F.col(start).alias("b_valid_from"), F.col(end).alias("b_valid_to")),
-        [*key, "_number"],
-    )
-    return explode_range(pairs, F.lit(1), F.col("_copies"), "_copy").drop("_number", "_copies", "_copy")
+
+    def side(name: str, rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        numbered = explode_range(rows, first, last, "_number").select(*key, "_number", start, end)
+        return numbered.withColumnsRenamed({start: f"{name}_valid_from", end: f"{name}_valid_to"})
+
+    overlapped = explode_range(ranges.where("_last_inside >= _first_inside"), F.lit(1), F.col("_copies"), "_copy")
+    outer = side("a", overlapped, F.col("_first_inside"), F.col("_last_inside"))
+    inner = side("b", ranges, F.expr("_own_last - _copies + 1"), F.col("_own_last"))
+    return outer.join(inner, [*key, "_number"]).drop("_number")
 
 
 def _numbered_ranges(history: DataFrame, validity: Validity, spread: bool | None) -> DataFrame:
@@ -144,9 +145,7 @@ def _numbered_ranges(history: DataFrame, validity: Validity, spread: bool | None
     else:
         so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         sweep = sweep.withColumn("_started", F.sum(starting).over(so_far))
-    started = {
-        phase: F.max(F.when(F.col("_phase") == phase, F.col("_started"))) for phase in (at_end, at_start, after_start)
-    }
+    started = [F.max(F.when(F.col("_phase") == phase, F.col("_started"))) for phase in range(3)]
     return sweep.groupBy(*key, start, end, "_copies").agg(
         started[at_start].alias("_own_last"),
         (started[after_start] + 1).alias("_first_inside"),

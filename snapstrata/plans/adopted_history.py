@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
 from snapstrata.functions.columns import instant
-from snapstrata.names import LOAD_TS, OPEN_END
+from snapstrata.names import LOAD_TS, OPEN_END, SILVER
 from snapstrata.operators.changes import drop_known, first_sightings
 from snapstrata.operators.checks import history_violations, require_clean
 from snapstrata.operators.dedup import counting_rows
 from snapstrata.operators.ordered import has_hot_key
 from snapstrata.operators.validity import Validity, expire_superseded, repair
-from snapstrata.plans.lake import SILVER, Lake, applied_loads, loads_note
+from snapstrata.plans.lake import Lake
+from snapstrata.plans.progress import applied_loads, loads_note
 from snapstrata.plans.quarantine import Quarantine
 from snapstrata.session import run_all
 from snapstrata.sources.snapshots import Delivery
@@ -45,7 +46,7 @@ class AdoptedHistory:
         entity, validity = self.entity, self.validity
         with self.lake.exclusive(entity.name):
             pending, stored = delivery.after(applied_loads(self.table)), self.read()
-            if not pending.loads and "loads" in self.table.current().notes:
+            if not pending.loads and self.table.note("loads") is not None:
                 return
             sightings = first_sightings(counting_rows(pending.rows, entity.key, entity.precedence), entity.state)
             opened = drop_known(sightings, stored.select(*entity.state).distinct(), entity.state).withColumns(

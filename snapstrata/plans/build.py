@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
+from snapstrata.names import BRONZE, GOLD, LAYERS, SILVER
 from snapstrata.operators.stacking import union_labelled
 from snapstrata.plans import layers
 from snapstrata.plans.check_report import CheckReport, Checks, run_checks
 from snapstrata.plans.flow import EntityFlow
-from snapstrata.plans.lake import BRONZE, GOLD, LAYERS, SILVER, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.load_log import LoadLog
 from snapstrata.session import run_concurrently
 from snapstrata.sources.literal import literal_rows
@@ -62,15 +63,13 @@ def apply_load(lake: Lake, entities: Sequence[Entity], source: Source, load: dat
 
 def layer_row_counts(lake: Lake, entities: Sequence[Entity]) -> DataFrame:
     """The ``row_count`` of every layer of every entity, zeros included."""
-    flows = {entity.name: EntityFlow(lake, entity) for entity in entities}
-    ones = {
-        name: union_labelled("layer", {layer: flow.read(layer).selectExpr("1L AS row_count") for layer in LAYERS})
-        for name, flow in flows.items()
-    }
-    zeros = [(name, layer, 0) for name in flows for layer in LAYERS]
-    rows = union_labelled("entity", ones).union(
-        literal_rows(lake.spark, zeros, "entity string, layer string, row_count bigint")
-    )
+    ones = {}
+    for entity in entities:
+        flow = EntityFlow(lake, entity)
+        ones[entity.name] = union_labelled("layer", {layer: flow.read(layer).selectExpr("1L") for layer in LAYERS})
+    schema = "entity string, layer string, row_count bigint"
+    zeros = literal_rows(lake.spark, [(name, layer, 0) for name in ones for layer in LAYERS], schema)
+    rows = zeros.union(union_labelled("entity", ones))
     return rows.groupBy("entity", "layer").agg(F.sum("row_count").alias("row_count"))
 
 

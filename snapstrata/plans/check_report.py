@@ -8,7 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from snapstrata.plans.lake import AUDIT, Lake
+from snapstrata.names import AUDIT
+from snapstrata.plans.lake import Lake
 from snapstrata.session import run_concurrently
 from snapstrata.sources.literal import literal_rows
 

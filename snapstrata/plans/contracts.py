@@ -7,12 +7,21 @@ from snapstrata.contract import Contract
 from snapstrata.entity import Detect, Entity, Kind
 
 _TIME = "timestamp_ntz"
+_SILVER_COLUMNS = {
+    Kind.MASTER: {names.SCD2_HASH: "string", **names.VALIDITY_COLUMNS},
+    Kind.FACT: {
+        names.SCD1_HASH: "string",
+        names.LOADED_AT: _TIME,
+        names.UPDATED_AT: _TIME,
+        names.CHANGE_COUNT: "bigint",
+    },
+    Kind.LOOKUP: {},
+}
 
 
 def landing_contract(entity: Entity) -> Contract:
     """Typed but unchecked rows, with whatever else the source delivers."""
-    stamps = {names.ROW_ID: "bigint"} if names.ROW_ID in entity.precedence else {}
-    stamps[names.LOAD_TS] = _TIME
+    stamps = names.STAMPS if names.ROW_ID in entity.precedence else {names.LOAD_TS: _TIME}
     return Contract({**stamps, **entity.columns}, tuple(stamps), extensible=True)
 
 
@@ -31,27 +40,18 @@ def bronze_contract(entity: Entity) -> Contract:
 
 def silver_contract(entity: Entity) -> Contract:
     """Versions for master data, one row with first and last times for facts, else the newest row."""
-    technical = {names.INGESTED_AT: _TIME}
-    if entity.kind is Kind.MASTER:
-        technical |= {
-            names.SCD2_HASH: "string",
-            names.VALID_FROM: _TIME,
-            names.VALID_TO: _TIME,
-            names.IS_CURRENT: "boolean",
-        }
-    if entity.kind is Kind.FACT:
-        technical |= {
-            names.SCD1_HASH: "string",
-            names.LOADED_AT: _TIME,
-            names.UPDATED_AT: _TIME,
-            names.CHANGE_COUNT: "bigint",
-        }
+    technical = {names.INGESTED_AT: _TIME, **_SILVER_COLUMNS[entity.kind]}
     required = (*entity.key, *technical)
     if entity.kind is Kind.MASTER and entity.detect is Detect.CHANGES_AND_DELETES:
         technical[names.END_REASON] = "string"
     return Contract({**entity.types(entity.published), **technical, **_partition(entity)}, required)
 
 
+def versions_contract(entity: Entity) -> Contract:
+    """A bare history that is not kept from a bronze log: the source columns and their validity."""
+    return Contract({**entity.columns, **names.VALIDITY_COLUMNS}, (*entity.key, *names.VALIDITY_COLUMNS))
+
+
 def gold_contract(entity: Entity) -> Contract:
     """The current rows under their business key, without technical columns. Serving shows the same."""
     return Contract({**entity.types(entity.published), **_partition(entity)}, entity.key)

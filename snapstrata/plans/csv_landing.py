@@ -12,10 +12,11 @@ from snapstrata.contract import Contract
 from snapstrata.entity import Entity
 from snapstrata.errors import DeclarationError
 from snapstrata.functions.columns import normalized_name, snake_case
-from snapstrata.names import LOAD_TS, REASON, ROW_ID
-from snapstrata.plans.lake import AUDIT, BRONZE, QUARANTINE, Lake, applied_loads, loads_note
+from snapstrata.names import AUDIT, BRONZE, LOAD_TS, QUARANTINE, REASON, ROW_ID
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.landing import Landing
-from snapstrata.plans.merge import right_sized
+from snapstrata.plans.progress import applied_loads, loads_note
+from snapstrata.plans.quarantine import set_aside
 from snapstrata.session import run_all
 from snapstrata.sources import csv_lines
 from snapstrata.sources.csv_lines import ACCEPTED, EMPTY, FILE, LINE_COLUMNS, VERDICT
@@ -75,19 +76,12 @@ class CsvLanding:
             return rejected
 
     def _reject(self, parsed: Delivery) -> int:
-        pending = parsed.after(applied_loads(self.quarantine))
-        lines = pending.rows.where(csv_lines.is_rejected()).select(*LINE_COLUMNS, F.col(VERDICT).alias(REASON))
-        version = self.quarantine.append(
-            right_sized(lines, self.quarantine), loads=loads_note(self.quarantine, pending.loads)
-        )
-        if version.written_rows:
-            logger.warning(
-                "%s: %d rejected records went to %s", self.entity.name, version.written_rows, self.quarantine.path
-            )
-        return version.written_rows
+        pending = parsed.without(applied_loads(self.quarantine))
+        rejected = csv_lines.rejected_lines(pending.rows)
+        return set_aside(self.quarantine, rejected, loads=loads_note(self.quarantine, pending.loads))
 
     def _log_files(self, parsed: Delivery) -> None:
-        pending = parsed.after(applied_loads(self.file_log))
+        pending = parsed.without(applied_loads(self.file_log))
         counts = pending.rows.groupBy(*FILE).agg(
             F.count_if(F.col(VERDICT) == ACCEPTED).alias("landed_rows"),
             F.count_if(csv_lines.is_rejected()).alias("rejected_rows"),
@@ -97,14 +91,13 @@ class CsvLanding:
 
     def _with_new_columns(self, lines: DataFrame) -> Entity:
         """The entity with a text column for each undeclared header name, named as bronze already has it."""
-        stored = self.lake.table(BRONZE, self.entity.name).current().columns
-        stored_names = {normalized_name(name): name for name in stored}
         entity = self.entity
-        for spelling, header in {
-            normalized_name(name): name for name in csv_lines.undeclared_names(lines, entity)
-        }.items():
-            name = stored_names.get(spelling, snake_case(header))
-            name = f"source_{name}" if name in (*LINE_COLUMNS, REASON) else name
+        stored = {normalized_name(name): name for name in self.lake.table(BRONZE, entity.name).current().columns}
+        delivered = {normalized_name(name): name for name in csv_lines.undeclared_names(lines, entity)}
+        for spelling, header in delivered.items():
+            name = stored.get(spelling, snake_case(header))
+            if name in REJECTED_LINES.columns:
+                name = f"source_{name}"
             try:
                 entity = entity.with_untracked(name, "string", header)
             except DeclarationError as error:

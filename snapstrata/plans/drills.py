@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapstrata.errors import CheckFailedError
-from snapstrata.names import UPDATED_AT
+from snapstrata.names import BRONZE, SILVER, UPDATED_AT
 from snapstrata.operators.changes import drop_known
 from snapstrata.operators.stacking import union_all
 from snapstrata.plans.flow import EntityFlow
-from snapstrata.plans.lake import BRONZE, SILVER
 from snapstrata.sources.snapshots import Delivery
 
 

@@ -12,25 +12,15 @@ from pyspark.sql import functions as F
 from snapstrata.entity import Entity, Kind
 from snapstrata.errors import AppendOnlyError
 from snapstrata.functions.columns import instant
-from snapstrata.names import INGESTED_AT
+from snapstrata.names import BRONZE, GOLD, INGESTED_AT, LANDING, LAYERS, QUARANTINE, SERVING, SILVER
 from snapstrata.operators.checks import copy_violations, require_clean
 from snapstrata.operators.cleanse import cleanse
 from snapstrata.plans import layers
 from snapstrata.plans.contracts import bronze_contract, gold_contract, silver_contract
-from snapstrata.plans.lake import (
-    BRONZE,
-    GOLD,
-    LANDING,
-    LAYERS,
-    QUARANTINE,
-    SERVING,
-    SILVER,
-    Lake,
-    applied_loads,
-    loads_note,
-)
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.landing import Landing
 from snapstrata.plans.merge import draft_merge, right_sized
+from snapstrata.plans.progress import applied_loads, loads_note, loads_of
 from snapstrata.plans.quarantine import Quarantine
 from snapstrata.session import run_all
 from snapstrata.sources.snapshots import Delivery
@@ -112,7 +102,7 @@ class EntityFlow:
             self.read(SERVING)
 
     def repartition_bronze(self) -> None:
-        """Rewrite the log into right-sized files in the declared partitions; readers switch once the copy is verified."""
+        """Copy the log into right-sized files in the declared partitions, verify the copy, and switch to it."""
         with self.lake.exclusive(self.entity.name):
             log = layers.with_partition(self.entity, self.bronze.read())
             draft = self.bronze.draft_copy(right_sized(log, self.bronze))
@@ -120,16 +110,20 @@ class EntityFlow:
             self.bronze.publish(draft)
 
     def draft_silver(self, anew: bool = False) -> Version | None:
-        """Write, but do not publish, silver with all logged rows applied; None if it has them all."""
+        """Write, but do not publish, silver with all logged rows applied; None if it has them all.
+
+        Only the bronze files that were added since the last merge are read. Silver is built from the
+        whole log when it is new or when the declaration has changed its columns or partitions.
+        """
         apply_log = partial(layers.silver_rows, self.entity)
-        stored = self.silver.current()
-        if anew or not self._has_declared_layout(self.silver):
+        if anew or not self.silver.has_declared_layout:
             return self.silver.draft_overwrite(apply_log(self.silver.read(Version()), self.bronze.read()))
-        unread = self.bronze.added_since(stored.notes["source_version"])
-        pending = sorted(set(applied_loads(self.bronze)).difference(applied_loads(self.silver)))
-        if not unread.folders or not pending:
+        log, merged_log = self.bronze.current(), self.bronze.version(self.silver.note("source_version"))
+        new_paths = set(log.paths).difference(merged_log.paths)
+        new_loads = set(loads_of(log)).difference(loads_of(merged_log))
+        if not new_paths or not new_loads:
             return None
-        logged = self.bronze.read(unread).where(F.col(INGESTED_AT) >= instant(pending[0]))
+        logged = self.bronze.read(log.part(new_paths)).where(F.col(INGESTED_AT) >= instant(min(new_loads)))
         return draft_merge(self.silver, logged, self.entity.key, apply_log)
 
     def _reject(self, source: Delivery | None) -> None:
@@ -148,16 +142,12 @@ class EntityFlow:
             self.read(SILVER)
         elif draft := self.draft_silver(anew):
             require_clean(self.silver.path, layers.violations(self.entity, SILVER, self.silver.read(draft)))
-            loads = loads_note(self.silver, applied_loads(self.bronze))
-            self.silver.publish(draft, source_version=self.bronze.current().number, loads=loads)
+            self.silver.publish(draft, source_version=self.bronze.current().number)
 
     def _rebuild_gold(self, anew: bool = False) -> None:
         is_lookup = self.entity.kind is Kind.LOOKUP
         source_version = (self.bronze if is_lookup else self.silver).current().number
-        is_current = self._has_declared_layout(self.gold) and self.gold.current().notes[
-            "source_version"
-        ] == source_version
-        if is_current and not anew:
+        if not anew and self.gold.has_declared_layout and self.gold.note("source_version") == source_version:
             return
         draft = self.gold.draft_overwrite(layers.gold_rows(self.entity, self.read(SILVER)))
         if is_lookup:
@@ -168,11 +158,6 @@ class EntityFlow:
         applied = applied_loads(table)
         return (source or self.landing.since(applied)).after(applied)
 
-    @staticmethod
-    def _has_declared_layout(table: Table) -> bool:
-        stored = table.current()
-        return stored.columns == table.contract.columns and stored.partition_by == table.partition_by
-
     def _tables(self) -> dict[str, Table]:
         return {
             LANDING: self.landing.table,

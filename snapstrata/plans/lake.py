@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapstrata.contract import ANY_COLUMNS, Contract
 from snapstrata.functions.columns import quoted
+from snapstrata.names import GOLD, SERVING
 from snapstrata.session import scratch_folder
 from snapstrata.sources.files import Folder
 from snapstrata.sources.table import Table
 
-LANDING, BRONZE, SILVER, GOLD, SERVING = LAYERS = ("landing", "bronze", "silver", "gold", "serving")
-QUARANTINE, AUDIT = "quarantine", "audit"
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -51,6 +48,11 @@ class Lake:
         """The table ``name`` of a layer; ``options`` are those of ``Table``."""
         return Table(self.spark, self.path(layer, name), contract, **options)
 
+    def store(self, layer: str, name: str, rows: DataFrame, **options: Any) -> DataFrame:
+        """Replace the rows of a table, and return them as read from there."""
+        table = self.table(layer, name, **options)
+        return table.read(table.overwrite(rows))
+
     def view_name(self, layer: str, name: str) -> str:
         """The name under which SQL readers find a view, such as ``serving_order``."""
         return f"{self.view_prefix}{layer}_{name}"
@@ -76,13 +78,3 @@ class Lake:
     def exclusive(self, name: str) -> AbstractContextManager[None]:
         """Keep other runs, in any process, from entering the section of the same name."""
         return Folder(self.spark, self.path("locks", name)).claimed(self.lease)
-
-
-def applied_loads(table: Table) -> list[datetime]:
-    """The loads that a table has finished, oldest first."""
-    return [datetime.fromisoformat(load) for load in table.current().notes.get("loads", ())]
-
-
-def loads_note(table: Table, loads: Iterable[datetime]) -> list[str]:
-    """The ``loads`` note to publish with a write that finishes ``loads``."""
-    return [load.isoformat() for load in sorted({*applied_loads(table), *loads})]

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
 from snapstrata.functions.columns import instants
-from snapstrata.names import LOAD_TS
+from snapstrata.names import LANDING, LOAD_TS
 from snapstrata.plans.contracts import landing_contract
-from snapstrata.plans.lake import LANDING, Lake, applied_loads, loads_note
+from snapstrata.plans.lake import Lake
+from snapstrata.plans.progress import applied_loads, loads_note
 from snapstrata.sources.snapshots import Delivery
 from snapstrata.sources.table import Version
 
@@ -52,9 +53,10 @@ class Landing:
 
     def publish(self, draft: Version, loads: Sequence[datetime], hidden: Collection[str] = ()) -> None:
         """Show the snapshots of a draft in turn, without the ``hidden`` columns."""
-        columns = {name: kind for name, kind in draft.columns.items() if name not in (_TURN, *hidden)}
+        columns = {name: data_type for name, data_type in draft.columns.items() if name not in (_TURN, *hidden)}
+        turns = draft.partitions()
         for offset, load in enumerate(loads):
-            snapshot = Version(draft.number + offset, columns, folders=draft.folders_of([offset + 1]))
+            snapshot = Version(draft.number + offset, columns, paths=turns.get(offset + 1, []))
             self.table.publish(snapshot, loads=loads_note(self.table, [load]))
 
     def since(self, applied: Collection[datetime]) -> Delivery:
@@ -62,6 +64,6 @@ class Landing:
         finished = set(applied)
         pending = {number: load for number, load in enumerate(self.loads, 1) if load not in finished}
         snapshots = [self.table.version(number) for number in pending]
-        columns = {name: kind for snapshot in snapshots for name, kind in snapshot.columns.items()}
-        folders = [folder for snapshot in snapshots for folder in snapshot.folders]
-        return Delivery(self.table.read(Version(columns=columns, folders=folders)), list(pending.values()))
+        columns = {name: data_type for snapshot in snapshots for name, data_type in snapshot.columns.items()}
+        paths = [path for snapshot in snapshots for path in snapshot.paths]
+        return Delivery(self.table.read(Version(columns=columns, paths=paths)), list(pending.values()))

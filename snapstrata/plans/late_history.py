@@ -8,15 +8,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from snapstrata.contract import Contract
 from snapstrata.entity import Entity
-from snapstrata.names import IS_CURRENT, LOAD_TS, VALID_FROM, VALID_TO
+from snapstrata.names import LOAD_TS, SILVER
 from snapstrata.operators.checks import history_violations, require_clean
 from snapstrata.operators.dedup import counting_rows
 from snapstrata.operators.history import contradicting_rows, refit_versions
 from snapstrata.operators.validity import Validity
-from snapstrata.plans.lake import SILVER, Lake, applied_loads, loads_note
+from snapstrata.plans.contracts import versions_contract
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.merge import draft_merge
+from snapstrata.plans.progress import applied_loads, loads_note
 from snapstrata.plans.quarantine import Quarantine
 from snapstrata.session import materialize, run_all
 from snapstrata.sources.snapshots import Delivery
@@ -35,25 +36,19 @@ class LateHistory:
         self.lake = lake
         self.entity = entity
         self.archive = archive
-        ranges = {VALID_FROM: "timestamp_ntz", VALID_TO: "timestamp_ntz", IS_CURRENT: "boolean"}
-        self.table = lake.table(
-            SILVER, entity.name, Contract({**entity.types(entity.state), **ranges}, (*entity.key, *ranges))
-        )
+        self.quarantine = Quarantine(lake, entity)
+        self.table = lake.table(SILVER, entity.name, versions_contract(entity))
 
     def apply(self, loads: Collection[datetime]) -> None:
         """Fit the given loads of the archive into the stored history. Keys that they agree with are not touched."""
         with self.lake.exclusive(self.entity.name):
-            arriving = self.archive.only(loads).without(applied_loads(self.table))
-            if not arriving.loads:
+            new = self.archive.only(loads).without(applied_loads(self.table))
+            if not new.loads:
                 return
-            quarantine = Quarantine(self.lake, self.entity)
-            _, draft = run_all(
-                self.lake.spark, partial(quarantine.take_loads, arriving), partial(self._draft, arriving)
-            )
-            require_clean(
-                self.table.path, history_violations(self.table.read(draft), Validity(self.entity.key), spread=False)
-            )
-            self.table.publish(draft, loads=loads_note(self.table, arriving.loads))
+            _, draft = run_all(self.lake.spark, partial(self.quarantine.take_loads, new), partial(self._draft, new))
+            violations = history_violations(self.table.read(draft), Validity(self.entity.key), spread=False)
+            require_clean(self.table.path, violations)
+            self.table.publish(draft, loads=loads_note(self.table, new.loads))
 
     def _draft(self, arriving: Delivery) -> Version:
         key, tracked = list(self.entity.key), self.entity.tracked
@@ -66,4 +61,4 @@ class LateHistory:
         return draft_merge(self.table, materialize(sightings, "sightings"), key, refit)
 
     def _counting(self, rows: DataFrame) -> DataFrame:
-        return counting_rows(rows, self.entity.key, self.entity.precedence).select(*self.entity.state, LOAD_TS)
+        return counting_rows(rows, self.entity.key, self.entity.precedence).select(*self.entity.columns, LOAD_TS)

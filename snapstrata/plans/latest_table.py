@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapstrata.contract import Contract
 from snapstrata.entity import Entity
 from snapstrata.functions.columns import instant
-from snapstrata.names import LOAD_TS, UPDATED_AT
+from snapstrata.names import LOAD_TS, SILVER, UPDATED_AT
 from snapstrata.operators.changes import drop_logged
 from snapstrata.operators.dedup import latest_rows
-from snapstrata.plans.lake import SILVER, Lake, applied_loads, loads_note
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.merge import draft_upsert
+from snapstrata.plans.progress import applied_loads, loads_note, loads_of
 from snapstrata.sources.snapshots import Delivery
 
 
@@ -37,7 +36,5 @@ class LatestTable:
 
     def changed_since(self, number: int) -> DataFrame:
         """The current rows that were added or changed after version ``number``."""
-        loads_then = self.table.version(number).notes.get("loads")
-        if not loads_then:
-            return self.table.read()
-        return self.table.read().where(F.col(UPDATED_AT) > instant(datetime.fromisoformat(loads_then[-1])))
+        rows, loads_then = self.table.read(), loads_of(self.table.version(number))
+        return rows.where(F.col(UPDATED_AT) > instant(loads_then[-1])) if loads_then else rows

@@ -8,7 +8,18 @@ from pyspark.sql import functions as F
 from snapstrata.entity import Detect, Entity, Kind
 from snapstrata.functions.columns import any_null
 from snapstrata.functions.hashing import row_hash
-from snapstrata.names import CHANGE_TYPE, DEDUP_HASH, INGESTED_AT, IS_CURRENT, LOAD_TS, ROW_ID, SCD1_HASH, SCD2_HASH
+from snapstrata.names import (
+    BRONZE,
+    CHANGE_TYPE,
+    DEDUP_HASH,
+    INGESTED_AT,
+    IS_CURRENT,
+    LOAD_TS,
+    ROW_ID,
+    SCD1_HASH,
+    SCD2_HASH,
+    SILVER,
+)
 from snapstrata.operators.changes import change_feed, drop_logged, first_sightings
 from snapstrata.operators.checks import HISTORY_CHECKS, KEY_CHECKS, history_violations, key_violations
 from snapstrata.operators.dedup import first_row
@@ -16,7 +27,6 @@ from snapstrata.operators.history import merge_versions
 from snapstrata.operators.upsert import newest_logged, upsert
 from snapstrata.operators.validity import Validity
 from snapstrata.plans.contracts import gold_contract, silver_contract
-from snapstrata.plans.lake import BRONZE, SILVER
 from snapstrata.sources.snapshots import Delivery
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from snapstrata.contract import Contract
 from snapstrata.entity import Entity
 from snapstrata.functions.columns import any_null
-from snapstrata.names import CHANGE_TYPE, DELETE, INGESTED_AT, INSERT, LOAD_TS, UPDATE
+from snapstrata.names import AUDIT, CHANGE_TYPE, DELETE, INGESTED_AT, INSERT, LOAD_TS, UPDATE
 from snapstrata.plans.flow import EntityFlow
-from snapstrata.plans.lake import AUDIT, applied_loads, loads_note
+from snapstrata.plans.progress import applied_loads, loads_note
 
 _COUNTS = ("landed_rows", "rejected_rows", "duplicate_rows", "new_rows", "changed_rows", "known_rows", "deleted_rows")
 LOAD_LOG = Contract({"entity": "string", LOAD_TS: "timestamp_ntz", **dict.fromkeys(_COUNTS, "bigint")})

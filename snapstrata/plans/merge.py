@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snapstrata.functions.columns import any_null
 from snapstrata.session import materialize
-from snapstrata.sources.table import Table, Version
+from snapstrata.sources.table import Table, Version, relative_path
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+# An unpartitioned table with no more files than this is rewritten without looking for the touched ones.
+FEW_FILES = 32
+# Smaller files are rewritten along with the touched ones, so that frequent merges do not pile them up.
+SMALL_FILE_BYTES = 4 << 20
 
 
 def right_sized(rows: DataFrame, table: Table) -> DataFrame:
@@ -17,38 +24,44 @@ def right_sized(rows: DataFrame, table: Table) -> DataFrame:
     return rows.hint("rebalance", table.partition_by) if table.partition_by else rows.hint("rebalance")
 
 
-def draft_merge(
-    table: Table,
-    changes: DataFrame,
-    key: Sequence[str],
-    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-) -> Version:
+def draft_merge(table: Table, changes: DataFrame, key: Sequence[str], combine: Combine | None = None) -> Version:
     """Draft the table with the keys in ``changes`` replaced by ``combine(their stored rows, changes)``.
 
-    Without ``combine``, the changes themselves take their place. All other rows are copied as they
-    are, without a shuffle while the changed keys are few enough for Spark to broadcast. In a
-    partitioned table, only the partitions that hold or receive a changed key are rewritten.
+    Without ``combine``, the changes themselves take their place. Only the files that hold a changed
+    key are rewritten, so a partition that no change touches stays as it is, and one that loses its
+    last row disappears. The other rows of those files are copied without a shuffle while the
+    changed keys are few enough for Spark to broadcast.
+
     Keys may not be null. ``changes`` is read several times, so it should come from files.
     """
     current, key = table.current(), list(key)
     # Spark adds this filter to the semi join anyway. With it on the anti join too, both share one shuffle.
     has_key = ~any_null(key)
     keys = changes.select(*key).where(has_key)
-    touched = None
-    if table.partition_by and current.partition_by == table.partition_by:
-        leaving = table.read(current).join(keys, key, "left_semi").select(table.partition_by)
-        touched = [row[0] for row in leaving.union(changes.select(table.partition_by)).distinct().collect()]
-        current = replace(current, folders=current.folders_of(touched))
-    stored = table.read(current).where(has_key)
+
+    everything = table.read(current)
+    files = touched = set(map(relative_path, everything.inputFiles()))
+    if len(files) > (0 if current.partition_by else FEW_FILES):
+        touched = _touched_files(everything, changes, key, current.partition_by)
+    stored = (everything if touched == files else table.read(current.part(touched))).where(has_key)
+
     merged = combine(stored.join(keys, key, "left_semi"), changes) if combine else changes
-    return table.draft_overwrite(stored.join(keys, key, "left_anti").unionByName(merged), touched)
+    rewritten = stored.join(keys, key, "left_anti").unionByName(merged)
+    return table.draft_overwrite(rewritten, keep=current.part(files - touched))
 
 
-def draft_upsert(
-    table: Table,
-    changes: DataFrame,
-    key: Sequence[str],
-    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-) -> Version:
+def draft_upsert(table: Table, changes: DataFrame, key: Sequence[str], combine: Combine | None = None) -> Version:
     """``draft_merge`` for ``changes`` that are costly to compute: they are stored first, unless the table is new."""
     return draft_merge(table, materialize(changes, "changes") if table.exists else changes, key, combine)
+
+
+def _touched_files(stored: DataFrame, changes: DataFrame, key: list[str], partition: str | None) -> set[str]:
+    """The files that hold a changed key, and the small files in the partitions that receive rows."""
+    located = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_size AS _bytes")
+    holding = located.join(changes, key, "left_semi")
+    small = located.where(F.col("_bytes") < SMALL_FILE_BYTES)
+    if partition:
+        receiving = changes.agg(F.collect_set(F.struct(partition))).scalar()
+        small = small.select("_file", F.array_contains(receiving, F.struct(partition)).alias("_fits")).where("_fits")
+    found = holding.select("_file").union(small.select("_file")).distinct()
+    return {relative_path(uri) for (uri,) in found.collect()}

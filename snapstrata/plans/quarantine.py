@@ -1,4 +1,4 @@
-"""The quarantine: delivered rows that cannot be loaded because a key or required column is null."""
+"""Quarantines: append-only tables for the input that cannot be loaded, each row with a reason."""
 
 from __future__ import annotations
 
@@ -10,18 +10,28 @@ from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
 from snapstrata.functions.columns import any_null
-from snapstrata.names import NULL_KEY, REASON
+from snapstrata.names import NULL_KEY, QUARANTINE, REASON
 from snapstrata.plans.contracts import quarantine_contract
-from snapstrata.plans.lake import QUARANTINE, Lake, applied_loads, loads_note
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.layers import is_loadable
 from snapstrata.plans.merge import right_sized
+from snapstrata.plans.progress import applied_loads, loads_note
 from snapstrata.sources.snapshots import Delivery
+from snapstrata.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
 
+def set_aside(table: Table, rejected: DataFrame, **notes: Any) -> int:
+    """Append ``rejected`` rows to a quarantine table, warn if there are any, and return their number."""
+    count = table.append(right_sized(rejected, table), **notes).written_rows
+    if count:
+        logger.warning("%d rejected rows went to %s", count, table.path)
+    return count
+
+
 class Quarantine:
-    """Keeps an entity's rejected rows for inspection, and warns about them."""
+    """Keeps the typed rows of an entity that have a null in the key or in a required column."""
 
     def __init__(self, lake: Lake, entity: Entity) -> None:
         self.entity = entity
@@ -36,6 +46,4 @@ class Quarantine:
     def take(self, rows: DataFrame, **notes: Any) -> None:
         """Append the rejected ones among ``rows``."""
         reason = F.when(any_null(self.entity.key), NULL_KEY).otherwise("null_value")
-        rejected = rows.where(~is_loadable(self.entity)).withColumn(REASON, reason)
-        if count := self.table.append(right_sized(rejected, self.table), **notes).written_rows:
-            logger.warning("%s: %d rejected rows went to %s", self.entity.name, count, self.table.path)
+        set_aside(self.table, rows.where(~is_loadable(self.entity)).withColumn(REASON, reason), **notes)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
 from snapstrata.functions import csv_text
-from snapstrata.functions.columns import any_null, quoted
-from snapstrata.names import LOAD_TS, NULL_KEY, ROW_ID
+from snapstrata.functions.columns import any_null, quoted, text_literal
+from snapstrata.names import LOAD_TS, NULL_KEY, REASON, ROW_ID
 from snapstrata.operators.dedup import first_row
 from snapstrata.operators.joins import broadcast_if_small, lookup
 from snapstrata.operators.ordered import running_total
@@ -51,11 +51,10 @@ def read_csv_files(spark: SparkSession, path: str, load: datetime) -> Delivery:
     return Delivery.at(number_lines(with_file_position(spark.read.text(path))), load)
 
 
-def with_file_position(text: DataFrame, *further_sql: str) -> DataFrame:
+def with_file_position(text: DataFrame) -> DataFrame:
     """The rows of a batch or streaming text source, with the file and block that each came from."""
-    return text.selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_block_start AS _block", "value AS line_text", *further_sql
-    )
+    position = {"file_name": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start")}
+    return text.withColumns(position).withColumnRenamed("value", "line_text")
 
 
 def number_lines(positioned: DataFrame) -> DataFrame:
@@ -79,12 +78,11 @@ def number_lines(positioned: DataFrame) -> DataFrame:
 
 def undeclared_names(lines: DataFrame, entity: Entity) -> list[str]:
     """The header names that match no declared column. Headers without the key are not trusted."""
-    trusted = _headers(lines).where(F.least(F.lit(1), *(_position(entity, column) for column in entity.key)) > 0)
-    names = trusted.select(F.inline(F.arrays_zip("_names", "_normalized")))
+    has_key = F.array_min(F.array(*(_position(entity, column) for column in entity.key))) > 0
+    names = _headers(lines).where(has_key).select(F.inline(F.arrays_zip("_names", "_normalized")))
     declared = [spelling for column in entity.columns for spelling in entity.spellings(column)]
-    return sorted(
-        row[0] for row in names.where(~F.col("_normalized").isin(declared)).select("_names").distinct().collect()
-    )
+    undeclared = names.where(~F.col("_normalized").isin(declared)).select("_names").distinct()
+    return sorted(name for (name,) in undeclared.collect())
 
 
 def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
@@ -96,9 +94,8 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     """
     positions = F.array(*(_position(entity, column) for column in entity.columns))
     layouts = _headers(lines).select(*FILE, F.size("_names").alias("_width"), positions.alias("_positions"))
-    split = lookup(lines, broadcast_if_small(layouts), FILE).withColumn(
-        "_fields", F.expr(csv_text.split_fields("line_text"))
-    )
+    fields = F.expr(csv_text.split_fields("line_text"))
+    split = lookup(lines, broadcast_if_small(layouts), FILE).withColumn("_fields", fields)
 
     texts, values, unreadable = [], [], ["false"]
     for index, (column, data_type) in enumerate(entity.columns.items()):
@@ -127,6 +124,11 @@ def is_rejected() -> Column:
     return ~F.col(VERDICT).isin(ACCEPTED, HEADER, EMPTY)
 
 
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The rejected ones among parsed lines, as they were delivered, with the ``reason``."""
+    return parsed.where(is_rejected()).select(*LINE_COLUMNS, F.col(VERDICT).alias(REASON))
+
+
 def compare_headers(stacked_lines: DataFrame, declared: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per file and name that is in its header or ``declared`` for its feed, with their positions.
 
@@ -165,5 +167,5 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _position(entity: Entity, column: str) -> Column:
     """Where a header first names ``column``, counting from 1; 0 if it does not."""
-    places = (F.nullifzero(F.array_position("_normalized", spelling)) for spelling in entity.spellings(column))
-    return F.coalesce(*places, F.lit(0)).cast("int")
+    places = (f"nullifzero(array_position(_normalized, {text_literal(name)}))" for name in entity.spellings(column))
+    return F.expr(f"int(coalesce({', '.join(places)}, 0))")

@@ -10,12 +10,14 @@ Only built-in functions are used, so messages are decoded without leaving the JV
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
-from snapstrata.functions.columns import any_null, schema_ddl
-from snapstrata.names import LOAD_TS, NULL_KEY, REASON, ROW_ID
+from snapstrata.functions.columns import quoted, schema_ddl
+from snapstrata.names import LOAD_TS, NULL_KEY, REASON, ROW_ID, STAMPS
 
 # The columns that say where a message came from, named as Spark's Kafka source names them.
 MESSAGE_COLUMNS = {"topic": "string", "partition": "int", "offset": "bigint", "value": "binary"}
@@ -38,26 +40,25 @@ def decode_changes(messages: DataFrame, entity: Entity) -> DataFrame:
     Fields that the entity does not declare are ignored, and missing ones are null. Only unreadable
     messages keep their ``value``.
     """
-    columns = {ROW_ID: "bigint", LOAD_TS: "timestamp_ntz", **entity.columns}
+    columns = {**STAMPS, **entity.columns}
     header, checksum, body = F.substring("value", 1, 2), F.substring("value", 3, 4), F.substr("value", F.lit(7))
-    record = F.from_json(body.cast("string"), schema_ddl({**columns, "_corrupt": "string"}), _READ_OPTIONS)
-    decoded = messages.select(
-        F.struct(*MESSAGE_COLUMNS).alias("_message"),
-        header.alias("_header"),
-        (checksum == _checksum(body)).alias("_is_intact"),
-        record.alias("_record"),
-    )
+    change = F.from_json(body.cast("string"), schema_ddl({**columns, "_corrupt": "string"}), _READ_OPTIONS)
+
+    def lacks(names: Iterable[str]) -> Column:
+        return F.expr(" OR ".join(f"change.{quoted(name)} IS NULL" for name in names))
+
     reason = (
-        F.when(
-            ~F.coalesce(F.col("_header").isin(F.lit(_UPSERT_HEADER), F.lit(_DELETE_HEADER)), F.lit(False)), "bad_header"
-        )
-        .when(~F.col("_is_intact"), "bad_checksum")
-        .when(F.col("_corrupt").isNotNull() | any_null((ROW_ID, LOAD_TS)), "bad_body")
-        .when(any_null(entity.key), NULL_KEY)
+        F.when(header.isNull() | ((header != _UPSERT_HEADER) & (header != _DELETE_HEADER)), "bad_header")
+        .when(checksum != _checksum(body), "bad_checksum")
+        .when(F.isnotnull("change._corrupt") | lacks(STAMPS), "bad_body")
+        .when(lacks(entity.key), NULL_KEY)
+    )
+    return (
+        messages.select(*MESSAGE_COLUMNS, change.alias("change"))
+        .withColumn(REASON, reason)
+        .withColumn("change", F.col("change").dropFields("_corrupt").withField(IS_DELETED, header == _DELETE_HEADER))
+        .withColumn("value", F.when(F.isnotnull(REASON), F.col("value")))
     )
-    change = F.struct(*columns, (F.col("_header") == _DELETE_HEADER).alias(IS_DELETED))
-    judged = decoded.select("*", "_record.*").select("_message.*", change.alias("change"), reason.alias(REASON))
-    return judged.withColumn("value", F.when(F.col(REASON).isNotNull(), F.col("value")))
 
 
 def _checksum(body: Column) -> Column:

@@ -1,7 +1,7 @@
 """Parquet tables that are written, audited and only then published.
 
-Spark cannot overwrite a Parquet folder that it is reading, and a plain append shows half of a
-failed job. So every write goes to a new folder, and one small numbered file then names the folders
+Spark cannot overwrite a Parquet folder that it is reading, and a plain append can show half of a
+failed job. So every write goes to a new folder, and one small numbered file then names the paths
 that make up the table. Readers see the old rows or the new ones, never a mix, and whatever a
 stopped write leaves behind is never read. Nothing is ever deleted.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -22,8 +22,8 @@ from snapstrata.errors import AppendOnlyError, ConcurrentRunError, ContractError
 from snapstrata.functions.columns import quoted, schema_ddl
 from snapstrata.sources.files import Folder
 
-# Each write is a partition level of its own, so that Spark can read folders of many writes at once.
-_WRITE = "_write"
+# Each write is a partition level of its own, so that Spark can read the folders of many writes at once.
+_WRITE_PREFIX = "_write=w"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -33,7 +33,7 @@ class Version:
     """One state of a table. Number 0 is the empty table before the first write.
 
     Attributes:
-        folders: The folders that hold its rows, relative to the table's data folder.
+        paths: The folders and files that hold its rows, relative to the table's data folder.
         written_rows: How many rows the write that made this version wrote.
         notes: The writer's record of the input it has finished. It is published together with the
             rows, which is what makes a restart exact.
@@ -42,17 +42,21 @@ class Version:
     number: int = 0
     columns: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
-    folders: Sequence[str] = field(default_factory=list)
+    paths: Sequence[str] = field(default_factory=list)
     written_rows: int = 0
     notes: Mapping[str, Any] = field(default_factory=dict)
 
-    def folders_of(self, partitions: Collection[int | None]) -> list[str]:
-        """The folders that hold the given values of the partition column."""
-        return [folder for folder in self.folders if _partition_of(folder) in partitions]
+    def part(self, paths: Iterable[str]) -> Version:
+        """The same version, narrowed to some of its folders or files for reading."""
+        return replace(self, paths=sorted(paths))
 
-    def partitions(self) -> set[int | None]:
-        """The values of the partition column that have rows."""
-        return set(map(_partition_of, self.folders))
+    def partitions(self) -> dict[int | None, list[str]]:
+        """The paths of a partitioned table, by the value of the partition column."""
+        partitions: dict[int | None, list[str]] = {}
+        for path in self.paths:
+            value = path.split("/")[1].partition("=")[2]
+            partitions.setdefault(None if value == _NULL_PARTITION else int(value), []).append(path)
+        return partitions
 
 
 class Table:
@@ -87,6 +91,12 @@ class Table:
         """Whether anything was ever published."""
         return self.current().number > 0
 
+    @property
+    def has_declared_layout(self) -> bool:
+        """Whether what is stored has exactly the contract's columns and the declared partitions."""
+        stored = self.current()
+        return stored.columns == self.contract.columns and stored.partition_by == self.partition_by
+
     def current(self) -> Version:
         """The version that readers see now."""
         if self._versions.exists(_file_name(self._newest_seen.number + 1)):
@@ -97,6 +107,10 @@ class Table:
         """The version that was published under ``number``."""
         return Version(**json.loads(self._versions.read(_file_name(number)))) if number else Version()
 
+    def note(self, name: str) -> Any:
+        """A note of the current version, or None."""
+        return self.current().notes.get(name)
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the current version, an earlier one or a draft.
 
@@ -104,25 +118,20 @@ class Table:
         """
         version = version or self.current()
         columns = {**version.columns, **self.contract.columns}
-        reader = self.spark.read.schema(schema_ddl(columns))
-        paths = [f"{self._data.path}/{folder}" for folder in version.folders]
-        if not paths:
-            nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
+        if not version.paths:
+            nulls = (f"CAST(NULL AS {data_type}) AS {quoted(name)}" for name, data_type in columns.items())
             return self.spark.range(1).selectExpr(*nulls).where("false")
+        reader = self.spark.read.schema(schema_ddl(columns))
+        paths = [f"{self._data.path}/{path}" for path in version.paths]
         if not version.partition_by:
             return reader.parquet(*paths)
         return reader.option("basePath", self._data.path).parquet(*paths).selectExpr(*map(quoted, columns))
 
-    def added_since(self, number: int) -> Version:
-        """The part of the current version whose folders version ``number`` did not have yet."""
-        known, current = set(self.version(number).folders), self.current()
-        return replace(current, folders=[folder for folder in current.folders if folder not in known])
-
     def unused_folders(self, keep_versions: int) -> list[str]:
-        """The folders that none of the newest versions reads, for a retention job to remove."""
+        """The folders that none of the newest versions reads, for a retention job to remove between runs."""
         newest = self.current().number
         kept = (self.version(number) for number in range(max(newest - keep_versions, 0) + 1, newest + 1))
-        used = {folder.partition("/")[0] for version in kept for folder in version.folders}
+        used = {path.partition("/")[0] for version in (self.current(), *kept) for path in version.paths}
         return [f"{self._data.path}/{name}" for name in self._data.names() if name not in used]
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> Version:
@@ -131,22 +140,17 @@ class Table:
 
     def append(self, rows: DataFrame, **notes: Any) -> Version:
         """Add rows. New columns join the stored schema; stored columns are never dropped."""
-        current = self.current()
-        return self.publish(self._draft(rows, current, keep=current.folders), **notes)
+        return self.publish(self._draft(rows, self.current()), **notes)
 
-    def draft_overwrite(self, rows: DataFrame, partitions: Collection[int | None] | None = None) -> Version:
-        """Write, but do not publish, rows that replace the given partitions or else the whole table."""
+    def draft_overwrite(self, rows: DataFrame, keep: Version | None = None) -> Version:
+        """Write, but do not publish, rows that replace the table, except for the part to ``keep``."""
         if self.append_only:
             raise AppendOnlyError(f"{self.path} is append-only and cannot be refreshed")
-        current = self.current()
-        if partitions is None:
-            return self._draft(rows, Version(current.number, notes=current.notes))
-        replaced = set(current.folders_of(partitions))
-        return self._draft(rows, current, keep=[folder for folder in current.folders if folder not in replaced])
+        return self._draft(rows, keep or replace(self.current(), columns={}, paths=[]))
 
     def draft_copy(self, rows: DataFrame) -> Version:
         """Write, but do not publish, the table's own rows in new files. Append-only tables allow this."""
-        return self._draft(rows, self.current())
+        return self._draft(rows, self.current().part([]))
 
     def publish(self, draft: Version, **notes: Any) -> Version:
         """Show a draft to readers, unless another one was published since it was begun."""
@@ -156,15 +160,15 @@ class Table:
         self._newest_seen = version
         return version
 
-    def _draft(self, rows: DataFrame, base: Version, keep: Sequence[str] = ()) -> Version:
-        if keep and base.partition_by != self.partition_by:
-            raise DeclarationError(f"{self.path} is partitioned by {base.partition_by}; rewrite it first")
+    def _draft(self, rows: DataFrame, kept: Version) -> Version:
+        if kept.paths and kept.partition_by != self.partition_by:
+            raise DeclarationError(f"{self.path} is partitioned by {kept.partition_by}; rewrite it first")
         rows = self.contract.enforce(rows)
-        columns = {**base.columns, **dict(rows.dtypes)}
-        if retyped := [name for name, kind in base.columns.items() if columns[name] != kind]:
+        columns = {**kept.columns, **dict(rows.dtypes)}
+        if retyped := [name for name, data_type in kept.columns.items() if columns[name] != data_type]:
             raise ContractError(f"{', '.join(retyped)} would change type in {self.path}")
 
-        folder, written = f"{_WRITE}=w{uuid.uuid4().hex}", Observation()
+        folder, written = f"{_WRITE_PREFIX}{uuid.uuid4().hex}", Observation()
         writer = rows.observe(written, F.expr("count(*) AS rows")).write.options(**_WRITE_OPTIONS)
         writer.parquet(f"{self._data.path}/{folder}", partitionBy=self.partition_by)
         row_count = written.get["rows"]
@@ -172,12 +176,12 @@ class Table:
             added = [f"{folder}/{name}" for name in self._data.names(folder) if "=" in name]
         else:
             added = [folder] if row_count else []
-        return Version(base.number + 1, columns, self.partition_by, [*keep, *added], row_count, base.notes)
+        return Version(kept.number + 1, columns, self.partition_by, [*kept.paths, *added], row_count, kept.notes)
 
 
-def _partition_of(folder: str) -> int | None:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else int(value)
+def relative_path(file_uri: str) -> str:
+    """A file of a table as a version names it, given its name as Spark reports it."""
+    return file_uri[file_uri.rindex(_WRITE_PREFIX) :]
 
 
 def _file_name(number: int) -> str:

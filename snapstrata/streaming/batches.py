@@ -30,7 +30,7 @@ class Batch:
 
     def is_new_to(self, table: Table) -> bool:
         """Whether the table still has to take this batch."""
-        return table.current().notes.get("batch") != self.mark
+        return table.note("batch") != self.mark
 
 
 def stream_table(

@@ -6,7 +6,9 @@ from snapstrata.retail import CUSTOMER, ORDER, ORDERROW
 INGESTED_ORDERS = f"""SELECT row_id, load_ts, file_name, {listed(ORDER.columns)} FROM {accepted("orders")}"""
 
 # The stream may stamp a record with any load that delivered it. In a single batch, that is the first.
-DISTINCT_ORDER_LINES = f"SELECT {listed(ORDERROW.columns)}, min(load_ts) AS _ingested_at FROM {keyed(ORDERROW)} GROUP BY ALL"
+DISTINCT_ORDER_LINES = f"""
+SELECT {listed(ORDERROW.columns)}, min(load_ts) AS _ingested_at FROM {keyed(ORDERROW)} GROUP BY ALL
+"""
 
 LATEST_ORDERS = f"""
 SELECT {listed(ORDER.columns)}, _loaded_at, load_ts AS last_seen_at, year(order_date)::INT AS order_year

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +10,19 @@ from pyspark.sql import functions as F
 from snapstrata.contract import Contract
 from snapstrata.entity import Entity
 from snapstrata.functions.columns import schema_ddl
-from snapstrata.names import INGESTED_AT, LOAD_TS, REASON, ROW_ID
+from snapstrata.names import BRONZE, INGESTED_AT, LANDING, LOAD_TS, QUARANTINE, STAMPS
 from snapstrata.operators.changes import drop_known
 from snapstrata.plans.csv_landing import REJECTED_LINES
-from snapstrata.plans.lake import BRONZE, LANDING, QUARANTINE, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.merge import right_sized
+from snapstrata.plans.quarantine import set_aside
 from snapstrata.retail import CSV_FEEDS, ORDERROW
-from snapstrata.session import materialize, run_all
+from snapstrata.session import materialize
 from snapstrata.sources import csv_lines
 from snapstrata.sources.csv_lines import ACCEPTED, LINE_COLUMNS, VERDICT
 from snapstrata.sources.table import Table
 from snapstrata.streaming.batches import Batch, run_available, run_quarantined, stream_snapshots, stream_table
 
-logger = logging.getLogger(__name__)
-
 
 def ingest_csv_lines(
     lake: Lake, entity: Entity, stream: DataFrame, to_lines: Callable[[DataFrame], DataFrame] | None = None
@@ -35,24 +32,17 @@ def ingest_csv_lines(
     All lines of a file must come in one batch. ``to_lines`` turns a batch into numbered lines if
     it does not consist of them already.
     """
-    stamps = {name: LINE_COLUMNS[name] for name in (ROW_ID, LOAD_TS, "file_name")}
-    records = lake.table(LANDING, entity.name, Contract({**stamps, **entity.columns}, entity.key), append_only=True)
+    contract = Contract({**STAMPS, "file_name": "string", **entity.columns}, entity.key)
+    records = lake.table(LANDING, entity.name, contract, append_only=True)
     quarantine = lake.table(QUARANTINE, f"{entity.name}_lines", REJECTED_LINES, append_only=True)
 
-    def append(batch: Batch, table: Table, rows: DataFrame) -> int:
-        return table.append(rows.select(*table.contract.columns), batch=batch.mark).written_rows if batch.is_new_to(
-            table
-        ) else 0
-
     def apply(batch: Batch) -> None:
-        parsed = materialize(csv_lines.parse_lines(to_lines(batch.rows) if to_lines else batch.rows, entity), "records")
-        rejected = right_sized(parsed.where(csv_lines.is_rejected()).withColumnRenamed(VERDICT, REASON), quarantine)
-        accepted = parsed.where(F.col(VERDICT) == ACCEPTED)
-        count, _ = run_all(
-            lake.spark, partial(append, batch, quarantine, rejected), partial(append, batch, records, accepted)
-        )
-        if count:
-            logger.warning("%s: %d rejected records went to %s", entity.name, count, quarantine.path)
+        lines = to_lines(batch.rows) if to_lines else batch.rows
+        parsed = materialize(csv_lines.parse_lines(lines, entity), "records")
+        if batch.is_new_to(quarantine):
+            set_aside(quarantine, csv_lines.rejected_lines(parsed), batch=batch.mark)
+        if batch.is_new_to(records):
+            records.append(parsed.where(F.col(VERDICT) == ACCEPTED).select(*contract.columns), batch=batch.mark)
 
     run_available(lake, entity.name, stream, apply)
     return records
@@ -64,8 +54,8 @@ def ingest_csv_folder(lake: Lake, entity: Entity, folder: str, files_per_batch:
     A file's ``load_ts`` is its modification time, and ``row_id`` counts the lines of one batch.
     """
     text = lake.spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
-    arrival = f"CAST(_metadata.file_modification_time AS timestamp_ntz) AS {LOAD_TS}"
-    return ingest_csv_lines(lake, entity, csv_lines.with_file_position(text, arrival), csv_lines.number_lines)
+    stamped = text.withColumn(LOAD_TS, F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    return ingest_csv_lines(lake, entity, csv_lines.with_file_position(stamped), csv_lines.number_lines)
 
 
 def log_distinct_records(lake: Lake, entity: Entity, stream: DataFrame) -> Table:

@@ -11,12 +11,12 @@ from snapstrata.contract import Contract
 from snapstrata.entity import Entity
 from snapstrata.errors import LateLoadError
 from snapstrata.functions.columns import instant
-from snapstrata.names import IS_CURRENT, LOAD_TS, LOADED_AT, ROW_ID, VALID_FROM, VALID_TO
+from snapstrata.names import LOAD_TS, LOADED_AT, SILVER, STAMPS, VALID_FROM
 from snapstrata.operators.changes import first_sightings
-from snapstrata.operators.dedup import counting_rows
+from snapstrata.operators.dedup import counting_rows, lateness, superseding_rows
 from snapstrata.operators.history import with_validity
-from snapstrata.plans.contracts import gold_contract
-from snapstrata.plans.lake import SILVER, Lake
+from snapstrata.plans.contracts import gold_contract, versions_contract
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.layers import with_partition
 from snapstrata.plans.merge import draft_merge, draft_upsert
 from snapstrata.retail import CUSTOMER, ORDER
@@ -24,20 +24,18 @@ from snapstrata.session import materialize
 from snapstrata.sources.table import Table
 from snapstrata.streaming.batches import Batch, run_quarantined, stream_snapshots
 
-_STAMPS = {LOAD_TS: "timestamp_ntz", ROW_ID: "bigint"}
-
 
 def keep_latest(lake: Lake, entity: Entity, stream: DataFrame) -> Table:
     """Keep each key's latest row, with its ``load_ts`` and the key's earliest one as ``_loaded_at``.
 
     A stored row keeps the load time and row id that it won with, so rows may come in any order.
     """
-    contract = Contract({**gold_contract(entity).columns, **_STAMPS, LOADED_AT: "timestamp_ntz"}, entity.key)
+    contract = Contract({**gold_contract(entity).columns, **STAMPS, LOADED_AT: "timestamp_ntz"}, entity.key)
     table = lake.table(SILVER, entity.name, contract, partition_by=entity.partition_column)
-    carried = F.struct(*(name for name in entity.columns if name not in entity.key), *_STAMPS)
+    carried = F.struct(*(name for name in entity.columns if name not in entity.key), *STAMPS)
 
     def fold(rows: DataFrame) -> DataFrame:
-        latest = F.max_by(carried, F.struct(LOAD_TS, F.bitwise_not(ROW_ID)))
+        latest = F.max_by(carried, lateness())
         folded = rows.groupBy(*entity.key).agg(latest.alias("latest"), F.min(LOADED_AT).alias(LOADED_AT))
         return with_partition(entity, folded.select(*entity.key, "latest.*", LOADED_AT))
 
@@ -61,11 +59,8 @@ class StreamedHistory:
     def __init__(self, lake: Lake, entity: Entity) -> None:
         self.lake = lake
         self.entity = entity
-        ranges = {VALID_FROM: "timestamp_ntz", VALID_TO: "timestamp_ntz", IS_CURRENT: "boolean"}
-        self.history = lake.table(SILVER, entity.name, Contract({**entity.columns, **ranges}, (*entity.key, *ranges)))
-        self._open_load = lake.table(
-            SILVER, f"{entity.name}_open_load", Contract({**entity.types(entity.key), **_STAMPS})
-        )
+        self.history = lake.table(SILVER, entity.name, versions_contract(entity))
+        self._open_load = lake.table(SILVER, f"{entity.name}_open_load", Contract(entity.types(entity.key) | STAMPS))
 
     def consume(self, stream: DataFrame) -> None:
         """Merge every available batch into the history, each as one visible change."""
@@ -76,14 +71,11 @@ class StreamedHistory:
         if not batch.is_new_to(self._open_load):
             return
         key, lowest_ids = self.entity.key, self._open_load.read()
-        contenders = counting_rows(batch.rows, key).join(
-            lowest_ids.withColumnRenamed(ROW_ID, "_lowest"), [*key, LOAD_TS], "left"
-        )
-        winners = materialize(contenders.where(f"_lowest IS NULL OR {ROW_ID} < _lowest").drop("_lowest"), "winners")
+        winners = materialize(superseding_rows(batch.rows, lowest_ids, (*key, LOAD_TS)), "winners")
         oldest, newest = winners.agg(F.min(LOAD_TS), F.max(LOAD_TS)).first()
         if oldest is None:
             return
-        open_load = self._open_load.current().notes.get("load")
+        open_load = self._open_load.note("load")
         if open_load and oldest < datetime.fromisoformat(open_load):
             raise LateLoadError(f"rows of load {oldest} arrived after load {open_load} had begun")
         if batch.is_new_to(self.history):

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
 from snapstrata.functions.columns import instant
-from snapstrata.names import LOAD_TS
+from snapstrata.names import LOAD_TS, SERVING, SILVER
 from snapstrata.operators.dedup import latest_rows
 from snapstrata.plans.contracts import landing_contract
-from snapstrata.plans.lake import SERVING, SILVER, Lake, applied_loads
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.latest_table import LatestTable
+from snapstrata.plans.progress import applied_loads
 from snapstrata.retail import ORDERROW
 from snapstrata.sources.snapshots import read_delivery
 from snapstrata.streaming.batches import Batch, run_available, stream_snapshots
@@ -46,7 +47,9 @@ class SpeedView:
         batch = self.batch.table.read().select(*key, values.alias("batch"))
         speed = self.speed.read().where(self._is_recent()).select(*key, values.alias("speed"))
         merged = batch.join(speed, key, "full").selectExpr(
-            *key, "coalesce(speed, batch) AS served", "IF(speed IS NULL OR speed <=> batch, 'batch', 'speed') AS served_from"
+            *key,
+            "coalesce(speed, batch) AS served",
+            "IF(speed IS NULL OR speed <=> batch, 'batch', 'speed') AS served_from",
         )
         return self.lake.publish_view(SERVING, self.entity.name, merged.select(*key, "served.*", "served_from"))
 

@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapstrata.contract import Contract
 from snapstrata.entity import Entity
-from snapstrata.names import LOAD_TS, REASON, ROW_ID, UPDATED_AT
+from snapstrata.names import LOAD_TS, QUARANTINE, REASON, ROW_ID, SILVER, STAMPS, UPDATED_AT
 from snapstrata.operators.dedup import superseding_rows
 from snapstrata.plans.contracts import gold_contract
-from snapstrata.plans.lake import QUARANTINE, SILVER, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.layers import with_partition
-from snapstrata.plans.merge import draft_upsert, right_sized
-from snapstrata.session import materialize, run_all
+from snapstrata.plans.merge import draft_upsert
+from snapstrata.plans.quarantine import set_aside
+from snapstrata.session import materialize
 from snapstrata.sources.messages import IS_DELETED, MESSAGE_COLUMNS, decode_changes
 from snapstrata.streaming.batches import Batch, run_available
 
-logger = logging.getLogger(__name__)
-
 DEAD_LETTERS = Contract({**MESSAGE_COLUMNS, REASON: "string"})
 
 
@@ -35,40 +32,29 @@ class TopicTable:
 
     def __init__(self, lake: Lake, entity: Entity) -> None:
         self.entity = entity
-        technical = {ROW_ID: "bigint", LOAD_TS: "timestamp_ntz", IS_DELETED: "boolean"}
+        technical = {**STAMPS, IS_DELETED: "boolean"}
         contract = Contract({**gold_contract(entity).columns, **technical}, (*entity.key, *technical))
         self.table = lake.table(SILVER, entity.name, contract, partition_by=entity.partition_column)
         self.dead_letters = lake.table(QUARANTINE, f"{entity.name}_messages", DEAD_LETTERS, append_only=True)
 
     def read(self) -> DataFrame:
         """The keys that are not deleted, with the time of their last message as ``_updated_at``."""
-        return (
-            self.table.read().where(~F.col(IS_DELETED)).drop(ROW_ID, IS_DELETED).withColumnRenamed(LOAD_TS, UPDATED_AT)
-        )
+        alive = self.table.read().where(~F.col(IS_DELETED))
+        return alive.drop(ROW_ID, IS_DELETED).withColumnRenamed(LOAD_TS, UPDATED_AT)
 
     def apply(self, batch: Batch) -> None:
         """Merge a batch of this entity's messages. Unreadable ones go to the dead letters with a reason."""
         decoded = materialize(decode_changes(batch.rows, self.entity), "messages")
-        run_all(self.table.spark, partial(self._reject, batch, decoded), partial(self._merge, batch, decoded))
-
-    def _reject(self, batch: Batch, decoded: DataFrame) -> None:
         if batch.is_new_to(self.dead_letters):
-            unreadable = right_sized(decoded.dropna(subset=REASON).drop("change"), self.dead_letters)
-            if count := self.dead_letters.append(unreadable, batch=batch.mark).written_rows:
-                logger.warning("%s: %d unreadable messages went to %s", self.entity.name, count, self.dead_letters.path)
-
-    def _merge(self, batch: Batch, decoded: DataFrame) -> None:
+            set_aside(self.dead_letters, decoded.dropna(subset=REASON).drop("change"), batch=batch.mark)
         if batch.is_new_to(self.table):
-            changes = superseding_rows(
-                decoded.where(F.isnull(REASON)).select("change.*"), self.table.read(), self.entity.key
-            )
-            self.table.publish(
-                draft_upsert(self.table, with_partition(self.entity, changes), self.entity.key), batch=batch.mark
-            )
+            changes = decoded.where(F.isnull(REASON)).select("change.*")
+            winners = with_partition(self.entity, superseding_rows(changes, self.table.read(), self.entity.key))
+            self.table.publish(draft_upsert(self.table, winners, self.entity.key), batch=batch.mark)
 
 
 def consume_topics(lake: Lake, name: str, messages: DataFrame, entities: Mapping[str, Entity]) -> dict[str, TopicTable]:
-    """Apply the available ``messages`` of each topic in ``entities`` to that entity's table; return the tables by topic."""
+    """Apply the available ``messages`` to the tables of ``entities``, and return those. Both are keyed by topic."""
     tables = {topic: TopicTable(lake, entity) for topic, entity in entities.items()}
 
     def route(batch: Batch) -> None:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from snapstrata.contract import Contract
 from snapstrata.functions.calendar import week_start
-from snapstrata.functions.columns import any_null, is_finite
-from snapstrata.names import LOAD_TS, ROW_ID
+from snapstrata.functions.columns import any_null, is_finite, sums
+from snapstrata.names import AUDIT, GOLD, LOAD_TS, ROW_ID, SILVER, STAMPS
 from snapstrata.operators.dedup import latest_rows, superseding_rows
 from snapstrata.operators.joins import lookup
 from snapstrata.plans.contracts import landing_contract
-from snapstrata.plans.lake import AUDIT, GOLD, SILVER, Lake
+from snapstrata.plans.lake import Lake
 from snapstrata.plans.merge import draft_merge, draft_upsert
 from snapstrata.retail import ORDER, ORDERROW
 from snapstrata.session import materialize
@@ -37,11 +37,7 @@ LOAD_WINDOWS = Contract(
         "passed": "boolean",
     }
 )
-_LINE = {
-    **ORDERROW.types((*ORDERROW.key, "product_key", "quantity", "net_price")),
-    LOAD_TS: "timestamp_ntz",
-    ROW_ID: "bigint",
-}
+_LINE = ORDERROW.types((*ORDERROW.key, "product_key", "quantity", "net_price")) | STAMPS
 _FROM_ORDER = ORDER.types(("customer_key", "store_key", "order_date"))
 CURRENT_SALES = Contract({**_LINE, "has_order": "boolean", **_FROM_ORDER}, ORDERROW.key)
 
@@ -63,9 +59,7 @@ def count_weekly_orders(lake: Lake, orders: DataFrame) -> Table:
         if batch.is_new_to(weekly):
             losers = counted.read().join(winners, "order_key", "left_semi")
             parts = weekly.read().union(contributions(winners, 1)).union(contributions(losers, -1))
-            totals = (
-                parts.groupBy("week_start", "store_key").sum("order_count", "undelivered_count").toDF(*parts.columns)
-            )
+            totals = parts.groupBy("week_start", "store_key").agg(*sums("order_count", "undelivered_count"))
             weekly.overwrite(totals.where("order_count > 0"), batch=batch.mark)
         counted.publish(draft_merge(counted, winners, ORDER.key), batch=batch.mark)
 
@@ -93,10 +87,8 @@ def join_orders_and_lines(lake: Lake, orders: DataFrame, lines: DataFrame) -> Ta
             changed = latest_rows(new_lines.select(*_LINE).union(of_new_orders.select(*_LINE)), ORDERROW.key)
             sales.publish(draft_upsert(sales, changed, ORDERROW.key, joined), batch=batch.mark)
 
-    sides = orders.selectExpr("struct(*) AS header").unionByName(
-        lines.selectExpr("struct(*) AS line"), allowMissingColumns=True
-    )
-    run_available(lake, "current_sales", sides, apply)
+    as_headers, as_lines = orders.selectExpr("struct(*) AS header"), lines.selectExpr("struct(*) AS line")
+    run_available(lake, "current_sales", as_headers.unionByName(as_lines, allowMissingColumns=True), apply)
     return sales
 
 
@@ -123,9 +115,8 @@ def stream_weekly_orders(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Weekly order counts per store, from a stream with repeats, late orders and corrections."""
-    return count_weekly_orders(
-        Lake.open(spark, lake_dir), stream_snapshots(spark, data_dir, ORDER, files_per_batch)
-    ).read()
+    orders = stream_snapshots(spark, data_dir, ORDER, files_per_batch)
+    return count_weekly_orders(Lake.open(spark, lake_dir), orders).read()
 
 
 def stream_orders_lines_join(
@@ -140,6 +131,5 @@ def stream_load_monitor(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Volume and defect counts of the arriving order lines per six-hour load window."""
-    return monitor_loads(
-        Lake.open(spark, lake_dir), stream_snapshots(spark, data_dir, ORDERROW, files_per_batch)
-    ).read()
+    lines = stream_snapshots(spark, data_dir, ORDERROW, files_per_batch)
+    return monitor_loads(Lake.open(spark, lake_dir), lines).read()

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from snapstrata.entity import Entity
-from snapstrata.names import OPEN_END
+from snapstrata.names import OPEN_END, STAMPS
 from snapstrata.retail import CSV_FEEDS, ENTITIES, PRODUCT
 
 ARROW_TYPES = {
@@ -32,7 +32,6 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-STAMPS = {"row_id": "bigint", "load_ts": "timestamp_ntz"}
 RANGES = {"valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz", "is_current": "boolean"}
 TABLES = {
     **{f"{entity.name}_snapshots": {**STAMPS, **entity.columns} for entity in ENTITIES},

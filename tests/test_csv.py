@@ -9,8 +9,8 @@ import pytest
 
 from snapstrata import Delivery, Entity, EntityFlow, Kind
 from snapstrata.functions.columns import schema_ddl
+from snapstrata.names import BRONZE
 from snapstrata.plans.csv_landing import CsvLanding
-from snapstrata.plans.lake import BRONZE
 from snapstrata.plans.landing import Landing
 from snapstrata.retail import CSV_FEEDS
 from snapstrata.sources.csv_lines import LINE_COLUMNS, parse_lines, read_csv_files, read_feed

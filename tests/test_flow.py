@@ -8,10 +8,9 @@ import pytest
 
 from snapstrata import Delivery, Detect, Entity, EntityFlow, Kind, YearPartition
 from snapstrata.errors import AppendOnlyError, CheckFailedError, ConcurrentRunError, ContractError, LateLoadError
-from snapstrata.names import OPEN_END
+from snapstrata.names import BRONZE, GOLD, LANDING, OPEN_END, QUARANTINE, SERVING, SILVER
 from snapstrata.plans import layers
 from snapstrata.plans.build import apply_load, build, check_layers
-from snapstrata.plans.lake import BRONZE, GOLD, LANDING, QUARANTINE, SERVING, SILVER
 from snapstrata.plans.late_history import LateHistory
 from snapstrata.plans.load_log import LoadLog
 from snapstrata.sources.table import Table
@@ -121,11 +120,10 @@ def test_a_rerun_after_an_update_writes_nothing_and_a_redelivery_leaves_silver_a
 def test_only_touched_years_are_rewritten_and_an_emptied_year_is_cleared(spark, lake):
     flow = EntityFlow(lake, SALE)
     flow.run(deliver(spark, SALE, {1: [(1, IN_2023), (2, IN_2024), (3, None)]}))
-    before = flow.silver.current()
+    untouched = {path for path in flow.read(SILVER).inputFiles() if "year=2024" not in path}
     flow.run(deliver(spark, SALE, {2: [(1, IN_2023), (2, IN_2025), (3, None)]}))
-    after = flow.silver.current()
-    assert after.partitions() == {2023, 2025, None}
-    assert after.folders_of([2023, None]) == before.folders_of([2023, None])
+    assert flow.silver.current().partitions().keys() == {2023, 2025, None}
+    assert {path for path in flow.read(SILVER).inputFiles() if "year=2025" not in path} == untouched
     one_year = flow.read(SERVING).where("year = 2025")
     assert values(one_year) == [(2, IN_2025, 2025)]
     assert "= 2025)]" in final_plan(one_year).partition("PartitionFilters")[2].partition("PushedFilters")[0]
@@ -228,7 +226,7 @@ def test_a_repartitioned_log_has_one_file_per_year_and_silver_goes_on_from_it(sp
     flow.repartition_bronze()
     assert len(flow.read(BRONZE).inputFiles()) == 2
     flow.run(deliver(spark, SALE, {4: [(1, IN_2025)]}), (BRONZE, SILVER))
-    assert flow.bronze.current().partitions() == {2023, 2024, 2025}
+    assert flow.bronze.current().partitions().keys() == {2023, 2024, 2025}
     assert values(flow.read(SILVER).groupBy("year").count()) == [(2023, 2), (2024, 3), (2025, 1)]
 
 

@@ -10,11 +10,11 @@ import numpy as np
 import pytest
 
 from snapstrata import Entity, Kind
+from snapstrata.functions.columns import schema_ddl
 from snapstrata.jobs.common_sql import latest
 from snapstrata.models import delivery, demand, load_anomalies, matching, recommendations, repeat_purchase, segments
 from snapstrata.models.records import quality_table
-from snapstrata.operators.stacking import union_labelled
-from snapstrata.retail import ORDER, ORDERROW, PRODUCT
+from snapstrata.retail import CUSTOMER, ORDER, ORDERROW, PRODUCT
 from snapstrata.sources.literal import literal_rows
 from tests.support import ask, assert_matches_sql, assert_same_rows, day, deliver, values
 
@@ -136,7 +136,8 @@ def test_recommendations(spark, any_dir, large_dir, lake):
         (
             delivery.delivery_days_model,
             ("order_key", "predicted_days"),
-            f"SELECT * REPLACE (if(order_date < '2025-07-01', delivery_date, NULL) AS delivery_date) FROM {latest(ORDER)}",
+            f"""SELECT * REPLACE (if(order_date < '2025-07-01', delivery_date, NULL) AS delivery_date)
+            FROM {latest(ORDER)}""",
         ),
         (
             repeat_purchase.repeat_purchase_model,
@@ -177,7 +178,8 @@ def test_matching_sees_through_misspellings_renames_and_moves_but_not_into_famil
         (9, "Li", "Wei", date(1900, 1, 1), "3 Ash Lane", "2"),
         *[(key, "", None, None, " ", None) for key in (None, 10, 11)],
     ]
-    schema = "customer_key bigint, given_name string, surname string, birthday date, street_address string, zip_code string"
+    columns = ("customer_key", "given_name", "surname", "birthday", "street_address", "zip_code")
+    schema = schema_ddl(CUSTOMER.types(columns))
     pairs = matching.match_accounts(literal_rows(spark, accounts, schema))
     assert values(pairs, "customer_key_a", "customer_key_b", "decision") == [
         (1, 2, "merge"),
@@ -213,7 +215,7 @@ def test_only_a_damaged_load_raises_alerts(spark, damage, alerts):
         ]
         snapshots[number] = rows
     snapshots |= {8: snapshots[7], 9: damage(rows)}
-    metrics = union_labelled("entity", {"item": load_anomalies.load_metrics(entity, deliver(spark, entity, snapshots))})
+    metrics = load_anomalies.load_metrics(entity, deliver(spark, entity, snapshots))
     raised = load_anomalies.score_metrics(metrics, threshold=4.0).where("is_alert")
     assert set(values(raised, "load_ts", "metric")) == {(day(9), metric) for metric in alerts}
 

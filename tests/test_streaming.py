@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from snapstrata import Entity, Kind
 from snapstrata.functions.columns import schema_ddl
+from snapstrata.names import STAMPS
 from snapstrata.retail import CUSTOMER
 from snapstrata.sources.messages import MESSAGE_COLUMNS, encode_change
 from snapstrata.sources.snapshots import read_latest, read_snapshots
@@ -18,7 +19,7 @@ from snapstrata.sources.table import Table
 from snapstrata.streaming import final_tables_sql, ingest, silver, speed_layer, views
 from snapstrata.streaming.batches import stream_snapshots
 from snapstrata.streaming.topics import consume_topics
-from tests.odd_tables import STAMPS, TABLES, write_table
+from tests.odd_tables import TABLES, write_table
 from tests.support import assert_matches_sql, assert_same_rows, day, deliver, values
 
 ITEM = Entity("item", Kind.FACT, ("id",), {"id": "bigint", "color": "string"})

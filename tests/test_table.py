@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from snapstrata.contract import Contract
 from snapstrata.errors import AppendOnlyError, ConcurrentRunError, ContractError, DeclarationError
+from snapstrata.plans.merge import draft_merge
 from snapstrata.session import scratch_folder
 from snapstrata.sources.literal import literal_rows
 from tests.support import values
@@ -80,22 +81,35 @@ def test_a_null_in_a_required_column_fails_the_write(lake, pairs):
     assert values(table.read()) == [(1, None)]
 
 
-def test_partitions_are_replaced_or_cleared_one_by_one(lake, pairs):
+def test_a_merge_leaves_untouched_partitions_and_clears_emptied_ones(lake, pairs):
     table = lake.table("gold", "t", PAIRS, partition_by="year")
-    first = table.overwrite(pairs((1, 2023), (2, 2024), (3, None)))
-    second = table.publish(table.draft_overwrite(pairs((4, 2024)), partitions=[2024, None]))
-    assert values(table.read()) == [(1, 2023), (4, 2024)]
-    assert second.folders_of([2023]) == first.folders_of([2023])
+    before = table.read(table.overwrite(pairs((1, 2023), (2, 2024), (3, None))))
+    after = table.read(table.publish(draft_merge(table, pairs((3, 2024), (4, 2025)), ["id"])))
+    assert values(after) == [(1, 2023), (2, 2024), (3, 2024), (4, 2025)]
+    assert table.current().partitions().keys() == {2023, 2024, 2025}
+    assert [path.split("/")[-2] for path in set(before.inputFiles()) & set(after.inputFiles())] == ["year=2023"]
     with pytest.raises(DeclarationError, match="partitioned by year"):
         lake.table("gold", "t", PAIRS).append(pairs((5, 2025)))
 
 
+def test_a_merge_rewrites_only_files_that_hold_a_changed_key_or_are_small(spark, lake, pairs, monkeypatch):
+    table = lake.table("gold", "t", PAIRS)
+    before = table.read(table.overwrite(spark.range(400, numPartitions=40).selectExpr("id", "0 AS year")))
+    with monkeypatch.context() as patch:
+        patch.setattr("snapstrata.plans.merge.SMALL_FILE_BYTES", 0)
+        after = table.read(table.publish(draft_merge(table, pairs((5, 1), (399, 1), (400, 1)), ["id"])))
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 38
+    compacted = table.read(table.publish(draft_merge(table, pairs((6, 1)), ["id"])))
+    assert not set(after.inputFiles()) & set(compacted.inputFiles())
+    assert values(compacted) == [(key, int(key in (5, 6, 399, 400))) for key in range(401)]
+
+
 def test_unused_folders_are_those_of_old_versions_and_abandoned_drafts(lake, pairs):
     table = lake.table("gold", "t")
     old, _ = table.overwrite(pairs((1, 1))), table.overwrite(pairs((2, 2)))
     abandoned = table.draft_overwrite(pairs((3, 3)))
     unused = {keep: {path.rpartition("/")[2] for path in table.unused_folders(keep)} for keep in (1, 2)}
-    assert unused == {1: {*old.folders, *abandoned.folders}, 2: set(abandoned.folders)}
+    assert unused == {1: {*old.paths, *abandoned.paths}, 2: set(abandoned.paths)}
 
 
 def test_a_lock_keeps_out_other_runs_until_it_is_released(lake):
