@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from snapstrata.jobs import (
@@ -111,19 +113,23 @@ JOBS_WITH_SQL = [
     (views.stream_load_monitor, final_tables_sql.LOAD_WINDOWS),
     (speed_layer.stream_batch_speed_view, final_tables_sql.LINES_FROM_BOTH_LAYERS),
 ]
-every_job = pytest.mark.parametrize(("job", "sql"), JOBS_WITH_SQL, ids=[job.__name__ for job, _ in JOBS_WITH_SQL])
 
 
-@every_job
-def test_on_the_sample_tables(spark, sample_dir, job, sql):
-    assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """Start all selected comparisons. On small tables a job mostly waits, so several share the session."""
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
+    def compare(job, sql, tables):
+        assert_matches_sql(job(spark, folders[tables]), sql, folders[tables])
 
-@every_job
-def test_on_odd_rows(spark, odd_dir, job, sql):
-    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_empty_tables(spark, empty_dir, job, sql):
-    assert_matches_sql(job(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize(("job", "sql"), JOBS_WITH_SQL, ids=[job.__name__ for job, _ in JOBS_WITH_SQL])
+def test_job_matches_sql(request, comparisons, job, sql, tables):
+    comparisons[request.node.name].result()
