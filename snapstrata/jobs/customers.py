@@ -75,7 +75,7 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     clustered = accounts.join(linked, "customer_key", "left").select(
         "customer_key", F.coalesce("cluster_key", "customer_key").alias("cluster_key")
     )
-    return lookup(clustered, sizes, "cluster_key").select(*clustered.columns, "cluster_size").fillna(1, "cluster_size")
+    return lookup(clustered, sizes, "cluster_key").fillna(1, "cluster_size")
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_orders: int = 10, max_size: int = 4) -> DataFrame:

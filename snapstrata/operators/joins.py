@@ -7,19 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapstrata.functions.columns import quoted
+
 MAX_BROADCAST_ROWS = 200_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, which may be skewed, to a ``table`` that has few rows per key.
+    """Add the other columns of ``table``, which has few rows per key, to ``rows``, which may be skewed.
 
     Spark broadcasts the table if it finds it small. Otherwise adaptive execution splits the hot
-    partitions of ``rows`` over many tasks, but only if both sides come straight out of a shuffle.
-    A table that was just deduplicated by the same key would skip its shuffle and so switch the
-    splitting off. ``greatest(key, key)`` is the key itself, but hides that partitioning.
+    partitions of ``rows`` over many tasks, but it gives that up whenever a step before or after the
+    join shares the join's partitioning, as deduplicating the table by the same key does. So the
+    join runs on ``greatest(key, key)``: the key itself, in a form that no other step is partitioned by.
     """
     key = [on] if isinstance(on, str) else list(on)
-    return rows.join(table.withColumns({name: F.greatest(name, name) for name in key}), key, how)
+    copies = {f"_on_{name}": F.expr(f"greatest({quoted(name)}, {quoted(name)})") for name in key}
+    return rows.withColumns(copies).join(table.withColumns(copies).drop(*key), list(copies), how).drop(*copies)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Running totals and numbering over an order that is too large for one task."""
+"""Running totals and numbering over an order that is too large for one task.
+
+The rows are cut into ranges of about equal size and stored, so that a retried task cannot move a
+row to another range. Each range is then counted on its own and shifted by the total of those
+before it. Only one number per range leaves the executors.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +17,8 @@ from snapstrata.session import materialize
 
 HOT_KEY_ROWS = 100_000
 _RANGE_CHUNK = 10_000
+# The lower 33 bits of monotonically_increasing_id count the rows of a partition.
+_IDS_PER_PARTITION = 1 << 33
 
 
 def has_hot_key(rows: DataFrame, key: Sequence[str], max_rows: int = HOT_KEY_ROWS) -> bool:
@@ -20,24 +27,18 @@ def has_hot_key(rows: DataFrame, key: Sequence[str], max_rows: int = HOT_KEY_ROW
 
 
 def running_total(rows: DataFrame, order: Sequence[str], weight: Column, name: str) -> DataFrame:
-    """Add ``name``: the sum of an integer ``weight`` over all rows up to this one in a unique ``order``.
-
-    The rows are cut into ranges of about equal size and stored, so that a retried task cannot move
-    a row to another range. Each range is summed on its own and then shifted by the total of those
-    before it; only one number per range leaves the executors.
-    """
-    ranged = rows.withColumn("_weight", weight).repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
-    totals = dict(ranged.groupBy("_range").agg(F.sum("_weight")).collect())
-    offsets = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
-    offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})[_range]")
-    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.withColumn(name, offset + F.sum("_weight").over(within)).drop("_range", "_weight")
+    """Add ``name``: the sum of an integer ``weight`` over all rows up to this one in a unique ``order``."""
+    ranged = _stored_ranges(rows, order)
+    within = Window.partitionBy("_range").orderBy("_index")
+    total = _total_of_earlier_ranges(ranged, weight) + F.sum(weight).over(within)
+    return ranged.withColumn(name, total).drop("_range", "_index")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows 1, 2, 3 and so on, without holes, in a unique ``order``."""
-    return running_total(rows, order, F.lit(1), name)
+    ranged = _stored_ranges(rows, order)
+    number = _total_of_earlier_ranges(ranged, F.lit(1)) + F.col("_index") + 1
+    return ranged.withColumn(name, number).drop("_range", "_index")
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
@@ -49,3 +50,16 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     chunk_end = F.least(F.col("_chunk") + (_RANGE_CHUNK - 1), last)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return chunks.repartition(tasks).withColumn(name, F.explode(F.sequence("_chunk", chunk_end))).drop("_chunk")
+
+
+def _stored_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows with the number of their ``_range`` and their ``_index`` in it, both from 0."""
+    index = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_index": index}), "ranges")
+
+
+def _total_of_earlier_ranges(ranged: DataFrame, weight: Column) -> Column:
+    totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
+    offsets = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")

@@ -42,7 +42,7 @@ def with_next_start(history: DataFrame, validity: Validity, spread: bool | None
     starts = number_rows(history.select(*key, start).distinct(), [*key, start], "_number")
     following = starts.select(*key, F.col(start).alias(NEXT_START), (F.col("_number") - 1).alias("_number"))
     links = starts.join(following, [*key, "_number"]).drop("_number")
-    return lookup(history, links, [*key, start]).select(*history.columns, NEXT_START)
+    return lookup(history, links, [*key, start])
 
 
 def expire_superseded(history: DataFrame, validity: Validity, spread: bool | None = None) -> DataFrame:

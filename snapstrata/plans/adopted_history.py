@@ -18,7 +18,7 @@ from snapstrata.operators.validity import Validity, expire_superseded, repair
 from snapstrata.plans.lake import Lake
 from snapstrata.plans.progress import applied_loads, loads_note
 from snapstrata.plans.quarantine import Quarantine
-from snapstrata.session import run_all
+from snapstrata.session import materialize, run_all
 from snapstrata.sources.snapshots import Delivery
 
 logger = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ class AdoptedHistory:
             opened = drop_known(sightings, stored.select(*entity.state).distinct(), entity.state).withColumns(
                 {validity.start: F.col(LOAD_TS), validity.end: instant(OPEN_END), validity.current: F.lit(True)}
             )
-            combined = stored.unionByName(opened.select(*self._columns))
+            combined = stored.unionByName(materialize(opened.select(*self._columns), "new-versions"))
             merged = expire_superseded(combined, validity, has_hot_key(stored, entity.key))
             _, draft = run_all(
                 self.lake.spark,

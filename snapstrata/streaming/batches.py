@@ -14,6 +14,7 @@ from snapstrata.plans.lake import Lake
 from snapstrata.plans.layers import is_loadable
 from snapstrata.plans.quarantine import Quarantine
 from snapstrata.session import run_all
+from snapstrata.sources.files import Folder
 from snapstrata.sources.snapshots import snapshot_table
 from snapstrata.sources.table import Table
 
@@ -37,6 +38,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` as a stream. By default a batch takes all new files."""
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir}/{name}.parquet")
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
