@@ -1,7 +1,5 @@
 """Layered tables from full snapshots, on plain Apache Spark."""
 
-import logging
-
 from snapstrata.entity import Detect, Entity, Kind, YearPartition
 from snapstrata.plans.flow import EntityFlow
 from snapstrata.plans.lake import Lake
@@ -9,5 +7,3 @@ from snapstrata.session import build_session
 from snapstrata.sources.snapshots import Delivery
 
 __all__ = ["Delivery", "Detect", "Entity", "EntityFlow", "Kind", "Lake", "YearPartition", "build_session"]
-
-logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -58,8 +58,9 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Take one snapshot of CSV files through every layer."""
     lake, (entity,) = Lake(spark, options.lake), _entities(options)
-    CsvLanding(lake, entity, keep_new_columns=True).land(read_csv_files(spark, options.files, options.at))
     flow = EntityFlow(lake, entity)
+    if options.at not in flow.landing.loads:
+        CsvLanding(lake, entity, keep_new_columns=True).land(read_csv_files(spark, options.files, options.at))
     changed = flow.run()
     LoadLog(flow).record()
     return _report(BuildResult({entity.name: changed}, {}))

@@ -43,7 +43,7 @@ PRODUCT_VALIDITY = Validity(PRODUCT.key, "valid_from", "valid_to", "is_current")
 
 def read_versions(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """The history that a flow would store for master data, straight from the snapshots."""
-    logged = first_sightings(read_counting(spark, data_dir, entity), entity.state)
+    logged = first_sightings(read_counting(spark, data_dir, entity), entity.key, entity.tracked)
     return with_validity(logged, entity.key, LOAD_TS).drop(LOAD_TS)
 
 

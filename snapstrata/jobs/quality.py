@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
+from snapstrata.errors import CheckFailedError
 from snapstrata.functions.columns import any_null, instants, is_positive
 from snapstrata.functions.hashing import SEPARATOR
 from snapstrata.jobs.histories import PRODUCT_VALIDITY, PRODUCT_VERSIONS
@@ -27,8 +27,6 @@ from snapstrata.retail import CUSTOMER, ENTITIES, ORDER, ORDERROW, PRODUCT, STOR
 from snapstrata.session import materialize
 from snapstrata.sources.snapshots import read_delivery, read_latest, read_snapshots, read_table, snapshot_table
 
-logger = logging.getLogger(__name__)
-
 
 def dq_not_null(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Count the nulls in every key column of every entity and load. The failing rows are stored as JSON."""
@@ -93,10 +91,14 @@ def check_sources(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     return run_checks(Lake.open(spark, lake_dir), "source_checks", suite)
 
 
-def dq_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The rows of ``check_sources``: the violations of every check, attached to the table that it tests."""
+def dq_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None, must_pass: bool = False) -> DataFrame:
+    """The rows of ``check_sources``: the violations of every check, attached to the table that it tests.
+
+    With ``must_pass``, a failed check raises ``CheckFailedError`` once the whole report is stored.
+    """
     report = check_sources(spark, data_dir, lake_dir)
-    logger.log(logging.INFO if report.passed else logging.WARNING, "all source checks passed: %s", report.passed)
+    if must_pass and not report.passed:
+        raise CheckFailedError(f"the tables in {data_dir} failed their checks")
     return report.rows
 
 
@@ -119,7 +121,7 @@ def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_gold_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders where gold differs from the newest snapshot, since the log ignores deletes and reverts."""
     delivery = read_delivery(spark, data_dir, ORDER)
-    logged = first_sightings(counting_rows(delivery.rows, ORDER.key), ORDER.state)
+    logged = first_sightings(counting_rows(delivery.rows, ORDER.key), ORDER.key, ORDER.tracked)
     gold = first_row(logged, ORDER.key, F.desc(LOAD_TS))
     found = disagreements(gold, latest_rows(delivery.newest().rows, ORDER.key), ORDER.key, ORDER.tracked)
     return found.select("order_key", "status", "differing_columns", F.col(LOAD_TS).alias("gold_ingested_at"))

@@ -114,7 +114,8 @@ def _column_metrics(entity: Entity) -> Column:
         if data_type == "string":
             metrics.append(_typical(f"typical_length:{name}", f"length({column})"))
         elif data_type in _NUMBERS and not name.endswith("_key"):
-            metrics.append(_typical(f"typical_value:{name}", f"IF(abs({column}) < DOUBLE('Infinity'), {column}, NULL)"))
+            is_finite = f"abs(double({column})) < double('Infinity')"
+            metrics.append(_typical(f"typical_value:{name}", f"IF({is_finite}, {column}, NULL)"))
     return F.expr(f"array({', '.join(metrics)})")
 
 

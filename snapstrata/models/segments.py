@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ def customer_segments(spark: SparkSession, data_dir: str, lake_dir: str | None =
     the mean and deviation that scale its feature, which is all it takes to place a new customer.
     """
     buyers = read_buyers(spark, data_dir)
-    logs = [F.log1p(name) for name in FEATURES]
+    logs = [F.log1p(F.least(name, F.lit(sys.float_info.max))) for name in FEATURES]
     moments = buyers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
     count, means, deviations = moments.first()
     if not count:

@@ -17,9 +17,12 @@ from snapstrata.names import CHANGE_TYPE, DELETE, INSERT, LOAD_TS, UPDATE
 from snapstrata.operators.dedup import first_row
 
 
-def first_sightings(rows: DataFrame, state: Sequence[str], time: str = LOAD_TS) -> DataFrame:
-    """The earliest row for every distinct combination of the ``state`` columns."""
-    return first_row(rows, state, time)
+def first_sightings(rows: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """The earliest row for every distinct state of each key.
+
+    The shuffle is by key alone, so that a following window or join by key needs none of its own.
+    """
+    return first_row(rows.repartition(*key), [*key, *tracked], LOAD_TS)
 
 
 def drop_logged(rows: DataFrame, log: DataFrame, key: Sequence[str], state: Sequence[str]) -> DataFrame:

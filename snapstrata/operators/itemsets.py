@@ -1,8 +1,20 @@
-"""Exact frequent itemsets up to a given size."""
+"""Exact frequent itemsets up to a given size.
+
+Spark's FP-growth cannot stop at a size, so a few large baskets that resemble each other make it
+list astronomically many sets. Here sets grow by one item at a time, and a basket only proposes a
+set if it holds two frequent sets that differ in their last item (Apriori). Two kinds of basket
+would still propose far too much, and both are counted exactly without doing so:
+
+* Equal baskets propose once, with their number of copies as a weight.
+* The largest baskets propose nothing. Fewer than the minimum count are set aside, so every frequent
+  set is still proposed by another basket, and a bit mask per item adds their share to its count.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapstrata.operators.joins import lookup
@@ -17,43 +29,55 @@ def frequent_itemsets(contents: DataFrame, min_count: int, max_size: int) -> Dat
 
     ``contents`` has a ``basket`` and an ``item`` column. The result has the sorted ``items``, their
     ``basket_count`` and its share of all baskets as ``support``.
-
-    Spark's FP-growth cannot stop at a size, so a few large baskets that resemble each other make it
-    list astronomically many sets. Here sets grow by one item at a time, and a basket only proposes
-    a set if it holds two frequent sets that differ in their last item (Apriori).
-
-    The largest baskets propose nothing. Fewer than ``min_count`` are set aside, so every frequent
-    set is still proposed by another basket, and a bit mask per item adds their share to its count.
     """
-    contents = materialize(contents.select("basket", "item").distinct(), "baskets")
-    sizes = contents.groupBy("basket").count()
-    basket_total = sizes.count()
-    largest = [row.basket for row in sizes.orderBy(F.desc("count")).take(min(min_count - 1, _MASK_BITS))]
+    contents = materialize(contents.select("basket", "item").distinct(), "contents")
+    baskets = materialize(_summaries(contents), "baskets")
+    bit = _bit_per_basket([row.basket for row in baskets.orderBy(F.desc("size")).take(min(min_count - 1, _MASK_BITS))])
 
-    bit = F.lit(0).cast("bigint")
-    for position, basket in enumerate(largest):
-        bit = F.when(F.col("basket") == basket, 1 << position).otherwise(bit)
     items = contents.groupBy("item").agg(F.count("*").alias("basket_count"), F.bit_or(bit).alias("in_largest"))
-    proposals = lookup(contents.where(bit == 0), items.where(F.col("basket_count") >= min_count), "item", "inner")
-    proposals = proposals.selectExpr("basket", "item AS item_1", "in_largest")
+    proposing = (
+        baskets.where((bit == 0) & (F.col("size") > 1))
+        .groupBy("size", "digest_high", "digest_low")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+    )
+    proposals = lookup(contents, proposing, "basket", "inner")
+    proposals = lookup(proposals, items.where(F.col("basket_count") >= min_count), "item", "inner")
+    proposals = proposals.selectExpr("basket", "copies", "item AS item_1", "in_largest")
 
     found = []
     for size in range(2, max_size + 1):
         columns = [f"item_{position}" for position in range(1, size + 1)]
         proposals = _extend(materialize(proposals, "occurrences"), columns)
-        counted = proposals.groupBy(*columns).agg(F.expr("count(*) + bit_count(max(in_largest)) AS basket_count"))
+        counted = proposals.groupBy(*columns).agg(F.expr("sum(copies) + bit_count(max(in_largest)) AS basket_count"))
         frequent = materialize(counted.where(F.col("basket_count") >= min_count), "itemsets")
         found.append(frequent.select(F.array(*columns).alias("items"), "basket_count"))
-        proposals = proposals.join(frequent, columns, "left_semi")
-    return union_all(found).withColumn("support", F.col("basket_count") / basket_total)
+        proposals = lookup(proposals, frequent, columns, "left_semi")
+    return union_all(found).withColumn("support", F.col("basket_count") / baskets.count())
+
+
+def _summaries(contents: DataFrame) -> DataFrame:
+    """Each basket's ``size``, and a 128-bit digest of its items that does not depend on their order."""
+    return contents.groupBy("basket").agg(
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64(F.lit(1), "item")).alias("digest_high"),
+        F.bit_xor(F.xxhash64(F.lit(2), "item")).alias("digest_low"),
+    )
+
+
+def _bit_per_basket(baskets: Sequence[object]) -> Column:
+    """A different single bit for each of the given baskets, and 0 for all others."""
+    bit = F.lit(0).cast("bigint")
+    for position, basket in enumerate(baskets):
+        bit = F.when(F.col("basket") == basket, 1 << position).otherwise(bit)
+    return bit
 
 
 def _extend(occurrences: DataFrame, columns: list[str]) -> DataFrame:
     """Combine the sets of a basket that agree in all but their last item into sets with ``columns``."""
     *prefix, last, added = columns
-    partners = occurrences.withColumnsRenamed({last: added, "in_largest": "partner_in_largest"})
+    partners = occurrences.selectExpr("basket", *prefix, f"{last} AS {added}", "in_largest AS partner_in_largest")
     return (
         occurrences.join(partners, ["basket", *prefix])
         .where(F.col(last) < F.col(added))
-        .selectExpr("basket", *columns, "in_largest & partner_in_largest AS in_largest")
+        .selectExpr("basket", "copies", *columns, "in_largest & partner_in_largest AS in_largest")
     )

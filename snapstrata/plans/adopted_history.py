@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +11,17 @@ from snapstrata.entity import Entity
 from snapstrata.functions.columns import instant
 from snapstrata.names import LOAD_TS, OPEN_END, SILVER
 from snapstrata.operators.changes import drop_known, first_sightings
-from snapstrata.operators.checks import history_violations, require_clean
+from snapstrata.operators.checks import HISTORY_CHECKS, history_violations, require_clean
 from snapstrata.operators.dedup import counting_rows
 from snapstrata.operators.ordered import has_hot_key
 from snapstrata.operators.validity import Validity, expire_superseded, repair
+from snapstrata.plans.check_report import CheckReport, Checks, run_checks
 from snapstrata.plans.lake import Lake
 from snapstrata.plans.progress import applied_loads, loads_note
 from snapstrata.plans.quarantine import Quarantine
 from snapstrata.session import materialize, run_all
 from snapstrata.sources.snapshots import Delivery
 
-logger = logging.getLogger(__name__)
-
 
 class AdoptedHistory:
     """A silver history that starts from given rows instead of a bronze log. Each change is published at once."""
@@ -48,7 +47,9 @@ class AdoptedHistory:
             pending, stored = delivery.after(applied_loads(self.table)), self.read()
             if not pending.loads and self.table.note("loads") is not None:
                 return
-            sightings = first_sightings(counting_rows(pending.rows, entity.key, entity.precedence), entity.state)
+            sightings = first_sightings(
+                counting_rows(pending.rows, entity.key, entity.precedence), entity.key, entity.tracked
+            )
             opened = drop_known(sightings, stored.select(*entity.state).distinct(), entity.state).withColumns(
                 {validity.start: F.col(LOAD_TS), validity.end: instant(OPEN_END), validity.current: F.lit(True)}
             )
@@ -74,9 +75,7 @@ class AdoptedHistory:
             require_clean(self.table.path, history_violations(self.table.read(draft), self.validity, spread))
             return self.table.read(self.table.publish(draft))
 
-    def report_damage(self) -> dict[str, int]:
-        """Count the gaps, overlaps and wrong current flags that remain, and warn if there are any."""
-        violations = history_violations(self.read(), self.validity)
-        if any(violations.values()):
-            logger.warning("%s is damaged: %s", self.table.path, violations)
-        return violations
+    def report_damage(self) -> CheckReport:
+        """Count the gaps, overlaps and wrong current flags that remain, and store the counts."""
+        checks = Checks(self.entity.name, HISTORY_CHECKS, partial(history_violations, self.read(), self.validity))
+        return run_checks(self.lake, f"{self.entity.name}_checks", [checks])

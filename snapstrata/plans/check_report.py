@@ -50,8 +50,10 @@ def run_checks(lake: Lake, name: str, suite: Sequence[Checks]) -> CheckReport:
             logger.error("could not check %s: %s", checks.table, run.exception())
         counts = {} if run.exception() else run.result()
         results += [(checks.table, check, counts.get(check), counts.get(check) == 0) for check in checks.names]
-    passed = all(result[-1] for result in results)
+    failed = [f"{table}.{check}" for table, check, _, passed in results if not passed]
+    if failed:
+        logger.warning("%d of %d checks failed: %s", len(failed), len(results), ", ".join(failed))
     table = lake.table(AUDIT, name)
     rows = literal_rows(lake.spark, results, "table_name string, check_name string, violations bigint, passed boolean")
-    table.overwrite(rows.hint("rebalance"), passed=passed)
-    return CheckReport(table.read(), passed)
+    table.overwrite(rows.hint("rebalance"), passed=not failed)
+    return CheckReport(table.read(), passed=not failed)

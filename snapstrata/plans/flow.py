@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity, Kind
-from snapstrata.errors import AppendOnlyError
+from snapstrata.errors import AppendOnlyError, CheckFailedError
 from snapstrata.functions.columns import instant
 from snapstrata.names import BRONZE, GOLD, INGESTED_AT, LANDING, LAYERS, QUARANTINE, SERVING, SILVER
 from snapstrata.operators.checks import copy_violations, require_clean
@@ -54,6 +54,8 @@ class EntityFlow:
         ``steps`` are the layers to work on. Without landing, bronze reads the delivery itself,
         which saves a copy when the source is already a typed table.
         """
+        if unknown := set(steps).difference(LAYERS):
+            raise ValueError(f"{sorted(unknown)} are not among the layers {LAYERS}")
         if delivery:
             delivery = Delivery(cleanse(delivery.rows, self.entity), delivery.loads)
         with self.lake.exclusive(self.entity.name):
@@ -89,6 +91,8 @@ class EntityFlow:
 
     def violations(self, layer: str) -> dict[str, int]:
         """Run the checks of bronze, silver or gold on what is stored now."""
+        if not any(self._version_numbers().values()):
+            raise CheckFailedError(f"{self.lake.root} has no tables of {self.entity.name}")
         return layers.violations(self.entity, layer, self.read(layer))
 
     def full_refresh(self, layer: str) -> None:

@@ -31,7 +31,7 @@ class Lake:
     spark: SparkSession
     root: str
     view_prefix: str = ""
-    lease: timedelta = timedelta(hours=6)
+    lease: timedelta = timedelta(minutes=5)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> Lake:

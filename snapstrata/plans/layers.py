@@ -42,27 +42,31 @@ def with_partition(entity: Entity, rows: DataFrame) -> DataFrame:
 
 def bronze_rows(entity: Entity, delivery: Delivery, log: DataFrame) -> DataFrame:
     """The rows that a delivery adds to the bronze ``log``."""
-    single_load = len(delivery.loads) == 1
+    key, tracked, single_load = entity.key, entity.tracked, len(delivery.loads) == 1
     # A single snapshot is shuffled only once: by key, which also suits the comparison with the log.
-    counted_per = entity.key if single_load else (*entity.key, LOAD_TS)
+    counted_per = key if single_load else (*key, LOAD_TS)
     rows = first_row(delivery.rows.where(is_loadable(entity)), counted_per, *entity.precedence).drop(ROW_ID)
     if entity.detect is Detect.UNSEEN_STATES:
-        new = drop_logged(rows if single_load else first_sightings(rows, entity.state), log, entity.key, entity.state)
+        new = drop_logged(rows if single_load else first_sightings(rows, key, tracked), log, key, entity.state)
     else:
-        before = newest_logged(log, entity.key).select(*entity.columns)
+        before = newest_logged(log, key).select(*entity.columns)
         deletes = entity.detect is Detect.CHANGES_AND_DELETES
-        new = change_feed(rows, before, entity.key, entity.tracked, delivery.loads, deletes=deletes)
+        new = change_feed(rows, before, key, tracked, delivery.loads, deletes=deletes)
     stamped = new.withColumnRenamed(LOAD_TS, INGESTED_AT).withColumn(DEDUP_HASH, row_hash(entity.types(entity.state)))
     return with_partition(entity, stamped)
 
 
 def silver_rows(entity: Entity, stored: DataFrame, logged: DataFrame) -> DataFrame:
-    """The ``stored`` silver rows of master data or facts, after newly ``logged`` rows are applied."""
+    """The ``stored`` silver rows of master data or facts, after newly ``logged`` rows are applied.
+
+    The row hash is as long as a whole fact row, so it is only added after the shuffle.
+    """
+    stored = stored.drop(SCD1_HASH, SCD2_HASH)
     logged = logged.drop(*(name for name in logged.columns if name not in (*stored.columns, CHANGE_TYPE)))
     if entity.kind is Kind.FACT:
-        return upsert(stored, logged.withColumn(SCD1_HASH, row_hash(entity.types(entity.tracked))), entity.key)
+        return upsert(stored, logged, entity.key).withColumn(SCD1_HASH, row_hash(entity.types(entity.tracked)))
     hashed = entity.types((*entity.key, *entity.versioned) if entity.versioned else entity.state)
-    return merge_versions(stored, logged.withColumn(SCD2_HASH, row_hash(hashed)), entity.key, entity.versioned)
+    return merge_versions(stored, logged, entity.key, entity.versioned).withColumn(SCD2_HASH, row_hash(hashed))
 
 
 def lookup_rows(entity: Entity, log: DataFrame) -> DataFrame:

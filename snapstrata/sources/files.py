@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Iterator
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from snapstrata.errors import ConcurrentRunError
 
+_RENEWALS_PER_LEASE = 4
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk. Names are relative to it."""
@@ -59,17 +62,35 @@ class Folder:
         """Hold the folder as a lock, or raise ``ConcurrentRunError`` if another run holds it.
 
         A run first leaves a claim and then looks for others, so of two runs that start together at
-        least one gives way. The claim of a run that was killed is ignored once its lease is over.
+        least one gives way. A live run keeps renewing its claim; that of a killed run is ignored once
+        its ``lease`` is over.
         """
-        claim = f"{int(time.time() + lease.total_seconds())}-{uuid.uuid4().hex}"
-        self._system.create(self._at(claim), False).close()
+        owner, own_claims, released = uuid.uuid4().hex, [], threading.Event()
+
+        def renew() -> None:
+            own_claims.append(self._at(f"{time.time() + lease.total_seconds():.3f}-{owner}"))
+            self._system.create(own_claims[-1], False).close()
+            while len(own_claims) > 1:
+                self._system.delete(own_claims.pop(0), False)
+
+        def keep_renewing() -> None:
+            while not released.wait(lease.total_seconds() / _RENEWALS_PER_LEASE):
+                renew()
+
+        renew()
+        renewer = threading.Thread(target=keep_renewing, daemon=True)
+        renewer.start()
         try:
-            for other in self.names():
-                if other != claim and int(other.partition("-")[0]) > time.time():
-                    raise ConcurrentRunError(f"another run holds {self.path}/{other}")
+            for claim in self.names():
+                expiry, _, holder = claim.partition("-")
+                if holder != owner and float(expiry) > time.time():
+                    raise ConcurrentRunError(f"another run holds {self.path}/{claim}")
             yield
         finally:
-            self._system.delete(self._at(claim), False)
+            released.set()
+            renewer.join()
+            for claim in own_claims:
+                self._system.delete(claim, False)
 
     def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

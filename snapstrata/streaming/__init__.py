@@ -3,4 +3,7 @@
 Each takes a streaming DataFrame, processes what is available and stops. Started again on the same
 lake, it continues from its checkpoint without losing or doubling a row. The functions named
 ``stream_*`` apply them to the retail tables in a data folder.
+
+A stream owns the tables of its entity. To load a source both ways into one lake, give the stream an
+``Entity.variant`` with a name of its own.
 """

@@ -87,7 +87,7 @@ class StreamedHistory:
         entity = self.entity
         logged = stored.select(*entity.columns, F.col(VALID_FROM).alias(LOAD_TS))
         standing = logged.join(winners, [*entity.key, LOAD_TS], "left_anti")
-        sightings = first_sightings(standing.unionByName(winners.select(*logged.columns)), entity.state)
+        sightings = first_sightings(standing.unionByName(winners.select(*logged.columns)), entity.key, entity.tracked)
         return with_validity(sightings, entity.key, LOAD_TS).drop(LOAD_TS)
 
 

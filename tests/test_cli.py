@@ -18,6 +18,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 def test_a_declared_entity_is_loaded_from_csv_checked_and_refreshed(lake, tmp_path, capsys):
     (tmp_path / "entities.toml").write_text(DECLARATION)
     where = ["--lake", lake.root, "--declarations", str(tmp_path / "entities.toml")]
+    assert main(["check", *where]) == 1
     for load, text in (("2026-03-01", "DepotId,City\n1,Oslo\nx,y\n"), ("2026-03-02", "City,DepotId\nBergen,1\n")):
         (tmp_path / f"{load}.csv").write_text(text)
         assert main(["load-csv", "depot", str(tmp_path / f"{load}.csv"), "--at", load, *where]) == 0

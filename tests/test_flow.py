@@ -188,11 +188,13 @@ def test_a_damaged_history_fails_the_checks_until_it_is_rebuilt_from_bronze(spar
     assert check_layers(lake, [ITEM]).passed
 
 
-def test_late_loads_untimed_rows_and_simultaneous_runs_are_refused(spark, lake):
+def test_late_loads_unknown_steps_untimed_rows_and_simultaneous_runs_are_refused(spark, lake):
     flow = EntityFlow(lake, ITEM)
     flow.run(deliver(spark, ITEM, {2: [(1, "a")]}), (BRONZE,))
     with pytest.raises(LateLoadError):
         flow.run(deliver(spark, ITEM, {1: [(1, "b")]}), (BRONZE,))
+    with pytest.raises(ValueError, match="platinum"):
+        flow.run(steps=["platinum"])
     with pytest.raises(ContractError):
         Delivery.of(spark.sql("SELECT CAST(NULL AS timestamp_ntz) AS load_ts"))
     with lake.exclusive("item"), pytest.raises(ConcurrentRunError):

@@ -5,9 +5,21 @@ from pathlib import Path
 
 import pytest
 
-from snapstrata.jobs import dates_and_rates, dates_and_rates_sql, histories, histories_sql, quality, sales, serving
+from snapstrata.errors import CheckFailedError
+from snapstrata.jobs import (
+    dates_and_rates,
+    dates_and_rates_sql,
+    histories,
+    histories_sql,
+    quality,
+    sales,
+    serving,
+    upserts,
+)
 from snapstrata.jobs.daily_revenue import DailyRevenue
 from snapstrata.operators.checks import key_violations
+from snapstrata.plans.flow import EntityFlow
+from snapstrata.plans.progress import loads_of
 from snapstrata.retail import CALENDAR, FX, ORDER, ORDERROW
 from snapstrata.sources.snapshots import read_latest
 from tests.support import assert_matches_sql, deliver, values
@@ -43,11 +55,23 @@ def test_an_inherited_history_can_be_merged_expired_and_repaired_in_turn(spark,
     for _ in range(2):
         merged = histories.scd2_products_merge(spark, odd_dir, lake.root)
         assert_matches_sql(merged, histories_sql.MERGED_PRODUCT_VERSIONS, odd_dir)
+    assert lake.table("audit", "product_versions_checks").note("passed") is False
     assert histories.scd2_expire_superseded(spark, odd_dir, lake.root).where("was_expired").isEmpty()
     repaired = histories.scd2_repair_history(spark, odd_dir, lake.root)
     assert repaired.groupBy().sum("merged_rows").first()[0] == merged.count()
 
 
+def test_reported_partition_sizes_are_those_of_the_stored_table_after_each_load(spark, odd_dir, lake):
+    report = upserts.scd1_orders_partition_merge(spark, odd_dir, lake.root).collect()
+    flow, sizes = EntityFlow(lake, ORDER), {}
+    for number in range(1, flow.silver.current().number + 1):
+        version = flow.silver.version(number)
+        load = loads_of(flow.bronze.version(version.notes["source_version"]))[-1]
+        sizes[load] = dict(flow.silver.read(version).groupBy("order_year").count().collect())
+    assert any(row.moved_out for row in report)
+    assert [row.rows_after for row in report] == [sizes[row.load_ts].get(row.order_year, 0) for row in report]
+
+
 def test_dimensions_are_numbered_from_the_unknown_member(spark, odd_dir, lake):
     sales.star_schema_facts(spark, odd_dir, lake.root)
     for name in ("customer", "product", "store"):
@@ -70,6 +94,8 @@ def test_a_check_that_cannot_run_fails_without_stopping_the_others(spark, empty_
             (tmp_path / table.name).write_bytes(table.read_bytes())
     report = quality.check_sources(spark, str(tmp_path))
     assert not report.passed
+    with pytest.raises(CheckFailedError):
+        quality.dq_report(spark, str(tmp_path), must_pass=True)
     assert report.rows.where("passed").count() == 15
     assert values(report.rows.where("NOT passed"), "table_name", "violations") == [("store_snapshots", None)] * 2
 

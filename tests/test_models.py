@@ -49,6 +49,11 @@ def test_delivery_days(spark, any_dir, large_dir, lake):
         assert reported["rmse"] < 0.6 * reported["baseline_rmse"]
 
 
+def test_delivery_days_are_zero_without_a_past(spark, sample_dir, tmp_path):
+    only_new = with_other_orders(sample_dir, tmp_path, "SELECT * FROM order_snapshots WHERE order_date >= '2025-07-01'")
+    assert values(delivery.delivery_days_model(spark, only_new).select("predicted_days").distinct()) == [(0.0,)]
+
+
 def test_demand_forecast(spark, any_dir, large_dir, lake):
     forecast = demand.category_demand_forecast(spark, any_dir, lake.root)
     actual = f"""

@@ -1,5 +1,6 @@
 """Operators against brute force, with the hot keys and long chains that they are built for."""
 
+import math
 import random
 import statistics
 from collections import Counter
@@ -148,6 +149,12 @@ def test_a_basket_with_most_of_the_rows_counts_without_being_paired_up(spark):
     assert values(frequent_itemsets(giant.union(small).union(singles), 3, 3), "items", "basket_count") == [([5, 6], 3)]
 
 
+def test_many_copies_of_a_basket_propose_their_sets_once(spark):
+    copies = spark.range(50_000 * 20).selectExpr("id DIV 20 AS basket", "id % 20 AS item")
+    sets = frequent_itemsets(copies, 10, 4).groupBy(F.size("items").alias("size"), "basket_count").count()
+    assert values(sets) == [(size, 50_000, math.comb(20, size)) for size in (2, 3, 4)]
+
+
 def test_the_median_is_exact(spark):
     dice = random.Random(8)
     groups = {

@@ -1,7 +1,9 @@
 """Stored tables: all-or-nothing publishing, contracts, schema growth and locks."""
 
+import time
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -120,9 +122,20 @@ def test_a_lock_keeps_out_other_runs_until_it_is_released(lake):
         pass
 
 
-def test_the_lock_of_a_dead_run_expires(lake):
-    with replace(lake, lease=timedelta(seconds=-1)).exclusive("order"), lake.exclusive("order"):
+def test_the_lock_of_a_killed_run_expires(lake):
+    claim = Path(lake.path("locks", "order"), f"{time.time() - 1}-killed")
+    claim.parent.mkdir(parents=True)
+    claim.touch()
+    with lake.exclusive("order"):
         pass
+    assert list(claim.parent.iterdir()) == [claim]
+
+
+def test_a_live_run_keeps_its_lock_beyond_the_lease(lake):
+    with replace(lake, lease=timedelta(seconds=2)).exclusive("order"):
+        time.sleep(3)
+        with pytest.raises(ConcurrentRunError), lake.exclusive("order"):
+            pass
 
 
 def test_scratch_space_is_where_the_session_says(spark):
