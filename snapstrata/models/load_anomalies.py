@@ -100,7 +100,7 @@ def _change_counts(entity: Entity, delivery: Delivery) -> DataFrame:
     """The ``inserts``, ``updates`` and ``deletes`` of each load that has any. Only fingerprints are shuffled."""
     fingerprints = delivery.rows.select(ROW_ID, LOAD_TS, *entity.key, fingerprint(entity.state).alias("_state"))
     states = counting_rows(fingerprints, entity.key)
-    feed = change_feed(states, states.limit(0), entity.key, ["_state"], delivery.loads, deletes=True)
+    feed = change_feed(states, states.where("false"), entity.key, ["_state"], delivery.loads, deletes=True)
     return feed.groupBy(LOAD_TS).agg(*(F.count_if(F.col(CHANGE_TYPE) == kind).alias(f"{kind}s") for kind in _CHANGES))
 
 

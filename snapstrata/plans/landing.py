@@ -13,6 +13,7 @@ from snapstrata.functions.columns import instants
 from snapstrata.names import LANDING, LOAD_TS
 from snapstrata.plans.contracts import landing_contract
 from snapstrata.plans.lake import Lake
+from snapstrata.plans.layers import is_loadable
 from snapstrata.plans.progress import applied_loads, loads_note
 from snapstrata.sources.snapshots import Delivery
 from snapstrata.sources.table import Version
@@ -23,12 +24,13 @@ _TURN = "_turn"
 class Landing:
     """Lands the snapshots of one entity.
 
-    A delivery of several snapshots is written in a single pass, one folder per snapshot, and the
+    A delivery of several snapshots is written in a single pass, into separate folders, and the
     snapshots then replace each other in turn. Version n of the table is thus the n-th load, which
     lets a later layer fetch exactly the loads that it still lacks.
     """
 
     def __init__(self, lake: Lake, entity: Entity) -> None:
+        self.entity = entity
         self.table = lake.table(LANDING, entity.name, landing_contract(entity), partition_by=_TURN)
 
     @property
@@ -47,16 +49,21 @@ class Landing:
             self.publish(self.draft(pending, F.lit(True)), pending.loads)
 
     def draft(self, delivery: Delivery, accepted: Column) -> Version:
-        """Write a delivery without showing it. Rows that are not ``accepted`` are only ever in the draft."""
+        """Write a delivery without showing it. Rows that are not ``accepted`` are only ever in the draft.
+
+        Rows that bronze will reject get files of their own, under the negative turn, so that the
+        quarantine can skip all other files by their null counts.
+        """
         turn = F.when(accepted, F.array_position(instants(delivery.loads), F.col(LOAD_TS)))
-        return self.table.draft_overwrite(delivery.rows.withColumn(_TURN, turn))
+        folder = F.when(is_loadable(self.entity), turn).otherwise(-turn)
+        return self.table.draft_overwrite(delivery.rows.withColumn(_TURN, folder))
 
     def publish(self, draft: Version, loads: Sequence[datetime], hidden: Collection[str] = ()) -> None:
         """Show the snapshots of a draft in turn, without the ``hidden`` columns."""
         columns = {name: data_type for name, data_type in draft.columns.items() if name not in (_TURN, *hidden)}
-        turns = draft.partitions()
-        for offset, load in enumerate(loads):
-            snapshot = Version(draft.number + offset, columns, paths=turns.get(offset + 1, []))
+        folders = draft.partitions()
+        for turn, load in enumerate(loads, 1):
+            snapshot = Version(draft.number + turn - 1, columns, paths=folders.get(turn, []) + folders.get(-turn, []))
             self.table.publish(snapshot, loads=loads_note(self.table, [load]))
 
     def since(self, applied: Collection[datetime]) -> Delivery:
