@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapstrata.functions.columns import any_null
+from snapstrata.operators.joins import MAX_BROADCAST_ROWS
 from snapstrata.session import materialize
 from snapstrata.sources.table import Table, Version, relative_path
 
@@ -24,6 +25,19 @@ def right_sized(rows: DataFrame, table: Table) -> DataFrame:
     return rows.hint("rebalance", table.partition_by) if table.partition_by else rows.hint("rebalance")
 
 
+def read_matching(table: Table, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those stored rows whose key is among the ``incoming`` rows, which must be cheap to count.
+
+    Spark cannot broadcast the left side of a left or anti join, so comparing a small batch with a
+    large table would shuffle the whole table. If a count shows that the incoming rows are few,
+    their keys are broadcast to filter the table as it is scanned.
+    """
+    keys = incoming.select(*key)
+    if not table.exists or keys.count() > MAX_BROADCAST_ROWS:
+        return table.read()
+    return table.read().join(F.broadcast(keys), list(key), "left_semi")
+
+
 def draft_merge(table: Table, changes: DataFrame, key: Sequence[str], combine: Combine | None = None) -> Version:
     """Draft the table with the keys in ``changes`` replaced by ``combine(their stored rows, changes)``.
 

@@ -14,7 +14,7 @@ from snapstrata.names import BRONZE, INGESTED_AT, LANDING, LOAD_TS, QUARANTINE,
 from snapstrata.operators.changes import drop_known
 from snapstrata.plans.csv_landing import REJECTED_LINES
 from snapstrata.plans.lake import Lake
-from snapstrata.plans.merge import right_sized
+from snapstrata.plans.merge import read_matching, right_sized
 from snapstrata.plans.quarantine import set_aside
 from snapstrata.retail import CSV_FEEDS, ORDERROW
 from snapstrata.session import materialize
@@ -70,7 +70,8 @@ def log_distinct_records(lake: Lake, entity: Entity, stream: DataFrame) -> Table
     def apply(batch: Batch) -> None:
         if batch.is_new_to(log):
             records = batch.rows.groupBy(*entity.columns).agg(F.min(LOAD_TS).alias(INGESTED_AT))
-            log.append(right_sized(drop_known(records, log.read(), list(entity.columns)), log), batch=batch.mark)
+            unseen = drop_known(records, read_matching(log, batch.rows, entity.key), list(entity.columns))
+            log.append(right_sized(unseen, log), batch=batch.mark)
 
     run_quarantined(lake, entity, stream, apply)
     return log

@@ -13,12 +13,12 @@ from snapstrata.errors import LateLoadError
 from snapstrata.functions.columns import instant
 from snapstrata.names import LOAD_TS, LOADED_AT, SILVER, STAMPS, VALID_FROM
 from snapstrata.operators.changes import first_sightings
-from snapstrata.operators.dedup import counting_rows, lateness, superseding_rows
+from snapstrata.operators.dedup import lateness, superseding_rows
 from snapstrata.operators.history import with_validity
 from snapstrata.plans.contracts import gold_contract, versions_contract
 from snapstrata.plans.lake import Lake
 from snapstrata.plans.layers import with_partition
-from snapstrata.plans.merge import draft_merge, draft_upsert
+from snapstrata.plans.merge import draft_merge, draft_upsert, read_matching
 from snapstrata.retail import CUSTOMER, ORDER
 from snapstrata.session import materialize
 from snapstrata.sources.table import Table
@@ -68,20 +68,22 @@ class StreamedHistory:
 
     def _apply(self, batch: Batch) -> None:
         # The open load is published last, so a repeated batch finds it as it was and picks the same winners.
-        if not batch.is_new_to(self._open_load):
+        key, lowest_ids = self.entity.key, self._open_load
+        if not batch.is_new_to(lowest_ids):
             return
-        key, lowest_ids = self.entity.key, self._open_load.read()
-        winners = materialize(superseding_rows(batch.rows, lowest_ids, (*key, LOAD_TS)), "winners")
+        rivals = read_matching(lowest_ids, batch.rows, key)
+        winners = materialize(superseding_rows(batch.rows, rivals, (*key, LOAD_TS)), "winners")
         oldest, newest = winners.agg(F.min(LOAD_TS), F.max(LOAD_TS)).first()
         if oldest is None:
             return
-        open_load = self._open_load.note("load")
-        if open_load and oldest < datetime.fromisoformat(open_load):
+        open_load = datetime.fromisoformat(lowest_ids.note("load")) if lowest_ids.exists else datetime.min
+        if oldest < open_load:
             raise LateLoadError(f"rows of load {oldest} arrived after load {open_load} had begun")
         if batch.is_new_to(self.history):
             self.history.publish(draft_merge(self.history, winners, key, self._with_winners), batch=batch.mark)
-        ids = lowest_ids.unionByName(winners.select(*lowest_ids.columns)).where(F.col(LOAD_TS) == instant(newest))
-        self._open_load.overwrite(counting_rows(ids, key), batch=batch.mark, load=newest.isoformat())
+        ids = winners.where(F.col(LOAD_TS) == instant(newest)).select(*key, *STAMPS)
+        draft = draft_merge(lowest_ids, ids, key) if newest == open_load else lowest_ids.draft_overwrite(ids)
+        lowest_ids.publish(draft, batch=batch.mark, load=newest.isoformat())
 
     def _with_winners(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
         entity = self.entity

@@ -14,7 +14,7 @@ from snapstrata.operators.dedup import superseding_rows
 from snapstrata.plans.contracts import gold_contract
 from snapstrata.plans.lake import Lake
 from snapstrata.plans.layers import with_partition
-from snapstrata.plans.merge import draft_upsert
+from snapstrata.plans.merge import draft_upsert, read_matching
 from snapstrata.plans.quarantine import set_aside
 from snapstrata.session import materialize
 from snapstrata.sources.messages import IS_DELETED, MESSAGE_COLUMNS, decode_changes
@@ -49,7 +49,8 @@ class TopicTable:
             set_aside(self.dead_letters, decoded.dropna(subset=REASON).drop("change"), batch=batch.mark)
         if batch.is_new_to(self.table):
             changes = decoded.where(F.isnull(REASON)).select("change.*")
-            winners = with_partition(self.entity, superseding_rows(changes, self.table.read(), self.entity.key))
+            rivals = read_matching(self.table, changes, self.entity.key)
+            winners = with_partition(self.entity, superseding_rows(changes, rivals, self.entity.key))
             self.table.publish(draft_upsert(self.table, winners, self.entity.key), batch=batch.mark)
 
 

@@ -17,7 +17,7 @@ from snapstrata.operators.dedup import latest_rows, superseding_rows
 from snapstrata.operators.joins import lookup
 from snapstrata.plans.contracts import landing_contract
 from snapstrata.plans.lake import Lake
-from snapstrata.plans.merge import draft_merge, draft_upsert
+from snapstrata.plans.merge import draft_merge, draft_upsert, read_matching
 from snapstrata.retail import ORDER, ORDERROW
 from snapstrata.session import materialize
 from snapstrata.sources.table import Table
@@ -55,7 +55,8 @@ def count_weekly_orders(lake: Lake, orders: DataFrame) -> Table:
         # The counted orders are published last, so a repeated batch computes the same difference.
         if not batch.is_new_to(counted):
             return
-        winners = materialize(superseding_rows(batch.rows, counted.read(), ORDER.key), "winners")
+        rivals = read_matching(counted, batch.rows, ORDER.key)
+        winners = materialize(superseding_rows(batch.rows, rivals, ORDER.key), "winners")
         if batch.is_new_to(weekly):
             losers = counted.read().join(winners, "order_key", "left_semi")
             parts = weekly.read().union(contributions(winners, 1)).union(contributions(losers, -1))
@@ -74,13 +75,14 @@ def join_orders_and_lines(lake: Lake, orders: DataFrame, lines: DataFrame) -> Ta
 
     def joined(stored: DataFrame, changed: DataFrame) -> DataFrame:
         latest = latest_rows(stored.select(*_LINE).unionByName(changed), ORDERROW.key)
-        known = headers.read().selectExpr("order_key", "true AS has_order", *_FROM_ORDER)
+        relevant = read_matching(headers, changed, ORDER.key) if sales.exists else headers.read()
+        known = relevant.selectExpr("order_key", "true AS has_order", *_FROM_ORDER)
         return lookup(latest, known, "order_key").fillna(False, "has_order")
 
     def apply(batch: Batch) -> None:
         new_orders, new_lines = (batch.rows.dropna(subset=side).select(f"{side}.*") for side in ("header", "line"))
         if batch.is_new_to(headers):
-            winners = superseding_rows(new_orders, headers.read(), ORDER.key)
+            winners = superseding_rows(new_orders, read_matching(headers, new_orders, ORDER.key), ORDER.key)
             headers.publish(draft_upsert(headers, winners, ORDER.key), batch=batch.mark)
         if batch.is_new_to(sales):
             of_new_orders = lookup(sales.read(), new_orders.select("order_key").distinct(), "order_key", "left_semi")

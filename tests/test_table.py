@@ -10,10 +10,10 @@ from pyspark.errors import PySparkException
 
 from snapstrata.contract import Contract
 from snapstrata.errors import AppendOnlyError, ConcurrentRunError, ContractError, DeclarationError
-from snapstrata.plans.merge import draft_merge
+from snapstrata.plans.merge import draft_merge, read_matching
 from snapstrata.session import scratch_folder
 from snapstrata.sources.literal import literal_rows
-from tests.support import values
+from tests.support import NO_BROADCAST, final_plan, settings, values
 
 PAIRS = Contract({"id": "bigint", "year": "int"}, required=("id",))
 
@@ -106,6 +106,17 @@ def test_a_merge_rewrites_only_files_that_hold_a_changed_key_or_are_small(spark,
     assert values(compacted) == [(key, int(key in (5, 6, 399, 400))) for key in range(401)]
 
 
+def test_a_small_batch_is_compared_without_shuffling_the_table(spark, lake, pairs, monkeypatch):
+    table = lake.table("gold", "t", PAIRS)
+    table.overwrite(pairs((1, 1), (2, 2), (3, 3)))
+    with settings(spark, NO_BROADCAST):
+        matching = read_matching(table, pairs((2, 0), (9, 0)), ["id"])
+        assert "Exchange hashpartitioning" not in final_plan(matching)
+    assert values(matching) == [(2, 2)]
+    monkeypatch.setattr("snapstrata.plans.merge.MAX_BROADCAST_ROWS", 1)
+    assert "Broadcast" not in final_plan(read_matching(table, pairs((2, 0), (9, 0)), ["id"]))
+
+
 def test_unused_folders_are_those_of_old_versions_and_abandoned_drafts(lake, pairs):
     table = lake.table("gold", "t")
     old, _ = table.overwrite(pairs((1, 1))), table.overwrite(pairs((2, 2)))
