@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
+from inspect import signature
 from pathlib import Path
 from pkgutil import resolve_name
 
@@ -24,7 +25,7 @@ from snapstrata.plans.load_log import LoadLog
 from snapstrata.retail import ENTITIES
 from snapstrata.session import build_session
 from snapstrata.sources.csv_lines import read_csv_files
-from snapstrata.sources.snapshots import read_delivery
+from snapstrata.sources.snapshots import load_time, read_delivery
 
 logger = logging.getLogger(__name__)
 
@@ -84,7 +85,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _job(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a ready-made job, and show its result or write it to a new folder."""
     job = resolve_name(f"snapstrata.{options.name}")
-    result = job(spark, options.data, lake_dir=options.lake) if options.lake else job(spark, options.data)
+    stores_tables = "lake_dir" in signature(job).parameters
+    result = job(spark, options.data, lake_dir=options.lake) if stores_tables else job(spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -108,6 +110,10 @@ def _report(result: BuildResult) -> bool:
     return not result.failures
 
 
+def _timestamp(text: str) -> datetime:
+    return load_time(datetime.fromisoformat(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snapstrata", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -125,11 +131,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add("build", _build, lake, data, some)
     load = add("load", _load, lake, data, some)
-    load.add_argument("--at", type=datetime.fromisoformat, help="load time (default: the newest)")
+    load.add_argument("--at", type=_timestamp, help="load time (default: the newest)")
     load_csv = add("load-csv", _load_csv, lake)
     load_csv.add_argument("entities", nargs=1, metavar="entity")
     load_csv.add_argument("files", help="file, folder or glob")
-    load_csv.add_argument("--at", type=datetime.fromisoformat, required=True, help="load time of the snapshot")
+    load_csv.add_argument("--at", type=_timestamp, required=True, help="load time of the snapshot")
     add("check", _check, lake, some)
     add("refresh", _refresh, lake, some).add_argument("--layer", choices=(BRONZE, SILVER, GOLD), default=SILVER)
     job = add("job", _job, data)

@@ -52,7 +52,7 @@ class Entity:
         name: The name of its table in every layer.
         kind: How silver keeps it.
         key: The business key.
-        columns: Name to Spark SQL type, in table order, key included.
+        columns: Name to type, spelled as in ``DataFrame.dtypes``, in table order, key included.
         required: Columns besides the key that a row must fill, or else be quarantined.
         untracked: Columns that are carried along, but whose changes alone are not logged.
         versioned: For master data, the columns whose change opens a version. By default any does.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,11 @@ def read_delivery(spark: SparkSession, data_dir: str, entity: Entity) -> Deliver
     return Delivery.of(read_snapshots(spark, data_dir, entity))
 
 
+def load_time(moment: datetime) -> datetime:
+    """A moment as load times are kept: without a zone, after conversion to UTC if it has one."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Whole loads that are handed to one run: their rows, and their load times in ascending order."""
@@ -65,6 +70,7 @@ class Delivery:
     @classmethod
     def at(cls, rows: DataFrame, load: datetime) -> Delivery:
         """One snapshot, stamped with the time of its load."""
+        load = load_time(load)
         return cls(rows.withColumn(LOAD_TS, instant(load)), [load])
 
     def only(self, loads: Collection[datetime]) -> Delivery:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from snapstrata.entity import Entity
 from snapstrata.plans.contracts import landing_contract
@@ -34,17 +35,20 @@ class Batch:
         return table.note("batch") != self.mark
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file. Left to itself, Spark skips those dated a week before the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` as a stream. By default a batch takes all new files."""
     if not Folder(spark, data_dir).exists(f"{name}.parquet"):
         raise FileNotFoundError(f"{data_dir}/{name}.parquet")
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only when a pattern names it.
-    return reader.parquet(f"{data_dir}/{name}[.]parquet")
+    return file_stream(spark, files_per_batch).schema(schema).parquet(f"{data_dir}/{name}[.]parquet")
 
 
 def stream_snapshots(

@@ -21,7 +21,14 @@ from snapstrata.session import materialize
 from snapstrata.sources import csv_lines
 from snapstrata.sources.csv_lines import ACCEPTED, LINE_COLUMNS, VERDICT
 from snapstrata.sources.table import Table
-from snapstrata.streaming.batches import Batch, run_available, run_quarantined, stream_snapshots, stream_table
+from snapstrata.streaming.batches import (
+    Batch,
+    file_stream,
+    run_available,
+    run_quarantined,
+    stream_snapshots,
+    stream_table,
+)
 
 
 def ingest_csv_lines(
@@ -53,7 +60,7 @@ def ingest_csv_folder(lake: Lake, entity: Entity, folder: str, files_per_batch:
 
     A file's ``load_ts`` is its modification time, and ``row_id`` counts the lines of one batch.
     """
-    text = lake.spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    text = file_stream(lake.spark, files_per_batch).text(folder)
     stamped = text.withColumn(LOAD_TS, F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
     return ingest_csv_lines(lake, entity, csv_lines.with_file_position(stamped), csv_lines.number_lines)
 

@@ -1,8 +1,11 @@
 """The command line, from a declaration file and CSV files to checked layers."""
 
+from datetime import datetime
+
 import pytest
 
 from snapstrata.cli import main
+from snapstrata.plans.progress import applied_loads
 from tests.support import values
 
 DECLARATION = """
@@ -31,7 +34,8 @@ def test_a_declared_entity_is_loaded_from_csv_checked_and_refreshed(lake, tmp_pa
 
 def test_chosen_entities_are_built_once(sample_dir, lake, tmp_path, capsys):
     where = ["--lake", lake.root, "--data", sample_dir]
-    assert main(["load", "store", "--at", "2024-01-02T06:00", *where]) == 0
+    assert main(["load", "store", "--at", "2024-01-02T07:00+01:00", *where]) == 0
+    assert applied_loads(lake.table("bronze", "store")) == [datetime(2024, 1, 2, 6)]
     assert [main(["build", "store", *where]) for _ in range(2)] == [0, 0]
     assert capsys.readouterr().out.splitlines()[-1] == "store: up to date"
     assert not lake.table("bronze", "customer").exists

@@ -3,6 +3,7 @@
 import random
 from dataclasses import replace
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -212,6 +213,15 @@ def test_a_new_column_reaches_bronze_unasked_and_serving_once_it_is_declared(spa
     assert values(spark.table("serving_item")) == [(1, "a", None), (2, "b", 6)]
 
 
+@pytest.mark.parametrize("kind", [Kind.MASTER, Kind.FACT])
+def test_an_entity_may_consist_of_its_key_alone_with_any_names_and_types(spark, lake, kind):
+    columns = {"from": "decimal(5,2)", "order": "boolean", "current_date": "date"}
+    flow = EntityFlow(lake, Entity("link", kind, tuple(columns), columns))
+    first, second = (Decimal("1.50"), False, IN_2023), (Decimal("1.50"), True, IN_2024)
+    flow.catch_up(deliver(spark, flow.entity, {1: [first], 2: [first, second]}))
+    assert values(flow.read(SERVING)) == [first, second]
+
+
 def test_rows_without_a_required_value_are_quarantined(spark, lake):
     flow = EntityFlow(lake, replace(ITEM, required=("color",)))
     flow.run(deliver(spark, ITEM, {1: [(1, None), (1, "a"), (None, None)]}), (BRONZE,))

@@ -103,12 +103,13 @@ def test_the_stream_never_writes_the_batch_layer_and_a_batch_run_absorbs_it(spar
     assert values(view.publish()) == [(1, "a", "batch"), (2, "d", "batch"), (3, None, "batch")]
 
 
-def test_csv_files_are_ingested_once_each_by_their_own_header(lake, tmp_path):
+def test_csv_files_are_ingested_once_each_by_their_own_header_however_old(lake, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "first.csv").write_text("Id,Color\n1,red\nbroken\n")
     assert values(ingest.ingest_csv_folder(lake, ITEM, str(inbox)).read(), "id", "color") == [(1, "red")]
     (inbox / "second.csv").write_text('COLOR,Size,ID\n"dark, blue",9,2\n')
+    os.utime(inbox / "second.csv", (0, 1_000_000_000))
     for _ in range(2):
         records = ingest.ingest_csv_folder(lake, ITEM, str(inbox)).read()
         assert values(records, "id", "color") == [(1, "red"), (2, "dark, blue")]
