@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -57,7 +58,7 @@ class EntityFlow:
         if unknown := set(steps).difference(LAYERS):
             raise ValueError(f"{sorted(unknown)} are not among the layers {LAYERS}")
         if delivery:
-            delivery = Delivery(cleanse(delivery.rows, self.entity), delivery.loads)
+            delivery = replace(delivery, rows=cleanse(delivery.rows, self.entity))
         with self.lake.exclusive(self.entity.name):
             before = self._version_numbers()
             if LANDING in steps and delivery:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,19 +53,28 @@ def load_time(moment: datetime) -> datetime:
 
 @dataclass(frozen=True)
 class Delivery:
-    """Whole loads that are handed to one run: their rows, and their load times in ascending order."""
+    """Whole loads that are handed to one run.
+
+    Attributes:
+        loads: Their load times in ascending order.
+        id_ranges: The lowest and highest ``row_id`` of each load, if known.
+    """
 
     rows: DataFrame
     loads: Sequence[datetime]
+    id_ranges: Mapping[datetime, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame) -> Delivery:
-        """The loads in stacked ``rows``. Only the load times are fetched, one value per load."""
+        """The loads in stacked ``rows``. Only one summary row per load is fetched."""
         rows = rows.withColumn(LOAD_TS, F.col(LOAD_TS).cast("timestamp_ntz"))
-        loads = [row[0] for row in rows.select(LOAD_TS).distinct().collect()]
-        if None in loads:
-            raise ContractError(f"some rows have no {LOAD_TS}")
-        return cls(rows, sorted(loads))
+        has_ids = ROW_ID in rows.columns
+        row_id = F.col(ROW_ID) if has_ids else F.lit(0)
+        summaries = rows.groupBy(LOAD_TS).agg(F.count_if(row_id.isNull()), F.min(row_id), F.max(row_id)).collect()
+        if any(load is None or without_id for load, without_id, *_ in summaries):
+            raise ContractError(f"some rows have no {LOAD_TS} or no {ROW_ID}")
+        id_ranges = {load: id_range for load, _, *id_range in summaries}
+        return cls(rows, sorted(id_ranges), id_ranges if has_ids else {})
 
     @classmethod
     def at(cls, rows: DataFrame, load: datetime) -> Delivery:
@@ -74,11 +83,18 @@ class Delivery:
         return cls(rows.withColumn(LOAD_TS, instant(load)), [load])
 
     def only(self, loads: Collection[datetime]) -> Delivery:
-        """The given loads of this delivery. The filter reaches the file scan."""
+        """The given loads of this delivery.
+
+        Spark prunes partition folders by a ``timestamp_ntz``, but not the row groups inside Parquet
+        files. The loads' range of row ids changes no result and does let it skip those.
+        """
         wanted = sorted(set(loads).intersection(self.loads))
         if len(wanted) == len(self.loads):
             return self
-        return Delivery(self.rows.where(F.col(LOAD_TS).isin(*map(instant, wanted))), wanted)
+        rows = self.rows.where(F.col(LOAD_TS).isin(*map(instant, wanted)))
+        if ids := [row_id for load in wanted for row_id in self.id_ranges.get(load, ())]:
+            rows = rows.where(F.col(ROW_ID).between(min(ids), max(ids)))
+        return replace(self, rows=rows, loads=wanted)
 
     def backlog(self) -> Delivery:
         """All loads but the newest."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from snapstrata.session import materialize
 from snapstrata.sources.messages import IS_DELETED, MESSAGE_COLUMNS, decode_changes
 from snapstrata.streaming.batches import Batch, run_available
 
+Decoder = Callable[[DataFrame, Entity], DataFrame]
 DEAD_LETTERS = Contract({**MESSAGE_COLUMNS, REASON: "string"})
 
 
@@ -30,8 +31,9 @@ class TopicTable:
     in the table as a hidden row. So messages may be repeated and come in any order.
     """
 
-    def __init__(self, lake: Lake, entity: Entity) -> None:
+    def __init__(self, lake: Lake, entity: Entity, decode: Decoder = decode_changes) -> None:
         self.entity = entity
+        self.decode = decode
         technical = {**STAMPS, IS_DELETED: "boolean"}
         contract = Contract({**gold_contract(entity).columns, **technical}, (*entity.key, *technical))
         self.table = lake.table(SILVER, entity.name, contract, partition_by=entity.partition_column)
@@ -44,7 +46,7 @@ class TopicTable:
 
     def apply(self, batch: Batch) -> None:
         """Merge a batch of this entity's messages. Unreadable ones go to the dead letters with a reason."""
-        decoded = materialize(decode_changes(batch.rows, self.entity), "messages")
+        decoded = materialize(self.decode(batch.rows, self.entity), "messages")
         if batch.is_new_to(self.dead_letters):
             set_aside(self.dead_letters, decoded.dropna(subset=REASON).drop("change"), batch=batch.mark)
         if batch.is_new_to(self.table):
@@ -54,9 +56,14 @@ class TopicTable:
             self.table.publish(draft_upsert(self.table, winners, self.entity.key), batch=batch.mark)
 
 
-def consume_topics(lake: Lake, name: str, messages: DataFrame, entities: Mapping[str, Entity]) -> dict[str, TopicTable]:
-    """Apply the available ``messages`` to the tables of ``entities``, and return those. Both are keyed by topic."""
-    tables = {topic: TopicTable(lake, entity) for topic, entity in entities.items()}
+def consume_topics(
+    lake: Lake, name: str, messages: DataFrame, entities: Mapping[str, Entity], decode: Decoder = decode_changes
+) -> dict[str, TopicTable]:
+    """Apply the available ``messages`` to the tables of ``entities``, and return those. Both are keyed by topic.
+
+    For another format, such as Protobuf, pass a ``decode`` that returns the columns of ``decode_changes``.
+    """
+    tables = {topic: TopicTable(lake, entity, decode) for topic, entity in entities.items()}
 
     def route(batch: Batch) -> None:
         for topic, table in tables.items():

@@ -14,6 +14,8 @@ from snapstrata.plans import layers
 from snapstrata.plans.build import apply_load, build, check_layers
 from snapstrata.plans.late_history import LateHistory
 from snapstrata.plans.load_log import LoadLog
+from snapstrata.retail import ORDER
+from snapstrata.sources.snapshots import read_delivery
 from snapstrata.sources.table import Table
 from tests.support import NO_BROADCAST, day, deliver, final_plan, settings, values
 
@@ -248,3 +250,9 @@ def test_one_load_is_shuffled_once_on_its_way_into_bronze(spark, lake):
     with settings(spark, NO_BROADCAST):
         plan = final_plan(layers.bronze_rows(ITEM, deliver(spark, ITEM, {2: [(1, "b"), (2, "c")]}), flow.read(BRONZE)))
     assert plan.count("Exchange hashpartitioning") == 2, "one for the snapshot and one for the log"
+
+
+def test_reading_one_load_lets_parquet_skip_the_others(spark, sample_dir):
+    newest = read_delivery(spark, sample_dir, ORDER).newest()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(row_id" in final_plan(newest.rows).partition("PushedFilters")[2]

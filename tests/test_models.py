@@ -8,14 +8,18 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from snapstrata import Entity, Kind
 from snapstrata.functions.columns import schema_ddl
 from snapstrata.jobs.common_sql import latest
 from snapstrata.models import delivery, demand, load_anomalies, matching, recommendations, repeat_purchase, segments
 from snapstrata.models.records import quality_table
+from snapstrata.operators.dedup import first_row
+from snapstrata.operators.stacking import union_all
 from snapstrata.retail import CUSTOMER, ORDER, ORDERROW, PRODUCT
 from snapstrata.sources.literal import literal_rows
+from snapstrata.sources.snapshots import read_latest
 from tests.support import ask, assert_matches_sql, assert_same_rows, day, deliver, values
 
 BOUGHT = f"""(
@@ -225,6 +229,40 @@ def test_only_a_damaged_load_raises_alerts(spark, damage, alerts):
     assert set(values(raised, "load_ts", "metric")) == {(day(9), metric) for metric in alerts}
 
 
+def test_a_change_of_unit_in_the_sample_order_lines_is_the_only_alert(spark, sample_dir, tmp_path):
+    in_cents = """
+        SELECT * REPLACE (if(load_ts = max(load_ts) OVER (), 100, 1) * net_price AS net_price)
+        FROM orderrow_snapshots"""
+    ask(sample_dir, f"COPY ({in_cents}) TO '{tmp_path}/orderrow_snapshots.parquet'")
+    assert load_anomalies.load_anomaly_alerts(spark, sample_dir).where("is_alert").isEmpty()
+    alerts = load_anomalies.load_anomaly_alerts(spark, str(tmp_path), entities=[ORDERROW]).where("is_alert")
+    assert values(alerts, "metric") == [("typical_value:net_price",), ("update_rate",)]
+
+
+def test_matching_finds_altered_copies_of_the_sample_customers(spark, sample_dir):
+    # Each copy is damaged on purpose, and is known by the offset of its key.
+    alterations = [
+        {"surname": "overlay(trim(surname), 'q', 3, 1)", "street_address": "'1 New Road'"},
+        {"given_name": "overlay(given_name, '', 2, 1)", "street_address": "'2 New Road'"},
+        {"surname": "'Newlywed'"},
+        {"birthday": "CAST(NULL AS date)"},
+    ]
+    offset = 10**9
+    people = read_latest(spark, sample_dir, CUSTOMER).where(
+        "given_name <> '' AND surname <> '' AND street_address <> '' AND year(birthday) > 1900"
+    )
+    people = first_row(people, ["given_name", "birthday"], "customer_key")
+    copies = [
+        people.withColumns({name: F.expr(sql) for name, sql in altered.items()})
+        .withColumn("customer_key", F.col("customer_key") + F.lit(number * offset))
+        for number, altered in enumerate([{}, *alterations])
+    ]
+    merged = values(matching.match_accounts(union_all(copies)).where("decision = 'merge'"))
+    right = {(a, b) for a, b, *_ in merged if a % offset == b % offset}
+    assert len(right) >= 0.99 * len(merged)
+    assert sum(a < offset for a, _ in right) >= 0.9 * len(alterations) * people.count()
+
+
 @pytest.mark.parametrize("job", [load_anomalies.load_anomaly_alerts, matching.customer_fuzzy_matching])
 def test_open_ended_jobs_run_on_odd_and_empty_tables(spark, odd_dir, empty_dir, job):
     assert all(math.isfinite(row.score or 0) for row in job(spark, odd_dir).collect())

@@ -4,6 +4,7 @@ import time
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -149,5 +150,11 @@ def test_a_live_run_keeps_its_lock_beyond_the_lease(lake):
             pass
 
 
+def test_a_cluster_without_shared_scratch_space_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="all executors share"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
 def test_scratch_space_is_where_the_session_says(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
