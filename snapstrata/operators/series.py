@@ -42,17 +42,11 @@ def count_days_between(rows: DataFrame, days: DataFrame, start: Column, end: Col
 
     Each row looks up two running counts, so its cost does not grow with the length of its span.
     """
-    days = days.toDF("_day").dropna().distinct()
-    before_first, last = days.agg(F.date_sub(F.min("_day"), 1), F.max("_day")).first()
-    is_known = start.isNotNull() & end.isNotNull()
-    if last is None:
-        return rows.withColumn(name, F.when(is_known, F.lit(0).cast("bigint")))
-    every_day = rows.sparkSession.range((last - before_first).days + 1).select(
-        F.date_add(F.lit(before_first), F.col("id").cast("int")).alias("_day")
-    )
-    marked = every_day.join(days.withColumn("_counts", F.lit(1)), "_day", "left")
-    counted = running_total(marked, ["_day"], F.zeroifnull("_counts"), "_so_far").select("_day", "_so_far")
+    numbers = days.select(F.unix_date(*days.columns).alias("_day"), F.lit(1).alias("_counts")).dropna().distinct()
+    before_first, last = numbers.agg(F.zeroifnull(F.min("_day")) - 1, F.zeroifnull(F.max("_day"))).first()
+    every_day = rows.sparkSession.range(before_first, last + 1).toDF("_day").join(numbers, "_day", "left")
+    counted = running_total(every_day, ["_day"], F.zeroifnull("_counts"), "_so_far").select("_day", "_so_far")
     for bound, moment in (("_at_start", start), ("_at_end", end)):
-        clipped = F.greatest(F.lit(before_first), F.least(moment, F.lit(last)))
+        clipped = F.when(moment.isNotNull(), F.greatest(F.lit(before_first), F.least(F.unix_date(moment), F.lit(last))))
         rows = lookup(rows.withColumn("_day", clipped), counted.toDF("_day", bound), "_day").drop("_day")
-    return rows.withColumn(name, F.when(is_known, F.col("_at_end") - F.col("_at_start"))).drop("_at_start", "_at_end")
+    return rows.withColumn(name, F.col("_at_end") - F.col("_at_start")).drop("_at_start", "_at_end")
