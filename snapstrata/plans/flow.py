@@ -151,13 +151,14 @@ class EntityFlow:
 
     def _rebuild_gold(self, anew: bool = False) -> None:
         is_lookup = self.entity.kind is Kind.LOOKUP
-        source_version = (self.bronze if is_lookup else self.silver).current().number
-        if not anew and self.gold.has_declared_layout and self.gold.note("source_version") == source_version:
+        source = self.bronze if is_lookup else self.silver
+        built_from = source.version(self.gold.note("source_version") or 0)
+        if not anew and self.gold.has_declared_layout and built_from.paths == source.current().paths:
             return
         draft = self.gold.draft_overwrite(layers.gold_rows(self.entity, self.read(SILVER)))
         if is_lookup:
             require_clean(self.gold.path, layers.violations(self.entity, GOLD, self.gold.read(draft)))
-        self.gold.publish(draft, source_version=source_version)
+        self.gold.publish(draft, source_version=source.current().number)
 
     def _pending(self, table: Table, source: Delivery | None) -> Delivery:
         applied = applied_loads(table)

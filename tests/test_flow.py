@@ -120,6 +120,20 @@ def test_a_rerun_after_an_update_writes_nothing_and_a_redelivery_leaves_silver_a
     assert values(spark.table("serving_sale")) == [(1, IN_2024, 2024)]
 
 
+def test_a_redelivery_of_lookup_data_leaves_gold_alone(spark, lake):
+    flow = EntityFlow(lake, replace(ITEM, kind=Kind.LOOKUP))
+    runs = [flow.run(deliver(spark, ITEM, {number: [(1, color)]})) for number, color in enumerate("aab", 1)]
+    assert [GOLD in changed for changed in runs] == [True, False, True]
+    assert values(flow.read(SERVING)) == [(1, "b")]
+
+
+def test_an_empty_snapshot_deletes_every_key_where_deletes_are_detected(spark, lake):
+    flow = EntityFlow(lake, replace(SALE, detect=Detect.CHANGES_AND_DELETES))
+    for number, rows in enumerate([[(1, IN_2023), (2, None)], [], [(2, IN_2024)]], 1):
+        flow.run(deliver(spark, SALE, {number: rows}))
+        assert values(flow.read(SERVING), "id", "sold") == rows
+
+
 def test_only_touched_years_are_rewritten_and_an_emptied_year_is_cleared(spark, lake):
     flow = EntityFlow(lake, SALE)
     flow.run(deliver(spark, SALE, {1: [(1, IN_2023), (2, IN_2024), (3, None)]}))
