@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from snapstrata.llm.batches import concatenated_ranges, run_starts
+from snapstrata.llm.batches import concatenated_ranges
 
 _FANOUT = 4
 _VISITS_PER_STEP = 1 << 15

@@ -7,8 +7,10 @@ which covers shared mounts, HDFS and the common object stores.
 
 from __future__ import annotations
 
+import gzip
 import io
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
@@ -97,9 +99,9 @@ def write_archives(
     """Write ``.warc.gz`` files into a shared ``folder`` and return their ``path``, ``records`` and ``bytes``.
 
     ``records`` has ``record_id``, a map of ``headers``, the ``http_head`` before the payload, and the
-    payload's ``size``; chunks of a record of size 0 are left out. Every attempt of a task writes files
-    under new names, and only those of successful attempts are returned. So read the returned list,
-    not the folder, in which a lost executor may have left a file.
+    payload's ``size``; repeated chunks and those of a record of size 0 are left out. Every attempt of a
+    task writes files under new names, and only those of successful attempts are returned. So read the
+    returned list, not the folder, in which a lost executor may have left a file.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +181,8 @@ def _write_file(records: Iterable[Iterator[dict]], folder: str, max_bytes: int,
     with system.open_output_stream(f"{location}/{name}", compression=None, buffer_size=1 << 20) as out:
         for count, rows in enumerate(records, start=1):
             head = next(rows)
-            data = map(itemgetter("data"), chain([head], rows)) if head["size"] else ()
+            numbered = groupby(chain([head], rows), itemgetter("chunk_number")) if head["size"] else ()
+            data = (next(copies)["data"] for _, copies in numbered)
             fields = [f"WARC-Record-ID: {head['record_id']}", *head["fields"]]
             write_record(out, fields, head["http_head"], head["size"], data, level)
             if out.tell() >= max_bytes:
@@ -189,11 +192,11 @@ def _write_file(records: Iterable[Iterator[dict]], folder: str, max_bytes: int,
 
 def _read_file(path: str, chunk_bytes: int) -> Iterator[dict]:
     system, location = FileSystem.from_uri(path)
-    with io.BufferedReader(system.open_input_stream(location), 1 << 16) as stream:
+    with io.BufferedReader(system.open_input_stream(location, compression=None), 1 << 20) as stream:
         try:
-            for row in read_records(stream, chunk_bytes):
+            for row in read_records(gzip.open(stream) if path.endswith(".gz") else stream, chunk_bytes):
                 yield {"path": path, **row}
-        except DamagedArchiveError as damage:
+        except (DamagedArchiveError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
             yield {"path": path, "error": str(damage)}
 
 
