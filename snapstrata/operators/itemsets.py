@@ -8,6 +8,8 @@ would still propose far too much, and both are counted exactly without doing so:
 * Equal baskets propose once, with their number of copies as a weight.
 * The largest baskets propose nothing. Fewer than the minimum count are set aside, so every frequent
   set is still proposed by another basket, and a bit mask per item adds their share to its count.
+
+The proposals of any other large basket are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapstrata.operators.joins import lookup
+from snapstrata.operators.joins import lookup, pairs_within
 from snapstrata.operators.stacking import union_all
 from snapstrata.session import materialize
 
@@ -75,9 +77,6 @@ def _bit_per_basket(baskets: Sequence[object]) -> Column:
 def _extend(occurrences: DataFrame, columns: list[str]) -> DataFrame:
     """Combine the sets of a basket that agree in all but their last item into sets with ``columns``."""
     *prefix, last, added = columns
-    partners = occurrences.selectExpr("basket", *prefix, f"{last} AS {added}", "in_largest AS partner_in_largest")
-    return (
-        occurrences.join(partners, ["basket", *prefix])
-        .where(F.col(last) < F.col(added))
-        .selectExpr("basket", "copies", *columns, "in_largest & partner_in_largest AS in_largest")
+    return pairs_within(occurrences, ["basket", *prefix], last).selectExpr(
+        "basket", "a.copies", *prefix, f"a.{last}", f"b.{last} AS {added}", "a.in_largest & b.in_largest AS in_largest"
     )

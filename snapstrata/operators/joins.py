@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snapstrata.functions.columns import quoted
 
 MAX_BROADCAST_ROWS = 200_000
+TILE_ROWS = 512
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -25,6 +26,28 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.withColumns(copies).join(table.withColumns(copies).drop(*key), list(copies), how).drop(*copies)
 
 
+def pairs_within(members: DataFrame, group: Sequence[str], member: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Every two rows of a ``group``, as structs ``a`` and ``b`` of their other columns; ``a`` is the lower ``member``.
+
+    A group is dealt into parts of about ``tile_rows``, and every combination of two parts is a join key
+    of its own, so the pairs of a large group are formed by many tasks. ``members`` is read several
+    times, so it should come from files.
+    """
+    sizes = members.groupBy(*group).count().where("count > 1")
+    parts = sizes.select(*group, F.ceil(F.col("count") / tile_rows).alias("_parts"))
+    dealt = lookup(members, parts, group, "inner").select(
+        *group,
+        F.pmod(F.xxhash64(member), "_parts"),
+        F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)),
+        F.struct(*members.drop(*group).columns),
+    )
+    # An explicit number of tasks keeps adaptive execution from merging them for the small size of their input.
+    tile, tasks = [*group, "_row", "_column"], int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = dealt.toDF(*group, "_row", "_column", "a").repartition(tasks, *tile)
+    right = dealt.toDF(*group, "_column", "_row", "b").repartition(tasks, *tile)
+    return left.join(right, tile).where(F.col("a")[member] < F.col("b")[member]).drop("_row", "_column")
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if a count shows that they are few; else leave them to a shuffle.
 
