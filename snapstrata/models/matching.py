@@ -1,8 +1,8 @@
 """Finding customer accounts that belong to one person despite misspellings, renames and moves.
 
-Every name and address that an account ever had is a profile. Profiles that agree on one of the
-``SIGNATURES`` are candidates, and each is scored against the lowest account with that signature.
-So a signature that n accounts share gives n - 1 pairs, and these still connect all n.
+Every name and address that an account ever had is a profile. Accounts with the very same profile are
+each paired with the lowest of them, which then stands for all. Different profiles that agree on one of
+the ``SIGNATURES`` are all scored against each other, since likeness is not transitive.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from snapstrata.functions.columns import any_null
 from snapstrata.jobs.customers import UNKNOWN_BIRTHDAY
 from snapstrata.names import GOLD
 from snapstrata.operators.dedup import first_row
-from snapstrata.operators.graph import link_to_lowest
-from snapstrata.operators.joins import lookup
+from snapstrata.operators.joins import lookup, pairs_within
 from snapstrata.operators.ordered import number_rows
 from snapstrata.plans.lake import Lake
 from snapstrata.retail import CUSTOMER
@@ -52,7 +51,7 @@ def customer_fuzzy_matching(spark: SparkSession, data_dir: str, lake_dir: str |
 
 def match_accounts(customers: DataFrame) -> DataFrame:
     """Score the candidate pairs among customer rows of any number of loads, each pair by its best two profiles."""
-    similarities = {f"{field}_similarity": _similarity(F.col(f"a.{field}"), F.col(f"b.{field}")) for field in EVIDENCE}
+    similarities = {f"{field}_similarity": _similarity(field) for field in EVIDENCE}
     log_odds = sum(map(_evidence, EVIDENCE), F.lit(_PRIOR_LOG_ODDS))
     scored = (
         _candidates(_profiles(customers))
@@ -68,12 +67,19 @@ def match_accounts(customers: DataFrame) -> DataFrame:
 
 def _candidates(profiles: DataFrame) -> DataFrame:
     """Profiles ``a`` and ``b`` of different accounts that share a signature. Only numbers meet in the large join."""
-    numbered = materialize(number_rows(profiles, profiles.columns, "number"), "profiles")
-    signed = numbered.select("number", F.explode(_signatures()).alias("signature"))
-    links = link_to_lowest(signed, ["signature"], "number").distinct()
-    details = numbered.select("number", F.struct(*profiles.columns))
-    pairs = lookup(lookup(links, details.toDF("low", "a"), "low"), details.toDF("high", "b"), "high")
-    return pairs.where("a.customer_key < b.customer_key")
+    fields = list(EVIDENCE)
+    profiles = materialize(profiles.where(F.size(_signatures()) > 0), "profiles")
+    distinct = profiles.groupBy(fields).agg(F.min("customer_key").alias("customer_key"))
+    distinct = materialize(number_rows(distinct, profiles.columns, "number"), "distinct-profiles")
+    profile = F.struct(*profiles.columns)
+    copies = profiles.select(F.struct(*fields).alias("same"), profile.alias("b"))
+    copies = lookup(copies, distinct.select(F.struct(*fields).alias("same"), profile.alias("a")), "same", "inner")
+
+    signed = materialize(distinct.select("number", F.explode(_signatures()).alias("signature")), "signatures")
+    links = pairs_within(signed, ["signature"], "number").selectExpr("a.number AS low", "b.number AS high").distinct()
+    details = distinct.select("number", profile)
+    alike = lookup(lookup(links, details.toDF("low", "a"), "low"), details.toDF("high", "b"), "high")
+    return alike.select("a", "b").union(copies.select("a", "b")).where("a.customer_key < b.customer_key")
 
 
 def _profiles(customers: DataFrame) -> DataFrame:
@@ -90,7 +96,7 @@ def _profiles(customers: DataFrame) -> DataFrame:
             "customer_key",
             plain("given_name").alias("given_name"),
             plain("surname").alias("surname"),
-            F.date_format(F.nullif("birthday", F.lit(UNKNOWN_BIRTHDAY)), "yyMMdd").alias("birthday"),
+            F.date_format(F.nullif("birthday", F.lit(UNKNOWN_BIRTHDAY)), "yyyyMMdd").alias("birthday"),
             F.concat(plain("street_address"), F.coalesce(plain("zip_code"), F.lit(""))).alias("address"),
         )
         .distinct()
@@ -115,8 +121,18 @@ def _signatures() -> Column:
     return F.array_distinct(F.flatten(F.array_compact(F.array(*hashes))))
 
 
-def _similarity(left: Column, right: Column) -> Column:
-    return 1 - F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right))
+def _similarity(field: str) -> Column:
+    """One minus the share of the field that has to be edited.
+
+    Unrelated dates share many digits, so a birthday is already unrelated after two slips. Day and
+    month in each other's place are one slip.
+    """
+    left, right = F.col("a")[field], F.col("b")[field]
+    edits = F.levenshtein(left, right)
+    if field != "birthday":
+        return 1 - edits / F.greatest(F.length(left), F.length(right))
+    is_swapped = F.regexp_replace(left, "(..)(..)$", "$2$1") == right
+    return F.when(edits == 0, 1.0).when((edits == 1) | is_swapped, (1 + _UNRELATED) / 2).when(edits > 1, 0.0)
 
 
 def _evidence(field: str) -> Column:
