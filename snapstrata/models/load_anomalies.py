@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
-from snapstrata.functions.columns import quoted, shifted_instant
+from snapstrata.functions.columns import quoted
 from snapstrata.functions.hashing import fingerprint
 from snapstrata.names import AUDIT, CHANGE_TYPE, DELETE, INSERT, LOAD_TS, ROW_ID, UPDATE
 from snapstrata.operators.changes import change_feed
@@ -24,9 +24,10 @@ from snapstrata.sources.snapshots import Delivery, read_delivery
 
 logger = logging.getLogger(__name__)
 
-METRIC_SCHEMA = "entity string, load_ts timestamp_ntz, metric string, value double, noise double"
-# A load is compared with at most this many earlier ones, and only if there are at least two.
-_MEMORY, _MIN_HISTORY = 30, 2
+METRIC_SCHEMA = "entity string, load_ts timestamp_ntz, is_redelivery boolean, metric string, value double, noise double"
+STALENESS = "hours_since_change"
+# A load is only judged once there are this many earlier ones to learn from.
+_MIN_HISTORY = 2
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 _MAD_TO_DEVIATION = 1.4826
 # However steady a metric has been, its spread is taken to be at least this share of its usual value.
@@ -56,43 +57,62 @@ def load_anomaly_alerts(
 
 
 def load_metrics(entity: Entity, delivery: Delivery) -> DataFrame:
-    """Per load, its volume, its rates of change and the shape of every column, each with its sampling ``noise``.
+    """Per load, its volume, repeats, rates of change, staleness and column shapes, each with its sampling ``noise``.
 
-    A load that changes nothing is a redelivery. It says nothing about what is normal and is left out.
+    A load that has as many rows as the one before it and changes nothing ``is_redelivery``.
     """
     if not delivery.loads:
         return literal_rows(delivery.rows.sparkSession, [], METRIC_SCHEMA)
     shapes = delivery.rows.groupBy(LOAD_TS).agg(F.count("*").alias("rows"), _column_metrics(entity).alias("shapes"))
-    sizes = delivery.rows.groupBy(LOAD_TS).count().toDF("previous_load", "previous_rows")
-    rates = [_metric("volume_growth", "ln(rows / previous_rows)", "1 / sqrt(previous_rows)")]
-    for kind in _CHANGES:
-        rates.append(_metric(f"{kind}_rate", f"{kind}s / previous_rows", f"sqrt({kind}s + 1) / previous_rows"))
-    return (
-        shapes.join(_change_counts(entity, delivery), LOAD_TS)
-        .withColumn("previous_load", shifted_instant(LOAD_TS, delivery.loads, -1))
-        .join(sizes, "previous_load", "left")
-        .selectExpr(f"'{entity.name}' AS entity", LOAD_TS, f"inline(concat(shapes, array({', '.join(rates)})))")
-        .dropna(subset="value")
+    keys = delivery.rows.groupBy(LOAD_TS).agg(F.count_distinct(F.struct(*entity.key)).alias("keys"))
+    loads = shapes.join(keys, LOAD_TS).join(_change_counts(entity, delivery), LOAD_TS, "left").fillna(0)
+
+    so_far = Window.partitionBy("entity").orderBy(LOAD_TS)
+    changed_at = F.when(F.expr("inserts + updates + deletes > 0"), F.col(LOAD_TS))
+    first_change, last_change = F.min(changed_at).over(so_far), F.max(changed_at).over(so_far)
+    timeline = loads.withColumn("entity", F.lit(entity.name)).withColumns(
+        {
+            "previous_rows": F.lag("rows").over(so_far),
+            "is_redelivery": changed_at.isNull() & F.lag("rows").over(so_far).eqNullSafe(F.col("rows")),
+            "idle_hours": _hours(last_change, F.col(LOAD_TS)),
+            "usual_hours": F.try_divide(_hours(first_change, last_change), F.count(changed_at).over(so_far) - 1),
+        }
     )
+    figures = [
+        _metric("volume_growth", "ln(rows / previous_rows)", "1 / sqrt(previous_rows)"),
+        _metric("duplicate_share", "1 - keys / rows", "sqrt(rows - keys + 1) / rows"),
+        _metric(STALENESS, "IF(usual_hours > 0, idle_hours, 0)", "usual_hours / 2"),
+    ]
+    for kind in _CHANGES:
+        figures.append(_metric(f"{kind}_rate", f"{kind}s / previous_rows", f"sqrt({kind}s + 1) / previous_rows"))
+    metrics = f"inline(concat(shapes, array({', '.join(figures)})))"
+    return timeline.selectExpr("entity", LOAD_TS, "is_redelivery", metrics).dropna(subset="value")
 
 
 def score_metrics(metrics: DataFrame, threshold: float) -> DataFrame:
-    """Compare each value with the median of the same metric in the entity's earlier loads.
+    """Compare each value with the median of the same metric in all earlier loads, the n-th of which weighs n.
 
     The ``score`` is the distance in robust standard deviations, so one bad load does not change
     what counts as normal. It is damped while there are few earlier loads, and null without enough.
+    Redeliveries are scored too, but teach nothing, and only raise an alert once the feed is stale.
     """
-    earlier = Window.partitionBy("entity", "metric").orderBy(LOAD_TS).rowsBetween(-_MEMORY, -1)
-    deviation = _MAD_TO_DEVIATION * _median(F.transform("earlier", lambda value: F.abs(value - F.col("expected"))))
-    spread = F.greatest(deviation, _MIN_RELATIVE_SPREAD * F.abs("expected"), F.col("noise"), F.lit(1e-9))
-    doubt = F.sqrt(1 + 4 / F.greatest(F.size("earlier"), F.lit(1)))
+    in_time = Window.partitionBy("entity", "metric").orderBy(LOAD_TS)
+    earlier, teaches = in_time.rowsBetween(Window.unboundedPreceding, -1), ~F.col("is_redelivery")
+
+    def usual(value: Column) -> Column:
+        return F.percentile(F.when(teaches, value), 0.5, F.col("history") + 1).over(earlier)
+
+    error = F.col("value") - F.col("median")
+    deviation = _MAD_TO_DEVIATION * usual(F.abs(error))
+    spread = F.greatest(deviation, _MIN_RELATIVE_SPREAD * F.abs("median"), "noise", usual(F.col("noise")), F.lit(1e-9))
+    is_judged, may_alert = F.col("history") >= _MIN_HISTORY, teaches | (F.col("metric") == STALENESS)
     return (
-        metrics.withColumn("earlier", F.collect_list("value").over(earlier))
-        .withColumn("noise", F.greatest("noise", F.avg("noise").over(earlier)))
-        .withColumn("expected", F.when(F.size("earlier") >= _MIN_HISTORY, _median(F.col("earlier"))))
-        .withColumn("score", (F.col("value") - F.col("expected")) / (spread * doubt))
-        .withColumn("is_alert", F.coalesce(F.abs("score") >= threshold, F.lit(False)))
-        .drop("earlier", "noise")
+        metrics.withColumn("history", F.count_if(teaches).over(earlier))
+        .withColumn("median", usual(F.col("value")))
+        .withColumn("expected", F.when(is_judged, F.col("median")))
+        .withColumn("score", F.when(is_judged, error / (spread * F.sqrt(1 + 4 / F.col("history")))))
+        .withColumn("is_alert", may_alert & F.coalesce(F.abs("score") >= threshold, F.lit(False)))
+        .drop("history", "median", "noise")
     )
 
 
@@ -129,6 +149,5 @@ def _metric(name: str, value: str, noise: str) -> str:
     return f"named_struct('metric', '{name}', 'value', double({value}), 'noise', double({noise}))"
 
 
-def _median(values: Column) -> Column:
-    ordered, count = F.sort_array(values), F.size(values)
-    return (F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2
+def _hours(start: Column, end: Column) -> Column:
+    return F.timestamp_diff("SECOND", start, end) / 3600
