@@ -6,12 +6,11 @@ shared by all categories, which keeps them stable for categories that sell littl
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
-from statistics import fmean
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +23,9 @@ from snapstrata.session import materialize
 from snapstrata.sources.snapshots import read_latest
 
 _YEAR = timedelta(days=365)
-# Growth beyond this from one year to the next is taken for a one-off and not continued.
-_MAX_GROWTH = 1.25
+# The share of the yearly growth so far that is expected to go on.
+_DAMPING = 0.5
+_FITTING_ROUNDS = 20
 
 
 @dataclass(frozen=True)
@@ -42,24 +42,31 @@ class Seasons:
 
     def share(self, day: date) -> float:
         """The demand expected on ``day`` for each unit that was sold in the year before the forecast."""
-        return self.scale * self.months.get(day.month, 1.0) * self.weekdays.get(day.weekday(), 1.0)
+        return float(self.scale * self.months.get(day.month, 1.0) * self.weekdays.get(day.weekday(), 1.0))
 
     @classmethod
     def fit(cls, past: DataFrame, start: date) -> Seasons:
-        """Learn from the two years before ``start``. Only their 730 daily totals leave the executors."""
-        totals = dict(past.where(F.col("day") >= start - 2 * _YEAR).groupBy("day").sum("units").collect())
-        series = {day: totals.get(day, 0) for day in _days(min(totals, default=start), start - timedelta(days=1))}
-        shape = cls(_factors(series, lambda day: day.month), _factors(series, date.weekday))
-
-        def level(days: list[date]) -> tuple[float, float]:
-            return sum(series[day] for day in days), sum(map(shape.share, days))
-
-        units, weight = level([day for day in series if day >= start - _YEAR])
-        earlier_units, earlier_weight = level([day for day in series if day < start - _YEAR])
-        if not units:
+        """Learn from all days before ``start``. Only one total per day leaves the executors.
+
+        Factors for the month, the weekday and each whole year back from ``start`` are fitted together,
+        so that growth is not mistaken for a season. The trend through the years' factors, each
+        weighted by its units, is continued in damped form.
+        """
+        totals = dict(past.groupBy("day").sum("units").collect())
+        days = _days(min(totals, default=start), start - timedelta(days=1))
+        units = np.array([totals.get(day, 0) for day in days], dtype=float)
+        years_back = np.arange(len(days))[::-1] // _YEAR.days
+        if not units[years_back == 0].any():
             return cls({}, {}, 0.0)
-        growth = (units / weight) / (earlier_units / earlier_weight) if earlier_units else 1.0
-        return cls(shape.months, shape.weekdays, min(max(growth, 1 / _MAX_GROWTH), _MAX_GROWTH) / weight)
+        months, weekdays = np.array([day.month for day in days]), np.array([day.weekday() for day in days])
+        levels, by_month, by_weekday = _factors(units, years_back, months, weekdays)
+
+        yearly_units = np.bincount(years_back, units)
+        years = np.flatnonzero(yearly_units)
+        trend = np.polyfit(-years, np.log(levels[years]), 1, w=yearly_units[years])[0] if len(years) > 1 else 0.0
+        shape = cls({month: by_month[month] for month in months}, {day: by_weekday[day] for day in weekdays})
+        past_year = sum(map(shape.share, days[-_YEAR.days :]))
+        return cls(shape.months, shape.weekdays, np.exp(_DAMPING * trend) / past_year)
 
 
 def category_demand_forecast(
@@ -120,9 +127,13 @@ def _days(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
-def _factors(series: Mapping[date, int], season: Callable[[date], int]) -> dict[int, float]:
-    """The mean of each season's days, relative to the mean of all days."""
-    by_season = defaultdict(list)
-    for day, units in series.items():
-        by_season[season(day)].append(units)
-    return {name: fmean(units) / fmean(series.values()) for name, units in by_season.items()}
+def _factors(units: np.ndarray, *seasons: np.ndarray) -> list[np.ndarray]:
+    """A factor for each value of each season, such that their products have the totals of ``units`` in every one."""
+    factors, fitted = [np.ones(season.max() + 1) for season in seasons], np.ones(len(units))
+    for _ in range(_FITTING_ROUNDS):
+        for season, factor in zip(seasons, factors, strict=True):
+            expected = np.bincount(season, fitted)
+            correction = np.divide(np.bincount(season, units), expected, out=np.ones(len(factor)), where=expected > 0)
+            factor *= correction
+            fitted *= correction[season]
+    return factors

@@ -29,20 +29,25 @@ _FEATURES = {
     "log_missed_orders": "log1p(recency_days * prior_orders / (tenure_days - recency_days + 120))",
 }
 _RECENT_DAYS = 120
-_TRAINING_PERIODS = 2
 
 
 def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, cutoff: date = date(2025, 7, 1), months: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    cutoff: date = date(2025, 7, 1),
+    months: int = 6,
+    training_periods: int = 2,
 ) -> DataFrame:
     """For each customer with an order before ``cutoff``, the probability of another within ``months`` of it.
 
-    The model learns by asking the same question one and two periods earlier, where the answers lie
-    before the cutoff. Later orders only serve to measure it.
+    The model learns by asking the same question at the start of each of the last ``training_periods``
+    periods, where the answers lie before the cutoff. That bounds the labelled rows per customer; their
+    features always cover all earlier orders. Later orders only serve to measure the model.
     """
     lake = Lake.open(spark, lake_dir)
     orders = read_latest(spark, data_dir, ORDER).select("customer_key", "order_date").dropna()
-    histories = materialize(customer_histories(orders, cutoff, months), "histories")
+    histories = materialize(customer_histories(orders, cutoff, months, training_periods), "histories")
     model, path = store_model(lake, "repeat_purchase", _fit(histories.where("periods_back > 0")))
 
     scored = model.transform(_with_features(histories.where("periods_back = 0")))
@@ -53,11 +58,11 @@ def repeat_purchase_model(
     return predictions
 
 
-def customer_histories(orders: DataFrame, cutoff: date, months: int) -> DataFrame:
-    """Each customer's past and outcome, as seen from the cutoff and from whole periods before it."""
+def customer_histories(orders: DataFrame, cutoff: date, months: int, periods: int) -> DataFrame:
+    """Each customer's past and outcome, as seen from the cutoff and from as many whole ``periods`` before it."""
     is_past = F.col("age") > 0
     return (
-        orders.withColumn("periods_back", F.explode(F.lit(list(range(_TRAINING_PERIODS + 1)))))
+        orders.withColumn("periods_back", F.explode(F.lit(list(range(periods + 1)))))
         .withColumn("asked_on", F.add_months(F.lit(cutoff), -months * F.col("periods_back")))
         .withColumn("answered_on", F.add_months(F.lit(cutoff), months * (1 - F.col("periods_back"))))
         .withColumn("age", F.datediff("asked_on", "order_date"))

@@ -4,7 +4,7 @@ import math
 import random
 import shutil
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -22,6 +22,7 @@ from snapstrata.sources.literal import literal_rows
 from snapstrata.sources.snapshots import read_latest
 from tests.support import ask, assert_matches_sql, assert_same_rows, day, deliver, values
 
+TWIN_AND_SPELLINGS = ("Jonas", "Katharina", "Catarina")
 BOUGHT = f"""(
     SELECT * FROM {latest(ORDERROW)} JOIN {latest(ORDER)} USING (order_key)
     LEFT JOIN {latest(PRODUCT)} USING (product_key) WHERE quantity > 0 AND order_date IS NOT NULL)"""
@@ -74,6 +75,16 @@ def test_demand_forecast(spark, any_dir, large_dir, lake):
         assert reported["absolute_error"] < 0.7 * reported["baseline_absolute_error"]
 
 
+def test_seasons_are_learned_from_all_years_and_growth_is_damped(spark):
+    start = date(2025, 1, 1)
+    past = [(start - timedelta(days=back + 1), 4 ** (3 - back // 365)) for back in range(4 * 365)]
+    steady = demand.Seasons.fit(literal_rows(spark, past, "day date, units bigint"), start)
+    assert steady.share(start) * 365 == pytest.approx(2, rel=0.01)
+    festive = [(day, units * (100 if day < date(2021, 2, 1) else 1)) for day, units in past]
+    seasons = demand.Seasons.fit(literal_rows(spark, festive, "day date, units bigint"), start)
+    assert seasons.share(start) > 1.5 * seasons.share(start + timedelta(weeks=20))
+
+
 def test_repeat_purchases(spark, any_dir, large_dir, lake):
     scored = repeat_purchase.repeat_purchase_model(spark, any_dir, lake.root)
     facts = f"""
@@ -198,6 +209,13 @@ def test_matching_sees_through_misspellings_renames_and_moves_but_not_into_famil
         (6, 7, "merge"),
     ]
 
+    family = [(key, name, "Lindqvist", born, "12 Elm Way", "007") for key, name in enumerate(TWIN_AND_SPELLINGS)]
+    for first_key, streets in ((10, ("1 Old Road", "2 New Road")), (20, ("3 Same Street",) * 2)):
+        for offset, (year, street) in enumerate(zip((1920, 2020), streets, strict=True)):
+            family.append((first_key + offset, "John", "Smith", date(year, 3, first_key), street, "1"))
+    merged = matching.match_accounts(literal_rows(spark, family, schema)).where("decision = 'merge'")
+    assert values(merged, "customer_key_a", "customer_key_b") == [(1, 2)]
+
     copies = literal_rows(spark, [(key, *accounts[0][1:]) for key in range(2000)], schema)
     assert values(matching.match_accounts(copies), "customer_key_a", "customer_key_b") == [
         (0, n) for n in range(1, 2000)
@@ -229,6 +247,21 @@ def test_only_a_damaged_load_raises_alerts(spark, damage, alerts):
     assert set(values(raised, "load_ts", "metric")) == {(day(9), metric) for metric in alerts}
 
 
+@pytest.mark.parametrize(
+    ("copies", "alerts"),
+    [([1], set()), ([5], {(7, "volume_growth"), (7, "duplicate_share")}), ([1] * 3, {(9, "hours_since_change")})],
+    ids=["redelivered", "fivefold", "frozen"],
+)
+def test_loads_without_changes_are_scored_too(spark, copies, alerts):
+    entity = Entity("item", Kind.FACT, ("item_key",), {"item_key": "bigint"})
+    snapshots = {number: [(key,) for key in range(1000 + 20 * number)] for number in range(1, 7)}
+    snapshots |= {number: snapshots[6] * times for number, times in enumerate(copies, 7)}
+    scored = load_anomalies.score_metrics(load_anomalies.load_metrics(entity, deliver(spark, entity, snapshots)), 4.0)
+    rows = scored.collect()
+    assert {row.load_ts.day for row in rows if row.score is not None} == set(snapshots) - {1, 2}
+    assert {(row.load_ts.day, row.metric) for row in rows if row.is_alert} == alerts
+
+
 def test_a_change_of_unit_in_the_sample_order_lines_is_the_only_alert(spark, sample_dir, tmp_path):
     in_cents = """
         SELECT * REPLACE (if(load_ts = max(load_ts) OVER (), 100, 1) * net_price AS net_price)
