@@ -25,7 +25,7 @@ from snapstrata.names import (
     VALID_TO,
 )
 from snapstrata.operators.changes import drop_unchanged
-from snapstrata.operators.joins import lookup
+from snapstrata.operators.series import join_last_quote
 
 
 def with_validity(rows: DataFrame, key: Sequence[str], start: str) -> DataFrame:
@@ -117,10 +117,9 @@ def join_as_of(facts: DataFrame, history: DataFrame, key: Sequence[str], moment:
     The history must have no gaps. Facts that predate it get the key's first version, and facts
     with an unknown key get nulls. Of the validity columns only ``_valid_from`` is kept.
     """
-    in_time = Window.partitionBy(*key).orderBy(VALID_FROM)
-    versions = history.withColumn("_is_first", F.lag(VALID_FROM).over(in_time).isNull())
-    applies = _is_valid_at(moment) | (F.col("_is_first") & (moment < F.col(VALID_FROM))) | F.col(VALID_FROM).isNull()
-    return lookup(facts, versions, key).where(applies).drop("_is_first", VALID_TO, IS_CURRENT)
+    is_first = F.lag(VALID_FROM).over(Window.partitionBy(*key).orderBy(VALID_FROM)).isNull()
+    versions = history.withColumn("_moment", F.when(~is_first, F.col(VALID_FROM))).drop(VALID_TO, IS_CURRENT)
+    return join_last_quote(facts.withColumn("_moment", moment), versions, key, "_moment").drop("_moment")
 
 
 def _is_valid_at(moment: Column) -> Column:

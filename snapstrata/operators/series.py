@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapstrata.operators.joins import lookup
-from snapstrata.operators.ordered import running_total
+from snapstrata.operators.ordered import explode_range, running_total
 
 QUOTED_DATE = "quoted_date"
 
@@ -16,25 +16,30 @@ QUOTED_DATE = "quoted_date"
 def carry_forward(quotes: DataFrame, key: Sequence[str], day: str) -> DataFrame:
     """Repeat each key's quote on every day until its next one, and its last through the last day of any key.
 
-    ``quotes`` has at most one row per key and ``day``, so the calendar bounds a key's window.
-    ``quoted_date`` is the day that a row was copied from.
+    ``quotes`` has at most one row per key and ``day``, so the calendar bounds a key's window. Long gaps
+    are spread over tasks before they are filled. ``quoted_date`` is the day that a row was copied from.
     """
     next_day = F.lead(day).over(Window.partitionBy(*key).orderBy(day))
     spans = quotes.withColumn("_last_day", quotes.agg(F.max(day)).scalar()).withColumn(
         "_through", F.coalesce(F.date_sub(next_day, 1), "_last_day")
     )
-    days = spans.withColumnRenamed(day, QUOTED_DATE).withColumn(day, F.explode(F.sequence(QUOTED_DATE, "_through")))
-    return days.select(*quotes.columns, QUOTED_DATE)
+    days = explode_range(spans, F.unix_date(day), F.unix_date("_through"), "_day").withColumnRenamed(day, QUOTED_DATE)
+    return days.withColumn(day, F.date_from_unix_date("_day")).select(*quotes.columns, QUOTED_DATE)
 
 
-def join_last_quote(rows: DataFrame, quotes: DataFrame, key: Sequence[str], day: str) -> DataFrame:
-    """Attach to each row its key's last quote on or before its ``day``, or nulls if there is none.
+def join_last_quote(rows: DataFrame, quotes: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+    """Attach to each row its key's last quote at or before its ``time``, or nulls if there is none.
 
-    Filling the missing days first turns this as-of join into an equality join.
+    The distinct times that are asked for are sorted in among the quotes and answered once each. That
+    turns this as-of join into an equality join, however many rows a key has and however far apart its
+    quotes are. A quote without a time precedes all others.
     """
-    daily = carry_forward(quotes, key, day).drop(QUOTED_DATE).withColumnRenamed(day, "_day")
-    clipped = F.when(F.col(day).isNotNull(), F.least(F.col(day), quotes.agg(F.max(day)).scalar()))
-    return lookup(rows.withColumn("_day", clipped), daily, [*key, "_day"]).drop("_day")
+    on = [*key, time]
+    quoted = quotes.select(*on, F.struct(*quotes.drop(*on).columns).alias("_quote"))
+    timeline = quoted.unionByName(rows.select(on).dropna().distinct(), allowMissingColumns=True)
+    so_far = Window.partitionBy(*key).orderBy(time, F.isnull("_quote"))
+    answers = timeline.withColumn("_answer", F.last("_quote", ignorenulls=True).over(so_far)).where("_quote IS NULL")
+    return lookup(rows, answers.select(*on, "_answer.*"), on)
 
 
 def count_days_between(rows: DataFrame, days: DataFrame, start: Column, end: Column, name: str) -> DataFrame:

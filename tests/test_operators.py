@@ -18,10 +18,10 @@ from snapstrata.operators.checks import copy_violations, history_violations, key
 from snapstrata.operators.dedup import first_row
 from snapstrata.operators.graph import connected_components
 from snapstrata.operators.itemsets import frequent_itemsets
-from snapstrata.operators.joins import broadcast_if_small, lookup
+from snapstrata.operators.joins import broadcast_if_small, lookup, pairs_within
 from snapstrata.operators.ordered import explode_range, has_hot_key, number_rows
 from snapstrata.operators.profile import lower_median
-from snapstrata.operators.series import count_days_between
+from snapstrata.operators.series import count_days_between, join_last_quote
 from snapstrata.sources.literal import literal_rows
 from snapstrata.sources.snapshots import read_table
 from tests.support import NO_BROADCAST, assert_matches_sql, day, duck, final_plan, settings, values
@@ -155,6 +155,24 @@ def test_many_copies_of_a_basket_propose_their_sets_once(spark):
     assert values(sets) == [(size, 50_000, math.comb(20, size)) for size in (2, 3, 4)]
 
 
+def test_the_pairs_of_each_large_basket_are_formed_once_and_by_many_tasks(spark):
+    contents = spark.range(20 * 200).selectExpr("id % 20 AS basket", "id AS item")
+    pairs = pairs_within(contents, ["basket"], "item", tile_rows=20).withColumn("task", F.spark_partition_id())
+    per_task = pairs.groupBy("basket", "task").count()
+    per_basket = values(per_task.groupBy("basket").agg(F.sum("count").alias("all"), F.max("count").alias("most")))
+    assert [(formed, most < formed / 3) for _, formed, most in per_basket] == [(math.comb(200, 2), True)] * 20
+
+
+def test_an_as_of_join_fills_no_days_and_gives_one_row_per_fact(spark):
+    days = [date(2024, 1, number) for number in (1, 2, 5, 9)]
+    quoted = [("EUR", days[1], 1.0), ("EUR", days[3], None), ("EUR", date.max, 3.0)]
+    asked = [*(("EUR", day) for day in (None, *days, days[2])), (None, days[2]), ("GBP", days[2])]
+    quotes = literal_rows(spark, quoted, "code string, day date, rate double")
+    joined = join_last_quote(literal_rows(spark, asked, "code string, day date"), quotes, ["code"], "day")
+    assert [rate for *_, rate in values(joined)] == [None, None, None, 1.0, 1.0, 1.0, None, None]
+    assert "Generate" not in final_plan(joined)
+
+
 def test_the_median_is_exact(spark):
     dice = random.Random(8)
     groups = {
