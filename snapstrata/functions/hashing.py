@@ -1,4 +1,4 @@
-"""Row hashes: a readable one that is stored, and a fast one for filters and checksums."""
+"""Row hashes: a readable one for other tools, a digest that detects changes, and a fast one for filters."""
 
 from __future__ import annotations
 
@@ -12,20 +12,27 @@ from snapstrata.functions.columns import quoted
 # The stored hash format: values are joined by the separator, and null is written as the mark.
 SEPARATOR = "||"
 NULL_MARK = "␀"
+# The JSON library that Spark ships with, which prints the shortest digits of a double on any version of Java.
+_SHORTEST_DIGITS = "'com.fasterxml.jackson.core.io.NumberOutput', 'toString'"
 
 
-def row_hash(columns: Mapping[str, str], *, unambiguous: bool = False) -> Column:
+def row_hash(columns: Mapping[str, str]) -> Column:
     """Hex SHA-256 of the text of ``columns`` (name to type), in the order given.
 
     Values that contain the separator or equal the null mark can give different rows the same text,
-    so the library detects changes by comparing values and stores the hash for other tools.
-    ``unambiguous`` puts each value's length before it, which rules those collisions out.
+    so the library detects changes by ``state_digest`` and stores this hash for other tools.
     """
-    texts = [_text_sql(quoted(name), data_type) for name, data_type in columns.items()]
-    if unambiguous:
-        texts = [f"concat(length({text}), ':', {text})" for text in texts]
-    parts = ", ".join(f"coalesce({text}, '{NULL_MARK}')" for text in texts) or "''"
-    return F.expr(f"sha2(concat_ws('{SEPARATOR}', {parts}), 256)")
+    return _sha256([_text_sql(quoted(name), data_type) for name, data_type in columns.items()])
+
+
+def state_digest(columns: Mapping[str, str]) -> Column:
+    """128 bits of a SHA-256 that is equal exactly for rows that SQL holds equal, with null equal to null.
+
+    Each value is preceded by its length, so no text can pose as a separator or a null. NaN equals
+    NaN, and -0.0 equals 0.0.
+    """
+    texts = [_canonical_sql(quoted(name), data_type) for name, data_type in columns.items()]
+    return F.unhex(F.substring(_sha256([f"concat(length({text}), ':', {text})" for text in texts]), 1, 32))
 
 
 def fingerprint(names: Iterable[str]) -> Column:
@@ -34,22 +41,27 @@ def fingerprint(names: Iterable[str]) -> Column:
     return F.expr(f"xxhash64({parts})")
 
 
+def _sha256(texts: Iterable[str]) -> Column:
+    parts = ", ".join(f"coalesce({text}, '{NULL_MARK}')" for text in texts) or "''"
+    return F.expr(f"sha2(concat_ws('{SEPARATOR}', {parts}), 256)")
+
+
 def _text_sql(column: str, data_type: str) -> str:
     """SQL for the text of a value.
 
-    Before version 19, Java prints surplus digits for some very large and very small doubles
-    (2.0E23 as 1.9999999999999998E23). Cutting those off gives every number of up to 15 digits its
-    shortest text, so that upgrading Java does not change its hash.
+    Before version 19, Java prints surplus or inexact digits for some very large and very small
+    doubles (2.0E23 as 1.9999999999999998E23), so only the others are left to a cast.
     """
     text = f"CAST({column} AS STRING)"
     if data_type != "double":
         return text
-    short, medium, long = (f"format_string('%.{digits}E', {column})" for digits in (14, 15, 16))
-    shortest = (
-        f"CASE {column} WHEN CAST({short} AS DOUBLE) THEN {short} "
-        f"WHEN CAST({medium} AS DOUBLE) THEN {medium} ELSE {long} END"
-    )
-    unpadded = rf"regexp_replace({shortest}, r'(\.\d+?)0*E\+?(-?)0*(\d)', '$1E$2$3')"
-    size = f"abs({column})"
-    extreme = f"({size} > 0 AND {size} < 1E-3) OR ({size} >= 1E15 AND {size} < DOUBLE('Infinity'))"
-    return f"IF({extreme}, {unpadded}, {text})"
+    return f"IF(abs({column}) NOT BETWEEN 1E-3 AND 1E15, java_method({_SHORTEST_DIGITS}, {column}, true), {text})"
+
+
+def _canonical_sql(column: str, data_type: str) -> str:
+    """SQL for a text that depends on nothing but the value. XXH64 maps the bits of a number one to one."""
+    if data_type in ("float", "double", "timestamp"):
+        return f"IF({column} IS NULL, NULL, CAST(xxhash64({column}) AS STRING))"
+    if data_type.startswith(("array", "map", "struct")):
+        return f"to_json({column})"
+    return f"hex({column})" if data_type == "binary" else f"CAST({column} AS STRING)"

@@ -13,7 +13,7 @@ import pytest
 from snapstrata import Detect, Entity, Kind, YearPartition
 from snapstrata.declarations import parse_declarations
 from snapstrata.errors import DeclarationError
-from snapstrata.functions.hashing import fingerprint, row_hash
+from snapstrata.functions.hashing import fingerprint, row_hash, state_digest
 from snapstrata.operators.cleanse import cleanse, mask_personal
 from snapstrata.retail import FX, ORDER
 from snapstrata.sources.literal import literal_rows
@@ -86,7 +86,7 @@ def test_only_the_plain_row_hash_confuses_separators_and_null_marks(spark):
     columns = {"a": "string", "b": "string"}
     texts = [("x||y", "z"), ("x", "y||z"), (None, "x"), ("␀", "x"), ("x", None)]
     rows = literal_rows(spark, texts, "a string, b string")
-    hashes = rows.select(row_hash(columns), row_hash(columns, unambiguous=True), fingerprint(columns)).collect()
+    hashes = rows.select(row_hash(columns), state_digest(columns), fingerprint(columns)).collect()
     assert hashes[0][0] == sha256("x||y||z")
     assert [len(set(column)) for column in zip(*hashes, strict=True)] == [3, 5, 5]
 
@@ -102,5 +102,7 @@ def test_doubles_are_hashed_by_their_shortest_text(spark):
     numbers = [0.0, -0.0, 0.001, 0.0001, 1e7, 9999999.5, 1.25e7, 2e23, 1e23, 2.0**-44, 2.82879384806159e17, 0.1 + 0.2]
     numbers += [dice.uniform(-1, 1) * 10 ** dice.randint(-6, 14) for _ in range(500)]
     numbers += [float(f"{struct.unpack('d', dice.randbytes(8))[0]:.12e}") for _ in range(500)]
+    numbers += [struct.unpack("d", dice.randbytes(8))[0] for _ in range(5000)]
+    numbers += [4.788268112881683e18, *(10 ** dice.uniform(15, 26) for _ in range(5000))]
     rows = literal_rows(spark, [(number,) for number in numbers if math.isfinite(number)], "x double")
     assert [x for x, hashed in rows.select("x", row_hash({"x": "double"})).collect() if hashed != sha256(text(x))] == []
