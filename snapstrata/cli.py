@@ -51,7 +51,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Apply one load to the stored layers and record its counts."""
+    """Apply one load to the stored layers, record its counts and check the layers."""
     source = partial(read_delivery, spark, options.data)
     return _report(apply_load(Lake(spark, options.lake), _entities(options), source, options.at))
 

@@ -113,7 +113,7 @@ class Entity:
 
     def spellings(self, column: str) -> list[str]:
         """The normalized names under which a source may deliver ``column``, the preferred one first."""
-        return [normalized_name(name) for name in (self.source_names.get(column), column) if name]
+        return [normalized_name(name) for name in (self.source_names.get(column), column) if name is not None]
 
     def variant(self, name: str, **changes: Any) -> Entity:
         """Another entity, with tables of its own, that reads the same source."""
@@ -127,7 +127,7 @@ class Entity:
             self,
             columns={**self.columns, name: data_type},
             untracked=(*self.untracked, name),
-            source_names={**self.source_names, name: source_name or name},
+            source_names={**self.source_names, name: name if source_name is None else source_name},
         )
 
     def _problems(self) -> Iterable[str]:

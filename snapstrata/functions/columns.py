@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Iterable, Mapping
+import unicodedata
+from collections.abc import Collection, Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -25,17 +27,41 @@ def schema_ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
 
 
+def typed_columns(columns: Mapping[str, str]) -> str:
+    """A select list that states the type of each column."""
+    return ", ".join(f"CAST({quoted(name)} AS {data_type}) AS {quoted(name)}" for name, data_type in columns.items())
+
+
 def normalized_name(name: str) -> str:
     """The form in which source names are compared: ``StartDT`` matches ``start_dt``."""
     return name.replace("_", "").lower()
 
 
 def snake_case(name: str) -> str:
-    """The stored name of a source column that nobody declared: ``SalesChannel`` is ``sales_channel``."""
+    """A name in lower case with underscores: ``SalesChannel`` is ``sales_channel``."""
     spaced = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_", name)
     return re.sub(r"[\W_]+", "_", spaced).strip("_").lower()
 
 
+def stored_name(header: str, reserved: Collection[str] = ()) -> str:
+    """A plain column name for any header, which no differently spelled header gets.
+
+    A name that would start with a digit or be ``reserved`` is prefixed: ``3DSecure`` is
+    ``source_3_d_secure``. One that loses characters ends in a checksum: ``Größe`` is ``grosse_`` and
+    six hex digits.
+    """
+    taken = set(map(normalized_name, reserved))
+
+    def needs_prefix(spelling: str) -> bool:
+        return spelling[:1].isdigit() or spelling in taken
+
+    spelling = normalized_name(header)
+    name = snake_case(unicodedata.normalize("NFKD", snake_case(header).casefold()).encode("ascii", "ignore").decode())
+    if not re.fullmatch("[a-z0-9]+", spelling) or spelling.startswith("source") and needs_prefix(spelling[6:]):
+        name = f"{name or 'source'}_{hashlib.sha256(spelling.encode()).hexdigest()[:6]}"
+    return f"source_{name}" if needs_prefix(normalized_name(name)) else name
+
+
 def instant(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal, which no time zone setting can shift."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from snapstrata.entity import Entity
-from snapstrata.names import BRONZE, LAYERS, SILVER
+from snapstrata.names import BRONZE, GOLD, LAYERS, SILVER
 from snapstrata.plans.flow import EntityFlow
 from snapstrata.plans.lake import Lake
-from snapstrata.sources.snapshots import read_delivery
+from snapstrata.plans.latest_table import LatestTable
+from snapstrata.sources.snapshots import read_delivery, read_latest
 
 TO_BRONZE = (BRONZE,)
 TO_SILVER = (BRONZE, SILVER)
+TO_GOLD = (BRONZE, SILVER, GOLD)
 
 
 def caught_up(
@@ -23,3 +26,25 @@ def caught_up(
     flow = EntityFlow(Lake.open(spark, lake_dir), entity)
     flow.catch_up(read_delivery(spark, data_dir, entity), steps)
     return flow
+
+
+def loaded_one_by_one(lake: Lake, data_dir: str, entity: Entity, steps: Sequence[str] = LAYERS) -> EntityFlow:
+    """The flow of ``entity`` after each of its snapshots in ``data_dir`` went through ``steps`` in a run of its own."""
+    flow = EntityFlow(lake, entity)
+    flow.run_each(read_delivery(lake.spark, data_dir, entity), steps)
+    return flow
+
+
+def latest_reader(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Callable[[Entity], DataFrame]:
+    """How a report gets the last delivered row of each key of an entity.
+
+    With a lake, it reads them from a stored table that only has to take in the new loads. Without
+    one, it picks them from all snapshots ever delivered.
+    """
+
+    def stored(entity: Entity) -> DataFrame:
+        latest = LatestTable(Lake(spark, lake_dir), entity)
+        latest.apply(read_delivery(spark, data_dir, entity))
+        return latest.table.read().select(*entity.columns)
+
+    return stored if lake_dir else partial(read_latest, spark, data_dir)

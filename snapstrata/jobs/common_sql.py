@@ -10,6 +10,14 @@ from snapstrata.sources.snapshots import snapshot_table
 
 OPEN_END = "TIMESTAMP '9999-12-31 23:59:59'"
 
+_FIELD = '"(?:[^"]|"")*"|[^",]*'
+SPLIT_LINES = f"""(
+    SELECT *, regexp_full_match(line_text, '(?:{_FIELD})(?:,(?:{_FIELD}))*') AS well_quoted,
+        list_transform(
+            regexp_extract_all(line_text || ',', '({_FIELD}),', 1),
+            lambda raw: CASE WHEN raw[1] = '"' THEN replace(raw[2:-2], '""', '"') ELSE raw END) AS fields
+    FROM csv_lines)"""
+
 
 def listed(names: Iterable[str]) -> str:
     """Names separated by commas."""
@@ -22,6 +30,12 @@ def keyed(entity: Entity, source: str | None = None) -> str:
     return f"(SELECT * FROM {source or snapshot_table(entity)} WHERE {filled})"
 
 
+def backlog(entity: Entity) -> str:
+    """The delivered rows of all loads but the newest."""
+    table = snapshot_table(entity)
+    return f"(SELECT * FROM {table} WHERE load_ts < (SELECT max(load_ts) FROM {table}))"
+
+
 def latest(entity: Entity, source: str | None = None) -> str:
     """The first row of each key's newest load."""
     position = f"row_number() OVER (PARTITION BY {listed(entity.key)} ORDER BY load_ts DESC, row_id)"
@@ -93,7 +107,6 @@ def parsed(feed: str, *more_texts: str) -> str:
     """The lines of a CSV feed with typed columns and a ``verdict``."""
     entity = CSV_FEEDS[feed]
     columns = {**entity.columns, **dict.fromkeys(more_texts, "string")}
-    field = '"(?:[^"]|"")*"|[^",]*'
     patterns = {"int": r"[+-]?\d+", "bigint": r"[+-]?\d+", "date": r"\d{4}-\d\d-\d\d"}
     patterns["double"] = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
     values, unreadable = [], []
@@ -110,12 +123,7 @@ def parsed(feed: str, *more_texts: str) -> str:
         )
         unreadable.append(f"{text} <> '' AND {name} IS NULL")
     return f"""(
-        WITH split AS (
-            SELECT *, regexp_full_match(line_text, '(?:{field})(?:,(?:{field}))*') AS well_quoted,
-                list_transform(
-                    regexp_extract_all(line_text || ',', '({field}),', 1),
-                    lambda raw: CASE WHEN raw[1] = '"' THEN replace(raw[2:-2], '""', '"') ELSE raw END) AS fields
-            FROM csv_lines WHERE entity = '{feed}'),
+        WITH split AS (SELECT * FROM {SPLIT_LINES} WHERE entity = '{feed}'),
         headers AS (
             SELECT load_ts, file_name, list_transform(fields, lambda name: lower(replace(name, '_', ''))) AS names
             FROM split WHERE line_no = 1),

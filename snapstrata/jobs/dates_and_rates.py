@@ -8,51 +8,42 @@ from pyspark.sql import functions as F
 from snapstrata.entity import Entity
 from snapstrata.functions.calendar import calendar_attributes
 from snapstrata.functions.columns import is_positive
-from snapstrata.names import GOLD
+from snapstrata.jobs.common import TO_BRONZE
 from snapstrata.operators.series import QUOTED_DATE, carry_forward
-from snapstrata.plans.contracts import gold_contract
+from snapstrata.plans.flow import EntityFlow
 from snapstrata.plans.lake import Lake
-from snapstrata.plans.merge import draft_merge, right_sized
 from snapstrata.retail import CALENDAR, FX
-from snapstrata.sources.snapshots import read_latest, read_snapshots
-from snapstrata.sources.table import Table
+from snapstrata.sources.snapshots import read_delivery, read_latest, read_snapshots
 
 
 def calendar_extend(spark: SparkSession, data_dir: str, lake_dir: str | None = None, days: int = 31) -> DataFrame:
-    """Derive the ``days`` days after the last delivered one, and add them to the stored extended calendar."""
+    """Derive the ``days`` days after the last delivered one, and serve them until they are delivered too."""
     last_day = read_snapshots(spark, data_dir, CALENDAR).agg(F.max("calendar_date")).scalar()
     following = spark.range(1, days + 1).select(F.date_add(last_day, F.col("id").cast("int")).alias("day")).dropna()
-    new_days = following.select(*calendar_attributes(F.col("day")))
-    _append_missing(_extended_table(spark, data_dir, lake_dir, CALENDAR), CALENDAR, new_days)
-    return new_days
+    return _served(following.select(*calendar_attributes(F.col("day"))), data_dir, lake_dir, CALENDAR)
 
 
 def fx_roll_forward(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Copy the rates of the last delivered day to the next day, and add them to the stored extended rates."""
-    table = _extended_table(spark, data_dir, lake_dir, FX)
+    """Copy the rates of the last delivered day to the next day, and serve them until that day's own are delivered."""
     last_day = read_snapshots(spark, data_dir, FX).dropna(subset=list(FX.key)).agg(F.max("rate_date")).scalar()
-    rolled = table.read().where(F.col("rate_date") == last_day).withColumn("rate_date", F.date_add("rate_date", 1))
-    _append_missing(table, FX, rolled)
-    return rolled
+    newest = read_latest(spark, data_dir, FX).where(F.col("rate_date") == last_day)
+    return _served(newest.withColumn("rate_date", F.date_add("rate_date", 1)), data_dir, lake_dir, FX)
 
 
 def fx_fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rate for every currency pair and day, carried over from the last day that had a usable one."""
-    daily = carry_forward(read_usable_rates(spark, data_dir), ("from_currency", "to_currency"), "rate_date")
+    rates = usable_rates(read_latest(spark, data_dir, FX))
+    daily = carry_forward(rates, ("from_currency", "to_currency"), "rate_date")
     return daily.withColumn("is_filled", F.col(QUOTED_DATE) < F.col("rate_date"))
 
 
-def read_usable_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest exchange rates that are finite and above zero."""
-    return read_latest(spark, data_dir, FX).where(is_positive("exchange_rate"))
+def usable_rates(rates: DataFrame) -> DataFrame:
+    """The exchange rates that are finite and above zero."""
+    return rates.where(is_positive("exchange_rate"))
 
 
-def _extended_table(spark: SparkSession, data_dir: str, lake_dir: str | None, entity: Entity) -> Table:
-    """The table of delivered and derived rows, in which a delivered row replaces a derived one."""
-    table = Lake.open(spark, lake_dir).table(GOLD, f"{entity.name}_extended", gold_contract(entity))
-    table.publish(draft_merge(table, read_latest(spark, data_dir, entity), entity.key))
-    return table
-
-
-def _append_missing(table: Table, entity: Entity, rows: DataFrame) -> None:
-    table.append(right_sized(rows.join(table.read().select(*entity.key), list(entity.key), "left_anti"), table))
+def _served(derived: DataFrame, data_dir: str, lake_dir: str | None, entity: Entity) -> DataFrame:
+    flow = EntityFlow(Lake.open(derived.sparkSession, lake_dir), entity)
+    flow.run(read_delivery(derived.sparkSession, data_dir, entity), TO_BRONZE)
+    flow.add_derived(derived)
+    return derived

@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
-from snapstrata.jobs.common import TO_BRONZE, TO_SILVER
-from snapstrata.names import BRONZE, GOLD, INGESTED_AT, IS_CURRENT, LANDING, SILVER, VALID_FROM, VALIDITY_COLUMNS
-from snapstrata.operators.stacking import union_all
-from snapstrata.plans.build import apply_load, build, check_layers, layer_row_counts
+from snapstrata.jobs.common import TO_BRONZE, TO_GOLD, TO_SILVER, loaded_one_by_one
+from snapstrata.names import BRONZE, GOLD, INGESTED_AT, IS_CURRENT, SILVER, VALID_FROM, VALIDITY_COLUMNS
+from snapstrata.operators.stacking import union_all, union_labelled
+from snapstrata.plans.build import apply_each_load, build, check_layers, layer_row_counts
 from snapstrata.plans.drills import restart_drill
 from snapstrata.plans.flow import EntityFlow
 from snapstrata.plans.lake import Lake
 from snapstrata.plans.load_log import LoadLog
-from snapstrata.retail import CUSTOMER, ENTITIES, ORDER, PRODUCT
+from snapstrata.retail import CUSTOMER, ENTITIES, ORDER, ORDERROW, PRODUCT
+from snapstrata.session import run_all
 from snapstrata.sources.snapshots import read_delivery
 
 
@@ -37,24 +38,27 @@ def full_build_all_entities(
 def delta_load_all_entities(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, entities: Sequence[Entity] = ENTITIES
 ) -> DataFrame:
-    """Apply each entity's newest snapshot to the stored layers, and report what every load added and changed.
+    """Apply every new snapshot to the stored layers, one per run, and report what each load added and changed.
 
-    Earlier snapshots that the lake still lacks are applied first. An entity that fails on those is
-    left out of the newest load, and the errors are raised once the other entities are done.
+    The layers are checked after every load. An entity that fails stops there, and the errors are
+    raised once the other entities are done.
     """
-    lake, source = Lake.open(spark, lake_dir), partial(read_delivery, spark, data_dir)
-    backlog = build(lake, entities, lambda entity: source(entity).backlog(), (LANDING, BRONZE, SILVER))
-    newest = apply_load(lake, [entity for entity in entities if entity.name not in backlog.failures], source)
-    replace(newest, failures=backlog.failures | newest.failures).raise_failures()
+    lake = Lake.open(spark, lake_dir)
+    apply_each_load(lake, entities, partial(read_delivery, spark, data_dir)).raise_failures()
     return union_all(LoadLog(EntityFlow(lake, entity)).read() for entity in entities).drop("deleted_rows")
 
 
 def dq_layer_report(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, entities: Sequence[Entity] = ENTITIES
 ) -> DataFrame:
-    """Bring the stored layers up to date, then run every check on every layer and report them in one table."""
+    """Run every check on every stored layer and report them in one table.
+
+    Layers that exist are checked as they are, even if loads are pending. Only an entity of which the
+    lake has no table at all is built first.
+    """
     lake = Lake.open(spark, lake_dir)
-    build(lake, entities, partial(read_delivery, spark, data_dir), (BRONZE, SILVER, GOLD)).raise_failures()
+    absent = [entity for entity in entities if not any(EntityFlow(lake, entity).version_numbers().values())]
+    build(lake, absent, partial(read_delivery, spark, data_dir), TO_GOLD).raise_failures()
     return check_layers(lake, entities).rows
 
 
@@ -103,3 +107,30 @@ def bronze_orders_repartition(spark: SparkSession, data_dir: str, lake_dir: str
         F.min("order_key").alias("min_order_key"),
         F.max("order_key").alias("max_order_key"),
     )
+
+
+def silver_gold_file_layout(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Apply the fact loads one by one, and report the rows, files and bytes that silver and gold have per year."""
+    lake = Lake.open(spark, lake_dir)
+    flows = run_all(spark, *(partial(loaded_one_by_one, lake, data_dir, fact, TO_GOLD) for fact in (ORDER, ORDERROW)))
+    layouts = {
+        flow.entity.name: union_labelled("layer", {layer: _files(flow.read(layer)) for layer in (SILVER, GOLD)})
+        for flow in flows
+    }
+    return (
+        union_labelled("entity", layouts)
+        .groupBy("entity", "layer", "order_year")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("file_count"),
+            F.sum("bytes").alias("total_bytes"),
+            F.max("bytes").alias("largest_file_bytes"),
+        )
+    )
+
+
+def _files(stored: DataFrame) -> DataFrame:
+    """The year, path, bytes and row count of every file behind ``stored``."""
+    year = "order_year" if "order_year" in stored.columns else "int(NULL)"
+    path, size = ("_metadata.file_path", "_metadata.file_size") if stored.inputFiles() else ("''", "0L")
+    return stored.selectExpr(f"{year} AS order_year", f"{path} AS path", f"{size} AS bytes").groupBy(1, 2, 3).count()

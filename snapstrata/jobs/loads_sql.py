@@ -2,7 +2,7 @@
 
 from snapstrata.entity import Entity, Kind
 from snapstrata.jobs.common_sql import counting, keyed, last_logged, listed, logged, versions
-from snapstrata.retail import CUSTOMER, ENTITIES, ORDER, PRODUCT
+from snapstrata.retail import CUSTOMER, ENTITIES, ORDER, ORDERROW, PRODUCT
 from snapstrata.sources.snapshots import snapshot_table
 
 
@@ -66,3 +66,10 @@ SELECT year(order_date)::INT AS order_year, load_ts AS _ingested_at, count(*) AS
     min(order_key) AS min_order_key, max(order_key) AS max_order_key
 FROM {logged(ORDER)} GROUP BY ALL
 """
+
+FACT_ROWS_BY_YEAR = f"""
+SELECT entity, unnest(['silver', 'gold']) AS layer, order_year, row_count FROM (
+    SELECT 'order' AS entity, year(order_date)::INT AS order_year, count(*) AS row_count
+    FROM {last_logged(ORDER)} GROUP BY order_year
+    UNION ALL SELECT 'orderrow', NULL, count(*) FROM {last_logged(ORDERROW)} HAVING count(*) > 0)
+"""

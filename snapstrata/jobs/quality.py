@@ -11,18 +11,18 @@ from snapstrata.entity import Entity
 from snapstrata.errors import CheckFailedError
 from snapstrata.functions.columns import any_null, instants, is_positive
 from snapstrata.functions.hashing import SEPARATOR
+from snapstrata.jobs.common import TO_GOLD
 from snapstrata.jobs.histories import PRODUCT_VALIDITY, PRODUCT_VERSIONS
-from snapstrata.names import AUDIT, LOAD_TS, ROW_ID
+from snapstrata.names import AUDIT, GOLD, INGESTED_AT, LOAD_TS, ROW_ID
 from snapstrata.operators import validity
-from snapstrata.operators.changes import first_sightings
 from snapstrata.operators.checks import KEY_CHECKS, disagreements, key_violations, orphan_keys, repeated_keys
-from snapstrata.operators.dedup import counting_rows, first_row, latest_rows
+from snapstrata.operators.dedup import first_row, latest_rows
 from snapstrata.operators.joins import lookup
 from snapstrata.operators.profile import lower_median, profile_columns
 from snapstrata.operators.stacking import union_labelled
 from snapstrata.plans.check_report import CheckReport, Checks, run_checks
+from snapstrata.plans.flow import EntityFlow
 from snapstrata.plans.lake import Lake
-from snapstrata.plans.merge import right_sized
 from snapstrata.retail import CUSTOMER, ENTITIES, ORDER, ORDERROW, PRODUCT, STORE
 from snapstrata.session import materialize
 from snapstrata.sources.snapshots import read_delivery, read_latest, read_snapshots, read_table, snapshot_table
@@ -38,8 +38,7 @@ def dq_not_null(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
         null_counts = F.array(*(F.count_if(F.isnull(name)) for name in entity.key))
         nulls = F.map_from_arrays(F.lit(list(entity.key)), null_counts)
         counts[entity.name] = rows.groupBy(LOAD_TS).agg(F.count("*").alias("checked_rows"), nulls.alias("nulls"))
-    table = Lake.open(spark, lake_dir).table(AUDIT, "null_key_rows")
-    table.overwrite(right_sized(union_labelled("entity", failing), table))
+    Lake.open(spark, lake_dir).store(AUDIT, "null_key_rows", union_labelled("entity", failing))
     return (
         union_labelled("entity", counts)
         .select("*", F.explode("nulls").alias("column_name", "null_rows"))
@@ -118,13 +117,19 @@ def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("relation", orphans)
 
 
-def reconcile_gold_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders where gold differs from the newest snapshot, since the log ignores deletes and reverts."""
-    delivery = read_delivery(spark, data_dir, ORDER)
-    logged = first_sightings(counting_rows(delivery.rows, ORDER.key), ORDER.key, ORDER.tracked)
-    gold = first_row(logged, ORDER.key, F.desc(LOAD_TS))
-    found = disagreements(gold, latest_rows(delivery.newest().rows, ORDER.key), ORDER.key, ORDER.tracked)
-    return found.select("order_key", "status", "differing_columns", F.col(LOAD_TS).alias("gold_ingested_at"))
+def reconcile_gold_with_source(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The orders where stored gold differs from the newest snapshot: ignored deletes, lost reverts, or damage.
+
+    Gold is compared as it is, and only built if the lake has none. Its times come from the silver
+    version that it was built from.
+    """
+    flow, delivery = EntityFlow(Lake.open(spark, lake_dir), ORDER), read_delivery(spark, data_dir, ORDER)
+    if not flow.gold.exists:
+        flow.run(delivery, TO_GOLD)
+    found = disagreements(flow.read(GOLD), latest_rows(delivery.newest().rows, ORDER.key), ORDER.key, ORDER.tracked)
+    silver = flow.silver.read(flow.silver.version(flow.gold.note("source_version")))
+    times = silver.select("order_key", F.col(INGESTED_AT).alias("gold_ingested_at"))
+    return found.select("order_key", "status", "differing_columns").join(times, "order_key", "left")
 
 
 def late_arriving_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapstrata.functions.columns import normalized_name
-from snapstrata.names import BRONZE, INGESTED_AT, LOAD_TS, REASON, ROW_ID, SERVING, SILVER
-from snapstrata.operators.stacking import union_labelled
+from snapstrata.names import AUDIT, BRONZE, INGESTED_AT, IS_CURRENT, LOAD_TS, REASON, ROW_ID, SERVING, SILVER
+from snapstrata.operators.contract_draft import FEED_FILE, draft_columns, split_records
+from snapstrata.operators.stacking import union_all, union_labelled
 from snapstrata.plans.csv_landing import CsvLanding
 from snapstrata.plans.flow import EntityFlow
 from snapstrata.plans.lake import Lake
@@ -63,9 +64,37 @@ def schema_evolution_append(spark: SparkSession, data_dir: str, lake_dir: str |
     The log gains such columns by itself. Rows logged before stay null in them and are not logged
     again, and the serving view keeps its declared columns.
     """
-    log = _feed_to_serving(spark, data_dir, lake_dir, "orders", keep_new_columns=True).read(BRONZE)
-    channel = next((F.col(name) for name in log.columns if normalized_name(name) == "saleschannel"), F.lit(None))
-    return log.select(*ORDER.columns, INGESTED_AT, channel.cast("string").alias("sales_channel"))
+    log = _evolved(Lake.open(spark, lake_dir), data_dir, "orders").read(BRONZE)
+    return log.select(*ORDER.columns, INGESTED_AT, _added_column(log, "sales_channel"))
+
+
+def schema_evolution_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The silver customers and orders with the columns that only later files have and nobody declared.
+
+    Such a column opens no version and corrects no row by itself, and the serving views do not show it.
+    """
+    lake = Lake.open(spark, lake_dir)
+
+    def stored(feed: str) -> DataFrame:
+        silver = _evolved(lake, data_dir, feed).read(SILVER)
+        is_current = F.col(IS_CURRENT) if IS_CURRENT in silver.columns else F.lit(True).alias(IS_CURRENT)
+        added = (_added_column(silver, name) for name in ("loyalty_tier", "sales_channel"))
+        key = F.col(*CSV_FEEDS[feed].key).alias("business_key")
+        return silver.select(F.lit(feed).alias("entity"), key, INGESTED_AT, is_current, *added)
+
+    return union_all(run_all(spark, partial(stored, "customer"), partial(stored, "orders")))
+
+
+def draft_contract_from_files(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Draft each feed's column contract from its files alone, and store beside it what had to be skipped."""
+    lake, records = Lake.open(spark, lake_dir), split_records(read_table(spark, data_dir, "csv_lines"))
+    skipped = records.dropna(subset=REASON).groupBy(*FEED_FILE, REASON).agg(F.expr("count_if(line_no <> 1) AS records"))
+    drafts, _ = run_all(
+        spark,
+        partial(lake.store, AUDIT, "draft_contracts", draft_columns(records)),
+        partial(lake.store, AUDIT, "draft_contracts_skipped", skipped),
+    )
+    return drafts
 
 
 def dq_contract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +122,24 @@ def _land_all(spark: SparkSession, data_dir: str, lake_dir: str | None) -> dict[
     return landings
 
 
-def _feed_to_serving(
-    spark: SparkSession, data_dir: str, lake_dir: str | None, feed: str, *, keep_new_columns: bool = False
-) -> EntityFlow:
+def _evolved(lake: Lake, data_dir: str, feed: str) -> EntityFlow:
+    """The feed's flow after each load, with whatever columns it has, went through all layers in a run of its own."""
+    files, flow = CsvLanding(lake, CSV_FEEDS[feed], keep_new_columns=True), EntityFlow(lake, CSV_FEEDS[feed])
+    for load in read_feed(lake.spark, data_dir, feed).each():
+        files.land(load)
+        flow.run()
+    return flow
+
+
+def _added_column(rows: DataFrame, name: str) -> Column:
+    """The undeclared column ``name`` however its header was spelled; null if no file ever had it."""
+    stored = (F.col(column) for column in rows.columns if normalized_name(column) == normalized_name(name))
+    return next(stored, F.lit(None)).cast("string").alias(name)
+
+
+def _feed_to_serving(spark: SparkSession, data_dir: str, lake_dir: str | None, feed: str) -> EntityFlow:
     lake, entity = Lake.open(spark, lake_dir), CSV_FEEDS[feed]
-    files, flow = CsvLanding(lake, entity, keep_new_columns=keep_new_columns), EntityFlow(lake, entity)
+    files, flow = CsvLanding(lake, entity), EntityFlow(lake, entity)
     lines = read_feed(spark, data_dir, feed)
     files.land(lines.backlog())
     flow.run(steps=(BRONZE, SILVER))

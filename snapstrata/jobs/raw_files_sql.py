@@ -1,6 +1,6 @@
 """What the jobs in ``raw_files`` return, as DuckDB SQL."""
 
-from snapstrata.jobs.common_sql import accepted, last_logged, listed, logged, parsed
+from snapstrata.jobs.common_sql import SPLIT_LINES, accepted, last_logged, listed, logged, parsed
 from snapstrata.retail import CSV_FEEDS, CUSTOMER, ORDER, ORDERROW
 
 LANDED_CUSTOMERS = f"""
@@ -56,3 +56,38 @@ SELECT entity, file_name, column_name, list_position(declared, column_name) AS d
     found_position IS NULL AS breaking
 FROM names
 """
+
+SILVER_WITH_ADDED_COLUMNS = " UNION ALL ".join(
+    f"""SELECT entity, {entity.key[0]} AS business_key, load_ts AS _ingested_at,
+        load_ts = max(load_ts) OVER (PARTITION BY {entity.key[0]}) AS _is_current, loyalty_tier, sales_channel
+    FROM {stored(entity, accepted(feed, "loyalty_tier", "sales_channel"))}"""
+    for feed, entity, stored in (("customer", CUSTOMER, logged), ("orders", ORDER, last_logged))
+)
+
+DRAFTED_COLUMNS = rf"""
+WITH split AS (SELECT * FROM {SPLIT_LINES} WHERE well_quoted),
+headers AS (SELECT entity, load_ts, file_name, fields AS names FROM split WHERE line_no = 1),
+named AS (SELECT *, unnest(list_distinct(names)) AS column_name, len(names) AS width FROM headers),
+records AS (SELECT *, len(fields) AS width FROM split WHERE line_no <> 1 AND line_text <> ''),
+cells AS (
+    SELECT entity, column_name, load_ts, trim(fields[list_position(names, column_name)], ' ') AS text,
+        regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+            AND NOT regexp_matches(text, '^0\d') AS is_number,
+        is_number AND regexp_full_match(text, '[+-]?\d+') AS is_whole,
+        regexp_full_match(text, '\d\d\d\d-\d\d-\d\d') AND text NOT LIKE '0000%' AS is_day
+    FROM named LEFT JOIN records USING (entity, load_ts, file_name, width) WHERE column_name <> ''),
+counts AS (
+    SELECT entity, column_name, count(text) AS record_count, count(nullif(text, '')) AS filled_count,
+        count(DISTINCT (load_ts, text)) FILTER (text <> '') AS distinct_count,
+        [count(try_cast(text AS INT)) FILTER (is_whole), count(try_cast(text AS BIGINT)) FILTER (is_whole),
+            count(*) FILTER (is_number AND isfinite(try_cast(text AS DOUBLE))),
+            count(try_cast(text AS DATE)) FILTER (is_day), filled_count] AS readable
+    FROM cells GROUP BY entity, column_name),
+chosen AS (
+    SELECT *, coalesce(list_position([n > 0 AND 100 * n >= 95 * filled_count FOR n IN readable], true), 5) AS choice
+    FROM counts)
+SELECT entity, column_name, ['int', 'bigint', 'double', 'date', 'string'][choice] AS data_type,
+    filled_count < record_count AS nullable, 100 * distinct_count > 95 * record_count AS key_candidate,
+    record_count, filled_count, filled_count - readable[choice] AS misfit_count
+FROM chosen
+"""

@@ -1,7 +1,8 @@
 """Gold tables and reports that join orders, lines and master data.
 
 A sale is an order line with a quantity and a finite net price whose order has a date. Its revenue
-is quantity times net price, so returns count negative.
+is quantity times net price, so returns count negative. Given a lake, the reports read its stored tables
+of latest rows instead of picking those from all snapshots.
 """
 
 from __future__ import annotations
@@ -14,19 +15,20 @@ from pyspark.sql import functions as F
 from snapstrata.entity import Entity
 from snapstrata.functions.calendar import date_key
 from snapstrata.functions.columns import is_finite, sums
-from snapstrata.jobs.dates_and_rates import read_usable_rates
+from snapstrata.jobs.common import latest_reader
+from snapstrata.jobs.dates_and_rates import usable_rates
 from snapstrata.jobs.histories import read_versions
-from snapstrata.names import GOLD, LOAD_TS, VALID_FROM, VALID_TO
+from snapstrata.names import GOLD, LOAD_TS, VALID_FROM
 from snapstrata.operators.checks import orphan_keys, require_clean
 from snapstrata.operators.history import join_as_of
 from snapstrata.operators.joins import lookup
 from snapstrata.operators.ordered import number_rows
 from snapstrata.operators.series import count_days_between, join_last_quote
 from snapstrata.plans.lake import Lake
-from snapstrata.retail import CALENDAR, CUSTOMER, ORDER, ORDERROW, PRODUCT, STORE
-from snapstrata.session import run_all
+from snapstrata.retail import CALENDAR, CUSTOMER, FX, ORDER, ORDERROW, PRODUCT, STORE
+from snapstrata.session import materialize, run_all
 from snapstrata.sources.literal import literal_rows
-from snapstrata.sources.snapshots import read_counting, read_latest
+from snapstrata.sources.snapshots import read_counting
 
 BOOK_CURRENCY = "USD"
 UNKNOWN_MEMBER = 0
@@ -48,20 +50,22 @@ def order_sales(orders: DataFrame, lines: DataFrame, *also_by: str) -> DataFrame
     return orders.dropna(subset="order_date").join(totals, on)
 
 
-def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The latest sales, each with the columns of its line and its order."""
-    orders = read_latest(spark, data_dir, ORDER).dropna(subset="order_date")
-    return lookup(priced_lines(read_latest(spark, data_dir, ORDERROW)), orders, "order_key", "inner")
+    latest = latest_reader(spark, data_dir, lake_dir)
+    orders = latest(ORDER).dropna(subset="order_date")
+    return lookup(priced_lines(latest(ORDERROW)), orders, "order_key", "inner")
 
 
 def sales_flat(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store orders and lines as one table by year, with amounts in the billed currency at the order day's rate."""
-    rates = read_usable_rates(spark, data_dir).where(F.col("from_currency") == BOOK_CURRENCY)
+    latest = latest_reader(spark, data_dir, lake_dir)
+    rates = usable_rates(latest(FX)).where(F.col("from_currency") == BOOK_CURRENCY)
     rates = rates.selectExpr("to_currency AS currency_code", "rate_date AS order_date", "exchange_rate")
-    orders = join_last_quote(read_latest(spark, data_dir, ORDER), rates, ["currency_code"], "order_date")
+    orders = join_last_quote(latest(ORDER), rates, ["currency_code"], "order_date")
     rate = F.when(F.col("currency_code") == BOOK_CURRENCY, 1.0).otherwise(F.col("exchange_rate"))
     net_amount = F.expr("quantity * net_price")
-    flat = lookup(read_latest(spark, data_dir, ORDERROW), orders, "order_key", "inner").select(
+    flat = lookup(latest(ORDERROW), orders, "order_key", "inner").select(
         *ORDERROW.key,
         "order_date",
         "delivery_date",
@@ -77,16 +81,17 @@ def sales_flat(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
     return Lake.open(spark, lake_dir).store(GOLD, "sales", flat, partition_by="order_year").drop("order_year")
 
 
-def sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_point_in_time(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each order line with the product and customer attributes that were valid when its order day began."""
+    latest = latest_reader(spark, data_dir, lake_dir)
 
     def attach(rows: DataFrame, entity: Entity, *attributes: str) -> DataFrame:
-        versions = read_versions(spark, data_dir, entity).select(*entity.key, *attributes, VALID_FROM, VALID_TO)
-        joined = join_as_of(rows, versions, entity.key, F.col("order_date").cast("timestamp_ntz"))
+        versions = read_versions(spark, data_dir, entity).select(*entity.key, *attributes, VALID_FROM)
+        joined = join_as_of(materialize(rows, "facts"), versions, entity.key, F.col("order_date").cast("timestamp_ntz"))
         return joined.withColumnRenamed(VALID_FROM, f"{entity.name}_valid_from")
 
-    orders = attach(read_latest(spark, data_dir, ORDER).dropna(subset="order_date"), CUSTOMER, "country", "city")
-    lines = lookup(read_latest(spark, data_dir, ORDERROW), orders, "order_key", "inner")
+    orders = attach(latest(ORDER).dropna(subset="order_date"), CUSTOMER, "country", "city")
+    lines = lookup(latest(ORDERROW).select(*ORDERROW.key, "product_key"), orders, "order_key", "inner")
     return attach(lines, PRODUCT, "list_price", "category_name").select(
         *ORDERROW.key,
         "order_date",
@@ -103,13 +108,14 @@ def sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema_facts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store numbered customer, product and store dimensions and a sales fact whose every number resolves."""
+    latest = latest_reader(spark, data_dir, lake_dir)
     lake = Lake.open(spark, lake_dir)
-    builds = [partial(_dimension, lake, data_dir, entity) for entity in (CUSTOMER, PRODUCT, STORE)]
+    builds = [partial(_dimension, lake, entity, latest(entity)) for entity in (CUSTOMER, PRODUCT, STORE)]
     customers, products, stores = run_all(spark, *builds)
     dimensions = {"customer_sk": customers, "product_sk": products, "store_sk": stores}
 
-    orders = lookup(lookup(read_latest(spark, data_dir, ORDER), customers, "customer_key"), stores, "store_key")
-    lines = lookup(read_latest(spark, data_dir, ORDERROW), products, "product_key")
+    orders = lookup(lookup(latest(ORDER), customers, "customer_key"), stores, "store_key")
+    lines = lookup(latest(ORDERROW), products, "product_key")
     facts = lookup(lines, orders, "order_key", "inner").select(
         *ORDERROW.key,
         *dimensions,
@@ -127,11 +133,11 @@ def star_schema_facts(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return table.read(table.publish(draft))
 
 
-def _dimension(lake: Lake, data_dir: str, entity: Entity) -> DataFrame:
+def _dimension(lake: Lake, entity: Entity, rows: DataFrame) -> DataFrame:
     """Store an entity's members, numbered by business key after the unknown one; return keys and numbers."""
     number = f"{entity.name}_sk"
     unknown = literal_rows(lake.spark, [(UNKNOWN_MEMBER,)], f"{number} bigint")
-    known = number_rows(read_latest(lake.spark, data_dir, entity), entity.key, number)
+    known = number_rows(rows, entity.key, number)
     members = lake.store(GOLD, f"dim_{entity.name}", unknown.unionByName(known, allowMissingColumns=True))
     return members.select(*entity.key, number)
 
@@ -143,11 +149,12 @@ def sales_metrics_all_levels(spark: SparkSession, data_dir: str, lake_dir: str |
     year, country and customer, so the lines are first summed per order, with and without their
     category, and then per customer. Only those sums are rolled up over years and countries.
     """
-    products = read_latest(spark, data_dir, PRODUCT).select("product_key", "category_name")
-    stores = read_latest(spark, data_dir, STORE).select("store_key", "country_code")
-    orders = lookup(read_latest(spark, data_dir, ORDER).dropna(subset="order_date"), stores, "store_key")
+    latest = latest_reader(spark, data_dir, lake_dir)
+    products = latest(PRODUCT).select("product_key", "category_name")
+    stores = latest(STORE).select("store_key", "country_code")
+    orders = lookup(latest(ORDER).dropna(subset="order_date"), stores, "store_key")
     per_order = (
-        lookup(priced_lines(read_latest(spark, data_dir, ORDERROW)), products, "product_key")
+        lookup(priced_lines(latest(ORDERROW)), products, "product_key")
         .groupingSets([["order_key", "category_name"], ["order_key"]], "order_key", "category_name")
         .agg((F.grouping("category_name") == 1).alias("all_categories"), *sums("units", "revenue"))
     )
@@ -167,13 +174,13 @@ def sales_metrics_all_levels(spark: SparkSession, data_dir: str, lake_dir: str |
     metrics = per_customer.groupBy(*levels).agg(
         *sums("order_count"), F.count("customer_key").alias("customer_count"), *sums("units", "revenue")
     )
-    table = Lake.open(spark, lake_dir).table(GOLD, "sales_metrics")
-    return table.read(table.overwrite(metrics))
+    return Lake.open(spark, lake_dir).store(GOLD, "sales_metrics", metrics)
 
 
-def store_revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_revenue_year_over_year(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each store's monthly revenue, with its year-to-date total and the same month a year earlier."""
-    sales = order_sales(read_latest(spark, data_dir, ORDER), read_latest(spark, data_dir, ORDERROW))
+    latest = latest_reader(spark, data_dir, lake_dir)
+    sales = order_sales(latest(ORDER), latest(ORDERROW))
     months = sales.groupBy("store_key", F.trunc("order_date", "month").alias("order_month")).agg(*sums("revenue"))
     month_index = F.year("order_month") * 12 + F.month("order_month")
     year_to_date = Window.partitionBy("store_key", F.year("order_month")).orderBy("order_month")
@@ -186,14 +193,17 @@ def store_revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def top_products_by_category(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_products_by_category(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, top: int = 10
+) -> DataFrame:
     """The ``top`` products by units sold in each category and year."""
+    latest = latest_reader(spark, data_dir, lake_dir)
     totals = (
-        read_sales(spark, data_dir)
+        read_sales(spark, data_dir, lake_dir)
         .groupBy(F.year("order_date").alias("order_year"), "product_key")
         .agg(*sums("units", "revenue"))
     )
-    products = read_latest(spark, data_dir, PRODUCT).dropna(subset="category_key")
+    products = latest(PRODUCT).dropna(subset="category_key")
     best_first = Window.partitionBy("order_year", "category_key").orderBy(F.desc("units"), "product_key")
     return (
         totals.join(products, "product_key")
@@ -213,10 +223,11 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return stated.withColumns({f"previous_{name}": F.lag(name).over(in_time) for name in ("units", "revenue")})
 
 
-def delivery_working_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_working_days(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Delivery times in working days of the company calendar, per store and order year."""
-    working_days = read_latest(spark, data_dir, CALENDAR).where("working_day = 1").select("calendar_date")
-    orders = read_latest(spark, data_dir, ORDER).dropna(subset="order_date")
+    latest = latest_reader(spark, data_dir, lake_dir)
+    working_days = latest(CALENDAR).where("working_day = 1").select("calendar_date")
+    orders = latest(ORDER).dropna(subset="order_date")
     ordered, delivered = F.col("order_date"), F.col("delivery_date")
     duration = F.when(delivered >= ordered, F.col("working_days"))
     return (

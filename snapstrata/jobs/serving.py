@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapstrata.entity import Entity
 from snapstrata.jobs.common import caught_up
 from snapstrata.names import BRONZE, GOLD, SERVING, SILVER
 from snapstrata.operators.cleanse import PRODUCTION, mask_personal
@@ -14,7 +16,9 @@ from snapstrata.operators.joins import lookup
 from snapstrata.operators.stacking import union_labelled
 from snapstrata.plans.flow import EntityFlow
 from snapstrata.plans.lake import Lake
-from snapstrata.retail import CALENDAR, CUSTOMER, FX, ORDER, ORDERROW, PRODUCT, STORE
+from snapstrata.retail import CALENDAR, CUSTOMER, ENTITIES, FX, ORDER, ORDERROW, PRODUCT, STORE
+from snapstrata.session import run_all
+from snapstrata.sources.literal import literal_rows
 from snapstrata.sources.snapshots import read_delivery, read_latest
 
 
@@ -53,6 +57,26 @@ def fx_rates_to_serving(spark: SparkSession, data_dir: str, lake_dir: str | None
     return caught_up(spark, data_dir, lake_dir, FX).read(SERVING)
 
 
+def serving_views_across_sessions(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, entities: Sequence[Entity] = ENTITIES
+) -> DataFrame:
+    """Count what another session, which knows only the views' names, reads before and after each newest load."""
+    lake, reader, steps = Lake.open(spark, lake_dir), spark.newSession(), (BRONZE, SILVER, GOLD, SERVING)
+
+    def compare_readings(entity: Entity) -> tuple:
+        flow, delivery, readings = EntityFlow(lake, entity), read_delivery(spark, data_dir, entity), []
+        for name, loads in (("earlier", delivery.backlog()), ("later", delivery.newest())):
+            flow.run(loads, steps)
+            served = reader.table(lake.catalog_name(SERVING, entity.name))
+            readings.append(served.select(*entity.key, F.struct(*entity.published).alias(name)))
+        both = readings[0].join(readings[1], list(entity.key), "full")
+        counts = ("count(earlier)", "count(later)", "count_if(earlier IS NULL)", "count_if(earlier <> later)")
+        return entity.name, *both.selectExpr(*counts).first()
+
+    schema = "entity string, rows_before bigint, rows_after bigint, added_rows bigint, changed_rows bigint"
+    return literal_rows(spark, run_all(spark, *(partial(compare_readings, entity) for entity in entities)), schema)
+
+
 def gold_orders_year_read(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, year: int | None = None
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the jobs in ``serving`` return, as DuckDB SQL."""
 
-from snapstrata.jobs.common_sql import last_logged, latest, listed
-from snapstrata.retail import CALENDAR, CUSTOMER, FX, ORDER, ORDERROW, PRODUCT, STORE
+from snapstrata.jobs.common_sql import backlog, differs, last_logged, latest, listed
+from snapstrata.retail import CALENDAR, CUSTOMER, ENTITIES, FX, ORDER, ORDERROW, PRODUCT, STORE
 
 SERVED_CUSTOMERS = f"SELECT {listed(CUSTOMER.columns)} FROM {last_logged(CUSTOMER)}"
 SERVED_PRODUCTS = f"SELECT {listed(PRODUCT.columns)} FROM {last_logged(PRODUCT)}"
@@ -29,3 +29,12 @@ ORDERS_BY_READER_ROLE = f"""
 SELECT country_code AS reader_role, {listed(ORDER.columns)}
 FROM {latest(ORDER)} JOIN {latest(STORE)} USING (store_key) WHERE country_code IS NOT NULL
 """
+
+SERVED_ROW_CHANGES = " UNION ALL ".join(
+    f"""SELECT '{entity.name}' AS entity, count(earlier.row_id) AS rows_before, count(*) AS rows_after,
+        count(*) - count(earlier.row_id) AS added_rows,
+        count(earlier.row_id) FILTER ({differs("earlier", "later", entity.columns)}) AS changed_rows
+    FROM {last_logged(entity)} later
+    LEFT JOIN {last_logged(entity, backlog(entity))} earlier USING ({listed(entity.key)})"""
+    for entity in ENTITIES
+)

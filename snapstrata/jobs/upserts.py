@@ -5,26 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapstrata.entity import Detect
-from snapstrata.jobs.common import TO_SILVER, caught_up
+from snapstrata.jobs.common import TO_SILVER, caught_up, loaded_one_by_one
 from snapstrata.names import BRONZE, CHANGE_COUNT, INGESTED_AT, LOADED_AT, SCD1_HASH, SILVER, UPDATED_AT
 from snapstrata.operators.upsert import partition_movements
-from snapstrata.plans.flow import EntityFlow
 from snapstrata.plans.lake import Lake
 from snapstrata.retail import ORDER, ORDERROW
-from snapstrata.sources.snapshots import read_delivery
 
 ORDER_WITH_REVERTS = ORDER.variant("order_with_reverts", detect=Detect.CHANGES)
 
 
 def scd1_orders_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The silver orders, with the times at which each was first seen and last changed."""
-    silver = caught_up(spark, data_dir, lake_dir, ORDER, TO_SILVER).read(SILVER)
+    silver = loaded_one_by_one(Lake.open(spark, lake_dir), data_dir, ORDER, TO_SILVER).read(SILVER)
     return silver.select(*ORDER.columns, INGESTED_AT, SCD1_HASH, LOADED_AT, UPDATED_AT, "order_year")
 
 
 def scd1_orderrows_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The silver order lines, with the times at which each was first seen and last changed."""
-    silver = caught_up(spark, data_dir, lake_dir, ORDERROW, TO_SILVER).read(SILVER)
+    silver = loaded_one_by_one(Lake.open(spark, lake_dir), data_dir, ORDERROW, TO_SILVER).read(SILVER)
     return silver.select(*ORDERROW.columns, INGESTED_AT, LOADED_AT, UPDATED_AT)
 
 
@@ -36,8 +34,5 @@ def scd1_orders_with_reverts(spark: SparkSession, data_dir: str, lake_dir: str |
 
 def scd1_orders_partition_merge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge the order loads one by one into the silver year partitions, and report what each did to each year."""
-    flow = EntityFlow(Lake.open(spark, lake_dir), ORDER)
-    delivery = read_delivery(spark, data_dir, ORDER)
-    for load in delivery.loads:
-        flow.run(delivery.only([load]), TO_SILVER)
+    flow = loaded_one_by_one(Lake.open(spark, lake_dir), data_dir, ORDER, TO_SILVER)
     return partition_movements(flow.read(BRONZE), ORDER.key, "order_year")

@@ -14,6 +14,7 @@ STAMPS = {ROW_ID: "bigint", LOAD_TS: "timestamp_ntz"}
 # Bronze log.
 INGESTED_AT = "_ingested_at"
 DEDUP_HASH = "_dedup_hash"
+STATE_DIGEST = "_state_digest"
 CHANGE_TYPE = "_change_type"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 

@@ -33,8 +33,9 @@ class AdoptedHistory:
         self.validity = validity
         self.table = lake.table(SILVER, entity.name)
         self._columns = start_from.columns
-        if not self.table.exists:
-            self.table.overwrite(start_from)
+        with lake.exclusive(entity.name):
+            if not self.table.exists:
+                self.table.overwrite(start_from)
 
     def read(self) -> DataFrame:
         """The history, with the columns that it started with."""

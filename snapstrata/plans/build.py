@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
-from snapstrata.names import BRONZE, GOLD, LAYERS, SILVER
+from snapstrata.errors import CheckFailedError
+from snapstrata.names import AUDIT, BRONZE, GOLD, LAYERS, SILVER
 from snapstrata.operators.stacking import union_labelled
 from snapstrata.plans import layers
 from snapstrata.plans.check_report import CheckReport, Checks, run_checks
@@ -47,16 +48,25 @@ def build(lake: Lake, entities: Sequence[Entity], source: Source, steps: Sequenc
 
 
 def apply_load(lake: Lake, entities: Sequence[Entity], source: Source, load: datetime | None = None) -> BuildResult:
-    """Apply one load, by default each entity's newest, to the stored layers and record its counts.
+    """Apply one load, by default each entity's newest, to the stored layers, record its counts and check the layers.
 
-    Calling it again after a failure redoes only the layers that did not finish.
+    Each entity's report is stored as the audit table ``<entity>_checks``, and a failed check fails the
+    entity. Calling it again after a failure redoes only the steps that did not finish.
     """
 
     def apply(flow: EntityFlow) -> list[str]:
         delivery = source(flow.entity)
-        changed = flow.run(delivery.only([load]) if load else delivery.newest())
-        LoadLog(flow).record()
-        return changed
+        return _load_and_check(flow, delivery.only([load]) if load else delivery.newest())
+
+    return _for_each(lake, entities, apply)
+
+
+def apply_each_load(lake: Lake, entities: Sequence[Entity], source: Source) -> BuildResult:
+    """Do what ``apply_load`` does for every load in turn. An entity stops at its first failure."""
+
+    def apply(flow: EntityFlow) -> list[str]:
+        changed = (layer for load in source(flow.entity).each() for layer in _load_and_check(flow, load))
+        return list(dict.fromkeys(changed))
 
     return _for_each(lake, entities, apply)
 
@@ -75,16 +85,28 @@ def layer_row_counts(lake: Lake, entities: Sequence[Entity]) -> DataFrame:
 
 def check_layers(lake: Lake, entities: Sequence[Entity]) -> CheckReport:
     """Check what is stored now: one bronze row per key and load, silver by its kind, one gold row per key."""
-    suite = []
-    for entity in entities:
-        flow = EntityFlow(lake, entity)
-        suite += [
-            Checks(f"{layer}_{entity.name}", layers.check_names(entity, layer), partial(flow.violations, layer))
-            for layer in (BRONZE, SILVER, GOLD)
-        ]
+    suite = [checks for entity in entities for checks in _layer_checks(EntityFlow(lake, entity))]
     return run_checks(lake, "layer_checks", suite)
 
 
+def _layer_checks(flow: EntityFlow) -> list[Checks]:
+    return [
+        Checks(f"{layer}_{flow.entity.name}", layers.check_names(flow.entity, layer), partial(flow.violations, layer))
+        for layer in (BRONZE, SILVER, GOLD)
+    ]
+
+
+def _load_and_check(flow: EntityFlow, load: Delivery) -> list[str]:
+    changed = flow.run(load)
+    LoadLog(flow).record()
+    name, versions = f"{flow.entity.name}_checks", flow.version_numbers()
+    report = flow.lake.table(AUDIT, name)
+    if report.note("versions") != versions or not report.note("passed"):
+        if not run_checks(flow.lake, name, _layer_checks(flow), versions=versions).passed:
+            raise CheckFailedError(f"{flow.entity.name} failed checks after its load; see {report.path}")
+    return changed
+
+
 def _for_each(lake: Lake, entities: Sequence[Entity], work: Callable[[EntityFlow], list[str]]) -> BuildResult:
     runs = run_concurrently(lake.spark, {entity.name: partial(work, EntityFlow(lake, entity)) for entity in entities})
     failures = {name: run.exception() for name, run in runs.items() if run.exception()}

@@ -38,8 +38,8 @@ class CheckReport:
     passed: bool
 
 
-def run_checks(lake: Lake, name: str, suite: Sequence[Checks]) -> CheckReport:
-    """Run all checks side by side and store the report as the audit table ``name``.
+def run_checks(lake: Lake, name: str, suite: Sequence[Checks], **notes: object) -> CheckReport:
+    """Run all checks side by side and store the report as the audit table ``name``, with ``notes``.
 
     A check that cannot run does not stop the others. It fails, with null for its violations.
     """
@@ -53,7 +53,5 @@ def run_checks(lake: Lake, name: str, suite: Sequence[Checks]) -> CheckReport:
     failed = [f"{table}.{check}" for table, check, _, passed in results if not passed]
     if failed:
         logger.warning("%d of %d checks failed: %s", len(failed), len(results), ", ".join(failed))
-    table = lake.table(AUDIT, name)
     rows = literal_rows(lake.spark, results, "table_name string, check_name string, violations bigint, passed boolean")
-    table.overwrite(rows.hint("rebalance"), passed=not failed)
-    return CheckReport(table.read(), passed=not failed)
+    return CheckReport(lake.store(AUDIT, name, rows, passed=not failed, **notes), passed=not failed)

@@ -32,19 +32,22 @@ def quarantine_contract(entity: Entity) -> Contract:
 
 def bronze_contract(entity: Entity) -> Contract:
     """Logged rows. Columns that the source adds later are stored after these."""
-    technical = {names.INGESTED_AT: _TIME, names.DEDUP_HASH: "string"}
+    technical = {names.INGESTED_AT: _TIME, names.DEDUP_HASH: "string", names.STATE_DIGEST: "binary"}
     if entity.detect is not Detect.UNSEEN_STATES:
         technical[names.CHANGE_TYPE] = "string"
     return Contract({**entity.columns, **technical, **_partition(entity)}, (*entity.key, *technical), extensible=True)
 
 
 def silver_contract(entity: Entity) -> Contract:
-    """Versions for master data, one row with first and last times for facts, else the newest row."""
+    """Versions for master data, one row with first and last times for facts, else the newest row.
+
+    Columns that the source adds later are stored after these.
+    """
     technical = {names.INGESTED_AT: _TIME, **_SILVER_COLUMNS[entity.kind]}
     required = (*entity.key, *technical)
     if entity.kind is Kind.MASTER and entity.detect is Detect.CHANGES_AND_DELETES:
         technical[names.END_REASON] = "string"
-    return Contract({**entity.types(entity.published), **technical, **_partition(entity)}, required)
+    return Contract({**entity.types(entity.published), **technical, **_partition(entity)}, required, extensible=True)
 
 
 def versions_contract(entity: Entity) -> Contract:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,9 +9,10 @@ from pyspark.sql import functions as F
 
 from snapstrata.contract import Contract
 from snapstrata.entity import Entity
-from snapstrata.errors import DeclarationError
-from snapstrata.functions.columns import normalized_name, snake_case
+from snapstrata.functions.columns import normalized_name, stored_name
 from snapstrata.names import AUDIT, BRONZE, LOAD_TS, QUARANTINE, REASON, ROW_ID
+from snapstrata.plans.contracts import bronze_contract
+from snapstrata.plans.erased_keys import ErasedKeys
 from snapstrata.plans.lake import Lake
 from snapstrata.plans.landing import Landing
 from snapstrata.plans.progress import applied_loads, loads_note
@@ -22,8 +22,6 @@ from snapstrata.sources import csv_lines
 from snapstrata.sources.csv_lines import ACCEPTED, EMPTY, FILE, LINE_COLUMNS, VERDICT
 from snapstrata.sources.snapshots import Delivery
 
-logger = logging.getLogger(__name__)
-
 REJECTED_LINES = Contract({**LINE_COLUMNS, REASON: "string"})
 FILE_LOG = Contract(
     {
@@ -68,7 +66,7 @@ class CsvLanding:
             if not pending.loads:
                 return 0
             entity = self._with_new_columns(pending.rows) if self.keep_new_columns else self.entity
-            parsed = csv_lines.parse_lines(pending.rows, entity)
+            parsed = ErasedKeys(self.lake, entity).blank(csv_lines.parse_lines(pending.rows, entity))
             draft = self.landing.draft(Delivery(parsed, pending.loads), F.col(VERDICT) == ACCEPTED)
             drafted = Delivery(self.landing.table.read(draft), pending.loads)
             rejected, _ = run_all(self.lake.spark, partial(self._reject, drafted), partial(self._log_files, drafted))
@@ -93,13 +91,8 @@ class CsvLanding:
         """The entity with a text column for each undeclared header name, named as bronze already has it."""
         entity = self.entity
         stored = {normalized_name(name): name for name in self.lake.table(BRONZE, entity.name).current().columns}
-        delivered = {normalized_name(name): name for name in csv_lines.undeclared_names(lines, entity)}
-        for spelling, header in delivered.items():
-            name = stored.get(spelling, snake_case(header))
-            if name in REJECTED_LINES.columns:
-                name = f"source_{name}"
-            try:
-                entity = entity.with_untracked(name, "string", header)
-            except DeclarationError as error:
-                logger.warning("source column %r is not landed: %s", header, error)
+        reserved = [*REJECTED_LINES.columns, *bronze_contract(entity).columns]
+        for spelling, header in csv_lines.undeclared_names(lines, entity).items():
+            name = stored_name(header, reserved)
+            entity = entity.with_untracked(stored.get(normalized_name(name), name), "string", spelling)
         return entity

@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity, Kind
-from snapstrata.errors import AppendOnlyError, CheckFailedError
-from snapstrata.functions.columns import instant
-from snapstrata.names import BRONZE, GOLD, INGESTED_AT, LANDING, LAYERS, QUARANTINE, SERVING, SILVER
+from snapstrata.errors import AppendOnlyError, CheckFailedError, DeclarationError
+from snapstrata.functions.columns import instant, typed_columns
+from snapstrata.names import BRONZE, GOLD, INGESTED_AT, LANDING, LAYERS, QUARANTINE, SERVING, SILVER, STATE_DIGEST
 from snapstrata.operators.checks import copy_violations, require_clean
 from snapstrata.operators.cleanse import cleanse
 from snapstrata.plans import layers
 from snapstrata.plans.contracts import bronze_contract, gold_contract, silver_contract
+from snapstrata.plans.erased_keys import ErasedKeys
 from snapstrata.plans.lake import Lake
 from snapstrata.plans.landing import Landing
-from snapstrata.plans.merge import draft_merge, right_sized
-from snapstrata.plans.progress import applied_loads, loads_note, loads_of
+from snapstrata.plans.progress import applied_loads, loads_note, loads_of, withdrawn_loads
 from snapstrata.plans.quarantine import Quarantine
 from snapstrata.session import run_all
 from snapstrata.sources.snapshots import Delivery
@@ -43,11 +43,13 @@ class EntityFlow:
         self.lake = lake
         self.entity = entity
         name, by = entity.name, entity.partition_column
+        self.erased = ErasedKeys(lake, entity)
         self.landing = Landing(lake, entity)
         self.quarantine = Quarantine(lake, entity)
         self.bronze = lake.table(BRONZE, name, bronze_contract(entity), partition_by=by, append_only=True)
-        self.silver = lake.table(SILVER, name, silver_contract(entity), partition_by=by)
-        self.gold = lake.table(GOLD, name, gold_contract(entity), partition_by=by)
+        self.silver = lake.keyed_table(SILVER, name, silver_contract(entity), entity.key, by)
+        self.derived = lake.table(SILVER, f"{name}_derived", gold_contract(entity), append_only=True)
+        self.gold = lake.keyed_table(GOLD, name, gold_contract(entity), entity.key, by)
 
     def run(self, delivery: Delivery | None = None, steps: Collection[str] = LAYERS) -> list[str]:
         """Apply a delivery, finish what earlier runs left undone, and name the tables that changed.
@@ -57,10 +59,10 @@ class EntityFlow:
         """
         if unknown := set(steps).difference(LAYERS):
             raise ValueError(f"{sorted(unknown)} are not among the layers {LAYERS}")
-        if delivery:
-            delivery = replace(delivery, rows=cleanse(delivery.rows, self.entity))
         with self.lake.exclusive(self.entity.name):
-            before = self._version_numbers()
+            before = self.version_numbers()
+            if delivery:
+                delivery = replace(delivery, rows=self.erased.blank(cleanse(delivery.rows, self.entity)))
             if LANDING in steps and delivery:
                 self.landing.land(delivery)
             if BRONZE in steps:
@@ -71,8 +73,13 @@ class EntityFlow:
             if GOLD in steps:
                 self._rebuild_gold()
             if SERVING in steps:
-                self.read(SERVING)
-            return [layer for layer, number in self._version_numbers().items() if number != before[layer]]
+                self._publish_views()
+            return [layer for layer, number in self.version_numbers().items() if number != before[layer]]
+
+    def run_each(self, delivery: Delivery, steps: Collection[str] = LAYERS) -> None:
+        """Apply every load of a delivery as a run of its own."""
+        for load in delivery.each():
+            self.run(load, steps)
 
     def catch_up(self, delivery: Delivery, steps: Collection[str] = LAYERS) -> None:
         """Apply any number of loads in two runs: the backlog in one pass, then the newest load.
@@ -83,19 +90,39 @@ class EntityFlow:
         self.run(delivery.newest(), steps)
 
     def read(self, layer: str) -> DataFrame:
-        """The rows of a layer. Layers that are views are also published to the session."""
+        """The rows of a layer. Layers that are views are published first, for a catalog that lacks them."""
         if layer == SERVING:
-            return self.lake.publish_view(SERVING, self.entity.name, self.gold.read())
+            self._publish_views()
+            return self.lake.spark.table(self.lake.catalog_name(SERVING, self.entity.name))
         if layer == SILVER and self.entity.kind is Kind.LOOKUP:
-            return self.lake.publish_view(SILVER, self.entity.name, layers.lookup_rows(self.entity, self.bronze.read()))
-        return self._tables()[layer].read()
+            return self.lake.session_view(SILVER, self.entity.name, layers.lookup_rows(self.entity, self.valid_log()))
+        return self.tables()[layer].read().drop(STATE_DIGEST)
+
+    def valid_log(self, version: Version | None = None) -> DataFrame:
+        """The bronze rows of the loads that were not withdrawn. Digests come along if they cover the declared state."""
+        version = version or self.bronze.current()
+        log = self.bronze.read(version)
+        if withdrawn := withdrawn_loads(version):
+            log = log.where(~F.col(INGESTED_AT).isin(*map(instant, withdrawn)))
+        return log if version.notes.get("digest_of") == list(self.entity.state) else log.drop(STATE_DIGEST)
 
     def violations(self, layer: str) -> dict[str, int]:
         """Run the checks of bronze, silver or gold on what is stored now."""
-        if not any(self._version_numbers().values()):
+        if not any(self.version_numbers().values()):
             raise CheckFailedError(f"{self.lake.root} has no tables of {self.entity.name}")
         return layers.violations(self.entity, layer, self.read(layer))
 
+    def add_derived(self, rows: DataFrame) -> None:
+        """Serve computed ``rows`` of lookup data, such as future days, for as long as no load delivers their keys."""
+        if self.entity.kind is not Kind.LOOKUP:
+            raise DeclarationError(f"only lookup data takes derived rows, and {self.entity.name} is none")
+        key = list(self.entity.key)
+        with self.lake.exclusive(self.entity.name):
+            known = self.derived.read().select(key).union(self.read(SILVER).select(key))
+            self.derived.append(layers.with_partition(self.entity, rows.join(known, key, "left_anti")))
+            self._rebuild_gold()
+            self._publish_views()
+
     def full_refresh(self, layer: str) -> None:
         """Build silver or gold, and the layers after it, anew. Bronze is the only record of the past and refuses."""
         if layer not in (SILVER, GOLD):
@@ -104,32 +131,51 @@ class EntityFlow:
             if layer == SILVER:
                 self._refine(anew=True)
             self._rebuild_gold(anew=True)
-            self.read(SERVING)
+            self._publish_views()
 
     def repartition_bronze(self) -> None:
         """Copy the log into right-sized files in the declared partitions, verify the copy, and switch to it."""
         with self.lake.exclusive(self.entity.name):
-            log = layers.with_partition(self.entity, self.bronze.read())
-            draft = self.bronze.draft_copy(right_sized(log, self.bronze))
+            log = layers.with_partition(self.entity, layers.with_digest(self.entity, self.bronze.read()))
+            draft = self.bronze.draft_copy(log)
             require_clean(f"the copy of {self.bronze.path}", copy_violations(log, self.bronze.read(draft)))
-            self.bronze.publish(draft)
+            self.bronze.publish(draft, digest_of=list(self.entity.state))
 
     def draft_silver(self, anew: bool = False) -> Version | None:
         """Write, but do not publish, silver with all logged rows applied; None if it has them all.
 
-        Only the bronze files that were added since the last merge are read. Silver is built from the
-        whole log when it is new or when the declaration has changed its columns or partitions.
+        Only the bronze folders that were added since the last merge are read. After a withdrawal, the
+        keys logged since that load are derived again. Silver is built from the whole log when it is
+        new or when the declaration has changed its columns or partitions.
         """
-        apply_log = partial(layers.silver_rows, self.entity)
+        apply_log, key = partial(layers.silver_rows, self.entity), list(self.entity.key)
         if anew or not self.silver.has_declared_layout:
-            return self.silver.draft_overwrite(apply_log(self.silver.read(Version()), self.bronze.read()))
+            return self.silver.draft_rebuild(apply_log(self.silver.read(Version()), self.valid_log()), self.valid_log())
         log, merged_log = self.bronze.current(), self.bronze.version(self.silver.note("source_version"))
-        new_paths = set(log.paths).difference(merged_log.paths)
         new_loads = set(loads_of(log)).difference(loads_of(merged_log))
-        if not new_paths or not new_loads:
+        if withdrawn := set(withdrawn_loads(log)).difference(withdrawn_loads(merged_log)):
+            affected = self.bronze.read().where(F.col(INGESTED_AT) >= instant(min(withdrawn | new_loads)))
+            replayed = apply_log(self.silver.read(Version()), self.valid_log().join(affected, key, "left_semi"))
+            return self.silver.draft_merge(self.bronze.read().join(affected, key, "left_semi"), lambda *_: replayed)
+        added = log.added_since(merged_log)
+        if not added.paths or not new_loads:
             return None
-        logged = self.bronze.read(log.part(new_paths)).where(F.col(INGESTED_AT) >= instant(min(new_loads)))
-        return draft_merge(self.silver, logged, self.entity.key, apply_log)
+        logged = self.valid_log(added).where(F.col(INGESTED_AT) >= instant(min(new_loads)))
+        return self.silver.draft_merge(logged, apply_log)
+
+    def tables(self) -> dict[str, Table]:
+        """The tables that hold delivered rows, by layer."""
+        return {
+            LANDING: self.landing.table,
+            QUARANTINE: self.quarantine.table,
+            BRONZE: self.bronze,
+            SILVER: self.silver,
+            GOLD: self.gold,
+        }
+
+    def version_numbers(self) -> dict[str, int]:
+        """How often each of the ``tables`` was published."""
+        return {layer: table.current().number for layer, table in self.tables().items()}
 
     def _reject(self, source: Delivery | None) -> None:
         self.quarantine.take_loads(self._pending(self.quarantine.table, source))
@@ -138,40 +184,51 @@ class EntityFlow:
         pending = self._pending(self.bronze, source)
         if not pending.loads:
             return
-        new = right_sized(layers.bronze_rows(self.entity, pending, self.bronze.read()), self.bronze)
-        count = self.bronze.append(new, loads=loads_note(self.bronze, pending.loads)).written_rows
+        log = self.valid_log()
+        digest_of = list(self.entity.state) if STATE_DIGEST in log.columns or not self.bronze.exists else None
+        new = layers.bronze_rows(self.entity, pending, log)
+        count = self.bronze.append(new, loads=loads_note(self.bronze, pending.loads), digest_of=digest_of).written_rows
         logger.info("%s: logged %d rows from %d loads", self.entity.name, count, len(pending.loads))
 
     def _refine(self, anew: bool = False) -> None:
         if self.entity.kind is Kind.LOOKUP:
             self.read(SILVER)
         elif draft := self.draft_silver(anew):
-            require_clean(self.silver.path, layers.violations(self.entity, SILVER, self.silver.read(draft)))
-            self.silver.publish(draft, source_version=self.bronze.current().number)
+            self._publish_checked(SILVER, draft, source_version=self.bronze.current().number)
 
     def _rebuild_gold(self, anew: bool = False) -> None:
+        """Rebuild the partitions of gold whose silver partitions changed; lookup data is rebuilt as a whole."""
         is_lookup = self.entity.kind is Kind.LOOKUP
         source = self.bronze if is_lookup else self.silver
-        built_from = source.version(self.gold.note("source_version") or 0)
-        if not anew and self.gold.has_declared_layout and built_from.paths == source.current().paths:
+        current, built_from = source.current(), source.version(self.gold.note("source_version") or 0)
+        derived = list(self.derived.current().paths)
+        anew = anew or not self.gold.has_declared_layout
+        inputs = built_from.paths, withdrawn_loads(built_from), self.gold.note("derived") or []
+        if not anew and inputs == (current.paths, withdrawn_loads(current), derived):
             return
-        draft = self.gold.draft_overwrite(layers.gold_rows(self.entity, self.read(SILVER)))
         if is_lookup:
-            require_clean(self.gold.path, layers.violations(self.entity, GOLD, self.gold.read(draft)))
-        self.gold.publish(draft, source_version=source.current().number)
+            rows = layers.gold_rows(self.entity, self.read(SILVER))
+            undelivered = self.derived.read().join(rows, list(self.entity.key), "left_anti")
+            draft = self.gold.draft_rebuild(rows.unionByName(undelivered), self.bronze.read())
+        else:
+            partitions, before = current.partitions(), built_from.partitions()
+            changed = {value for value, paths in partitions.items() if anew or paths != before.get(value)}
+            rows = layers.gold_rows(self.entity, self.silver.read(current.only(changed)))
+            draft = self.gold.draft_partitions(rows, changed, kept=partitions.keys() - changed)
+        self._publish_checked(GOLD, draft, source_version=current.number, derived=derived)
+
+    def _publish_checked(self, layer: str, draft: Version, **notes: object) -> None:
+        """Publish a draft if the partitions that it rewrote, which hold all rows of its changed keys, are sound."""
+        table = self.tables()[layer]
+        require_clean(table.path, layers.violations(self.entity, layer, table.read(draft.added_since(table.current()))))
+        table.publish(draft, **notes)
+
+    def _publish_views(self) -> None:
+        name, columns = self.entity.name, self.gold.current().columns or self.gold.contract.columns
+        self.lake.publish_view(GOLD, name, self.gold.as_sql())
+        query = f"SELECT {typed_columns(columns)} FROM {self.lake.catalog_name(GOLD, name)}"
+        self.lake.publish_view(SERVING, name, query)
 
     def _pending(self, table: Table, source: Delivery | None) -> Delivery:
         applied = applied_loads(table)
         return (source or self.landing.since(applied)).after(applied)
-
-    def _tables(self) -> dict[str, Table]:
-        return {
-            LANDING: self.landing.table,
-            QUARANTINE: self.quarantine.table,
-            BRONZE: self.bronze,
-            SILVER: self.silver,
-            GOLD: self.gold,
-        }
-
-    def _version_numbers(self) -> dict[str, int]:
-        return {layer: table.current().number for layer, table in self._tables().items()}

@@ -1,37 +1,47 @@
-"""A lake: one root folder with a subfolder per layer, and the views that readers query."""
+"""A lake: one root folder with a subfolder per layer, its locks, and the views that readers query."""
 
 from __future__ import annotations
 
+import threading
 import uuid
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapstrata.contract import ANY_COLUMNS, Contract
-from snapstrata.functions.columns import quoted
-from snapstrata.names import GOLD, SERVING
+from snapstrata.functions.columns import quoted, text_literal
+from snapstrata.names import GOLD, LAYERS, SERVING
 from snapstrata.session import scratch_folder
 from snapstrata.sources.files import Folder
+from snapstrata.sources.keyed_table import KeyedTable
+from snapstrata.sources.lock import Lock
 from snapstrata.sources.table import Table
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Where tables are stored and what their views are called.
+    """Where tables are stored and what their views are called. Each run opens a ``Lake`` of its own.
 
     Attributes:
         root: A folder on a file system that all executors share. It is created on the first write.
-        view_prefix: Keeps apart the views of several lakes in one session.
+        view_prefix: Keeps apart the schemas and views of several lakes in one catalog.
         lease: How long the lock of a run that was killed keeps other runs out.
+        range_rows: The size of the key ranges in which tables without a partition column are rewritten.
     """
 
     spark: SparkSession
     root: str
     view_prefix: str = ""
     lease: timedelta = timedelta(minutes=5)
+    range_rows: int = 20_000_000
+    _held: dict[str, Lock] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _own_folders: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+    _one_thread: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> Lake:
@@ -46,35 +56,77 @@ class Lake:
 
     def table(self, layer: str, name: str, contract: Contract = ANY_COLUMNS, **options: Any) -> Table:
         """The table ``name`` of a layer; ``options`` are those of ``Table``."""
-        return Table(self.spark, self.path(layer, name), contract, **options)
-
-    def store(self, layer: str, name: str, rows: DataFrame, **options: Any) -> DataFrame:
-        """Replace the rows of a table, and return them as read from there."""
-        table = self.table(layer, name, **options)
-        return table.read(table.overwrite(rows))
-
-    def view_name(self, layer: str, name: str) -> str:
-        """The name under which SQL readers find a view, such as ``serving_order``."""
-        return f"{self.view_prefix}{layer}_{name}"
-
-    def publish_view(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a view in the session, and return it."""
-        rows.createOrReplaceTempView(self.view_name(layer, name))
-        return self.spark.table(self.view_name(layer, name))
+        return Table(self.spark, self.path(layer, name), contract, **self._access(name), **options)
+
+    def keyed_table(
+        self, layer: str, name: str, contract: Contract, key: Sequence[str], partition_by: str | None = None
+    ) -> KeyedTable:
+        """A table whose rows are replaced by ``key``."""
+        options = {"key": key, "range_rows": self.range_rows, "partition_by": partition_by, **self._access(name)}
+        return KeyedTable(self.spark, self.path(layer, name), contract, **options)
+
+    def store(self, layer: str, name: str, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> DataFrame:
+        """Replace the rows of a table under its lock, and return them as read from there."""
+        table = self.table(layer, name, partition_by=partition_by)
+        with self.exclusive(name):
+            return table.read(table.overwrite(rows, **notes))
+
+    def catalog_name(self, layer: str, name: str) -> str:
+        """The name under which every session of the catalog finds a published view, such as ``serving.order``."""
+        return f"{self.view_prefix}{layer}.{quoted(name)}"
+
+    def publish_view(self, layer: str, name: str, query: str) -> None:
+        """Make a view in the layer's catalog schema show ``query``. Its readers switch over at once."""
+        spark, view = self.spark, self.catalog_name(layer, name)
+        if not spark.catalog.tableExists(view):
+            self._create_schemas()
+            spark.sql(f"CREATE VIEW {view} AS {query}")
+        elif ("View Text", query) not in (row[:2] for row in spark.sql(f"DESCRIBE EXTENDED {view}").collect()):
+            spark.sql(f"ALTER VIEW {view} AS {query}")
+
+    def session_view(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
+        """Name ``rows`` for the SQL of this session alone, such as ``silver_fx``, and return them."""
+        rows.createOrReplaceTempView(self._session_name(layer, name))
+        return self.spark.table(self._session_name(layer, name))
 
     def publish_role_view(self, name: str, rows: DataFrame, role_column: str) -> DataFrame:
-        """Create the serving view ``name(role)``, which shows only the rows of the role it is given.
+        """Create the session's view ``serving_<name>(role)``, which shows only the rows of the role it is given.
 
         Returns the rows of all roles. To enforce the limit, a catalog with access control must
         grant readers the function alone.
         """
-        every_role = self.publish_view(GOLD, name, rows)
+        every_role = self.session_view(GOLD, name, rows)
+        function, view = self._session_name(SERVING, name), self._session_name(GOLD, name)
         self.spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {self.view_name(SERVING, name)}(asking_role STRING) RETURNS TABLE "
-            f"RETURN SELECT * FROM {self.view_name(GOLD, name)} WHERE {quoted(role_column)} = asking_role"
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {function}(asking_role STRING) RETURNS TABLE "
+            f"RETURN SELECT * FROM {view} WHERE {quoted(role_column)} = asking_role"
         )
         return every_role
 
-    def exclusive(self, name: str) -> AbstractContextManager[None]:
-        """Keep other runs, in any process, from entering the section of the same name."""
-        return Folder(self.spark, self.path("locks", name)).claimed(self.lease)
+    @contextmanager
+    def exclusive(self, name: str) -> Iterator[None]:
+        """Keep other runs, in any process, out of the section and away from the tables of that name."""
+        with Lock(Folder(self.spark, self.path("locks", name)), self.lease) as self._held[name]:
+            try:
+                yield
+            finally:
+                del self._held[name]
+
+    @contextmanager
+    def _publishing(self, name: str) -> Iterator[None]:
+        """Hold a table's lock, taking it if the run has not. A run that lost any lease publishes nothing more."""
+        with self._one_thread, nullcontext() if name in self._held else self.exclusive(name):
+            for lock in list(self._held.values()):
+                lock.require_held()
+            yield
+
+    def _access(self, name: str) -> dict[str, Any]:
+        return {"lock": partial(self._publishing, name), "own_folders": self._own_folders}
+
+    def _create_schemas(self) -> None:
+        for layer in LAYERS:
+            location = text_literal(self.path("catalog", layer))
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.view_prefix}{layer} LOCATION {location}")
+
+    def _session_name(self, layer: str, name: str) -> str:
+        return f"{self.view_prefix}{layer}_{name}"

@@ -14,7 +14,7 @@ from snapstrata.names import LANDING, LOAD_TS
 from snapstrata.plans.contracts import landing_contract
 from snapstrata.plans.lake import Lake
 from snapstrata.plans.layers import is_loadable
-from snapstrata.plans.progress import applied_loads, loads_note
+from snapstrata.plans.progress import applied_loads, loads_note, loads_of
 from snapstrata.sources.snapshots import Delivery
 from snapstrata.sources.table import Version
 
@@ -25,13 +25,13 @@ class Landing:
     """Lands the snapshots of one entity.
 
     A delivery of several snapshots is written in a single pass, into separate folders, and the
-    snapshots then replace each other in turn. Version n of the table is thus the n-th load, which
-    lets a later layer fetch exactly the loads that it still lacks.
+    snapshots then replace each other in turn. Each load thus has a version of its own, which lets a
+    later layer fetch exactly the loads that it still lacks.
     """
 
     def __init__(self, lake: Lake, entity: Entity) -> None:
         self.entity = entity
-        self.table = lake.table(LANDING, entity.name, landing_contract(entity), partition_by=_TURN)
+        self.table = lake.table(LANDING, entity.name, landing_contract(entity), partition_by=_TURN, right_size=False)
 
     @property
     def loads(self) -> list[datetime]:
@@ -58,19 +58,28 @@ class Landing:
         folder = F.when(is_loadable(self.entity), turn).otherwise(-turn)
         return self.table.draft_overwrite(delivery.rows.withColumn(_TURN, folder))
 
+    def draft_newest(self, rows: DataFrame) -> Version:
+        """Write, but do not publish, ``rows`` as a corrected copy of the newest snapshot."""
+        return _snapshot(self.draft(Delivery(rows, self.loads[-1:]), F.lit(True)), 1)
+
     def publish(self, draft: Version, loads: Sequence[datetime], hidden: Collection[str] = ()) -> None:
         """Show the snapshots of a draft in turn, without the ``hidden`` columns."""
-        columns = {name: data_type for name, data_type in draft.columns.items() if name not in (_TURN, *hidden)}
-        folders = draft.partitions()
         for turn, load in enumerate(loads, 1):
-            snapshot = Version(draft.number + turn - 1, columns, paths=folders.get(turn, []) + folders.get(-turn, []))
-            self.table.publish(snapshot, loads=loads_note(self.table, [load]))
+            self.table.publish(_snapshot(draft, turn, hidden), loads=loads_note(self.table, [load]))
 
     def since(self, applied: Collection[datetime]) -> Delivery:
         """The landed snapshots that are not among ``applied``."""
-        finished = set(applied)
-        pending = {number: load for number, load in enumerate(self.loads, 1) if load not in finished}
-        snapshots = [self.table.version(number) for number in pending]
-        columns = {name: data_type for snapshot in snapshots for name, data_type in snapshot.columns.items()}
-        paths = [path for snapshot in snapshots for path in snapshot.paths]
-        return Delivery(self.table.read(Version(columns=columns, paths=paths)), list(pending.values()))
+        pending, snapshots = set(self.loads).difference(applied), {}
+        number = self.table.current().number
+        while len(snapshots) < len(pending):
+            version, number = self.table.version(number), number - 1
+            if (load := loads_of(version)[-1]) in pending:
+                snapshots = {load: version, **snapshots}
+        columns = {name: data_type for snapshot in snapshots.values() for name, data_type in snapshot.columns.items()}
+        paths = [path for snapshot in snapshots.values() for path in snapshot.paths]
+        return Delivery(self.table.read(Version(columns=columns, paths=paths)), sorted(pending))
+
+
+def _snapshot(draft: Version, turn: int, hidden: Collection[str] = ()) -> Version:
+    columns = {name: data_type for name, data_type in draft.columns.items() if name not in (_TURN, *hidden)}
+    return Version(draft.number + turn - 1, columns, paths=draft.only((turn, -turn)).paths, notes=draft.notes)

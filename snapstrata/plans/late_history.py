@@ -16,7 +16,6 @@ from snapstrata.operators.history import contradicting_rows, refit_versions
 from snapstrata.operators.validity import Validity
 from snapstrata.plans.contracts import versions_contract
 from snapstrata.plans.lake import Lake
-from snapstrata.plans.merge import draft_merge
 from snapstrata.plans.progress import applied_loads, loads_note
 from snapstrata.plans.quarantine import Quarantine
 from snapstrata.session import materialize, run_all
@@ -37,7 +36,7 @@ class LateHistory:
         self.entity = entity
         self.archive = archive
         self.quarantine = Quarantine(lake, entity)
-        self.table = lake.table(SILVER, entity.name, versions_contract(entity))
+        self.table = lake.keyed_table(SILVER, entity.name, versions_contract(entity), entity.key)
 
     def apply(self, loads: Collection[datetime]) -> None:
         """Fit the given loads of the archive into the stored history. Keys that they agree with are not touched."""
@@ -46,19 +45,19 @@ class LateHistory:
             if not new.loads:
                 return
             _, draft = run_all(self.lake.spark, partial(self.quarantine.take_loads, new), partial(self._draft, new))
-            violations = history_violations(self.table.read(draft), Validity(self.entity.key), spread=False)
-            require_clean(self.table.path, violations)
+            rewritten = self.table.read(draft.added_since(self.table.current()))
+            require_clean(self.table.path, history_violations(rewritten, Validity(self.entity.key), spread=False))
             self.table.publish(draft, loads=loads_note(self.table, new.loads))
 
     def _draft(self, arriving: Delivery) -> Version:
         key, tracked = list(self.entity.key), self.entity.tracked
         refit = partial(refit_versions, key=key, tracked=tracked)
         if not self.table.exists:
-            return self.table.draft_overwrite(refit(self.table.read(), self._counting(arriving.rows)))
+            return self.table.draft_rebuild(refit(self.table.read(), self._counting(arriving.rows)), arriving.rows)
         affected = contradicting_rows(self.table.read(), self._counting(arriving.rows), key, tracked).select(*key)
         since = [load for load in (*applied_loads(self.table), *arriving.loads) if load >= arriving.loads[0]]
         sightings = self._counting(self.archive.only(since).rows.join(affected, key, "left_semi"))
-        return draft_merge(self.table, materialize(sightings, "sightings"), key, refit)
+        return self.table.draft_merge(materialize(sightings, "sightings"), refit)
 
     def _counting(self, rows: DataFrame) -> DataFrame:
         return counting_rows(rows, self.entity.key, self.entity.precedence).select(*self.entity.columns, LOAD_TS)

@@ -12,7 +12,6 @@ from snapstrata.names import LOAD_TS, SILVER, UPDATED_AT
 from snapstrata.operators.changes import drop_logged
 from snapstrata.operators.dedup import latest_rows
 from snapstrata.plans.lake import Lake
-from snapstrata.plans.merge import draft_upsert
 from snapstrata.plans.progress import applied_loads, loads_note, loads_of
 from snapstrata.sources.snapshots import Delivery
 
@@ -21,18 +20,21 @@ class LatestTable:
     """Mirrors the newest delivered values of an entity, and when each key's values last changed."""
 
     def __init__(self, lake: Lake, entity: Entity) -> None:
+        self.lake = lake
         self.entity = entity
+        self._name = f"{entity.name}_latest"
         contract = Contract({**entity.columns, UPDATED_AT: "timestamp_ntz"}, entity.key)
-        self.table = lake.table(SILVER, f"{entity.name}_latest", contract)
+        self.table = lake.keyed_table(SILVER, self._name, contract, entity.key)
 
     def apply(self, delivery: Delivery) -> None:
         """Overwrite the keys that the new loads of a delivery add or change."""
-        entity, pending = self.entity, delivery.after(applied_loads(self.table))
-        if not pending.loads:
+        if not delivery.after(applied_loads(self.table)).loads:
             return
-        newest = latest_rows(pending.rows, entity.key).select(*entity.columns, F.col(LOAD_TS).alias(UPDATED_AT))
-        changed = drop_logged(newest, self.table.read(), entity.key, entity.state)
-        self.table.publish(draft_upsert(self.table, changed, entity.key), loads=loads_note(self.table, pending.loads))
+        with self.lake.exclusive(self._name):
+            entity, pending = self.entity, delivery.after(applied_loads(self.table))
+            newest = latest_rows(pending.rows, entity.key).select(*entity.columns, F.col(LOAD_TS).alias(UPDATED_AT))
+            changed = drop_logged(newest, self.table.read(), entity.key, entity.state)
+            self.table.publish(self.table.draft_upsert(changed), loads=loads_note(self.table, pending.loads))
 
     def changed_since(self, number: int) -> DataFrame:
         """The current rows that were added or changed after version ``number``."""

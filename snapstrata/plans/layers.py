@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapstrata.entity import Detect, Entity, Kind
 from snapstrata.functions.columns import any_null
-from snapstrata.functions.hashing import row_hash
+from snapstrata.functions.hashing import row_hash, state_digest
 from snapstrata.names import (
     BRONZE,
     CHANGE_TYPE,
@@ -19,14 +19,15 @@ from snapstrata.names import (
     SCD1_HASH,
     SCD2_HASH,
     SILVER,
+    STATE_DIGEST,
 )
-from snapstrata.operators.changes import change_feed, drop_logged, first_sightings
+from snapstrata.operators.changes import change_feed, drop_logged
 from snapstrata.operators.checks import HISTORY_CHECKS, KEY_CHECKS, history_violations, key_violations
 from snapstrata.operators.dedup import first_row
 from snapstrata.operators.history import merge_versions
 from snapstrata.operators.upsert import newest_logged, upsert
 from snapstrata.operators.validity import Validity
-from snapstrata.plans.contracts import gold_contract, silver_contract
+from snapstrata.plans.contracts import bronze_contract, gold_contract, silver_contract
 from snapstrata.sources.snapshots import Delivery
 
 
@@ -40,39 +41,62 @@ def with_partition(entity: Entity, rows: DataFrame) -> DataFrame:
     return rows.withColumn(entity.partition.name, F.year(entity.partition.of)) if entity.partition else rows
 
 
+def with_digest(entity: Entity, rows: DataFrame) -> DataFrame:
+    """Add the digest by which bronze recognizes a state of a key."""
+    return rows.withColumn(STATE_DIGEST, state_digest(entity.types(entity.state)))
+
+
+def stamped(entity: Entity, rows: DataFrame) -> DataFrame:
+    """Add the row hash and the partition that bronze stores."""
+    return with_partition(entity, rows.withColumn(DEDUP_HASH, row_hash(entity.types(entity.state))))
+
+
+def with_silver_hash(entity: Entity, rows: DataFrame) -> DataFrame:
+    """Add the row hash that silver stores for facts or for master data."""
+    if entity.kind is Kind.FACT:
+        return rows.withColumn(SCD1_HASH, row_hash(entity.types(entity.tracked)))
+    hashed = (*entity.key, *entity.versioned) if entity.versioned else entity.state
+    return rows.withColumn(SCD2_HASH, row_hash(entity.types(hashed)))
+
+
 def bronze_rows(entity: Entity, delivery: Delivery, log: DataFrame) -> DataFrame:
-    """The rows that a delivery adds to the bronze ``log``."""
-    key, tracked, single_load = entity.key, entity.tracked, len(delivery.loads) == 1
+    """The rows that a delivery adds to the bronze ``log``.
+
+    Unseen states are found by reading only the log's keys and digests. A log without the digest column
+    has it computed from its values.
+    """
+    key, single_load = entity.key, len(delivery.loads) == 1
     # A single snapshot is shuffled only once: by key, which also suits the comparison with the log.
     counted_per = key if single_load else (*key, LOAD_TS)
     rows = first_row(delivery.rows.where(is_loadable(entity)), counted_per, *entity.precedence).drop(ROW_ID)
     if entity.detect is Detect.UNSEEN_STATES:
-        new = drop_logged(rows if single_load else first_sightings(rows, key, tracked), log, key, entity.state)
+        rows, known = with_digest(entity, rows), log if STATE_DIGEST in log.columns else with_digest(entity, log)
+        shuffled_by = key if single_load else (*key, STATE_DIGEST)
+        sightings = rows if single_load else first_row(rows, shuffled_by, LOAD_TS)
+        new = drop_logged(sightings, known, shuffled_by, [STATE_DIGEST])
     else:
         before = newest_logged(log, key).select(*entity.columns)
         deletes = entity.detect is Detect.CHANGES_AND_DELETES
-        new = change_feed(rows, before, key, tracked, delivery.loads, deletes=deletes)
-    stamped = new.withColumnRenamed(LOAD_TS, INGESTED_AT).withColumn(DEDUP_HASH, row_hash(entity.types(entity.state)))
-    return with_partition(entity, stamped)
+        new = with_digest(entity, change_feed(rows, before, key, entity.tracked, delivery.loads, deletes=deletes))
+    return stamped(entity, new.withColumnRenamed(LOAD_TS, INGESTED_AT))
 
 
 def silver_rows(entity: Entity, stored: DataFrame, logged: DataFrame) -> DataFrame:
     """The ``stored`` silver rows of master data or facts, after newly ``logged`` rows are applied.
 
-    The row hash is as long as a whole fact row, so it is only added after the shuffle.
+    Undeclared columns come along with the rows that have them. The row hash is as long as a whole
+    fact row, so it is only added after the shuffle.
     """
     stored = stored.drop(SCD1_HASH, SCD2_HASH)
-    logged = logged.drop(*(name for name in logged.columns if name not in (*stored.columns, CHANGE_TYPE)))
+    logged = logged.drop(*(bronze_contract(entity).columns.keys() - {*stored.columns, CHANGE_TYPE}))
     if entity.kind is Kind.FACT:
-        return upsert(stored, logged, entity.key).withColumn(SCD1_HASH, row_hash(entity.types(entity.tracked)))
-    hashed = entity.types((*entity.key, *entity.versioned) if entity.versioned else entity.state)
-    return merge_versions(stored, logged, entity.key, entity.versioned).withColumn(SCD2_HASH, row_hash(hashed))
+        return with_silver_hash(entity, upsert(stored, logged, entity.key))
+    return with_silver_hash(entity, merge_versions(stored, logged, entity.key, entity.versioned))
 
 
 def lookup_rows(entity: Entity, log: DataFrame) -> DataFrame:
     """The silver view of lookup data: the newest logged row per key."""
-    contract = silver_contract(entity)
-    return contract.enforce(newest_logged(log, entity.key).select(*contract.columns))
+    return silver_contract(entity).enforce(newest_logged(log, entity.key).drop(DEDUP_HASH, STATE_DIGEST))
 
 
 def gold_rows(entity: Entity, silver: DataFrame) -> DataFrame:

@@ -13,6 +13,11 @@ def loads_of(version: Version) -> list[datetime]:
     return [datetime.fromisoformat(load) for load in version.notes.get("loads", ())]
 
 
+def withdrawn_loads(version: Version) -> list[datetime]:
+    """The finished loads that a version of a bronze log no longer counts."""
+    return [datetime.fromisoformat(load) for load in version.notes.get("withdrawn", ())]
+
+
 def applied_loads(table: Table) -> list[datetime]:
     """The loads that a table has finished by now, oldest first."""
     return loads_of(table.current())

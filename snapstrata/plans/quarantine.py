@@ -14,7 +14,6 @@ from snapstrata.names import NULL_KEY, QUARANTINE, REASON
 from snapstrata.plans.contracts import quarantine_contract
 from snapstrata.plans.lake import Lake
 from snapstrata.plans.layers import is_loadable
-from snapstrata.plans.merge import right_sized
 from snapstrata.plans.progress import applied_loads, loads_note
 from snapstrata.sources.snapshots import Delivery
 from snapstrata.sources.table import Table
@@ -24,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 def set_aside(table: Table, rejected: DataFrame, **notes: Any) -> int:
     """Append ``rejected`` rows to a quarantine table, warn if there are any, and return their number."""
-    count = table.append(right_sized(rejected, table), **notes).written_rows
+    count = table.append(rejected, **notes).written_rows
     if count:
         logger.warning("%d rejected rows went to %s", count, table.path)
     return count

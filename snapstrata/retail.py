@@ -156,3 +156,14 @@ CSV_FEEDS = {
     "orders": ORDER.variant("csv_order"),
     "orderrows": ORDERROW.variant("csv_orderrow"),
 }
+
+# A third source sends changes to other orders and rates as Protobuf messages, under these topics.
+CHANGE_TOPICS = {entity.name: entity.variant(f"topic_{entity.name}") for entity in (ORDER, ORDERROW, FX)}
+CHANGE_MESSAGES = {
+    "message_id": "bigint",
+    "topic": "string",
+    "topic_partition": "int",
+    "topic_offset": "bigint",
+    "sent_at": "timestamp_ntz",
+    "payload": "binary",
+}

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapstrata.entity import Entity
+from snapstrata.errors import DeclarationError
 from snapstrata.functions import csv_text
 from snapstrata.functions.columns import any_null, quoted, text_literal
 from snapstrata.names import LOAD_TS, NULL_KEY, REASON, ROW_ID
@@ -30,6 +31,7 @@ LINE_COLUMNS = {
     "line_text": "string",
 }
 FILE = [LOAD_TS, "file_name"]
+MAX_NEW_COLUMNS = 1000
 
 # What parsing says about a line. Every other verdict is the reason why a record was rejected.
 VERDICT = "_verdict"
@@ -76,13 +78,15 @@ def number_lines(positioned: DataFrame) -> DataFrame:
     )
 
 
-def undeclared_names(lines: DataFrame, entity: Entity) -> list[str]:
-    """The header names that match no declared column. Headers without the key are not trusted."""
+def undeclared_names(lines: DataFrame, entity: Entity) -> dict[str, str]:
+    """The header names that match no declared column, by normalized name. Headers without the key are not trusted."""
     has_key = F.array_min(F.array(*(_position(entity, column) for column in entity.key))) > 0
     names = _headers(lines).where(has_key).select(F.inline(F.arrays_zip("_names", "_normalized")))
     declared = [spelling for column in entity.columns for spelling in entity.spellings(column)]
-    undeclared = names.where(~F.col("_normalized").isin(declared)).select("_names").distinct()
-    return sorted(name for (name,) in undeclared.collect())
+    undeclared = names.where(~F.col("_normalized").isin(declared)).groupBy("_normalized").agg(F.min("_names"))
+    if len(found := undeclared.take(MAX_NEW_COLUMNS + 1)) > MAX_NEW_COLUMNS:
+        raise DeclarationError(f"the files of {entity.name} have more than {MAX_NEW_COLUMNS} undeclared columns")
+    return dict(sorted(found))
 
 
 def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
@@ -156,12 +160,20 @@ def compare_headers(stacked_lines: DataFrame, declared: Mapping[str, Sequence[st
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """One row per file that has a header, with its ``_names`` and their ``_normalized`` forms."""
+    """One row per file that has a header, with its ``_names`` and their ``_normalized`` forms.
+
+    A name that a header repeats is numbered: the second ``Note`` is ``Note#2``.
+    """
     fields = f"coalesce({csv_text.split_fields('line_text')}, split(line_text, ','))"
+    normalized = F.expr("transform(_names, name -> lower(replace(name, '_', '')))")
+    occurrence = "size(filter(slice(_normalized, 1, place + 1), other -> other = _normalized[place]))"
+    numbered = F.expr(f"transform(_names, (name, place) -> concat_ws('#', name, nullif({occurrence}, 1)))")
     return (
         first_row(lines.where("line_no = 1"), FILE, ROW_ID)
         .selectExpr(*FILE, f"transform({fields}, field -> {csv_text.unquoted('field')}) AS _names")
-        .withColumn("_normalized", F.expr("transform(_names, name -> lower(replace(name, '_', '')))"))
+        .withColumn("_normalized", normalized)
+        .withColumn("_names", numbered)
+        .withColumn("_normalized", normalized)
     )
 
 

@@ -2,20 +2,11 @@
 
 from __future__ import annotations
 
-import threading
-import time
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import timedelta
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from snapstrata.errors import ConcurrentRunError
-
-_RENEWALS_PER_LEASE = 4
-
 
 class Folder:
     """A folder on HDFS, an object store or the local disk. Names are relative to it."""
@@ -25,6 +16,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with the scheme that Spark reads it under, for tools that do not know Spark's default."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._at(name))
@@ -45,7 +41,10 @@ class Folder:
             stream.close()
 
     def create(self, name: str, text: str) -> bool:
-        """Make a file appear with its whole text at once. Return False if the name is taken."""
+        """Make a file appear with its whole text at once. Return False if the name is taken.
+
+        Not every file system can test and rename in one step, so rival writers must hold a lock.
+        """
         unfinished = self._at(f".{uuid.uuid4().hex}")
         stream = self._system.create(unfinished, False)
         try:
@@ -57,40 +56,13 @@ class Folder:
         self._system.delete(unfinished, False)
         return False
 
-    @contextmanager
-    def claimed(self, lease: timedelta) -> Iterator[None]:
-        """Hold the folder as a lock, or raise ``ConcurrentRunError`` if another run holds it.
+    def touch(self, name: str) -> None:
+        """Make an empty file."""
+        self._system.create(self._at(name), False).close()
 
-        A run first leaves a claim and then looks for others, so of two runs that start together at
-        least one gives way. A live run keeps renewing its claim; that of a killed run is ignored once
-        its ``lease`` is over.
-        """
-        owner, own_claims, released = uuid.uuid4().hex, [], threading.Event()
-
-        def renew() -> None:
-            own_claims.append(self._at(f"{time.time() + lease.total_seconds():.3f}-{owner}"))
-            self._system.create(own_claims[-1], False).close()
-            while len(own_claims) > 1:
-                self._system.delete(own_claims.pop(0), False)
-
-        def keep_renewing() -> None:
-            while not released.wait(lease.total_seconds() / _RENEWALS_PER_LEASE):
-                renew()
-
-        renew()
-        renewer = threading.Thread(target=keep_renewing, daemon=True)
-        renewer.start()
-        try:
-            for claim in self.names():
-                expiry, _, holder = claim.partition("-")
-                if holder != owner and float(expiry) > time.time():
-                    raise ConcurrentRunError(f"another run holds {self.path}/{claim}")
-            yield
-        finally:
-            released.set()
-            renewer.join()
-            for claim in own_claims:
-                self._system.delete(claim, False)
+    def remove(self, name: str) -> None:
+        """Remove a file or folder. Callers only pass names that they made up and wrote in this run."""
+        self._system.delete(self._at(name), True)
 
     def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

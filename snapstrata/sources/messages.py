@@ -1,64 +1,104 @@
-"""The binary format of change messages.
+"""Two binary formats of change messages, and their decoders.
+
+A decoder adds two columns to messages that have their bytes in ``value``. ``change`` is a struct of
+the entity's columns, ``_sequence`` and ``_is_deleted``; the change with the greater ``_sequence`` is the
+later one. ``reason`` says why a message cannot be applied, and is null if it can.
+
+Framed JSON:
 
     byte 1      format version, 1
     byte 2      operation: U for an upsert, D for a delete
     bytes 3-6   CRC-32 of the body, most significant byte first
     the rest    the body: a JSON object in UTF-8 with the entity's columns, row_id and load_ts
 
-Only built-in functions are used, so messages are decoded without leaving the JVM.
+Protobuf:
+
+    field 1     operation: 1 for an upsert, 2 for a delete
+    field 2     change_seq, the order of changes in the source
+    field 3     the row, whose field n is the entity's n-th column
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from snapstrata.entity import Entity
 from snapstrata.functions.columns import quoted, schema_ddl
-from snapstrata.names import LOAD_TS, NULL_KEY, REASON, ROW_ID, STAMPS
+from snapstrata.names import LOAD_TS, NULL_KEY, REASON, ROW_ID, STAMPS, UPDATED_AT
+from snapstrata.sources.protobuf_wire import DELIMITED, VARINT, read_fields, read_row
 
 # The columns that say where a message came from, named as Spark's Kafka source names them.
 MESSAGE_COLUMNS = {"topic": "string", "partition": "int", "offset": "bigint", "value": "binary"}
-IS_DELETED = "_is_deleted"
+SEQUENCE, IS_DELETED = "_sequence", "_is_deleted"
 
 _UPSERT_HEADER, _DELETE_HEADER = b"\x01U", b"\x01D"
+_UPSERT_OPERATION, _DELETE_OPERATION = 1, 2
 _WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _READ_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
 
 
 def encode_change(entity: Entity, is_delete: Column) -> Column:
-    """The message for a row that has the entity's columns, ``row_id`` and ``load_ts``."""
+    """The framed JSON message for a row that has the entity's columns, ``row_id`` and ``load_ts``."""
     body = F.to_json(F.struct(ROW_ID, LOAD_TS, *entity.columns), _WRITE_OPTIONS).cast("binary")
     return F.concat(F.when(is_delete, _DELETE_HEADER).otherwise(_UPSERT_HEADER), _checksum(body), body)
 
 
-def decode_changes(messages: DataFrame, entity: Entity) -> DataFrame:
-    """Add each message's ``change``, a struct that ends in ``_is_deleted``, and a ``reason`` if it is unreadable.
-
-    Fields that the entity does not declare are ignored, and missing ones are null. Only unreadable
-    messages keep their ``value``.
-    """
-    columns = {**STAMPS, **entity.columns}
+def decode_json(messages: DataFrame, entity: Entity) -> DataFrame:
+    """Decode framed JSON. Fields that the entity does not declare are ignored, and missing ones are null."""
     header, checksum, body = F.substring("value", 1, 2), F.substring("value", 3, 4), F.substr("value", F.lit(7))
-    change = F.from_json(body.cast("string"), schema_ddl({**columns, "_corrupt": "string"}), _READ_OPTIONS)
-
-    def lacks(names: Iterable[str]) -> Column:
-        return F.expr(" OR ".join(f"change.{quoted(name)} IS NULL" for name in names))
-
+    schema = schema_ddl({**STAMPS, **entity.columns, "_corrupt": "string"})
     reason = (
         F.when(header.isNull() | ((header != _UPSERT_HEADER) & (header != _DELETE_HEADER)), "bad_header")
         .when(checksum != _checksum(body), "bad_checksum")
-        .when(F.isnotnull("change._corrupt") | lacks(STAMPS), "bad_body")
-        .when(lacks(entity.key), NULL_KEY)
+        .when(F.isnotnull("change._corrupt") | _lacks(STAMPS), "bad_body")
+        .when(_lacks(entity.key), NULL_KEY)
     )
-    return (
-        messages.select(*MESSAGE_COLUMNS, change.alias("change"))
-        .withColumn(REASON, reason)
-        .withColumn("change", F.col("change").dropFields("_corrupt").withField(IS_DELETED, header == _DELETE_HEADER))
-        .withColumn("value", F.when(F.isnotnull(REASON), F.col("value")))
+    sequence = F.expr(f"struct(change.{LOAD_TS} AS {UPDATED_AT}, ~change.{ROW_ID} AS earliness_in_load)")
+    parsed = messages.withColumn("change", F.from_json(body.cast("string"), schema, _READ_OPTIONS))
+    return parsed.withColumns({REASON: reason, "change": _change(entity, sequence, header == _DELETE_HEADER)})
+
+
+def decode_protobuf(messages: DataFrame, entity: Entity) -> DataFrame:
+    """Decode Protobuf. Unknown fields are ignored, and missing ones are null."""
+    schema = StructType.fromDDL(schema_ddl({"_operation": "bigint", SEQUENCE: "bigint", **entity.columns}))
+    types, arrow_type = list(entity.columns.values()), to_arrow_type(schema)
+
+    def parsed(message: bytes) -> tuple | None:
+        try:
+            fields = list(read_fields(message))
+            row = read_row((value for tag, value in fields if tag == (3, DELIMITED)), types)
+        except ValueError:
+            return None
+        return dict(fields).get((1, VARINT)), dict(fields).get((2, VARINT)), *row
+
+    @F.arrow_udf(schema)
+    def changes(values: pa.Array) -> pa.Array:
+        return pa.array([None if value is None else parsed(value) for value in values.to_pylist()], arrow_type)
+
+    operation = F.zeroifnull("change._operation")
+    reason = (
+        F.when(F.isnull("change"), "undecodable")
+        .when(~operation.isin(_UPSERT_OPERATION, _DELETE_OPERATION), "bad_operation")
+        .when(_lacks([SEQUENCE]), "no_sequence")
+        .when(_lacks(entity.key), NULL_KEY)
     )
+    change = _change(entity, F.struct(F.col("change")[SEQUENCE].alias("change_seq")), operation == _DELETE_OPERATION)
+    return messages.withColumn("change", changes("value")).withColumns({REASON: reason, "change": change})
+
+
+def _change(entity: Entity, sequence: Column, is_deleted: Column) -> Column:
+    columns = (F.col("change")[name].alias(name) for name in entity.columns)
+    return F.struct(*columns, sequence.alias(SEQUENCE), is_deleted.alias(IS_DELETED))
+
+
+def _lacks(names: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(f"change.{quoted(name)} IS NULL" for name in names))
 
 
 def _checksum(body: Column) -> Column:

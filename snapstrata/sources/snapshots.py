@@ -96,6 +96,10 @@ class Delivery:
             rows = rows.where(F.col(ROW_ID).between(min(ids), max(ids)))
         return replace(self, rows=rows, loads=wanted)
 
+    def each(self) -> list[Delivery]:
+        """Every load on its own, oldest first."""
+        return [self.only([load]) for load in self.loads]
+
     def backlog(self) -> Delivery:
         """All loads but the newest."""
         return self.only(self.loads[:-1])

@@ -1,16 +1,17 @@
 """Parquet tables that are written, audited and only then published.
 
 Spark cannot overwrite a Parquet folder that it is reading, and a plain append can show half of a
-failed job. So every write goes to a new folder, and one small numbered file then names the paths
+failed job. So every write goes to a new folder, and one small numbered file then names the folders
 that make up the table. Readers see the old rows or the new ones, never a mix, and whatever a
-stopped write leaves behind is never read. Nothing is ever deleted.
+stopped write leaves behind is never read.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 
 from snapstrata.contract import ANY_COLUMNS, Contract
 from snapstrata.errors import AppendOnlyError, ConcurrentRunError, ContractError, DeclarationError
-from snapstrata.functions.columns import quoted, schema_ddl
+from snapstrata.functions.columns import quoted, schema_ddl, text_literal, typed_columns
 from snapstrata.sources.files import Folder
 
+# A partition column that only names folders and that readers do not see.
+KEY_RANGE = "_key_range"
 # Each write is a partition level of its own, so that Spark can read the folders of many writes at once.
 _WRITE_PREFIX = "_write=w"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -33,7 +36,7 @@ class Version:
     """One state of a table. Number 0 is the empty table before the first write.
 
     Attributes:
-        paths: The folders and files that hold its rows, relative to the table's data folder.
+        paths: The folders that hold its rows, relative to the table's data folder.
         written_rows: How many rows the write that made this version wrote.
         notes: The writer's record of the input it has finished. It is published together with the
             rows, which is what makes a restart exact.
@@ -47,25 +50,36 @@ class Version:
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     def part(self, paths: Iterable[str]) -> Version:
-        """The same version, narrowed to some of its folders or files for reading."""
+        """The same version, narrowed to some of its folders."""
         return replace(self, paths=sorted(paths))
 
+    def only(self, partitions: Collection[int | None]) -> Version:
+        """The same version, narrowed to some of its partitions."""
+        return self.part(path for value, paths in self.partitions().items() if value in partitions for path in paths)
+
+    def added_since(self, earlier: Version) -> Version:
+        """The same version, narrowed to the folders that an ``earlier`` one lacks."""
+        return self.part(set(self.paths).difference(earlier.paths))
+
     def partitions(self) -> dict[int | None, list[str]]:
-        """The paths of a partitioned table, by the value of the partition column."""
+        """The paths by the value of the partition column; all under None if there is no such column."""
         partitions: dict[int | None, list[str]] = {}
         for path in self.paths:
-            value = path.split("/")[1].partition("=")[2]
+            value = path.rpartition("=")[2] if self.partition_by else _NULL_PARTITION
             partitions.setdefault(None if value == _NULL_PARTITION else int(value), []).append(path)
         return partitions
 
 
 class Table:
-    """A stored table.
+    """A stored table, as ``Lake.table`` opens it.
 
     Args:
         contract: Enforced on all rows before they are written.
+        lock: Gives the context in which no other run can publish this table.
+        own_folders: The folders that this run wrote, to which the table adds its own.
         partition_by: An integer column, such as a year, to partition the files by.
         append_only: Refuse every write that would replace stored rows.
+        right_size: Gather the rows into files of even size, at the price of a shuffle.
     """
 
     def __init__(
@@ -74,14 +88,20 @@ class Table:
         path: str,
         contract: Contract = ANY_COLUMNS,
         *,
+        lock: Callable[[], AbstractContextManager[None]],
+        own_folders: set[str],
         partition_by: str | None = None,
         append_only: bool = False,
+        right_size: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path
         self.contract = contract
         self.partition_by = partition_by
         self.append_only = append_only
+        self.right_size = right_size
+        self._lock = lock
+        self._own_folders = own_folders
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
         self._newest_seen = Version()
@@ -93,9 +113,10 @@ class Table:
 
     @property
     def has_declared_layout(self) -> bool:
-        """Whether what is stored has exactly the contract's columns and the declared partitions."""
-        stored = self.current()
-        return stored.columns == self.contract.columns and stored.partition_by == self.partition_by
+        """Whether what is stored was written under the contract's columns and the declared partitions."""
+        stored, declared = self.current(), list(self.contract.columns.items())
+        leading = list(stored.columns.items())[: len(declared) if self.contract.extensible else None]
+        return leading == declared and stored.partition_by == self.partition_by
 
     def current(self) -> Version:
         """The version that readers see now."""
@@ -119,14 +140,21 @@ class Table:
         version = version or self.current()
         columns = {**version.columns, **self.contract.columns}
         if not version.paths:
-            nulls = (f"CAST(NULL AS {data_type}) AS {quoted(name)}" for name, data_type in columns.items())
-            return self.spark.range(1).selectExpr(*nulls).where("false")
+            return self.spark.sql(_no_rows(columns))
         reader = self.spark.read.schema(schema_ddl(columns))
         paths = [f"{self._data.path}/{path}" for path in version.paths]
-        if not version.partition_by:
+        if version.partition_by not in columns:
             return reader.parquet(*paths)
         return reader.option("basePath", self._data.path).parquet(*paths).selectExpr(*map(quoted, columns))
 
+    def as_sql(self) -> str:
+        """A query for the current rows that any session can run. All folders must have the same columns."""
+        version = self.current()
+        if not version.paths:
+            return _no_rows(version.columns or self.contract.columns)
+        folders, base = quoted(f"{self._data.path}/{{{','.join(version.paths)}}}"), text_literal(self._data.path)
+        return f"SELECT {typed_columns(version.columns)} FROM parquet.{folders} WITH (basePath = {base})"
+
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The folders that none of the newest versions reads, for a retention job to remove between runs."""
         newest = self.current().number
@@ -134,6 +162,13 @@ class Table:
         used = {path.partition("/")[0] for version in (self.current(), *kept) for path in version.paths}
         return [f"{self._data.path}/{name}" for name in self._data.names() if name not in used]
 
+    def discard_superseded(self) -> list[str]:
+        """Remove the unused folders that this run wrote itself, and return those of other runs, which stay."""
+        unused = self.unused_folders(keep_versions=1)
+        for folder in self._own_folders.intersection(unused):
+            self._data.remove(folder.rpartition("/")[2])
+        return [folder for folder in unused if folder not in self._own_folders]
+
     def overwrite(self, rows: DataFrame, **notes: Any) -> Version:
         """Replace all rows."""
         return self.publish(self.draft_overwrite(rows), **notes)
@@ -153,9 +188,11 @@ class Table:
         return self._draft(rows, self.current().part([]))
 
     def publish(self, draft: Version, **notes: Any) -> Version:
-        """Show a draft to readers, unless another one was published since it was begun."""
+        """Show a draft to readers, under the lock, unless another one was published since it was begun."""
         version = replace(draft, notes={**draft.notes, **notes})
-        if not self._versions.create(_file_name(version.number), json.dumps(asdict(version))):
+        with self._lock():
+            is_published = self._versions.create(_file_name(version.number), json.dumps(asdict(version)))
+        if not is_published:
             raise ConcurrentRunError(f"another run published version {version.number} of {self.path}")
         self._newest_seen = version
         return version
@@ -163,12 +200,16 @@ class Table:
     def _draft(self, rows: DataFrame, kept: Version) -> Version:
         if kept.paths and kept.partition_by != self.partition_by:
             raise DeclarationError(f"{self.path} is partitioned by {kept.partition_by}; rewrite it first")
-        rows = self.contract.enforce(rows)
-        columns = {**kept.columns, **dict(rows.dtypes)}
+        hidden = {KEY_RANGE: "bigint"} if self.partition_by == KEY_RANGE else {}
+        rows = replace(self.contract, columns={**self.contract.columns, **hidden}).enforce(rows)
+        columns = {**kept.columns, **{name: data_type for name, data_type in rows.dtypes if name not in hidden}}
         if retyped := [name for name, data_type in kept.columns.items() if columns[name] != data_type]:
             raise ContractError(f"{', '.join(retyped)} would change type in {self.path}")
 
         folder, written = f"{_WRITE_PREFIX}{uuid.uuid4().hex}", Observation()
+        self._own_folders.add(f"{self._data.path}/{folder}")
+        if self.right_size:
+            rows = rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
         writer = rows.observe(written, F.expr("count(*) AS rows")).write.options(**_WRITE_OPTIONS)
         writer.parquet(f"{self._data.path}/{folder}", partitionBy=self.partition_by)
         row_count = written.get["rows"]
@@ -179,9 +220,9 @@ class Table:
         return Version(kept.number + 1, columns, self.partition_by, [*kept.paths, *added], row_count, kept.notes)
 
 
-def relative_path(file_uri: str) -> str:
-    """A file of a table as a version names it, given its name as Spark reports it."""
-    return file_uri[file_uri.rindex(_WRITE_PREFIX) :]
+def _no_rows(columns: Mapping[str, str]) -> str:
+    nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {quoted(name)}" for name, data_type in columns.items())
+    return f"SELECT {nulls or '* EXCEPT (id)'} FROM range(1) WHERE false"
 
 
 def _file_name(number: int) -> str:

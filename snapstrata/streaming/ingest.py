@@ -14,12 +14,12 @@ from snapstrata.names import BRONZE, INGESTED_AT, LANDING, LOAD_TS, QUARANTINE,
 from snapstrata.operators.changes import drop_known
 from snapstrata.plans.csv_landing import REJECTED_LINES
 from snapstrata.plans.lake import Lake
-from snapstrata.plans.merge import read_matching, right_sized
 from snapstrata.plans.quarantine import set_aside
 from snapstrata.retail import CSV_FEEDS, ORDERROW
 from snapstrata.session import materialize
 from snapstrata.sources import csv_lines
 from snapstrata.sources.csv_lines import ACCEPTED, LINE_COLUMNS, VERDICT
+from snapstrata.sources.keyed_table import read_matching
 from snapstrata.sources.table import Table
 from snapstrata.streaming.batches import (
     Batch,
@@ -40,7 +40,7 @@ def ingest_csv_lines(
     it does not consist of them already.
     """
     contract = Contract({**STAMPS, "file_name": "string", **entity.columns}, entity.key)
-    records = lake.table(LANDING, entity.name, contract, append_only=True)
+    records = lake.table(LANDING, entity.name, contract, append_only=True, right_size=False)
     quarantine = lake.table(QUARANTINE, f"{entity.name}_lines", REJECTED_LINES, append_only=True)
 
     def apply(batch: Batch) -> None:
@@ -78,7 +78,7 @@ def log_distinct_records(lake: Lake, entity: Entity, stream: DataFrame) -> Table
         if batch.is_new_to(log):
             records = batch.rows.groupBy(*entity.columns).agg(F.min(LOAD_TS).alias(INGESTED_AT))
             unseen = drop_known(records, read_matching(log, batch.rows, entity.key), list(entity.columns))
-            log.append(right_sized(unseen, log), batch=batch.mark)
+            log.append(unseen, batch=batch.mark)
 
     run_quarantined(lake, entity, stream, apply)
     return log

@@ -18,7 +18,6 @@ from snapstrata.operators.history import with_validity
 from snapstrata.plans.contracts import gold_contract, versions_contract
 from snapstrata.plans.lake import Lake
 from snapstrata.plans.layers import with_partition
-from snapstrata.plans.merge import draft_merge, draft_upsert, read_matching
 from snapstrata.retail import CUSTOMER, ORDER
 from snapstrata.session import materialize
 from snapstrata.sources.table import Table
@@ -31,7 +30,7 @@ def keep_latest(lake: Lake, entity: Entity, stream: DataFrame) -> Table:
     A stored row keeps the load time and row id that it won with, so rows may come in any order.
     """
     contract = Contract({**gold_contract(entity).columns, **STAMPS, LOADED_AT: "timestamp_ntz"}, entity.key)
-    table = lake.table(SILVER, entity.name, contract, partition_by=entity.partition_column)
+    table = lake.keyed_table(SILVER, entity.name, contract, entity.key, entity.partition_column)
     carried = F.struct(*(name for name in entity.columns if name not in entity.key), *STAMPS)
 
     def fold(rows: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def keep_latest(lake: Lake, entity: Entity, stream: DataFrame) -> Table:
     def apply(batch: Batch) -> None:
         if batch.is_new_to(table):
             changes = fold(batch.rows.withColumn(LOADED_AT, F.col(LOAD_TS)))
-            draft = draft_upsert(table, changes, entity.key, lambda stored, new: fold(stored.unionByName(new)))
+            draft = table.draft_upsert(changes, lambda stored, new: fold(stored.unionByName(new)))
             table.publish(draft, batch=batch.mark)
 
     run_quarantined(lake, entity, stream, apply)
@@ -59,8 +58,9 @@ class StreamedHistory:
     def __init__(self, lake: Lake, entity: Entity) -> None:
         self.lake = lake
         self.entity = entity
-        self.history = lake.table(SILVER, entity.name, versions_contract(entity))
-        self._open_load = lake.table(SILVER, f"{entity.name}_open_load", Contract(entity.types(entity.key) | STAMPS))
+        self.history = lake.keyed_table(SILVER, entity.name, versions_contract(entity), entity.key)
+        stamps = Contract(entity.types(entity.key) | STAMPS)
+        self._open_load = lake.keyed_table(SILVER, f"{entity.name}_open_load", stamps, entity.key)
 
     def consume(self, stream: DataFrame) -> None:
         """Merge every available batch into the history, each as one visible change."""
@@ -71,7 +71,7 @@ class StreamedHistory:
         key, lowest_ids = self.entity.key, self._open_load
         if not batch.is_new_to(lowest_ids):
             return
-        rivals = read_matching(lowest_ids, batch.rows, key)
+        rivals = lowest_ids.read_matching(batch.rows)
         winners = materialize(superseding_rows(batch.rows, rivals, (*key, LOAD_TS)), "winners")
         oldest, newest = winners.agg(F.min(LOAD_TS), F.max(LOAD_TS)).first()
         if oldest is None:
@@ -80,9 +80,9 @@ class StreamedHistory:
         if oldest < open_load:
             raise LateLoadError(f"rows of load {oldest} arrived after load {open_load} had begun")
         if batch.is_new_to(self.history):
-            self.history.publish(draft_merge(self.history, winners, key, self._with_winners), batch=batch.mark)
+            self.history.publish(self.history.draft_merge(winners, self._with_winners), batch=batch.mark)
         ids = winners.where(F.col(LOAD_TS) == instant(newest)).select(*key, *STAMPS)
-        draft = draft_merge(lowest_ids, ids, key) if newest == open_load else lowest_ids.draft_overwrite(ids)
+        draft = lowest_ids.draft_merge(ids) if newest == open_load else lowest_ids.draft_rebuild(ids, ids)
         lowest_ids.publish(draft, batch=batch.mark, load=newest.isoformat())
 
     def _with_winners(self, stored: DataFrame, winners: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapstrata.entity import Entity
 from snapstrata.functions.columns import instant
 from snapstrata.names import LOAD_TS, SERVING, SILVER
-from snapstrata.operators.dedup import latest_rows
+from snapstrata.operators.dedup import superseding_rows
 from snapstrata.plans.contracts import landing_contract
 from snapstrata.plans.lake import Lake
 from snapstrata.plans.latest_table import LatestTable
@@ -28,15 +28,19 @@ class SpeedView:
         self.lake = lake
         self.entity = entity
         self.batch = LatestTable(lake, entity)
-        self.speed = lake.table(SILVER, f"{entity.name}_speed", landing_contract(entity))
+        self.speed = lake.keyed_table(SILVER, f"{entity.name}_speed", landing_contract(entity), entity.key)
 
     def consume(self, stream: DataFrame) -> None:
-        """Keep the latest streamed row of every key, among the loads that the batch layer lacks."""
+        """Merge in the latest streamed row of every key, among the loads that the batch layer lacks."""
+        speed, covered = self.speed, len(applied_loads(self.batch.table))
 
         def apply(batch: Batch) -> None:
-            if batch.is_new_to(self.speed):
-                recent = self.speed.read().unionByName(batch.rows).where(self._is_recent())
-                self.speed.overwrite(latest_rows(recent, self.entity.key), batch=batch.mark)
+            if speed.exists and speed.note("covered_loads") != covered:
+                recent = speed.read().where(self._is_recent())
+                speed.publish(speed.draft_rebuild(recent, recent), covered_loads=covered)
+            if batch.is_new_to(speed):
+                winners = superseding_rows(batch.rows, speed.read_matching(batch.rows), self.entity.key)
+                speed.publish(speed.draft_upsert(winners), batch=batch.mark, covered_loads=covered)
 
         run_available(self.lake, f"{self.entity.name}_speed", stream.where(self._is_recent()), apply)
 
@@ -51,7 +55,7 @@ class SpeedView:
             "coalesce(speed, batch) AS served",
             "IF(speed IS NULL OR speed <=> batch, 'batch', 'speed') AS served_from",
         )
-        return self.lake.publish_view(SERVING, self.entity.name, merged.select(*key, "served.*", "served_from"))
+        return self.lake.session_view(SERVING, self.entity.name, merged.select(*key, "served.*", "served_from"))
 
     def _is_recent(self) -> Column:
         covered = applied_loads(self.batch.table)

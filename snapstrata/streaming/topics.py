@@ -3,71 +3,103 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapstrata.contract import Contract
 from snapstrata.entity import Entity
-from snapstrata.names import LOAD_TS, QUARANTINE, REASON, ROW_ID, SILVER, STAMPS, UPDATED_AT
-from snapstrata.operators.dedup import superseding_rows
+from snapstrata.functions.columns import schema_ddl
+from snapstrata.names import QUARANTINE, REASON, SILVER
+from snapstrata.operators.dedup import first_row
+from snapstrata.operators.stacking import union_all
 from snapstrata.plans.contracts import gold_contract
 from snapstrata.plans.lake import Lake
 from snapstrata.plans.layers import with_partition
-from snapstrata.plans.merge import draft_upsert, read_matching
 from snapstrata.plans.quarantine import set_aside
-from snapstrata.session import materialize
-from snapstrata.sources.messages import IS_DELETED, MESSAGE_COLUMNS, decode_changes
-from snapstrata.streaming.batches import Batch, run_available
+from snapstrata.retail import CHANGE_MESSAGES, CHANGE_TOPICS
+from snapstrata.session import materialize, run_all
+from snapstrata.sources.literal import literal_rows
+from snapstrata.sources.messages import IS_DELETED, SEQUENCE, decode_json, decode_protobuf
+from snapstrata.streaming.batches import Batch, run_available, stream_table
 
 Decoder = Callable[[DataFrame, Entity], DataFrame]
-DEAD_LETTERS = Contract({**MESSAGE_COLUMNS, REASON: "string"})
 
 
 class TopicTable:
     """The silver table that the change messages of one entity keep current.
 
-    The source's load time and row id order the changes, not the topic's offsets, and a delete stays
-    in the table as a hidden row. So messages may be repeated and come in any order.
+    The source's own sequence orders the changes, not the topic's offsets, and a delete stays in the
+    table as a hidden row. So messages may be repeated and come in any order.
     """
 
-    def __init__(self, lake: Lake, entity: Entity, decode: Decoder = decode_changes) -> None:
+    def __init__(self, lake: Lake, entity: Entity, decode: Decoder) -> None:
         self.entity = entity
-        self.decode = decode
-        technical = {**STAMPS, IS_DELETED: "boolean"}
+        self._decode = decode
+        no_changes = decode(literal_rows(lake.spark, [], "value binary"), entity).select("change.*")
+        technical = dict(no_changes.select(SEQUENCE, IS_DELETED).dtypes)
         contract = Contract({**gold_contract(entity).columns, **technical}, (*entity.key, *technical))
-        self.table = lake.table(SILVER, entity.name, contract, partition_by=entity.partition_column)
-        self.dead_letters = lake.table(QUARANTINE, f"{entity.name}_messages", DEAD_LETTERS, append_only=True)
+        self.table = lake.keyed_table(SILVER, entity.name, contract, entity.key, entity.partition_column)
 
     def read(self) -> DataFrame:
-        """The keys that are not deleted, with the time of their last message as ``_updated_at``."""
+        """The keys that are not deleted, with the time or number of their last change."""
         alive = self.table.read().where(~F.col(IS_DELETED))
-        return alive.drop(ROW_ID, IS_DELETED).withColumnRenamed(LOAD_TS, UPDATED_AT)
+        last_change = alive.schema[SEQUENCE].dataType.names[0]
+        return alive.select(*gold_contract(self.entity).columns, f"{SEQUENCE}.{last_change}")
 
-    def apply(self, batch: Batch) -> None:
-        """Merge a batch of this entity's messages. Unreadable ones go to the dead letters with a reason."""
-        decoded = materialize(self.decode(batch.rows, self.entity), "messages")
-        if batch.is_new_to(self.dead_letters):
-            set_aside(self.dead_letters, decoded.dropna(subset=REASON).drop("change"), batch=batch.mark)
+    def apply(self, batch: Batch) -> DataFrame:
+        """Merge a batch of this entity's messages, and return those that cannot be applied, with the reason."""
+        decoded = self._decode(batch.rows, self.entity)
+        decoded = materialize(decoded.withColumn("value", F.when(F.isnotnull(REASON), F.col("value"))), "messages")
         if batch.is_new_to(self.table):
-            changes = decoded.where(F.isnull(REASON)).select("change.*")
-            rivals = read_matching(self.table, changes, self.entity.key)
-            winners = with_partition(self.entity, superseding_rows(changes, rivals, self.entity.key))
-            self.table.publish(draft_upsert(self.table, winners, self.entity.key), batch=batch.mark)
+            changes = with_partition(self.entity, decoded.where(F.isnull(REASON)).select("change.*"))
+            self.table.publish(self.table.draft_upsert(self._latest(changes), self._latest), batch=batch.mark)
+        return decoded.dropna(subset=REASON).drop("change")
 
+    def _latest(self, *changes: DataFrame) -> DataFrame:
+        """Each key's last change. Should two share a place in the sequence, the delete or the greater values win."""
+        order = map(F.desc, (SEQUENCE, IS_DELETED, *self.entity.tracked))
+        return first_row(union_all(changes), self.entity.key, *order)
 
-def consume_topics(
-    lake: Lake, name: str, messages: DataFrame, entities: Mapping[str, Entity], decode: Decoder = decode_changes
-) -> dict[str, TopicTable]:
-    """Apply the available ``messages`` to the tables of ``entities``, and return those. Both are keyed by topic.
 
-    For another format, such as Protobuf, pass a ``decode`` that returns the columns of ``decode_changes``.
-    """
-    tables = {topic: TopicTable(lake, entity, decode) for topic, entity in entities.items()}
+class TopicConsumer:
+    """Sends every message either to the table of its topic or to the dead letters.
 
-    def route(batch: Batch) -> None:
-        for topic, table in tables.items():
-            table.apply(Batch(batch.rows.where(F.col("topic") == topic), batch.mark))
+    Attributes:
+        tables: The table of each topic.
+        dead_letters: The messages that cannot be applied, with all their columns and the reason. Once
+            they are repaired or their topic is declared, they can be consumed again.
+    """
 
-    run_available(lake, name, messages.select(*MESSAGE_COLUMNS), route)
-    return tables
+    def __init__(self, lake: Lake, name: str, entities: Mapping[str, Entity], decode: Decoder = decode_json) -> None:
+        self.lake = lake
+        self.name = name
+        self.tables = {topic: TopicTable(lake, entity, decode) for topic, entity in entities.items()}
+        self.dead_letters = lake.table(QUARANTINE, name, append_only=True)
+
+    def consume(self, messages: DataFrame) -> None:
+        """Apply the available ``messages``, which have at least a ``topic`` and a ``value``."""
+        run_available(self.lake, self.name, messages, self._route)
+        if not self.dead_letters.exists:
+            self.dead_letters.append(literal_rows(self.lake.spark, [], f"{messages.schema.toDDL()}, {REASON} string"))
+
+    def _route(self, batch: Batch) -> None:
+        topic = F.col("topic")
+        shares = {table: Batch(batch.rows.where(topic == name), batch.mark) for name, table in self.tables.items()}
+        rejected = run_all(self.lake.spark, *(partial(table.apply, share) for table, share in shares.items()))
+        if batch.is_new_to(self.dead_letters):
+            strays = batch.rows.where(topic.isNull() | ~topic.isin(*self.tables))
+            rejected.append(strays.withColumn(REASON, F.lit("unknown_topic")))
+            set_aside(self.dead_letters, union_all(rejected), batch=batch.mark)
+
+
+def stream_message_dead_letters(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Apply the Protobuf change messages to their silver tables, and list those that had to be set aside."""
+    messages = stream_table(spark, data_dir, "change_messages", schema_ddl(CHANGE_MESSAGES), files_per_batch)
+    consumer = TopicConsumer(Lake.open(spark, lake_dir), "change_messages", CHANGE_TOPICS, decode_protobuf)
+    consumer.consume(messages.withColumnRenamed("payload", "value"))
+    position = [name for name in CHANGE_MESSAGES if name != "payload"]
+    return consumer.dead_letters.read().select(*position, F.length("value").alias("payload_bytes"), REASON)

@@ -17,7 +17,6 @@ from snapstrata.operators.dedup import latest_rows, superseding_rows
 from snapstrata.operators.joins import lookup
 from snapstrata.plans.contracts import landing_contract
 from snapstrata.plans.lake import Lake
-from snapstrata.plans.merge import draft_merge, draft_upsert, read_matching
 from snapstrata.retail import ORDER, ORDERROW
 from snapstrata.session import materialize
 from snapstrata.sources.table import Table
@@ -44,7 +43,7 @@ CURRENT_SALES = Contract({**_LINE, "has_order": "boolean", **_FROM_ORDER}, ORDER
 
 def count_weekly_orders(lake: Lake, orders: DataFrame) -> Table:
     """Keep order counts per week and store. A corrected order is subtracted where it was and added where it is."""
-    counted = lake.table(SILVER, "weekly_orders_counted", landing_contract(ORDER))
+    counted = lake.keyed_table(SILVER, "weekly_orders_counted", landing_contract(ORDER), ORDER.key)
     weekly = lake.table(GOLD, "weekly_orders", WEEKLY_ORDERS)
 
     def contributions(rows: DataFrame, sign: int) -> DataFrame:
@@ -55,14 +54,14 @@ def count_weekly_orders(lake: Lake, orders: DataFrame) -> Table:
         # The counted orders are published last, so a repeated batch computes the same difference.
         if not batch.is_new_to(counted):
             return
-        rivals = read_matching(counted, batch.rows, ORDER.key)
+        rivals = counted.read_matching(batch.rows)
         winners = materialize(superseding_rows(batch.rows, rivals, ORDER.key), "winners")
         if batch.is_new_to(weekly):
             losers = counted.read().join(winners, "order_key", "left_semi")
             parts = weekly.read().union(contributions(winners, 1)).union(contributions(losers, -1))
             totals = parts.groupBy("week_start", "store_key").agg(*sums("order_count", "undelivered_count"))
             weekly.overwrite(totals.where("order_count > 0"), batch=batch.mark)
-        counted.publish(draft_merge(counted, winners, ORDER.key), batch=batch.mark)
+        counted.publish(counted.draft_merge(winners), batch=batch.mark)
 
     run_available(lake, "weekly_orders", orders, apply)
     return weekly
@@ -70,24 +69,24 @@ def count_weekly_orders(lake: Lake, orders: DataFrame) -> Table:
 
 def join_orders_and_lines(lake: Lake, orders: DataFrame, lines: DataFrame) -> Table:
     """Keep every line joined to its order. A line waits for its order, and a corrected order updates its lines."""
-    headers = lake.table(SILVER, "current_sales_orders", landing_contract(ORDER))
-    sales = lake.table(GOLD, "current_sales", CURRENT_SALES)
+    headers = lake.keyed_table(SILVER, "current_sales_orders", landing_contract(ORDER), ORDER.key)
+    sales = lake.keyed_table(GOLD, "current_sales", CURRENT_SALES, ORDERROW.key)
 
     def joined(stored: DataFrame, changed: DataFrame) -> DataFrame:
         latest = latest_rows(stored.select(*_LINE).unionByName(changed), ORDERROW.key)
-        relevant = read_matching(headers, changed, ORDER.key) if sales.exists else headers.read()
+        relevant = headers.read_matching(changed) if sales.exists else headers.read()
         known = relevant.selectExpr("order_key", "true AS has_order", *_FROM_ORDER)
         return lookup(latest, known, "order_key").fillna(False, "has_order")
 
     def apply(batch: Batch) -> None:
         new_orders, new_lines = (batch.rows.dropna(subset=side).select(f"{side}.*") for side in ("header", "line"))
         if batch.is_new_to(headers):
-            winners = superseding_rows(new_orders, read_matching(headers, new_orders, ORDER.key), ORDER.key)
-            headers.publish(draft_upsert(headers, winners, ORDER.key), batch=batch.mark)
+            winners = superseding_rows(new_orders, headers.read_matching(new_orders), ORDER.key)
+            headers.publish(headers.draft_upsert(winners), batch=batch.mark)
         if batch.is_new_to(sales):
             of_new_orders = lookup(sales.read(), new_orders.select("order_key").distinct(), "order_key", "left_semi")
             changed = latest_rows(new_lines.select(*_LINE).union(of_new_orders.select(*_LINE)), ORDERROW.key)
-            sales.publish(draft_upsert(sales, changed, ORDERROW.key, joined), batch=batch.mark)
+            sales.publish(sales.draft_upsert(changed, joined), batch=batch.mark)
 
     as_headers, as_lines = orders.selectExpr("struct(*) AS header"), lines.selectExpr("struct(*) AS line")
     run_available(lake, "current_sales", as_headers.unionByName(as_lines, allowMissingColumns=True), apply)

@@ -9,7 +9,7 @@ import pytest
 
 from snapstrata import Delivery, Entity, EntityFlow, Kind
 from snapstrata.functions.columns import schema_ddl
-from snapstrata.names import BRONZE
+from snapstrata.names import BRONZE, SILVER
 from snapstrata.plans.csv_landing import CsvLanding
 from snapstrata.plans.landing import Landing
 from snapstrata.retail import CSV_FEEDS
@@ -123,12 +123,16 @@ def test_a_restarted_landing_repeats_neither_rejects_nor_files(spark, lake, monk
     assert files.read().isEmpty()
 
 
-def test_new_columns_keep_their_stored_name_and_never_displace_technical_ones(spark, lake):
+def test_every_new_column_gets_a_stable_name_that_displaces_no_other(spark, lake):
     files, flow = CsvLanding(lake, NOTE, keep_new_columns=True), EntityFlow(lake, NOTE)
-    files.land(lines_of(spark, 1, "Id,SalesChannel,Text,RowId,,9 lives", "1,web,a,r,x,y"))
-    flow.run(steps=(BRONZE,))
-    files.land(lines_of(spark, 2, "SALESCHANNEL,Id", "shop,2"))
-    flow.run(steps=(BRONZE,))
-    stored = flow.read(BRONZE).drop("_ingested_at", "_dedup_hash")
-    assert stored.columns == ["id", "text", "source_row_id", "sales_channel"]
-    assert values(stored) == [(1, "a", "r", "web"), (2, None, None, "shop")]
+    headers = ["SalesChannel", "RowId", "SourceRowId", "3DSecure", "Größe", "Grosse", "売上", "", "a b", "a.b", "Text"]
+    files.land(lines_of(spark, 1, ",".join(["Id", "Text", *headers]), ",".join(["1", "a", *map(str, range(11))])))
+    flow.run(steps=(BRONZE, SILVER))
+    files.land(lines_of(spark, 2, "SALESCHANNEL,Id,3_d_secure,größe", "shop,2,yes,XL"))
+    flow.run(steps=(BRONZE, SILVER))
+    for layer in (BRONZE, SILVER):
+        first, second = (row.asDict() for row in flow.read(layer).orderBy("id").collect())
+        names = [next(name for name, value in first.items() if value == str(place)) for place in range(11)]
+        assert (names[0], names[1], names[3]) == ("sales_channel", "source_row_id", "source_3_d_secure")
+        assert first["text"] == "a"
+        assert [second[name] for name in names] == ["shop", None, None, "yes", "XL", *[None] * 6]

@@ -1,5 +1,6 @@
 """Running entities through the stored layers: results, reruns, restarts and failures."""
 
+import math
 import random
 from dataclasses import replace
 from datetime import date
@@ -12,9 +13,10 @@ from snapstrata.errors import AppendOnlyError, CheckFailedError, ConcurrentRunEr
 from snapstrata.names import BRONZE, GOLD, LANDING, OPEN_END, QUARANTINE, SERVING, SILVER
 from snapstrata.plans import layers
 from snapstrata.plans.build import apply_load, build, check_layers
+from snapstrata.plans.drills import rerun_drill
 from snapstrata.plans.late_history import LateHistory
 from snapstrata.plans.load_log import LoadLog
-from snapstrata.retail import ORDER
+from snapstrata.retail import ORDER, ORDERROW
 from snapstrata.sources.snapshots import read_delivery
 from snapstrata.sources.table import Table
 from tests.support import NO_BROADCAST, day, deliver, final_plan, settings, values
@@ -117,7 +119,7 @@ def test_a_rerun_after_an_update_writes_nothing_and_a_redelivery_leaves_silver_a
     assert flow.run(Delivery.at(delivery.newest().rows, day(3))) == [LANDING, QUARANTINE, BRONZE]
     assert values(flow.read(SILVER), "sold", "_loaded_at", "_updated_at") == [(IN_2024, day(1), day(2))]
     assert values(flow.read(QUARANTINE), "load_ts", "reason") == [(day(1), "null_key")]
-    assert values(spark.table("serving_sale")) == [(1, IN_2024, 2024)]
+    assert values(spark.table("serving.sale")) == [(1, IN_2024, 2024)]
 
 
 def test_a_redelivery_of_lookup_data_leaves_gold_alone(spark, lake):
@@ -218,15 +220,16 @@ def test_late_loads_unknown_steps_untimed_rows_and_simultaneous_runs_are_refused
         flow.run(deliver(spark, ITEM, {3: [(1, "b")]}))
 
 
-def test_a_new_column_reaches_bronze_unasked_and_serving_once_it_is_declared(spark, lake):
-    wider = ITEM.with_untracked("size", "int")
-    flow = EntityFlow(lake, ITEM)
+@pytest.mark.parametrize("kind", Kind)
+def test_a_new_column_reaches_bronze_and_silver_unasked_and_serving_once_it_is_declared(spark, lake, kind):
+    flow = EntityFlow(lake, replace(ITEM, kind=kind))
+    wider = flow.entity.with_untracked("size", "int")
     flow.run(deliver(spark, ITEM, {1: [(1, "a")]}))
     flow.run(deliver(spark, wider, {2: [(1, "a", 5), (2, "b", 6)]}))
-    assert values(flow.read(BRONZE), "id", "size") == [(1, None), (2, 6)]
+    assert values(flow.read(BRONZE), "id", "size") == values(flow.read(SILVER), "id", "size") == [(1, None), (2, 6)]
     assert values(flow.read(SERVING)) == [(1, "a"), (2, "b")]
     EntityFlow(lake, wider).run()
-    assert values(spark.table("serving_item")) == [(1, "a", None), (2, "b", 6)]
+    assert values(spark.table("serving.item")) == [(1, "a", None), (2, "b", 6)]
 
 
 @pytest.mark.parametrize("kind", [Kind.MASTER, Kind.FACT])
@@ -262,8 +265,59 @@ def test_one_load_is_shuffled_once_on_its_way_into_bronze(spark, lake):
     flow = EntityFlow(lake, ITEM)
     flow.run(deliver(spark, ITEM, {1: [(1, "a")]}), (BRONZE,))
     with settings(spark, NO_BROADCAST):
-        plan = final_plan(layers.bronze_rows(ITEM, deliver(spark, ITEM, {2: [(1, "b"), (2, "c")]}), flow.read(BRONZE)))
+        plan = final_plan(layers.bronze_rows(ITEM, deliver(spark, ITEM, {2: [(1, "b"), (2, "c")]}), flow.valid_log()))
     assert plan.count("Exchange hashpartitioning") == 2, "one for the snapshot and one for the log"
+    assert "ReadSchema: struct<id:bigint,_state_digest:binary>" in plan
+
+
+def test_digests_tell_states_apart_exactly_as_values_do_and_survive_a_new_declaration(spark, lake):
+    entity = Entity("item", Kind.FACT, ("id",), {"id": "int", "a": "string", "b": "string", "x": "double"})
+    first = [(1, "p||q", "r", 1.0), (2, None, "", 1.0), (3, "", "", math.nan), (4, "", "", 0.0), (5, "", "", None)]
+    second = [(1, "p", "q||r", 1.0), (2, "␀", "", 1.0), (3, "", "", -math.nan), (4, "", "", -0.0), (5, "", "", 0.0)]
+    EntityFlow(lake, entity).run_each(deliver(spark, entity, {1: first, 2: second}), (BRONZE,))
+    narrower = EntityFlow(lake, replace(entity, untracked=("b",)))
+    narrower.run_each(deliver(spark, entity, {3: second, 4: first}), (BRONZE,))
+    later = narrower.read(BRONZE).where("day(_ingested_at) > 1")
+    assert values(later, "id", "_ingested_at") == [(key, day(2)) for key in (1, 2, 5)]
+
+
+def test_a_change_to_neighbouring_order_lines_leaves_the_other_partitions_alone(spark, lake):
+    flow = EntityFlow(replace(lake, range_rows=500), ORDERROW)
+    lines = [(order, line, 7, 1, 2.0, 2.0, 1.0) for order in range(1000) for line in range(3)]
+    corrected = [(*line[:3], 9, *line[4:]) if 400 <= line[0] < 410 else line for line in lines]
+    flow.run(deliver(spark, ORDERROW, {1: lines}))
+    before = {layer: set(flow.read(layer).inputFiles()) for layer in (SILVER, GOLD)}
+    flow.run(deliver(spark, ORDERROW, {2: corrected}))
+    for layer, files in before.items():
+        assert (len(files), len(files.intersection(flow.read(layer).inputFiles()))) == (6, 5)
+    assert values(flow.read(SERVING)) == corrected
+
+
+def test_another_session_reads_the_view_and_sees_later_loads_and_derived_rows(spark, lake):
+    flow, reader = EntityFlow(lake, replace(ITEM, kind=Kind.LOOKUP)), spark.newSession()
+    flow.run(deliver(spark, ITEM, {1: [(1, "a")]}))
+    assert values(reader.table("serving.item")) == [(1, "a")]
+    flow.add_derived(spark.range(1, 4).selectExpr("id", "'guessed' AS color"))
+    flow.gold.draft_rebuild(flow.read(GOLD).limit(0), flow.read(GOLD))
+    assert values(reader.table("serving.item")) == [(1, "a"), (2, "guessed"), (3, "guessed")]
+    flow.run(deliver(spark, ITEM, {2: [(1, "b"), (2, "c")]}))
+    assert values(reader.sql("SELECT * FROM serving.item")) == [(1, "b"), (2, "c"), (3, "guessed")]
+
+
+def test_damaged_silver_never_reaches_gold(spark, lake):
+    flow = EntityFlow(lake, SALE)
+    flow.run(deliver(spark, SALE, {1: [(1, IN_2023)]}))
+    flow.silver.append(flow.read(SILVER))
+    with pytest.raises(CheckFailedError, match="gold"):
+        flow.run()
+    assert flow.read(GOLD).count() == 1
+
+
+def test_the_rerun_drill_counts_the_rows_that_each_run_changed(spark, lake):
+    entity = Entity("stock", Kind.FACT, ("id",), {"id": "bigint", "units": "int"})
+    loads = deliver(spark, entity, {1: [(1, 5), (2, 5)], 2: [(1, 5), (2, 7)], 3: [(1, 5), (2, 7)]})
+    figures = rerun_drill(EntityFlow(lake, entity), loads.each(), "units")
+    assert values(figures) == [(0, 2, 2, 10, day(1), 2), (1, 3, 2, 12, day(2), 1), (2, 3, 2, 12, day(2), 0)]
 
 
 def test_reading_one_load_lets_parquet_skip_the_others(spark, sample_dir):

@@ -11,18 +11,24 @@ from snapstrata.jobs import (
     dates_and_rates_sql,
     histories,
     histories_sql,
+    loads,
+    loads_sql,
     quality,
+    raw_files,
     sales,
+    sales_sql,
     serving,
     upserts,
 )
+from snapstrata.jobs.common_sql import last_logged, listed
 from snapstrata.jobs.daily_revenue import DailyRevenue
 from snapstrata.operators.checks import key_violations
 from snapstrata.plans.flow import EntityFlow
 from snapstrata.plans.progress import loads_of
-from snapstrata.retail import CALENDAR, FX, ORDER, ORDERROW
-from snapstrata.sources.snapshots import read_latest
-from tests.support import assert_matches_sql, deliver, values
+from snapstrata.retail import CALENDAR, FX, ORDER, ORDERROW, STORE
+from snapstrata.sources.snapshots import read_delivery, read_latest
+from tests.odd_tables import LOADS
+from tests.support import NO_BROADCAST, assert_matches_sql, deliver, final_plan, settings, values
 
 
 def test_a_role_sees_only_its_own_orders(spark, sample_dir, lake):
@@ -43,10 +49,10 @@ def test_a_role_sees_only_its_own_orders(spark, sample_dir, lake):
     ],
     ids=["calendar", "rates"],
 )
-def test_derived_days_are_stored_once(spark, sample_dir, lake, job, sql, entity):
+def test_derived_days_are_served_once(spark, sample_dir, lake, job, sql, entity):
     added = job(spark, sample_dir, lake.root).count()
     assert_matches_sql(job(spark, sample_dir, lake.root), sql, sample_dir)
-    stored = lake.table("gold", f"{entity.name}_extended").read()
+    stored = spark.newSession().table(f"serving.{entity.name}")
     assert stored.count() == read_latest(spark, sample_dir, entity).count() + added
     assert not any(key_violations(stored, entity.key).values())
 
@@ -122,3 +128,70 @@ def test_daily_revenue_recomputes_only_the_groups_that_a_load_touches(spark, lak
     published = revenue.table.current()
     revenue.apply(orders, lines)
     assert revenue.table.current() == published
+
+
+@pytest.mark.parametrize(
+    ("job", "entity"),
+    [
+        (upserts.scd1_orders_upsert, ORDER),
+        (upserts.scd1_orderrows_upsert, ORDERROW),
+        (lambda *where: loads.delta_load_all_entities(*where, entities=[ORDER]), ORDER),
+    ],
+    ids=["orders", "lines", "delta"],
+)
+def test_the_stored_table_is_right_after_every_single_load(spark, odd_dir, lake, job, entity):
+    job(spark, odd_dir, lake.root)
+    flow = EntityFlow(lake, entity)
+    versions = [flow.silver.version(number) for number in range(1, flow.silver.current().number + 1)]
+    for run, load in enumerate(LOADS, 1):
+        assert loads_of(flow.bronze.version(run)) == LOADS[:run]
+        stored = [version for version in versions if version.notes["source_version"] <= run][-1]
+        so_far = last_logged(entity, f"(FROM {entity.name}_snapshots WHERE load_ts <= '{load}')")
+        sql = f"SELECT {listed(entity.columns)} FROM {so_far}"
+        assert_matches_sql(flow.silver.read(stored).select(*entity.columns), sql, odd_dir)
+    if flow.gold.exists:
+        report = lake.table("audit", "order_checks")
+        assert (report.current().number, report.note("passed"), report.read().count()) == (len(LOADS), True, 6)
+
+
+def test_each_csv_load_is_an_append_of_its_own(spark, sample_dir, lake):
+    raw_files.schema_evolution_append(spark, sample_dir, lake.root)
+    log = lake.table("bronze", "csv_order")
+    appends = [log.version(number) for number in range(1, log.current().number + 1)]
+    assert [len(loads_of(version)) for version in appends] == [1, 2, 3]
+    assert ["sales_channel" in version.columns for version in appends] == [False, False, True]
+    assert spark.table("serving.csv_order").columns == [*ORDER.columns, "order_year"]
+
+
+def test_the_layer_report_shows_damage_and_changes_no_layer_though_a_load_is_pending(spark, sample_dir, lake):
+    flow = EntityFlow(lake, STORE)
+    flow.run(read_delivery(spark, sample_dir, STORE).backlog())
+    flow.silver.append(flow.read("silver").where("_is_current").limit(3))
+    versions = flow.version_numbers()
+    failed = loads.dq_layer_report(spark, sample_dir, lake.root, [STORE]).where("NOT passed").drop("passed")
+    assert values(failed) == [("silver_store", "no_overlap", 3), ("silver_store", "unique_current", 3)]
+    assert flow.version_numbers() == versions
+
+
+def test_reconciliation_finds_a_row_that_was_altered_in_stored_gold(spark, sample_dir, lake):
+    known = quality.reconcile_gold_with_source(spark, sample_dir, lake.root)
+    gold = EntityFlow(lake, ORDER).gold
+    victim = gold.read().join(known, "order_key", "left_anti").orderBy("order_key").limit(1)
+    gold.publish(gold.draft_upsert(victim.selectExpr("* EXCEPT (currency_code)", "'???' AS currency_code")))
+    found = quality.reconcile_gold_with_source(spark, sample_dir, lake.root).subtract(known)
+    assert values(found.drop("gold_ingested_at")) == [(victim.first().order_key, "stale", "currency_code")]
+
+
+def test_fact_tables_have_few_files_however_the_input_is_split(spark, odd_dir, empty_dir):
+    layout = loads.silver_gold_file_layout(spark, odd_dir)
+    assert_matches_sql(layout.select(layout.columns[:4]), loads_sql.FACT_ROWS_BY_YEAR, odd_dir)
+    assert layout.where("file_count != 1 OR total_bytes != largest_file_bytes OR total_bytes = 0").isEmpty()
+    assert loads.silver_gold_file_layout(spark, empty_dir).isEmpty()
+
+
+def test_reports_on_a_lake_read_stored_rows_and_shuffle_each_fact_table_once(spark, odd_dir, lake):
+    assert_matches_sql(sales.top_products_by_category(spark, odd_dir, lake.root), sales_sql.TOP_PRODUCTS, odd_dir)
+    with settings(spark, NO_BROADCAST):
+        joined = sales.read_sales(spark, odd_dir, lake.root)
+        assert final_plan(joined).count("Exchange hashpartitioning") == 2
+    assert all(lake.root in path for path in joined.inputFiles())

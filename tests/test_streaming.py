@@ -2,6 +2,8 @@
 
 import os
 import random
+import struct
+from datetime import date
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -12,13 +14,13 @@ from pyspark.sql import functions as F
 from snapstrata import Entity, Kind
 from snapstrata.functions.columns import schema_ddl
 from snapstrata.names import STAMPS
-from snapstrata.retail import CUSTOMER
-from snapstrata.sources.messages import MESSAGE_COLUMNS, encode_change
+from snapstrata.retail import CHANGE_MESSAGES, CHANGE_TOPICS, CUSTOMER
+from snapstrata.sources.messages import MESSAGE_COLUMNS, decode_protobuf, encode_change
 from snapstrata.sources.snapshots import read_latest, read_snapshots
 from snapstrata.sources.table import Table
 from snapstrata.streaming import final_tables_sql, ingest, silver, speed_layer, views
 from snapstrata.streaming.batches import stream_snapshots
-from snapstrata.streaming.topics import consume_topics
+from snapstrata.streaming.topics import TopicConsumer, stream_message_dead_letters
 from tests.odd_tables import TABLES, write_table
 from tests.support import assert_matches_sql, assert_same_rows, day, deliver, values
 
@@ -116,16 +118,26 @@ def test_csv_files_are_ingested_once_each_by_their_own_header_however_old(lake,
     assert values(lake.table("quarantine", "item_lines").read(), "line_no", "reason") == [(3, "field_count")]
 
 
+def test_a_csv_stream_that_stops_between_its_two_appends_loses_and_doubles_nothing(lake, tmp_path, monkeypatch):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number in range(3):
+        (inbox / f"{number}.csv").write_text(f"Id,Color\n{number},red\nbroken {number}\n")
+    records = run_with_a_stop(monkeypatch, lambda: ingest.ingest_csv_folder(lake, ITEM, str(inbox), 1), "item_lines")
+    assert values(records.read(), "id") == [(0,), (1,), (2,)]
+    assert values(lake.table("quarantine", "item_lines").read(), "line_text") == [(f"broken {n}",) for n in range(3)]
+
+
 def test_messages_carry_every_value_unchanged(spark, odd_dir, lake, tmp_path):
     value = encode_change(CUSTOMER, is_delete=F.lit(False)).alias("value")
     messages = read_snapshots(spark, odd_dir, CUSTOMER).select("row_id", value)
     messages = messages.selectExpr("'customers' AS topic", "0 AS partition", "row_id AS offset", "value")
     messages.write.parquet(str(tmp_path / "topic"))
     stream = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", 2).parquet(str(tmp_path / "topic"))
-    tables = consume_topics(lake, "crm", stream, {"customers": CUSTOMER})
-    assert_same_rows(
-        tables["customers"].read().drop("_updated_at").collect(), read_latest(spark, odd_dir, CUSTOMER).collect()
-    )
+    consumer = TopicConsumer(lake, "crm", {"customers": CUSTOMER})
+    consumer.consume(stream)
+    stored = consumer.tables["customers"].read().drop("_updated_at")
+    assert_same_rows(stored.collect(), read_latest(spark, odd_dir, CUSTOMER).collect())
 
 
 def test_deletes_outlast_late_messages_and_damaged_messages_are_set_aside(spark, lake, tmp_path):
@@ -138,13 +150,72 @@ def test_deletes_outlast_late_messages_and_damaged_messages_are_set_aside(spark,
     )
     # These messages are damaged on purpose.
     damaged = [None, b"\x02" + kept[1:], kept[:-3], kept[:2], mistyped, keyless]
-    offsets = count()
-    for batch in ([("items", delete), ("other", old)], [("items", value) for value in (*damaged, old, kept, kept)]):
+    offsets, consumer = count(), TopicConsumer(lake, "shop", {"items": ITEM})
+    first = [("items", delete), ("other", old), (None, old)]
+    for batch in (first, [("items", value) for value in (*damaged, old, kept, kept)]):
         rows = [{"topic": topic, "partition": 0, "offset": next(offsets), "value": value} for topic, value in batch]
         add_file(tmp_path, "topic", MESSAGE_COLUMNS, rows)
         stream = spark.readStream.schema(schema_ddl(MESSAGE_COLUMNS)).parquet(str(tmp_path / "topic.parquet"))
-        table = consume_topics(lake, "shop", stream, {"items": ITEM})["items"]
-    assert values(table.read()) == [(2, "kept", day(1))]
+        consumer.consume(stream)
+    assert values(consumer.tables["items"].read()) == [(2, "kept", day(1))]
     reasons = ["bad_header", "bad_header", "bad_checksum", "bad_checksum", "bad_body", "null_key"]
-    dead_letters = values(table.dead_letters.read(), "offset", "reason", "value")
-    assert [row[1:] for row in dead_letters] == list(zip(reasons, damaged, strict=True))
+    dead_letters = values(consumer.dead_letters.read(), "offset", "reason", "value")
+    assert [row[1:] for row in dead_letters] == [("unknown_topic", old)] * 2 + list(zip(reasons, damaged, strict=True))
+
+
+def varint(number):
+    number %= 2**64
+    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
+
+
+def protobuf(*fields):
+    """The wire form of fields 1, 2, 3 and so on. None leaves a field out."""
+    message = b""
+    for number, value in enumerate(fields, 1):
+        if isinstance(value, bytes):
+            message += varint(8 * number + 2) + varint(len(value)) + value
+        elif isinstance(value, float):
+            message += varint(8 * number + 1) + struct.pack("<d", value)
+        elif value is not None:
+            message += varint(8 * number) + varint(value)
+    return message
+
+
+def test_protobuf_messages_reach_their_tables_or_the_dead_letters_across_a_stop(spark, lake, tmp_path, monkeypatch):
+    # These messages are made up for the test, and many are damaged on purpose.
+    rate = protobuf(1, 5, protobuf(-1, b"EUR", b"", 1.5))
+    messages = [
+        ("fx", rate + protobuf(None, None, protobuf(None, None, None, 2.5), b"unknown"), None),
+        ("fx", protobuf(1, 4, protobuf(-1, b"EUR", b"", 9.0)), None),
+        ("order", protobuf(2, 9, protobuf(7)), None),
+        ("order", protobuf(1, 8, protobuf(7, 1)), None),
+        ("orderrow", protobuf(1, 0, protobuf(-(2**63), 0, b"another wire type", -3)), None),
+        ("FX", rate, "unknown_topic"),
+        (None, None, "unknown_topic"),
+        *(("fx", payload, "undecodable") for payload in (None, rate[:-1], rate + b"\x00\x00", rate + b"\x0b")),
+        ("fx", b"\x08" + b"\x80" * 10 + b"\x01", "undecodable"),
+        ("fx", protobuf(1, 5, protobuf(0, b"\xff", b"USD")), "undecodable"),
+        ("fx", protobuf(1, 5, protobuf(3_000_000, b"EUR", b"USD")), "undecodable"),
+        ("orderrow", protobuf(1, 5, protobuf(1, 2**31)), "undecodable"),
+        ("order", b"", "bad_operation"),
+        ("order", protobuf(3, 5, protobuf(1)), "bad_operation"),
+        ("order", protobuf(1, None, protobuf(1)), "no_sequence"),
+        ("order", protobuf(2, 5), "null_key"),
+    ]
+    rows = [{"message_id": n, "topic": topic, "payload": payload} for n, (topic, payload, _) in enumerate(messages)]
+    for batch in range(3):
+        add_file(tmp_path, "change_messages", CHANGE_MESSAGES, rows[batch::3])
+
+    def run():
+        return stream_message_dead_letters(spark, str(tmp_path), lake.root, files_per_batch=1)
+
+    rejected = [(n, payload, reason) for n, (_, payload, reason) in enumerate(messages) if reason]
+    listed = values(run_with_a_stop(monkeypatch, run, "topic_fx"), "message_id", "payload_bytes", "reason")
+    assert listed == [(n, None if payload is None else len(payload), reason) for n, payload, reason in rejected]
+    consumer = TopicConsumer(lake, "change_messages", CHANGE_TOPICS, decode_protobuf)
+    assert values(consumer.dead_letters.read(), "message_id", "value", "reason") == rejected
+    assert {topic: values(table.read()) for topic, table in consumer.tables.items()} == {
+        "order": [],
+        "orderrow": [(-(2**63), 0, None, -3, None, None, None, 0)],
+        "fx": [(date(1969, 12, 31), "EUR", "", 2.5, 5)],
+    }

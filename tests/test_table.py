@@ -1,6 +1,8 @@
 """Stored tables: all-or-nothing publishing, contracts, schema growth and locks."""
 
+import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -11,8 +13,9 @@ from pyspark.errors import PySparkException
 
 from snapstrata.contract import Contract
 from snapstrata.errors import AppendOnlyError, ConcurrentRunError, ContractError, DeclarationError
-from snapstrata.plans.merge import draft_merge, read_matching
 from snapstrata.session import scratch_folder
+from snapstrata.sources.files import Folder
+from snapstrata.sources.keyed_table import read_matching
 from snapstrata.sources.literal import literal_rows
 from tests.support import NO_BROADCAST, final_plan, settings, values
 
@@ -50,6 +53,46 @@ def test_the_slower_of_two_writers_loses(lake, pairs):
     assert values(slow.read()) == [(2, 2)]
 
 
+@pytest.mark.parametrize("same_run", [False, True])
+def test_writers_that_publish_at_the_same_moment_never_both_succeed(lake, same_run):
+    tables = [(lake if same_run else replace(lake)).table("gold", "t") for _ in range(2)]
+    start = threading.Barrier(2)
+
+    def publish(table):
+        draft = replace(table.current(), number=table.current().number + 1)
+        start.wait()
+        table.publish(draft)
+
+    successes = 0
+    with ThreadPoolExecutor(2) as pool:
+        for _ in range(40):
+            errors = [race.exception() for race in [pool.submit(publish, table) for table in tables]]
+            assert {type(error) for error in errors if error} == {ConcurrentRunError}
+            successes += errors.count(None)
+    assert tables[0].current().number == successes
+
+
+def test_nobody_else_publishes_a_table_whose_lock_a_run_holds(lake, pairs):
+    with lake.exclusive("t"):
+        lake.table("gold", "t").overwrite(pairs((1, 1)))
+        with pytest.raises(ConcurrentRunError):
+            replace(lake).table("gold", "t").overwrite(pairs((2, 2)))
+
+
+def test_a_run_that_lost_its_lease_publishes_nothing(lake, pairs, monkeypatch):
+    def refuse(*_):
+        raise OSError("storage is down")
+
+    hasty = replace(lake, lease=timedelta(seconds=1))
+    with hasty.exclusive("t"):
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "touch", refuse)
+            time.sleep(1.5)
+        with pytest.raises(ConcurrentRunError, match="lease"):
+            hasty.table("gold", "t").overwrite(pairs((1, 1)))
+    assert not lake.table("gold", "t").exists
+
+
 def test_appends_add_columns_and_never_drop_or_retype_one(spark, lake, pairs):
     table = lake.table("bronze", "t", append_only=True)
     table.append(pairs((1, 2024)))
@@ -85,9 +128,9 @@ def test_a_null_in_a_required_column_fails_the_write(lake, pairs):
 
 
 def test_a_merge_leaves_untouched_partitions_and_clears_emptied_ones(lake, pairs):
-    table = lake.table("gold", "t", PAIRS, partition_by="year")
+    table = lake.keyed_table("gold", "t", PAIRS, ["id"], partition_by="year")
     before = table.read(table.overwrite(pairs((1, 2023), (2, 2024), (3, None))))
-    after = table.read(table.publish(draft_merge(table, pairs((3, 2024), (4, 2025)), ["id"])))
+    after = table.read(table.publish(table.draft_merge(pairs((3, 2024), (4, 2025)))))
     assert values(after) == [(1, 2023), (2, 2024), (3, 2024), (4, 2025)]
     assert table.current().partitions().keys() == {2023, 2024, 2025}
     assert [path.split("/")[-2] for path in set(before.inputFiles()) & set(after.inputFiles())] == ["year=2023"]
@@ -95,16 +138,15 @@ def test_a_merge_leaves_untouched_partitions_and_clears_emptied_ones(lake, pairs
         lake.table("gold", "t", PAIRS).append(pairs((5, 2025)))
 
 
-def test_a_merge_rewrites_only_files_that_hold_a_changed_key_or_are_small(spark, lake, pairs, monkeypatch):
-    table = lake.table("gold", "t", PAIRS)
-    before = table.read(table.overwrite(spark.range(400, numPartitions=40).selectExpr("id", "0 AS year")))
-    with monkeypatch.context() as patch:
-        patch.setattr("snapstrata.plans.merge.SMALL_FILE_BYTES", 0)
-        after = table.read(table.publish(draft_merge(table, pairs((5, 1), (399, 1), (400, 1)), ["id"])))
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 38
-    compacted = table.read(table.publish(draft_merge(table, pairs((6, 1)), ["id"])))
-    assert not set(after.inputFiles()) & set(compacted.inputFiles())
-    assert values(compacted) == [(key, int(key in (5, 6, 399, 400))) for key in range(401)]
+def test_key_ranges_follow_sparse_keys_and_are_split_as_they_grow(lake, pairs):
+    table = replace(lake, range_rows=100).keyed_table("gold", "t", PAIRS, ["id"])
+    rows = {key: 0 for key in (-(2**63), *range(0, 10**15, 5 * 10**12), *range(1, 200))}
+    before = table.publish(table.draft_merge(pairs(*rows.items())))
+    added = {key: 1 for key in (*range(10**16, 10**16 + 30_000, 100), 2**63 - 1)}
+    after = table.publish(table.draft_merge(pairs(*added.items())))
+    assert (len(before.paths), len(set(before.paths) & set(after.paths))) == (4, 3)
+    assert all(80 <= table.read(after.part([path])).count() < 200 for path in after.paths)
+    assert values(table.read()) == sorted((rows | added).items())
 
 
 def test_a_small_batch_is_compared_without_shuffling_the_table(spark, lake, pairs, monkeypatch):
@@ -114,7 +156,7 @@ def test_a_small_batch_is_compared_without_shuffling_the_table(spark, lake, pair
         matching = read_matching(table, pairs((2, 0), (9, 0)), ["id"])
         assert "Exchange hashpartitioning" not in final_plan(matching)
     assert values(matching) == [(2, 2)]
-    monkeypatch.setattr("snapstrata.plans.merge.MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr("snapstrata.sources.keyed_table.MAX_BROADCAST_ROWS", 1)
     assert "Broadcast" not in final_plan(read_matching(table, pairs((2, 0), (9, 0)), ["id"]))
 
 
@@ -126,6 +168,14 @@ def test_unused_folders_are_those_of_old_versions_and_abandoned_drafts(lake, pai
     assert unused == {1: {*old.paths, *abandoned.paths}, 2: set(abandoned.paths)}
 
 
+def test_a_run_discards_only_superseded_folders_that_it_wrote_itself(lake, pairs):
+    foreign = replace(lake).table("gold", "t").overwrite(pairs((1, 1)))
+    table = lake.table("gold", "t")
+    _, current = table.overwrite(pairs((2, 2))), table.overwrite(pairs((3, 3)))
+    assert [Path(folder).name for folder in table.discard_superseded()] == foreign.paths
+    assert {folder.name for folder in Path(table.path, "data").iterdir()} == {*foreign.paths, *current.paths}
+
+
 def test_a_lock_keeps_out_other_runs_until_it_is_released(lake):
     with lake.exclusive("order"), lake.exclusive("store"):
         with pytest.raises(ConcurrentRunError), lake.exclusive("order"):
