@@ -7,6 +7,8 @@ import pytest
 from snapstrata.jobs import (
     bronze,
     bronze_sql,
+    corrections,
+    corrections_sql,
     customers,
     customers_sql,
     daily_revenue,
@@ -38,6 +40,8 @@ JOBS_WITH_SQL = [
     (loads.resume_after_failure, loads_sql.CUSTOMER_VERSION_COUNTS),
     (loads.silver_rebuild_from_bronze, loads_sql.PRODUCT_HISTORY),
     (loads.bronze_orders_repartition, loads_sql.ORDER_LOG_BY_YEAR),
+    (corrections.erase_expired_customers, corrections_sql.ERASED_CUSTOMER_HISTORY),
+    (corrections.withdraw_faulty_load, corrections_sql.ALTERED_ORDER_LINES),
     (serving.customers_to_serving, serving_sql.SERVED_CUSTOMERS),
     (serving.products_to_serving, serving_sql.SERVED_PRODUCTS),
     (serving.stores_to_serving, serving_sql.SERVED_STORES),
@@ -45,6 +49,7 @@ JOBS_WITH_SQL = [
     (serving.orderrows_to_serving, serving_sql.SERVED_ORDER_LINES),
     (serving.calendar_to_serving, serving_sql.SERVED_CALENDAR),
     (serving.fx_rates_to_serving, serving_sql.SERVED_RATES),
+    (serving.serving_views_across_sessions, serving_sql.SERVED_ROW_CHANGES),
     (serving.gold_orders_year_read, serving_sql.NEWEST_YEAR_ORDER_COUNTS),
     (serving.pii_mask_customers, serving_sql.MASKED_CUSTOMERS),
     (serving.serving_row_level_security, serving_sql.ORDERS_BY_READER_ROLE),
@@ -56,6 +61,8 @@ JOBS_WITH_SQL = [
     (raw_files.csv_customers_to_serving, raw_files_sql.SERVED_CSV_CUSTOMERS),
     (raw_files.csv_orderrows_to_serving, raw_files_sql.SERVED_CSV_ORDER_LINES),
     (raw_files.schema_evolution_append, raw_files_sql.ORDER_LOG_WITH_CHANNEL),
+    (raw_files.schema_evolution_silver, raw_files_sql.SILVER_WITH_ADDED_COLUMNS),
+    (raw_files.draft_contract_from_files, raw_files_sql.DRAFTED_COLUMNS),
     (raw_files.dq_contract_columns, raw_files_sql.HEADER_COMPARISON),
     (bronze.bronze_orders_append, bronze_sql.ORDER_LOG),
     (bronze.bronze_orderrows_append, bronze_sql.ORDER_LINE_LOG),
