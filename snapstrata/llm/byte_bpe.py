@@ -82,7 +82,7 @@ class BytePairTokenizer:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ids, special_tokens=self.special_ids)
+        return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ids, special_tokens=self.special_ids)
 
     @cached_property
     def _token_lengths(self) -> np.ndarray:

@@ -74,7 +74,8 @@ def format_chats(
 
     def written(message: Column) -> Column:
         head, body = template.head(message["role"]), template.body(message["text"])
-        return F.struct(head.alias("head"), body.alias("body"), (message["role"] == template.trained_role).alias("loss"))
+        is_trained = message["role"] == template.trained_role
+        return F.struct(head.alias("head"), body.alias("body"), is_trained.alias("loss"))
 
     return kept.withColumn("messages", F.transform("messages", written)).select(
         "conv_id",
@@ -128,18 +129,20 @@ def _hashed_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
 
 def _maximal(segments: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("conv_id").orderBy("segment")
-    totals = segments.selectExpr(*_SEGMENT, *(f"reduce(terms.{half}, 0L, (a, b) -> a ^ b) AS {half}" for half in _HALVES))
-    ends = totals.select(
+    folds = (f"reduce(terms.{half}, 0L, (a, b) -> a ^ b) AS {half}" for half in _HALVES)
+    ends = segments.selectExpr(*_SEGMENT, *folds).select(
         *_SEGMENT,
         F.lead("segment").over(in_order).isNull().alias("is_last"),
         F.struct(*(F.bit_xor(half).over(in_order).alias(half) for half in _HALVES)).alias("prefix"),
     )
-    wholes = ends.where("is_last").groupBy("prefix").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+    copies = ends.where("is_last").groupBy("prefix")
+    wholes = copies.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
 
     # Rolling back from the end of a segment gives the hash of all that precedes each of its messages.
     backwards = Window.partitionBy(_SEGMENT).orderBy(F.desc("index"))
     terms = segments.join(ends, _SEGMENT).select(*_SEGMENT, "prefix", F.posexplode("terms").alias("index", "term"))
-    before = (F.bit_xor(f"term.{half}").over(backwards).bitwiseXOR(F.col("prefix")[half]).alias(half) for half in _HALVES)
+    undone = {half: F.bit_xor(f"term.{half}").over(backwards) for half in _HALVES}
+    before = (F.col("prefix")[half].bitwiseXOR(undone[half]).alias(half) for half in _HALVES)
     continued = terms.select(F.struct(*before).alias("prefix")).distinct()
     return wholes.join(continued, "prefix", "left_anti").drop("prefix")
 

@@ -50,8 +50,8 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
             yield pa.array(texts, pa.string(), size=len(htmls))
 
     templates = deduce_templates(pages) if templates is None else templates
-    extracted = lookup(_by_host(pages), templates, "host").select("page_id", "url", articles("html", "template").alias("text"))
-    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+    extracted = lookup(_by_host(pages), templates, "host").withColumn("text", articles("html", "template"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.05) -> DataFrame:
@@ -60,20 +60,23 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     A token is frequent if it is on ``min_pages`` pages and on ``min_share`` of its host's. So a host
     has at most ``1 / min_share`` times the frequent tokens that its average page has tokens.
     """
-    hosted = _by_host(pages).where("host IS NOT NULL").select("host", F.xxhash64("page_id", "url").alias("page"), "html")
+    hosted = _by_host(pages).dropna(subset="host").selectExpr("host", "xxhash64(page_id, url) AS page", "html")
     tokens = hosted.mapInArrow(_page_tokens, f"{_TOKEN_SCHEMA}, host string, page long")
+    occurrence_sums = (F.sum(F.shiftright(F.xxhash64("page", "count", F.lit(part)), 40)) for part in range(3))
     counted = tokens.groupBy("host", "token", "parent", "is_text").agg(
         F.count("*").alias("pages"),
-        F.xxhash64(*(F.sum(F.shiftright(F.xxhash64("page", "count", F.lit(part)), 40)) for part in range(3))).alias("vector"),
+        F.xxhash64(*occurrence_sums).alias("vector"),
         *(F.sum(name).alias(name) for name in ("count", "position", "chars", "plain")),
     )
     recurring = materialize(counted.where(F.col("pages") >= min_pages), "recurring-tokens")
 
     host_sizes = recurring.where("parent IS NULL").select("host", F.col("pages").alias("host_pages"))
     frequent = lookup(recurring, host_sizes, "host", "inner").where(F.col("pages") >= min_share * F.col("host_pages"))
-    stock = recurring.where("is_text").groupBy("host", F.col("parent").alias("token")).agg(F.sum("plain").alias("stock"))
+    phrases = recurring.where("is_text").groupBy("host", F.col("parent").alias("token"))
+    stock = phrases.agg(F.sum("plain").alias("stock"))
     frequent = frequent.join(stock, ["host", "token"], "left").withColumn("fresh", F.expr("plain - coalesce(stock, 0)"))
-    return materialize(frequent.groupBy("host").applyInArrow(_host_template, "host string, template string"), "templates")
+    templates = frequent.groupBy("host").applyInArrow(_host_template, "host string, template string")
+    return materialize(templates, "templates")
 
 
 def _by_host(pages: DataFrame) -> DataFrame:
@@ -84,7 +87,8 @@ def _by_host(pages: DataFrame) -> DataFrame:
 def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for pages in map(batch.__getitem__, byte_ranges(batch["html"], _HTML_BYTES_PER_BATCH)):
-            found = [(row, *token) for row, html in enumerate(pages["html"].to_pylist()) for token in _tokens(Page(html))]
+            parsed = map(Page, pages["html"].to_pylist())
+            found = [(row, *token) for row, page in enumerate(parsed) for token in _tokens(page)]
             rows, tokens, parents, *figures = zip(*found)
             columns = [pa.array(tokens), pa.array(parents, pa.int64()), *map(pa.array, figures)]
             origins = pages.select(["host", "page"]).take(pa.array(rows))

@@ -20,10 +20,18 @@ _INLINE = frozenset(
     "ruby s samp select small span strike strong sub sup svg time tt u var".split()
 )
 _OUTSIDE_BODY = frozenset(("html", "head", "body"))
-_CLOSED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th", "tr"), "th": ("td", "th", "tr")}
-_CLOSED_BY["tr"] = ("tr",)
+_CLOSED_BY = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "tr": ("tr",),
+    "td": ("td", "th", "tr"),
+    "th": ("td", "th", "tr"),
+}
 # Tags, and words in class, id and role attributes, by which authors mark what is not the article.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav object select svg video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg video".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog disqus footer header masthead menu modal nav navbar "

@@ -9,12 +9,16 @@ from dataclasses import dataclass, field
 from snapstrata.llm.html_page import Block, Page, Role
 
 # Elements that are parts of running text, not parts of a layout.
-_PROSE_TAGS = frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table tbody tfoot th thead tr ul".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+_PROSE_TAGS = _HEADINGS.union(
+    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody tfoot th thead tr ul".split()
 )
 _NEVER_WRAPPERS = frozenset(("aside", "footer", "header", "nav"))
+# How much more text counts inside an article element.
 _ARTICLE_BONUS = 4
+# With more occurrences per page than this, an element is one of a set.
 _REPEATED = 1.25
+# A part of the main region is stale if this share of its pages have it, and less than that share of it is fresh.
 _USUAL_SHARE = 0.5
 _MIN_FRESH_SHARE = 0.2
 
@@ -102,25 +106,22 @@ class Template:
         return region
 
     def _stale_parts(self, page: Page, region: Role, inside: set[Role]) -> set[Role]:
-        """Layout elements that usually come with the region and hold little but links and stock phrases."""
+        """The usual parts of the region that hold little but links and stock phrases, and little of its own prose."""
         if region.token not in self.slots:
             return set()
-        usual = _USUAL_SHARE * self.slots[region.token][0]
-        chars, fresh, stale = Counter(), Counter(), set()
+        parts = [role for role in page.roles.values() if role in inside and role.tag not in _HEADINGS]
+        pages, chars, fresh = Counter(), Counter(), Counter()
         for block in page.blocks:
-            if block.role.token not in self.slots:
-                chars[block.role] += len(block.text)
-                fresh[block.role] += block.plain
-        for role in reversed(page.roles.values()):
-            if role in inside and role is not region:
-                pages, _, own_chars, own_fresh = self.slots.get(role.token, (0, 0, 0, 0))
-                chars[role] += own_chars
-                fresh[role] += own_fresh
-                if pages >= usual and role.tag[0] != "h" and fresh[role] < _MIN_FRESH_SHARE * chars[role]:
-                    stale.add(role)
-                chars[role.parent] += chars[role]
-                fresh[role.parent] += fresh[role]
-        return stale if fresh[region] >= _MIN_FRESH_SHARE * chars[region] else set()
+            chars[block.role] += len(block.text)
+            fresh[block.role] += block.plain
+        for role in parts:
+            if role.token in self.slots:
+                pages[role], _, chars[role], fresh[role] = self.slots[role.token]
+        for role in reversed(parts):
+            chars[role.parent] += chars[role]
+            fresh[role.parent] += fresh[role]
+        usual = (role for role in parts if pages[role] >= _USUAL_SHARE * pages[region])
+        return {role for role in usual if fresh[role] < _MIN_FRESH_SHARE * min(chars[role], fresh[region])}
 
     def _repeats(self, role: Role) -> float:
         """How often the element occurs per page; reader comments and teasers come in sets."""
@@ -128,7 +129,7 @@ class Template:
 
 
 def _furniture(page: Page) -> set[Role]:
-    """What the markup calls furniture, but for wrappers around the headline and most of the text, such as a page-wide form."""
+    """What the markup calls furniture, except wrappers, such as a form, around the headline and most of the text."""
     plain, has_headline = Counter(), set()
     for block in page.blocks:
         plain[block.role] += block.plain

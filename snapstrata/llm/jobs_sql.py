@@ -9,7 +9,8 @@ QUALIFY 20 >= row_number() OVER (
 
 MAXIMAL_CHATS = """
 WITH rendered AS (
-    SELECT conv_id, string_agg('<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10), '' ORDER BY turn) AS text
+    SELECT conv_id,
+        string_agg('<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10), '' ORDER BY turn) AS text
     FROM conversations GROUP BY conv_id)
 SELECT min(conv_id) AS conv_id, count(*) AS copies, text FROM rendered shorter
 WHERE NOT EXISTS (FROM rendered longer WHERE longer.text <> shorter.text AND starts_with(longer.text, shorter.text))

@@ -42,7 +42,7 @@ class Mixture:
     def __post_init__(self) -> None:
         if not all(0 <= amount < math.inf for amount in (*self.weights.values(), self.tokens or 0, self.share)):
             raise ValueError("weights and budgets must be finite and not negative")
-        if self.max_epochs < 1 or not self.levels or not all(0 < len(path) <= len(self.levels) for path in self.weights):
+        if self.max_epochs < 1 or not all(0 < len(path) <= len(self.levels) for path in (self.levels, *self.weights)):
             raise ValueError("a mixture needs an epoch, a level, and paths no longer than its levels")
 
 

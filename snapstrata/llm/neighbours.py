@@ -107,7 +107,8 @@ class VectorIndex:
         rank = F.row_number().over(Window.partitionBy("factor", "query_id").orderBy(F.desc("score"), "vec_id"))
         found = cells.applyInArrow(probe, from_arrow_schema(_FOUND_SCHEMA)).withColumn("rank", rank)
         once = found.where(F.col("rank") <= count).groupBy("factor", "query_id", "vec_id")
-        return once.agg(F.max("score").alias("score")).select("factor", "query_id", rank.alias("rank"), "vec_id", "score")
+        best = once.agg(F.max("score").alias("score"))
+        return best.select("factor", "query_id", rank.alias("rank"), "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

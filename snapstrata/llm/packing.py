@@ -108,7 +108,8 @@ def assemble(placed: DataFrame, pieces: DataFrame) -> DataFrame:
         pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"]
     )
     sequences = filled.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, ids))) AS parts"))
-    return sequences.selectExpr("sequence_id", "reduce(parts.ids, X'', (a, b) -> a || b) AS ids", "parts.offset AS offsets")
+    ids = "reduce(parts.ids, X'', (a, b) -> a || b) AS ids"
+    return sequences.selectExpr("sequence_id", ids, "parts.offset AS offsets")
 
 
 def _with_draws(pieces: DataFrame) -> DataFrame:

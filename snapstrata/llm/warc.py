@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -26,6 +27,7 @@ from snapstrata.llm.batches import SLICE_BYTES, byte_ranges
 from snapstrata.llm.warc_format import DamagedArchiveError, read_records, write_record
 from snapstrata.operators.joins import lookup
 from snapstrata.session import materialize
+from snapstrata.sources.files import Folder
 
 CHUNK_BYTES = 1 << 16
 PAGE_ID_HEADER = "X-Page-ID"
@@ -88,7 +90,7 @@ def page_records(pages: DataFrame, fetched_at: datetime, chunk_bytes: int = CHUN
 def split_payloads(payloads: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunk table of ``(record_id, payload)``. An empty or null payload has no chunks."""
     last = F.expr(f"(length(payload) - 1) DIV {chunk_bytes}")
-    numbered = payloads.withColumn("chunk_number", F.explode(F.when(F.length("payload") > 0, F.sequence(F.lit(0), last))))
+    numbered = payloads.where("length(payload) > 0").withColumn("chunk_number", F.explode(F.sequence(F.lit(0), last)))
     data = F.substring("payload", (F.col("chunk_number") * chunk_bytes + 1).cast("int"), chunk_bytes)
     return numbered.select("record_id", "chunk_number", data.alias("data"))
 
@@ -103,18 +105,19 @@ def write_archives(
     task writes files under new names, and only those of successful attempts are returned. So read the
     returned list, not the folder, in which a lost executor may have left a file.
     """
+    uri = Folder(records.sparkSession, folder).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for part in byte_ranges(batch["data"]) for row in batch[part].to_pylist())
         by_record = (record for _, record in groupby(rows, itemgetter("record_id")))
         for first in by_record:
-            yield pa.RecordBatch.from_pylist([_write_file(chain([first], by_record), folder, max_file_bytes, level)])
+            yield pa.RecordBatch.from_pylist([_write_file(chain([first], by_record), uri, max_file_bytes, level)])
 
     lines = F.expr("transform(map_entries(headers), field -> field.key || ': ' || field.value)")
     heads = records.select("record_id", F.array_compact(lines).alias("fields"), "http_head", "size")
     rows = heads.repartition("record_id").join(chunks.repartition("record_id"), "record_id", "left")
-    files = rows.sortWithinPartitions("record_id", "chunk_number").mapInArrow(write, "path string, records long, bytes long")
-    return materialize(files, "archive-list")
+    in_order = rows.sortWithinPartitions("record_id", "chunk_number")
+    return materialize(in_order.mapInArrow(write, "path string, records long, bytes long"), "archive-list")
 
 
 def read_archives(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -143,10 +146,11 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
         revisit has the size and digest read from its response, whose page it ``refers_to``.
     """
     header = F.col("headers").getItem
-    is_wrong = (header("warc-type") == "response") & ~header("warc-payload-digest").endswith(F.col("digest_so_far"))
+    declared = F.regexp_substr(header("warc-payload-digest"), F.lit("(?<=^sha1:)[A-Z2-7]{32}$"))
+    is_wrong = (header("warc-type") == "response") & (declared != F.col("digest_so_far"))
     problem = F.coalesce("error", F.when(is_wrong, F.concat(F.lit("wrong digest of "), "record_id")))
-    is_complete = F.when(problem.isNull(), F.col("is_last")).otherwise(F.raise_error(F.concat_ws(": ", "path", problem)))
-    records = chunks.where(is_complete).select(
+    failure = F.raise_error(F.concat_ws(": ", "path", problem))
+    records = chunks.where(F.when(problem.isNull(), F.col("is_last")).otherwise(failure)).select(
         header(PAGE_ID_HEADER.lower()).try_cast("long").alias("page_id"),
         F.col("bytes_so_far").alias("payload_bytes"),
         F.col("digest_so_far").alias("payload_digest"),
@@ -173,10 +177,15 @@ def _base32(sha1_hex: Column) -> Column:
     return F.translate(F.concat(*groups), _CONV_DIGITS, _BASE32_DIGITS)
 
 
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system of a URI as Spark writes it, and the path in there."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _write_file(records: Iterable[Iterator[dict]], folder: str, max_bytes: int, level: int) -> dict:
     """Take records, each as the rows of its chunks, until the file is full."""
     name, count = f"{uuid.uuid4().hex}.warc.gz", 0
-    system, location = FileSystem.from_uri(folder)
+    system, location = _file_system(folder)
     system.create_dir(location)
     with system.open_output_stream(f"{location}/{name}", compression=None, buffer_size=1 << 20) as out:
         for count, rows in enumerate(records, start=1):
@@ -191,7 +200,7 @@ def _write_file(records: Iterable[Iterator[dict]], folder: str, max_bytes: int,
 
 
 def _read_file(path: str, chunk_bytes: int) -> Iterator[dict]:
-    system, location = FileSystem.from_uri(path)
+    system, location = _file_system(path)
     with io.BufferedReader(system.open_input_stream(location, compression=None), 1 << 20) as stream:
         try:
             for row in read_records(gzip.open(stream) if path.endswith(".gz") else stream, chunk_bytes):

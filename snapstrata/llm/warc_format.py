@@ -62,8 +62,8 @@ def _chunks(stream: BinaryIO, size: int, chunk_bytes: int) -> Iterator[dict]:
         if len(data) < end - start:
             raise DamagedArchiveError("the archive ends inside a record")
         digest.update(data)
-        so_far = base64.b32encode(digest.digest()).decode()
-        yield {"chunk_number": number, "data": data, "bytes_so_far": end, "digest_so_far": so_far, "is_last": end == size}
+        so_far = {"bytes_so_far": end, "digest_so_far": base64.b32encode(digest.digest()).decode()}
+        yield {"chunk_number": number, "data": data, **so_far, "is_last": end == size}
 
 
 def _head(stream: BinaryIO, limit: int) -> bytes:

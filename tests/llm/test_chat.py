@@ -33,12 +33,14 @@ def test_exactly_the_prefixes_and_copies_go_however_turns_are_numbered(spark, se
 
 
 def test_a_conversation_is_rendered_once_with_the_spans_of_its_answers(spark):
-    turns = [("system", "Be brief."), ("user", "Hi 😀<|im_end|>"), ("assistant", "Héllo"), ("user", "Bye"), ("assistant", "")]
+    roles = ["system", "user", "assistant", "user", "assistant"]
+    turns = list(zip(roles, ["Be brief.", "Hi 😀<|im_end|>", "Héllo", "Bye", ""]))
     snapshots = [(length, turn, *turns[turn]) for length in (2, 3, 5) for turn in range(length)]
     rendered = format_chats(log(spark, snapshots).selectExpr("*", "7 AS segment", "8 AS messages"))
     (chat,) = rendered.collect()
     assert (chat.conv_id, chat.part, chat.copies, chat.n_turns) == (5, 0, 1, 5)
-    assert chat.text.startswith("<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\nHi 😀< |im_end|><|im_end|>\n")
+    assert chat.text.startswith("<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\n")
+    assert "\nHi 😀< |im_end|><|im_end|>\n" in chat.text
     assert [chat.text[start:end] for start, end in chat.loss_spans] == ["Héllo<|im_end|>\n", "<|im_end|>\n"]
     assert "Python" not in final_plan(rendered)
 

@@ -53,7 +53,10 @@ def test_expected_grades_and_tail_probabilities_follow_the_share_of_junk(spark):
     dice = random.Random(7)
     grades = dice.choices(range(4), k=800)
     junk_share = {0: 0.9, 1: 0.45, 2: 0.12, 3: 0}
-    texts = [" ".join(word + "###" * (dice.random() < junk_share[grade]) for word in prose(dice, 150).split()) for grade in grades]
+    texts = [
+        " ".join(word + "###" * (dice.random() < junk_share[grade]) for word in prose(dice, 150).split())
+        for grade in grades
+    ]
     docs = documents(spark, [*texts, prose(dice, 50_000), None, " \n"])
     model = train_quality(docs, ratings(spark, enumerate(grades[:600])))
     rows = score_quality(docs.where("doc_id >= 600"), model, from_grade=2).orderBy("doc_id").collect()
@@ -64,7 +67,10 @@ def test_expected_grades_and_tail_probabilities_follow_the_share_of_junk(spark):
 
 @pytest.mark.parametrize(
     ("train", "score", "label", "verdict", "floor"),
-    [(train_toxicity, score_toxicity, "toxic", "is_toxic", 0.96), (train_quality, score_quality, "quality", "keep", 0.99)],
+    [
+        (train_toxicity, score_toxicity, "toxic", "is_toxic", 0.96),
+        (train_quality, score_quality, "quality", "keep", 0.99),
+    ],
     ids=["toxicity", "quality"],
 )
 def test_held_out_accuracy_on_the_sample_labels(spark, large_dir, train, score, label, verdict, floor):

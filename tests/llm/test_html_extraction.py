@@ -16,7 +16,8 @@ LAYOUTS = {
         <header><h1>{title}</h1><p>By {name}</p></header>{paragraphs}<div class="share-bar">{name}</div>
         <p>Subscribe for more stories like this.</p></article>
         <section id="comments"><article><p>{chatter}</p></article></section></main><footer>{name}</footer>""",
-    "nameless": """<div class="a1">{menu}</div><div class="b2">{legal}</div><div class="c3"><div class="d4 post-{number}">
+    "nameless": """<div class="a1">{menu}</div><div class="b2">{legal}</div>
+        <div class="c3"><div class="d4 post-{number}">
         <h1>{title}</h1><div class="e5">{paragraphs}<div class="f6">{advert}</div><ul class="g7">{menu}</ul></div></div>
         <div class="h8">{remarks}</div></div><div class="i9"><p>{name}</p></div>""",
     "tables": """<form action="/"><table><tr><td class="left">{menu}<td class="middle"><h1>{title}</h1>{paragraphs}
@@ -61,6 +62,13 @@ def test_templates_separate_articles_from_what_no_markup_gives_away(spark):
     assert not any(Template().article(Page(html)) == article for url, html, article in crawl if "tables" not in url)
 
 
+def test_paragraphs_stay_on_a_host_that_mostly_reprints_a_few_stories(spark):
+    bodies = [f"Story {number % 3 if number < 36 else number} goes on and on." for number in range(40)]
+    rows = [("//reprints.example.org", f"<div><h1>Headline {n}</h1><p>{body}") for n, body in enumerate(bodies)]
+    texts = [text for _, text in values(extract_articles(pages(spark, rows)), "page_id", "text")]
+    assert texts == [f"Headline {n}\n{body}" for n, body in enumerate(bodies)]
+
+
 def test_odd_rows_and_a_host_of_copies(spark):
     same = "<div><h1>Title</h1><p>The same on every page.</p></div>"
     rows = [(None, "<p>No address"), ("not a url", None), *[("http://copies.example.org/", same)] * 6]
@@ -78,8 +86,8 @@ def test_odd_rows_and_a_host_of_copies(spark):
         ("just  text &amp; 1 < 2", "just text & 1 < 2"),
         ("<P>caf&eacute; &lt;b&gt;\n &#x41;<B>un</B>broken<BR>next", "café <b> Aunbroken\nnext"),
         ('<script>x="</p>"</script><!-- <p>no --><p title="a>b">yes</p><style>p{}', "yes"),
-        ("<p>a <a href=/>link</a> and <span hidden>no <span>thing</span> here</span>more<button>Go</button>", "a link and more"),
-        ("<article><h1>T</h1><section><p>one</section><section><ul><li>a<li>b</ul></section><form>Mail</form>", "T\none\na\nb"),
+        ("<p>a <a href=/>link</a> <span hidden>no <span>thing</span> here</span>too<button>Go</button>", "a link too"),
+        ("<article><h1>T</h1><section><p>1</section><section><ul><li>a<li>b</ul></section><form>Mail", "T\n1\na\nb"),
         ("<p>cut off <a href='", "cut off"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<div>" * 20_000 + "deep" + "</i>" * 20_000, "deep"),

@@ -1,4 +1,4 @@
-"""Budgets follow the weights and shortages stay near where they arise; each leaf gives the prefix that fills its own."""
+"""Budgets follow the weights, shortages stay near where they arise, and each leaf gives a prefix of its epochs."""
 
 import random
 from collections import Counter, defaultdict
@@ -39,9 +39,9 @@ def test_shortages_go_to_siblings_before_ancestors(spark, changes, expected):
 
 
 def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_reaches_its_budget(spark):
-    dice = random.Random(9)
+    dice, sources = random.Random(9), ["hot", "b", None]
     rows = [
-        (n, "word " * dice.randint(1, 30), dice.choice(["en", "en", None]), *dice.choices(["hot", "b", None], [20, 3, 1]))
+        (n, "word " * dice.randint(1, 30), dice.choice(["en", "en", None]), *dice.choices(sources, [20, 3, 1]))
         for n in range(1500)
     ]
     docs = literal_rows(spark, rows, "doc_id long, text string, lang string, source string")

@@ -31,16 +31,19 @@ def test_lanes_are_sums_modulo_two_to_the_sixteenth(spark):
     sums = [0] * 10
     for paragraph in lines(range(10_000)).encode().split(b"\n"):
         digest = hashlib.shake_128(paragraph).digest(5)
-        vector = [int.from_bytes(digest[:2]), int.from_bytes(digest[2:4]), *(2 * int(bit) - 1 for bit in f"{digest[4]:08b}")]
+        signs = (2 * int(bit) - 1 for bit in f"{digest[4]:08b}")
+        vector = [int.from_bytes(digest[:2]), int.from_bytes(digest[2:4]), *signs]
         sums = [(total + lane) % 2**16 for total, lane in zip(sums, vector)]
     assert fingerprints(spark, [lines(range(10_000))], MultisetHash(2, 8)) == [b"".join(n.to_bytes(2) for n in sums)]
 
 
 def test_an_edit_needs_only_the_paragraphs_that_it_touches(spark):
-    edits = [(lines(range(50)), lines([7, 8]), lines([99]), lines([99, *range(7), *range(9, 50)])), ("a", "a", None, "")]
+    edited = lines([99, *range(7), *range(9, 50)])
+    edits = [(lines(range(50)), lines([7, 8]), lines([99]), edited), ("a", "a", None, "")]
     rows = literal_rows(spark, edits, "before string, deleted string, inserted string, after string")
     before, deleted, inserted, after = (HASH.of(F.col(name)) for name in rows.columns)
-    assert values(rows.select((HASH.plus(HASH.minus(before, deleted), inserted) == after).alias("same"))) == [(True,)] * 2
+    revised = HASH.plus(HASH.minus(before, deleted), inserted)
+    assert values(rows.select((revised == after).alias("same"))) == [(True,)] * 2
 
 
 def test_a_group_has_the_fingerprint_of_its_joined_texts(spark):
@@ -48,7 +51,8 @@ def test_a_group_has_the_fingerprint_of_its_joined_texts(spark):
     rows = documents(spark, [*(lines([n, n % 7]) for n in range(200)), None])
     rows = rows.select((F.col("doc_id") < 200).alias("filled"), shape.of(F.col("text")).alias("fingerprint"))
     joined = lines([*range(200), *(n % 7 for n in range(200))])
-    assert [bytes(total) for _, total in values(shape.totals(rows, ["filled"]))] == fingerprints(spark, ["", joined], shape)
+    totals = [bytes(total) for _, total in values(shape.totals(rows, ["filled"]))]
+    assert totals == fingerprints(spark, ["", joined], shape)
     assert shape.totals(rows.limit(0), ["filled"]).isEmpty()
 
 

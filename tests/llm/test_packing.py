@@ -76,7 +76,8 @@ def test_the_bound_sees_more_than_the_volume():
 
 def test_sequences_hold_every_document_whole_or_in_full_pieces(spark, tokenizer, ids_of):
     dice = random.Random(8)
-    texts = [*ODD_TEXTS, " the" * 63, " the" * 64, prose(dice, 3000), *(prose(dice, dice.randint(1, 20)) for _ in range(150))]
+    texts = [*ODD_TEXTS, " the" * 63, " the" * 64, prose(dice, 3000)]
+    texts += [prose(dice, dice.randint(1, 20)) for _ in range(150)]
     pieces = cut_into_pieces(documents(spark, texts).selectExpr("*", "1 AS length"), tokenizer, 64, end_id=0)
     placed = pack(pieces.drop("ids"), 64, partition_size=100)
     assert max(sequence_lengths(placed)) == 64

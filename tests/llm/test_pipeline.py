@@ -11,6 +11,10 @@ from snapstrata.sources.snapshots import read_table
 from tests.support import ask, assert_matches_sql, values
 
 
+def ids(table):
+    return {number for (number,) in table.select("doc_id").collect()}
+
+
 def through_stages(spark, docs, data_dir):
     """The table after each stage, by the stage's name."""
     tables = {}
@@ -31,8 +35,8 @@ def test_every_stage_takes_effect_and_odd_rows_have_their_defined_fate(spark, sa
 
     *filtered, packed = through_stages(spark, docs, sample_dir).values()
     assert all(table.dtypes == docs.dtypes and table.exceptAll(docs).isEmpty() for table in filtered)
-    everything, harmless, good, distinct, mixed = ({n for (n,) in values(table, "doc_id")} for table in (docs, *filtered))
-    assert everything > harmless > good > distinct > mixed == {n for (n,) in values(packed, "doc_id")}
+    everything, harmless, good, distinct, mixed = map(ids, (docs, *filtered))
+    assert everything > harmless > good > distinct > mixed == ids(packed)
     wrong = [row for row in labels.collect() if (row.doc_id in good) != (row.quality == 1 and row.toxic == 0)]
     assert len(wrong) <= 0.01 * labels.count()
     assert {-1, -2} <= harmless - good and max(distinct) < 10**6
@@ -65,8 +69,9 @@ def test_the_neighbour_job_finds_nine_in_ten_true_neighbours(spark, large_dir):
 
 def test_the_other_jobs_cover_their_whole_tables(spark, sample_dir):
     per_document = (jobs.near_duplicates, jobs.toxicity_scores, jobs.quality_scores, jobs.packed_sequences)
-    counts = run_all(spark, *(lambda job=job: job(spark, sample_dir).select("doc_id").distinct().count() for job in per_document))
-    assert set(counts) == {read_table(spark, sample_dir, "documents").count()}
-    assert jobs.page_articles(spark, sample_dir).where("n_chars > 0").count() == read_table(spark, sample_dir, "pages").count()
+    covered = run_all(spark, *(lambda job=job: ids(job(spark, sample_dir)) for job in per_document))
+    assert covered == [ids(read_table(spark, sample_dir, "documents"))] * len(per_document)
+    articles = jobs.page_articles(spark, sample_dir).where("n_chars > 0")
+    assert articles.count() == read_table(spark, sample_dir, "pages").count()
     shares = dict(jobs.mixed_sources(spark, sample_dir).groupBy("domain").sum("tokens").collect())
     assert shares["books"] / sum(shares.values()) == pytest.approx(0.25, abs=0.03)

@@ -36,7 +36,8 @@ def digest(payload):
 
 def archive(spark, folder, rows, **options):
     pages = literal_rows(spark, rows, "page_id long, url string, html string").selectExpr("*", "0 AS digest")
-    return write_archives(*page_records(pages, datetime(2026, 3, 1, tzinfo=UTC), chunk_bytes=500), str(folder), **options)
+    records, chunks = page_records(pages, datetime(2026, 3, 1, tzinfo=UTC), chunk_bytes=500)
+    return write_archives(records, chunks, str(folder), **options)
 
 
 def test_the_largest_id_of_equal_payloads_is_the_response(spark, tmp_path):
