@@ -19,6 +19,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark math nobr picture q rp rt "
     "ruby s samp select small span strike strong sub sup svg time tt u var".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 _OUTSIDE_BODY = frozenset(("html", "head", "body"))
 _CLOSED_BY = {
     "li": ("li",),
@@ -33,10 +34,10 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo recommended related replies reply search share "
+    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _MAX_DEPTH = 256
 
@@ -51,6 +52,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+# Classes such as "has-sidebar" or "tag-cookies" say something about an element, not what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|is|layout|category|tag|topic)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SERIAL_NUMBER = re.compile(r"(?<![^-_])\d+(?![^-_])")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{32,};?")
@@ -128,7 +131,9 @@ class Page:
 
     def _open_element(self, tag: str, attributes: str) -> None:
         name, is_marked, is_hidden = _describe(attributes) if attributes else ("", False, False)
-        is_furniture = is_marked or tag in _FURNITURE_TAGS
+        # The names of headings and of highlighted code come from their content.
+        is_content = tag in HEADINGS or self._depths.get("pre") or self._depths.get("code")
+        is_furniture = tag in _FURNITURE_TAGS or is_marked and not is_content
         if tag in _INLINE or self._depths.get("math") or self._depths.get("svg") or self._depths.get("select"):
             _, role, was_hidden = self._open[-1]
             is_hidden |= is_furniture
@@ -171,6 +176,6 @@ def _describe(attributes: str) -> tuple[str, bool, bool]:
     """An element's name without serial numbers, whether it is marked as furniture, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    is_marked = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+    is_marked = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names))))
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return _SERIAL_NUMBER.sub("", "".join(names.split()[:1])), is_marked, is_hidden

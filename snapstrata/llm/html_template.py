@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
-from snapstrata.llm.html_page import Block, Page, Role
+from snapstrata.llm.html_page import HEADINGS, Block, Page, Role
 
 # Elements that are parts of running text, not parts of a layout.
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
-_PROSE_TAGS = _HEADINGS.union(
+_PROSE_TAGS = HEADINGS.union(
     "blockquote caption dd dl dt figcaption figure li ol p pre table tbody tfoot th thead tr ul".split()
 )
 _NEVER_WRAPPERS = frozenset(("aside", "footer", "header", "nav"))
-# How much more text counts inside an article element.
-_ARTICLE_BONUS = 4
+# How much more text counts inside an article element, and again beside a headline.
+_BONUS = 3
 # With more occurrences per page than this, an element is one of a set.
 _REPEATED = 1.25
 # A part of the main region is stale if this share of its pages have it, and less than that share of it is fresh.
@@ -61,16 +60,23 @@ class Template:
         return cls(slots, [(element, [token for _, token in sorted(found)]) for element, found in texts.items()])
 
     def article(self, page: Page) -> str:
-        """The text in the slots of the page's main region, a line per block."""
+        """The text in the slots of the page's main region, a line per block.
+
+        The region is the element with the most prose, widened to the one that also holds its headline.
+        Sets of records that the widening takes in are reader comments or teasers.
+        """
         fixed, furniture = self._fixed_text(page), _furniture(page)
         blocks = [block for block in page.blocks if block.token not in fixed]
         content = [block for block in blocks if block.role not in furniture]
-        region = self._main_region(page, furniture, content)
-        if region is None:
+        titled = {block.role.parent for block in content if block.role.tag == "h1"}
+        core = self._core(page, furniture, content, titled)
+        if core is None:
             return Template().article(page) if self.slots else ""
 
+        region = next((role for role in _lineage(core) if role in titled or role.tag == "article"), core)
         inside = _descendants(page, {region})
-        dropped = furniture | _descendants(page, self._stale_parts(page, region, inside))
+        records = {role for role in inside - _descendants(page, {core}) if self._is_record(role)}
+        dropped = furniture | _descendants(page, records.difference(_lineage(core)) | self._stale(page, region, inside))
         kept = [block for block in blocks if block.role in inside and block.role not in dropped]
         if kept and not any(block.role.tag == "h1" for block in kept):
             kept[:0] = _headline(page, blocks[: blocks.index(kept[0])], region, furniture)
@@ -86,7 +92,7 @@ class Template:
                 fixed.update(tokens)
         return fixed
 
-    def _main_region(self, page: Page, furniture: set[Role], content: list[Block]) -> Role | None:
+    def _core(self, page: Page, furniture: set[Role], content: list[Block], titled: set[Role]) -> Role | None:
         """The layout element with the most fresh prose: across the site if it is in the template, else on this page."""
         on_page = Counter()
         for block in content:
@@ -99,17 +105,21 @@ class Template:
             articles[role] = articles.get(role.parent) or (role if is_article else None)
             if role not in furniture:
                 weight = self.slots[role.token][-1] if role.token in self.slots else on_page[role]
-                weights[articles[role] or containers[role]] += weight * (_ARTICLE_BONUS if articles[role] else 1)
-        region = max(+weights, key=lambda role: weights[role] / self._repeats(role), default=None)
-        while region and region.parent and self._repeats(region) > _REPEATED:
-            region = region.parent
-        return region
-
-    def _stale_parts(self, page: Page, region: Role, inside: set[Role]) -> set[Role]:
-        """The usual parts of the region that hold little but links and stock phrases, and little of its own prose."""
-        if region.token not in self.slots:
+                owner = articles[role] or containers[role]
+                weights[owner] += weight * _BONUS ** (bool(articles[role]) + (owner in titled))
+        core = max(+weights, key=lambda role: weights[role] / self._repeats(role), default=None)
+        while core and core.parent and self._repeats(core) > _REPEATED:
+            core = core.parent
+        return core
+
+    def _stale(self, page: Page, region: Role, inside: set[Role]) -> set[Role]:
+        """The usual parts of the region that hold little but links and stock phrases, and little of its own prose.
+
+        Without a template, a list of links may be the author's, unless nothing but the body encloses the text.
+        """
+        if region.token not in self.slots and region.parent:
             return set()
-        parts = [role for role in page.roles.values() if role in inside and role.tag not in _HEADINGS]
+        parts = [role for role in page.roles.values() if role in inside and role.tag not in HEADINGS]
         pages, chars, fresh = Counter(), Counter(), Counter()
         for block in page.blocks:
             chars[block.role] += len(block.text)
@@ -123,8 +133,11 @@ class Template:
         usual = (role for role in parts if pages[role] >= _USUAL_SHARE * pages[region])
         return {role for role in usual if fresh[role] < _MIN_FRESH_SHARE * min(chars[role], fresh[region])}
 
+    def _is_record(self, role: Role) -> bool:
+        return role.tag in ("article", "div") and self._repeats(role) > _REPEATED
+
     def _repeats(self, role: Role) -> float:
-        """How often the element occurs per page; reader comments and teasers come in sets."""
+        """How often the element occurs on a page that has it."""
         return self.slots[role.token][1] if role.token in self.slots else role.count
 
 
@@ -149,6 +162,13 @@ def _headline(page: Page, earlier: list[Block], region: Role, furniture: set[Rol
     return [block for block in earlier if block.role.tag == "h1" and block.role in own | beside][-1:]
 
 
+def _lineage(role: Role) -> Iterator[Role]:
+    """A role and its ancestors, without the body."""
+    while role.parent:
+        yield role
+        role = role.parent
+
+
 def _descendants(page: Page, tops: set[Role]) -> set[Role]:
     """The given roles with all below them."""
     found = set(tops)

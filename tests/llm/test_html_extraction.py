@@ -88,12 +88,17 @@ def test_odd_rows_and_a_host_of_copies(spark):
         ('<script>x="</p>"</script><!-- <p>no --><p title="a>b">yes</p><style>p{}', "yes"),
         ("<p>a <a href=/>link</a> <span hidden>no <span>thing</span> here</span>too<button>Go</button>", "a link too"),
         ("<article><h1>T</h1><section><p>1</section><section><ul><li>a<li>b</ul></section><form>Mail", "T\n1\na\nb"),
+        ("<ul><li><a href=/>Home</a><li><a href=/b>Blog</a></ul><p>Bare text.", "Bare text."),
+        ("<div class='post has-comments'><h2 id=related-work>A</h2><pre>b <i class=comment># c</i></pre>", "A\nb # c"),
+        ("<main><h1>T</h1><section id=a>One.</section><section id=b>Two, longer.</section>", "T\nOne.\nTwo, longer."),
+        ("<div><h1>T</h1><div id=a>The story.</div><div class=b>Nice!</div><div class=b>No.</div>", "T\nThe story."),
+        ("<article><h1>T</h1><p>Short.</article><article class=b><h2>More</h2><p>Teaser.</article>", "T\nShort."),
         ("<p>cut off <a href='", "cut off"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<div>" * 20_000 + "deep" + "</i>" * 20_000, "deep"),
         ("<p><b>x" * 50_000, "\n".join("x" * 50_000)),
     ],
-    ids=range(11),
+    ids=lambda text: ascii(text[:20]),
 )
 def test_a_page_without_a_template_is_read_by_its_markup(html, article):
     assert Template().article(Page(html)) == article
