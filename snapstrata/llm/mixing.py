@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapstrata.functions.columns import quoted
 from snapstrata.operators.joins import lookup
 from snapstrata.session import materialize
 
@@ -66,7 +67,7 @@ def mix(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) ->
         F.array(*(F.col(level).cast("string") for level in mixture.levels)).alias("path"),
         F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id")).alias("identity"),
         size.alias("tokens"),
-        F.struct(*documents.drop("tokens", "epoch").columns).alias("document"),
+        F.struct(*map(quoted, documents.drop("tokens", "epoch").columns)).alias("document"),
     )
     sizes = materialize(rows.drop("document"), "document-sizes")
     supply = sizes.groupBy("path").agg(F.sum("tokens").alias("supply"), F.count("*").alias("documents"))

@@ -71,7 +71,7 @@ def pack(pieces: DataFrame, capacity: int, partition_size: int = 30_000, exchang
         The rows with ``sequence_id``, the gapless ``offset`` in it, their final ``partition`` and its
         ``gap``, which is 0 if it is proven optimal. Input columns of these names are replaced.
     """
-    pieces = materialize(pieces.drop(*_PLACEMENT), "pieces")
+    pieces = materialize(pieces.drop(*_PLACEMENT).select("length", F.struct("*").alias("row")), "pieces")
     columns = pieces.columns
     count, fitting = pieces.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if fitting < count:
@@ -96,7 +96,7 @@ def pack(pieces: DataFrame, capacity: int, partition_size: int = 30_000, exchang
             break
         certified.append(packed.where("gap = 0"))
         packed = _paired(packed.where("gap > 0")).groupBy("partition").applyInArrow(exchange, schema)
-    return union_all([*certified, packed])
+    return union_all([*certified, packed]).select("row.*", *_PLACEMENT)
 
 
 def assemble(placed: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -114,9 +114,9 @@ def assemble(placed: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def _with_draws(pieces: DataFrame) -> DataFrame:
     """Add ``draw``, a hash of the row that differs between its repeats."""
-    counted = pieces.groupBy(F.struct(*pieces.columns).alias("row")).count()
-    repeats = counted.select("row", F.explode(F.sequence(F.lit(1), "count")).alias("repeat"))
-    return repeats.select("row.*", F.xxhash64("row", "repeat").alias("draw"))
+    counted = pieces.groupBy("length", "row").count()
+    repeats = counted.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+    return repeats.select("length", "row", F.xxhash64(F.col("row").cast("string"), "repeat").alias("draw"))
 
 
 def _paired(packed: DataFrame) -> DataFrame:

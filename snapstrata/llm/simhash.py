@@ -83,8 +83,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     copies = materialize(components.where("doc_id > component_id").select("doc_id"), "copies")
     kept = documents.join(copies, "doc_id", "left_anti")
     rows = kept.select("doc_id", F.xxhash64("text").alias("digest"), F.struct("*").alias("row"))
-    repeat_number = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy(F.xxhash64("row")))
-    return rows.withColumn("number", repeat_number).where("number = 1").select("row.*")
+    repeats = Window.partitionBy("doc_id", "digest").orderBy(F.xxhash64(F.col("row").dropFields("text").cast("string")))
+    return rows.withColumn("number", F.row_number().over(repeats)).where("number = 1").select("row.*")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -93,6 +93,7 @@ def test_sequences_hold_every_document_whole_or_in_full_pieces(spark, tokenizer,
 def test_exchanges_close_the_gap_that_best_fit_decreasing_leaves(spark):
     lengths = [51, 27, 26, 23, 23] * 120
     pieces = literal_rows(spark, [(length, "taken") for length in lengths], "length long, gap string")
+    pieces = pieces.selectExpr("*", "map('a', 1) AS draw", "0 AS pair", "0 AS row")
     first, exchanged = (pack(pieces, 100, partition_size=150, exchanges=rounds) for rounds in (0, 2))
     assert first.where("gap = 0").isEmpty()
     assert sum(sequence_lengths(exchanged)) == sum(lengths)

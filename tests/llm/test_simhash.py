@@ -76,5 +76,6 @@ def test_splitting_crowded_groups_loses_no_link(spark):
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, "a b", "x"), (2, "A  B", "y"), (2, "A  B", "y"), (5, None, None), (6, "", "z"), (None, "c", "w")]
     table = literal_rows(spark, rows, "doc_id long, text string, number string")
-    assert values(drop_near_duplicates(table)) == [(None, "c", "w"), (2, "A  B", "y"), (5, None, None)]
+    kept = drop_near_duplicates(table.selectExpr("*", "map('a', 1) AS row"))
+    assert values(kept.where("row.a = 1").drop("row")) == [(None, "c", "w"), (2, "A  B", "y"), (5, None, None)]
     assert drop_near_duplicates(table.limit(0)).isEmpty()

@@ -52,8 +52,8 @@ def test_the_largest_id_of_equal_payloads_is_the_response(spark, tmp_path):
         (4, 1000, digest(b"x" * 1000), "response", None),
         (5, *long, "response", None),
     ]
-    for (path,) in values(files, "path"):
-        head, _, rest = gzip.decompress(Path(path).read_bytes()).partition(b"\r\n\r\n")
+    for (uri,) in values(files, "path"):
+        head, _, rest = gzip.decompress((tmp_path / Path(uri).name).read_bytes()).partition(b"\r\n\r\n")
         assert head.startswith(b"WARC/1.1\r\n") and head.count(b"\nWARC-Type") == 1
         assert head.endswith(b"Content-Length: %d" % (len(rest) - 4)) and rest.endswith(b"\r\n\r\n")
 
