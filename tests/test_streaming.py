@@ -3,6 +3,7 @@
 import os
 import random
 import struct
+from dataclasses import replace
 from datetime import date
 from itertools import count
 
@@ -105,6 +106,17 @@ def test_the_stream_never_writes_the_batch_layer_and_a_batch_run_absorbs_it(spar
     assert values(view.publish()) == [(1, "a", "batch"), (2, "d", "batch"), (3, None, "batch")]
 
 
+def test_a_small_batch_is_merged_into_one_range_of_the_speed_layer(spark, lake, tmp_path):
+    view, folders = speed_layer.SpeedView(replace(lake, range_rows=100), ITEM), []
+    for number, keys in ((1, range(400)), (2, [5])):
+        rows = [{"row_id": key, "load_ts": day(number), "id": key, "color": str(number)} for key in keys]
+        add_file(tmp_path, "item_snapshots", STAMPS | ITEM.columns, rows)
+        view.consume(stream_snapshots(spark, str(tmp_path), ITEM))
+        folders.append(set(view.speed.current().paths))
+    assert (len(folders[0]), len(folders[0] & folders[1])) == (4, 3)
+    assert values(view.publish(), "id", "color") == [(key, "2" if key == 5 else "1") for key in range(400)]
+
+
 def test_csv_files_are_ingested_once_each_by_their_own_header_however_old(lake, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
