@@ -16,11 +16,12 @@ from snapstrata.names import AUDIT, CHANGE_TYPE, DELETE, INSERT, LOAD_TS, ROW_ID
 from snapstrata.operators.changes import change_feed
 from snapstrata.operators.dedup import counting_rows
 from snapstrata.operators.stacking import union_all
+from snapstrata.plans.build import Source
 from snapstrata.plans.lake import Lake
-from snapstrata.retail import ENTITIES
+from snapstrata.retail import CALENDAR, ENTITIES, FX, STORE
 from snapstrata.session import materialize, run_all
 from snapstrata.sources.literal import literal_rows
-from snapstrata.sources.snapshots import Delivery, read_delivery
+from snapstrata.sources.snapshots import Delivery, read_delivery, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -44,16 +45,25 @@ def load_anomaly_alerts(
     threshold: float = 4.0,
 ) -> DataFrame:
     """Store every metric of every load with its expected value, and ``is_alert`` where it is far from that."""
+    source = partial(read_delivery, spark, data_dir)
+    return _store_alerts(Lake.open(spark, lake_dir), "load_anomalies", entities, source, threshold)
 
-    def measured(entity: Entity) -> DataFrame:
-        return materialize(load_metrics(entity, read_delivery(spark, data_dir, entity)), "load-metrics")
 
-    lake = Lake.open(spark, lake_dir)
-    metrics = union_all(run_all(spark, *(partial(measured, entity) for entity in entities)))
-    scored = lake.store(AUDIT, "load_anomalies", score_metrics(metrics, threshold))
-    if alerts := scored.where("is_alert").count():
-        logger.warning("%d unusual load metrics are listed in %s", alerts, lake.path(AUDIT, "load_anomalies"))
-    return scored
+def six_hourly_load_alerts(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, threshold: float = 4.0
+) -> DataFrame:
+    """``load_anomaly_alerts`` for the feed that delivers every entity four times a day."""
+    source = partial(read_six_hourly_delivery, spark, data_dir)
+    return _store_alerts(Lake.open(spark, lake_dir), "six_hourly_load_anomalies", ENTITIES, source, threshold)
+
+
+def read_six_hourly_delivery(spark: SparkSession, data_dir: str, entity: Entity) -> Delivery:
+    """An entity's loads in that feed, where the small entities share one table."""
+    if entity in (STORE, CALENDAR, FX):
+        rows = read_table(spark, data_dir, "lookup_loads").where(F.col("entity") == entity.name)
+    else:
+        rows = read_table(spark, data_dir, f"{entity.name}_loads")
+    return Delivery.of(rows.select(ROW_ID, LOAD_TS, *entity.columns))
 
 
 def load_metrics(entity: Entity, delivery: Delivery) -> DataFrame:
@@ -116,6 +126,17 @@ def score_metrics(metrics: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _store_alerts(lake: Lake, name: str, entities: Sequence[Entity], source: Source, threshold: float) -> DataFrame:
+    def measured(entity: Entity) -> DataFrame:
+        return materialize(load_metrics(entity, source(entity)), "load-metrics")
+
+    metrics = union_all(run_all(lake.spark, *(partial(measured, entity) for entity in entities)))
+    scored = lake.store(AUDIT, name, score_metrics(metrics, threshold))
+    if alerts := scored.where("is_alert").count():
+        logger.warning("%d unusual load metrics are listed in %s", alerts, lake.path(AUDIT, name))
+    return scored
+
+
 def _change_counts(entity: Entity, delivery: Delivery) -> DataFrame:
     """The ``inserts``, ``updates`` and ``deletes`` of each load that has any. Only fingerprints are shuffled."""
     fingerprints = delivery.rows.select(ROW_ID, LOAD_TS, *entity.key, fingerprint(entity.state).alias("_state"))

@@ -19,7 +19,7 @@ from snapstrata.operators.ordered import number_rows
 from snapstrata.plans.lake import Lake
 from snapstrata.retail import CUSTOMER
 from snapstrata.session import materialize
-from snapstrata.sources.snapshots import read_snapshots
+from snapstrata.sources.snapshots import read_snapshots, read_table
 
 # The fields that must be equal, and one more that may be off by a letter.
 SIGNATURES = (
@@ -49,6 +49,12 @@ def customer_fuzzy_matching(spark: SparkSession, data_dir: str, lake_dir: str |
     return Lake.open(spark, lake_dir).store(GOLD, "customer_matches", matches)
 
 
+def typed_account_matching(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """``customer_fuzzy_matching`` for the accounts that were typed in by hand."""
+    matches = match_accounts(read_table(spark, data_dir, "customer_accounts"))
+    return Lake.open(spark, lake_dir).store(GOLD, "typed_account_matches", matches)
+
+
 def match_accounts(customers: DataFrame) -> DataFrame:
     """Score the candidate pairs among customer rows of any number of loads, each pair by its best two profiles."""
     similarities = {f"{field}_similarity": _similarity(field) for field in EVIDENCE}
@@ -122,7 +128,7 @@ def _signatures() -> Column:
 
 
 def _similarity(field: str) -> Column:
-    """One minus the share of the field that has to be edited.
+    """One minus the share of the field that has to be edited, where two letters in the wrong order are one edit.
 
     Unrelated dates share many digits, so a birthday is already unrelated after two slips. Day and
     month in each other's place are one slip.
@@ -130,7 +136,8 @@ def _similarity(field: str) -> Column:
     left, right = F.col("a")[field], F.col("b")[field]
     edits = F.levenshtein(left, right)
     if field != "birthday":
-        return 1 - edits / F.greatest(F.length(left), F.length(right))
+        is_reordered = (edits == 2) & (F.sort_array(F.split(left, "")) == F.sort_array(F.split(right, "")))
+        return 1 - F.when(is_reordered, 1).otherwise(edits) / F.greatest(F.length(left), F.length(right))
     is_swapped = F.regexp_replace(left, "(..)(..)$", "$2$1") == right
     return F.when(edits == 0, 1.0).when((edits == 1) | is_swapped, (1 + _UNRELATED) / 2).when(edits > 1, 0.0)
 

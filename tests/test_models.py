@@ -16,6 +16,7 @@ from snapstrata.jobs.common_sql import latest
 from snapstrata.models import delivery, demand, load_anomalies, matching, recommendations, repeat_purchase, segments
 from snapstrata.models.records import quality_table
 from snapstrata.operators.dedup import first_row
+from snapstrata.operators.graph import connected_components
 from snapstrata.operators.stacking import union_all
 from snapstrata.retail import CUSTOMER, ORDER, ORDERROW, PRODUCT
 from snapstrata.sources.literal import literal_rows
@@ -296,6 +297,29 @@ def test_matching_finds_altered_copies_of_the_sample_customers(spark, sample_dir
     assert sum(a < offset for a, _ in right) >= 0.9 * len(alterations) * people.count()
 
 
+def test_typed_accounts_with_one_slip_in_a_name_merge_and_twins_do_not(spark, large_dir):
+    pairs = matching.typed_account_matching(spark, large_dir).where("decision = 'merge'")
+    person = dict(connected_components(pairs.selectExpr("customer_key_b AS high", "customer_key_a AS low")).collect())
+    housemates = """
+        SELECT a.customer_key, b.customer_key, damerau_levenshtein(lower(trim(a.given_name)), lower(trim(b.given_name)))
+        FROM customer_accounts a JOIN customer_accounts b USING (surname, birthday, street_address, zip_code)
+        WHERE a.customer_key < b.customer_key AND year(birthday) > 1900
+            AND least(length(a.given_name), length(b.given_name), length(surname), length(street_address)) > 3"""
+    merged = [(edits, person.get(a, a) == person.get(b, b)) for a, b, edits in ask(large_dir, housemates) if edits]
+    assert np.mean([is_merged for edits, is_merged in merged if edits == 1]) > 0.99
+    assert np.mean([is_merged for edits, is_merged in merged if edits > 3]) < 0.05
+
+
+def test_sudden_changes_of_volume_in_the_six_hourly_feed_raise_alerts_and_most_loads_none(spark, large_dir):
+    alerts = load_anomalies.six_hourly_load_alerts(spark, large_dir).where("is_alert AND entity = 'orderrow'")
+    growth = ask(
+        large_dir, "SELECT load_ts, count(*) / lag(count(*)) OVER (ORDER BY load_ts) FROM orderrow_loads GROUP BY 1"
+    )
+    jumps = sorted((load,) for load, factor in growth if factor and not 0.9 < factor < 1.1)
+    assert values(alerts.where("metric = 'volume_growth'"), "load_ts") == jumps
+    assert 0 < alerts.select("load_ts").distinct().count() < len(growth) / 3
+
+
 @pytest.mark.parametrize("job", [load_anomalies.load_anomaly_alerts, matching.customer_fuzzy_matching])
 def test_open_ended_jobs_run_on_odd_and_empty_tables(spark, odd_dir, empty_dir, job):
     assert all(math.isfinite(row.score or 0) for row in job(spark, odd_dir).collect())
