@@ -1,13 +1,15 @@
 """Grading how toxic documents are, by ordinal regression on the words that they use.
 
-A word counts by its presence, not by its share of the text, so padding cannot dilute abuse. The
-lasso penalty leaves little but a learned list of terms with their weights, in whatever languages
-the ratings cover.
+Terms are weighted as in BM25 (Robertson and Zaragoza, 2009): each repeat adds less, and a stray word
+counts less in a long text than in a short one. That discount has a floor, so padding cannot dilute
+abuse away. The lasso penalty leaves little but a learned list of terms with their weights, in
+whatever languages the ratings cover.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,7 +19,10 @@ from snapstrata.llm.ordinal import OrdinalModel, Training, expected_grade, fit_o
 
 TRAINING = Training(lasso=0.3, ridge=0.01)
 _WORD = re.compile(r"\w+")
-_STEM_LENGTH = 5
+_SHORTEST_STEM, _LONGEST_STEM = 3, 7
+_PLACE_VALUES = hashed([f"letter {place}" for place in range(_LONGEST_STEM)]) | 1
+# BM25's k1, b and usual length, and the multiple of that length from which the discount stays the same.
+_SATURATION, _LENGTH_WEIGHT, _USUAL_WORDS, _MAX_RELATIVE_LENGTH = 2.0, 0.5, 200, 5
 
 
 def train_toxicity(documents: DataFrame, severities: DataFrame, training: Training = TRAINING) -> OrdinalModel:
@@ -47,7 +52,19 @@ def score_toxicity(documents: DataFrame, model: OrdinalModel, from_grade: int =
 
 
 def word_features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct lower-case words of a text and their stems, which carry over to unseen inflections."""
-    words = set(_WORD.findall(text.lower()))
-    words.update([word[:_STEM_LENGTH] + "-" for word in words if len(word) > _STEM_LENGTH])
-    return np.sort(hashed(words)), np.ones(len(words))
+    """The weighted lower-case words of a text and their stems, which carry over to unseen inflections."""
+    words = Counter(_WORD.findall(text.lower()))
+    uses = np.fromiter(words.values(), float, len(words))
+    stems, word_of_stem = _stems(list(words))
+    hashes, term = np.unique(np.concatenate([hashed(words), stems]), return_inverse=True)
+    counts = np.bincount(term, np.concatenate([uses, uses[word_of_stem]]))
+    discount = 1 + _LENGTH_WEIGHT * (min(uses.sum() / _USUAL_WORDS, _MAX_RELATIVE_LENGTH) - 1)
+    return hashes, counts * (_SATURATION + 1) / (counts + _SATURATION * discount)
+
+
+def _stems(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each beginning of each word, and that word's position. No one length suits all languages."""
+    letters = np.array(words, f"U{_LONGEST_STEM}").view(np.uint32).reshape(-1, _LONGEST_STEM)
+    beginnings = np.cumsum(letters * _PLACE_VALUES, axis=1)[:, _SHORTEST_STEM - 1 :]
+    word, length = np.nonzero(letters[:, _SHORTEST_STEM - 1 :])
+    return beginnings[word, length], word

@@ -8,7 +8,7 @@ import pytest
 from snapstrata.llm.cumulative_link import SparseRows, fit_cumulative_link
 from snapstrata.llm.ordinal import Training
 from snapstrata.llm.quality import score_quality, train_quality
-from snapstrata.llm.toxicity import score_toxicity, train_toxicity
+from snapstrata.llm.toxicity import score_toxicity, train_toxicity, word_features
 from snapstrata.sources.literal import literal_rows
 from snapstrata.sources.snapshots import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -49,6 +49,21 @@ def test_held_out_severities_and_abuse_at_the_end_of_a_long_text(spark):
     assert final_plan(scored.where("is_toxic")).count("ArrowEvalPython") == 1
 
 
+def test_inflections_share_stems_and_padding_dilutes_a_word_only_so_far():
+    def weights(text):
+        return dict(zip(*word_features(text)))
+
+    alone = weights("Zörgoth")
+    assert len(alone.keys() & weights("zörgothing").keys()) == 5
+    assert len(alone.keys() & weights("zörb").keys()) == 1
+    assert not alone.keys() & weights("özrgoth zö").keys() and not weights("?!")
+
+    term = next(iter(alone))
+    short, long, endless = (weights("zörgoth" + " word" * count)[term] for count in (20, 2_000, 200_000))
+    assert short > long == endless > short / 4
+    assert short < weights("zörgoth zörgoth" + " word" * 19)[term] < 2 * short
+
+
 def test_expected_grades_and_tail_probabilities_follow_the_share_of_junk(spark):
     dice = random.Random(7)
     grades = dice.choices(range(4), k=800)
@@ -68,7 +83,7 @@ def test_expected_grades_and_tail_probabilities_follow_the_share_of_junk(spark):
 @pytest.mark.parametrize(
     ("train", "score", "label", "verdict", "floor"),
     [
-        (train_toxicity, score_toxicity, "toxic", "is_toxic", 0.96),
+        (train_toxicity, score_toxicity, "toxic", "is_toxic", 0.98),
         (train_quality, score_quality, "quality", "keep", 0.99),
     ],
     ids=["toxicity", "quality"],
