@@ -13,12 +13,13 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from snapstrata.llm.batches import whole_groups
 from snapstrata.llm.gray_index import GrayIndex
+from snapstrata.operators.dedup import first_row
 from snapstrata.operators.graph import connected_components
 from snapstrata.operators.joins import lookup
 from snapstrata.operators.stacking import union_all
@@ -45,7 +46,7 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
 def near_duplicate_components(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, max_group: int = 8192
 ) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` for every row of ``(doc_id, text)``.
+    """``doc_id``, ``fingerprint``, ``root`` and ``component_id`` for every row of ``(doc_id, text)``.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a component is named
     after the smallest id in it. Null and empty texts are linked like any other. Other columns are
@@ -56,35 +57,44 @@ def near_duplicate_components(
 
 
 def fingerprint_components(fingerprints: DataFrame, max_distance: int = 4, max_group: int = 8192) -> DataFrame:
-    """Add ``component_id`` to rows of ``(doc_id, fingerprint)``, finding every link.
+    """Add ``root`` and ``component_id`` to rows of ``(doc_id, fingerprint)``, finding every link.
 
     ``max_group`` bounds the fingerprints in one tree and has no effect on the result. Repeated rows
-    are repeated in the result. A row without an id makes no links: it joins the component of an
-    equal fingerprint if there is one, and otherwise gets null.
+    are repeated in the result. Only fingerprints make links, ids do not: a repeated id may name several
+    components, and one without any id is named null. ``root``, its lowest fingerprint, is always unique.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
-    distinct = fingerprints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    distinct = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     distinct = materialize(distinct, "distinct-fingerprints")
     grouped = _candidate_groups(distinct, max_distance, max_group).repartition("group").sortWithinPartitions("group")
     links = grouped.mapInArrow(partial(_spanning_links, max_distance=max_distance), "high long, low long")
-    roots = connected_components(links).withColumnRenamed("high", "node")
-    components = distinct.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(low, node) AS component_id")
+    roots = connected_components(links).withColumnRenamed("high", "fingerprint")
+    members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("low", "fingerprint"))
+    names = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    components = lookup(members.select("fingerprint", "root"), names, "root")
     return lookup(fingerprints.select("doc_id", "fingerprint"), components, "fingerprint")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep the document with the smallest id of each component, with all its columns.
+    """Keep one row of each component, with all its columns: the one with the smallest id.
 
-    Rows that share an id stay or go together, rows without an id stay, and of rows with the same id
-    and text only one is kept.
+    A row with an id of its own is only filtered by that id. Rows that share an id are fingerprinted
+    again, so that each is judged by its own text, and a hash of the row breaks their ties. A null id
+    counts as the largest.
     """
-    components = near_duplicate_components(documents, shingle_words, max_distance)
-    copies = materialize(components.where("doc_id > component_id").select("doc_id"), "copies")
-    kept = documents.join(copies, "doc_id", "left_anti")
-    rows = kept.select("doc_id", F.xxhash64("text").alias("digest"), F.struct("*").alias("row"))
-    repeats = Window.partitionBy("doc_id", "digest").orderBy(F.xxhash64(F.col("row").dropFields("text").cast("string")))
-    return rows.withColumn("number", F.row_number().over(repeats)).where("number = 1").select("row.*")
+    leads = F.expr("doc_id <=> component_id")
+    components = materialize(near_duplicate_components(documents, shingle_words, max_distance), "components")
+    ids = components.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("rows"), F.some(leads).alias("leads"))
+    contested = materialize(ids.where("rows > 1 OR NOT leads"), "contested-ids")
+
+    rows, has_id = documents.select("doc_id", F.struct("*").alias("row")), F.expr("doc_id <=> id")
+    sharing = rows.join(contested.where("leads"), has_id, "left_semi")
+    sharing = sharing.withColumn("fingerprint", simhash(F.col("row.text"), shingle_words))
+    groups = components.where(leads).drop("doc_id").distinct()
+    tied = lookup(sharing, groups, "fingerprint", "inner").where(leads)
+    winners = first_row(tied, ["root"], F.xxhash64(F.col("row").cast("string")))
+    return rows.join(contested, has_id, "left_anti").select("row.*").union(winners.select("row.*"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -113,7 +123,7 @@ def _candidate_groups(distinct: DataFrame, max_distance: int, max_group: int) ->
     settled = []
     while True:
         members = members.withColumn("mask", F.explode("masks")).selectExpr(
-            "xxhash64(`group`, mask, fingerprint & mask) AS `group`", "fingerprint", "node"
+            "xxhash64(`group`, mask, fingerprint & mask) AS `group`", "fingerprint"
         )
         varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint)")
         sizes = members.groupBy("group").agg(F.count("*").alias("size"), varying.alias("varying"))
@@ -134,9 +144,9 @@ def _dealt_bits(name: str, blocks: int) -> Column:
 
 
 def _spanning_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Link each node to the lowest one that it reaches through the groups at hand."""
+    """Link each fingerprint to the lowest one that it reaches through the groups at hand."""
     for table in whole_groups(batches, "group"):
-        nodes, node_of_row = np.unique(table["node"].to_numpy(), return_inverse=True)
+        nodes, node_of_row = np.unique(table["fingerprint"].to_numpy(), return_inverse=True)
         lowest = np.arange(len(nodes))
         index = GrayIndex(table["group"].to_numpy(), table["fingerprint"].to_numpy())
         for left, right in index.near_pairs(max_distance):

@@ -73,9 +73,24 @@ def test_splitting_crowded_groups_loses_no_link(spark):
     assert [component for _, component in found] == components_by_hand(codes, 3)
 
 
+def test_only_fingerprints_make_links_whatever_their_ids(spark):
+    rows = [(1, 0b0), (5, 0b1), (5, 0xFF00), (6, 0xFF01), (None, 0b11), (9, 0b111), (None, 0xF0F0F0)]
+    found = fingerprint_components(literal_rows(spark, rows, "doc_id long, fingerprint long"), max_distance=1)
+    expected = {0b0: 1, 0b1: 1, 0b11: 1, 0b111: 1, 0xFF00: 5, 0xFF01: 5, 0xF0F0F0: None}
+    assert dict(values(found, "fingerprint", "component_id")) == expected
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, "a b", "x"), (2, "A  B", "y"), (2, "A  B", "y"), (5, None, None), (6, "", "z"), (None, "c", "w")]
     table = literal_rows(spark, rows, "doc_id long, text string, number string")
     kept = drop_near_duplicates(table.selectExpr("*", "map('a', 1) AS row"))
     assert values(kept.where("row.a = 1").drop("row")) == [(None, "c", "w"), (2, "A  B", "y"), (5, None, None)]
     assert drop_near_duplicates(table.limit(0)).isEmpty()
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    rows = [(1, "a b"), (5, "a b"), (5, "c d"), (5, "C D"), (5, "e f"), (7, "e f"), (8, "a b"), (8, "c d")]
+    rows += [(None, "a b"), (None, "g h"), (None, "G H"), (None, "i j")]
+    kept = drop_near_duplicates(literal_rows(spark, rows, "doc_id long, text string"))
+    expected = [(None, "g h"), (None, "i j"), (1, "a b"), (5, "c d"), (5, "e f")]
+    assert values(kept.selectExpr("doc_id", "lower(text)")) == expected
