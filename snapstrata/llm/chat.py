@@ -70,14 +70,19 @@ def format_chats(
     """
     segments = _hashed_segments(turns, segment_turns)
     parts = lookup(segments.select(*_SEGMENT, "part"), _maximal(segments), "conv_id", "inner")
-    kept = _segments(turns, segment_turns, "role", "text").join(parts, _SEGMENT)
+    kept = _segments(turns, segment_turns, F.col("role"), F.col("text")).join(parts, _SEGMENT)
 
     def written(message: Column) -> Column:
-        head, body = template.head(message["role"]), template.body(message["text"])
-        is_trained = message["role"] == template.trained_role
-        return F.struct(head.alias("head"), body.alias("body"), is_trained.alias("loss"))
-
-    return kept.withColumn("messages", F.transform("messages", written)).select(
+        role, text = message["role"], message["text"]
+        return F.struct(
+            message["turn"].alias("turn"),
+            _digest(role, text),
+            template.head(role).alias("head"),
+            template.body(text).alias("body"),
+            (role == template.trained_role).alias("loss"),
+        )
+
+    return kept.withColumn("messages", F.sort_array(F.transform("messages", written))).select(
         "conv_id",
         "part",
         "copies",
@@ -92,8 +97,8 @@ def maximal_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS)
     return _maximal(_hashed_segments(turns, segment_turns))
 
 
-def _segments(turns: DataFrame, segment_turns: int, *fields: str) -> DataFrame:
-    """The ``messages`` of each segment in order, each with its ``digest`` and the given fields."""
+def _segments(turns: DataFrame, segment_turns: int, *fields: Column) -> DataFrame:
+    """The distinct ``messages`` of each segment, each as its ``turn`` and the given fields."""
     rows = turns.where("conv_id IS NOT NULL").selectExpr(
         "conv_id",
         f"greatest(turn, 0) DIV {segment_turns} AS segment",
@@ -101,8 +106,11 @@ def _segments(turns: DataFrame, segment_turns: int, *fields: str) -> DataFrame:
         "coalesce(role, 'unknown') AS role",
         "coalesce(text, '') AS text",
     )
-    message = F.struct("turn", F.expr("md5(length(role) || ':' || role || text)").alias("digest"), *fields)
-    return rows.groupBy(_SEGMENT).agg(F.sort_array(F.collect_set(message)).alias("messages"))
+    return rows.groupBy(_SEGMENT).agg(F.collect_set(F.struct("turn", *fields)).alias("messages"))
+
+
+def _digest(role: Column, text: Column) -> Column:
+    return F.unhex(F.md5(F.concat_ws(":", F.length(role), F.concat(role, text)))).alias("digest")
 
 
 def _hashed_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
@@ -110,40 +118,37 @@ def _hashed_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
 
     The rolling hash of a prefix is the exclusive or of its terms.
     """
-    digests = _segments(turns, segment_turns).select(*_SEGMENT, F.col("messages.digest").alias("digests"))
-    digests = materialize(digests, "turn-digests")
-    in_order = Window.partitionBy("conv_id").orderBy("segment")
-    places = digests.select(*_SEGMENT, F.size("digests").alias("size")).select(
-        *_SEGMENT,
-        (F.row_number().over(in_order) - 1).alias("part"),
-        (F.sum("size").over(in_order) - F.col("size")).alias("earlier_turns"),
-    )
 
-    def term(digest: Column, index: Column) -> Column:
+    def term(message: Column, index: Column) -> Column:
         place = F.col("earlier_turns") + index
-        return F.struct(*(F.xxhash64(F.lit(half), place, digest).alias(half) for half in _HALVES))
+        return F.struct(*(F.xxhash64(F.lit(half), place, message["digest"]).alias(half) for half in _HALVES))
+
+    digests = materialize(_segments(turns, segment_turns, _digest(F.col("role"), F.col("text"))), "turn-digests")
+    placed = _with_earlier(digests, part=F.count("*"), earlier_turns=F.sum(F.size("messages")))
+    terms = F.transform(F.sort_array("messages"), term)
+    return materialize(placed.select(*_SEGMENT, "part", terms.alias("terms")), "turn-hashes")
 
-    terms = digests.join(places, _SEGMENT).select(*_SEGMENT, "part", F.transform("digests", term).alias("terms"))
-    return materialize(terms, "turn-hashes")
+
+def _with_earlier(segments: DataFrame, **totals: Column) -> DataFrame:
+    """Add aggregates over the earlier segments of each conversation. Segment 0 gets zeros without being joined."""
+    earlier = Window.partitionBy("conv_id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    found = segments.select(*_SEGMENT, *(total.over(earlier).alias(name) for name, total in totals.items()))
+    later = segments.where("segment > 0").join(found, _SEGMENT)
+    return segments.where("segment = 0").unionByName(later, allowMissingColumns=True).fillna(0, list(totals))
 
 
 def _maximal(segments: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("conv_id").orderBy("segment")
-    folds = (f"reduce(terms.{half}, 0L, (a, b) -> a ^ b) AS {half}" for half in _HALVES)
-    ends = segments.selectExpr(*_SEGMENT, *folds).select(
-        *_SEGMENT,
-        F.lead("segment").over(in_order).isNull().alias("is_last"),
-        F.struct(*(F.bit_xor(half).over(in_order).alias(half) for half in _HALVES)).alias("prefix"),
-    )
-    copies = ends.where("is_last").groupBy("prefix")
-    wholes = copies.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-
-    # Rolling back from the end of a segment gives the hash of all that precedes each of its messages.
-    backwards = Window.partitionBy(_SEGMENT).orderBy(F.desc("index"))
-    terms = segments.join(ends, _SEGMENT).select(*_SEGMENT, "prefix", F.posexplode("terms").alias("index", "term"))
-    undone = {half: F.bit_xor(f"term.{half}").over(backwards) for half in _HALVES}
-    before = (F.col("prefix")[half].bitwiseXOR(undone[half]).alias(half) for half in _HALVES)
-    continued = terms.select(F.struct(*before).alias("prefix")).distinct()
+    def rolled(prefixes: Column, term: Column) -> Column:
+        last = F.element_at(prefixes, -1)
+        return F.array_append(prefixes, F.struct(*(last[half].bitwiseXOR(term[half]).alias(half) for half in _HALVES)))
+
+    folds = {half: F.expr(f"bit_xor(reduce(terms.{half}, 0L, (a, b) -> a ^ b))") for half in _HALVES}
+    start = F.array(F.struct(*_HALVES)).cast("array<struct<high: long, low: long>>")
+    hashed = _with_earlier(segments, **folds).withColumn("prefixes", F.aggregate("terms", start, rolled))
+
+    ends = hashed.groupBy("conv_id").agg(F.max_by(F.element_at("prefixes", -1), "segment").alias("prefix"))
+    wholes = ends.groupBy("prefix").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+    continued = hashed.select(F.explode(F.slice("prefixes", 1, F.size("terms"))).alias("prefix")).distinct()
     return wholes.join(continued, "prefix", "left_anti").drop("prefix")
 
 
