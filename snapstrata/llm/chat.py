@@ -10,7 +10,8 @@ All functions take rows of ``(conv_id, turn, role, text)`` and ignore other colu
 - Turns are ordered by number, those without one first. Different messages under one number are
   all kept, in the order of their MD5 digests. A repeated row counts once.
 - A conversation is handled in segments of ``segment_turns`` turn numbers, so that no task holds all
-  of an endless one.
+  of an endless one. Where those numbers have over twice as many messages, as under a placeholder id,
+  the segment is cut further by number and digest.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from snapstrata.operators.joins import lookup
 from snapstrata.session import materialize
 
 SEGMENT_TURNS = 2048
+_RANGE = ["conv_id", "range"]
 _SEGMENT = ["conv_id", "segment"]
 _HALVES = ("high", "low")
 
@@ -68,9 +70,10 @@ def format_chats(
         one with the smallest id stands for all; ``n_turns``; ``text``; and ``loss_spans``, the
         ``(start, end)`` offsets of what the trained role says, in code points from 0.
     """
-    segments = _hashed_segments(turns, segment_turns)
+    rows = _with_segments(turns, segment_turns)
+    segments = _hashed_segments(rows)
     parts = lookup(segments.select(*_SEGMENT, "part"), _maximal(segments), "conv_id", "inner")
-    kept = _segments(turns, segment_turns, F.col("role"), F.col("text")).join(parts, _SEGMENT)
+    kept = _gathered(rows, "role", "text").join(parts, _SEGMENT)
 
     def written(message: Column) -> Column:
         role, text = message["role"], message["text"]
@@ -94,18 +97,33 @@ def format_chats(
 
 def maximal_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """``conv_id`` and ``copies`` of the conversations whose roles and texts are no prefix of a longer one's."""
-    return _maximal(_hashed_segments(turns, segment_turns))
+    return _maximal(_hashed_segments(_with_segments(turns, segment_turns)))
 
 
-def _segments(turns: DataFrame, segment_turns: int, *fields: Column) -> DataFrame:
-    """The distinct ``messages`` of each segment, each as its ``turn`` and the given fields."""
+def _with_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """The rows with their ``digest`` and ``segment``. Segments sort in the order of their messages."""
     rows = turns.where("conv_id IS NOT NULL").selectExpr(
         "conv_id",
-        f"greatest(turn, 0) DIV {segment_turns} AS segment",
+        f"greatest(turn, 0) DIV {segment_turns} AS range",
         "turn",
         "coalesce(role, 'unknown') AS role",
         "coalesce(text, '') AS text",
     )
+    rows = rows.select("*", _digest(F.col("role"), F.col("text")))
+
+    # Counting rows reads no text. Only where they are too many are the distinct messages counted.
+    is_crowded = F.col("count") > 2 * segment_turns
+    ranges = materialize(rows.groupBy(_RANGE).count().where(is_crowded), "large-ranges")
+    if not ranges.isEmpty():
+        messages = lookup(rows, ranges, _RANGE, "inner").select(*_RANGE, "turn", "digest").distinct()
+        ranges = materialize(messages.groupBy(_RANGE).count().where(is_crowded), "crowded-ranges")
+    cut = F.expr(f"floor(double(conv(hex(substr(digest, 1, 6)), 16, 10)) / pow(2, 48) * count / {segment_turns})")
+    segment = F.struct("range", F.when(is_crowded, F.col("turn")).alias("turn"), cut.alias("cut"))
+    return lookup(rows, ranges, _RANGE).withColumn("segment", segment)
+
+
+def _gathered(rows: DataFrame, *fields: str) -> DataFrame:
+    """The distinct ``messages`` of each segment, each as its ``turn`` and the given fields."""
     return rows.groupBy(_SEGMENT).agg(F.collect_set(F.struct("turn", *fields)).alias("messages"))
 
 
@@ -113,7 +131,7 @@ def _digest(role: Column, text: Column) -> Column:
     return F.unhex(F.md5(F.concat_ws(":", F.length(role), F.concat(role, text)))).alias("digest")
 
 
-def _hashed_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
+def _hashed_segments(rows: DataFrame) -> DataFrame:
     """Each segment's ``part`` number and ``terms``: a 128-bit hash of each message and its place in the conversation.
 
     The rolling hash of a prefix is the exclusive or of its terms.
@@ -123,18 +141,19 @@ def _hashed_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
         place = F.col("earlier_turns") + index
         return F.struct(*(F.xxhash64(F.lit(half), place, message["digest"]).alias(half) for half in _HALVES))
 
-    digests = materialize(_segments(turns, segment_turns, _digest(F.col("role"), F.col("text"))), "turn-digests")
+    digests = materialize(_gathered(rows, "digest"), "turn-digests")
     placed = _with_earlier(digests, part=F.count("*"), earlier_turns=F.sum(F.size("messages")))
     terms = F.transform(F.sort_array("messages"), term)
     return materialize(placed.select(*_SEGMENT, "part", terms.alias("terms")), "turn-hashes")
 
 
 def _with_earlier(segments: DataFrame, **totals: Column) -> DataFrame:
-    """Add aggregates over the earlier segments of each conversation. Segment 0 gets zeros without being joined."""
+    """Add aggregates over the earlier segments of each conversation. An opening gets zeros without a join."""
     earlier = Window.partitionBy("conv_id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     found = segments.select(*_SEGMENT, *(total.over(earlier).alias(name) for name, total in totals.items()))
-    later = segments.where("segment > 0").join(found, _SEGMENT)
-    return segments.where("segment = 0").unionByName(later, allowMissingColumns=True).fillna(0, list(totals))
+    is_opening = F.expr("segment.range = 0 AND segment.cut IS NULL")
+    later = segments.where(~is_opening).join(found, _SEGMENT)
+    return segments.where(is_opening).unionByName(later, allowMissingColumns=True).fillna(0, list(totals))
 
 
 def _maximal(segments: DataFrame) -> DataFrame:

@@ -59,3 +59,14 @@ def test_an_endless_conversation_comes_whole_in_parts(spark):
     parts = values(format_chats(log(spark, rows), PLAIN, segment_turns=4), "conv_id", "part", "n_turns", "text")
     assert [part[:3] for part in parts] == [(10, 0, 4), (10, 1, 4), (10, 2, 2)]
     assert "".join(part[3] for part in parts) == "".join(f"[user]{turn};" for turn in range(10))
+
+
+def test_many_messages_under_few_numbers_come_in_bounded_parts_and_the_same_order(spark):
+    crowd = [(turn, "user", str(number)) for turn in (None, 0, 1) for number in range(200)]
+    rows = [(0, *message) for message in crowd] + [(1, *message) for message in crowd[:400]] + [(0, 99, "user", "end")]
+    rows += [(2, 0, "user", "often"), (2, 1, "assistant", "repeated")] * 100
+    parts = values(format_chats(log(spark, rows), PLAIN, segment_turns=16), "conv_id", "part", "n_turns", "text")
+    whole = dict(values(format_chats(log(spark, rows), PLAIN), "conv_id", "text"))
+    assert parts.pop() == (2, 0, 2, whole[2])
+    assert [part[:2] for part in parts] == [(0, number) for number in range(len(parts))]
+    assert max(part[2] for part in parts) <= 16 and "".join(part[3] for part in parts) == whole[0]
