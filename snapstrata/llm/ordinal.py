@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from snapstrata.llm.cumulative_link import SparseRows, fit_cumulative_link, sigmoid
+from snapstrata.operators.dedup import first_row
 from snapstrata.operators.stacking import union_all
 from snapstrata.session import materialize
 
@@ -83,7 +84,8 @@ def fit_ordinal(documents: DataFrame, ratings: DataFrame, featurize: Featurizer,
     """Learn from ``(doc_id, text)`` and ``(doc_id, grade)``, with up to ``MAX_GRADES`` whole numbers as grades.
 
     Ratings with a null, without a document, or of a text without features are ignored. A repeated
-    rating or text counts once, and different grades for one text all count.
+    rating or text counts once, and different grades for one text all count. Of different texts under
+    one id, a hash picks the one that is taken to be rated, so no id can swell the sample.
     """
     sample, frequencies = _featurized_sample(documents, ratings, featurize, training)
     hashes = _screened(sample, training.max_features)
@@ -141,6 +143,7 @@ def _featurized_sample(
     draw, share = F.xxhash64(F.lit(training.seed), "doc_id"), training.max_rows // max(len(frequencies), 1)
     drawn = (ratings.where(F.col("grade") == grade).orderBy(draw).limit(share) for grade in frequencies)
     texts = documents.select("doc_id", "text").join(F.broadcast(union_all([ratings.limit(0), *drawn])), "doc_id")
+    texts = first_row(texts.dropna(), ["doc_id", "grade"], F.xxhash64("text"))
     texts = texts.select(F.make_valid_utf8("text").alias("text"), "grade").distinct()
     sample = texts.select(F.xxhash64("text", "grade").alias("example"), "grade", features("text").alias("found"))
     sample = materialize(sample.select("example", "grade", "found.*"), "training-sample")

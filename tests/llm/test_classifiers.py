@@ -95,6 +95,13 @@ def test_held_out_accuracy_on_the_sample_labels(spark, large_dir, train, score,
     assert scored.selectExpr(f"avg(int(int({verdict}) = grade))").first()[0] >= floor
 
 
+def test_an_id_with_many_texts_adds_only_one_of_them_to_the_sample(spark):
+    rows = [(0, f"crowd {number}") for number in range(500)] + [(1, "ok 1"), (2, "ok 2")]
+    docs = literal_rows(spark, rows, "doc_id long, text string")
+    model = train_toxicity(docs, ratings(spark, [(0, 1), (1, 0), (2, 0)]))
+    assert list(model.hashes) == list(word_features("ok")[0])
+
+
 def test_without_ratings_nothing_is_rejected_and_one_grade_is_always_given(spark):
     docs = documents(spark, ["some words", "some words", None])
     nothing = ratings(spark, [])
