@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from snapstrata.llm.batches import byte_ranges, run_starts
 from snapstrata.llm.bin_packing import best_fit_decreasing, lower_bound, repack
 from snapstrata.llm.byte_bpe import TOKEN_ID, BytePairTokenizer
-from snapstrata.operators.ordered import number_rows
+from snapstrata.operators.ordered import explode_range, number_rows
 from snapstrata.operators.stacking import union_all
 from snapstrata.session import materialize
 
@@ -62,10 +62,10 @@ def pack(pieces: DataFrame, capacity: int, partition_size: int = 30_000, exchang
     """Place every row, which has a ``length`` from 1 to ``capacity``, into a sequence; other lengths are an error.
 
     A partition whose number of sequences exceeds its lower bound has a gap. Up to ``exchanges`` times,
-    such partitions pair up, pool the pieces of their unfilled sequences and pack them again, keeping
-    the result only if it is better. A task thus sees about ``partition_size * 2 ** exchanges`` rows at
-    most. All columns travel along, so leave out ``ids`` and let ``assemble`` fetch them. Repeated rows
-    are separate pieces, and the result does not depend on the order of the rows.
+    such partitions pair up, pool their pieces and pack them again, keeping the result only if it is
+    better. A task thus sees about ``partition_size * 2 ** exchanges`` rows at most. All columns travel
+    along, so leave out ``ids`` and let ``assemble`` fetch them. Repeated rows are separate pieces, and
+    the result does not depend on the order of the rows.
 
     Returns:
         The rows with ``sequence_id``, the gapless ``offset`` in it, their final ``partition`` and its
@@ -113,9 +113,10 @@ def assemble(placed: DataFrame, pieces: DataFrame) -> DataFrame:
 
 
 def _with_draws(pieces: DataFrame) -> DataFrame:
-    """Add ``draw``, a hash of the row that differs between its repeats."""
+    """Add ``draw``, a hash of the row that differs between its repeats. Many repeats are spread over tasks."""
     counted = pieces.groupBy("length", "row").count()
-    repeats = counted.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+    later = explode_range(counted, F.lit(2), F.col("count"), "repeat")
+    repeats = counted.withColumn("repeat", F.lit(1)).union(later)
     return repeats.select("length", "row", F.xxhash64(F.col("row").cast("string"), "repeat").alias("draw"))
 
 
@@ -127,15 +128,16 @@ def _paired(packed: DataFrame) -> DataFrame:
 
 
 def _improved(lengths: np.ndarray, sequences: np.ndarray, capacity: int) -> np.ndarray:
-    """The sequence of each piece after repacking the unfilled sequences, if that saves any."""
+    """The sequence of each piece after repacking the unfilled sequences or all, whichever saves more, if any does."""
     names, sequence_of_piece = np.unique(sequences, return_inverse=True)
-    unfilled = np.bincount(sequence_of_piece, lengths) < capacity
-    pooled = unfilled[sequence_of_piece]
-    bins = repack(lengths[pooled], capacity)
-    improved = sequences.copy()
-    if bins.max(initial=0) + 1 < unfilled.sum():
-        improved[pooled] = names[unfilled][bins]
-    return improved
+    best, most_saved = sequences, 0
+    for is_opened in (np.bincount(sequence_of_piece, lengths) < capacity, np.ones(len(names), bool)):
+        pooled = is_opened[sequence_of_piece]
+        bins = repack(lengths[pooled], capacity)
+        if (saved := is_opened.sum() - bins.max(initial=0) - 1) > most_saved:
+            best, most_saved = sequences.copy(), saved
+            best[pooled] = names[is_opened][bins]
+    return best
 
 
 def _placed(rows: pa.Table, sequences: np.ndarray, partition: int, capacity: int) -> pa.Table:

@@ -100,6 +100,12 @@ def test_exchanges_close_the_gap_that_best_fit_decreasing_leaves(spark):
     assert len(sequence_lengths(exchanged)) < 0.9 * len(sequence_lengths(first))
 
 
+def test_a_row_with_very_many_repeats_is_spread_over_the_partitions(spark):
+    placed = pack(spark.range(25_000).selectExpr("10L AS length"), 100, partition_size=5000)
+    sizes = [size for _, size in values(placed.groupBy("partition").count())]
+    assert sum(sizes) == 25_000 and max(sizes) < 5500
+
+
 def test_null_ids_repeated_rows_empty_tables_and_impossible_lengths(spark, tokenizer):
     rows = literal_rows(spark, [(None, "a"), (1, None), (1, None)], "doc_id long, text string")
     pieces = cut_into_pieces(rows, tokenizer, 8, end_id=0).drop("ids")
