@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from snapstrata.llm.batches import byte_ranges
 from snapstrata.llm.html_page import Page
-from snapstrata.llm.html_template import Template
+from snapstrata.llm.html_template import Slot, Template
 from snapstrata.operators.joins import lookup
 from snapstrata.session import materialize
 
@@ -118,4 +118,4 @@ def _from_json(stored: str | None) -> Template:
     if stored is None:
         return Template()
     parts = json.loads(stored)
-    return Template(dict(parts["slots"]), parts["texts"])
+    return Template({token: Slot(*slot) for token, slot in parts["slots"]}, parts["texts"])

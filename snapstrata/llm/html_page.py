@@ -64,6 +64,7 @@ class Role:
     """The elements of a page that share a path.
 
     Attributes:
+        name: Their first class, or else their id, without serial numbers; empty if they have none.
         is_furniture: Whether the markup itself says that they are a menu, an advert or the like.
         position: The number of text blocks before the first of them.
     """
@@ -71,6 +72,7 @@ class Role:
     token: int
     parent: Role | None
     tag: str
+    name: str
     is_furniture: bool
     position: int
     count: int = 0
@@ -90,7 +92,7 @@ class Page:
     """The ``roles`` of a page, parents first, and its ``blocks`` in order. Any text parses, as in a browser."""
 
     def __init__(self, html: str) -> None:
-        self.root = Role(0, None, "body", False, 0, 1)
+        self.root = Role(0, None, "body", "", False, 0, 1)
         self.roles, self.blocks = {0: self.root}, []
         self._open = [("body", self.root, False)]
         self._depths: dict[str, list[int]] = {}
@@ -150,7 +152,7 @@ class Page:
     def _role(self, parent: Role, tag: str, name: str, is_furniture: bool) -> Role:
         token = _token(f" <{tag} {name} {is_furniture}", parent)
         if token not in self.roles:
-            self.roles[token] = Role(token, parent, tag, is_furniture, len(self.blocks))
+            self.roles[token] = Role(token, parent, tag, name, is_furniture, len(self.blocks))
         self.roles[token].count += 1
         return self.roles[token]
 

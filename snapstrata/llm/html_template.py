@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from snapstrata.llm.html_page import HEADINGS, Block, Page, Role
 
@@ -22,17 +23,25 @@ _USUAL_SHARE = 0.5
 _MIN_FRESH_SHARE = 0.2
 
 
+class Slot(NamedTuple):
+    """The ``pages`` that have an element, and its averages on those. Fresh text is neither link nor stock phrase."""
+
+    pages: int
+    occurrences: float
+    chars: float
+    fresh_chars: float
+
+
 @dataclass(frozen=True)
 class Template:
     """What the pages of one host have in common. The empty template knows nothing and removes nothing.
 
     Attributes:
-        slots: For the token of each element of the template: the pages that have it, and its
-            occurrences, characters, and fresh characters (neither links nor stock phrases) per such page.
+        slots: What fills each element of the template, by the element's token.
         texts: For each class with fixed text, its outermost element and its text tokens in page order.
     """
 
-    slots: Mapping[int, tuple[int, float, float, float]] = field(default_factory=dict)
+    slots: Mapping[int, Slot] = field(default_factory=dict)
     texts: Iterable[tuple[int, list[int]]] = ()
 
     @classmethod
@@ -52,7 +61,7 @@ class Template:
             token, enclosing_classes = pending.pop()
             if not token["is_text"]:
                 pages = token["pages"]
-                slots[token["token"]] = (pages, *(token[name] / pages for name in ("count", "chars", "fresh")))
+                slots[token["token"]] = Slot(pages, *(token[name] / pages for name in ("count", "chars", "fresh")))
                 classes = {token["vector"]: token["token"], **enclosing_classes}
                 pending += [(child, classes) for child in children[token["token"]]]
             elif token["vector"] in enclosing_classes:
@@ -63,7 +72,8 @@ class Template:
         """The text in the slots of the page's main region, a line per block.
 
         The region is the element with the most prose, widened to the one that also holds its headline.
-        Sets of records that the widening takes in are reader comments or teasers.
+        Sets of records that the widening takes in are reader comments or teasers. A template that was
+        deduced from versions of a single article has swallowed that article, and is set aside.
         """
         fixed, furniture = self._fixed_text(page), _furniture(page)
         blocks = [block for block in page.blocks if block.token not in fixed]
@@ -75,6 +85,8 @@ class Template:
 
         region = next((role for role in _lineage(core) if role in titled or role.tag == "article"), core)
         inside = _descendants(page, {region})
+        if self._swallows(block for block in page.blocks if block.token in fixed and block.role.parent is core):
+            return Template().article(page)
         records = {role for role in inside - _descendants(page, {core}) if self._is_record(role)}
         dropped = furniture | _descendants(page, records.difference(_lineage(core)) | self._stale(page, region, inside))
         kept = [block for block in blocks if block.role in inside and block.role not in dropped]
@@ -83,15 +95,29 @@ class Template:
         return "\n".join(block.text for block in kept)
 
     def _fixed_text(self, page: Page) -> set[int]:
-        """The text tokens of the classes that the page has completely and in the template's order."""
+        """The text tokens of the classes that the page has completely and in the template's order.
+
+        A class in a bare list, table or quotation is no part of the layout: it belongs to an article
+        that the host has several times.
+        """
         positions = {block.token: position for position, block in reversed(list(enumerate(page.blocks)))}
         fixed = set()
         for element, tokens in self.texts:
             found = [positions.get(token, -1) for token in tokens]
-            if element in page.roles and found[0] >= 0 and found == sorted(found):
+            role = page.roles.get(element)
+            if role and (role.name or role.tag not in _PROSE_TAGS) and found[0] >= 0 and found == sorted(found):
                 fixed.update(tokens)
         return fixed
 
+    def _swallows(self, fixed: Iterable[Block]) -> bool:
+        """Whether the ``fixed`` blocks make up most of a slot of bare paragraphs, across the site."""
+        chars = Counter()
+        for block in fixed:
+            if block.role.tag == "p" and not block.role.name:
+                chars[block.role.token] += block.plain
+        slots = ((self.slots[token], fixed_chars) for token, fixed_chars in chars.items())
+        return any(slot.fresh_chars and slot.chars < 2 * fixed_chars for slot, fixed_chars in slots)
+
     def _core(self, page: Page, furniture: set[Role], content: list[Block], titled: set[Role]) -> Role | None:
         """The layout element with the most fresh prose: across the site if it is in the template, else on this page."""
         on_page = Counter()
@@ -104,7 +130,7 @@ class Template:
             is_article = role.tag == "article" and self._repeats(role) <= _REPEATED
             articles[role] = articles.get(role.parent) or (role if is_article else None)
             if role not in furniture:
-                weight = self.slots[role.token][-1] if role.token in self.slots else on_page[role]
+                weight = self.slots[role.token].fresh_chars if role.token in self.slots else on_page[role]
                 owner = articles[role] or containers[role]
                 weights[owner] += weight * _BONUS ** (bool(articles[role]) + (owner in titled))
         core = max(+weights, key=lambda role: weights[role] / self._repeats(role), default=None)
@@ -138,7 +164,7 @@ class Template:
 
     def _repeats(self, role: Role) -> float:
         """How often the element occurs on a page that has it."""
-        return self.slots[role.token][1] if role.token in self.slots else role.count
+        return self.slots[role.token].occurrences if role.token in self.slots else role.count
 
 
 def _furniture(page: Page) -> set[Role]:

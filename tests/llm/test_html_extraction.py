@@ -69,6 +69,17 @@ def test_paragraphs_stay_on_a_host_that_mostly_reprints_a_few_stories(spark):
     assert texts == [f"Headline {n}\n{body}" for n, body in enumerate(bodies)]
 
 
+def test_copies_and_versions_of_an_article_do_not_pass_for_the_template(spark):
+    story = ["One headline", "A first paragraph that every version has.", "And a second one, just as constant."]
+    versions = [story + [f"Update {number}."] * (number > 0) for number in range(6)]
+    rows = [("//versions.example.org", f"<article><h1>{lines[0]}</h1><p>{'<p>'.join(lines[1:])}") for lines in versions]
+    others = [[f"Headline {number}", f"Quite another story, number {number}."] for number in range(8)]
+    rows += [("//reprint.example.org", f"<article><h1>{title}</h1><p>{text}") for title, text in others]
+    rows += [("//reprint.example.org", "<article><h1>{}</h1><p>{}<blockquote>{}".format(*story))] * 4
+    texts = [text for _, text in values(extract_articles(pages(spark, rows)), "page_id", "text")]
+    assert texts == ["\n".join(lines) for lines in (*versions, *others, *[story] * 4)]
+
+
 def test_odd_rows_and_a_host_of_copies(spark):
     same = "<div><h1>Title</h1><p>The same on every page.</p></div>"
     rows = [(None, "<p>No address"), ("not a url", None), *[("http://copies.example.org/", same)] * 6]
