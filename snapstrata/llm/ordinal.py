@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -88,15 +89,11 @@ def fit_ordinal(documents: DataFrame, ratings: DataFrame, featurize: Featurizer,
     one id, a hash picks the one that is taken to be rated, so no id can swell the sample.
     """
     sample, frequencies = _featurized_sample(documents, ratings, featurize, training)
-    hashes = _screened(sample, training.max_features)
-    entries = sample.selectExpr("example", "inline(arrays_zip(hashes, `values`))")
-    entries = entries.join(F.broadcast(hashes), "hashes", "left_semi").toArrow()
-    entries = entries.sort_by([("example", "ascending"), ("hashes", "ascending")])
-    examples = sample.select("example", "grade").toArrow().sort_by("example")
-
-    known, columns = np.unique(entries["hashes"].to_numpy(), return_inverse=True)
-    rows = np.searchsorted(examples["example"].to_numpy(), entries["example"].to_numpy())
-    features = SparseRows(rows, columns, entries["values"].to_numpy().astype(float), len(known))
+    known = _screened(sample, training.max_features)
+    examples = _restricted(sample, known).toArrow().sort_by("example")
+    rows = pc.list_parent_indices(examples["columns"]).to_numpy()
+    columns, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
+    features = SparseRows(rows, columns.astype(int), values.astype(float), len(known))
     grades, ranks, sampled = np.unique(examples["grade"].to_numpy(), return_inverse=True, return_counts=True)
     rated = np.array([frequencies[grade] for grade in grades])
     importance = (rated / rated.sum() * len(ranks) / sampled)[ranks]
@@ -150,12 +147,27 @@ def _featurized_sample(
     return sample.where("size(hashes) > 0"), frequencies
 
 
-def _screened(sample: DataFrame, max_features: int) -> DataFrame:
-    """The ``hashes`` of the features whose values covary most with the grade, relative to their size."""
+def _screened(sample: DataFrame, max_features: int) -> np.ndarray:
+    """The sorted hashes of the features whose values covary most with the grade, relative to their size."""
     mean_grade = sample.agg(F.avg("grade")).first()[0] or 0.0
     entries = sample.selectExpr("grade", "inline(arrays_zip(hashes, `values`))")
     value = F.col("values")
     relevance = F.abs(F.sum(value * (F.col("grade") - mean_grade))) / F.sqrt(F.sum(value * value))
     ranked = entries.groupBy("hashes").agg(F.round(relevance, 6).alias("relevance"), F.count("*").alias("documents"))
     common = ranked.where(F.col("documents") >= _MIN_DOCUMENTS_PER_FEATURE)
-    return common.orderBy(F.desc("relevance"), "hashes").limit(max_features).select("hashes")
+    best = common.orderBy(F.desc("relevance"), "hashes").take(max_features)
+    return np.array(sorted(row["hashes"] for row in best), np.int64)
+
+
+def _restricted(sample: DataFrame, known: np.ndarray) -> DataFrame:
+    """The sample with only the ``known`` features, as their ``columns`` and ``values``: eight bytes for each."""
+
+    @F.arrow_udf("columns array<int>, values array<float>")
+    def entries(hashes: pa.Array, values: pa.Array) -> pa.Array:
+        columns = pc.index_in(hashes.flatten(), pa.array(known))
+        is_known = columns.is_valid()
+        offsets = np.searchsorted(hashes.value_parent_indices().filter(is_known), np.arange(len(hashes) + 1))
+        lists = [pa.ListArray.from_arrays(offsets, flat.filter(is_known)) for flat in (columns, values.flatten())]
+        return pa.StructArray.from_arrays(lists, ["columns", "values"])
+
+    return sample.withColumn("entries", entries("hashes", "values")).select("example", "grade", "entries.*")
