@@ -6,7 +6,7 @@ surviving entries are fetched for the fit. Scoring is one pass over the texts wi
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from snapstrata.llm.batches import byte_ranges
 from snapstrata.llm.cumulative_link import SparseRows, fit_cumulative_link, sigmoid
 from snapstrata.operators.dedup import first_row
 from snapstrata.operators.stacking import union_all
@@ -26,6 +27,8 @@ Featurizer = Callable[[str], tuple[np.ndarray, np.ndarray]]
 
 MAX_GRADES = 32
 _MIN_DOCUMENTS_PER_FEATURE = 2
+# Features take several times the memory of their text.
+_TEXT_BYTES_PER_BATCH = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -90,10 +93,13 @@ def fit_ordinal(documents: DataFrame, ratings: DataFrame, featurize: Featurizer,
     """
     sample, frequencies = _featurized_sample(documents, ratings, featurize, training)
     known = _screened(sample, training.max_features)
-    examples = _restricted(sample, known).toArrow().sort_by("example")
-    rows = pc.list_parent_indices(examples["columns"]).to_numpy()
-    columns, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
-    features = SparseRows(rows, columns.astype(int), values.astype(float), len(known))
+    is_known = f"entry -> entry.hashes IN ({', '.join(f'{number}L' for number in known) or 'NULL'})"
+    examples = sample.selectExpr("example", "grade", f"filter(arrays_zip(hashes, `values`), {is_known}) AS entries")
+    examples = examples.toArrow().sort_by("example")
+
+    rows = pc.list_parent_indices(examples["entries"]).to_numpy()
+    hashes, values = (field.to_numpy() for field in pc.list_flatten(examples["entries"]).flatten())
+    features = SparseRows(rows, known.searchsorted(hashes), values.astype(float), len(known))
     grades, ranks, sampled = np.unique(examples["grade"].to_numpy(), return_inverse=True, return_counts=True)
     rated = np.array([frequencies[grade] for grade in grades])
     importance = (rated / rated.sum() * len(ranks) / sampled)[ranks]
@@ -125,12 +131,15 @@ def _featurized_sample(
 ) -> tuple[DataFrame, dict[int, int]]:
     """``example``, ``grade``, ``hashes`` and ``values`` of the sample, and how often each grade is given in all."""
 
-    @F.arrow_udf("hashes array<long>, values array<float>")
-    def features(texts: pa.Array) -> pa.Array:
-        found = [featurize(value.as_py() or "") for value in texts]
+    def with_features(rows: pa.RecordBatch) -> pa.RecordBatch:
+        found = list(map(featurize, rows["text"].to_pylist()))
         hashes = pa.array([hashes for hashes, _ in found], pa.list_(pa.int64()))
         values = pa.array([values.astype(np.float32) for _, values in found], pa.list_(pa.float32()))
-        return pa.StructArray.from_arrays([hashes, values], ["hashes", "values"])
+        return rows.drop_columns("text").append_column("hashes", hashes).append_column("values", values)
+
+    def featurized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (with_features(batch[rows]) for rows in byte_ranges(batch["text"], _TEXT_BYTES_PER_BATCH))
 
     ratings = ratings.selectExpr("doc_id", "CAST(grade AS int)").dropna().distinct()
     ratings = materialize(ratings.join(documents.select("doc_id"), "doc_id", "left_semi"), "ratings")
@@ -142,9 +151,9 @@ def _featurized_sample(
     texts = documents.select("doc_id", "text").join(F.broadcast(union_all([ratings.limit(0), *drawn])), "doc_id")
     texts = first_row(texts.dropna(), ["doc_id", "grade"], F.xxhash64("text"))
     texts = texts.select(F.make_valid_utf8("text").alias("text"), "grade").distinct()
-    sample = texts.select(F.xxhash64("text", "grade").alias("example"), "grade", features("text").alias("found"))
-    sample = materialize(sample.select("example", "grade", "found.*"), "training-sample")
-    return sample.where("size(hashes) > 0"), frequencies
+    examples = texts.select(F.xxhash64("text", "grade").alias("example"), "grade", "text")
+    sample = examples.mapInArrow(featurized, "example long, grade int, hashes array<long>, values array<float>")
+    return materialize(sample, "training-sample").where("size(hashes) > 0"), frequencies
 
 
 def _screened(sample: DataFrame, max_features: int) -> np.ndarray:
@@ -157,17 +166,3 @@ def _screened(sample: DataFrame, max_features: int) -> np.ndarray:
     common = ranked.where(F.col("documents") >= _MIN_DOCUMENTS_PER_FEATURE)
     best = common.orderBy(F.desc("relevance"), "hashes").take(max_features)
     return np.array(sorted(row["hashes"] for row in best), np.int64)
-
-
-def _restricted(sample: DataFrame, known: np.ndarray) -> DataFrame:
-    """The sample with only the ``known`` features, as their ``columns`` and ``values``: eight bytes for each."""
-
-    @F.arrow_udf("columns array<int>, values array<float>")
-    def entries(hashes: pa.Array, values: pa.Array) -> pa.Array:
-        columns = pc.index_in(hashes.flatten(), pa.array(known))
-        is_known = columns.is_valid()
-        offsets = np.searchsorted(hashes.value_parent_indices().filter(is_known), np.arange(len(hashes) + 1))
-        lists = [pa.ListArray.from_arrays(offsets, flat.filter(is_known)) for flat in (columns, values.flatten())]
-        return pa.StructArray.from_arrays(lists, ["columns", "values"])
-
-    return sample.withColumn("entries", entries("hashes", "values")).select("example", "grade", "entries.*")
