@@ -3,10 +3,15 @@
 Every name and address that an account ever had is a profile. Accounts with the very same profile are
 each paired with the lowest of them, which then stands for all. Different profiles that agree on one of
 the ``SIGNATURES`` are all scored against each other, since likeness is not transitive.
+
+So is every other pair that can reach ``REVIEW_SCORE``. Unrelated birthdays rule that out. Otherwise the
+birthdays are equal, or they are a slip apart or unknown, and then a name has to be close to make up for it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +21,13 @@ from snapstrata.names import GOLD
 from snapstrata.operators.dedup import first_row
 from snapstrata.operators.joins import lookup, pairs_within
 from snapstrata.operators.ordered import number_rows
+from snapstrata.operators.stacking import union_all
 from snapstrata.plans.lake import Lake
 from snapstrata.retail import CUSTOMER
 from snapstrata.session import materialize
 from snapstrata.sources.snapshots import read_snapshots, read_table
 
-# The fields that must be equal, and one more that may be off by a letter.
+# Look-alikes, listed whatever they score: the fields that must be equal, and one more that may be off by a letter.
 SIGNATURES = (
     (("given_name", "birthday"), "surname"),
     (("surname", "birthday"), "given_name"),
@@ -40,7 +46,12 @@ EVIDENCE = {
 _PRIOR_LOG_ODDS = -8.0
 # Below this similarity, two values count as entirely different.
 _UNRELATED = 0.5
+_SLIPPED_BIRTHDAY = (1 + _UNRELATED) / 2
 MERGE_SCORE, REVIEW_SCORE = 0.95, 0.5
+_REVIEW_EVIDENCE = math.log(REVIEW_SCORE / (1 - REVIEW_SCORE)) - _PRIOR_LOG_ODDS
+_NAMES = ("given_name", "surname")
+# Longer names would have too many sketches, so they all share one.
+_LONG_NAME = 32
 
 
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -56,14 +67,19 @@ def typed_account_matching(spark: SparkSession, data_dir: str, lake_dir: str | N
 
 
 def match_accounts(customers: DataFrame) -> DataFrame:
-    """Score the candidate pairs among customer rows of any number of loads, each pair by its best two profiles."""
+    """The pairs to merge or review, and the look-alikes, among customer rows of any number of loads.
+
+    Each pair is scored by its best two profiles.
+    """
     similarities = {f"{field}_similarity": _similarity(field) for field in EVIDENCE}
     log_odds = sum(map(_evidence, EVIDENCE), F.lit(_PRIOR_LOG_ODDS))
     scored = (
         _candidates(_profiles(customers))
         .withColumns(similarities)
-        .selectExpr("a.customer_key AS customer_key_a", "b.customer_key AS customer_key_b", *similarities)
+        .selectExpr("a.customer_key AS customer_key_a", "b.customer_key AS customer_key_b", "looks_alike", *similarities)
         .withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        .where(F.col("looks_alike") | (F.col("score") >= REVIEW_SCORE))
+        .drop("looks_alike")
     )
     best = first_row(scored, ["customer_key_a", "customer_key_b"], F.desc("score"), *similarities)
     score = F.col("score")
@@ -72,20 +88,46 @@ def match_accounts(customers: DataFrame) -> DataFrame:
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
-    """Profiles ``a`` and ``b`` of different accounts that share a signature. Only numbers meet in the large join."""
+    """Profiles ``a`` and ``b`` of different accounts that may match. Only numbers meet in the large joins."""
     fields = list(EVIDENCE)
-    profiles = materialize(profiles.where(F.size(_signatures()) > 0), "profiles")
+    most_evidence = sum(F.when(F.isnull(field), 0).otherwise(reward) for field, (reward, _) in EVIDENCE.items())
+    profiles = materialize(profiles.where(most_evidence >= _REVIEW_EVIDENCE), "profiles")
     distinct = profiles.groupBy(fields).agg(F.min("customer_key").alias("customer_key"))
     distinct = materialize(number_rows(distinct, profiles.columns, "number"), "distinct-profiles")
     profile = F.struct(*profiles.columns)
     copies = profiles.select(F.struct(*fields).alias("same"), profile.alias("b"))
     copies = lookup(copies, distinct.select(F.struct(*fields).alias("same"), profile.alias("a")), "same", "inner")
 
-    signed = materialize(distinct.select("number", F.explode(_signatures()).alias("signature")), "signatures")
-    links = pairs_within(signed, ["signature"], "number").selectExpr("a.number AS low", "b.number AS high").distinct()
     details = distinct.select("number", profile)
-    alike = lookup(lookup(links, details.toDF("low", "a"), "low"), details.toDF("high", "b"), "high")
-    return alike.select("a", "b").union(copies.select("a", "b")).where("a.customer_key < b.customer_key")
+    alike = lookup(lookup(_links(distinct), details.toDF("low", "a"), "low"), details.toDF("high", "b"), "high")
+    pairs = alike.select("a", "b", "looks_alike").union(copies.select("a", "b", F.lit(True)))
+    return pairs.where("a.customer_key < b.customer_key")
+
+
+def _links(profiles: DataFrame) -> DataFrame:
+    """The numbers ``low`` and ``high`` of the profiles to score, and whether the pair ``looks_alike``."""
+    # Few bytes of profiles make many signatures, so their size says little about the tasks that they need.
+    profiles = profiles.repartition(int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), "number")
+
+    def sharing(rows: DataFrame, signature: Column) -> DataFrame:
+        signed = materialize(rows.select("number", signature.alias("signature")), "signatures")
+        return pairs_within(signed, ["signature"], "number").selectExpr("a.number AS low", "b.number AS high")
+
+    reward, penalty = EVIDENCE["birthday"]
+    slip_evidence = reward + (penalty - reward) * ((1 - _SLIPPED_BIRTHDAY) / (1 - _UNRELATED)) ** 2
+    dated = profiles.dropna(subset="birthday")
+    loose = dated.withColumn("sketch", F.explode(_name_sketches(slip_evidence, letters=3)))
+    loose = loose.withColumn("day", F.explode(_loose_birthdays()))
+
+    sketched = profiles.withColumn("sketch", F.explode(_name_sketches(0, letters=5)))
+    undated = sketched.where("birthday IS NULL").selectExpr("sketch", "number AS other")
+    undated = lookup(sketched.select("sketch", "number"), undated, "sketch", "inner")
+    undated = undated.selectExpr("least(number, other) AS low", "greatest(number, other) AS high")
+
+    close = union_all([sharing(dated, F.xxhash64("birthday")), sharing(loose, F.xxhash64("day", "sketch")), undated])
+    alike = sharing(profiles, F.explode(_signatures()))
+    links = alike.withColumn("looks_alike", F.lit(True)).union(close.withColumn("looks_alike", F.lit(False)))
+    return links.groupBy("low", "high").agg(F.max("looks_alike").alias("looks_alike"))
 
 
 def _profiles(customers: DataFrame) -> DataFrame:
@@ -127,6 +169,48 @@ def _signatures() -> Column:
     return F.array_distinct(F.flatten(F.array_compact(F.array(*hashes))))
 
 
+def _loose_birthdays() -> Column:
+    """Spellings of the birthday, one of which it shares with every birthday that is a slip away."""
+    shortened = F.expr("transform(sequence(1, length(birthday) + 1), place -> overlay(birthday, '', place, 1))")
+    return F.array_distinct(F.array_append(shortened, _day_for_month(F.col("birthday"))))
+
+
+def _day_for_month(birthday: Column) -> Column:
+    return F.regexp_replace(birthday, "(..)(..)$", "$2$1")
+
+
+def _name_sketches(birthday_evidence: float, letters: int) -> Column:
+    """Hashes of which two profiles share one if they reach ``REVIEW_SCORE`` with this evidence from their birthdays.
+
+    Names that differ in a share of their letters become equal when at most that share is dropped from
+    each, or when they are sorted. A sketch is the first ``letters`` of what is left: more of them
+    make more sketches and fewer chance meetings, but no match depends on their number.
+    """
+    hashes = []
+    for name in _NAMES:
+        share = _edited_share(name, birthday_evidence)
+        drops = f"int({share}D * length({name}))"
+        shortened = f"transform(sequence(1, {letters + 1}), place -> overlay(word, '', place, 1))"
+        drop_one = f"(words, step) -> array_union(words, flatten(transform(words, word -> {shortened})))"
+        rests = f"reduce(array_repeat(0, {drops}), array(left({name}, {letters} + {drops})), {drop_one})"
+        sketches = f"""concat(
+            IF(length({name}) <= {_LONG_NAME}, transform({rests}, rest -> left(rest, {letters})), array()),
+            IF(length({name}) >= {(1 - share) * _LONG_NAME}D, array(''), array()),
+            array(array_join(sort_array(split({name}, '')), '')))"""
+        hashed = F.expr(f"transform({sketches}, sketch -> xxhash64('{name}', sketch))")
+        hashes.append(F.when(F.isnotnull(name), hashed))
+    return F.array_distinct(F.flatten(F.array_compact(F.array(*hashes))))
+
+
+def _edited_share(name: str, birthday_evidence: float) -> float:
+    """If more than this share of each name is edited, not even an equal address lifts a pair to ``REVIEW_SCORE``."""
+    needed, distances = _REVIEW_EVIDENCE - birthday_evidence - EVIDENCE["address"][0], []
+    for present in ((name,), _NAMES):
+        reward, penalty = map(sum, zip(*map(EVIDENCE.get, present)))
+        distances.append(math.sqrt(max(reward - needed, 0) / (reward - penalty)))
+    return max(distances) * (1 - _UNRELATED)
+
+
 def _similarity(field: str) -> Column:
     """One minus the share of the field that has to be edited, where two letters in the wrong order are one edit.
 
@@ -138,8 +222,8 @@ def _similarity(field: str) -> Column:
     if field != "birthday":
         is_reordered = (edits == 2) & (F.sort_array(F.split(left, "")) == F.sort_array(F.split(right, "")))
         return 1 - F.when(is_reordered, 1).otherwise(edits) / F.greatest(F.length(left), F.length(right))
-    is_swapped = F.regexp_replace(left, "(..)(..)$", "$2$1") == right
-    return F.when(edits == 0, 1.0).when((edits == 1) | is_swapped, (1 + _UNRELATED) / 2).when(edits > 1, 0.0)
+    is_swapped = _day_for_month(left) == right
+    return F.when(edits == 0, 1.0).when((edits == 1) | is_swapped, _SLIPPED_BIRTHDAY).when(edits > 1, 0.0)
 
 
 def _evidence(field: str) -> Column:

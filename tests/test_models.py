@@ -207,6 +207,7 @@ def test_matching_sees_through_misspellings_renames_and_moves_but_not_into_famil
         (1, 3, "merge"),
         (1, 4, "merge"),
         (1, 5, "review"),
+        (2, 4, "review"),
         (6, 7, "merge"),
     ]
 
@@ -297,6 +298,40 @@ def test_matching_finds_altered_copies_of_the_sample_customers(spark, sample_dir
     assert sum(a < offset for a, _ in right) >= 0.9 * len(alterations) * people.count()
 
 
+def test_matching_finds_every_pair_that_scoring_all_pairs_would_merge_or_review(spark):
+    # All of these people are made up, and their accounts are mistyped on purpose.
+    dice = random.Random(5)
+
+    def mistyped(text):
+        letters = list(text)
+        for _ in range(dice.randint(0, 1 + len(text) // 4)):
+            here, there = dice.randrange(len(letters)), dice.randrange(len(letters))
+            if dice.random() < 0.25:
+                letters[here], letters[there] = letters[there], letters[here]
+            else:
+                letters[here : here + dice.randint(0, 1)] = dice.choices("xyz", k=dice.randint(0, 1))
+        return "".join(letters) if dice.random() < 0.9 else None
+
+    accounts = {}
+    for year in range(1950, 1980):
+        given, surname, street = ("".join(dice.choices("abcdefghik", k=dice.choice([3, 5, 8, 12, 33]))) for _ in "123")
+        birthdays = [date(year, 5, 6), date(year, 6, 5), date(year, 5, 16), None]
+        for born in birthdays * 5:
+            accounts.setdefault((mistyped(given), mistyped(surname), born, mistyped(street), None), len(accounts))
+    columns = ("customer_key", "given_name", "surname", "birthday", "street_address", "zip_code")
+    rows = literal_rows(spark, [(key, *row) for row, key in accounts.items()], schema_ddl(CUSTOMER.types(columns)))
+
+    profiles = matching._profiles(rows).select(F.struct("*"))
+    pairs = profiles.toDF("a").join(profiles.toDF("b"), F.expr("a.customer_key < b.customer_key"))
+    pairs = pairs.withColumns({f"{field}_similarity": matching._similarity(field) for field in matching.EVIDENCE})
+    log_odds = sum(map(matching._evidence, matching.EVIDENCE), F.lit(matching._PRIOR_LOG_ODDS))
+    scored = pairs.select("a.customer_key", "b.customer_key", 1 / (1 + F.exp(-log_odds))).collect()
+    expected = sorted((a, b, score) for a, b, score in scored if score >= matching.REVIEW_SCORE)
+    found = matching.match_accounts(rows).where("decision != 'distinct'")
+    assert sum(score >= matching.MERGE_SCORE for *_, score in expected) > 200
+    assert values(found, "customer_key_a", "customer_key_b", "score") == expected
+
+
 def test_typed_accounts_with_one_slip_in_a_name_merge_and_twins_do_not(spark, large_dir):
     pairs = matching.typed_account_matching(spark, large_dir).where("decision = 'merge'")
     person = dict(connected_components(pairs.selectExpr("customer_key_b AS high", "customer_key_a AS low")).collect())
