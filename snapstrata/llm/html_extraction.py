@@ -2,8 +2,9 @@
 
 Tokens that a template writes occur together: on every page, equally often. The first pass counts
 each token's occurrence vector over all pages of its host. Being a sum, the vector's hash is built by
-ordinary partial aggregation, so a huge host is spread over all tasks. Only the host's frequent
-tokens then meet in one task, to be nested into a template, which the second pass applies to its pages.
+ordinary partial aggregation, so a huge host is spread over all tasks. Joins nest the recurring
+tokens into a template of one row per element, so no task holds a host. The second pass applies it to the
+pages: a small template as a whole, and of a large one the elements that the page has.
 """
 
 from __future__ import annotations
@@ -23,11 +24,12 @@ from snapstrata.llm.html_template import Slot, Template
 from snapstrata.operators.joins import lookup
 from snapstrata.session import materialize
 
-_TOKEN_FIELDS = ("token", "parent", "is_text", "count", "position", "chars", "plain")
+_TOKEN_FIELDS = ("token", "parent", "is_text", "count", "position", "chars", "plain", "lineage")
 _TOKEN_SCHEMA = "token long, parent long, is_text boolean, count long, position long, chars long, plain long"
 _HOST = r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _HTML_BYTES_PER_BATCH = 1 << 20
 _PARSED_TEMPLATES = 256
+_WHOLE_TEMPLATE_BYTES = 1 << 15
 
 
 def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -50,35 +52,71 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
             yield pa.array(texts, pa.string(), size=len(htmls))
 
     templates = deduce_templates(pages) if templates is None else templates
-    extracted = lookup(_by_host(pages), templates, "host").withColumn("text", articles("html", "template"))
+    extracted = _with_templates(_by_host(pages), templates).withColumn("text", articles("html", "template"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.05) -> DataFrame:
-    """The ``template``, as JSON, of each ``host``; it can be stored and applied to later crawls.
+def deduce_templates(pages: DataFrame, min_pages: int = 4) -> DataFrame:
+    """The template of each ``host``, a JSON ``element`` per ``token``; it can be stored and applied to later crawls.
 
-    A token is frequent if it is on ``min_pages`` pages and on ``min_share`` of its host's. So a host
-    has at most ``1 / min_share`` times the frequent tokens that its average page has tokens.
+    Every token that is on ``min_pages`` pages takes part, however many other pages its host has.
     """
     hosted = _by_host(pages).dropna(subset="host").selectExpr("host", "xxhash64(page_id, url) AS page", "html")
-    tokens = hosted.mapInArrow(_page_tokens, f"{_TOKEN_SCHEMA}, host string, page long")
+    tokens = hosted.mapInArrow(_page_tokens, f"{_TOKEN_SCHEMA}, lineage array<long>, host string, page long")
     occurrence_sums = (F.sum(F.shiftright(F.xxhash64("page", "count", F.lit(part)), 40)) for part in range(3))
-    counted = tokens.groupBy("host", "token", "parent", "is_text").agg(
+    counted = tokens.groupBy("host", "token", "parent", "is_text", "lineage").agg(
         F.count("*").alias("pages"),
         F.xxhash64(*occurrence_sums).alias("vector"),
         *(F.sum(name).alias(name) for name in ("count", "position", "chars", "plain")),
     )
     recurring = materialize(counted.where(F.col("pages") >= min_pages), "recurring-tokens")
 
-    host_sizes = recurring.where("parent IS NULL").select("host", F.col("pages").alias("host_pages"))
-    frequent = lookup(recurring, host_sizes, "host", "inner").where(F.col("pages") >= min_share * F.col("host_pages"))
-    phrases = recurring.where("is_text").groupBy("host", F.col("parent").alias("token"))
-    stock = phrases.agg(F.sum("plain").alias("stock"))
-    frequent = frequent.join(stock, ["host", "token"], "left").withColumn("fresh", F.expr("plain - coalesce(stock, 0)"))
-    templates = frequent.groupBy("host").applyInArrow(_host_template, "host string, template string")
+    roles, texts = recurring.where("NOT is_text"), recurring.where("is_text")
+    stock = texts.groupBy("host", F.col("parent").alias("token")).agg(F.sum("plain").alias("stock_chars"))
+    elements = roles.join(stock, ["host", "token"], "left").join(_fixed_texts(roles, texts), ["host", "token"], "left")
+    slot = "array(pages, count / pages, chars / pages, (plain - coalesce(stock_chars, 0)) / pages) AS slot"
+    templates = elements.selectExpr("host", "token", f"to_json(struct(token, {slot}, texts)) AS element")
     return materialize(templates, "templates")
 
 
+def _fixed_texts(roles: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each class with fixed text, the ``token`` of its outermost element and its ``texts`` in page order.
+
+    This follows Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages" (2003). A class
+    is the tokens of one occurrence ``vector``, so it is no larger than a page. Text is valid only inside
+    markup of its own class: a sentence that many articles quote has no such markup, and stays data.
+    """
+    enclosing = roles.selectExpr("host", "token AS parent", "posexplode(lineage) AS (height, token)")
+    enclosing = lookup(enclosing, roles.select("host", "token", "vector"), ["host", "token"], "inner")
+    outermost = enclosing.groupBy("host", "parent", "vector").agg(F.max_by("token", "height").alias("element"))
+    fixed = lookup(texts, outermost, ["host", "parent", "vector"], "inner")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "token")))["token"]
+    return fixed.groupBy("host", F.col("element").alias("token")).agg(in_order.alias("texts"))
+
+
+def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add each page's ``template``. An element that a page lacks has no bearing on its article."""
+
+    @F.arrow_udf("array<long>")
+    def roles(htmls: pa.Array) -> pa.Array:
+        return pa.array([list(Page(html.as_py()).roles) for html in htmls], pa.list_(pa.int64()))
+
+    template = F.concat_ws(",", F.sort_array(F.collect_set("element"))).alias("template")
+    sizes = templates.groupBy("host").agg(F.sum(F.length("element")).alias("bytes"))
+    large = sizes.where(F.col("bytes") > _WHOLE_TEMPLATE_BYTES).select("host")
+    whole = materialize(lookup(templates, large, "host", "left_anti").groupBy("host").agg(template), "whole-templates")
+    if large.isEmpty():
+        return lookup(pages, whole, "host")
+
+    pages = pages.withColumn("digest", F.unhex(F.sha2("html", 256)))
+    wanted = lookup(pages, materialize(large, "large-templates"), "host", "left_semi")
+    wanted = wanted.select("host", "digest", F.explode_outer(roles("html")).alias("token"))
+    own = lookup(wanted, templates, ["host", "token"], "inner").groupBy("host", "digest").agg(template)
+    own = materialize(own.withColumnRenamed("template", "own"), "page-templates")
+    both = lookup(lookup(pages, own, ["host", "digest"]), whole, "host")
+    return both.withColumn("template", F.coalesce("own", "template"))
+
+
 def _by_host(pages: DataFrame) -> DataFrame:
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     return pages.select("page_id", "url", host.alias("host"), F.expr("make_valid_utf8(coalesce(html, '')) AS html"))
@@ -102,20 +140,18 @@ def _tokens(page: Page) -> Iterator[tuple]:
         chars[block.role] += len(block.text)
         plain[block.role] += block.plain
         texts.setdefault(block.token, [block, position, 0])[-1] += 1
+    lineages = {None: []}
     for role in page.roles.values():
-        yield role.token, role.parent and role.parent.token, False, role.count, role.position, chars[role], plain[role]
+        lineages[role] = [role.token, *lineages[role.parent]]
+        figures = role.count, role.position, chars[role], plain[role]
+        yield role.token, role.parent and role.parent.token, False, *figures, lineages[role]
     for block, position, count in texts.values():
-        yield block.token, block.role.token, True, count, position, count * len(block.text), count * block.plain
-
-
-def _host_template(key: tuple, tokens: pa.Table) -> pa.Table:
-    template = Template.deduce(tokens.to_pylist())
-    stored = json.dumps({"slots": sorted(template.slots.items()), "texts": sorted(template.texts)})
-    return pa.table({"host": [key[0].as_py()], "template": [stored]})
+        yield block.token, block.role.token, True, count, position, count * len(block.text), count * block.plain, None
 
 
 def _from_json(stored: str | None) -> Template:
-    if stored is None:
-        return Template()
-    parts = json.loads(stored)
-    return Template({token: Slot(*slot) for token, slot in parts["slots"]}, parts["texts"])
+    elements = json.loads(f"[{stored or ''}]")
+    return Template(
+        {element["token"]: Slot(*element["slot"]) for element in elements},
+        [(element["token"], element["texts"]) for element in elements if "texts" in element],
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -26,7 +26,7 @@ _MIN_FRESH_SHARE = 0.2
 class Slot(NamedTuple):
     """The ``pages`` that have an element, and its averages on those. Fresh text is neither link nor stock phrase."""
 
-    pages: int
+    pages: float
     occurrences: float
     chars: float
     fresh_chars: float
@@ -44,30 +44,6 @@ class Template:
     slots: Mapping[int, Slot] = field(default_factory=dict)
     texts: Iterable[tuple[int, list[int]]] = ()
 
-    @classmethod
-    def deduce(cls, tokens: Iterable[dict]) -> Template:
-        """Group a host's frequent tokens by their occurrence ``vector`` and nest the valid classes.
-
-        This follows Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages" (2003). A
-        class is valid if it lies inside the template built so far. Text is valid only inside markup
-        of its own class: a sentence that many articles quote has no such markup, and stays data.
-        """
-        children = defaultdict(list)
-        for token in sorted(tokens, key=lambda token: (token["position"], token["token"])):
-            children[token["parent"]].append(token)
-        slots, texts = {}, defaultdict(list)
-        pending = [(root, {}) for root in children[None]]
-        while pending:
-            token, enclosing_classes = pending.pop()
-            if not token["is_text"]:
-                pages = token["pages"]
-                slots[token["token"]] = Slot(pages, *(token[name] / pages for name in ("count", "chars", "fresh")))
-                classes = {token["vector"]: token["token"], **enclosing_classes}
-                pending += [(child, classes) for child in children[token["token"]]]
-            elif token["vector"] in enclosing_classes:
-                texts[enclosing_classes[token["vector"]]].append((token["position"], token["token"]))
-        return cls(slots, [(element, [token for _, token in sorted(found)]) for element, found in texts.items()])
-
     def article(self, page: Page) -> str:
         """The text in the slots of the page's main region, a line per block.
 

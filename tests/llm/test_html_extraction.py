@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from snapstrata.llm import html_extraction
 from snapstrata.llm.html_extraction import deduce_templates, extract_articles
 from snapstrata.llm.html_page import Page
 from snapstrata.llm.html_template import Template
@@ -62,6 +63,16 @@ def test_templates_separate_articles_from_what_no_markup_gives_away(spark):
     assert not any(Template().article(Page(html)) == article for url, html, article in crawl if "tables" not in url)
 
 
+@pytest.mark.parametrize("is_template_large", [False, True])
+def test_rare_layouts_of_a_large_host_have_their_templates(spark, monkeypatch, is_template_large):
+    if is_template_large:
+        monkeypatch.setattr(html_extraction, "_WHOLE_TEMPLATE_BYTES", 0)
+    crawl = [*site("tables", 700, 1), *site("nameless", 30, 30), *site("semantic", 30, 30)]
+    rows = [("//large.example.org", html) for _, html, _ in crawl]
+    found = values(extract_articles(pages(spark, rows)), "page_id", "text")
+    assert sum(text != article for (_, text), (*_, article) in zip(found, crawl, strict=True)) == 0
+
+
 def test_paragraphs_stay_on_a_host_that_mostly_reprints_a_few_stories(spark):
     bodies = [f"Story {number % 3 if number < 36 else number} goes on and on." for number in range(40)]
     rows = [("//reprints.example.org", f"<div><h1>Headline {n}</h1><p>{body}") for n, body in enumerate(bodies)]
