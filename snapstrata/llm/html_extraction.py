@@ -30,6 +30,8 @@ _HOST = r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _HTML_BYTES_PER_BATCH = 1 << 20
 _PARSED_TEMPLATES = 256
 _WHOLE_TEMPLATE_BYTES = 1 << 15
+# A recurring text is a stock phrase if it is on this share of the pages that have its element.
+_STOCK_SHARE = 0.05
 
 
 def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -72,10 +74,13 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4) -> DataFrame:
     recurring = materialize(counted.where(F.col("pages") >= min_pages), "recurring-tokens")
 
     roles, texts = recurring.where("NOT is_text"), recurring.where("is_text")
-    stock = texts.groupBy("host", F.col("parent").alias("token")).agg(F.sum("plain").alias("stock_chars"))
+    sized = lookup(texts, roles.selectExpr("host", "token AS parent", "pages AS slot_pages"), ["host", "parent"])
+    phrases = sized.where(F.col("pages") >= _STOCK_SHARE * F.col("slot_pages")).groupBy("host", "parent")
+    stock = phrases.agg(F.sum("plain").alias("stock_chars"), F.sort_array(F.collect_list("token")).alias("stock"))
+    stock = stock.withColumnRenamed("parent", "token")
     elements = roles.join(stock, ["host", "token"], "left").join(_fixed_texts(roles, texts), ["host", "token"], "left")
     slot = "array(pages, count / pages, chars / pages, (plain - coalesce(stock_chars, 0)) / pages) AS slot"
-    templates = elements.selectExpr("host", "token", f"to_json(struct(token, {slot}, texts)) AS element")
+    templates = elements.selectExpr("host", "token", f"to_json(struct(token, {slot}, texts, stock)) AS element")
     return materialize(templates, "templates")
 
 
@@ -154,4 +159,5 @@ def _from_json(stored: str | None) -> Template:
     return Template(
         {element["token"]: Slot(*element["slot"]) for element in elements},
         [(element["token"], element["texts"]) for element in elements if "texts" in element],
+        frozenset(token for element in elements for token in element.get("stock", ())),
     )

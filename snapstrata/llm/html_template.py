@@ -39,17 +39,20 @@ class Template:
     Attributes:
         slots: What fills each element of the template, by the element's token.
         texts: For each class with fixed text, its outermost element and its text tokens in page order.
+        stock: The tokens of the stock phrases, which fill their slot on many of its pages.
     """
 
     slots: Mapping[int, Slot] = field(default_factory=dict)
     texts: Iterable[tuple[int, list[int]]] = ()
+    stock: frozenset[int] = frozenset()
 
     def article(self, page: Page) -> str:
         """The text in the slots of the page's main region, a line per block.
 
         The region is the element with the most prose, widened to the one that also holds its headline.
         Sets of records that the widening takes in are reader comments or teasers. A template that was
-        deduced from versions of a single article has swallowed that article, and is set aside.
+        deduced from versions of a single article has swallowed that article, and is set aside. A stale
+        slot loses its links and stock phrases, but not what was written for the page.
         """
         fixed, furniture = self._fixed_text(page), _furniture(page)
         blocks = [block for block in page.blocks if block.token not in fixed]
@@ -64,8 +67,9 @@ class Template:
         if self._swallows(block for block in page.blocks if block.token in fixed and block.role.parent is core):
             return Template().article(page)
         records = {role for role in inside - _descendants(page, {core}) if self._is_record(role)}
-        dropped = furniture | _descendants(page, records.difference(_lineage(core)) | self._stale(page, region, inside))
-        kept = [block for block in blocks if block.role in inside and block.role not in dropped]
+        parts = inside - furniture - _descendants(page, records.difference(_lineage(core)))
+        stale = _descendants(page, self._stale(page, region, inside))
+        kept = [block for block in blocks if block.role in parts and (block.role not in stale or self._is_fresh(block))]
         if kept and not any(block.role.tag == "h1" for block in kept):
             kept[:0] = _headline(page, blocks[: blocks.index(kept[0])], region, furniture)
         return "\n".join(block.text for block in kept)
@@ -135,6 +139,10 @@ class Template:
         usual = (role for role in parts if pages[role] >= _USUAL_SHARE * pages[region])
         return {role for role in usual if fresh[role] < _MIN_FRESH_SHARE * min(chars[role], fresh[region])}
 
+    def _is_fresh(self, block: Block) -> bool:
+        """Whether a block is neither stock phrase nor mostly links, which takes a template to tell."""
+        return bool(self.slots) and block.token not in self.stock and 2 * block.plain > len(block.text)
+
     def _is_record(self, role: Role) -> bool:
         return role.tag in ("article", "div") and self._repeats(role) > _REPEATED
 

@@ -73,6 +73,20 @@ def test_rare_layouts_of_a_large_host_have_their_templates(spark, monkeypatch, i
     assert sum(text != article for (_, text), (*_, article) in zip(found, crawl, strict=True)) == 0
 
 
+def test_lists_of_recurring_items_stay_and_a_stale_list_keeps_what_is_unique(spark):
+    rows, expected = [], []
+    for number in range(200):
+        title, text = f"Dish {number}", f"How to cook dish {number}, slowly and with a great deal of care."
+        ingredients = [f"Ingredient {(number + step) % 200}" for step in range(5)]
+        offers = [f"Offer {(number + step) % 7}, which is only valid for today." for step in range(5)]
+        own = [f"No. {number}"]
+        for host, items, kept in (("recipes", ingredients, ingredients), ("offers", offers + own, own)):
+            rows.append((f"//{host}.example.org", f"<article><h1>{title}</h1><p>{text}<ul><li>{'<li>'.join(items)}"))
+            expected.append("\n".join([title, text, *kept]))
+    found = values(extract_articles(pages(spark, rows)), "page_id", "text")
+    assert sum(text != article for (_, text), article in zip(found, expected, strict=True)) == 0
+
+
 def test_paragraphs_stay_on_a_host_that_mostly_reprints_a_few_stories(spark):
     bodies = [f"Story {number % 3 if number < 36 else number} goes on and on." for number in range(40)]
     rows = [("//reprints.example.org", f"<div><h1>Headline {n}</h1><p>{body}") for n, body in enumerate(bodies)]
