@@ -105,10 +105,9 @@ class VectorIndex:
         cells = _sent_to_all(self.slots, blocks, "block").groupBy(*cell)
         cells = cells.cogroup(_sent_to_all(rows, self.shards, "shard").groupBy(*cell))
         rank = F.row_number().over(Window.partitionBy("factor", "query_id").orderBy(F.desc("score"), "vec_id"))
-        found = cells.applyInArrow(probe, from_arrow_schema(_FOUND_SCHEMA)).withColumn("rank", rank)
-        once = found.where(F.col("rank") <= count).groupBy("factor", "query_id", "vec_id")
-        best = once.agg(F.max("score").alias("score"))
-        return best.select("factor", "query_id", rank.alias("rank"), "vec_id", "score")
+        found = cells.applyInArrow(probe, from_arrow_schema(_FOUND_SCHEMA)).repartition("factor", "query_id")
+        best = found.groupBy("factor", "query_id", "vec_id").agg(F.max("score").alias("score"))
+        return best.select("factor", "query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

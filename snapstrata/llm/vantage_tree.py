@@ -57,7 +57,8 @@ class VantageTree:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query id, id and inner product of up to ``count`` neighbours per query, its own id aside."""
         scale = np.linalg.norm(queries, axis=1) * np.linalg.norm(self.vectors, axis=1).max()
-        best = _Best(query_ids, queries, count, scale * _COSINE_SLACK)
+        ids, uses = np.unique(self.ids, return_counts=True)
+        best = _Best(query_ids, queries, count, scale * _COSINE_SLACK, repeated=ids[uses > 1])
         home = np.zeros(len(queries), np.int64)
         for leaf, visitors in self._leaves(queries, lambda _: -np.inf):
             home[visitors] = leaf.start
@@ -88,9 +89,12 @@ class VantageTree:
 
 
 class _Best:
-    """The best neighbours of each query so far, by descending score and ascending id."""
+    """The best neighbours of each query so far, by descending score and ascending id. A ``repeated`` id counts once."""
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, count: int, slack: np.ndarray) -> None:
+    def __init__(
+        self, query_ids: np.ndarray, queries: np.ndarray, count: int, slack: np.ndarray, repeated: np.ndarray
+    ) -> None:
+        self._repeated = repeated
         self._query_ids, self._queries, self._count, self._slack = query_ids, queries, count, slack
         self.scores = np.full((len(queries), count), -np.inf)
         self.ids = np.zeros((len(queries), count), np.int64)
@@ -99,11 +103,12 @@ class _Best:
         """Take in the vectors that improve on what the ``visitors`` have.
 
         A matrix product finds the contenders. Its rounding depends on a vector's place in the
-        matrix, so they are summed again from left to right, which makes copies tie exactly.
+        matrix, so they are summed again from left to right, which makes copies tie exactly. The
+        vectors of a repeated id may all contend for one place, so they do not raise the bar.
         """
         rough = self._queries[visitors] @ vectors.T
         is_other = self._query_ids[visitors, None] != ids
-        known = np.hstack([self.scores[visitors], np.where(is_other, rough, -np.inf)])
+        known = np.hstack([self.scores[visitors], np.where(is_other & ~np.isin(ids, self._repeated), rough, -np.inf)])
         bar = np.partition(known, -self._count, axis=1)[:, -self._count] - self._slack[visitors]
         rows, columns = np.nonzero(is_other & (rough >= bar[:, None]))
         if not len(rows):
@@ -115,6 +120,10 @@ class _Best:
         owners = np.concatenate([np.repeat(improved, self._count), visitors[rows]])
         scores = np.concatenate([self.scores[improved].ravel(), exact])
         candidates = np.concatenate([self.ids[improved].ravel(), ids[columns]])
+        if len(self._repeated):
+            by_id = np.lexsort((-scores, candidates, owners))
+            later, earlier = by_id[1:], by_id[:-1]
+            scores[later[(owners[later] == owners[earlier]) & (candidates[later] == candidates[earlier])]] = -np.inf
         order = np.lexsort((candidates, -scores, owners))
         top = order[np.searchsorted(owners[order], improved)[:, None] + np.arange(self._count)]
         self.scores[improved], self.ids[improved] = scores[top], candidates[top]

@@ -35,6 +35,18 @@ def test_factor_one_is_exact_across_shards_blocks_copies_and_lengths(spark):
     assert values(index.search(rows.where("vec_id % 10 = 0"), 7)) == brute_force(vectors, range(0, 900, 10), 7)
 
 
+def test_an_id_with_several_vectors_takes_one_place(spark):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(60, 1, 4)) + random.normal(0, 0.05, (60, 5, 4))
+    rows = table(spark, [(vec_id, vector) for vec_id, own in enumerate(vectors.tolist()) for vector in own])
+    found = values(VectorIndex.build(rows, shard_size=150, leaf_size=32).search(rows.where("vec_id < 5"), 20))
+    scores, expected = np.einsum("aik,bjk->abij", vectors, vectors).max(axis=(2, 3)), []
+    for query in range(5):
+        nearest = [other for other in np.argsort(-scores[query]) if other != query][:20]
+        expected += [(query, rank, other, pytest.approx(scores[query, other])) for rank, other in enumerate(nearest, 1)]
+    assert len(found) == 100 and found == expected
+
+
 def test_the_tuned_factor_prunes_and_keeps_the_recall(spark):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(30, 32))[random.integers(30, size=3000)] + random.normal(0, 0.5, (3000, 32))
