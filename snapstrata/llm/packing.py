@@ -7,6 +7,7 @@ lower bound certifies the partitions that cannot do better; the others exchange
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -25,6 +26,7 @@ from snapstrata.session import materialize
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _PLACEMENT = ("sequence_id", "offset", "partition", "gap")
 _SEQUENCES_PER_PARTITION = 1 << 32
+_PAIRINGS = 2
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer: BytePairTokenizer, capacity: int, end_id: int) -> DataFrame:
@@ -58,14 +60,15 @@ def cut_into_pieces(documents: DataFrame, tokenizer: BytePairTokenizer, capacity
     return documents.selectExpr("CAST(doc_id AS long)", "make_valid_utf8(text) AS text").mapInArrow(cut, _PIECE_SCHEMA)
 
 
-def pack(pieces: DataFrame, capacity: int, partition_size: int = 30_000, exchanges: int = 2) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, partition_size: int = 30_000, exchanges: int | None = None) -> DataFrame:
     """Place every row, which has a ``length`` from 1 to ``capacity``, into a sequence; other lengths are an error.
 
-    A partition whose number of sequences exceeds its lower bound has a gap. Up to ``exchanges`` times,
-    such partitions pair up, pool their pieces and pack them again, keeping the result only if it is
-    better. A task thus sees about ``partition_size * 2 ** exchanges`` rows at most. All columns travel
-    along, so leave out ``ids`` and let ``assemble`` fetch them. Repeated rows are separate pieces, and
-    the result does not depend on the order of the rows.
+    A partition whose number of sequences exceeds its lower bound has a gap. Such partitions pool their
+    pieces and pack them again, keeping the result only if it is better. Twice they pair up; after that
+    their sequences are dealt anew among them, so a task sees about ``4 * partition_size`` rows at most.
+    This goes on until no gap is left or a new deal saves nothing, unless ``exchanges`` limits it. All
+    columns travel along, so leave out ``ids`` and let ``assemble`` fetch them. Repeated rows are separate
+    pieces, and the result does not depend on the order of the rows.
 
     Returns:
         The rows with ``sequence_id``, the gapless ``offset`` in it, their final ``partition`` and its
@@ -89,13 +92,17 @@ def pack(pieces: DataFrame, capacity: int, partition_size: int = 30_000, exchang
         return _placed(rows.select(columns), sequences, key[0].as_py(), capacity)
 
     dealt = _with_draws(pieces).withColumn("partition", F.pmod("draw", F.lit(math.ceil(count / partition_size) or 1)))
-    packed, certified = dealt.groupBy("partition").applyInArrow(first_packing, schema), []
-    for _ in range(exchanges):
-        packed = materialize(packed, "packed")
-        if packed.where("gap > 0").isEmpty():
+    packed, certified = materialize(dealt.groupBy("partition").applyInArrow(first_packing, schema), "packed"), []
+    for turn in itertools.islice(itertools.count(), exchanges):
+        unproven = packed.where("gap > 0")
+        if unproven.isEmpty():
+            break
+        pooled = _paired(unproven) if turn < _PAIRINGS else _redealt(unproven, turn)
+        repacked = materialize(pooled.groupBy("partition").applyInArrow(exchange, schema), "packed")
+        if turn >= _PAIRINGS and repacked.where("offset = 0").count() == unproven.where("offset = 0").count():
             break
         certified.append(packed.where("gap = 0"))
-        packed = _paired(packed.where("gap > 0")).groupBy("partition").applyInArrow(exchange, schema)
+        packed = repacked
     return union_all([*certified, packed]).select("row.*", *_PLACEMENT)
 
 
@@ -127,6 +134,13 @@ def _paired(packed: DataFrame) -> DataFrame:
     return packed.join(pairs, "partition").drop("partition").withColumnRenamed("pair", "partition")
 
 
+def _redealt(packed: DataFrame, seed: int) -> DataFrame:
+    """Deal whole sequences anew among the partitions, which keep their average size."""
+    numbers = number_rows(packed.select("partition").distinct(), ["partition"], "number")
+    number = F.pmod(F.xxhash64("sequence_id", F.lit(seed)), F.lit(numbers.count())) + 1
+    return packed.drop("partition").withColumn("number", number).join(numbers, "number").drop("number")
+
+
 def _improved(lengths: np.ndarray, sequences: np.ndarray, capacity: int) -> np.ndarray:
     """The sequence of each piece after repacking the unfilled sequences or all, whichever saves more, if any does."""
     names, sequence_of_piece = np.unique(sequences, return_inverse=True)

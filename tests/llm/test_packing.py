@@ -100,6 +100,18 @@ def test_exchanges_close_the_gap_that_best_fit_decreasing_leaves(spark):
     assert len(sequence_lengths(exchanged)) < 0.9 * len(sequence_lengths(first))
 
 
+def test_exchanges_go_on_while_they_save_sequences_and_tasks_stay_small(spark):
+    dice = random.Random(3)
+    pairs = [(dice.randint(340, 490), dice.randint(250, 330)) for _ in range(400)]
+    lengths = [length for pair in pairs for length in (*pair, 1000 - sum(pair))]
+    pieces = literal_rows(spark, list(enumerate(lengths)), "doc_id long, length long")
+    twice, settled = pack(pieces, 1000, partition_size=50, exchanges=2), pack(pieces, 1000, partition_size=50)
+    assert values(settled, "doc_id", "length") == list(enumerate(lengths))
+    assert max(sequence_lengths(settled)) <= 1000
+    assert len(sequence_lengths(settled)) < len(sequence_lengths(twice))
+    assert max(size for _, size in values(settled.groupBy("partition").count())) < 6 * 50
+
+
 def test_a_row_with_very_many_repeats_is_spread_over_the_partitions(spark):
     placed = pack(spark.range(25_000).selectExpr("10L AS length"), 100, partition_size=5000)
     sizes = [size for _, size in values(placed.groupBy("partition").count())]
