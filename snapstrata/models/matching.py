@@ -6,6 +6,9 @@ the ``SIGNATURES`` are all scored against each other, since likeness is not tran
 
 So is every other pair that can reach ``REVIEW_SCORE``. Unrelated birthdays rule that out. Otherwise the
 birthdays are equal, or they are a slip apart or unknown, and then a name has to be close to make up for it.
+
+Such candidates far outnumber the matches, so they are never stored or shuffled. The task that forms a pair
+bounds its score by the letters that both profiles have, and computes edit distances only if that is enough.
 """
 
 from __future__ import annotations
@@ -52,6 +55,13 @@ _REVIEW_EVIDENCE = math.log(REVIEW_SCORE / (1 - REVIEW_SCORE)) - _PRIOR_LOG_ODDS
 _NAMES = ("given_name", "surname")
 # Longer names would have too many sketches, so they all share one.
 _LONG_NAME = 32
+_TEXTS = (*_NAMES, "address")
+_LETTER_PARTS = ("letters", "spare", "length")
+_SIMILARITIES = [f"{field}_similarity" for field in EVIDENCE]
+# Ruling out a pair costs far less than copying a profile to another tile, so tiles are large.
+_TILE_ROWS = 4096
+# Keeps rounding from ruling out a pair that lies exactly on a threshold.
+_SLACK = 1e-9
 
 
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -71,63 +81,117 @@ def match_accounts(customers: DataFrame) -> DataFrame:
 
     Each pair is scored by its best two profiles.
     """
-    similarities = {f"{field}_similarity": _similarity(field) for field in EVIDENCE}
+    scored = union_all(_scored(pairs) for pairs in _candidates(_profiles(customers)))
+    best = first_row(scored, ["customer_key_a", "customer_key_b"], F.desc("score"), *_SIMILARITIES)
+    score = F.col("score")
+    decision = F.when(score >= MERGE_SCORE, "merge").when(score >= REVIEW_SCORE, "review").otherwise("distinct")
+    return best.withColumn("decision", decision)
+
+
+def _scored(pairs: DataFrame) -> DataFrame:
+    """Those pairs of profiles ``a`` and ``b`` of different accounts that look alike or reach ``REVIEW_SCORE``."""
+    compared = pairs.where("a.customer_key < b.customer_key").select(
+        F.col("a.customer_key").alias("customer_key_a"),
+        F.col("b.customer_key").alias("customer_key_b"),
+        "looks_alike",
+        *(_similarity(field).alias(f"{field}_similarity") for field in EVIDENCE),
+    )
     log_odds = sum(map(_evidence, EVIDENCE), F.lit(_PRIOR_LOG_ODDS))
-    scored = (
-        _candidates(_profiles(customers))
-        .withColumns(similarities)
-        .selectExpr("a.customer_key AS customer_key_a", "b.customer_key AS customer_key_b", "looks_alike", *similarities)
+    return (
+        _fenced(compared)
         .withColumn("score", 1 / (1 + F.exp(-log_odds)))
         .where(F.col("looks_alike") | (F.col("score") >= REVIEW_SCORE))
         .drop("looks_alike")
     )
-    best = first_row(scored, ["customer_key_a", "customer_key_b"], F.desc("score"), *similarities)
-    score = F.col("score")
-    decision = F.when(score >= MERGE_SCORE, "merge").when(score >= REVIEW_SCORE, "review").otherwise("distinct")
-    return best.withColumn("decision", decision)
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Profiles ``a`` and ``b`` of different accounts that may match. Only numbers meet in the large joins."""
+def _fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a step that Spark moves no filter across.
+
+    A filter on the score would otherwise repeat each edit distance inside the loop of the join, and
+    make that loop too large for the JVM to compile.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
+def _candidates(profiles: DataFrame) -> list[DataFrame]:
+    """Overlapping sets of profiles ``a`` and ``b`` that may match, with whether a pair ``looks_alike``."""
     fields = list(EVIDENCE)
     most_evidence = sum(F.when(F.isnull(field), 0).otherwise(reward) for field, (reward, _) in EVIDENCE.items())
     profiles = materialize(profiles.where(most_evidence >= _REVIEW_EVIDENCE), "profiles")
     distinct = profiles.groupBy(fields).agg(F.min("customer_key").alias("customer_key"))
-    distinct = materialize(number_rows(distinct, profiles.columns, "number"), "distinct-profiles")
+    distinct = materialize(_with_letters(number_rows(distinct, profiles.columns, "number")), "distinct-profiles")
     profile = F.struct(*profiles.columns)
     copies = profiles.select(F.struct(*fields).alias("same"), profile.alias("b"))
     copies = lookup(copies, distinct.select(F.struct(*fields).alias("same"), profile.alias("a")), "same", "inner")
+    return [
+        *(pairs.withColumn("looks_alike", F.lit(True)) for pairs in (copies, _look_alikes(distinct))),
+        *(pairs.withColumn("looks_alike", F.lit(False)) for pairs in (_dated(distinct), _undated(distinct))),
+    ]
+
+
+def _look_alikes(profiles: DataFrame) -> DataFrame:
+    """The pairs that share a signature. A profile has many signatures, so only its number goes with them."""
+    signed = _spread(profiles, "number").select("number", F.explode(_signatures()).alias("signature"))
+    pairs = pairs_within(materialize(signed, "signatures"), ["signature"], "number")
+    links = pairs.selectExpr("a.number AS low", "b.number AS high").distinct()
+    details = profiles.select("number", F.struct("customer_key", *EVIDENCE))
+    return lookup(lookup(links, details.toDF("low", "a"), "low"), details.toDF("high", "b"), "high")
 
-    details = distinct.select("number", profile)
-    alike = lookup(lookup(_links(distinct), details.toDF("low", "a"), "low"), details.toDF("high", "b"), "high")
-    pairs = alike.select("a", "b", "looks_alike").union(copies.select("a", "b", F.lit(True)))
-    return pairs.where("a.customer_key < b.customer_key")
 
+def _dated(profiles: DataFrame) -> DataFrame:
+    """The pairs that may reach ``REVIEW_SCORE`` with birthdays that are equal or a slip apart."""
+    spelled = profiles.dropna(subset="birthday").withColumn("day", F.explode(_loose_birthdays()))
+    spelled = spelled.withColumn("is_exact", F.col("day") == F.col("birthday"))
+    slip_evidence = _evidence_of("birthday", F.lit(_SLIPPED_BIRTHDAY))
+    evidence = F.when(F.col("a.is_exact") & F.col("b.is_exact"), EVIDENCE["birthday"][0]).otherwise(slip_evidence)
+    return _promising(pairs_within(spelled, ["day"], "number", _TILE_ROWS), evidence)
 
-def _links(profiles: DataFrame) -> DataFrame:
-    """The numbers ``low`` and ``high`` of the profiles to score, and whether the pair ``looks_alike``."""
-    # Few bytes of profiles make many signatures, so their size says little about the tasks that they need.
-    profiles = profiles.repartition(int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), "number")
 
-    def sharing(rows: DataFrame, signature: Column) -> DataFrame:
-        signed = materialize(rows.select("number", signature.alias("signature")), "signatures")
-        return pairs_within(signed, ["signature"], "number").selectExpr("a.number AS low", "b.number AS high")
+def _undated(profiles: DataFrame) -> DataFrame:
+    """The pairs that may reach ``REVIEW_SCORE`` although a birthday is unknown."""
+    sketches = F.explode(_name_sketches(0, letters=5))
+    sketched = _spread(profiles, "number").select(sketches.alias("sketch"), F.struct("*").alias("a"))
+    undated = sketched.where("a.birthday IS NULL").withColumnRenamed("a", "b")
+    pairs = _promising(lookup(sketched, undated, "sketch", "inner"), F.lit(0))
+    return pairs.selectExpr("IF(a.number < b.number, a, b) AS a", "IF(a.number < b.number, b, a) AS b")
 
-    reward, penalty = EVIDENCE["birthday"]
-    slip_evidence = reward + (penalty - reward) * ((1 - _SLIPPED_BIRTHDAY) / (1 - _UNRELATED)) ** 2
-    dated = profiles.dropna(subset="birthday")
-    loose = dated.withColumn("sketch", F.explode(_name_sketches(slip_evidence, letters=3)))
-    loose = loose.withColumn("day", F.explode(_loose_birthdays()))
 
-    sketched = profiles.withColumn("sketch", F.explode(_name_sketches(0, letters=5)))
-    undated = sketched.where("birthday IS NULL").selectExpr("sketch", "number AS other")
-    undated = lookup(sketched.select("sketch", "number"), undated, "sketch", "inner")
-    undated = undated.selectExpr("least(number, other) AS low", "greatest(number, other) AS high")
+def _spread(rows: DataFrame, by: str) -> DataFrame:
+    """Few bytes of rows make many hashes, so their size says little about the tasks that they need."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), by)
 
-    close = union_all([sharing(dated, F.xxhash64("birthday")), sharing(loose, F.xxhash64("day", "sketch")), undated])
-    alike = sharing(profiles, F.explode(_signatures()))
-    links = alike.withColumn("looks_alike", F.lit(True)).union(close.withColumn("looks_alike", F.lit(False)))
-    return links.groupBy("low", "high").agg(F.max("looks_alike").alias("looks_alike"))
+
+def _with_letters(profiles: DataFrame) -> DataFrame:
+    """Add each text's length, its letters as a set of 64 bits, and how many of them found their bit taken.
+
+    The first 39 bits tell digits and Latin letters apart. The repeats of letters share the other bits.
+    """
+    bit = "IF(repeats = 0, code % 39, 39 + (code + 7 * repeats) % 25)"
+    for field in _TEXTS:
+        repeats = f"(place - length(replace(left({field}, place), letter)))"
+        own_bit = bit.replace("code", "ascii(letter)").replace("repeats", repeats)
+        bits = f"transform(split({field}, ''), (letter, place) -> shiftleft(1L, {own_bit}))"
+        profiles = profiles.withColumn(f"{field}_letters", F.expr(f"reduce({bits}, 0L, (seen, bit) -> seen | bit)"))
+        spare = F.length(field) - F.bit_count(f"{field}_letters")
+        profiles = profiles.withColumns({f"{field}_length": F.length(field), f"{field}_spare": spare})
+    return profiles
+
+
+def _most_similarity(field: str) -> Column:
+    """An upper bound on ``_similarity``: of the longer text, every letter that the other lacks has to be edited."""
+    letters, spare, length = ([F.col(f"{side}.{field}_{part}") for side in "ab"] for part in _LETTER_PARTS)
+    return (F.bit_count(letters[0].bitwiseAND(letters[1])) + F.least(*spare)) / F.greatest(*length)
+
+
+def _promising(pairs: DataFrame, birthday_evidence: Column) -> DataFrame:
+    """The pairs whose letters allow ``REVIEW_SCORE``. It is tested field by field, so that most are given up early."""
+    margin = birthday_evidence + (sum(EVIDENCE[field][0] for field in _TEXTS) - _REVIEW_EVIDENCE + _SLACK)
+    is_open = F.lit(True)
+    for field in _TEXTS:
+        margin += _evidence_of(field, _most_similarity(field)) - EVIDENCE[field][0]
+        is_open &= margin >= 0
+    return _fenced(pairs.where(is_open).select("a", "b"))
 
 
 def _profiles(customers: DataFrame) -> DataFrame:
@@ -171,8 +235,11 @@ def _signatures() -> Column:
 
 def _loose_birthdays() -> Column:
     """Spellings of the birthday, one of which it shares with every birthday that is a slip away."""
-    shortened = F.expr("transform(sequence(1, length(birthday) + 1), place -> overlay(birthday, '', place, 1))")
-    return F.array_distinct(F.array_append(shortened, _day_for_month(F.col("birthday"))))
+    masked = "transform(sequence(1, length(birthday)), place -> overlay(birthday, '_', place, 1))"
+    # Only a year with a sign makes a birthday longer than others.
+    shortened = f"IF(length(birthday) > 8, transform({masked}, day -> replace(day, '_')), array())"
+    whole = F.array("birthday", _day_for_month(F.col("birthday")))
+    return F.array_union(whole, F.expr(f"concat({masked}, {shortened})"))
 
 
 def _day_for_month(birthday: Column) -> Column:
@@ -228,6 +295,10 @@ def _similarity(field: str) -> Column:
 
 def _evidence(field: str) -> Column:
     """From the field's penalty for unrelated values up to its reward for equal ones; nothing if a value is missing."""
+    return _evidence_of(field, F.col(f"{field}_similarity"))
+
+
+def _evidence_of(field: str, similarity: Column) -> Column:
     reward, penalty = EVIDENCE[field]
-    distance = (1 - F.col(f"{field}_similarity")) / (1 - _UNRELATED)
-    return F.when(distance >= 1, penalty).otherwise(F.zeroifnull(reward + (penalty - reward) * distance**2))
+    distance = (1 - similarity) / (1 - _UNRELATED)
+    return F.greatest(F.lit(penalty), F.coalesce(reward + (penalty - reward) * distance**2, F.lit(0.0)))
