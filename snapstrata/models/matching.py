@@ -22,7 +22,7 @@ from snapstrata.functions.columns import any_null
 from snapstrata.jobs.customers import UNKNOWN_BIRTHDAY
 from snapstrata.names import GOLD
 from snapstrata.operators.dedup import first_row
-from snapstrata.operators.joins import lookup, pairs_within
+from snapstrata.operators.joins import lookup, pairs_between, pairs_within
 from snapstrata.operators.ordered import number_rows
 from snapstrata.operators.stacking import union_all
 from snapstrata.plans.lake import Lake
@@ -150,13 +150,32 @@ def _dated(profiles: DataFrame) -> DataFrame:
 
 def _undated(profiles: DataFrame) -> DataFrame:
     """The pairs that may reach ``REVIEW_SCORE`` although a birthday is unknown."""
-    sketches = F.explode(_name_sketches(0, letters=5))
-    sketched = _spread(profiles, "number").select(sketches.alias("sketch"), F.struct("*").alias("a"))
-    undated = sketched.where("a.birthday IS NULL").withColumnRenamed("a", "b")
-    pairs = _promising(lookup(sketched, undated, "sketch", "inner"), F.lit(0))
+    pairs = union_all(_promising(_namesakes(profiles, name), F.lit(0)) for name in _NAMES)
     return pairs.selectExpr("IF(a.number < b.number, a, b) AS a", "IF(a.number < b.number, b, a) AS b")
 
 
+def _namesakes(profiles: DataFrame, name: str) -> DataFrame:
+    """Each profile ``a`` without a birthday, once with every profile ``b`` whose ``name`` is close to its own."""
+    named = profiles.dropna(subset=name).select(name, F.struct("*").alias("profile"))
+    close = materialize(_close_names(profiles, name), "close-names")
+    seeking = lookup(named.where("profile.birthday IS NULL"), close, name, "inner").select("close_name", "profile")
+    return pairs_between(seeking.toDF("name", "a"), named.toDF("name", "b"), ["name"], "b.number", _TILE_ROWS)
+
+
+def _close_names(profiles: DataFrame, name: str) -> DataFrame:
+    """Each ``name`` of a profile without a birthday, with every ``close_name``. Spellings are compared, not bearers."""
+    spelling = [name, *(f"{name}_{part}" for part in _LETTER_PARTS)]
+    names = profiles.dropna(subset=name).groupBy(spelling).agg(F.bool_or(F.isnull("birthday")).alias("is_undated"))
+    sketch = F.explode(_name_sketches(name)).alias("sketch")
+    sketched = _spread(names, name).select(sketch, F.struct(*spelling).alias("b"), "is_undated")
+    sketched = materialize(sketched, "sketches")
+    seeking = sketched.where("is_undated").selectExpr("sketch", "b AS a")
+    pairs = pairs_between(seeking, sketched.drop("is_undated"), ["sketch"], f"b.{name}", _TILE_ROWS)
+    least = 1 - _edited_share(name) - _SLACK
+    close = pairs.where((_most_similarity(name) >= least) & (_similarity(name) >= least))
+    return close.selectExpr(f"a.{name}", f"b.{name} AS close_name").distinct()
+
+
 def _spread(rows: DataFrame, by: str) -> DataFrame:
     """Few bytes of rows make many hashes, so their size says little about the tasks that they need."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), by)
@@ -246,32 +265,28 @@ def _day_for_month(birthday: Column) -> Column:
     return F.regexp_replace(birthday, "(..)(..)$", "$2$1")
 
 
-def _name_sketches(birthday_evidence: float, letters: int) -> Column:
-    """Hashes of which two profiles share one if they reach ``REVIEW_SCORE`` with this evidence from their birthdays.
+def _name_sketches(name: str, letters: int = 5) -> Column:
+    """Hashes of which two names share one if no more than their ``_edited_share`` differs.
 
     Names that differ in a share of their letters become equal when at most that share is dropped from
     each, or when they are sorted. A sketch is the first ``letters`` of what is left: more of them
     make more sketches and fewer chance meetings, but no match depends on their number.
     """
-    hashes = []
-    for name in _NAMES:
-        share = _edited_share(name, birthday_evidence)
-        drops = f"int({share}D * length({name}))"
-        shortened = f"transform(sequence(1, {letters + 1}), place -> overlay(word, '', place, 1))"
-        drop_one = f"(words, step) -> array_union(words, flatten(transform(words, word -> {shortened})))"
-        rests = f"reduce(array_repeat(0, {drops}), array(left({name}, {letters} + {drops})), {drop_one})"
-        sketches = f"""concat(
-            IF(length({name}) <= {_LONG_NAME}, transform({rests}, rest -> left(rest, {letters})), array()),
-            IF(length({name}) >= {(1 - share) * _LONG_NAME}D, array(''), array()),
-            array(array_join(sort_array(split({name}, '')), '')))"""
-        hashed = F.expr(f"transform({sketches}, sketch -> xxhash64('{name}', sketch))")
-        hashes.append(F.when(F.isnotnull(name), hashed))
-    return F.array_distinct(F.flatten(F.array_compact(F.array(*hashes))))
-
-
-def _edited_share(name: str, birthday_evidence: float) -> float:
-    """If more than this share of each name is edited, not even an equal address lifts a pair to ``REVIEW_SCORE``."""
-    needed, distances = _REVIEW_EVIDENCE - birthday_evidence - EVIDENCE["address"][0], []
+    share = _edited_share(name)
+    drops = f"int({share}D * length({name}))"
+    shortened = f"transform(sequence(1, {letters + 1}), place -> overlay(word, '', place, 1))"
+    drop_one = f"(words, step) -> array_union(words, flatten(transform(words, word -> {shortened})))"
+    rests = f"reduce(array_repeat(0, {drops}), array(left({name}, {letters} + {drops})), {drop_one})"
+    sketches = f"""concat(
+        IF(length({name}) <= {_LONG_NAME}, transform({rests}, rest -> left(rest, {letters})), array()),
+        IF(length({name}) >= {(1 - share) * _LONG_NAME}D, array(''), array()),
+        array(array_join(sort_array(split({name}, '')), '')))"""
+    return F.array_distinct(F.expr(f"transform({sketches}, sketch -> xxhash64(sketch))"))
+
+
+def _edited_share(name: str) -> float:
+    """If more than this share of each name is edited, no address lifts an undated pair to ``REVIEW_SCORE``."""
+    needed, distances = _REVIEW_EVIDENCE - EVIDENCE["address"][0], []
     for present in ((name,), _NAMES):
         reward, penalty = map(sum, zip(*map(EVIDENCE.get, present)))
         distances.append(math.sqrt(max(reward - needed, 0) / (reward - penalty)))

@@ -48,6 +48,23 @@ def pairs_within(members: DataFrame, group: Sequence[str], member: str, tile_row
     return left.join(right, tile).where(F.col("a")[member] < F.col("b")[member]).drop("_row", "_column")
 
 
+def pairs_between(
+    few: DataFrame, members: DataFrame, group: Sequence[str], member: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """The inner join on ``group``, for groups that are large on both sides.
+
+    The ``members`` of a group are dealt into parts of about ``tile_rows``, and each part meets its own copy of
+    the ``few``. ``members`` is read several times, so it should come from files.
+    """
+    sizes = members.groupBy(*group).agg(F.ceil(F.count("*") / tile_rows).alias("_parts")).where("_parts > 1")
+    parts = F.coalesce("_parts", F.lit(1))
+    copied = lookup(few, sizes, group).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = lookup(members, sizes, group).withColumn("_part", F.pmod(F.xxhash64(member), parts))
+    tile, tasks = [*group, "_part"], int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.drop("_parts").repartition(tasks, *tile) for side in (copied, dealt))
+    return left.join(right, tile).drop("_part")
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if a count shows that they are few; else leave them to a shuffle.
 

@@ -7,7 +7,9 @@ from string import ascii_lowercase
 from pyspark.sql import functions as F
 
 from snapstrata.models import matching
+from snapstrata.operators.joins import pairs_between
 from snapstrata.sources.literal import literal_rows
+from tests.support import values
 
 ACCOUNT = (
     "customer_key bigint, given_name string, surname string, birthday date, street_address string, zip_code string"
@@ -39,3 +41,17 @@ def test_shared_letters_never_understate_a_similarity(spark):
     compared = pairs.select(matching._most_similarity("address"), matching._similarity("address")).collect()
     assert all(bound + 1e-12 >= exact for bound, exact in compared)
     assert min(bound for bound, _ in compared) == 0
+
+
+def test_an_account_without_a_birthday_meets_each_namesake_once(spark):
+    accounts = strangers(spark, [None] * 10 + [date(1980, 5, 6)] * 90, given_name="Maximiliane")
+    pairs = matching._namesakes(matching._with_letters(matching._profiles(accounts)), "given_name")
+    assert pairs.count() == 10 * 100
+
+
+def test_a_group_that_is_large_on_both_sides_is_joined_whole_by_many_tasks(spark):
+    few = spark.range(30).selectExpr("id % 3 AS name", "id AS a")
+    members = spark.range(200).selectExpr("IF(id < 195, 0L, 1L) AS name", "id AS b")
+    pairs = pairs_between(few, members, ["name"], "b", tile_rows=10)
+    assert values(pairs) == values(few.join(members, "name"))
+    assert pairs.where("name = 0").select(F.spark_partition_id()).distinct().count() > 4
