@@ -11,6 +11,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+
 
 def quoted(name: str) -> str:
     """A column name as it is written inside SQL text."""

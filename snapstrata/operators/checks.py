@@ -1,4 +1,4 @@
-"""Data checks. Each ``*_violations`` function runs one query and returns a count per check."""
+"""Data checks. Each ``*_violations`` function returns a count per check, from one query if the rows are sound."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapstrata.errors import CheckFailedError
-from snapstrata.functions.columns import any_null, sums
+from snapstrata.functions.columns import INTEGER_TYPES, any_null, quoted, sums
 from snapstrata.functions.hashing import fingerprint
 from snapstrata.operators.validity import NEXT_START, Validity, with_next_start
 
@@ -44,14 +44,27 @@ def disagreements(rows: DataFrame, source: DataFrame, key: Sequence[str], compar
     )
 
 
+def key_blocks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per block of keys, its number of ``_rows`` and its ``_keys`` as a set of bits. Nulls in the key stay null.
+
+    A block is 64 neighbouring values of the first key column if that is an integer, and else a single key.
+    Distinct keys are thus counted exactly, while neighbours share one row of the shuffle.
+    """
+    first = quoted(key[0])
+    is_integer = dict(rows.dtypes).get(key[0]) in INTEGER_TYPES
+    block, bit = (f"shiftright({first}, 6)", f"shiftleft(1L, int({first} & 63))") if is_integer else (first, "1L")
+    blocks = rows.groupBy(F.expr(block).alias(key[0]), *key[1:])
+    return blocks.agg(F.count("*").alias("_rows"), F.bit_or(F.expr(bit)).alias("_keys"))
+
+
 def key_violations(rows: DataFrame, key: Sequence[str]) -> dict[str, int]:
     """``not_null``: rows with a null in the key. ``unique``: null-free keys that several rows hold."""
-    per_key = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    totals = per_key.agg(
-        F.sum(F.when(any_null(key), F.col("_rows"))).alias("not_null"),
-        F.count_if(~any_null(key) & (F.col("_rows") > 1)).alias("unique"),
+    totals = key_blocks(rows, key).agg(
+        F.sum(F.when(any_null(key), F.col("_rows"))),
+        F.bool_or(~any_null(key) & (F.col("_rows") > F.bit_count("_keys"))),
     )
-    return _counts(totals)
+    null_rows, has_repeats = totals.first()
+    return {"not_null": null_rows or 0, "unique": repeated_keys(rows, key).count() if has_repeats else 0}
 
 
 def history_violations(history: DataFrame, validity: Validity, spread: bool | None = None) -> dict[str, int]:

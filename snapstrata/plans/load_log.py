@@ -9,6 +9,7 @@ from snapstrata.contract import Contract
 from snapstrata.entity import Entity
 from snapstrata.functions.columns import any_null
 from snapstrata.names import AUDIT, CHANGE_TYPE, DELETE, INGESTED_AT, INSERT, LOAD_TS, UPDATE
+from snapstrata.operators.checks import key_blocks
 from snapstrata.plans.flow import EntityFlow
 from snapstrata.plans.progress import applied_loads, loads_note
 
@@ -41,25 +42,34 @@ def load_counts(entity: Entity, landed: DataFrame, log: DataFrame) -> DataFrame:
     """Put each ``landed`` row in one class: rejected, duplicate, new, changed or already known."""
     is_rejected = any_null(entity.key)
     delivered = (
-        landed.groupBy(LOAD_TS, *entity.key)
-        .agg(F.count("*").alias("_rows"))
+        key_blocks(landed, (*entity.key, LOAD_TS))
         .groupBy(LOAD_TS)
         .agg(
             F.sum("_rows").alias("landed_rows"),
             F.sum(F.when(is_rejected, F.col("_rows"))).alias("rejected_rows"),
-            F.sum(F.when(~is_rejected, F.col("_rows") - 1)).alias("duplicate_rows"),
+            F.sum(F.when(~is_rejected, F.col("_rows") - F.bit_count("_keys"))).alias("duplicate_rows"),
         )
     )
-    if CHANGE_TYPE not in log.columns:
-        is_first = F.row_number().over(Window.partitionBy(*entity.key).orderBy(INGESTED_AT)) == 1
-        log = log.withColumn(CHANGE_TYPE, F.when(is_first, INSERT).otherwise(UPDATE))
-    classes = {"new_rows": INSERT, "changed_rows": UPDATE, "deleted_rows": DELETE}
-    logged = log.groupBy(F.col(INGESTED_AT).alias(LOAD_TS)).agg(
-        *(F.count_if(F.col(CHANGE_TYPE) == change).alias(name) for name, change in classes.items())
-    )
+    logged = _logged_counts(entity, log).withColumnRenamed(INGESTED_AT, LOAD_TS)
     known = F.expr("landed_rows - rejected_rows - duplicate_rows - new_rows - changed_rows")
     return (
         delivered.join(logged, LOAD_TS, "left")
         .fillna(0)
         .withColumns({"entity": F.lit(entity.name), "known_rows": known})
     )
+
+
+def _logged_counts(entity: Entity, log: DataFrame) -> DataFrame:
+    """The new, changed and deleted rows of each load. Where the log does not say, a key's first row is the new one."""
+    if CHANGE_TYPE in log.columns:
+        classes = {"new_rows": INSERT, "changed_rows": UPDATE, "deleted_rows": DELETE}
+        counts = (F.count_if(F.col(CHANGE_TYPE) == change).alias(name) for name, change in classes.items())
+        return log.groupBy(INGESTED_AT).agg(*counts)
+    earlier = Window.partitionBy(*entity.key).orderBy(INGESTED_AT).rowsBetween(Window.unboundedPreceding, -1)
+    unseen = F.bitwise_not(F.coalesce(F.bit_or("_keys").over(earlier), F.lit(0)))
+    return (
+        key_blocks(log, (*entity.key, INGESTED_AT))
+        .withColumn("_new", F.bit_count(F.col("_keys").bitwiseAND(unseen)))
+        .groupBy(INGESTED_AT)
+        .agg(*map(F.expr, ("sum(_new) AS new_rows", "sum(_rows - _new) AS changed_rows", "0L AS deleted_rows")))
+    )

@@ -9,14 +9,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapstrata.functions.columns import any_null, quoted
+from snapstrata.functions.columns import INTEGER_TYPES, any_null, quoted
 from snapstrata.operators.joins import MAX_BROADCAST_ROWS
 from snapstrata.session import materialize
 from snapstrata.sources.table import KEY_RANGE, Table, Version
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-_INTEGERS = ("tinyint", "smallint", "int", "bigint")
 _LOWEST_KEY = -(1 << 63)
 
 
@@ -31,7 +30,7 @@ class KeyedTable(Table):
     def __init__(self, *table: Any, key: Sequence[str], range_rows: int, **options: Any) -> None:
         super().__init__(*table, **options)
         self.key, self.range_rows = list(key), range_rows
-        if not self.partition_by and self.contract.columns[key[0]] in _INTEGERS:
+        if not self.partition_by and self.contract.columns[key[0]] in INTEGER_TYPES:
             self.partition_by = KEY_RANGE
 
     def read_matching(self, incoming: DataFrame) -> DataFrame:
