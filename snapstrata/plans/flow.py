@@ -213,8 +213,8 @@ class EntityFlow:
         else:
             partitions, before = current.partitions(), built_from.partitions()
             changed = {value for value, paths in partitions.items() if anew or paths != before.get(value)}
-            rows = layers.gold_rows(self.entity, self.silver.read(current.only(changed)))
-            draft = self.gold.draft_partitions(rows, changed, kept=partitions.keys() - changed)
+            rows = layers.gold_rows(self.entity, self.silver.read_sized(current.only(changed)))
+            draft = self.gold.draft_partitions(rows, changed, kept=partitions.keys() - changed, sized=True)
         self._publish_checked(GOLD, draft, source_version=current.number, derived=derived)
 
     def _publish_checked(self, layer: str, draft: Version, **notes: object) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import Any
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 
 from snapstrata.functions.columns import INTEGER_TYPES, any_null, quoted
 from snapstrata.operators.joins import MAX_BROADCAST_ROWS
+from snapstrata.operators.stacking import union_all
 from snapstrata.session import materialize
 from snapstrata.sources.table import KEY_RANGE, Table, Version
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# A copy without the row hashes needs this many rows for a file of several megabytes.
+COPIED_FILE_ROWS = 2_000_000
 _LOWEST_KEY = -(1 << 63)
 
 
@@ -37,13 +41,26 @@ class KeyedTable(Table):
         """``read_matching`` by the table's key."""
         return read_matching(self, incoming, self.key)
 
+    def read_sized(self, version: Version) -> DataFrame:
+        """The rows of a version in tasks that each make one right-sized file of a copy with the same partitions."""
+
+        def joined_up(paths: Sequence[str]) -> DataFrame:
+            rows = self.read(version.part(paths))
+            files = math.ceil(rows.count() / COPIED_FILE_ROWS) if len(rows.inputFiles()) > 2 else 0
+            # Spark runs a union of single tasks as one task, so no partition is held to fewer than two.
+            return rows.coalesce(max(files, 2))
+
+        return union_all(map(joined_up, version.partitions().values())) if version.paths else self.read(version)
+
     def draft_rebuild(self, rows: DataFrame, sized_like: DataFrame) -> Version:
         """Draft the table with only ``rows``, in ranges cut by the keys of ``sized_like``, which is cheap to read."""
         return self.draft_overwrite(self._in_ranges(rows, self._cuts(sized_like)))
 
-    def draft_partitions(self, rows: DataFrame, starts: Iterable[int], kept: Collection[int | None]) -> Version:
+    def draft_partitions(
+        self, rows: DataFrame, starts: Iterable[int], kept: Collection[int | None], sized: bool = False
+    ) -> Version:
         """Draft the table with ``rows``, in key ranges from ``starts``, in place of all but the ``kept`` partitions."""
-        return self.draft_overwrite(self._in_ranges(rows, starts), keep=self.current().only(kept) if kept else None)
+        return self.draft_overwrite(self._in_ranges(rows, starts), self.current().only(kept) if kept else None, sized)
 
     def draft_merge(self, changes: DataFrame, combine: Combine | None = None) -> Version:
         """Draft the table with the keys in ``changes`` replaced by ``combine(their stored rows, changes)``.
@@ -69,9 +86,9 @@ class KeyedTable(Table):
         """``draft_merge`` for ``changes`` that are costly to compute: they are stored first."""
         return self.draft_merge(materialize(changes, "changes"), combine)
 
-    def _draft(self, rows: DataFrame, kept: Version) -> Version:
+    def _draft(self, rows: DataFrame, kept: Version, sized: bool = False) -> Version:
         ranged = rows if KEY_RANGE in rows.columns else self._in_ranges(rows, self.current().partitions())
-        return super()._draft(ranged, kept)
+        return super()._draft(ranged, kept, sized)
 
     def _touched_partitions(self, changes: DataFrame) -> set[int | None]:
         """The partitions that hold or receive a changed key. A table without partitions is the one partition None."""
@@ -79,13 +96,14 @@ class KeyedTable(Table):
             return {None}
         if self.partition_by == KEY_RANGE:
             starts = {_LOWEST_KEY, *self.current().partitions()}
-            if len(starts) == 1:
-                return starts
-            found = self._in_ranges(changes, starts).select(KEY_RANGE)
-        else:
-            holding = self.read().join(changes, self.key, "left_semi")
-            found = holding.select(self.partition_by).union(changes.select(self.partition_by))
-        return {value for (value,) in found.distinct().collect()}
+            return starts if len(starts) == 1 else self._partitions_of(self._in_ranges(changes, starts))
+        receiving, current = self._partitions_of(changes), self.current()
+        if others := current.partitions().keys() - receiving:
+            return receiving | self._partitions_of(self.read(current.only(others)).join(changes, self.key, "left_semi"))
+        return receiving
+
+    def _partitions_of(self, rows: DataFrame) -> set[int | None]:
+        return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
 
     def _cuts(self, keys: DataFrame, starts: Collection[int] = ()) -> list[int]:
         """Keys that cut the ranges with these ``starts`` into equal parts of at least ``range_rows`` rows."""

@@ -177,11 +177,14 @@ class Table:
         """Add rows. New columns join the stored schema; stored columns are never dropped."""
         return self.publish(self._draft(rows, self.current()), **notes)
 
-    def draft_overwrite(self, rows: DataFrame, keep: Version | None = None) -> Version:
-        """Write, but do not publish, rows that replace the table, except for the part to ``keep``."""
+    def draft_overwrite(self, rows: DataFrame, keep: Version | None = None, sized: bool = False) -> Version:
+        """Write, but do not publish, rows that replace the table, except for the part to ``keep``.
+
+        Rows that are ``sized`` already come in one task per file, and are not shuffled again.
+        """
         if self.append_only:
             raise AppendOnlyError(f"{self.path} is append-only and cannot be refreshed")
-        return self._draft(rows, keep or replace(self.current(), columns={}, paths=[]))
+        return self._draft(rows, keep or replace(self.current(), columns={}, paths=[]), sized)
 
     def draft_copy(self, rows: DataFrame) -> Version:
         """Write, but do not publish, the table's own rows in new files. Append-only tables allow this."""
@@ -197,7 +200,7 @@ class Table:
         self._newest_seen = version
         return version
 
-    def _draft(self, rows: DataFrame, kept: Version) -> Version:
+    def _draft(self, rows: DataFrame, kept: Version, sized: bool = False) -> Version:
         if kept.paths and kept.partition_by != self.partition_by:
             raise DeclarationError(f"{self.path} is partitioned by {kept.partition_by}; rewrite it first")
         hidden = {KEY_RANGE: "bigint"} if self.partition_by == KEY_RANGE else {}
@@ -208,7 +211,7 @@ class Table:
 
         folder, written = f"{_WRITE_PREFIX}{uuid.uuid4().hex}", Observation()
         self._own_folders.add(f"{self._data.path}/{folder}")
-        if self.right_size:
+        if self.right_size and not sized:
             rows = rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
         writer = rows.observe(written, F.expr("count(*) AS rows")).write.options(**_WRITE_OPTIONS)
         writer.parquet(f"{self._data.path}/{folder}", partitionBy=self.partition_by)

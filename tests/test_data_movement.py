@@ -1,10 +1,40 @@
 """What a load shuffles on its way through the layers, and that moving less changes no row."""
 
 import random
+import re
 from collections import Counter
+from datetime import date
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from snapstrata import Entity, EntityFlow, Kind, YearPartition
+from snapstrata.names import GOLD
 from snapstrata.operators.checks import key_blocks, key_violations
 from snapstrata.sources.literal import literal_rows
+from tests.support import NO_BROADCAST, deliver, settings, values
+
+STOCK = Entity("stock", Kind.FACT, ("id",), {"id": "bigint", "units": "int"})
+SALE = Entity("sale", Kind.FACT, ("id",), {"id": "bigint", "sold": "date"}, partition=YearPartition("year", "sold"))
+STOCK_LOADS = {1: [(1, 5), (2, 5)], 2: [(2, 6), (3, 6)], 3: [(2, 5), (4, 7)]}
+
+
+@pytest.fixture
+def shuffles_into(spark, monkeypatch):
+    """Gives, for the last write into a layer, the input columns of each of its shuffles."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path, **options):
+        plans.append((path, spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")))
+        write(writer, path, **options)
+
+    def shuffled(layer):
+        last = [plan for path, plan in plans if f"/{layer}/" in path][-1]
+        return re.findall(r"\(\d+\) Exchange\nInput (.*)", last)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    with settings(spark, NO_BROADCAST):
+        yield shuffled
 
 
 def test_neighbouring_keys_share_a_row_and_are_still_counted_exactly(spark):
@@ -14,3 +44,13 @@ def test_neighbouring_keys_share_a_row_and_are_still_counted_exactly(spark):
     rows, copies = literal_rows(spark, keys, "id bigint, part string"), Counter(key for key in keys if None not in key)
     expected = {"not_null": len(keys) - copies.total(), "unique": sum(count > 1 for count in copies.values())}
     assert key_violations(rows, ["id", "part"]) == key_violations(rows, ["part", "id"]) == expected
+
+
+def test_gold_is_copied_into_few_files_without_a_shuffle(spark, lake, shuffles_into):
+    flow, sales = EntityFlow(lake, SALE), [(key, date(2023 + key % 2, 6, 1)) for key in range(100)]
+    flow.silver.right_size = False
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        flow.run(deliver(spark, SALE, {1: sales}))
+    assert shuffles_into(GOLD) == []
+    assert len(flow.read(GOLD).inputFiles()) <= 4 < len(flow.silver.read().inputFiles())
+    assert values(flow.read(GOLD), "id", "sold") == sales
