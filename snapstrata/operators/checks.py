@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snapstrata.errors import CheckFailedError
 from snapstrata.functions.columns import INTEGER_TYPES, any_null, quoted, sums
 from snapstrata.functions.hashing import fingerprint
+from snapstrata.operators.shuffles import shuffle_by_key
 from snapstrata.operators.validity import NEXT_START, Validity, with_next_start
 
 KEY_CHECKS = ("not_null", "unique")
@@ -18,7 +19,12 @@ HISTORY_CHECKS = ("unique_current", "has_current", "no_gaps", "no_overlap")
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The null-free keys that several rows hold, with their ``row_count``."""
-    return rows.where(~any_null(key)).groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
+
+    def added_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*key).agg(*sums("row_count"))
+
+    ones = rows.where(~any_null(key)).select(*key, F.expr("1L AS row_count"))
+    return added_up(shuffle_by_key(ones, key, added_up)).where("row_count > 1")
 
 
 def orphan_keys(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:

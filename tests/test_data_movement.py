@@ -7,10 +7,12 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from snapstrata import Entity, EntityFlow, Kind, YearPartition
 from snapstrata.names import GOLD
-from snapstrata.operators.checks import key_blocks, key_violations
+from snapstrata.operators.checks import key_blocks, key_violations, repeated_keys
+from snapstrata.operators.shuffles import shuffle_by_key
 from snapstrata.sources.literal import literal_rows
 from tests.support import NO_BROADCAST, deliver, settings, values
 
@@ -54,3 +56,11 @@ def test_gold_is_copied_into_few_files_without_a_shuffle(spark, lake, shuffles_i
     assert shuffles_into(GOLD) == []
     assert len(flow.read(GOLD).inputFiles()) <= 4 < len(flow.silver.read().inputFiles())
     assert values(flow.read(GOLD), "id", "sold") == sales
+
+
+def test_keys_are_counted_in_tasks_of_bounded_size_even_if_one_is_hot(spark, monkeypatch):
+    monkeypatch.setattr("snapstrata.operators.shuffles.TASK_ROWS", 20_000)
+    rows = spark.range(0, 600_000, 1, 1).selectExpr("CASE WHEN id % 2 = 0 THEN 0 ELSE greatest(id, 3) END AS id")
+    sizes = shuffle_by_key(rows, ["id"], lambda hot: hot.distinct()).groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in sizes.collect()) <= 20_000
+    assert values(repeated_keys(rows, ["id"])) == [(0, 300_000), (3, 2)]
