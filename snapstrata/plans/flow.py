@@ -46,8 +46,11 @@ class EntityFlow:
         self.erased = ErasedKeys(lake, entity)
         self.landing = Landing(lake, entity)
         self.quarantine = Quarantine(lake, entity)
-        self.bronze = lake.table(BRONZE, name, bronze_contract(entity), partition_by=by, append_only=True)
-        self.silver = lake.keyed_table(SILVER, name, silver_contract(entity), entity.key, by)
+        logged, refined = layers.bronze_hashes(entity), layers.silver_hashes(entity)
+        self.bronze = lake.table(
+            BRONZE, name, bronze_contract(entity), partition_by=by, append_only=True, computed=logged
+        )
+        self.silver = lake.keyed_table(SILVER, name, silver_contract(entity), entity.key, by, computed=refined)
         self.derived = lake.table(SILVER, f"{name}_derived", gold_contract(entity), append_only=True)
         self.gold = lake.keyed_table(GOLD, name, gold_contract(entity), entity.key, by)
 
@@ -186,7 +189,7 @@ class EntityFlow:
             return
         log = self.valid_log()
         digest_of = list(self.entity.state) if STATE_DIGEST in log.columns or not self.bronze.exists else None
-        new = layers.bronze_rows(self.entity, pending, log)
+        new = layers.bronze_rows(self.entity, pending, log).drop(*self.bronze.computed)
         count = self.bronze.append(new, loads=loads_note(self.bronze, pending.loads), digest_of=digest_of).written_rows
         logger.info("%s: logged %d rows from %d loads", self.entity.name, count, len(pending.loads))
 

@@ -59,10 +59,16 @@ class Lake:
         return Table(self.spark, self.path(layer, name), contract, **self._access(name), **options)
 
     def keyed_table(
-        self, layer: str, name: str, contract: Contract, key: Sequence[str], partition_by: str | None = None
+        self,
+        layer: str,
+        name: str,
+        contract: Contract,
+        key: Sequence[str],
+        partition_by: str | None = None,
+        **options: Any,
     ) -> KeyedTable:
-        """A table whose rows are replaced by ``key``."""
-        options = {"key": key, "range_rows": self.range_rows, "partition_by": partition_by, **self._access(name)}
+        """A table whose rows are replaced by ``key``; ``options`` are those of ``Table``."""
+        options |= {"key": key, "range_rows": self.range_rows, "partition_by": partition_by, **self._access(name)}
         return KeyedTable(self.spark, self.path(layer, name), contract, **options)
 
     def store(self, layer: str, name: str, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> DataFrame:

@@ -51,12 +51,23 @@ def stamped(entity: Entity, rows: DataFrame) -> DataFrame:
     return with_partition(entity, rows.withColumn(DEDUP_HASH, row_hash(entity.types(entity.state))))
 
 
-def with_silver_hash(entity: Entity, rows: DataFrame) -> DataFrame:
-    """Add the row hash that silver stores for facts or for master data."""
+def bronze_hashes(entity: Entity) -> dict[str, Column]:
+    """The row hash and the digest that bronze stores, by column."""
+    state = entity.types(entity.state)
+    return {DEDUP_HASH: row_hash(state), STATE_DIGEST: state_digest(state)}
+
+
+def silver_hashes(entity: Entity) -> dict[str, Column]:
+    """The row hash that silver stores for facts or for master data, by column."""
     if entity.kind is Kind.FACT:
-        return rows.withColumn(SCD1_HASH, row_hash(entity.types(entity.tracked)))
+        return {SCD1_HASH: row_hash(entity.types(entity.tracked))}
     hashed = (*entity.key, *entity.versioned) if entity.versioned else entity.state
-    return rows.withColumn(SCD2_HASH, row_hash(entity.types(hashed)))
+    return {SCD2_HASH: row_hash(entity.types(hashed))}
+
+
+def with_silver_hash(entity: Entity, rows: DataFrame) -> DataFrame:
+    """Add the row hash that silver stores."""
+    return rows.withColumns(silver_hashes(entity))
 
 
 def bronze_rows(entity: Entity, delivery: Delivery, log: DataFrame) -> DataFrame:

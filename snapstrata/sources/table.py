@@ -15,7 +15,7 @@ from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snapstrata.contract import ANY_COLUMNS, Contract
@@ -80,6 +80,8 @@ class Table:
         partition_by: An integer column, such as a year, to partition the files by.
         append_only: Refuse every write that would replace stored rows.
         right_size: Gather the rows into files of even size, at the price of a shuffle.
+        computed: Columns that follow from the others, such as hashes. Rows that come without them get
+            them after that shuffle, which they would make several times as large.
     """
 
     def __init__(
@@ -93,6 +95,7 @@ class Table:
         partition_by: str | None = None,
         append_only: bool = False,
         right_size: bool = True,
+        computed: Mapping[str, Column] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -100,6 +103,7 @@ class Table:
         self.partition_by = partition_by
         self.append_only = append_only
         self.right_size = right_size
+        self.computed = computed or {}
         self._lock = lock
         self._own_folders = own_folders
         self._data = Folder(spark, f"{path}/data")
@@ -204,7 +208,8 @@ class Table:
         if kept.paths and kept.partition_by != self.partition_by:
             raise DeclarationError(f"{self.path} is partitioned by {kept.partition_by}; rewrite it first")
         hidden = {KEY_RANGE: "bigint"} if self.partition_by == KEY_RANGE else {}
-        rows = replace(self.contract, columns={**self.contract.columns, **hidden}).enforce(rows)
+        lacking = {name: value for name, value in self.computed.items() if name not in rows.columns}
+        rows = replace(self.contract, columns={**self.contract.columns, **hidden}).enforce(rows.withColumns(lacking))
         columns = {**kept.columns, **{name: data_type for name, data_type in rows.dtypes if name not in hidden}}
         if retyped := [name for name, data_type in kept.columns.items() if columns[name] != data_type]:
             raise ContractError(f"{', '.join(retyped)} would change type in {self.path}")
@@ -213,6 +218,7 @@ class Table:
         self._own_folders.add(f"{self._data.path}/{folder}")
         if self.right_size and not sized:
             rows = rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
+            rows = rows.withColumns(lacking)
         writer = rows.observe(written, F.expr("count(*) AS rows")).write.options(**_WRITE_OPTIONS)
         writer.parquet(f"{self._data.path}/{folder}", partitionBy=self.partition_by)
         row_count = written.get["rows"]

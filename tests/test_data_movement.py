@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from snapstrata import Entity, EntityFlow, Kind, YearPartition
-from snapstrata.names import GOLD
+from snapstrata.names import BRONZE, DEDUP_HASH, GOLD, STATE_DIGEST
 from snapstrata.operators.checks import key_blocks, key_violations, repeated_keys
 from snapstrata.operators.shuffles import shuffle_by_key
 from snapstrata.sources.literal import literal_rows
@@ -64,3 +64,10 @@ def test_keys_are_counted_in_tasks_of_bounded_size_even_if_one_is_hot(spark, mon
     sizes = shuffle_by_key(rows, ["id"], lambda hot: hot.distinct()).groupBy(F.spark_partition_id()).count()
     assert max(size for _, size in sizes.collect()) <= 20_000
     assert values(repeated_keys(rows, ["id"])) == [(0, 300_000), (3, 2)]
+
+
+def test_bronze_gets_its_hashes_after_the_shuffle_that_sizes_its_files(spark, lake, shuffles_into):
+    flow = EntityFlow(lake, STOCK)
+    flow.run(deliver(spark, STOCK, STOCK_LOADS), (BRONZE,))
+    assert not re.search(f"{DEDUP_HASH}|{STATE_DIGEST}", shuffles_into(BRONZE)[-1])
+    assert values(flow.bronze.read()) == values(flow.bronze.read().withColumns(flow.bronze.computed))
