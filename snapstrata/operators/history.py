@@ -26,6 +26,7 @@ from snapstrata.names import (
 )
 from snapstrata.operators.changes import drop_unchanged
 from snapstrata.operators.series import join_last_quote
+from snapstrata.operators.shuffles import in_key_ranges
 
 
 def with_validity(rows: DataFrame, key: Sequence[str], start: str) -> DataFrame:
@@ -37,33 +38,36 @@ def with_validity(rows: DataFrame, key: Sequence[str], start: str) -> DataFrame:
 
 
 def merge_versions(
-    stored: DataFrame, logged: DataFrame, key: Sequence[str], versioned: Sequence[str] = ()
+    stored: DataFrame, logged: DataFrame, key: Sequence[str], versioned: Sequence[str] = (), ranges: int | None = None
 ) -> DataFrame:
     """Open a version for each ``logged`` row and close the one before it.
 
     With ``versioned``, only a change in those columns opens a version; any other row overwrites the
     version that is current at its time. A logged delete closes a version without opening one, and
     if the stored history has an ``_end_reason``, that says which of the two happened. Rows that the
-    history already holds change nothing.
+    history already holds change nothing, and keys without a logged row keep their versions. With
+    ``ranges``, the rows come in that many tasks, in the order of their keys.
     """
-    opened = logged.withColumns({VALID_FROM: F.col(INGESTED_AT), VALID_TO: instant(OPEN_END)})
+    opened = logged.withColumns({VALID_FROM: F.col(INGESTED_AT), VALID_TO: instant(OPEN_END), "_touched": F.lit(True)})
     in_time = Window.partitionBy(*key).orderBy(INGESTED_AT, VALID_FROM, VALID_TO)
+    whole_key = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeated = F.lag(INGESTED_AT).over(in_time).eqNullSafe(F.col(INGESTED_AT))
     timeline = (
-        stored.unionByName(opened, allowMissingColumns=True)
-        .withColumn("_repeated", F.lag(INGESTED_AT).over(in_time).eqNullSafe(F.col(INGESTED_AT)))
-        .where("NOT _repeated")
+        in_key_ranges(stored.unionByName(opened, allowMissingColumns=True), key, ranges)
+        .withColumns({"_repeated": repeated, "_touched": F.count("_touched").over(whole_key) > 0})
+        .where("NOT (_repeated AND _touched)")
         .drop("_repeated")
     )
     is_delete = F.col(CHANGE_TYPE).eqNullSafe(DELETE) if CHANGE_TYPE in logged.columns else F.lit(False)
     if versioned:
         timeline = _fold_overwrites(timeline, key, versioned, is_delete)
 
-    end = F.least(VALID_TO, F.lead(VALID_FROM).over(in_time))
+    end = F.least(VALID_TO, F.when(F.col("_touched"), F.lead(VALID_FROM).over(in_time)))
     closing = {VALID_TO: end, IS_CURRENT: end == instant(OPEN_END)}
     if END_REASON in stored.columns:
         reason = F.when(F.lead(is_delete).over(in_time), "deleted").otherwise("changed")
         closing[END_REASON] = F.when(end < F.col(VALID_TO), reason).otherwise(F.col(END_REASON))
-    return timeline.withColumns(closing).where(~is_delete).drop(CHANGE_TYPE)
+    return timeline.withColumns(closing).where(~is_delete).drop(CHANGE_TYPE, "_touched")
 
 
 def _fold_overwrites(timeline: DataFrame, key: Sequence[str], versioned: Sequence[str], is_delete: Column) -> DataFrame:
@@ -72,7 +76,7 @@ def _fold_overwrites(timeline: DataFrame, key: Sequence[str], versioned: Sequenc
     values = F.struct(*versioned, is_delete.alias("_is_delete"))
     continues = (F.lag(values).over(in_time) == values) & (F.lag(VALID_TO).over(in_time) >= F.col(VALID_FROM))
     return (
-        timeline.withColumn("_run_start", F.when(continues, None).otherwise(F.col(VALID_FROM)))
+        timeline.withColumn("_run_start", F.when(continues & F.col("_touched"), None).otherwise(F.col(VALID_FROM)))
         .withColumns(
             {
                 VALID_FROM: F.least(VALID_FROM, F.last("_run_start", ignorenulls=True).over(in_time)),

@@ -30,3 +30,8 @@ def shuffle_by_key(rows: DataFrame, key: Sequence[str], thin: Callable[[DataFram
     if tasks <= 1:
         return rows.repartition(*key)
     return rows.repartition(max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *key)
+
+
+def in_key_ranges(rows: DataFrame, key: Sequence[str], ranges: int | None) -> DataFrame:
+    """Partition ``rows`` into that many even ranges of ``key``, if given. A window by key then needs no shuffle."""
+    return rows.repartitionByRange(ranges, *key) if ranges else rows

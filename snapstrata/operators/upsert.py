@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snapstrata.names import CHANGE_COUNT, CHANGE_TYPE, DELETE, INGESTED_AT, INSERT, LOAD_TS, LOADED_AT, UPDATED_AT
 from snapstrata.operators.dedup import first_row
+from snapstrata.operators.shuffles import in_key_ranges
 
 
 def newest_logged(log: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -16,13 +17,14 @@ def newest_logged(log: DataFrame, key: Sequence[str]) -> DataFrame:
     return _without_deletes(first_row(log, key, F.desc(INGESTED_AT)))
 
 
-def upsert(stored: DataFrame, logged: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(stored: DataFrame, logged: DataFrame, key: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Overwrite the ``stored`` rows with the newest of the ``logged`` rows of their key.
 
     ``_loaded_at`` keeps the time of a key's first row, ``_updated_at`` becomes that of its last,
     and ``_change_count`` counts the overwrites. Logged rows that are not newer than the stored one
     are ignored, so applying a log twice, or an old part of it, changes nothing. A logged delete
-    removes the row, and a key that is inserted again starts afresh.
+    removes the row, and a key that is inserted again starts afresh. Keys without a logged row stay as
+    they are. With ``ranges``, the rows come in that many tasks, in the order of their keys.
     """
     fresh = {LOADED_AT: F.col(INGESTED_AT), UPDATED_AT: F.col(INGESTED_AT), CHANGE_COUNT: F.lit(0).cast("bigint")}
     timeline = stored.withColumn("_stored_at", F.col(INGESTED_AT)).unionByName(
@@ -35,7 +37,8 @@ def upsert(stored: DataFrame, logged: DataFrame, key: Sequence[str]) -> DataFram
         last_insert = F.max(F.when(F.col(CHANGE_TYPE) == INSERT, F.col(INGESTED_AT))).over(whole_key)
         outdated |= F.col(INGESTED_AT) < last_insert
     newest = (
-        timeline.withColumn("_outdated", outdated)
+        in_key_ranges(timeline, key, ranges)
+        .withColumns({"_outdated": outdated, "_touched": F.max(F.isnull("_stored_at")).over(whole_key)})
         .where("_outdated IS NOT TRUE")
         .withColumns(
             {
@@ -44,9 +47,9 @@ def upsert(stored: DataFrame, logged: DataFrame, key: Sequence[str]) -> DataFram
                 "_overwritten_at": F.lead(INGESTED_AT).over(in_time),
             }
         )
-        .where("_overwritten_at IS NULL")
+        .where("_overwritten_at IS NULL OR NOT _touched")
     )
-    return _without_deletes(newest).drop("_stored_at", "_outdated", "_overwritten_at")
+    return _without_deletes(newest).drop("_stored_at", "_outdated", "_touched", "_overwritten_at")
 
 
 def partition_movements(log: DataFrame, key: Sequence[str], partition: str) -> DataFrame:

@@ -153,7 +153,7 @@ class EntityFlow:
         """
         apply_log, key = partial(layers.silver_rows, self.entity), list(self.entity.key)
         if anew or not self.silver.has_declared_layout:
-            return self.silver.draft_rebuild(apply_log(self.silver.read(Version()), self.valid_log()), self.valid_log())
+            return self.silver.draft_applied(self.valid_log(), apply_log, anew=True)
         log, merged_log = self.bronze.current(), self.bronze.version(self.silver.note("source_version"))
         new_loads = set(loads_of(log)).difference(loads_of(merged_log))
         if withdrawn := set(withdrawn_loads(log)).difference(withdrawn_loads(merged_log)):
@@ -164,7 +164,7 @@ class EntityFlow:
         if not added.paths or not new_loads:
             return None
         logged = self.valid_log(added).where(F.col(INGESTED_AT) >= instant(min(new_loads)))
-        return self.silver.draft_merge(logged, apply_log)
+        return self.silver.draft_applied(logged, apply_log)
 
     def tables(self) -> dict[str, Table]:
         """The tables that hold delivered rows, by layer."""

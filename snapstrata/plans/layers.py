@@ -92,17 +92,17 @@ def bronze_rows(entity: Entity, delivery: Delivery, log: DataFrame) -> DataFrame
     return stamped(entity, new.withColumnRenamed(LOAD_TS, INGESTED_AT))
 
 
-def silver_rows(entity: Entity, stored: DataFrame, logged: DataFrame) -> DataFrame:
+def silver_rows(entity: Entity, stored: DataFrame, logged: DataFrame, ranges: int | None = None) -> DataFrame:
     """The ``stored`` silver rows of master data or facts, after newly ``logged`` rows are applied.
 
     Undeclared columns come along with the rows that have them. The row hash is as long as a whole
-    fact row, so it is only added after the shuffle.
+    fact row, so it is only added after the shuffle, which is into ``ranges`` of the key if those are given.
     """
     stored = stored.drop(SCD1_HASH, SCD2_HASH)
     logged = logged.drop(*(bronze_contract(entity).columns.keys() - {*stored.columns, CHANGE_TYPE}))
     if entity.kind is Kind.FACT:
-        return with_silver_hash(entity, upsert(stored, logged, entity.key))
-    return with_silver_hash(entity, merge_versions(stored, logged, entity.key, entity.versioned))
+        return with_silver_hash(entity, upsert(stored, logged, entity.key, ranges))
+    return with_silver_hash(entity, merge_versions(stored, logged, entity.key, entity.versioned, ranges))
 
 
 def lookup_rows(entity: Entity, log: DataFrame) -> DataFrame:

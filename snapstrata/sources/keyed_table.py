@@ -17,7 +17,9 @@ from snapstrata.session import materialize
 from snapstrata.sources.table import KEY_RANGE, Table, Version
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Apply = Callable[[DataFrame, DataFrame, int | None], DataFrame]
 
+FILE_ROWS = 500_000
 # A copy without the row hashes needs this many rows for a file of several megabytes.
 COPIED_FILE_ROWS = 2_000_000
 _LOWEST_KEY = -(1 << 63)
@@ -82,6 +84,21 @@ class KeyedTable(Table):
         cuts = self._cuts(stored.select(self.key).union(keys), partitions)
         return self.draft_partitions(rows, [*touched, *cuts], kept=partitions - touched)
 
+    def draft_applied(self, changes: DataFrame, apply: Apply, anew: bool = False) -> Version:
+        """Draft the table with the partitions that ``changes`` touch replaced by ``apply(their rows, changes, files)``.
+
+        Unlike ``draft_merge``, this needs no join, as ``apply`` also passes on the unchanged keys. It shuffles
+        into as many key ranges as there are to be ``files``, which are then written as they are. Where the
+        partitions do not follow the key, ``files`` is None and the rows are gathered afterwards.
+        With ``anew``, the stored rows are ignored; without, they must be in the declared partitions.
+        """
+        current, touched = (Version(), set()) if anew else (self.current(), self._touched_partitions(changes))
+        stored, partitions = self.read(current.only(touched)), current.partitions().keys()
+        keys = stored.select(self.key).union(changes.select(self.key))
+        files = keys.count() // FILE_ROWS + 1 if self.partition_by in (KEY_RANGE, None) else None
+        rows, cuts = apply(stored, changes, files).drop(*self.computed), self._cuts(keys, partitions)
+        return self.draft_partitions(rows, [*touched, *cuts], kept=partitions - touched, sized=bool(files))
+
     def draft_upsert(self, changes: DataFrame, combine: Combine | None = None) -> Version:
         """``draft_merge`` for ``changes`` that are costly to compute: they are stored first."""
         return self.draft_merge(materialize(changes, "changes"), combine)

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from snapstrata import Entity, EntityFlow, Kind, YearPartition
-from snapstrata.names import BRONZE, DEDUP_HASH, GOLD, STATE_DIGEST
+from snapstrata.errors import CheckFailedError
+from snapstrata.names import BRONZE, DEDUP_HASH, GOLD, SILVER, STATE_DIGEST
 from snapstrata.operators.checks import key_blocks, key_violations, repeated_keys
 from snapstrata.operators.shuffles import shuffle_by_key
 from snapstrata.sources.literal import literal_rows
@@ -71,3 +73,24 @@ def test_bronze_gets_its_hashes_after_the_shuffle_that_sizes_its_files(spark, la
     flow.run(deliver(spark, STOCK, STOCK_LOADS), (BRONZE,))
     assert not re.search(f"{DEDUP_HASH}|{STATE_DIGEST}", shuffles_into(BRONZE)[-1])
     assert values(flow.bronze.read()) == values(flow.bronze.read().withColumns(flow.bronze.computed))
+
+
+def test_an_upsert_shuffles_once_and_leaves_files_of_even_size(spark, lake, shuffles_into, monkeypatch):
+    monkeypatch.setattr("snapstrata.sources.keyed_table.FILE_ROWS", 40)
+    flow, stock = EntityFlow(lake, STOCK), [(key, 5) for key in range(100)]
+    flow.run(deliver(spark, STOCK, {1: stock}), (BRONZE, SILVER))
+    before = values(flow.read(SILVER))
+    flow.run(deliver(spark, STOCK, {2: [(0, 6)]}), (BRONZE, SILVER))
+    assert ["_hash" in columns for columns in shuffles_into(SILVER)] == [False]
+    changed, *unchanged = values(flow.read(SILVER))
+    assert (changed[:2], unchanged) == ((0, 6), before[1:])
+    assert len(flow.read(SILVER).inputFiles()) == 3
+
+
+@pytest.mark.parametrize("kind", [Kind.FACT, Kind.MASTER])
+def test_a_merge_does_not_hide_damage_to_other_keys(spark, lake, kind):
+    flow = EntityFlow(lake, replace(STOCK, kind=kind))
+    flow.run(deliver(spark, STOCK, {1: [(1, 5)]}), (BRONZE, SILVER))
+    flow.silver.append(flow.read(SILVER))
+    with pytest.raises(CheckFailedError, match="silver"):
+        flow.run(deliver(spark, STOCK, {2: [(2, 5)]}), (BRONZE, SILVER))
