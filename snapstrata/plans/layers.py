@@ -25,6 +25,7 @@ from snapstrata.operators.changes import change_feed, drop_logged
 from snapstrata.operators.checks import HISTORY_CHECKS, KEY_CHECKS, history_violations, key_violations
 from snapstrata.operators.dedup import first_row
 from snapstrata.operators.history import merge_versions
+from snapstrata.operators.shuffles import shuffle_by_key
 from snapstrata.operators.upsert import newest_logged, upsert
 from snapstrata.operators.validity import Validity
 from snapstrata.plans.contracts import bronze_contract, gold_contract, silver_contract
@@ -76,15 +77,17 @@ def bronze_rows(entity: Entity, delivery: Delivery, log: DataFrame) -> DataFrame
     Unseen states are found by reading only the log's keys and digests. A log without the digest column
     has it computed from its values.
     """
-    key, single_load = entity.key, len(delivery.loads) == 1
-    # A single snapshot is shuffled only once: by key, which also suits the comparison with the log.
-    counted_per = key if single_load else (*key, LOAD_TS)
-    rows = first_row(delivery.rows.where(is_loadable(entity)), counted_per, *entity.precedence).drop(ROW_ID)
+    key = entity.key
+
+    def counting(delivered: DataFrame) -> DataFrame:
+        return first_row(delivered, (*key, LOAD_TS), *entity.precedence)
+
+    # The snapshots are shuffled only once: by key, which also suits comparing them with each other and with the log.
+    rows = counting(shuffle_by_key(delivery.rows.where(is_loadable(entity)), key, counting)).drop(ROW_ID)
     if entity.detect is Detect.UNSEEN_STATES:
         rows, known = with_digest(entity, rows), log if STATE_DIGEST in log.columns else with_digest(entity, log)
-        shuffled_by = key if single_load else (*key, STATE_DIGEST)
-        sightings = rows if single_load else first_row(rows, shuffled_by, LOAD_TS)
-        new = drop_logged(sightings, known, shuffled_by, [STATE_DIGEST])
+        sightings = rows if len(delivery.loads) == 1 else first_row(rows, (*key, STATE_DIGEST), LOAD_TS)
+        new = drop_logged(sightings, known, key, [STATE_DIGEST])
     else:
         before = newest_logged(log, key).select(*entity.columns)
         deletes = entity.detect is Detect.CHANGES_AND_DELETES

@@ -94,3 +94,10 @@ def test_a_merge_does_not_hide_damage_to_other_keys(spark, lake, kind):
     flow.silver.append(flow.read(SILVER))
     with pytest.raises(CheckFailedError, match="silver"):
         flow.run(deliver(spark, STOCK, {2: [(2, 5)]}), (BRONZE, SILVER))
+
+
+def test_a_backlog_is_compared_with_itself_in_one_shuffle(spark, lake, shuffles_into):
+    flow = EntityFlow(lake, STOCK)
+    flow.run(deliver(spark, STOCK, STOCK_LOADS), (BRONZE,))
+    assert len(shuffles_into(BRONZE)) == 2, "one for the snapshots and one for the new rows"
+    assert values(flow.read(BRONZE), "id", "units") == [(1, 5), (2, 5), (2, 6), (3, 6), (4, 7)]
