@@ -42,7 +42,7 @@ def withdraw_load(flow: EntityFlow, load: datetime) -> None:
             replayed = flow.landing.since(set(flow.landing.loads) - later)
             remaining = flow.valid_log().where(F.col(INGESTED_AT) != instant(load))
             record = sorted(moment.isoformat() for moment in (*withdrawn, load))
-            bronze.append(layers.bronze_rows(entity, replayed, remaining), withdrawn=record)
+            bronze.append(layers.bronze_rows(entity, replayed, remaining).drop(*bronze.computed), withdrawn=record)
     flow.run(steps=(SILVER, GOLD, SERVING))
 
 

@@ -159,7 +159,9 @@ class EntityFlow:
         if withdrawn := set(withdrawn_loads(log)).difference(withdrawn_loads(merged_log)):
             affected = self.bronze.read().where(F.col(INGESTED_AT) >= instant(min(withdrawn | new_loads)))
             replayed = apply_log(self.silver.read(Version()), self.valid_log().join(affected, key, "left_semi"))
-            return self.silver.draft_merge(self.bronze.read().join(affected, key, "left_semi"), lambda *_: replayed)
+            # A key stays in its range, but it can return to any year that it was logged in.
+            changes = self.bronze.read().join(affected, key, "left_semi") if self.entity.partition else affected
+            return self.silver.draft_merge(changes, lambda *_: replayed)
         added = log.added_since(merged_log)
         if not added.paths or not new_loads:
             return None

@@ -82,7 +82,7 @@ class KeyedTable(Table):
         rows = stored.join(keys, self.key, "left_anti").unionByName(merged, allowMissingColumns=True)
         partitions = self.current().partitions().keys()
         cuts = self._cuts(stored.select(self.key).union(keys), partitions)
-        return self.draft_partitions(rows, [*touched, *cuts], kept=partitions - touched)
+        return self.draft_partitions(rows.drop(*self.computed), [*touched, *cuts], kept=partitions - touched)
 
     def draft_applied(self, changes: DataFrame, apply: Apply, anew: bool = False) -> Version:
         """Draft the table with the partitions that ``changes`` touch replaced by ``apply(their rows, changes, files)``.

@@ -15,8 +15,9 @@ from snapstrata.errors import CheckFailedError
 from snapstrata.names import BRONZE, DEDUP_HASH, GOLD, SILVER, STATE_DIGEST
 from snapstrata.operators.checks import key_blocks, key_violations, repeated_keys
 from snapstrata.operators.shuffles import shuffle_by_key
+from snapstrata.plans.corrections import withdraw_load
 from snapstrata.sources.literal import literal_rows
-from tests.support import NO_BROADCAST, deliver, settings, values
+from tests.support import NO_BROADCAST, day, deliver, settings, values
 
 STOCK = Entity("stock", Kind.FACT, ("id",), {"id": "bigint", "units": "int"})
 SALE = Entity("sale", Kind.FACT, ("id",), {"id": "bigint", "sold": "date"}, partition=YearPartition("year", "sold"))
@@ -101,3 +102,11 @@ def test_a_backlog_is_compared_with_itself_in_one_shuffle(spark, lake, shuffles_
     flow.run(deliver(spark, STOCK, STOCK_LOADS), (BRONZE,))
     assert len(shuffles_into(BRONZE)) == 2, "one for the snapshots and one for the new rows"
     assert values(flow.read(BRONZE), "id", "units") == [(1, 5), (2, 5), (2, 6), (3, 6), (4, 7)]
+
+
+def test_a_withdrawal_shuffles_no_row_hashes(spark, lake, shuffles_into):
+    flow = EntityFlow(lake, STOCK)
+    flow.run(deliver(spark, STOCK, STOCK_LOADS))
+    withdraw_load(flow, day(2))
+    assert {"_hash" in columns for layer in (BRONZE, SILVER) for columns in shuffles_into(layer)} == {False}
+    assert values(flow.read(GOLD)) == [(1, 5), (2, 5), (4, 7)]
