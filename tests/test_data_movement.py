@@ -15,6 +15,7 @@ from snapstrata.errors import CheckFailedError
 from snapstrata.names import BRONZE, DEDUP_HASH, GOLD, SILVER, STATE_DIGEST
 from snapstrata.operators.checks import key_blocks, key_violations, repeated_keys
 from snapstrata.operators.shuffles import shuffle_by_key
+from snapstrata.plans.build import build
 from snapstrata.plans.corrections import withdraw_load
 from snapstrata.sources.literal import literal_rows
 from tests.support import NO_BROADCAST, day, deliver, settings, values
@@ -110,3 +111,10 @@ def test_a_withdrawal_shuffles_no_row_hashes(spark, lake, shuffles_into):
     withdraw_load(flow, day(2))
     assert {"_hash" in columns for layer in (BRONZE, SILVER) for columns in shuffles_into(layer)} == {False}
     assert values(flow.read(GOLD)) == [(1, 5), (2, 5), (4, 7)]
+
+
+def test_a_build_gathers_yearly_facts_without_their_hashes(spark, lake, shuffles_into):
+    loads = {1: [(1, date(2023, 6, 1)), (2, None)], 2: [(1, date(2024, 6, 1))]}
+    build(lake, [SALE], lambda entity: deliver(spark, entity, loads)).raise_failures()
+    assert {"_hash" in columns for columns in shuffles_into(SILVER)} == {False}
+    assert values(EntityFlow(lake, SALE).read(GOLD), "id", "year") == [(1, 2024), (2, None)]
