@@ -15,7 +15,7 @@ from snapstrata.errors import CheckFailedError
 from snapstrata.names import BRONZE, DEDUP_HASH, GOLD, SILVER, STATE_DIGEST
 from snapstrata.operators.checks import key_blocks, key_violations, repeated_keys
 from snapstrata.operators.shuffles import shuffle_by_key
-from snapstrata.plans.build import build
+from snapstrata.plans.build import build, check_layers
 from snapstrata.plans.corrections import withdraw_load
 from snapstrata.sources.literal import literal_rows
 from tests.support import NO_BROADCAST, day, deliver, settings, values
@@ -118,3 +118,11 @@ def test_a_build_gathers_yearly_facts_without_their_hashes(spark, lake, shuffles
     build(lake, [SALE], lambda entity: deliver(spark, entity, loads)).raise_failures()
     assert {"_hash" in columns for columns in shuffles_into(SILVER)} == {False}
     assert values(EntityFlow(lake, SALE).read(GOLD), "id", "year") == [(1, 2024), (2, None)]
+
+
+def test_the_layer_report_counts_each_repeated_key_of_a_block(spark, lake):
+    flow = EntityFlow(lake, STOCK)
+    flow.run(deliver(spark, STOCK, STOCK_LOADS), (BRONZE, SILVER, GOLD))
+    flow.gold.append(flow.read(GOLD).where("id < 4"))
+    assert key_blocks(flow.read(GOLD), STOCK.key).count() == 1
+    assert values(check_layers(lake, [STOCK]).rows.where("NOT passed")) == [("gold_stock", "unique", 3, False)]
