@@ -22,6 +22,8 @@ from tests.support import NO_BROADCAST, day, deliver, settings, values
 
 STOCK = Entity("stock", Kind.FACT, ("id",), {"id": "bigint", "units": "int"})
 SALE = Entity("sale", Kind.FACT, ("id",), {"id": "bigint", "sold": "date"}, partition=YearPartition("year", "sold"))
+LINE = Entity("line", Kind.FACT, ("id", "line"), {"id": "bigint", "line": "int", "units": "int"})
+LINE_LOADS = {1: [(1, 0, 5), (1, 1, 5)], 2: [(1, 0, 5), (1, 1, 6)]}
 STOCK_LOADS = {1: [(1, 5), (2, 5)], 2: [(2, 6), (3, 6)], 3: [(2, 5), (4, 7)]}
 
 
@@ -126,3 +128,10 @@ def test_the_layer_report_counts_each_repeated_key_of_a_block(spark, lake):
     flow.gold.append(flow.read(GOLD).where("id < 4"))
     assert key_blocks(flow.read(GOLD), STOCK.key).count() == 1
     assert values(check_layers(lake, [STOCK]).rows.where("NOT passed")) == [("gold_stock", "unique", 3, False)]
+
+
+def test_a_composite_key_is_shuffled_once_between_bronze_and_gold(spark, lake, shuffles_into):
+    flow = EntityFlow(lake, LINE)
+    flow.catch_up(deliver(spark, LINE, LINE_LOADS))
+    assert len(shuffles_into(SILVER) + shuffles_into(GOLD)) == 1
+    assert values(flow.read(GOLD)) == LINE_LOADS[2]
