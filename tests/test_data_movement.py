@@ -135,3 +135,11 @@ def test_a_composite_key_is_shuffled_once_between_bronze_and_gold(spark, lake, s
     flow.catch_up(deliver(spark, LINE, LINE_LOADS))
     assert len(shuffles_into(SILVER) + shuffles_into(GOLD)) == 1
     assert values(flow.read(GOLD)) == LINE_LOADS[2]
+
+
+def test_versions_are_merged_in_one_shuffle_that_leaves_siblings_open(spark, lake, shuffles_into, monkeypatch):
+    monkeypatch.setattr("snapstrata.sources.keyed_table.FILE_ROWS", 1)
+    flow = EntityFlow(lake, replace(LINE, kind=Kind.MASTER))
+    flow.catch_up(deliver(spark, LINE, LINE_LOADS), (BRONZE, SILVER))
+    assert ["_hash" in columns for columns in shuffles_into(SILVER)] == [False]
+    assert values(flow.read(SILVER), "line", "units", "_is_current") == [(0, 5, True), (1, 5, False), (1, 6, True)]
