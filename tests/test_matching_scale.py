@@ -45,7 +45,8 @@ def test_shared_letters_never_understate_a_similarity(spark):
 
 def test_an_account_without_a_birthday_meets_each_namesake_once(spark):
     accounts = strangers(spark, [None] * 10 + [date(1980, 5, 6)] * 90, given_name="Maximiliane")
-    pairs = matching._namesakes(matching._with_letters(matching._profiles(accounts)), "given_name")
+    profiles = matching._profiles(accounts).withColumn("number", F.col("customer_key"))
+    pairs = matching._namesakes(matching._with_letters(profiles), "given_name")
     assert pairs.count() == 10 * 100
 
 
