@@ -23,6 +23,7 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 MAX_CONCURRENT_JOBS = 8
+MAX_OPEN_FILES = 16
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,6 +32,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def allow_unsorted_writes(spark: SparkSession) -> None:
+    """Let the tasks of a partitioned write keep a file open per folder, unless the session has its own limit.
+
+    By default each task first sorts all its rows by folder, which spills for a whole input split. The
+    setting is not taken back, since that would break a write that another thread has planned with it.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, MAX_OPEN_FILES)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder name under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from snapstrata.contract import ANY_COLUMNS, Contract
 from snapstrata.errors import AppendOnlyError, ConcurrentRunError, ContractError, DeclarationError
 from snapstrata.functions.columns import quoted, schema_ddl, text_literal, typed_columns
+from snapstrata.session import allow_unsorted_writes
 from snapstrata.sources.files import Folder
 
 # A partition column that only names folders and that readers do not see.
@@ -219,6 +220,8 @@ class Table:
         if self.right_size and not sized:
             rows = rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
             rows = rows.withColumns(lacking)
+        if self.partition_by:
+            allow_unsorted_writes(rows.sparkSession)
         writer = rows.observe(written, F.expr("count(*) AS rows")).write.options(**_WRITE_OPTIONS)
         writer.parquet(f"{self._data.path}/{folder}", partitionBy=self.partition_by)
         row_count = written.get["rows"]

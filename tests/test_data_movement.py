@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from snapstrata import Entity, EntityFlow, Kind, YearPartition
+from snapstrata import Entity, EntityFlow, Kind, Lake, YearPartition
 from snapstrata.errors import CheckFailedError
-from snapstrata.names import BRONZE, DEDUP_HASH, GOLD, SILVER, STATE_DIGEST
+from snapstrata.names import BRONZE, DEDUP_HASH, GOLD, LANDING, SILVER, STATE_DIGEST
 from snapstrata.operators.checks import key_blocks, key_violations, repeated_keys
 from snapstrata.operators.shuffles import shuffle_by_key
 from snapstrata.plans.build import build, check_layers
@@ -143,3 +143,20 @@ def test_versions_are_merged_in_one_shuffle_that_leaves_siblings_open(spark, lak
     flow.catch_up(deliver(spark, LINE, LINE_LOADS), (BRONZE, SILVER))
     assert ["_hash" in columns for columns in shuffles_into(SILVER)] == [False]
     assert values(flow.read(SILVER), "line", "units", "_is_current") == [(0, 5, True), (1, 5, False), (1, 6, True)]
+
+
+@pytest.mark.parametrize("own_limit", [None, "0"])
+def test_snapshots_land_without_a_sort_unless_the_session_asks_for_one(spark, tmp_path, own_limit):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set("spark.sql.maxConcurrentOutputFileWriters", own_limit)
+    flow = EntityFlow(Lake(session, str(tmp_path / "lake")), STOCK)
+    delivery = deliver(session, STOCK, {load: [(1, load), (2, load), (None, load)] for load in range(1, 11)})
+    flow.run(replace(delivery, rows=delivery.rows.coalesce(1).sortWithinPartitions("id")), (LANDING,))
+    assert values(flow.landing.since([]).rows) == values(delivery.rows)
+    assert values(flow.read(LANDING), "id", "units") == [(None, 10), (1, 10), (2, 10)]
+
+    session.sql("CREATE TABLE by_turn (id bigint, turn bigint) USING parquet PARTITIONED BY (turn)")
+    (plan,) = session.sql("EXPLAIN INSERT INTO by_turn SELECT id, id % 2 FROM range(4)").first()
+    session.sql("DROP TABLE by_turn")
+    assert ("Sort [" in plan) == bool(own_limit)
