@@ -13,12 +13,15 @@ HOT_KEY_ROWS = 100_000
 _ROWS_PER_DRAW = 2_000
 
 
-def shuffle_by_key(rows: DataFrame, key: Sequence[str], thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def shuffle_by_key(
+    rows: DataFrame, key: Sequence[str], thin: Callable[[DataFrame], DataFrame], ranges: int | None = None
+) -> DataFrame:
     """Partition ``rows`` by ``key`` for the windows, groupings and joins that follow. They are read more than once.
 
     Left to itself, Spark first sorts or groups each input split, which takes memory for the whole split
     and saves little where most keys are rare. So only the rows of hot keys go through ``thin`` before the
     shuffle. A sample finds those keys and the number of tasks; ``thin`` must leave the caller's result as it is.
+    With ``ranges``, the rows go into that many ranges of the key, which suit windows and groupings, but no join.
     """
     hashed = F.xxhash64(*key)
     drawn = rows.select(*key).sample(1 / _ROWS_PER_DRAW, seed=0).groupBy(hashed.alias("hash")).count()
@@ -26,12 +29,20 @@ def shuffle_by_key(rows: DataFrame, key: Sequence[str], thin: Callable[[DataFram
     total, hot = drawn.agg(F.sum(size), F.collect_list(F.when(size >= HOT_KEY_ROWS, F.col("hash")))).first()
     if hot:
         rows = rows.where(~hashed.isin(hot)).unionByName(thin(rows.where(hashed.isin(hot))))
+    if ranges:
+        return in_key_ranges(rows, key, ranges)
     tasks = math.ceil((total or 0) / TASK_ROWS)
     if tasks <= 1:
         return rows.repartition(*key)
     return rows.repartition(max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *key)
 
 
+def range_count(rows: DataFrame) -> int | None:
+    """How many key ranges of one task each the ``rows`` fill; None if they all fit one task."""
+    tasks = math.ceil(rows.count() / TASK_ROWS)
+    return tasks if tasks > 1 else None
+
+
 def in_key_ranges(rows: DataFrame, key: Sequence[str], ranges: int | None) -> DataFrame:
     """Partition ``rows`` into that many even ranges of ``key``, if given. A window by key then needs no shuffle."""
     return rows.repartitionByRange(ranges, *key) if ranges else rows

@@ -16,6 +16,7 @@ from snapstrata.functions.columns import instant, typed_columns
 from snapstrata.names import BRONZE, GOLD, INGESTED_AT, LANDING, LAYERS, QUARANTINE, SERVING, SILVER, STATE_DIGEST
 from snapstrata.operators.checks import copy_violations, require_clean
 from snapstrata.operators.cleanse import cleanse
+from snapstrata.operators.shuffles import range_count
 from snapstrata.plans import layers
 from snapstrata.plans.contracts import bronze_contract, gold_contract, silver_contract
 from snapstrata.plans.erased_keys import ErasedKeys
@@ -29,6 +30,9 @@ from snapstrata.sources.table import Table, Version
 
 logger = logging.getLogger(__name__)
 
+# A key range logs about one load's share of its rows. With more loads, that is too little for a file.
+MAX_LOADS_PER_RANGE = 10
+
 
 class EntityFlow:
     """The tables of one entity in a lake, and the runs that keep them current.
@@ -191,8 +195,12 @@ class EntityFlow:
             return
         log = self.valid_log()
         digest_of = list(self.entity.state) if STATE_DIGEST in log.columns or not self.bronze.exists else None
-        new = layers.bronze_rows(self.entity, pending, log).drop(*self.bronze.computed)
-        count = self.bronze.append(new, loads=loads_note(self.bronze, pending.loads), digest_of=digest_of).written_rows
+        # With no log to join, neighbouring keys can stay together, where they compress and are checked in blocks.
+        ranges = None if self.bronze.current().paths else range_count(pending.rows)
+        new = layers.bronze_rows(self.entity, pending, log, ranges).drop(*self.bronze.computed)
+        sized = bool(ranges) and not self.entity.partition and len(pending.loads) <= MAX_LOADS_PER_RANGE
+        loads = loads_note(self.bronze, pending.loads)
+        count = self.bronze.append(new, sized, loads=loads, digest_of=digest_of).written_rows
         logger.info("%s: logged %d rows from %d loads", self.entity.name, count, len(pending.loads))
 
     def _refine(self, anew: bool = False) -> None:

@@ -71,11 +71,11 @@ def with_silver_hash(entity: Entity, rows: DataFrame) -> DataFrame:
     return rows.withColumns(silver_hashes(entity))
 
 
-def bronze_rows(entity: Entity, delivery: Delivery, log: DataFrame) -> DataFrame:
+def bronze_rows(entity: Entity, delivery: Delivery, log: DataFrame, ranges: int | None = None) -> DataFrame:
     """The rows that a delivery adds to the bronze ``log``.
 
     Unseen states are found by reading only the log's keys and digests. A log without the digest column
-    has it computed from its values.
+    has it computed from its values. For an empty log, the rows can be had in that many ``ranges`` of the key.
     """
     key = entity.key
 
@@ -83,7 +83,7 @@ def bronze_rows(entity: Entity, delivery: Delivery, log: DataFrame) -> DataFrame
         return first_row(delivered, (*key, LOAD_TS), *entity.precedence)
 
     # The snapshots are shuffled only once: by key, which also suits comparing them with each other and with the log.
-    rows = counting(shuffle_by_key(delivery.rows.where(is_loadable(entity)), key, counting)).drop(ROW_ID)
+    rows = counting(shuffle_by_key(delivery.rows.where(is_loadable(entity)), key, counting, ranges)).drop(ROW_ID)
     if entity.detect is Detect.UNSEEN_STATES:
         rows, known = with_digest(entity, rows), log if STATE_DIGEST in log.columns else with_digest(entity, log)
         sightings = rows if len(delivery.loads) == 1 else first_row(rows, (*key, STATE_DIGEST), LOAD_TS)

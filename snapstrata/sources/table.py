@@ -178,9 +178,9 @@ class Table:
         """Replace all rows."""
         return self.publish(self.draft_overwrite(rows), **notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> Version:
-        """Add rows. New columns join the stored schema; stored columns are never dropped."""
-        return self.publish(self._draft(rows, self.current()), **notes)
+    def append(self, rows: DataFrame, sized: bool = False, **notes: Any) -> Version:
+        """Add rows, ``sized`` as for ``draft_overwrite``. New columns join the stored ones, which are never dropped."""
+        return self.publish(self._draft(rows, self.current(), sized), **notes)
 
     def draft_overwrite(self, rows: DataFrame, keep: Version | None = None, sized: bool = False) -> Version:
         """Write, but do not publish, rows that replace the table, except for the part to ``keep``.

@@ -24,6 +24,8 @@ STOCK = Entity("stock", Kind.FACT, ("id",), {"id": "bigint", "units": "int"})
 SALE = Entity("sale", Kind.FACT, ("id",), {"id": "bigint", "sold": "date"}, partition=YearPartition("year", "sold"))
 LINE = Entity("line", Kind.FACT, ("id", "line"), {"id": "bigint", "line": "int", "units": "int"})
 LINE_LOADS = {1: [(1, 0, 5), (1, 1, 5)], 2: [(1, 0, 5), (1, 1, 6)]}
+LINES = [(key, line, 5) for key in range(20) for line in range(3)]
+LINE_BACKLOG = {1: LINES, 2: [(0, 1, 6), *LINES, (None, 0, 5)], 3: LINES, 4: [(0, 2, 7), *LINES]}
 STOCK_LOADS = {1: [(1, 5), (2, 5)], 2: [(2, 6), (3, 6)], 3: [(2, 5), (4, 7)]}
 
 
@@ -160,3 +162,16 @@ def test_snapshots_land_without_a_sort_unless_the_session_asks_for_one(spark, tm
     (plan,) = session.sql("EXPLAIN INSERT INTO by_turn SELECT id, id % 2 FROM range(4)").first()
     session.sql("DROP TABLE by_turn")
     assert ("Sort [" in plan) == bool(own_limit)
+
+
+def test_a_large_first_backlog_keeps_neighbouring_keys_in_one_file(spark, lake, monkeypatch):
+    monkeypatch.setattr("snapstrata.operators.shuffles.TASK_ROWS", 100)
+    flow = EntityFlow(lake, LINE)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        flow.run(deliver(spark, LINE, LINE_BACKLOG), (BRONZE, SILVER, GOLD))
+    key = F.struct(*LINE.key)
+    files = flow.read(BRONZE).groupBy(F.input_file_name()).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    bounds = [bound for span in values(files, "low", "high") for bound in span]
+    assert len(bounds) == 6 and bounds == sorted(bounds)
+    assert values(flow.read(BRONZE), *LINE.columns) == sorted([*LINES, (0, 1, 6), (0, 2, 7)])
+    assert check_layers(lake, [LINE]).passed
