@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from snapstrata import Entity, EntityFlow, Kind, Lake, YearPartition
+from snapstrata.entity import Detect
 from snapstrata.errors import CheckFailedError
 from snapstrata.names import BRONZE, DEDUP_HASH, GOLD, LANDING, SILVER, STATE_DIGEST
 from snapstrata.operators.checks import key_blocks, key_violations, repeated_keys
@@ -175,3 +176,13 @@ def test_a_large_first_backlog_keeps_neighbouring_keys_in_one_file(spark, lake,
     assert len(bounds) == 6 and bounds == sorted(bounds)
     assert values(flow.read(BRONZE), *LINE.columns) == sorted([*LINES, (0, 1, 6), (0, 2, 7)])
     assert check_layers(lake, [LINE]).passed
+
+
+@pytest.mark.parametrize(("detect", "units"), [(Detect.UNSEEN_STATES, 6), (Detect.CHANGES_AND_DELETES, 5)])
+def test_a_large_backlog_of_lines_is_logged_with_one_shuffle(spark, lake, shuffles_into, monkeypatch, detect, units):
+    monkeypatch.setattr("snapstrata.operators.shuffles.TASK_ROWS", 100)
+    flow, delivery = EntityFlow(lake, replace(LINE, detect=detect)), deliver(spark, LINE, LINE_BACKLOG)
+    flow.run(delivery.backlog(), (LANDING, BRONZE, SILVER))
+    assert len(shuffles_into(BRONZE)) == 1
+    flow.run(delivery.newest())
+    assert values(flow.read(GOLD)) == [(0, 0, 5), (0, 1, units), (0, 2, 7), *LINES[3:]]
