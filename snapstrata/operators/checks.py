@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapstrata.errors import CheckFailedError
 from snapstrata.functions.columns import INTEGER_TYPES, any_null, quoted, sums
 from snapstrata.functions.hashing import fingerprint
-from snapstrata.operators.shuffles import shuffle_by_key
+from snapstrata.operators.shuffles import in_key_ranges, range_count, shuffle_by_key
 from snapstrata.operators.validity import NEXT_START, Validity, with_next_start
 
 KEY_CHECKS = ("not_null", "unique")
@@ -81,7 +81,11 @@ def history_violations(history: DataFrame, validity: Validity, spread: bool | No
     end after it or repeat a start.
     """
     key, start, end, current = validity
-    linked = with_next_start(history.select(*key, start, end, current), validity, spread)
+    versions = history.select(*key, start, end, current)
+    if spread is False:
+        # These columns compress so well that tasks sized by shuffled bytes would get millions of rows and spill.
+        versions = in_key_ranges(versions, key, range_count(versions))
+    linked = with_next_start(versions, validity, spread)
     per_start = linked.groupBy(*key, start).agg(
         F.count_if(current).alias("current"),
         F.count_if(F.col(end) < F.col(NEXT_START)).alias("gaps"),

@@ -14,12 +14,14 @@ from snapstrata import Entity, EntityFlow, Kind, Lake, YearPartition
 from snapstrata.entity import Detect
 from snapstrata.errors import CheckFailedError
 from snapstrata.names import BRONZE, DEDUP_HASH, GOLD, LANDING, SILVER, STATE_DIGEST
-from snapstrata.operators.checks import key_blocks, key_violations, repeated_keys
+from snapstrata.operators.checks import history_violations, key_blocks, key_violations, repeated_keys
+from snapstrata.operators.history import with_validity
 from snapstrata.operators.shuffles import shuffle_by_key
+from snapstrata.operators.validity import Validity
 from snapstrata.plans.build import build, check_layers
 from snapstrata.plans.corrections import withdraw_load
 from snapstrata.sources.literal import literal_rows
-from tests.support import NO_BROADCAST, day, deliver, settings, values
+from tests.support import NO_BROADCAST, day, deliver, final_plan, settings, values
 
 STOCK = Entity("stock", Kind.FACT, ("id",), {"id": "bigint", "units": "int"})
 SALE = Entity("sale", Kind.FACT, ("id",), {"id": "bigint", "sold": "date"}, partition=YearPartition("year", "sold"))
@@ -186,3 +188,27 @@ def test_a_large_backlog_of_lines_is_logged_with_one_shuffle(spark, lake, shuffl
     assert len(shuffles_into(BRONZE)) == 1
     flow.run(delivery.newest())
     assert values(flow.read(GOLD)) == [(0, 0, 5), (0, 1, units), (0, 2, 7), *LINES[3:]]
+
+
+def test_a_backlog_that_is_cut_inside_orders_leaves_sibling_versions_open(spark, lake, shuffles_into, monkeypatch):
+    monkeypatch.setattr("snapstrata.operators.shuffles.TASK_ROWS", 7)
+    flow, delivery = EntityFlow(lake, replace(LINE, kind=Kind.MASTER)), deliver(spark, LINE, LINE_BACKLOG)
+    flow.run(delivery.backlog(), (BRONZE, SILVER))
+    assert len(shuffles_into(BRONZE) + shuffles_into(SILVER)) == 2
+    flow.run(delivery.newest(), (BRONZE, SILVER))
+    closed, current = (flow.read(SILVER).where(flag) for flag in ("NOT _is_current", "_is_current"))
+    assert values(closed, *LINE.columns, "_valid_to") == [(0, 1, 5, day(2)), (0, 2, 5, day(4))]
+    assert values(current, *LINE.columns) == [(0, 0, 5), (0, 1, 6), (0, 2, 7), *LINES[3:]]
+
+
+def test_a_history_is_checked_in_one_shuffle_into_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("snapstrata.operators.shuffles.TASK_ROWS", 10)
+    key, starts = list(LINE.key), [(key, line, day(load)) for key, line, _ in LINES for load in (1, 2)]
+    sound = with_validity(literal_rows(spark, starts, "id bigint, line int, seen timestamp_ntz"), key, "seen")
+    history = spark.createDataFrame(sound.union(sound.where("id = 7 AND _is_current")).toArrow(), sound.schema)
+    expected = {"unique_current": 3, "has_current": 0, "no_gaps": 0, "no_overlap": 3}
+    assert history_violations(history, Validity(key), spread=False) == expected
+
+    monkeypatch.setattr("snapstrata.operators.checks._counts", final_plan)
+    plan = history_violations(history, Validity(key), spread=False)
+    assert re.findall(r"Exchange \w+partitioning\(.*, (\d+)\)", plan) == ["13"]
